@@ -30,15 +30,13 @@ def identity_clusters(feed: DataFrame, teams: DataFrame) -> DataFrame:
     # Linking every bearer of a name to its lowest bearer connects them without forming all pairs.
     lowest_bearers = names.groupBy("name").agg(F.min("team_id").alias("lowest_id"))
     roots = connected_components(names.join(lowest_bearers, "name"), "team_id", "lowest_id")
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    followers = roots.groupBy(F.col("root").alias("cluster_id")).count()
     return (
         names.groupBy("team_id")
         .agg(F.count("name").alias("name_count"))
-        .join(roots.join(sizes, "root"), F.col("team_id") == F.col("node"), "left")
-        .select(
-            "team_id",
-            F.coalesce("root", "team_id").alias("cluster_id"),
-            F.coalesce("size", F.lit(1)).alias("cluster_size"),
-            "name_count",
-        )
+        .join(roots, F.col("team_id") == F.col("node"), "left")
+        .withColumn("cluster_id", F.coalesce("root", "team_id"))
+        .join(followers, "cluster_id", "left")
+        .withColumn("cluster_size", F.zeroifnull("count") + 1)
+        .select("team_id", "cluster_id", "cluster_size", "name_count")
     )

@@ -31,7 +31,9 @@ def find_regimes(observed: DataFrame, count: int = REGIME_COUNT) -> tuple[DataFr
         name: 0.0 if found[f"min_{name}"] == found[f"max_{name}"] else 1 / found[f"spread_{name}"]
         for name in MAIN_MEASURES
     }
-    if found["size"]:
+    # K-means cannot make more clusters than there are distinct points.
+    count = points.select(*MAIN_MEASURES).distinct().limit(count).count()
+    if count > 1:
         scaled = ((F.col(name) - found[f"mean_{name}"]) * weights[name] for name in MAIN_MEASURES)
         placed = points.withColumn("features", array_to_vector(F.array(*scaled)))
         k_means = KMeans(k=count, predictionCol="regime", seed=SEED, maxIter=40, tol=0.01)

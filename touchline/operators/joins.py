@@ -25,12 +25,12 @@ def asof_join(
     window over a key is bounded by the calendar however many rows the key has.
     """
     payload = [name for name in right.columns if name not in keys]
-    questions = left.select(*keys, left_date, F.lit(True).alias("asked"))
+    questions = left.select(*keys, left_date, F.lit(True).alias("_asked"))
     answers = right.select(
         *keys,
         F.col(right_date).alias(left_date),
-        F.struct(*payload).alias("answer"),
-        F.struct(right_date, *tie_break).alias("preference"),
+        F.struct(*payload).alias("_answer"),
+        F.struct(right_date, *tie_break).alias("_preference"),
     )
     earlier = (
         Window.partitionBy(*keys).orderBy(left_date).rowsBetween(Window.unboundedPreceding, -1)
@@ -39,11 +39,11 @@ def asof_join(
         questions.unionByName(answers, allowMissingColumns=True)
         .dropna(subset=[*keys, left_date])
         .groupBy(*keys, left_date)
-        .agg(F.max("asked").alias("asked"), F.min_by("answer", "preference").alias("answer"))
-        .withColumn("answer", F.last("answer", ignorenulls=True).over(earlier))
-        .where("asked")
+        .agg(F.max("_asked").alias("_asked"), F.min_by("_answer", "_preference").alias("_answer"))
+        .withColumn("_answer", F.last("_answer", ignorenulls=True).over(earlier))
+        .where("_asked")
     )
-    return left.join(timeline, [*keys, left_date], "left").select(*left.columns, "answer.*")
+    return left.join(timeline, [*keys, left_date], "left").select(*left.columns, "_answer.*")
 
 
 def first_hit(
@@ -55,13 +55,13 @@ def first_hit(
     answer's columns. All are null without a hit.
     """
     payload = [name for name in answers.columns if name != on]
-    tries = rows.select(key, F.posexplode_outer(attempts).alias("index", on))
-    attempt = F.when(F.col("found"), F.col("index") + 1)
+    tries = rows.select(key, F.posexplode_outer(attempts).alias("_index", on))
+    attempt = F.when(F.col("_found"), F.col("_index") + 1)
     return (
-        tries.join(answers.withColumn("found", F.lit(True)), on, "left")
+        tries.join(answers.withColumn("_found", F.lit(True)), on, "left")
         .groupBy(key)
-        .agg(F.min(attempt).alias("attempt"), F.min_by(F.struct(*payload), attempt).alias("answer"))
-        .select(key, "attempt", "answer.*")
+        .agg(F.min(attempt).alias("attempt"), F.min_by(F.struct(*payload), attempt).alias("_answer"))
+        .select(key, "attempt", "_answer.*")
     )
 
 

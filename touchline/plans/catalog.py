@@ -1,7 +1,11 @@
-"""Every job under the name it is run by, and the chains that run several in order."""
+"""Every job and query under the name it is run by, and the chains that run jobs in order."""
 
+import inspect
 from collections.abc import Callable
 from functools import partial
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 from touchline.discussions.records import transform_discussions
 from touchline.discussions.threads import ingest_threads
@@ -97,3 +101,31 @@ CHAINS: dict[str, tuple[str, ...]] = {
     ),
     "quality_check": ("quality_scan_append", "quality_report"),
 }
+
+_QUERY_PACKAGES = (
+    "analytics",
+    "discussions",
+    "leagues",
+    "linking",
+    "matches",
+    "models",
+    "quality",
+    "raw",
+    "serving",
+    "standings",
+    "streaming",
+    "summaries",
+    "weather",
+)
+
+
+def _queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
+    module = import_module(f"touchline.{package}.queries")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = {name: query for package in _QUERY_PACKAGES for name, query in _queries_of(package).items()}
