@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.datasets import rows_of
 from touchline.functions import geo, numbers, similarity, text, times
-from touchline.functions.subsequence import whole_ratios, window_ratios
+from touchline.functions.subsequence import letter_tallies, window_ratios, word_set_ratios
 
 TEXT_PAIRS = st.lists(st.tuples(*[st.text("ab é😀", max_size=12)] * 2), max_size=8)
 
@@ -38,8 +38,8 @@ def test_epoch_seconds_give_utc_dates_within_the_calendar(assert_maps):
 
 
 def test_halves_go_away_from_zero_despite_binary_noise(assert_maps):
-    cases = {0.014999999999999999: 0.02, -2.675: -2.68, 1.0049: 1.0}
-    assert_maps(lambda number: numbers.round_half_away(number, 2), cases, "double")
+    cases = {0.014999999999999998: 0.02, -2.675: -2.68, 1.0049: 1.0}
+    assert_maps(lambda number: F.expr(numbers.rounded_sql(number, 2)), cases, "double")
 
 
 def test_numbers(assert_maps):
@@ -79,14 +79,18 @@ def test_points(assert_maps):
 
 def test_word_set_ratio_ignores_order_and_extra_words(assert_maps):
     cases = {"rovers beat tarnwick": 100.0, "tarnwick": 100.0, "rovers x": 600 / 7, " ": 0.0}
-    name = text.word_set(F.lit("tarnwick rovers"))
-    assert_maps(lambda title: similarity.word_set_ratio(name, text.word_set(title)), cases)
+    name = text.sorted_words(F.lit("tarnwick rovers"))
+    assert_maps(lambda title: similarity.word_set_ratio(name, text.sorted_words(title)), cases)
 
 
 def assert_kernels_agree(pairs):
     left, right = (pd.Series([pair[side] for pair in pairs], dtype=object) for side in (0, 1))
-    assert list(whole_ratios(left, right)) == [brute_force.ratio(*pair) for pair in pairs]
     assert list(window_ratios(left, right)) == [brute_force.partial_ratio(*pair) for pair in pairs]
+    words = (side.map(lambda value: " ".join(sorted(set(value.split())))) for side in (left, right))
+    assert list(word_set_ratios(*words)) == [brute_force.word_set_ratio(*pair) for pair in pairs]
+    for (ours, theirs), absent in zip(pairs, letter_tallies(left) & ~letter_tallies(right)):
+        at_most = len(ours) - (absent % 2**64).bit_count()
+        assert brute_force.ratio(ours, theirs) <= 200 * at_most / (len(ours + theirs) or 1)
 
 
 @settings(deadline=None, database=None)

@@ -11,7 +11,7 @@ from tests.support.samples import KICKOFF_EPOCH, comment, match, team, thread
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.sql import CHECKED_THREADS, CURRENT_THREADS, TOP_COMMENTS
 from touchline.leagues.sql import LATEST_VALID_LEAGUES
-from touchline.linking import queries
+from touchline.linking import queries, search
 from touchline.linking.jobs import link_all_threads, link_recent_threads
 
 FLAIRS = ["Post Match Thread", ":Match_thread:Match Thread"]
@@ -138,7 +138,8 @@ def test_fast_match_misses_few_links_and_invents_none(dataset):
         assert len(missed) <= max(share * len(linked), count)
 
 
-def test_search_stays_exact_on_a_day_without_rare_words(inputs):
+def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypatch):
+    monkeypatch.setattr(search, "DAY_PART_FIXTURES", 40)
     chance = random.Random(5)
     words = ["ab", "abba", "bab", "a", "united", "unite", "ted", "nit", "v", "é"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.datasets import rows_of, tuples_of
 from touchline.operators.counting import daily_counts, running_totals
 from touchline.operators.graph import connected_components
-from touchline.operators.joins import asof_join, first_hit, tiled_join
+from touchline.operators.joins import asof_join, first_hit
 from touchline.operators.keyed import latest_per_key, rank_descending
 from touchline.operators.sequences import collapse_runs, ordered_slices
 from touchline.operators.validation import BatchVerdict, check, summarize_batches
@@ -62,15 +62,6 @@ def test_first_hit_tells_an_empty_answer_from_none(spark):
     assert tuples_of(hits) == [(1, 2, None), (2, None, None), (3, None, None)]
 
 
-def test_tiled_join_spreads_a_hot_key_and_keeps_every_pair(spark):
-    key = F.when(F.col("id") < 40, 0).otherwise(F.col("id")).alias("key")
-    left = spark.range(60).select(key, F.col("id").alias("left_id"))
-    right = spark.range(10, 50).select(key, F.col("id").alias("right_id"))
-    tiled = tiled_join(left, right, ["key"], "left_id", "right_id", tile_rows=8)
-    assert tuples_of(tiled, "left_id", "right_id") == tuples_of(left.join(right, "key").drop("key"))
-    assert tiled.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
-
-
 def test_slices_split_a_hot_key_evenly(spark):
     rows = spark.range(900).select(F.lit("hot").alias("key"), "id")
     sizes = tuples_of(ordered_slices(rows, ["key"], ["id"], 6).groupBy("slice").count(), "count")
@@ -121,7 +112,7 @@ def test_exactly_a_quarter_of_errors_passes(total, invalid, aborted):
 
 def test_a_batch_summary_lists_five_errors_and_counts_the_rest(spark):
     records = spark.range(10).withColumn("batch", F.lit("b"))
-    rules = {"small": F.col("id") < 7, "odd": F.col("id") == 1, "unknown": F.lit(None) > 0}
+    rules = {"small": "id < 7", "odd": "id = 1", "unknown": "NULL > 0"}
     [summary] = rows_of(summarize_batches(check(records, rules), "batch", "id", ["id"]))
     assert (summary["sample_ids"], summary["more_errors"]) == ([0, 1, 2, 3, 4], 2)
     lines = summary["summary"].splitlines()

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import any_null, collect_sorted, or_empty
-from touchline.functions.numbers import finite
+from touchline.functions.columns import collect_sorted, or_empty
+from touchline.functions.numbers import finite_sql
 from touchline.functions.times import from_epoch, utc_day
 from touchline.matches.processed import read_matches
 from touchline.operators.keyed import absent_from, latest_per_key, top_per_key
-from touchline.operators.validation import Rules, check
+from touchline.operators.validation import Rules, check, missing
 from touchline.sources.scratch import materialize_measured
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -22,21 +22,16 @@ COMMENT_FIELDS = ("body", "score", "author", "created_utc")
 
 DAILY_THREADS = TableSpec("stores/daily_threads", partition_by=("thread_date",))
 
-
-def thread_rules() -> Rules:
-    """For a thread with its top `comments`. Comments further down do not matter."""
-
-    def is_broken(comment: Column) -> Column:
-        created = comment["created_utc"]
-        return any_null(comment["body"], comment["score"], created) | (created <= 0)
-
-    return {
-        "required": any_null("title", "created_utc", "score", "num_comments"),
-        "created": F.col("created_utc") <= 0,
-        "num_comments": F.col("num_comments") < 0,
-        "upvote_ratio": ~finite("upvote_ratio").between(0, 1),
-        "comment": F.exists("comments", is_broken),
-    }
+# For a thread with its top `comments`. Comments further down do not matter.
+THREAD_RULES: Rules = {
+    "required": missing("title", "created_utc", "score", "num_comments"),
+    "created": "created_utc <= 0",
+    "num_comments": "num_comments < 0",
+    "upvote_ratio": f"{finite_sql('upvote_ratio')} NOT BETWEEN 0 AND 1",
+    "comment": f"""
+        exists(comments, top ->
+            {missing("top.body", "top.score", "top.created_utc")} OR top.created_utc <= 0)""",
+}
 
 
 def creation_date() -> Column:
@@ -67,7 +62,7 @@ def comment_lists(comments: DataFrame) -> DataFrame:
 def checked_threads(threads: DataFrame, comments: DataFrame) -> DataFrame:
     """Current threads with their top `comments`, `is_valid` and `errors`."""
     nested = threads.join(comment_lists(comments), "thread_id", "left")
-    return check(nested.withColumn("comments", or_empty("comments")), thread_rules())
+    return check(nested.withColumn("comments", or_empty("comments")), THREAD_RULES)
 
 
 def threads_on_dates(threads: DataFrame, dates: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ def column(value: ColumnOrName) -> Column:
 
 def fields(struct: ColumnOrName, *names: str, **renamed: str) -> list[Column]:
     """Fields of a struct as named columns; `new="old"` renames one."""
-    source = column(struct)
     pairs = [*((name, name) for name in names), *renamed.items()]
-    return [source[old].alias(new) for new, old in pairs]
+    if isinstance(struct, str):
+        return [F.expr(f"{struct}.{old} AS {new}") for new, old in pairs]
+    return [struct[old].alias(new) for new, old in pairs]
 
 
 def pick(struct: ColumnOrName, *names: str, **renamed: str) -> Column:
@@ -34,15 +35,6 @@ def any_of(*conditions: Column) -> Column:
     return reduce(or_, conditions)
 
 
-def any_null(*values: ColumnOrName) -> Column:
-    return any_of(*(column(value).isNull() for value in values))
-
-
-def present_but_lacks(struct: ColumnOrName, *names: str) -> Column:
-    """Whether a struct is there although one of the named fields is null."""
-    return column(struct).isNotNull() & any_null(*fields(struct, *names))
-
-
 def or_empty(items: ColumnOrName) -> Column:
     """The list, or an empty one in place of null."""
     return F.coalesce(column(items), F.array())

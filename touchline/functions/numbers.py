@@ -15,15 +15,23 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(number.cast("double")) < math.inf, number)
 
 
+def finite_sql(number: str) -> str:
+    """`finite` as Spark SQL, for rules and for projections of many columns."""
+    return f"IF(abs(double({number})) < double('inf'), {number}, NULL)"
+
+
 def parse_id(text: ColumnOrName) -> Column:
     """Text of 1 to 18 digits, which always fits a BIGINT, as a number; other text gives null."""
     text = column(text)
     return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("bigint"))
 
 
-def round_half_away(number: ColumnOrName, decimals: int) -> Column:
-    """Rounding as on paper: a mean such as 0.014999999999999999 counts as the half it stands for."""
-    return F.round(F.round(column(number), 10), decimals)
+def rounded_sql(number: str, decimals: int) -> str:
+    """Spark SQL for rounding as on paper, with halves away from zero.
+
+    A mean such as 0.014999999999999998 counts as the half that it stands for.
+    """
+    return f"round(round({number}, 10), {decimals})"
 
 
 def plain_decimal(number: ColumnOrName) -> Column:

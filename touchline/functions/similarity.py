@@ -1,74 +1,22 @@
-"""Fuzzy text similarity from 0 to 100, and cheap ceilings that let a join skip hopeless pairs.
+"""Fuzzy text similarity from 0 to 100. Arguments must not be null.
 
-All measures build on `ratio`: 200 times the length of the longest common subsequence, divided by
-the summed lengths of both texts. Arguments must not be null.
+Both measures build on the *ratio* of two texts: 200 times the length of their longest common
+subsequence, divided by their summed lengths. An empty text scores 0.
 """
 
-from string import ascii_lowercase
-
-from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-from touchline.functions.columns import ColumnOrName, column
-from touchline.functions.subsequence import whole_ratios, window_ratios
-
-# Both are deterministic. Declaring otherwise keeps the optimizer from copying the costly call into
-# every filter that reads its result.
-ratio = F.pandas_udf(whole_ratios, DoubleType()).asNondeterministic()
-partial_ratio = F.pandas_udf(window_ratios, DoubleType()).asNondeterministic()
-
-# How many occurrences of each letter a 64-bit letter tally tells apart.
-_TALLY_BITS = {letter: 3 if letter in "adeilmnorstu" else 2 for letter in ascii_lowercase}
-
-
-def word_set_ratio(left_words: ColumnOrName, right_words: ColumnOrName) -> Column:
-    """Similarity of two `word_set` lists, whatever the order of the words was.
-
-    It is the best ratio among three texts: the shared words, and the shared words followed by
-    either side's other words. A side that is wholly contained in the other scores 100.
-    """
-    left, right = column(left_words), column(right_words)
-    overlap, shared = F.arrays_overlap(left, right), F.array_intersect(left, right)
-    left_text, right_text = (
-        F.array_join(F.when(overlap, F.array_union(shared, words)).otherwise(words), " ")
-        for words in (left, right)
-    )
-    return F.greatest(ratio(left_text, right_text), shared_words_ratio(left, right))
+from pyspark.sql.types import DoubleType, LongType
 
+from touchline.functions.subsequence import letter_tallies, window_ratios, word_set_ratios
 
-def shared_words_ratio(left_words: ColumnOrName, right_words: ColumnOrName) -> Column:
-    """The part of `word_set_ratio` that the shared words alone give; null if there are none."""
-    shared = joined_length(F.array_intersect(left_words, right_words))
-    shorter = F.least(joined_length(left_words), joined_length(right_words))
-    return F.when(F.arrays_overlap(left_words, right_words), prefix_ratio(shared, shorter))
+# Both measures are deterministic. Declaring otherwise keeps the optimizer from copying the costly
+# call into every filter that reads its result.
 
+# How well two `sorted_words` texts agree; one that is wholly contained in the other scores 100.
+word_set_ratio = F.pandas_udf(word_set_ratios, DoubleType()).asNondeterministic()
 
-def joined_length(words: ColumnOrName) -> Column:
-    """The length of a list of words written with single spaces."""
-    return F.length(F.array_join(column(words), " "))
-
-
-def ratio_of(common: Column, left_length: Column, right_length: Column) -> Column:
-    """The ratio of two texts whose longest common subsequence has length `common`."""
-    return 200.0 * common / F.greatest(left_length + right_length, F.lit(1))
-
-
-def prefix_ratio(prefix_length: Column, whole_length: Column) -> Column:
-    """The ratio of a text and its own beginning."""
-    return ratio_of(prefix_length, prefix_length, whole_length)
-
-
-def letter_tally(name: str) -> Column:
-    """For a text column: one bit for each of the first few occurrences of each letter a to z."""
-    parts, offset = [], 0
-    for letter, bits in _TALLY_BITS.items():
-        count = f"octet_length({name}) - octet_length(replace({name}, '{letter}'))"
-        parts.append(f"shiftleft(shiftleft(1L, least({count}, {bits})) - 1, {offset})")
-        offset += bits
-    return F.expr(" | ".join(parts))
-
+# How closely the best-fitting stretch of the longer text resembles the shorter one.
+partial_ratio = F.pandas_udf(window_ratios, DoubleType()).asNondeterministic()
 
-def most_in_common(length: Column, tally: Column, other_tally: Column) -> Column:
-    """A ceiling on a text's common subsequence with another: its length less the absent letters."""
-    return length - F.bit_count(tally.bitwiseAND(F.bitwise_not(other_tally)))
+# Each bit that one text's tally has and another's lacks is a letter they cannot have in common.
+letter_tally = F.pandas_udf(letter_tallies, LongType())

@@ -14,10 +14,8 @@ import pandas as pd
 # Pairs are compared in runs of about this many characters, which keeps the arrays in cache.
 _RUN_CHARACTERS = 1 << 16
 
-
-def whole_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
-    """200 * LCS / summed lengths for each pair; 0 if either text is empty."""
-    return pd.Series(_compare(left.to_numpy(object), right.to_numpy(object), _whole))
+# The letters of which a tally also records a third occurrence.
+_FREQUENT_LETTERS = [ord(letter) - ord("a") for letter in "adeilmnorstu"]
 
 
 def window_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -29,6 +27,32 @@ def window_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(ratios)
 
 
+def word_set_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
+    """For texts of sorted distinct words: the best ratio among the shared words alone, and the
+    shared words followed by the rest of either side."""
+    first, second = left.to_numpy(object, copy=True), right.to_numpy(object, copy=True)
+    words = {text: frozenset(text.split(" ")) for text in {*first, *second}}
+    shared_lengths = np.zeros(len(first))
+    for row, (ours, theirs) in enumerate(zip(map(words.get, left), map(words.get, right))):
+        if shared := sorted(ours & theirs):
+            shared_lengths[row] = len(" ".join(shared))
+            first[row] = " ".join(shared + sorted(ours - theirs))
+            second[row] = " ".join(shared + sorted(theirs - ours))
+    shorter = np.minimum(_lengths(first), _lengths(second))
+    by_shared_words = 200.0 * shared_lengths / np.maximum(shared_lengths + shorter, 1)
+    return pd.Series(np.maximum(by_shared_words, _compare(first, second, _whole)))
+
+
+def letter_tallies(texts: pd.Series) -> pd.Series:
+    """Per text, 64 bits: one for each of the first few occurrences of each letter a to z."""
+    values = texts.to_numpy(object)
+    rows = np.repeat(np.arange(len(values)), _lengths(values))
+    letters = np.minimum(_code_points(values) - ord("a"), 26)
+    counts = np.bincount(27 * rows + letters, minlength=27 * len(values)).reshape(-1, 27)
+    bits = np.hstack([counts[:, :26] > 0, counts[:, :26] > 1, counts[:, _FREQUENT_LETTERS] > 2])
+    return pd.Series(np.packbits(bits.ravel()).view(np.int64))
+
+
 def _compare(left: np.ndarray, right: np.ndarray, kernel: Callable) -> np.ndarray:
     """Apply `kernel` to runs of pairs whose shorter texts are equally long."""
     swap = _lengths(left) > _lengths(right)

@@ -63,6 +63,11 @@ def word_set(text: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(words))
 
 
+def sorted_words(text: ColumnOrName) -> Column:
+    """The `word_set` written with single spaces."""
+    return F.array_join(word_set(text), " ")
+
+
 def letter_runs(text: ColumnOrName, min_length: int = 1) -> Column:
     """Every longest run of letters in the lower-cased text, in order of appearance."""
     return F.regexp_extract_all(lowered(text), F.lit(rf"\p{{L}}{{{min_length},}}"), 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import fields
 from touchline.functions.times import parse_date
-from touchline.leagues.rules import league_rules
+from touchline.leagues.rules import LEAGUE_RULES
 from touchline.leagues.stadiums import geocode_stadiums
 from touchline.operators.keyed import absent_from, count_each, latest_per_key
 from touchline.operators.validation import BatchVerdict, check, judge_batch, satisfies
@@ -26,7 +26,7 @@ REJECTED_LEAGUES = TableSpec("rejected/leagues", key=("fetch_id",))
 
 def latest_valid(feed: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each league's latest valid document."""
-    valid = feed.where(satisfies(league_rules())).select("id", *columns, *FETCH_ORDER)
+    valid = feed.where(satisfies(LEAGUE_RULES)).select("id", *columns, *FETCH_ORDER)
     return latest_per_key(valid, ["id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
@@ -46,7 +46,7 @@ def league_rows(feed: DataFrame) -> DataFrame:
 def listed_teams(feed: DataFrame) -> DataFrame:
     """Each team as last listed in a valid league document, without its postal address."""
     listings = (
-        feed.where(satisfies(league_rules()))
+        feed.where(satisfies(LEAGUE_RULES))
         .select("*", F.posexplode("teams").alias("place", "team"))
         .select(
             *fields("team", "id", "name", "tla", "venue", logo="crest"),
@@ -105,7 +105,7 @@ def load_teams(workspace: Workspace) -> JobResult:
 
 def _screen(workspace: Workspace, feed: DataFrame) -> BatchVerdict:
     """Judge the feed as one batch and, unless that stops the load, set its rejects aside."""
-    checked = check(feed, league_rules())
+    checked = check(feed, LEAGUE_RULES)
     verdict = judge_batch(checked, "fetch_id")
     if verdict.invalid and not verdict.aborted:
         workspace.table(REJECTED_LEAGUES).insert_absent(checked.where(~F.col("is_valid")))

@@ -1,21 +1,16 @@
 """What a fetched league document must satisfy."""
 
-from pyspark.sql import functions as F
-
-from touchline.functions.columns import any_null
-from touchline.operators.validation import Rules
+from touchline.operators.validation import Rules, missing, not_one_of
 
 # The accepted league codes, and the country of each.
 COUNTRIES = {"PL": "England", "FL1": "France", "BL1": "Germany", "SA": "Italy", "PD": "Spain"}
 
-
-def league_rules() -> Rules:
-    """One bad team makes the whole document invalid; having no teams is fine."""
-    required = ("id", "name", "code", "current_season.start_date", "current_season.end_date")
-    nameless_team = F.exists("teams", lambda team: any_null(team["id"], team["name"]))
-    return {
-        "required": any_null(*required) | nameless_team,
-        "league_id": F.col("id") < 1,
-        "team_id": F.exists("teams", lambda team: team["id"] < 1),
-        "code": ~F.col("code").isin(*COUNTRIES),
-    }
+# One bad team makes the whole document invalid; having no teams is fine.
+LEAGUE_RULES: Rules = {
+    "required": f"""
+        {missing("id", "name", "code", "current_season.start_date", "current_season.end_date")}
+        OR exists(teams, team -> {missing("team.id", "team.name")})""",
+    "league_id": "id < 1",
+    "team_id": "exists(teams, team -> team.id < 1)",
+    "code": not_one_of("code", COUNTRIES),
+}

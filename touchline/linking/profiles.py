@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from touchline.discussions.threads import POST_MATCH_FLAIR, creation_date
 from touchline.functions.columns import or_empty
-from touchline.functions.similarity import joined_length, letter_tally
-from touchline.functions.text import clean_name, lowered, word_set
+from touchline.functions.similarity import letter_tally
+from touchline.functions.text import clean_name, lowered, sorted_words, word_set
 
-# A word is rare on a day if at most this many matches have it,
-RARE_MATCHES = 10
-# or at most this many times as many as have the rarest word of the same match.
+# A word is rare on a day if at most this many fixtures have it,
+RARE_FIXTURES = 10
+# or at most this many times as many as have the rarest word of the same fixture.
 RARE_FACTOR = 2
 
 # The score treats both teams alike, so a fixture lists them by the length of their names.
@@ -19,14 +19,11 @@ TEAMS = ("longer", "shorter")
 
 def thread_profiles(threads: DataFrame) -> DataFrame:
     """One row per current thread with a positive creation time; `day` is its UTC date."""
-    both_texts = F.concat_ws(" ", "title", "body")
     # Any scoreline in the texts lies inside one of these runs, so the body need not travel along.
-    score_runs = F.regexp_extract_all(both_texts, F.lit(r"(?<!\d)\d*+-[\d-]+"), 0)
-    posted_scores = F.when(
-        F.col("flair") == POST_MATCH_FLAIR, F.array_join(F.array_distinct(score_runs), " ")
-    )
+    runs = F.regexp_extract_all(F.concat_ws(" ", "title", "body"), F.lit(r"(?<!\d)\d*+-[\d-]+"), 0)
+    posted_scores = F.when(F.col("flair") == POST_MATCH_FLAIR, F.array_distinct(runs))
     return (
-        threads.where(F.col("created_utc") > 0)
+        threads.where("created_utc > 0")
         .withColumns({"title": lowered("title"), "body": lowered("body")})
         .select(
             "thread_id",
@@ -34,79 +31,68 @@ def thread_profiles(threads: DataFrame) -> DataFrame:
             "title",
             "body",
             clean_name("title").alias("clean_title"),
-            word_set("title").alias("title_words"),
-            posted_scores.alias("posted_scores"),
-            *_measures("title"),
-            *_measures("body"),
+            sorted_words("title").alias("title_words"),
+            letter_tally("title").alias("title_tally"),
+            F.array_join(posted_scores, " ").alias("posted_scores"),
         )
-        .withColumn("words_length", joined_length("title_words"))
+        .withColumns({f"{name}_length": F.length(name) for name in ("title", "title_words", "body")})
     )
 
 
 def fixture_profiles(matches: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """One row per match and name of its competition, with its `words` to be found by.
+    """One row, a *fixture*, per match and name of its competition.
 
     `aliases` has a list of further names per `competition_id`. Matches that would score alike
     against every thread are merged into the one with the lowest id, which wins their ties.
     """
-    names = F.array("competition")
     if aliases is not None:
+        names = F.concat(F.array("competition"), F.array_compact(or_empty("aliases")))
         matches = matches.join(aliases, "competition_id", "left")
-        names = F.concat(names, F.array_compact(or_empty("aliases")))
-    by_length = F.sort_array(
-        F.array(*(F.struct(F.length(team), F.col(team).alias("name")) for team in ("home", "away")))
-    )["name"]
-    fewer, more = (F.sort_array(F.array("home_goals", "away_goals"))[index] for index in (0, 1))
-    return (
-        matches.where(F.col("match_date").isNotNull())
-        .withColumns({"home": clean_name("home_team"), "away": clean_name("away_team")})
-        .withColumn("competition", F.explode(names))
-        .groupBy(
-            F.col("match_date").alias("day"),
-            by_length[1].alias("longer"),
-            by_length[0].alias("shorter"),
-            lowered("competition").alias("competition"),
-            F.concat(more, F.lit("-"), fewer).alias("goals"),
-            F.concat(fewer, F.lit("-"), more).alias("goals_reversed"),
-        )
-        .agg(F.min("match_id").alias("match_id"))
-        .withColumns({f"{team}_words": word_set(team) for team in TEAMS})
-        .withColumns({f"{team}_text": F.array_join(f"{team}_words", " ") for team in TEAMS})
-        .select(
-            "*",
-            *_measures("longer", "longer_text"),
-            *_measures("shorter", "shorter_text"),
-            *_measures("competition"),
-            word_set(F.concat_ws(" ", *TEAMS, clean_name("competition"))).alias("words"),
+        matches = matches.withColumn("competition", F.explode(names))
+    cleaned = {"home": "home_team", "away": "away_team", "clean_competition": "competition"}
+    traits = (
+        matches.where("match_date IS NOT NULL")
+        .withColumns({name: clean_name(source) for name, source in cleaned.items()})
+        .withColumn("ordered", F.sort_array(F.array("home_goals", "away_goals")))
+        .selectExpr(
+            "match_id",
+            "match_date AS day",
+            "IF(length(home) < length(away), away, home) AS longer",
+            "IF(length(home) < length(away), home, away) AS shorter",
+            "lower(coalesce(competition, '')) AS competition",
+            "clean_competition",
+            "ordered[1] || '-' || ordered[0] AS goals",
+            "ordered[0] || '-' || ordered[1] AS goals_reversed",
         )
-        .drop("longer_text", "shorter_text")
+    )
+    fixtures = traits.groupBy(*traits.columns[1:]).agg(F.min("match_id").alias("match_id"))
+    return (
+        with_rare_words(fixtures, word_set(F.concat_ws(" ", *TEAMS, "clean_competition")))
+        .drop("clean_competition")
+        .withColumns({f"{team}_words": sorted_words(team) for team in TEAMS})
+        .withColumns({f"{name}_tally": letter_tally(name) for name in (*TEAMS, "competition")})
+        .withColumns({f"{team}_length": F.length(f"{team}_words") for team in TEAMS})
+        .withColumn("competition_length", F.length("competition"))
     )
 
 
-def with_rare_words(fixtures: DataFrame) -> DataFrame:
-    """Replace `words` by `rare_words`: those that tell a match from the others of its `day`.
+def with_rare_words(fixtures: DataFrame, words: Column) -> DataFrame:
+    """Add `rare_words`, which tell a fixture from the others of its `day`, and that `day_size`.
 
-    Every match with words keeps at least one, however crowded its day is.
+    Rows and their `words` must be distinct. A fixture keeps at least one of its words, however
+    crowded its day is.
     """
-    postings = fixtures.select("day", "match_id", F.explode("words").alias("word")).distinct()
-    counted = postings.join(postings.groupBy("day", "word").count(), ["day", "word"])
-    limit = F.greatest(F.lit(RARE_MATCHES), RARE_FACTOR * F.min("count"))
-    rare = (
-        counted.groupBy("match_id")
-        .agg(F.collect_list(F.struct("word", "count")).alias("counted"), limit.alias("limit"))
-        .select(
-            "match_id",
-            F.filter("counted", lambda item: item["count"] <= F.col("limit"))["word"].alias("rare"),
-        )
-    )
+    # Every fixture has the empty word, whose count is therefore the size of the day.
+    postings = fixtures.withColumn("word", F.explode(F.array_append(words, "")))
+    rare = "filter(counted, item -> item.count <= cutoff AND item.word != '').word"
+    counts = postings.groupBy("day", "word").agg(F.count("match_id").alias("count"))
     return (
-        fixtures.join(rare, "match_id", "left")
-        .withColumn("rare_words", F.array_intersect("words", or_empty("rare")))
-        .drop("words", "rare")
+        postings.join(counts, ["day", "word"])
+        .groupBy(*fixtures.columns)
+        .agg(
+            F.expr("collect_list(struct(word, count)) AS counted"),
+            F.expr(f"greatest({RARE_FIXTURES}, {RARE_FACTOR} * min(count)) AS cutoff"),
+            F.expr("max(count) AS day_size"),
+        )
+        .selectExpr(*fixtures.columns, f"{rare} AS rare_words", "day_size")
     )
-
-
-def _measures(name: str, text: str | None = None) -> list[Column]:
-    """`<name>_length` and `<name>_tally` of the column `text`, which defaults to `name`."""
-    text = text or name
-    return [F.length(text).alias(f"{name}_length"), letter_tally(text).alias(f"{name}_tally")]

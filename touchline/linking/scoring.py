@@ -2,117 +2,102 @@
 
     score = (similarity of each team to the title + similarity of the competition) / 2.5 + bonuses
 
-The competition's similarity is the mean over title and body. All expressions read a row that joins
-a thread profile and a fixture profile.
+The competition's similarity is the mean over title and body. The formulas are Spark SQL over a row
+that joins a thread profile and a fixture profile.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import any_of
-from touchline.functions.similarity import (
-    most_in_common,
-    partial_ratio,
-    prefix_ratio,
-    ratio_of,
-    shared_words_ratio,
-    word_set_ratio,
-)
-from touchline.functions.text import clean_name, lowered, word_set
+from touchline.functions.similarity import partial_ratio, word_set_ratio
+from touchline.functions.text import clean_name, lowered, sorted_words
 from touchline.linking.profiles import TEAMS
 
 # The weights of the score, and the value it must exceed for a link.
 SCALE = 2.5
-SCORELINE_BONUS = 30
-VERSUS_BONUS = 15
+SCORELINE_POINTS = 30
+VERSUS_POINTS = 15
 THRESHOLD = 75
 VERSUS_WORDS = ("vs", "v")
 
 # Scores are compared at this many decimals, so floating-point noise decides nothing.
 SCORE_DECIMALS = 9
 
+# A post-match thread quotes the result, either way round.
+SCORELINE_BONUS = f"""
+    IF(contains(posted_scores, goals) OR contains(posted_scores, goals_reversed),
+       {SCORELINE_POINTS}, 0)"""
 
-def total(teams: Column, competition: Column, bonus: Column) -> Column:
-    return (teams + competition) / SCALE + bonus
-
-
-def reaches_floor(score: Column) -> Column:
-    """Whether a score could equal or beat `floor`, the best that its thread already has."""
-    return score >= F.col("floor") - 10.0**-SCORE_DECIMALS
-
-
-def scoreline_bonus() -> Column:
-    """For a post-match thread that quotes the result, either way round."""
-    quoted = any_of(*(F.contains("posted_scores", name) for name in ("goals", "goals_reversed")))
-    return F.when(quoted, SCORELINE_BONUS).otherwise(0)
+# The title sets the two teams against each other.
+_PAIRINGS = " OR ".join(
+    f"contains(clean_title, {first} || ' {versus} ' || {second})"
+    for first, second in (TEAMS, TEAMS[::-1])
+    for versus in VERSUS_WORDS
+)
+VERSUS_BONUS = f"IF(contains(clean_title, longer) AND ({_PAIRINGS}), {VERSUS_POINTS}, 0)"
 
 
-def bonuses() -> Column:
-    """`scoreline_bonus`, plus a bonus for a title that sets the two teams against each other."""
-    pairings = (
-        F.contains("clean_title", F.concat(first, F.lit(f" {versus} "), second))
-        for first, second in (TEAMS, TEAMS[::-1])
-        for versus in VERSUS_WORDS
-    )
-    names_both = F.contains("clean_title", "longer") & F.contains("clean_title", "shorter")
-    return scoreline_bonus() + F.when(names_both & any_of(*pairings), VERSUS_BONUS).otherwise(0)
+def score(teams: str, competition: str, bonus: str) -> str:
+    return f"(({teams}) + ({competition})) / {SCALE}D + ({bonus})"
 
 
 def team_similarity() -> Column:
-    return sum(word_set_ratio(f"{team}_words", "title_words") for team in TEAMS)
+    longer, shorter = (word_set_ratio(f"{team}_words", "title_words") for team in TEAMS)
+    return longer + shorter
 
 
 def competition_similarity() -> Column:
     return (partial_ratio("competition", "title") + partial_ratio("competition", "body")) / 2
 
 
-def team_ceiling() -> Column:
-    """At least `team_similarity`: a name can at best share the letters that the title has."""
-    title_length = F.col("words_length")
+def ratio(common: str, length: str, other_length: str) -> str:
+    """The ratio of two texts with a longest common subsequence of `common` characters."""
+    return f"200D * ({common}) / greatest({length} + {other_length}, 1)"
+
+
+def part_ratio(part: str, whole: str) -> str:
+    """The ratio of a text of length `whole` and at most `part` of its characters."""
+    return ratio(f"least({part}, {whole})", f"least({part}, {whole})", whole)
 
-    def ceiling(team: str) -> Column:
-        length = F.col(f"{team}_length")
-        common = most_in_common(length, F.col(f"{team}_tally"), F.col("title_tally"))
-        by_letters = ratio_of(F.least(common, title_length), length, title_length)
-        return F.greatest(by_letters, shared_words_ratio(f"{team}_words", "title_words"))
 
-    return sum(ceiling(team) for team in TEAMS)
+def ceiling_by_length(team: str) -> str:
+    """What a name of at most this length can score against the title by its letters."""
+    return part_ratio(f"{team}_length", "title_words_length")
 
 
-def competition_ceiling() -> Column:
-    """At least `competition_similarity`: at best a stretch of text is just the shared letters."""
-    length = F.col("competition_length")
+def ceiling_by_letters(team: str) -> str:
+    """The same for one name, which cannot match the letters that the title lacks."""
+    common = f"least({_letters_in_title(team)}, title_words_length)"
+    return ratio(common, f"{team}_length", "title_words_length")
 
-    def ceiling(text: str) -> Column:
-        text_length = F.col(f"{text}_length")
-        common = most_in_common(length, F.col("competition_tally"), F.col(f"{text}_tally"))
-        return prefix_ratio(F.least(common, text_length), F.least(length, text_length))
 
-    return (ceiling("title") + ceiling("body")) / 2
+def competition_ceiling() -> str:
+    """At best the body quotes the competition, and the title has its shared letters in a row."""
+    shorter = "least(competition_length, title_length)"
+    return f"{part_ratio(_letters_in_title('competition'), shorter)} / 2 + 50 * sign(body_length)"
 
 
 def stored_team_similarity(records: DataFrame) -> DataFrame:
     """How well the title of each thread in the discussion records names the record's teams."""
-    title = word_set(lowered("thread.title"))
-    named = records.withColumns(
-        {side: word_set(clean_name(f"{side}_team")) for side in ("home", "away")}
-    )
-    return _per_thread(named).withColumn("title_words", title).select(
-        "match_id",
-        "thread_index",
-        word_set_ratio("home", "title_words").alias("home_similarity"),
-        word_set_ratio("away", "title_words").alias("away_similarity"),
+    title = sorted_words(lowered("thread.title"))
+    sides = (
+        word_set_ratio(sorted_words(clean_name(f"{side}_team")), title).alias(f"{side}_similarity")
+        for side in ("home", "away")
     )
+    return _per_thread(records).select("match_id", "thread_index", *sides)
 
 
 def stored_competition_similarity(records: DataFrame) -> DataFrame:
     """How closely some stretch of each stored thread's title and body resembles its competition."""
-    return _per_thread(records).select(
-        "match_id",
-        "thread_index",
-        partial_ratio(lowered("competition"), lowered("thread.title")).alias("title_similarity"),
-        partial_ratio(lowered("competition"), lowered("thread.body")).alias("body_similarity"),
+    texts = (
+        partial_ratio(lowered("competition"), lowered(f"thread.{text}")).alias(f"{text}_similarity")
+        for text in ("title", "body")
     )
+    return _per_thread(records).select("match_id", "thread_index", *texts)
+
+
+def _letters_in_title(name: str) -> str:
+    return f"{name}_length - bit_count({name}_tally & ~title_tally)"
 
 
 def _per_thread(records: DataFrame) -> DataFrame:

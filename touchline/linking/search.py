@@ -1,33 +1,46 @@
-"""The best-scoring match of a thread's day, found without scoring every pair.
+"""The best-scoring match of a thread's day, found without forming every pair.
 
-1. An index of rare words pairs each thread with the few matches that its title names. The best of
+1. An index of rare words pairs each thread with the few fixtures that its title names. The best of
    them sets the thread's `floor`.
-2. Any other match shares at most common words with the title, so its score is limited by a few
+2. Any other fixture shares at most common words with the title, so its score is limited by a few
    coarse traits: its scoreline, the length of its names, and a *cue* that it has in common with the
-   title. Matches with equal traits share a *shelf*. A thread visits only shelves whose ceiling
+   title. Fixtures with equal traits share a *shelf*. A thread visits only shelves whose ceiling
    reaches its floor, and most threads visit none.
 3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored.
 
 The ceilings never fall below the true score, so the result equals that of comparing all pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.similarity import joined_length, prefix_ratio
-from touchline.functions.text import word_set
 from touchline.linking import scoring
-from touchline.linking.profiles import TEAMS, fixture_profiles, thread_profiles, with_rare_words
-from touchline.operators.joins import tiled_join
+from touchline.linking.profiles import TEAMS, fixture_profiles, thread_profiles
 from touchline.operators.keyed import earliest_per_key
 from touchline.session import task_count
 from touchline.sources.scratch import materialize
 
-# A cue is a common word, this mark with the first letters after "vs", or empty if there is neither.
-_VERSUS_MARK = " "
-_VERSUS_LETTERS = 3
+# A day with more fixtures than this is salted into parts that have their own shelves.
+DAY_PART_FIXTURES = 10_000
+
 _SHELF = ["day", "cue", "shelf"]
 
+# A cue is a common word, a space and the first letters after "vs", or empty if there is neither.
+_CUE_LETTERS = 3
+_FIXTURE_CUES = f"""
+    array_distinct(
+        array('', ' ' || left(longer, {_CUE_LETTERS}), ' ' || left(shorter, {_CUE_LETTERS}))
+        || longer_common || shorter_common)"""
+# A name can be shorter than a cue, so a thread also tries the beginnings of its own.
+_AFTER_VERSUS = f"(?= (?:{'|'.join(scoring.VERSUS_WORDS)})( .{{0,{_CUE_LETTERS}}}))"
+_THREAD_CUES = f"""
+    array_distinct(array('') || split(title_words, ' ') || flatten(transform(
+        regexp_extract_all(clean_title, '{_AFTER_VERSUS}'),
+        whole -> transform(sequence(1, length(whole)), n -> left(whole, n)))))"""
+_IS_VERSUS_CUE = "startswith(cue, ' ')"
+
 
 def best_matches(
     threads: DataFrame, matches: DataFrame, aliases: DataFrame | None = None, exact: bool = True
@@ -39,123 +52,104 @@ def best_matches(
     of titles that spell no rare word of their match correctly.
     """
     profiles = materialize(thread_profiles(threads))
-    fixtures = materialize(with_rare_words(materialize(fixture_profiles(matches, aliases))))
+    fixtures = materialize(fixture_profiles(matches, aliases))
     links = _best(_scored(_named_pairs(profiles, fixtures)))
     if exact:
         links = materialize(links)
-        rivals = _scored(_rival_pairs(profiles, fixtures, links))
-        links = _best(links.unionByName(rivals))
-    dated = profiles.select("thread_id", F.col("day").alias("thread_date"))
-    return dated.join(links, "thread_id", "left")
+        links = _best(links.union(_scored(_rival_pairs(profiles, fixtures, links))))
+    return profiles.selectExpr("thread_id", "day AS thread_date").join(links, "thread_id", "left")
 
 
 def pairs_sharing_a_rare_word(thread_words: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Distinct pairs of a `thread_id` and a fixture row, from rows of `thread_id`, `day`, `word`."""
+    """Distinct pairs of a `thread_id` and a fixture, from rows of `thread_id`, `day` and `word`."""
     postings = fixtures.withColumn("word", F.explode("rare_words")).drop("rare_words")
-    pairs = tiled_join(thread_words, postings, ["day", "word"], "thread_id", "match_id")
-    return _by_thread(pairs.drop("day", "word")).distinct()
+    pairs = thread_words.join(postings, ["day", "word"]).drop("day", "word")
+    return pairs.repartition(task_count(pairs.sparkSession), "thread_id").distinct()
 
 
 def _named_pairs(profiles: DataFrame, fixtures: DataFrame) -> DataFrame:
-    words = profiles.select("thread_id", "day", F.explode(word_set("clean_title")).alias("word"))
+    words = profiles.selectExpr(
+        "thread_id", "day", "explode(array_distinct(split(clean_title, ' '))) AS word"
+    )
     pairs = pairs_sharing_a_rare_word(words, fixtures).join(profiles, "thread_id")
-    return _with_team_similarity(pairs.withColumn("floor", F.lit(scoring.THRESHOLD)))
+    return _with_teams(pairs.withColumn("floor", F.lit(scoring.THRESHOLD)))
 
 
 def _rival_pairs(profiles: DataFrame, fixtures: DataFrame, links: DataFrame) -> DataFrame:
-    """All pairs that might equal or beat a thread's link, or give it one."""
-    floor = F.coalesce("match_score", F.lit(scoring.THRESHOLD))
+    """All other pairs that might equal or beat a thread's link, or give it one."""
     threads = (
         profiles.join(links, "thread_id", "left")
-        .withColumn("floor", floor)
+        .withColumn("floor", F.coalesce("match_score", F.lit(scoring.THRESHOLD)))
         .drop("title", "body", "match_id", "match_score")
     )
     shelved = _shelved(fixtures)
+    traits = (f"{team}_{trait}" for team in TEAMS for trait in ("length", "share"))
+    shelves = shelved.groupBy(*_SHELF, "goals", "goals_reversed").agg(
+        *(F.expr(f"max({trait}) AS {trait}") for trait in traits)
+    )
+    shelf_ceiling = scoring.score(
+        _team_ceiling(scoring.ceiling_by_length),
+        "50 + 50 * sign(body_length)",
+        f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_POINTS}, 0)",
+    )
+    pair_ceiling = scoring.score(
+        _team_ceiling(scoring.ceiling_by_letters),
+        scoring.competition_ceiling(),
+        f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_BONUS}, 0)",
+    )
     visits = (
-        threads.select("*", F.explode(_thread_cues()).alias("cue"))
-        .join(_shelves(shelved), ["day", "cue"])
-        .where(scoring.reaches_floor(_shelf_ceiling()))
-        .select(*threads.columns, "cue", "shelf")
+        threads.selectExpr("*", f"explode({_THREAD_CUES}) AS cue")
+        .join(shelves, ["day", "cue"])
+        .selectExpr("*", f"{scoring.SCORELINE_BONUS} AS scoreline_bonus")
+        .where(_reaches_floor(shelf_ceiling))
+        .selectExpr(*threads.columns, "cue", "shelf", "scoreline_bonus")
+        .repartition(task_count(threads.sparkSession), *_SHELF)
     )
-    pairs = _with_team_similarity(tiled_join(visits, shelved, _SHELF, "thread_id", "match_id"))
-    return _by_thread(pairs).join(profiles.select("thread_id", "title", "body"), "thread_id")
+    pairs = _with_teams(visits.join(shelved, _SHELF).where(_reaches_floor(pair_ceiling)))
+    return pairs.join(profiles.select("thread_id", "title", "body"), "thread_id")
 
 
 def _shelved(fixtures: DataFrame) -> DataFrame:
-    """One row per fixture and cue, with what each name scores if its common words are shared."""
-    common = {team: F.array_except(f"{team}_words", "rare_words") for team in TEAMS}
-    openings = (F.concat(F.lit(_VERSUS_MARK), F.left(team, F.lit(_VERSUS_LETTERS))) for team in TEAMS)
-    cues = F.array_distinct(F.concat(F.array(F.lit(""), *openings), *common.values()))
-    size = F.floor((F.col("longer_length") + F.col("shorter_length")) / 4)
-    return fixtures.select(
-        "*",
-        F.concat_ws(" ", size, "goals").alias("shelf"),
-        *(
-            prefix_ratio(joined_length(words), F.col(f"{team}_length")).alias(f"{team}_share")
-            for team, words in common.items()
-        ),
-    ).withColumn("cue", F.explode(cues))
-
-
-def _shelves(shelved: DataFrame) -> DataFrame:
-    traits = [f"{team}_{trait}" for team in TEAMS for trait in ("length", "share")]
-    grouped = shelved.groupBy(*_SHELF, "goals", "goals_reversed")
-    return grouped.agg(*(F.max(trait).alias(trait) for trait in traits))
-
-
-def _thread_cues() -> Column:
-    """The cues of all shelves on which the thread could find its match."""
-    after_versus = rf"(?= (?:{'|'.join(scoring.VERSUS_WORDS)}) (.{{0,{_VERSUS_LETTERS}}}))"
-    # A name shorter than the cue's letters has a shorter cue, so every prefix is tried.
-    openings = F.transform(
-        F.regexp_extract_all("clean_title", F.lit(after_versus), 1),
-        lambda letters: F.transform(
-            F.sequence(F.lit(0), F.length(letters)),
-            lambda count: F.concat(F.lit(_VERSUS_MARK), F.left(letters, count)),
-        ),
+    """One row per fixture and cue. A name's `share` is its score if its common words are shared."""
+    common = (f"array_except(split({t}_words, ' '), rare_words) AS {t}_common" for t in TEAMS)
+    shares = (
+        scoring.part_ratio(f"length(array_join({t}_common, ' '))", f"{t}_length") + f" AS {t}_share"
+        for t in TEAMS
+    )
+    part = f"pmod(xxhash64(match_id), ceil(day_size / {DAY_PART_FIXTURES}))"
+    shelf = f"concat_ws(' ', {part}, (longer_length + shorter_length) DIV 4, goals) AS shelf"
+    return (
+        fixtures.selectExpr("*", *common)
+        .selectExpr("*", *shares, shelf)
+        .selectExpr("*", f"explode({_FIXTURE_CUES}) AS cue")
     )
-    return F.array_distinct(F.concat(F.array(F.lit("")), "title_words", F.flatten(openings)))
 
 
-def _shelf_ceiling() -> Column:
-    """At least the score of any fixture for which this shelf's cue is the strongest it shares."""
-    cue, title_length = F.col("cue"), F.col("words_length")
+def _team_ceiling(without_shared_words: Callable[[str], str]) -> str:
+    return " + ".join(
+        f"greatest({without_shared_words(team)}, IF(cue = '', 0, {team}_share))" for team in TEAMS
+    )
 
-    def ceiling(team: str) -> Column:
-        by_length = prefix_ratio(F.least(f"{team}_length", title_length), title_length)
-        return F.greatest(by_length, F.when(cue != "", F.col(f"{team}_share")))
 
-    versus = F.when(cue.startswith(_VERSUS_MARK), scoring.VERSUS_BONUS).otherwise(0)
-    competition = F.when(F.col("body_length") > 0, 100).otherwise(50)
-    teams = sum(ceiling(team) for team in TEAMS)
-    return scoring.total(teams, competition, scoring.scoreline_bonus() + versus)
+def _reaches_floor(score: str) -> str:
+    return f"{score} >= floor - 1e-{scoring.SCORE_DECIMALS}"
 
 
-def _with_team_similarity(pairs: DataFrame) -> DataFrame:
+def _with_teams(pairs: DataFrame) -> DataFrame:
     """The pairs that can still reach their floor once the teams, the cheaper part, are scored."""
-
-    def promising(teams: Column) -> Column:
-        return scoring.reaches_floor(scoring.total(teams, F.col("at_best"), F.col("bonus")))
-
-    return (
-        pairs.withColumns({"bonus": scoring.bonuses(), "at_best": scoring.competition_ceiling()})
-        .where(promising(scoring.team_ceiling()))
-        .withColumn("teams", scoring.team_similarity())
-        .where(promising(F.col("teams")))
-    )
+    bonus = F.expr(f"{scoring.SCORELINE_BONUS} + {scoring.VERSUS_BONUS}")
+    at_best = scoring.score("teams", scoring.competition_ceiling(), "bonus")
+    scored = pairs.withColumns({"teams": scoring.team_similarity(), "bonus": bonus})
+    return scored.where(_reaches_floor(at_best))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    score = scoring.total(F.col("teams"), scoring.competition_similarity(), F.col("bonus"))
-    return pairs.select("thread_id", "match_id", score.alias("match_score"))
+    score = scoring.score("teams", "resemblance", "bonus")
+    complete = pairs.withColumn("resemblance", scoring.competition_similarity())
+    return complete.selectExpr("thread_id", "match_id", f"{score} AS match_score")
 
 
 def _best(scored: DataFrame) -> DataFrame:
     score = F.round("match_score", scoring.SCORE_DECIMALS)
     above = scored.where(score > scoring.THRESHOLD)
     return earliest_per_key(above, ["thread_id"], [-score, "match_id"])
-
-
-def _by_thread(pairs: DataFrame) -> DataFrame:
-    """Spread pairs over all cores; scoring costs far more than their size suggests."""
-    return pairs.repartition(task_count(pairs.sparkSession), "thread_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant, utc_day
-from touchline.matches.rules import match_rules
+from touchline.matches.rules import MATCH_RULES
 from touchline.operators.sequences import collapse_runs
 from touchline.operators.validation import check, satisfies, summarize_batches
 from touchline.sources.schemas import FETCH_ORDER, MATCH
@@ -32,7 +32,7 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
 def status_history(feed: DataFrame) -> DataFrame:
     """The gapless periods during which the source reported one status and kickoff for a match."""
     states = (
-        feed.where(satisfies(match_rules()))
+        feed.where(satisfies(MATCH_RULES))
         .select("id", *FETCH_ORDER, "status", parse_instant("utc_date").alias("kickoff"))
         .distinct()
     )
@@ -50,7 +50,7 @@ def status_history(feed: DataFrame) -> DataFrame:
 def daily_gate(feed: DataFrame) -> DataFrame:
     """For each day's deliveries, whether their error rate would stop a load, and why."""
     checked = (
-        check(feed, match_rules())
+        check(feed, MATCH_RULES)
         .select(*FETCH_ORDER, "is_valid", "errors")
         .distinct()
         .withColumn("batch_date", utc_day("fetched_at"))

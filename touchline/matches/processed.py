@@ -5,10 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import ColumnOrName, fields, or_empty, pick
-from touchline.functions.text import text_or
-from touchline.functions.times import parse_instant
-from touchline.matches.store import MATCH_STORE, match_date
+from touchline.functions.times import parse_instant, utc_day
+from touchline.matches.store import MATCH_STORE
 from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
 
 # How long after kickoff a match is taken to last.
@@ -20,51 +18,53 @@ MATCHES = TableSpec(
     initial=lambda workspace: process_matches(workspace.read(MATCH_STORE)),
 )
 
-
-def named_referees(referees: ColumnOrName) -> Column:
-    """Referees with the text `None` for an unknown nationality."""
-    return F.transform(
-        referees,
-        lambda referee: F.struct(
-            *fields(referee, "id", "name", "type"),
-            text_or(referee["nationality"], "None").alias("nationality"),
-        ),
-    )
+# A document's referees, with the text `None` for an unknown nationality.
+NAMED_REFEREES = """
+    transform(referees, referee -> named_struct(
+        'id', referee.id, 'name', referee.name, 'type', referee.type,
+        'nationality', coalesce(referee.nationality, 'None')))"""
 
 
 def process_matches(documents: DataFrame) -> DataFrame:
     """Typed times, structs cut down to what readers use, and goals named after the teams."""
-    periods = (
-        pick(f"score.{period}", home_team="home", away_team="away").alias(period)
+    periods = ", ".join(
+        f"struct(score.{period}.home AS home_team, score.{period}.away AS away_team) AS {period}"
         for period in ("full_time", "half_time")
     )
-    return documents.select(
+    timed = documents.withColumns({name: parse_instant(name) for name in ("utc_date", "last_updated")})
+    return timed.withColumn("match_date", utc_day("utc_date")).selectExpr(
         "id",
-        parse_instant("utc_date").alias("utc_date"),
-        match_date(),
+        "utc_date",
+        "match_date",
         "status",
         "matchday",
         "stage",
-        parse_instant("last_updated").alias("last_updated"),
-        *(pick(name, "id", "name").alias(name) for name in ("home_team", "away_team", "competition")),
-        F.struct(*fields("score", "winner", "duration"), *periods).alias("score"),
-        or_empty(named_referees("referees")).alias("referees"),
+        "last_updated",
+        "struct(home_team.id, home_team.name) AS home_team",
+        "struct(away_team.id, away_team.name) AS away_team",
+        "struct(competition.id, competition.name) AS competition",
+        f"struct(score.winner, score.duration, {periods}) AS score",
+        f"coalesce({NAMED_REFEREES}, array()) AS referees",
     )
 
 
 def flat_matches(matches: DataFrame) -> DataFrame:
     """Processed matches with plain columns, for joining."""
-    return matches.select(
-        F.col("id").alias("match_id"),
-        F.col("utc_date").alias("kickoff"),
+    return matches.selectExpr(
+        "id AS match_id",
+        "utc_date AS kickoff",
         "match_date",
         "status",
         "matchday",
         "stage",
-        *fields("competition", competition_id="id", competition="name"),
-        *fields("home_team", home_team_id="id", home_team="name"),
-        *fields("away_team", away_team_id="id", away_team="name"),
-        *fields("score.full_time", home_goals="home_team", away_goals="away_team"),
+        "competition.id AS competition_id",
+        "competition.name AS competition",
+        "home_team.id AS home_team_id",
+        "home_team.name AS home_team",
+        "away_team.id AS away_team_id",
+        "away_team.name AS away_team",
+        "score.full_time.home_team AS home_goals",
+        "score.full_time.away_team AS away_goals",
     )
 
 

@@ -1,9 +1,6 @@
 """What a match document must satisfy."""
 
-from pyspark.sql import functions as F
-
-from touchline.functions.columns import any_null, present_but_lacks
-from touchline.operators.validation import Rules
+from touchline.operators.validation import Rules, incomplete, missing, not_one_of
 
 # The codes that the match source may send.
 STATUSES = (
@@ -23,20 +20,19 @@ DURATIONS = ("REGULAR", "EXTRA_TIME", "PENALTY_SHOOTOUT")
 # The statuses under which a score stands.
 FINAL_STATUSES = ("FINISHED", "AWARDED")
 
-
-def match_rules() -> Rules:
-    """Area, competition and season may be absent, but not incomplete."""
-    teams = [f"{side}_team.{name}" for side in ("home", "away") for name in ("id", "name")]
-    goals = [f"score.{time}_time.{side}" for time in ("full", "half") for side in ("home", "away")]
-    return {
-        "required": any_null("id", "utc_date", "status", *teams)
-        | present_but_lacks("area", "id", "name", "code")
-        | present_but_lacks("competition", "id", "name", "code")
-        | present_but_lacks("season", "id", "start_date", "end_date")
-        | F.exists("referees", lambda referee: any_null(referee["id"], referee["name"])),
-        "status": ~F.col("status").isin(*STATUSES),
-        "matchday": F.col("matchday") < 1,
-        "winner": ~F.col("score.winner").isin(*WINNERS),
-        "duration": ~F.col("score.duration").isin(*DURATIONS),
-        "goals": F.least(*goals) < 0,
-    }
+MATCH_RULES: Rules = {
+    "required": f"""
+        {missing("id", "utc_date", "status")}
+        OR {missing("home_team.id", "home_team.name", "away_team.id", "away_team.name")}
+        OR {incomplete("area", "id", "name", "code")}
+        OR {incomplete("competition", "id", "name", "code")}
+        OR {incomplete("season", "id", "start_date", "end_date")}
+        OR exists(referees, referee -> {missing("referee.id", "referee.name")})""",
+    "status": not_one_of("status", STATUSES),
+    "matchday": "matchday < 1",
+    "winner": not_one_of("score.winner", WINNERS),
+    "duration": not_one_of("score.duration", DURATIONS),
+    "goals": """
+        least(score.full_time.home, score.full_time.away,
+              score.half_time.home, score.half_time.away) < 0""",
+}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import fields
 from touchline.functions.times import parse_instant, utc_day
-from touchline.matches.rules import FINAL_STATUSES, match_rules
+from touchline.matches.rules import FINAL_STATUSES, MATCH_RULES
 from touchline.operators.keyed import (
     absent_from,
     count_each,
@@ -48,7 +48,7 @@ def version_order() -> list[Column | str]:
 
 
 def as_stored(documents: DataFrame) -> DataFrame:
-    return documents.select(*MATCH.names, match_date())
+    return documents.selectExpr(*MATCH.names).withColumn("match_date", match_date())
 
 
 @job
@@ -66,7 +66,7 @@ def ingest_matches(
     if last_date:
         finished = finished.where(match_date() <= last_date)
     candidates = absent_from(finished, store.read(), ["id"]).distinct()
-    checked = materialize(check(candidates, match_rules()))
+    checked = materialize(check(candidates, MATCH_RULES))
     verdict = judge_batch(checked, "fetch_id")
 
     landed = earliest_per_key(checked.where("is_valid"), ["id"], FETCH_ORDER)
@@ -82,7 +82,7 @@ def ingest_matches(
 
 def corrections(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Newest final versions that the store lacks (`inserted`) or holds outdated (`updated`)."""
-    final = feed.where(F.col("status").isin(*FINAL_STATUSES) & satisfies(match_rules()))
+    final = feed.where(F.col("status").isin(*FINAL_STATUSES) & satisfies(MATCH_RULES))
     known = stored.select("id", F.struct(parse_instant("last_updated")).alias("stored_version"))
     is_new = F.col("stored_version").isNull()
     # Inside a struct a null time compares as the oldest.

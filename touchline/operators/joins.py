@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import task_count
-
-TILE_ROWS = 2_000
-
 
 def asof_join(
     left: DataFrame,
@@ -63,47 +59,3 @@ def first_hit(
         .agg(F.min(attempt).alias("attempt"), F.min_by(F.struct(*payload), attempt).alias("_answer"))
         .select(key, "attempt", "_answer.*")
     )
-
-
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_id: str,
-    right_id: str,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """An inner join for keys that may be hot on both sides at once.
-
-    Adaptive execution splits partitions by input bytes and so misses a small input with a large
-    output. Here each side of a key is salted into strips of about `tile_rows` rows, and every pair
-    of strips is joined on its own. Keys with fewer rows are neither salted nor copied. Both inputs
-    are read twice.
-    """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
-    )
-    hot_keys = (
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("left_strips"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_strips"),
-        )
-        .where(F.col("left_strips") * F.col("right_strips") > 1)
-    )
-
-    def tiles(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_strips, other_strips = (F.coalesce(f"{side}_strips", F.lit(1)) for side in (own, other))
-        return rows.join(hot_keys, list(keys), "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(row_id), own_strips).alias(f"{own}_strip"),
-            F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"{other}_strip"),
-        )
-
-    tile = [*keys, "left_strip", "right_strip"]
-    return (
-        tiles(left, left_id, "left", "right")
-        .repartition(task_count(left.sparkSession), *tile)
-        .join(tiles(right, right_id, "right", "left"), tile)
-        .drop("left_strip", "right_strip")
-    )

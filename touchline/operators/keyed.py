@@ -63,7 +63,7 @@ def latest_values(rows: DataFrame, value: ColumnOrName, count: int) -> list:
 
 def absent_from(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key does not exist yet."""
-    return incoming.join(existing.select(*keys), list(keys), "anti").select(*incoming.columns)
+    return incoming.join(existing.select(*keys), list(keys), "anti").selectExpr(*incoming.columns)
 
 
 def replace_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,6 +79,7 @@ def count_each(name: str, values: Sequence[str]) -> dict[str, Column]:
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], choose: Callable
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "chosen.*").select(*rows.columns)
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    chosen = choose(F.expr(f"struct({others})"), F.struct(*order)).alias("chosen")
+    columns = (name if name in keys else f"chosen.{name}" for name in rows.columns)
+    return rows.groupBy(*keys).agg(chosen).selectExpr(*columns)

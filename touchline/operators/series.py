@@ -3,26 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from touchline.functions.numbers import finite_sql
 
 
 def unzip_series(
-    rows: DataFrame, keep: Sequence[str], struct: str, axis: str, series: Sequence[str]
+    rows: DataFrame,
+    keep: Sequence[str],
+    struct: str,
+    axis: str,
+    series: Sequence[str],
+    gaps_as_zero: bool = False,
 ) -> DataFrame:
-    """One row per position of the list `axis` inside the column `struct`, numbered by `position`.
+    """One row per `position` of the list `axis` in the column `struct`, with each series' number.
 
-    Each of `series` becomes a struct of `value`, its element there, and `reached`, which is true if
-    the list is long enough. Elements beyond the axis are dropped. Only the axis is exploded and the
-    other lists are indexed, so series that are not used later are never read.
+    A gap is an element that is null or not finite. A series that ends early gives nulls in any
+    case, and elements beyond the axis are dropped. Only the axis is exploded and the other lists
+    are indexed, so series that are not used later are never read.
     """
-    lists = rows.select(*keep, *(F.col(struct)[name].alias(name) for name in (axis, *series)))
-    position = F.col("position")
-    elements = (
-        F.struct(
-            F.get(name, position).alias("value"), (position < F.array_size(name)).alias("reached")
-        ).alias(name)
-        for name in series
-    )
-    return lists.select(*keep, *series, F.posexplode(axis).alias("position", axis)).select(
-        *keep, "position", axis, *elements
+
+    def element(name: str) -> str:
+        value = finite_sql(f"get({name}, position)")
+        filled = f"coalesce({value}, IF(position < array_size({name}), 0, NULL))"
+        return f"{filled if gaps_as_zero else value} AS {name}"
+
+    return (
+        rows.selectExpr(*keep, *(f"{struct}.{name} AS {name}" for name in (axis, *series)))
+        .selectExpr(*keep, *series, f"posexplode({axis}) AS (position, {axis})")
+        .selectExpr(*keep, "position", axis, *map(element, series))
     )

@@ -1,13 +1,13 @@
-"""Record rules as column expressions, and the error limit that stops a load."""
+"""Record rules as Spark SQL conditions, and the error limit that stops a load."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import any_of, collect_sorted, or_empty
+from touchline.functions.columns import collect_sorted, or_empty
 from touchline.operators.keyed import top_per_key
 
 logger = logging.getLogger("touchline")
@@ -17,7 +17,7 @@ ERROR_LIMIT = 0.25
 SAMPLE_SIZE = 5
 
 # A rule's name, and the condition under which it is broken. A null condition breaks nothing.
-Rules = Mapping[str, Column]
+Rules = Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -34,16 +34,35 @@ class BatchVerdict:
         return {"checked": self.total, "rejected": self.invalid}
 
 
+def missing(*values: str) -> str:
+    """Condition: any of the values is null. So is every field of a null struct."""
+    return f"({' OR '.join(f'{value} IS NULL' for value in values)})"
+
+
+def incomplete(struct: str, *names: str) -> str:
+    """Condition: an optional struct is there, but one of the named fields is not."""
+    return f"({struct} IS NOT NULL AND {missing(*(f'{struct}.{name}' for name in names))})"
+
+
+def not_one_of(value: str, codes: Iterable[str]) -> str:
+    """Condition: the value is none of the given plain words."""
+    return f"{value} NOT IN ({', '.join(map(repr, codes))})"
+
+
+def any_broken(rules: Rules) -> str:
+    return " OR ".join(f"({condition})" for condition in rules.values())
+
+
 def satisfies(rules: Rules) -> Column:
     """Whether a record breaks none of the rules; never null."""
-    return ~F.coalesce(any_of(*rules.values()), F.lit(False))
+    return F.expr(f"({any_broken(rules)}) IS NOT TRUE")
 
 
 def check(records: DataFrame, rules: Rules) -> DataFrame:
     """Add `is_valid` and `errors`, the sorted names of the broken rules."""
-    errors = F.array_compact(F.array(*(F.when(rules[name], name) for name in sorted(rules))))
-    checked = records.withColumn("errors", errors)
-    return checked.select(*records.columns, (F.size("errors") == 0).alias("is_valid"), "errors")
+    names = ", ".join(f"IF({rules[name]}, '{name}', NULL)" for name in sorted(rules))
+    checked = records.selectExpr("*", f"array_compact(array({names})) AS errors")
+    return checked.selectExpr("*", "size(errors) = 0 AS is_valid")
 
 
 def judge_batch(checked: DataFrame, record_id: str) -> BatchVerdict:

@@ -10,15 +10,15 @@ from touchline.discussions.records import DISCUSSION_STORE, audit
 from touchline.functions.columns import lookup
 from touchline.functions.numbers import finite
 from touchline.matches.processed import read_matches
-from touchline.matches.rules import match_rules
+from touchline.matches.rules import MATCH_RULES
 from touchline.matches.store import MATCH_STORE
 from touchline.operators.frames import one_row
 from touchline.operators.keyed import top_per_key
 from touchline.operators.validation import check
 from touchline.sources.scratch import materialize
-from touchline.standings.rules import standings_rules
+from touchline.standings.rules import STANDINGS_RULES
 from touchline.standings.store import STANDINGS_STORE
-from touchline.weather.rules import weather_rules
+from touchline.weather.rules import WEATHER_RULES
 from touchline.weather.store import WEATHER_STORE
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -68,10 +68,10 @@ def scan_score(name: str, checked: DataFrame, started: datetime) -> DataFrame:
 def scan_stores(workspace: Workspace) -> JobResult:
     """Score the four stores against their rules and add the scores to the history, each once."""
     checks = {
-        "matches": check(workspace.read(MATCH_STORE), match_rules()),
-        "weather": check(workspace.read(WEATHER_STORE), weather_rules()),
+        "matches": check(workspace.read(MATCH_STORE), MATCH_RULES),
+        "weather": check(workspace.read(WEATHER_STORE), WEATHER_RULES),
         "discussions": audit(workspace.read(DISCUSSION_STORE), read_matches(workspace)),
-        "standings": check(workspace.read(STANDINGS_STORE), standings_rules()),
+        "standings": check(workspace.read(STANDINGS_STORE), STANDINGS_RULES),
     }
     parts = (scan_score(name, checked, workspace.now) for name, checked in checks.items())
     scores = materialize(reduce(DataFrame.union, parts))

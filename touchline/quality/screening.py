@@ -11,31 +11,31 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.discussions.threads import checked_threads, current_threads
-from touchline.leagues.rules import league_rules
-from touchline.matches.rules import match_rules
+from touchline.leagues.rules import LEAGUE_RULES
+from touchline.matches.rules import MATCH_RULES
 from touchline.operators.validation import check
-from touchline.standings.rules import bad_entry_count, standings_rules
+from touchline.standings.rules import BAD_ENTRY_COUNT, STANDINGS_RULES
 from touchline.standings.store import STANDINGS_STORE
-from touchline.weather.rules import weather_rules
+from touchline.weather.rules import WEATHER_RULES
 from touchline.weather.store import WEATHER_STORE
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 
 def _matches(workspace: Workspace) -> DataFrame:
-    return check(workspace.input("match_feed").distinct(), match_rules())
+    return check(workspace.input("match_feed").distinct(), MATCH_RULES)
 
 
 def _leagues(workspace: Workspace) -> DataFrame:
-    return check(workspace.input("league_feed"), league_rules())
+    return check(workspace.input("league_feed"), LEAGUE_RULES)
 
 
 def _weather(workspace: Workspace) -> DataFrame:
-    return check(workspace.read(WEATHER_STORE), weather_rules())
+    return check(workspace.read(WEATHER_STORE), WEATHER_RULES)
 
 
 def _standings(workspace: Workspace) -> DataFrame:
-    checked = check(workspace.read(STANDINGS_STORE), standings_rules())
-    return checked.withColumn("bad_entries", F.when(F.col("is_valid"), 0).otherwise(bad_entry_count()))
+    checked = check(workspace.read(STANDINGS_STORE), STANDINGS_RULES)
+    return checked.withColumn("bad_entries", F.expr(f"IF(is_valid, 0, {BAD_ENTRY_COUNT})"))
 
 
 def _threads(workspace: Workspace) -> DataFrame:

@@ -36,6 +36,7 @@ def decode_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
         .select("*", F.posexplode_outer("records").alias("item_index", "record"))
         .select("*", "record.*")
         .drop("records", "record")
+        .withColumns(file_format.adjustments())
     )
 
 

@@ -1,4 +1,4 @@
-"""The four kinds of landed JSON file: where they lie and what rows they hold."""
+"""The four kinds of landed JSON file: where they lie and what records they hold."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from touchline.discussions.records import DISCUSSION_STORE
-from touchline.functions.columns import fields, pick
-from touchline.functions.numbers import finite, parse_id
+from touchline.functions.columns import fields
+from touchline.functions.numbers import finite, finite_sql, parse_id
 from touchline.functions.times import parse_date
-from touchline.matches.processed import named_referees
+from touchline.matches.processed import NAMED_REFEREES
 from touchline.matches.store import MATCH_STORE
 from touchline.sources import landing
 from touchline.sources.schemas import DISCUSSION, MATCH, SCORE, TEXT, WEATHER, amended
@@ -24,99 +24,103 @@ from touchline.workspace import TableSpec, Workspace
 
 @dataclass(frozen=True)
 class FileFormat:
-    """`records` gives a file's rows as a list, or null if it is unreadable.
+    """`records` gives a file's records as a list, or null if it is unreadable.
 
-    `stored_name` gives, for a row of `store`, the name of the file that would duplicate it.
+    `adjustments` gives the columns to change or add in each record. `stored_name` is SQL for the
+    name of the file that would duplicate a row of `store`.
     """
 
     name: str
     folders: tuple[str, ...]
-    records: Callable[[], Column]
     store: TableSpec
-    stored_name: Callable[[], Column]
+    stored_name: str
+    records: Callable[[], Column]
+    adjustments: Callable[[], dict[str, Column]] = dict
 
     def stored_names(self, workspace: Workspace) -> DataFrame:
-        return workspace.read(self.store).select(self.stored_name().alias("file_name"))
+        return workspace.read(self.store).selectExpr(f"{self.stored_name} AS file_name")
 
 
 def _match_records() -> Column:
-    def record(match: Column) -> Column:
-        # The score is an object or a list of them; decoding it as a list accepts both.
-        scores = landing.decode(match["score"], ArrayType(SCORE), camel_case=True)
-        return F.struct(
-            *fields(match, *(name for name in MATCH.names if name not in ("score", "referees"))),
-            F.get(scores, 0).alias("score"),
-            named_referees(match["referees"]).alias("referees"),
-        )
+    return landing.decode_objects("file_text", amended(MATCH, score=TEXT), camel_case=True)
 
-    matches = landing.decode_objects("file_text", amended(MATCH, score=TEXT), camel_case=True)
-    return F.transform(matches, record)
+
+def _match_adjustments() -> dict[str, Column]:
+    # The score is an object or a list of them; decoding its text as a list accepts both.
+    scores = landing.decode("score", ArrayType(SCORE), camel_case=True)
+    return {"score": F.get(scores, 0), "referees": F.expr(NAMED_REFEREES)}
 
 
 def _weather_records() -> Column:
-    def filled(series: Column) -> Column:
-        return F.transform(series, lambda value: F.coalesce(finite(value), F.lit(0)))
-
-    def records(answer: Column) -> Column:
-        hourly = answer["hourly"]
-        series = (filled(hourly[name]).alias(name) for name in MEASURES)
-        record = F.struct(
-            parse_id("file_key").alias("match_id"),
-            *(finite(answer[name]).alias(name) for name in ("latitude", "longitude", "elevation")),
-            *fields(answer, "utc_offset_seconds", "timezone_name", "timezone_abbreviation"),
-            pick(answer["hourly_units"], "time", *MEASURES).alias("hourly_units"),
-            F.struct(*fields(hourly, "time"), *series).alias("hourly"),
-        )
-        return F.array(record)
+    return _records_of(landing.decode_object("file_text", WEATHER), F.array)
 
-    return _records_of(landing.decode_object("file_text", WEATHER), records)
+
+def _weather_adjustments() -> dict[str, Column]:
+    filled = ", ".join(
+        f"transform(hourly.{name}, x -> coalesce({finite_sql('x')}, 0)) AS {name}"
+        for name in MEASURES
+    )
+    return {
+        "match_id": parse_id(landing.file_key()),
+        **{name: finite(name) for name in ("latitude", "longitude", "elevation")},
+        "hourly_units": F.col("hourly_units").dropFields("visibility"),
+        "hourly": F.expr(f"struct(hourly.time, {filled})"),
+    }
 
 
 def _standings_records() -> Column:
-    def records(answer: Column) -> Column:
+    def entries(answer: Column) -> Column:
         return numbered_entries(
-            answer["standings"],
-            parse_date(answer["fetch_date"]).alias("fetch_date"),
-            parse_id(answer["competition_id"]).alias("competition_id"),
-            with_winner_id(answer["season"]).alias("season"),
+            answer["standings"], *fields(answer, "fetch_date", "competition_id", "season")
         )
 
-    return _records_of(decode_standings("file_text"), records)
+    return _records_of(decode_standings("file_text"), entries)
+
+
+def _standings_adjustments() -> dict[str, Column]:
+    return {
+        "fetch_date": parse_date("fetch_date"),
+        "competition_id": parse_id("competition_id"),
+        "season": with_winner_id("season"),
+    }
 
 
 def _records_of(document: Column, records: Callable[[Column], Column]) -> Column:
-    """`records(document)`, or null without one. Passing it through a lambda decodes it only once."""
+    """`records(document)`, or null without one. Bound to a lambda, it is decoded only once."""
     lists = F.transform(F.array(document), lambda read: F.when(read.isNotNull(), records(read)))
     return F.flatten(lists)
 
 
-def _named_after(key: str) -> Callable[[], Column]:
-    return lambda: F.concat(F.col(key).cast("string"), F.lit(".json"))
-
-
 MATCH_FILES = FileFormat(
-    "matches", (landing.MATCH_FOLDER,), _match_records, MATCH_STORE, _named_after("id")
+    name="matches",
+    folders=(landing.MATCH_FOLDER,),
+    store=MATCH_STORE,
+    stored_name="id || '.json'",
+    records=_match_records,
+    adjustments=_match_adjustments,
 )
 WEATHER_FILES = FileFormat(
-    "weather",
-    (landing.ARCHIVE_FOLDER, landing.FORECAST_FOLDER),
-    _weather_records,
-    WEATHER_STORE,
-    _named_after("match_id"),
+    name="weather",
+    folders=(landing.ARCHIVE_FOLDER, landing.FORECAST_FOLDER),
+    store=WEATHER_STORE,
+    stored_name="match_id || '.json'",
+    records=_weather_records,
+    adjustments=_weather_adjustments,
 )
 STANDINGS_FILES = FileFormat(
-    "standings",
-    (landing.STANDINGS_FOLDER,),
-    _standings_records,
-    STANDINGS_STORE,
-    lambda: F.col("file_name"),
+    name="standings",
+    folders=(landing.STANDINGS_FOLDER,),
+    store=STANDINGS_STORE,
+    stored_name="file_name",
+    records=_standings_records,
+    adjustments=_standings_adjustments,
 )
 DISCUSSION_FILES = FileFormat(
-    "discussions",
-    (landing.DISCUSSION_FOLDER,),
-    lambda: landing.decode_objects("file_text", DISCUSSION),
-    DISCUSSION_STORE,
-    _named_after("match_id"),
+    name="discussions",
+    folders=(landing.DISCUSSION_FOLDER,),
+    store=DISCUSSION_STORE,
+    stored_name="match_id || '.json'",
+    records=lambda: landing.decode_objects("file_text", DISCUSSION),
 )
 FORMATS = (MATCH_FILES, WEATHER_FILES, STANDINGS_FILES, DISCUSSION_FILES)
 JSON_FOLDERS = tuple(folder for kind in FORMATS for folder in kind.folders)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,7 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them as a Parquet table."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.keyed import absent_from, replace_by_key
 from touchline.session import scoped_settings, task_count
-from touchline.sources.filesystem import Location
+from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
 
 # Many small partitions cost time per file, not per byte, so they must not all go to one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -124,9 +124,10 @@ class Table:
         if self.partition_by and self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        writer = counted.write.partitionBy(*self.partition_by)
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            counted = rows.observe(written, F.count("*").alias("rows"))
-            counted.write.partitionBy(*self.partition_by).parquet(self._folder(commit))
+            writer.options(**NO_CHECKSUM_FILES).parquet(self._folder(commit))
         row_count = written.get["rows"]
         if row_count or kind == "replace" or not self.exists():
             Location(self.spark, f"{self._folder(commit)}/_schema.json").create(rows.schema.json())
@@ -141,7 +142,7 @@ class Table:
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark)}
         with scoped_settings(self.spark, tasks):
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*schema.names)
+        return rows.selectExpr(*schema.names)
 
     def _commits(self) -> list[_Commit]:
         markers = Location(self.spark, f"{self.path}/_committed").child_names()

@@ -1,57 +1,39 @@
 """What a standings document must satisfy."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from touchline.functions.columns import any_null, any_of, fields, present_but_lacks
-from touchline.operators.validation import Rules
-from touchline.standings.entries import all_entries
-
-_COUNTERS = ("played_games", "won", "draw", "lost", "points", "goals_for", "goals_against")
-
-
-def _incomplete(entry: Column) -> Column:
-    numbers = fields(entry, "position", *_COUNTERS, "goal_difference")
-    return any_null(*fields(entry["team"], "id", "name"), *numbers)
-
-
-def _games_differ(entry: Column) -> Column:
-    return entry["won"].cast("bigint") + entry["draw"] + entry["lost"] != entry["played_games"]
-
-
-def _goals_differ(entry: Column) -> Column:
-    return entry["goals_for"].cast("bigint") - entry["goals_against"] != entry["goal_difference"]
-
-
-_ENTRY_RULES: dict[str, Callable[[Column], Column]] = {
-    "required": _incomplete,
-    "position": lambda entry: entry["position"] < 1,
-    "negative": lambda entry: F.least(*fields(entry, *_COUNTERS)) < 0,
-    "games": _games_differ,
-    "goal_difference": _goals_differ,
+from touchline.operators.validation import Rules, any_broken, incomplete, missing
+
+_COUNTERS = [
+    f"entry.{name}"
+    for name in ("played_games", "won", "draw", "lost", "points", "goals_for", "goals_against")
+]
+
+_ENTRY_RULES: Rules = {
+    "required": missing(
+        "entry.team.id", "entry.team.name", "entry.position", *_COUNTERS, "entry.goal_difference"
+    ),
+    "position": "entry.position < 1",
+    "negative": f"least({', '.join(_COUNTERS)}) < 0",
+    "games": "bigint(entry.won) + entry.draw + entry.lost != entry.played_games",
+    "goal_difference": "bigint(entry.goals_for) - entry.goals_against != entry.goal_difference",
 }
 
 
-def standings_rules() -> Rules:
-    """One bad entry makes the whole document invalid; empty tables are fine."""
-    rules = {name: F.exists(all_entries("standings"), rule) for name, rule in _ENTRY_RULES.items()}
-    rules["required"] = any_of(
-        any_null(*fields("competition", "id", "name", "code")),
-        any_null(*fields("season", "id", "start_date", "end_date")),
-        present_but_lacks("area", "id", "name"),
-        F.col("standings").isNull(),
-        F.exists("standings", lambda group: group["entries"].isNull()),
-        rules["required"],
-    )
-    return rules
-
+def _any_entry(condition: str) -> str:
+    return f"exists(standings.entries, entries -> exists(entries, entry -> {condition}))"
 
-def bad_entry_count() -> Column:
-    """How many of a document's entries break any rule."""
 
-    def is_bad(entry: Column) -> Column:
-        return any_of(*(rule(entry) for rule in _ENTRY_RULES.values()))
+# One bad entry makes the whole document invalid; empty tables are fine.
+STANDINGS_RULES: Rules = {
+    **{name: _any_entry(condition) for name, condition in _ENTRY_RULES.items()},
+    "required": f"""
+        {missing("competition.id", "competition.name", "competition.code")}
+        OR {missing("season.id", "season.start_date", "season.end_date", "standings")}
+        OR {incomplete("area", "id", "name")}
+        OR exists(standings.entries, entries -> entries IS NULL)
+        OR {_any_entry(_ENTRY_RULES["required"])}""",
+}
 
-    return F.array_size(F.filter(all_entries("standings"), is_bad))
+# How many of a document's entries break any rule.
+BAD_ENTRY_COUNT = f"""
+    zeroifnull(array_size(filter(
+        flatten(array_compact(standings.entries)), entry -> {any_broken(_ENTRY_RULES)})))"""

@@ -15,7 +15,7 @@ from touchline.sources.landing import STANDINGS_FOLDER, decode_object, file_name
 from touchline.sources.schemas import INPUT_TABLES, SEASON, STANDINGS, TEAM, TEXT, amended
 from touchline.sources.scratch import materialize_measured
 from touchline.standings.entries import all_entries
-from touchline.standings.rules import standings_rules
+from touchline.standings.rules import STANDINGS_RULES
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 STANDINGS_STORE = TableSpec(
@@ -79,7 +79,7 @@ def judge_answers(files: DataFrame, dates: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("document").isNull(), "unreadable")
-        .when(satisfies(standings_rules()), "saved")
+        .when(satisfies(STANDINGS_RULES), "saved")
         .otherwise("invalid")
     )
     return (

@@ -7,7 +7,7 @@ from touchline.analytics.results import game_columns, is_game, team_results
 from touchline.functions.columns import pick
 from touchline.functions.times import parse_instant, utc_day
 from touchline.matches.processed import flat_matches, process_matches
-from touchline.matches.rules import FINAL_STATUSES, match_rules
+from touchline.matches.rules import FINAL_STATUSES, MATCH_RULES
 from touchline.matches.store import full_time_goals, match_date, version_order
 from touchline.operators.keyed import earliest_per_key, latest_per_key
 from touchline.operators.validation import check, satisfies
@@ -34,9 +34,9 @@ def land_matches(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
     First means first fetched: a row that arrives late displaces a later one that came sooner.
     """
     feed = workspace.input_stream("match_feed", pace.files_per_batch)
-    finished = feed.where((F.col("status") == "FINISHED") & satisfies(match_rules()))
+    finished = feed.where((F.col("status") == "FINISHED") & satisfies(MATCH_RULES))
     first = earliest_per_key(finished, ["id"], FETCH_ORDER).select("*", match_date())
-    invalid = check(feed, match_rules()).where(~F.col("is_valid")).dropDuplicates(["fetch_id"])
+    invalid = check(feed, MATCH_RULES).where(~F.col("is_valid")).dropDuplicates(["fetch_id"])
     landed, quarantine = workspace.table(LANDED_MATCHES), workspace.table(QUARANTINED_MATCHES)
     counts = run_flows(
         workspace,
@@ -51,7 +51,7 @@ def land_matches(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
 def update_scoreboard(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
     """Keep the newest valid state of every match."""
     feed = workspace.input_stream("match_feed", pace.files_per_batch)
-    states = feed.where(satisfies(match_rules())).select(
+    states = feed.where(satisfies(MATCH_RULES)).select(
         "id",
         "fetch_id",
         "status",
@@ -89,7 +89,7 @@ def update_league_points(workspace: Workspace, pace: Pace = Pace()) -> JobResult
             return games.upsert(changed, label)
 
     feed = workspace.input_stream("match_feed", pace.files_per_batch)
-    final = feed.where(F.col("status").isin(*FINAL_STATUSES) & satisfies(match_rules()))
+    final = feed.where(F.col("status").isin(*FINAL_STATUSES) & satisfies(MATCH_RULES))
     latest = latest_per_key(final.select(*game_columns(), *FETCH_ORDER), ["match_id"], FETCH_ORDER)
     counts = run_flows(workspace, pace, Flow("league_points", latest, apply))
     return JobResult(points.read().where(F.col("played_games") > 0), counts)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import finite, round_half_away
+from touchline.functions.numbers import finite_sql, rounded_sql
 from touchline.functions.times import parse_hour, within
 from touchline.matches.processed import MATCH_LENGTH
 from touchline.operators.series import unzip_series
@@ -22,43 +22,29 @@ def hourly_readings(
     measures: Sequence[str] = MEASURES,
     gaps_as_zero: bool = False,
 ) -> DataFrame:
-    """One row per document and hour. A series that ends early gives nulls in any case."""
-
-    def reading(name: str) -> Column:
-        value = finite(f"{name}.value")
-        return F.coalesce(value, F.when(F.col(f"{name}.reached"), 0)) if gaps_as_zero else value
-
-    return unzip_series(documents, keep, "hourly", "time", measures).select(
-        *keep,
-        F.col("position").alias("hour_index"),
-        parse_hour("time").alias("reading_time"),
-        *(reading(name).alias(name) for name in measures),
+    """One row per document and hour: the `keep` columns, `hour_index`, `reading_time`, measures."""
+    return (
+        unzip_series(documents, keep, "hourly", "time", measures, gaps_as_zero)
+        .withColumn("time", parse_hour("time"))
+        .withColumnsRenamed({"position": "hour_index", "time": "reading_time"})
     )
 
 
 def with_kickoff(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """Documents of matches with a known kickoff. Joining before unpacking moves fewer rows."""
-    return documents.join(matches.select("match_id", "kickoff").dropna(), "match_id")
+    kickoffs = matches.where("kickoff IS NOT NULL").select("match_id", "kickoff")
+    return documents.join(kickoffs, "match_id")
 
 
 def playing_means(timed_documents: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The mean of each measure while the match is played, a gap in a series counting as 0."""
-
-    def mean(name: str) -> Column:
-        if name == "weathercode":
-            return round_half_away(F.avg(name), 0).try_cast("bigint")
-        return round_half_away(F.avg(name), 2)
-
     keep = ["match_id", "latitude", "longitude", "kickoff"]
-    return (
-        _during_play(hourly_readings(timed_documents, keep, measures, gaps_as_zero=True))
-        .groupBy("match_id")
-        .agg(
-            round_half_away(finite(F.first("latitude")), 2).alias("lat"),
-            round_half_away(finite(F.first("longitude")), 2).alias("lon"),
-            F.first("kickoff").alias("kickoff"),
-            *(mean(name).alias(name) for name in measures),
-        )
+    return _during_play(
+        hourly_readings(timed_documents, keep, measures, gaps_as_zero=True),
+        f"{rounded_sql(finite_sql('first(latitude)'), 2)} AS lat",
+        f"{rounded_sql(finite_sql('first(longitude)'), 2)} AS lon",
+        "first(kickoff) AS kickoff",
+        *map(_mean, measures),
     )
 
 
@@ -67,21 +53,23 @@ def observed_means(timed_documents: DataFrame) -> DataFrame:
 
     The weather code is the most frequent one; of several, the highest, which is the more severe.
     """
-    measures = [*MAIN_MEASURES, "weathercode"]
-    missing = sum(F.count_if(F.col(name).isNull()) for name in MAIN_MEASURES)
-    # `mode` settles ties by the lowest value, and flipping all bits reverses the order.
-    usual_code = F.bitwise_not(F.mode(F.bitwise_not("weathercode"), deterministic=True))
-    return (
-        _during_play(hourly_readings(timed_documents, ["match_id", "kickoff"], measures))
-        .groupBy("match_id")
-        .agg(
-            F.count("*").cast("int").alias("readings"),
-            missing.cast("int").alias("missing_values"),
-            *(round_half_away(F.avg(name), 2).alias(name) for name in MAIN_MEASURES),
-            usual_code.alias("weathercode"),
-        )
+    missing = " + ".join(f"count_if({name} IS NULL)" for name in MAIN_MEASURES)
+    return _during_play(
+        hourly_readings(timed_documents, ["match_id", "kickoff"], [*MAIN_MEASURES, "weathercode"]),
+        "int(count(*)) AS readings",
+        f"int({missing}) AS missing_values",
+        *map(_mean, MAIN_MEASURES),
+        # `mode` settles ties by the lowest value, and flipping all bits reverses the order.
+        "~mode(~weathercode, true) AS weathercode",
     )
 
 
-def _during_play(readings: DataFrame) -> DataFrame:
-    return readings.where(within("reading_time", "kickoff", MATCH_LENGTH))
+def _mean(measure: str) -> str:
+    if measure == "weathercode":
+        return f"try_cast({rounded_sql('avg(weathercode)', 0)} AS BIGINT) AS weathercode"
+    return f"{rounded_sql(f'avg({measure})', 2)} AS {measure}"
+
+
+def _during_play(readings: DataFrame, *aggregates: str) -> DataFrame:
+    playing = readings.where(within("reading_time", "kickoff", MATCH_LENGTH))
+    return playing.groupBy("match_id").agg(*map(F.expr, aggregates))

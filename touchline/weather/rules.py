@@ -1,28 +1,23 @@
 """What a weather document must satisfy."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from touchline.functions.numbers import finite_sql
+from touchline.operators.validation import Rules, missing
 
-from touchline.functions.columns import any_null, any_of
-from touchline.functions.numbers import finite
-from touchline.operators.validation import Rules
 
+def _any_reading(condition: str, *series: str) -> str:
+    tests = (f"exists(hourly.{name}, x -> {finite_sql('x')} {condition})" for name in series)
+    return " OR ".join(tests)
 
-def weather_rules() -> Rules:
-    """Every element counts, also beyond the time axis. Gaps in a series are no errors."""
-    latitude, longitude = finite("latitude"), finite("longitude")
-    return {
-        "required": any_null(latitude, longitude, "hourly.time", "hourly.temperature_2m")
-        | F.exists("hourly.time", lambda hour: hour.isNull()),
-        "latitude": ~latitude.between(-90, 90),
-        "longitude": ~longitude.between(-180, 180),
-        "temperature": F.exists(
-            "hourly.temperature_2m", lambda value: ~finite(value).between(-60, 60)
-        ),
-        "precipitation": _any_negative("precipitation", "rain", "snowfall"),
-        "wind": _any_negative("windspeed_10m", "windgusts_10m"),
-    }
 
-
-def _any_negative(*series: str) -> Column:
-    return any_of(*(F.exists(f"hourly.{name}", lambda value: finite(value) < 0) for name in series))
+# Every element counts, also beyond the time axis. Gaps in a series are no errors.
+WEATHER_RULES: Rules = {
+    "required": f"""
+        {missing(finite_sql("latitude"), finite_sql("longitude"))}
+        OR {missing("hourly.time", "hourly.temperature_2m")}
+        OR exists(hourly.time, x -> x IS NULL)""",
+    "latitude": f"{finite_sql('latitude')} NOT BETWEEN -90 AND 90",
+    "longitude": f"{finite_sql('longitude')} NOT BETWEEN -180 AND 180",
+    "temperature": _any_reading("NOT BETWEEN -60 AND 60", "temperature_2m"),
+    "precipitation": _any_reading("< 0", "precipitation", "rain", "snowfall"),
+    "wind": _any_reading("< 0", "windspeed_10m", "windgusts_10m"),
+}

@@ -17,7 +17,7 @@ from touchline.operators.validation import satisfies
 from touchline.sources.landing import ARCHIVE_FOLDER, FORECAST_FOLDER, decode_object, json_files
 from touchline.sources.schemas import HOURLY_SERIES, WEATHER
 from touchline.sources.scratch import materialize_measured
-from touchline.weather.rules import weather_rules
+from touchline.weather.rules import WEATHER_RULES
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 # The archive service lags behind; for matches up to this many days old the forecast is asked.
@@ -65,7 +65,7 @@ def choose_answers(work: DataFrame, files: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("origin").isNull(), "no_point")
         .when(~has_data, "no_data")
-        .when(satisfies(weather_rules()), "saved")
+        .when(satisfies(WEATHER_RULES), "saved")
         .otherwise("invalid")
     )
     return (
