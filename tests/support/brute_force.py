@@ -1,5 +1,7 @@
 """Slow and obvious versions of the text measures and of thread matching, in plain Python."""
 
+import json
+import math
 import unicodedata
 from collections import defaultdict
 from datetime import date, timedelta
@@ -19,6 +21,24 @@ def dig(value, *path):
     return value
 
 
+def json_objects(text: str | None, lists_allowed: bool = True) -> list | None:
+    try:
+        value = json.loads(text or "")
+    except ValueError:
+        return None
+    if isinstance(value, dict):
+        return [value]
+    return value if lists_allowed and isinstance(value, list) else None
+
+
+def json_object(text: str | None) -> dict | None:
+    return (json_objects(text, lists_allowed=False) or [None])[0]
+
+
+def finite(number: float | None) -> float | None:
+    return number if number is not None and math.isfinite(number) else None
+
+
 def date_of(epoch_seconds: int | None) -> date | None:
     if epoch_seconds is None or not -62135596800 <= epoch_seconds <= 253402300799:
         return None

@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import mean
 
 import pytest
 
@@ -138,6 +139,20 @@ def test_fast_match_misses_few_links_and_invents_none(dataset):
         assert len(missed) <= max(share * len(linked), count)
 
 
+def test_accuracy_by_band_of_score(dataset):
+    labels = dataset.sql(f"FROM ({CURRENT_THREADS}) WHERE is_labelled")
+    answers, bands = {row["thread_id"]: row["label_match_id"] for row in labels}, defaultdict(list)
+    for link in brute_force.best_matches(dataset):
+        if link["thread_id"] in answers:
+            band = link["match_score"] and round(link["match_score"], 6) // 5 * 5
+            bands[band].append(link["match_id"] == answers[link["thread_id"]])
+    expected = [
+        {"score_from": band, "threads": len(hits), "right_answers": sum(hits), "accuracy": mean(hits)}
+        for band, hits in bands.items()
+    ]
+    assert_same_rows(dataset.run(queries.thread_match_accuracy), expected)
+
+
 def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypatch):
     monkeypatch.setattr(search, "DAY_PART_FIXTURES", 40)
     chance = random.Random(5)

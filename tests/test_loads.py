@@ -1,10 +1,12 @@
 """The jobs that add to the stores: what they write, and that repeating them changes nothing."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from tests.support.brute_force import dig, finite, json_object
 from tests.support.datasets import Inputs, rows_of, tuples_of
 from tests.support.samples import (
     COMPETITION,
@@ -24,7 +26,12 @@ from touchline.discussions.threads import DAILY_THREADS, ingest_threads
 from touchline.leagues.dimensions import REJECTED_LEAGUES, TEAMS, load_leagues, load_teams
 from touchline.matches.processed import read_matches, transform_matches
 from touchline.matches.store import MATCH_STORE, REJECTED_MATCHES, ingest_matches, merge_corrections
+from touchline.quality.sql import STANDINGS_ERRORS, WEATHER_ERRORS
+from touchline.standings.queries import standings_ingest
+from touchline.standings.sql import PENDING_DATES
 from touchline.standings.store import STANDINGS_STORE, ingest_standings, pending_dates
+from touchline.weather.queries import weather_ingest
+from touchline.weather.sql import WORKLIST
 from touchline.weather.store import WEATHER_STORE, ingest_weather
 
 
@@ -147,6 +154,62 @@ def test_weather_falls_back_from_the_archive_to_the_forecast(inputs):
     assert stored == [(1,), (2,), (4,), (5,), (9,), (11,)]
 
 
+def test_weather_ingest_equals_choosing_in_python(dataset, inputs):
+    texts = {row["file_path"]: row["file_text"] for row in dataset.table("raw_files")}
+    chosen = {}
+    for work in dataset.sql(WORKLIST):
+        archive, forecast = (
+            json_object(texts.get(f"weather_{origin}/{work['match_id']}.json"))
+            for origin in ("archive", "forecast")
+        )
+        humidity = dig(archive, "hourly", "relativehumidity_2m")
+        blank = humidity is not None and all(finite(value) is None for value in humidity)
+        if work["lat"] is None:
+            chosen[work["match_id"]] = None, None
+        elif work["age_days"] <= 1 or archive is None or blank:
+            chosen[work["match_id"]] = "forecast", forecast
+        else:
+            chosen[work["match_id"]] = "archive", archive
+    inputs.add("weather_docs", *({**(doc or {}), "match_id": key} for key, (_, doc) in chosen.items()))
+    expected = []
+    for verdict in inputs.sql(WEATHER_ERRORS):
+        origin, document = chosen[verdict["match_id"]]
+        hourly = dig(document, "hourly") or {}
+        outcome = "saved" if verdict["is_valid"] else "invalid"
+        outcome = "no_point" if not origin else outcome if any(hourly.values()) else "no_data"
+        hours = len(hourly["time"]) if outcome == "saved" else None
+        expected.append((verdict["match_id"], outcome, origin, hours))
+    assert tuples_of(weather_ingest(dataset.spark, dataset.folder)) == sorted(expected)
+
+
+def test_standings_ingest_equals_judging_in_python(dataset, inputs):
+    pending = {str(row["match_date"]): row["match_date"] for row in dataset.sql(PENDING_DATES)}
+    keys, documents = {}, {}
+    for landed in dataset.table("raw_files"):
+        name = re.fullmatch(r"standings_data/(.{10})_([0-9]{1,18})\.json", landed["file_path"])
+        if name and name[1] in pending:
+            keys[name[0]] = name[0], pending[name[1]], int(name[2])
+            snake_case = re.sub('(?<=[a-z])[A-Z](?=[a-z]*":)', r"_\g<0>", landed["file_text"]).lower()
+            documents[name[0]] = json_object(snake_case.replace('"table":', '"entries":'))
+    readable = {path: document for path, document in documents.items() if document is not None}
+    winners = {path: (doc.get("season") or {}).pop("winner", None) for path, doc in readable.items()}
+    parts = ("area", "competition", "season", "standings")
+    inputs.add(
+        "standings_docs",
+        *({"file_name": path, **{part: doc.get(part) for part in parts}} for path, doc in readable.items()),
+    )
+    valid = {row["file_name"] for row in inputs.sql(STANDINGS_ERRORS) if row["is_valid"]}
+    expected = []
+    for path, document in documents.items():
+        if path in valid:
+            entries = sum(len(group["entries"]) for group in document["standings"])
+            details = "saved", document["season"]["id"], dig(winners[path], "id"), entries
+        else:
+            details = "invalid" if path in readable else "unreadable", None, None, None
+        expected.append((*keys[path], *details))
+    assert tuples_of(standings_ingest(dataset.spark, dataset.folder)) == sorted(expected)
+
+
 def test_standings_are_stored_once_per_date_and_competition(inputs):
     def answer(won: int) -> dict:
         counts = {"playedGames": 1, "won": won, "draw": 0, "lost": 0, "points": 3}

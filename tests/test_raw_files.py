@@ -1,5 +1,3 @@
-import json
-import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -7,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support.brute_force import dig
+from tests.support.brute_force import dig, finite, json_objects
 from tests.support.datasets import assert_same_rows, tuples_of
 from tests.support.samples import KICKOFF, file, match
 from touchline.raw import queries
@@ -19,16 +17,6 @@ from touchline.streaming.queries import stream_file_convert
 from touchline.weather.readings import MEASURES
 
 
-def objects_in(text: str, lists_allowed: bool) -> list | None:
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return None
-    if isinstance(value, dict):
-        return [value]
-    return value if lists_allowed and isinstance(value, list) else None
-
-
 def take(value, *names: str) -> dict:
     return {name: dig(value, name) for name in names}
 
@@ -48,10 +36,6 @@ def date_in(text):
         return None
 
 
-def finite(value):
-    return value if value is not None and math.isfinite(value) else None
-
-
 def match_rows(key, documents):
     def referee(person):
         nationality = dig(person, "nationality")
@@ -138,7 +122,7 @@ def read_files(dataset):
         path = re.fullmatch(r"([^/]*)/([^/]*)\.json", landed["file_path"])
         if path and path[1] in READERS:
             folder, key = path.groups()
-            documents = objects_in(landed["file_text"], folder in ("match_data", "discussion_data"))
+            documents = json_objects(landed["file_text"], folder in ("match_data", "discussion_data"))
             rows = None if documents is None else READERS[folder](key, documents)
             yield folder, key, each(rows, lambda row: {"file_path": path[0], **row})
 

@@ -36,6 +36,7 @@ STATEMENTS = {
     matches.match_versions: matches_sql.MATCH_VERSIONS,
     matches.match_status_history: matches_sql.STATUS_PERIODS,
     matches.match_batch_gate: matches_sql.BATCH_FIGURES,
+    matches.missing_results: matches_sql.MISSING_RESULTS,
     weather.weather_worklist: weather_sql.WORKLIST,
     weather.weather_transform: weather_sql.PLAYING_MEANS,
     weather.weather_hourly: weather_sql.HOURLY_READINGS,
@@ -62,6 +63,7 @@ STATEMENTS = {
     quality.weather_validate: quality_sql.WEATHER_ERRORS,
     quality.standings_validate: quality_sql.STANDINGS_ERRORS,
     quality.thread_validate: quality_sql.THREAD_ERRORS,
+    quality.rule_violation_counts: quality_sql.RULE_VIOLATIONS,
     quality.score_reconcile: quality_sql.SCORE_DISCREPANCIES,
     quality.standings_audit: quality_sql.AUDITED_STANDINGS,
     quality.match_coverage: quality_sql.MATCH_COVERAGE,

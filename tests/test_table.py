@@ -49,6 +49,18 @@ def test_an_upsert_that_changes_partition_leaves_no_old_row(table, rows):
     assert (Path(table.folders()[0]) / f"day={TUESDAY}").is_dir()
 
 
+def test_a_table_compacts_itself_once_its_changes_outweigh_it(table, rows, monkeypatch):
+    monkeypatch.setattr("touchline.sources.table.COMPACT_AFTER", 2)
+    table.replace(rows(*((key, MONDAY, "old") for key in range(3))))
+    folders = []
+    for key in range(3):
+        table.upsert(rows((key, MONDAY, "new")), label=f"batch_{key}")
+        folders.append(len(table.folders()))
+    assert folders == [2, 3, 1]
+    assert table.upsert(rows((2, MONDAY, "replayed")), label="batch_2") == 0
+    assert tuples_of(table.read(), "text") == [("new",)] * 3
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     table.replace(rows((1, MONDAY, "a")))
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(F.col("text"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import fields
 from touchline.functions.text import letter_runs
+from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import latest_per_key
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 
 # What the forum shows in place of a comment that is gone.
 PLACEHOLDERS = ("[deleted]", "[removed]")
@@ -44,12 +45,12 @@ def representative_comments(records: DataFrame, comments: DataFrame) -> DataFram
     words = F.array_distinct(letter_runs("body", MIN_WORD_LENGTH))
     uses = pool.select(*_COMMENT, support.alias("support"), F.explode_outer(words).alias("word"))
 
-    votes = uses.groupBy("match_id", "word").agg(F.sum("support").alias("votes"))
+    votes = materialize(uses.groupBy("match_id", "word").agg(F.sum("support").alias("votes")))
     rarity = votes.groupBy("word").agg(F.log1p(size["matches"] / F.count("*")).alias("rarity"))
     weight = F.col("rarity") ** 2
     agreement = F.sum(weight * (F.col("votes") - F.col("support"))) / F.sqrt(F.sum(weight))
     judged = (
-        uses.join(votes.join(rarity, "word"), ["match_id", "word"])
+        lookup_join(uses, lookup_join(votes, rarity, "word"), ["match_id", "word"])
         .groupBy(*_COMMENT, "support")
         .agg(F.round(agreement, 6).alias("agreement"))
     )

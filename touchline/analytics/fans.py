@@ -122,4 +122,5 @@ def frequent_terms(comments: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy("month_start").agg(F.sum("count_estimate").alias("term_total"))
     frequent = F.col("count_estimate") * FREQUENT_ONE_IN >= F.col("term_total")
-    return counts.join(totals, "month_start").where(frequent)
+    # One total per month: the calendar bounds this broadcast.
+    return counts.join(F.broadcast(totals), "month_start").where(frequent)

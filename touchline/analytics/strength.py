@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.results import team_results
+from touchline.operators.joins import lookup_join
 from touchline.operators.linear import solve
 from touchline.sources.scratch import materialize, materialize_measured
 
@@ -40,13 +41,14 @@ def strength_ratings(games: DataFrame, block_teams: int = BLOCK_TEAMS) -> DataFr
     )
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / block_teams))
     blocks = math.ceil(size["teams"] / block_teams) or 1
-    equations = teams.join(teams.groupBy("competition_id").count(), "competition_id").select(
+    sized = lookup_join(teams, teams.groupBy("competition_id").count(), "competition_id")
+    equations = sized.select(
         "node",
         (2.0 + F.col("games")).alias("diagonal"),
         (1 + (F.col("wins") - F.col("losses")) / 2).alias("target"),
         F.pmod(F.xxhash64("competition_id", part), F.lit(blocks)).alias("block"),
     )
-    ratings = solve(equations, pairings.select("node", "other", (-1.0 * F.col("games")).alias("weight")))
+    ratings = solve(equations, pairings.selectExpr("node", "other", "-double(games) AS weight"))
     return teams.join(ratings, "node").select(
         F.col("node").alias("team_id"), *record, F.col("value").alias("rating")
     )

@@ -66,7 +66,7 @@ def checked_threads(threads: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def threads_on_dates(threads: DataFrame, dates: DataFrame) -> DataFrame:
-    """Match threads by `thread_date`, for the given dates.
+    """Match threads by `thread_date`, for the given distinct dates, which the calendar bounds.
 
     A day runs from midnight to midnight with both included, so a thread created at midnight sharp
     belongs to the day before as well.
@@ -76,7 +76,7 @@ def threads_on_dates(threads: DataFrame, dates: DataFrame) -> DataFrame:
     return (
         threads.where(F.col("flair").isin(*MATCH_FLAIRS))
         .withColumn("thread_date", F.explode(F.array_distinct(days)))
-        .join(dates, "thread_date", "semi")
+        .join(F.broadcast(dates), "thread_date", "semi")
     )
 
 

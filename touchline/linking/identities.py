@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import pick
 from touchline.functions.text import clean_name
 from touchline.operators.graph import connected_components
+from touchline.operators.joins import lookup_join
 from touchline.sources.scratch import materialize
 
 
@@ -29,14 +30,14 @@ def identity_clusters(feed: DataFrame, teams: DataFrame) -> DataFrame:
 
     # Linking every bearer of a name to its lowest bearer connects them without forming all pairs.
     lowest_bearers = names.groupBy("name").agg(F.min("team_id").alias("lowest_id"))
-    roots = connected_components(names.join(lowest_bearers, "name"), "team_id", "lowest_id")
+    roots = connected_components(lookup_join(names, lowest_bearers, "name"), "team_id", "lowest_id")
     followers = roots.groupBy(F.col("root").alias("cluster_id")).count()
-    return (
+    members = (
         names.groupBy("team_id")
         .agg(F.count("name").alias("name_count"))
         .join(roots, F.col("team_id") == F.col("node"), "left")
         .withColumn("cluster_id", F.coalesce("root", "team_id"))
-        .join(followers, "cluster_id", "left")
-        .withColumn("cluster_size", F.zeroifnull("count") + 1)
-        .select("team_id", "cluster_id", "cluster_size", "name_count")
+    )
+    return lookup_join(members, followers, "cluster_id", "left").selectExpr(
+        "team_id", "cluster_id", "zeroifnull(count) + 1 AS cluster_size", "name_count"
     )

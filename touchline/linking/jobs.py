@@ -104,7 +104,7 @@ def _recent_valid_threads(workspace: Workspace, days: int) -> tuple[DataFrame, l
     reach = days
     while True:
         looked_at = latest_values(current, creation_date(), reach)
-        recent = current.where(creation_date().isin(looked_at))
+        recent = materialize(current.where(creation_date().isin(looked_at)))
         comments = workspace.input("forum_comments").join(recent, "thread_id", "semi")
         valid = _valid(recent, comments)
         dates = latest_values(valid, creation_date(), days)

@@ -7,6 +7,7 @@ from touchline.discussions.threads import POST_MATCH_FLAIR, creation_date
 from touchline.functions.columns import or_empty
 from touchline.functions.similarity import letter_tally
 from touchline.functions.text import clean_name, lowered, sorted_words, word_set
+from touchline.operators.joins import lookup_join
 
 # A word is rare on a day if at most this many fixtures have it,
 RARE_FIXTURES = 10
@@ -47,7 +48,7 @@ def fixture_profiles(matches: DataFrame, aliases: DataFrame | None = None) -> Da
     """
     if aliases is not None:
         names = F.concat(F.array("competition"), F.array_compact(or_empty("aliases")))
-        matches = matches.join(aliases, "competition_id", "left")
+        matches = lookup_join(matches, aliases, "competition_id", "left")
         matches = matches.withColumn("competition", F.explode(names))
     cleaned = {"home": "home_team", "away": "away_team", "clean_competition": "competition"}
     traits = (
@@ -87,7 +88,7 @@ def with_rare_words(fixtures: DataFrame, words: Column) -> DataFrame:
     rare = "filter(counted, item -> item.count <= cutoff AND item.word != '').word"
     counts = postings.groupBy("day", "word").agg(F.count("match_id").alias("count"))
     return (
-        postings.join(counts, ["day", "word"])
+        lookup_join(postings, counts, ["day", "word"])
         .groupBy(*fixtures.columns)
         .agg(
             F.expr("collect_list(struct(word, count)) AS counted"),

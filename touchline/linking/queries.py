@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.threads import current_threads
 from touchline.leagues.dimensions import TEAMS, latest_valid
-from touchline.linking import identities, jobs, scoring
+from touchline.linking import accuracy, identities, jobs, scoring
 from touchline.linking.search import best_matches
 from touchline.matches.processed import read_matches
 from touchline.workspace import Workspace
@@ -55,6 +55,13 @@ def thread_match_fast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best_matches(threads, read_matches(workspace), exact=False)
 
 
+def thread_match_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often `thread_match_best` gives labelled threads the right answer, by band of score."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    labelled = current_threads(workspace.input("forum_threads")).where("is_labelled")
+    return accuracy.accuracy_by_score(best_matches(labelled, read_matches(workspace)), labelled)
+
+
 def thread_link(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thread chosen for each match of the latest two days, and what that did to its record."""
     return jobs.link_recent_threads(Workspace.scratch(spark, sf_dir)).rows

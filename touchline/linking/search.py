@@ -103,7 +103,7 @@ def _rival_pairs(profiles: DataFrame, fixtures: DataFrame, links: DataFrame) ->
         .selectExpr("*", f"{scoring.SCORELINE_BONUS} AS scoreline_bonus")
         .where(_reaches_floor(shelf_ceiling))
         .selectExpr(*threads.columns, "cue", "shelf", "scoreline_bonus")
-        .repartition(task_count(threads.sparkSession), *_SHELF)
+        .repartition(task_count(threads.sparkSession), "thread_id")
     )
     pairs = _with_teams(visits.join(shelved, _SHELF).where(_reaches_floor(pair_ceiling)))
     return pairs.join(profiles.select("thread_id", "title", "body"), "thread_id")

@@ -1,10 +1,14 @@
 """What the source's repeated deliveries of a match reveal."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant, utc_day
-from touchline.matches.rules import MATCH_RULES
+from touchline.matches.processed import MATCH_LENGTH
+from touchline.matches.rules import FINAL_STATUSES, MATCH_RULES
+from touchline.operators.keyed import absent_from
 from touchline.operators.sequences import collapse_runs
 from touchline.operators.validation import check, satisfies, summarize_batches
 from touchline.sources.schemas import FETCH_ORDER, MATCH
@@ -57,3 +61,31 @@ def daily_gate(feed: DataFrame) -> DataFrame:
     )
     summary = summarize_batches(checked, "batch_date", "fetch_id", FETCH_ORDER)
     return summary.withColumnRenamed("sample_ids", "sample_fetch_ids")
+
+
+def missing_results(feed: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
+    """Matches that should be over by their last delivery, but that the store lacks.
+
+    The `reason` is `not_loaded` if a valid final version was delivered, `rejected` if only invalid
+    ones were, and `no_result` if the source has sent none.
+    """
+    is_final = F.col("status").isin(*FINAL_STATUSES)
+    described = F.struct(F.col("competition.id").alias("competition_id"), "status", "utc_date")
+    announced = (
+        feed.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.max_by(described, F.struct(*FETCH_ORDER)).alias("latest"),
+            F.bool_or(F.when(is_final, satisfies(MATCH_RULES))).alias("loadable"),
+        )
+        .withColumn("kickoff", parse_instant("latest.utc_date"))
+        .where(F.col("kickoff") <= now - MATCH_LENGTH)
+    )
+    return absent_from(announced, stored, ["id"]).selectExpr(
+        "id AS match_id",
+        "latest.competition_id",
+        "kickoff",
+        "latest.status",
+        "CASE loadable WHEN true THEN 'not_loaded' WHEN false THEN 'rejected'"
+        " ELSE 'no_result' END AS reason",
+    )

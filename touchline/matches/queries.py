@@ -34,3 +34,10 @@ def match_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def match_batch_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivery day's error rate, its verdict and a readable summary."""
     return deliveries.daily_gate(Workspace.scratch(spark, sf_dir).input("match_feed"))
+
+
+def missing_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The matches that should be over but are not stored, and why not."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    stored = workspace.read(store.MATCH_STORE)
+    return deliveries.missing_results(workspace.input("match_feed"), stored, workspace.now)

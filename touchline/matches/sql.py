@@ -1,6 +1,6 @@
 """What the match queries return, in SQL."""
 
-from touchline.functions.sql import broken_rules, instant, some, utc
+from touchline.functions.sql import NOW, broken_rules, instant, some, utc
 
 _ERRORS = broken_rules(
     required=f"""id IS NULL OR utc_date IS NULL OR status IS NULL
@@ -104,6 +104,16 @@ SELECT id, period_number, status, kickoff, min(fetched_at) AS valid_from,
 FROM numbered GROUP BY id, period_number, status, kickoff
 """
 
+MISSING_RESULTS = f"""
+WITH final AS (SELECT id, errors FROM ({DELIVERIES}) WHERE status IN ('FINISHED', 'AWARDED'))
+SELECT id AS match_id, competition.id AS competition_id, kickoff, status,
+       CASE WHEN id IN (SELECT id FROM final WHERE errors = []) THEN 'not_loaded'
+            WHEN id IN (SELECT id FROM final) THEN 'rejected' ELSE 'no_result' END AS reason
+FROM ({DELIVERIES}) ANTI JOIN match_docs USING (id) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    AND kickoff <= {NOW} - INTERVAL 2 HOURS
+"""
+
 # Without the freely worded summary.
 BATCH_FIGURES = f"""
 SELECT batch_date, total_count, total_count - invalid_count AS valid_count, invalid_count,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import clamp
 from touchline.models import training
 from touchline.operators.frames import measure
+from touchline.sources.scratch import materialize_measured
 from touchline.weather.readings import hourly_readings
 from touchline.weather.store import WEATHER_STORE
 from touchline.workspace import JobResult, Workspace, job
@@ -23,20 +24,23 @@ MAGNUS_OFFSET = 243.04
 _FEATURES = ("physical", "temperature", "spread", "spread_squared", "spread_by_temperature")
 
 
-def humidity_features(documents: DataFrame) -> DataFrame:
-    """Readings with a time, temperature and dew point; `observed` is their humidity, if any.
+def usable_readings(documents: DataFrame) -> DataFrame:
+    """Readings with a time, temperature and dew point; `observed` is their humidity, if any."""
+    needed = ["temperature_2m", "dewpoint_2m"]
+    readings = hourly_readings(documents, measures=[*needed, "relativehumidity_2m"])
+    complete = readings.dropna(subset=["reading_time", *needed])
+    return complete.withColumnRenamed("relativehumidity_2m", "observed")
 
-    `physical` is the humidity that physics gives for the two. Inputs are clamped to what weather
-    can be, and `plausible` tells whether that left them as they were.
+
+def humidity_features(readings: DataFrame) -> DataFrame:
+    """Add the features; `physical` is the humidity that temperature and dew point imply.
+
+    Inputs are clamped to what weather can be, and `plausible` tells whether they already were.
     """
-    measures = ("temperature_2m", "dewpoint_2m", "relativehumidity_2m")
-    readings = hourly_readings(documents, measures=measures)
     temperature, spread = F.col("temperature"), F.col("spread")
     given_spread = F.col("temperature_2m") - F.col("dewpoint_2m")
     return (
-        readings.dropna(subset=["reading_time", "temperature_2m", "dewpoint_2m"])
-        .withColumnRenamed("relativehumidity_2m", "observed")
-        .withColumn("temperature", clamp("temperature_2m", -60.0, 60.0))
+        readings.withColumn("temperature", clamp("temperature_2m", -60.0, 60.0))
         .withColumn("spread", clamp(given_spread, -1.0, 40.0))
         .withColumns(
             {
@@ -62,9 +66,12 @@ def train_humidity_model(workspace: Workspace, cutoff: datetime = training.CUTOF
 
     A least-squares fit, which takes one pass, learns how the service deviates from physics.
     """
-    features = humidity_features(workspace.read(WEATHER_STORE))
     observed = F.col("observed")
     for_training = (F.col("reading_time") < cutoff) & observed.isNotNull()
+    readings, learned = materialize_measured(
+        usable_readings(workspace.read(WEATHER_STORE)), mean=F.avg(F.when(for_training, observed))
+    )
+    features = humidity_features(readings)
     sound = features.where(for_training & F.col("plausible") & observed.between(0, 100))
     examples = sound.withColumn("label", observed - F.col("physical"))
     examples = training.with_prior(examples, [-1.0, 1.0], **dict.fromkeys(_FEATURES, F.lit(0.0)))
@@ -72,11 +79,10 @@ def train_humidity_model(workspace: Workspace, cutoff: datetime = training.CUTOF
     model = training.save_model(workspace, NAME, regression.fit(_vectors(examples)))
 
     estimates = estimate_humidity(model, features.where(~for_training))
-    usual = features.where(for_training).agg(F.avg(observed)).first()[0]
     metrics = measure(
         estimates,
         mean_error=F.avg(F.abs(observed - F.col("estimate"))),
-        baseline=F.avg(F.abs(observed - usual)),
+        baseline=F.avg(F.abs(observed - learned["mean"])),
     )
     return JobResult(estimates, metrics)
 

@@ -20,11 +20,10 @@ HASH_BUCKETS = 1 << 16
 
 def predict_moods(model: Model, comments: DataFrame) -> DataFrame:
     """Add `mood` and its `confidence`, which depend on the `body` alone."""
-    return model.transform(_vectors(comments)).select(
-        *comments.columns,
-        F.get(F.lit(MOODS), F.col("prediction").cast("int")).alias("mood"),
-        F.array_max(training.probabilities()).alias("confidence"),
-    )
+    scored = model.transform(_vectors(comments)).withColumn("chances", training.probabilities())
+    confidence = F.array_max("chances")
+    mood = F.element_at(F.lit(MOODS), F.array_position("chances", confidence).cast("int"))
+    return scored.select(*comments.columns, mood.alias("mood"), confidence.alias("confidence"))
 
 
 @job
@@ -46,7 +45,7 @@ def train_mood_model(workspace: Workspace, cutoff: datetime = training.CUTOFF) -
     label = F.array_position(F.lit(MOODS), F.col("label_mood")) - 1
     examples = comments.where("used_for_training").withColumn("label", label)
     examples = training.with_prior(examples, [0.0, 1.0, 2.0], body=F.lit(""))
-    model = training.save_model(workspace, NAME, NaiveBayes().fit(_vectors(examples)))
+    model = training.save_model(workspace, NAME, NaiveBayes(predictionCol="").fit(_vectors(examples)))
 
     held_out = predict_moods(model, comments.where(is_labelled & ~F.col("used_for_training")))
     right = (F.col("mood") == F.col("label_mood")).cast("int")
@@ -57,5 +56,5 @@ def train_mood_model(workspace: Workspace, cutoff: datetime = training.CUTOFF) -
 def _vectors(comments: DataFrame) -> DataFrame:
     worded = comments.withColumn("words", letter_runs("body"))
     paired = NGram(inputCol="words", outputCol="pairs").transform(worded)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS)
     return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup_join
 from touchline.sources.scratch import materialize
 
 
@@ -29,13 +30,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to the lowest of its neighbourhood."""
-    joined = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
+    joined = lookup_join(links, _lowest_neighbours(links), F.col("low") == F.col("node"), "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+    joined = lookup_join(links, _lowest_neighbours(links), F.col("high") == F.col("node"))
     member = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(member.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MOST_PARTITIONS = 2**31 - 1
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join to a side that was aggregated by the join key, such that a hot key is still split.
+
+    Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the
+    join, which a side already grouped by that key is not. A `coalesce` that merges nothing makes
+    Spark forget the grouping, at the price of shuffling the aggregated rows once more.
+    """
+    return rows.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
+
 
 def asof_join(
     left: DataFrame,
@@ -54,7 +68,7 @@ def first_hit(
     tries = rows.select(key, F.posexplode_outer(attempts).alias("_index", on))
     attempt = F.when(F.col("_found"), F.col("_index") + 1)
     return (
-        tries.join(answers.withColumn("_found", F.lit(True)), on, "left")
+        lookup_join(tries, answers.withColumn("_found", F.lit(True)), on, "left")
         .groupBy(key)
         .agg(F.min(attempt).alias("attempt"), F.min_by(F.struct(*payload), attempt).alias("_answer"))
         .select(key, "attempt", "_answer.*")

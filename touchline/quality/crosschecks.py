@@ -13,6 +13,7 @@ from touchline.matches.processed import kicked_off_since
 from touchline.matches.rules import FINAL_STATUSES
 from touchline.operators.keyed import latest_per_key
 from touchline.sources.schemas import FETCH_ORDER
+from touchline.sources.scratch import materialize
 from touchline.standings.entries import overall_entries
 from touchline.standings.history import TEAM_SEASON
 
@@ -34,7 +35,7 @@ def score_discrepancies(
     )
     deliveries = feed.select(F.col("id").alias("match_id"), *FETCH_ORDER, "score.full_time")
     if hours is not None:
-        final = final.where(kicked_off_since(now - timedelta(hours=hours)))
+        final = materialize(final.where(kicked_off_since(now - timedelta(hours=hours))))
         deliveries = deliveries.join(final, "match_id", "semi")
     return (
         final.join(latest_per_key(deliveries, ["match_id"], FETCH_ORDER), "match_id")

@@ -7,7 +7,7 @@ from touchline.discussions.records import DISCUSSION_STORE
 from touchline.leagues.dimensions import TEAMS
 from touchline.matches.processed import read_matches
 from touchline.quality import crosschecks, report, scans
-from touchline.quality.screening import screen
+from touchline.quality.screening import rule_violations, screen
 from touchline.standings.history import form_before_match
 from touchline.standings.store import STANDINGS_STORE
 from touchline.weather.processed import MATCH_WEATHER
@@ -44,6 +44,11 @@ def thread_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checked.select("thread_id", "is_valid", "errors")
 
 
+def rule_violation_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which record rules reject the most documents, to show what to raise with a source first."""
+    return rule_violations(Workspace.scratch(spark, sf_dir))
+
+
 def score_reconcile(spark: SparkSession, sf_dir: str, hours: float | None = None) -> DataFrame:
     """Stored final scores that the source now reports differently, of the last `hours` or all."""
     workspace = Workspace.scratch(spark, sf_dir)

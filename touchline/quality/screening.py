@@ -6,6 +6,7 @@ Each run replaces one table, in one pass and without a shuffle of its own. Its f
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -52,6 +53,21 @@ CHECKS: dict[str, Callable[[Workspace], DataFrame]] = {
 }
 
 
+def rule_violations(workspace: Workspace) -> DataFrame:
+    """How many documents of each `kind` break each `rule`, and how many break only that one."""
+    parts = (
+        checked(workspace).selectExpr(f"'{kind}' AS kind", "errors")
+        for kind, checked in CHECKS.items()
+    )
+    return (
+        reduce(DataFrame.union, parts)
+        .withColumn("rule", F.explode_outer("errors"))
+        .where("rule IS NOT NULL")
+        .groupBy("kind", "rule")
+        .agg(F.count("*").alias("documents"), F.count_if(F.size("errors") == 1).alias("sole_cause"))
+    )
+
+
 def screened(kind: str) -> TableSpec:
     return TableSpec(f"screened/{kind}", partition_by=("verdict",), gather=False)
 

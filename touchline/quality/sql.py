@@ -61,6 +61,20 @@ FROM (
 )
 """
 
+RULE_VIOLATIONS = f"""
+SELECT kind, rule, count(*) AS documents, count(*) FILTER (errors = [rule]) AS sole_cause
+FROM (
+    SELECT kind, errors, unnest(errors) AS rule FROM (
+        SELECT 'matches' AS kind, errors FROM ({MATCH_ERRORS})
+        UNION ALL SELECT 'leagues', errors FROM ({LEAGUE_ERRORS})
+        UNION ALL SELECT 'weather', errors FROM ({WEATHER_ERRORS})
+        UNION ALL SELECT 'standings', errors FROM ({STANDINGS_ERRORS})
+        UNION ALL SELECT 'threads', errors FROM ({THREAD_ERRORS})
+    )
+)
+GROUP BY kind, rule
+"""
+
 SCORE_DISCREPANCIES = f"""
 WITH answers AS (
     SELECT * FROM ({DELIVERIES})

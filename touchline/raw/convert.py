@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import has_elements
-from touchline.operators.keyed import absent_from
 from touchline.raw.formats import FileFormat
 from touchline.sources.landing import file_name, json_files
+from touchline.sources.scratch import materialize
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
+_VERSION = ["file_path", "modified_at"]
+
 
 def raw_table(file_format: FileFormat, area: str = "raw") -> TableSpec:
     return TableSpec(f"{area}/{file_format.name}", partition_by=("outcome",), gather=False)
@@ -54,26 +56,27 @@ def file_counts() -> list[Column]:
 def convert_files(workspace: Workspace, file_format: FileFormat) -> JobResult:
     """Convert the files that are neither stored nor converted yet.
 
-    An unreadable file is tried again once it has been modified.
+    Which files those are is settled by their names, before any text is moved. An unreadable file is
+    tried again once it has been modified.
     """
     table = workspace.table(raw_table(file_format))
     files = json_files(workspace.input("raw_files"), *file_format.folders)
-    stored = file_format.stored_names(workspace)
-    pending = absent_from(files.withColumn("file_name", file_name()), stored, ["file_name"])
+    stored = file_format.stored_names(workspace).withColumn("done", F.lit(True))
+    listing = files.withColumn("file_name", file_name()).join(stored, "file_name", "left")
     if table.exists():
-        pending = _not_done(pending, table.read())
-    progress = Observation()
-    table.append(decode_files(pending, file_format).observe(progress, *file_counts()))
-    counts = progress.get
-    skipped = files.count() - counts["converted"] - counts["failed"]
-    records = table.read().where(F.col("outcome") == "converted")
-    return JobResult(records.drop("outcome", "unreadable_text"), {**counts, "skipped": skipped})
+        listing = _mark_converted(listing, table.read())
+    listed, decoded = Observation(), Observation()
+    listing = listing.observe(listed, F.count_if("done").alias("skipped"))
+    open_versions = materialize(listing.where("done IS NOT TRUE").select(*_VERSION))
+    pending = files.join(open_versions, _VERSION, "semi")
+    table.append(decode_files(pending, file_format).observe(decoded, *file_counts()))
+    records = table.read().where("outcome = 'converted'").drop("outcome", "unreadable_text")
+    return JobResult(records, {**decoded.get, **listed.get})
 
 
-def _not_done(files: DataFrame, raw: DataFrame) -> DataFrame:
-    done = raw.where(F.coalesce("item_index", F.lit(0)) == 0).select(
-        F.col("file_path").alias("done_path"),
-        F.when(F.col("outcome") == "failed", F.col("modified_at")).alias("failed_at"),
+def _mark_converted(listing: DataFrame, raw: DataFrame) -> DataFrame:
+    attempts = raw.groupBy("file_path").agg(
+        F.expr("bool_or(outcome != 'failed') AS succeeded"), F.expr("max(modified_at) AS tried")
     )
-    settled = F.col("failed_at").isNull() | (F.col("failed_at") == F.col("modified_at"))
-    return files.join(done, (F.col("file_path") == F.col("done_path")) & settled, "anti")
+    done = F.expr("done OR succeeded OR modified_at <= tried")
+    return listing.join(attempts, "file_path", "left").withColumn("done", done)

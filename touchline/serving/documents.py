@@ -10,6 +10,7 @@ from touchline.functions.columns import has_elements, pick
 from touchline.functions.geo import parse_point
 from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
+from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import absent_from, earliest_per_key, latest_per_key
 from touchline.sources.landing import article_files
 from touchline.standings.entries import OVERALL
@@ -38,7 +39,7 @@ def hosts(teams: DataFrame, leagues: DataFrame) -> DataFrame:
     known = leagues.select(
         F.col("id").alias("league_id"), F.struct("id", "name", "logo").alias("league")
     )
-    return teams.join(known, "league_id", "left").select(
+    return lookup_join(teams, known, "league_id", "left").select(
         F.col("id").alias("home_team_id"),
         F.col("logo").alias("home_team_logo"),
         "league",

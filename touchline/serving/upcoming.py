@@ -11,7 +11,7 @@ from touchline.functions.columns import collect_sorted, fields, or_empty
 from touchline.functions.times import parse_instant, utc_day
 from touchline.operators.keyed import latest_per_key
 from touchline.sources.schemas import FETCH_ORDER
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 DAYS_AHEAD = {"today": 0, "tomorrow": 1}
@@ -24,7 +24,7 @@ def fixtures_on(feed: DataFrame, day: date, competitions: Sequence[int] | None =
     """The matches whose last delivery puts them on `day`, valid or not."""
     # Only matches that were ever announced for the day need their deliveries compared.
     announced = feed.where(F.col("utc_date").startswith(day.isoformat())).select("id").distinct()
-    deliveries = feed.join(announced, "id", "semi").select(
+    deliveries = feed.join(materialize(announced), "id", "semi").select(
         F.col("id").alias("match_id"),
         parse_instant("utc_date").alias("kickoff"),
         "status",

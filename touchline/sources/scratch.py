@@ -20,7 +20,11 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage by writing them as a Parquet table."""
+    """Compute the rows once and cut their lineage by writing them as a Parquet table.
+
+    Spark then also knows their true size. If they are few, it broadcasts them in a join and never
+    shuffles the other side; if not, it falls back on a shuffle.
+    """
     path = scratch_path(rows.sparkSession)
     rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,11 +1,12 @@
 """Parquet tables whose every change is all-or-nothing.
 
-Each write goes to a new folder and only counts once an empty marker file of the same name exists:
+Each write goes to a new folder and only counts once an empty marker file with its name and row
+count exists:
 
-    teams/commit=00000001-replace-9f2c41aa-/part-....parquet
-    teams/commit=00000002-upsert-03be77d1-/part-....parquet
-    teams/_committed/00000001-replace-9f2c41aa-
-    teams/_committed/00000002-upsert-03be77d1-
+    scoreboard/commit=00000001-replace-9f2c41aa-/part-....parquet
+    scoreboard/commit=00000002-upsert-03be77d1-batch_7/part-....parquet
+    scoreboard/_committed/00000001-replace-9f2c41aa-.5000
+    scoreboard/_committed/00000002-upsert-03be77d1-batch_7.12
 
 A stopped job therefore leaves the table as it was, a job can read the table it is writing, and an
 append or upsert costs only as much as the rows it brings. Nothing is ever overwritten or deleted.
@@ -26,6 +27,10 @@ from touchline.operators.keyed import absent_from, replace_by_key
 from touchline.session import scoped_settings, task_count
 from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
 
+# A table compacts itself once it has this many changes and they hold as many rows as it had
+# before them. Rewriting therefore never costs more than twice what the changes did.
+COMPACT_AFTER = 16
+
 # Many small partitions cost time per file, not per byte, so they must not all go to one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -35,10 +40,16 @@ class _Commit(NamedTuple):
     kind: str
     nonce: str
     label: str
+    rows: int = 0
+
+    @classmethod
+    def of_marker(cls, marker: str) -> "_Commit":
+        name, rows = marker.rsplit(".", 1)
+        return cls(*name.split("-", 3), int(rows))
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return f"{self.number}-{self.kind}-{self.nonce}-{self.label}"
 
 
 @dataclass(frozen=True)
@@ -131,9 +142,16 @@ class Table:
         row_count = written.get["rows"]
         if row_count or kind == "replace" or not self.exists():
             Location(self.spark, f"{self._folder(commit)}/_schema.json").create(rows.schema.json())
-            Location(self.spark, f"{self.path}/_committed/{commit.name}").create()
+            Location(self.spark, f"{self.path}/_committed/{commit.name}.{row_count}").create()
+            if len(commits) >= COMPACT_AFTER:
+                self._compact_if_worthwhile()
         return row_count
 
+    def _compact_if_worthwhile(self) -> None:
+        base, *changes = self._live_commits()
+        if len(changes) >= COMPACT_AFTER and sum(change.rows for change in changes) >= base.rows:
+            self.compact()
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [self._folder(commit) for commit in commits]
         declared = json.loads(Location(self.spark, f"{folders[-1]}/_schema.json").read_text())
@@ -146,7 +164,7 @@ class Table:
 
     def _commits(self) -> list[_Commit]:
         markers = Location(self.spark, f"{self.path}/_committed").child_names()
-        return [_Commit(*marker.split("-", 3)) for marker in markers]
+        return [_Commit.of_marker(marker) for marker in markers]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()

@@ -68,7 +68,8 @@ def judge_answers(files: DataFrame, dates: DataFrame) -> DataFrame:
         json_files(files, STANDINGS_FOLDER)
         .withColumns({"match_date": parse_date(day), "competition_id": parse_id(competition)})
         .where(F.col("competition_id").isNotNull())
-        .join(dates, "match_date", "semi")
+        # One row per date: the calendar bounds this broadcast.
+        .join(F.broadcast(dates), "match_date", "semi")
     )
     decoded = wanted.select(
         "file_path",

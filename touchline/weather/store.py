@@ -16,7 +16,7 @@ from touchline.operators.keyed import absent_from, count_each
 from touchline.operators.validation import satisfies
 from touchline.sources.landing import ARCHIVE_FOLDER, FORECAST_FOLDER, decode_object, json_files
 from touchline.sources.schemas import HOURLY_SERIES, WEATHER
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.weather.rules import WEATHER_RULES
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -82,7 +82,7 @@ def ingest_weather(workspace: Workspace) -> JobResult:
     store = workspace.table(WEATHER_STORE)
     work = worklist(read_matches(workspace), workspace.read(TEAMS), store.read(), workspace.now)
     answers, outcomes = materialize_measured(
-        choose_answers(work, workspace.input("raw_files")),
+        choose_answers(materialize(work), workspace.input("raw_files")),
         **count_each("outcome", ["saved", "invalid", "no_data", "no_point"]),
     )
     saved = F.col("outcome") == "saved"
