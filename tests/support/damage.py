@@ -59,7 +59,7 @@ _ODD_FILES = {
     "weather_archive/1234567890123456789.json": '{"hourly": {"rain": [null, NaN, 2]}}',
     "weather_archive/14.json": '[{"latitude": 1}]',
     "weather_forecast/14.json": ' \n{"hourly": null}\n',
-    "standings_data/2024-02-30_1.json": '{"standings": [null, {"table": [null]}], "fetchDate": "x"}',
+    "standings_data/2024-02-30_1.json": '{"standings":[null,{"table":[null]}],"fetchDate":"x"}',
     "standings_data/2024-02-03.json": '{"competitionId": "1e3", "standings": [{"table": [{}]}]}',
     "discussion_data/x y.json": '[{"threads": [{"title": "\\u00e9\\n\\ud83d\\ude00"}]}, {}]',
     "match_summaries/.md": "",

@@ -112,7 +112,8 @@ def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
         return list(left) == list(right) and _close([*left.values()], [*right.values()], tolerance)
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

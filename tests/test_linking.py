@@ -19,7 +19,8 @@ FLAIRS = ["Post Match Thread", ":Match_thread:Match Thread"]
 
 
 def team_names(dataset):
-    sides = [row[side] for row in dataset.table("match_feed") for side in ("home_team", "away_team")]
+    feed = dataset.table("match_feed")
+    sides = [row[side] for row in feed for side in ("home_team", "away_team")]
     return {(dig(side, "id"), dig(side, "name")) for side in sides + dataset.table("stored_teams")}
 
 
@@ -133,7 +134,7 @@ def test_fast_match_misses_few_links_and_invents_none(dataset):
         if row["match_id"] is not None:
             score = brute_force.match_score(threads[thread_id], matches[row["match_id"]])
             assert row["match_score"] == pytest.approx(score) and score > 75
-    for at_least, share, count in ((100, 0.02, 1), (75, 0.15, 3)):
+    for at_least, share, count in ((100, 0, 0), (75, 0.15, 3)):
         linked = [row for row in exact.values() if (row["match_score"] or 0) >= at_least]
         missed = [row for row in linked if fast[row["thread_id"]]["match_id"] != row["match_id"]]
         assert len(missed) <= max(share * len(linked), count)
@@ -147,8 +148,8 @@ def test_accuracy_by_band_of_score(dataset):
             band = link["match_score"] and round(link["match_score"], 6) // 5 * 5
             bands[band].append(link["match_id"] == answers[link["thread_id"]])
     expected = [
-        {"score_from": band, "threads": len(hits), "right_answers": sum(hits), "accuracy": mean(hits)}
-        for band, hits in bands.items()
+        {"score_from": band, "threads": len(hit), "right_answers": sum(hit), "accuracy": mean(hit)}
+        for band, hit in bands.items()
     ]
     assert_same_rows(dataset.run(queries.thread_match_accuracy), expected)
 

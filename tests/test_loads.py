@@ -85,6 +85,7 @@ def test_the_first_valid_delivery_of_a_match_wins_for_good(inputs):
         delivery(5, match(3)),
         delivery(6, match(4, days=2)),
     )
+    assert ingest_matches(inputs.workspace, competitions=[71]).counts["checked"] == 0
     assert ingest_matches(inputs.workspace, last_date=date(2025, 4, 6)).counts["landed"] == 2
     assert tuples_of(inputs.workspace.read(REJECTED_MATCHES), "errors") == [(["matchday"],)]
     assert tuples_of(ingest_matches(inputs.workspace).rows, "id") == [(4,)]
@@ -141,8 +142,9 @@ def test_weather_falls_back_from_the_archive_to_the_forecast(inputs):
     inputs.add("match_docs", match(11), match(12, home=4), match(13, utc_date=None))
     inputs.add("weather_docs", {"match_id": 11})
     for match_id, case in cases.items():
-        answers = zip(("weather_archive", "weather_forecast"), case)
-        inputs.add("raw_files", *(file(f"{at}/{match_id}.json", text) for at, text in answers if text))
+        for folder, answer in zip(("weather_archive", "weather_forecast"), case):
+            if answer:
+                inputs.add("raw_files", file(f"{folder}/{match_id}.json", answer))
 
     result = ingest_weather(inputs.workspace)
 
@@ -170,7 +172,8 @@ def test_weather_ingest_equals_choosing_in_python(dataset, inputs):
             chosen[work["match_id"]] = "forecast", forecast
         else:
             chosen[work["match_id"]] = "archive", archive
-    inputs.add("weather_docs", *({**(doc or {}), "match_id": key} for key, (_, doc) in chosen.items()))
+    keyed = ({**(answer or {}), "match_id": key} for key, (_, answer) in chosen.items())
+    inputs.add("weather_docs", *keyed)
     expected = []
     for verdict in inputs.sql(WEATHER_ERRORS):
         origin, document = chosen[verdict["match_id"]]
@@ -189,15 +192,14 @@ def test_standings_ingest_equals_judging_in_python(dataset, inputs):
         name = re.fullmatch(r"standings_data/(.{10})_([0-9]{1,18})\.json", landed["file_path"])
         if name and name[1] in pending:
             keys[name[0]] = name[0], pending[name[1]], int(name[2])
-            snake_case = re.sub('(?<=[a-z])[A-Z](?=[a-z]*":)', r"_\g<0>", landed["file_text"]).lower()
+            snake_case = re.sub('(?<=[a-z])(?=[A-Z][a-z]*":)', "_", landed["file_text"]).lower()
             documents[name[0]] = json_object(snake_case.replace('"table":', '"entries":'))
-    readable = {path: document for path, document in documents.items() if document is not None}
-    winners = {path: (doc.get("season") or {}).pop("winner", None) for path, doc in readable.items()}
-    parts = ("area", "competition", "season", "standings")
-    inputs.add(
-        "standings_docs",
-        *({"file_name": path, **{part: doc.get(part) for part in parts}} for path, doc in readable.items()),
-    )
+    winners = {}
+    for path, document in documents.items():
+        if document is not None:
+            winners[path] = (document.get("season") or {}).pop("winner", None)
+            unkeyed = {"fetch_date": None, "competition_id": None}
+            inputs.add("standings_docs", {**document, **unkeyed, "file_name": path})
     valid = {row["file_name"] for row in inputs.sql(STANDINGS_ERRORS) if row["is_valid"]}
     expected = []
     for path, document in documents.items():
@@ -205,7 +207,7 @@ def test_standings_ingest_equals_judging_in_python(dataset, inputs):
             entries = sum(len(group["entries"]) for group in document["standings"])
             details = "saved", document["season"]["id"], dig(winners[path], "id"), entries
         else:
-            details = "invalid" if path in readable else "unreadable", None, None, None
+            details = "invalid" if path in winners else "unreadable", None, None, None
         expected.append((*keys[path], *details))
     assert tuples_of(standings_ingest(dataset.spark, dataset.folder)) == sorted(expected)
 
@@ -269,6 +271,7 @@ def test_threads_are_stored_once_per_date_and_midnight_counts_twice(inputs):
     assert tuples_of(first.rows) == [(date(2025, 4, 5), 2, ["midnight", "live"], 10)]
 
     inputs.add("match_docs", match(2, days=1))
-    assert tuples_of(ingest_threads(inputs.workspace).rows) == [(date(2025, 4, 6), 1, ["midnight"], 0)]
+    second = ingest_threads(inputs.workspace)
+    assert tuples_of(second.rows) == [(date(2025, 4, 6), 1, ["midnight"], 0)]
     [live] = rows_of(inputs.workspace.read(DAILY_THREADS).where("thread_id = 'live'"))
     assert [held["score"] for held in live["comments"]] == list(range(11, 1, -1))

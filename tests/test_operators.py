@@ -56,7 +56,8 @@ def test_asof_join_equals_a_search_of_all_earlier_rows(spark):
 
 
 def test_first_hit_tells_an_empty_answer_from_none(spark):
-    rows = spark.createDataFrame([(1, ["x", "b", "a"]), (2, ["x"]), (3, None)], "id int, tries array<string>")
+    tries = [(1, ["x", "b", "a"]), (2, ["x"]), (3, None)]
+    rows = spark.createDataFrame(tries, "id int, tries array<string>")
     answers = spark.createDataFrame([("a", "here"), ("b", None)], "text string, place string")
     hits = first_hit(rows, "id", F.col("tries"), answers, "text")
     assert tuples_of(hits) == [(1, 2, None), (2, None, None), (3, None, None)]
@@ -73,7 +74,7 @@ def test_runs_do_not_depend_on_slicing(spark, slices):
     chance = random.Random(2)
     states = [chance.choice(["a", "b", None]) for _ in range(30)] + ["b"] * 30 + ["a"]
     rows = [(key, time, state) for key in "xy" for time, state in enumerate(states)]
-    runs = [(state, [time for time, _ in run]) for state, run in groupby(enumerate(states), lambda x: x[1])]
+    runs = [(state, list(run)) for state, run in groupby(range(len(states)), states.__getitem__)]
     ends = [times[0] for _, times in runs[1:]] + [None]
     expected = [
         (key, number, state, times[0], end, len(times))
@@ -105,7 +106,7 @@ def test_counts_share_one_row_per_date_and_totals_have_no_gaps(spark):
     ]
 
 
-@pytest.mark.parametrize(("total", "invalid", "aborted"), [(0, 0, False), (8, 2, False), (7, 2, True)])
+@pytest.mark.parametrize("total, invalid, aborted", [(0, 0, False), (8, 2, False), (7, 2, True)])
 def test_exactly_a_quarter_of_errors_passes(total, invalid, aborted):
     assert BatchVerdict(total, invalid).aborted is aborted
 

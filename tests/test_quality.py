@@ -61,9 +61,8 @@ def test_a_repeated_scan_appends_nothing(inputs):
 
 
 def test_screening_keeps_valid_documents_unchanged_and_quarantines_the_rest(spark, inputs):
-    documents = inputs.frame(
-        "standings_docs", standings(0, entry(1)), standings(1, entry(1, won=2), entry(2, 0), entry(3))
-    )
+    flawed = standings(1, entry(1, won=2), entry(2, 0), entry(3))
+    documents = inputs.frame("standings_docs", standings(0, entry(1)), flawed)
     assert screen(inputs.workspace, "standings").counts == {"valid": 1, "quarantined": 1}
     quarantined, valid = (
         spark.read.parquet(str(folder))
@@ -85,7 +84,8 @@ def test_the_report_names_recent_discrepancies_or_says_there_are_none(spark, inp
     assert new_report().startswith("No score discrepancies in the last 24 hours.\nPass rate of")
 
     inputs.add("match_feed", delivery(2, match(2, goals=(2, None))))
-    assert "FC Vélmor vs Tarnwick Rovers (match 2): stored 2-1, but the source says 2-None" in new_report()
+    line = "FC Vélmor vs Tarnwick Rovers (match 2): stored 2-1, but the source says 2-None"
+    assert line in new_report()
     series = inputs.workspace.read(COUNT_SERIES).groupBy("section").count()
     assert tuples_of(series) == [("cumulative", 27), ("daily", 6)]
     assert queries.score_reconcile(spark, inputs.folder).count() == 2

@@ -60,11 +60,12 @@ def match_rows(key, documents):
 
 def weather_rows(key, documents):
     [document] = documents
+    hourly = document.get("hourly")
     yield {
         "match_id": number_in(key),
         **{name: finite(document.get(name)) for name in ("latitude", "longitude")},
-        "hour_texts": dig(document, "hourly", "time"),
-        **{name: each(dig(document, "hourly", name), lambda x: finite(x) or 0) for name in MEASURES},
+        "hour_texts": dig(hourly, "time"),
+        **{name: each(dig(hourly, name), lambda x: finite(x) or 0) for name in MEASURES},
     }
 
 
@@ -122,7 +123,8 @@ def read_files(dataset):
         path = re.fullmatch(r"([^/]*)/([^/]*)\.json", landed["file_path"])
         if path and path[1] in READERS:
             folder, key = path.groups()
-            documents = json_objects(landed["file_text"], folder in ("match_data", "discussion_data"))
+            lists_allowed = folder in ("match_data", "discussion_data")
+            documents = json_objects(landed["file_text"], lists_allowed)
             rows = None if documents is None else READERS[folder](key, documents)
             yield folder, key, each(rows, lambda row: {"file_path": path[0], **row})
 
@@ -181,10 +183,11 @@ def test_a_rerun_converts_only_what_is_missing(inputs):
 def test_files_are_read_from_a_folder_in_batch_and_as_a_stream(inputs, tmp_path):
     folder = tmp_path / "landing area" / "match_data"
     folder.mkdir(parents=True)
-    (folder / "5 (copy).json").write_text('{\n "id": 5,\n "venue": "Süd"\n}', encoding="utf-8")
-    (folder / "6.json.tmp").write_text('{"id": 6}')
     workspace = replace(inputs.workspace, landing=str(folder.parent))
+    assert convert_arriving_files(workspace).rows.isEmpty()
 
+    (folder / "5 (copy).json").write_text('{\n "id": 5,\n "venue": "Süd"\n}', encoding="utf-8")
+    (folder / "6.json.tmp").write_text('{"id": 6}')
     converted = convert_files(workspace, MATCH_FILES).rows
     assert tuples_of(converted, "file_path", "venue") == [("match_data/5 (copy).json", "Süd")]
 

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -16,9 +17,18 @@ from tests.support.samples import (
     weather,
 )
 from touchline import cli
+from touchline.discussions.records import DISCUSSION_STORE
+from touchline.leagues.sql import LOADED_LEAGUES, LOADED_TEAMS
+from touchline.matches.sql import LANDED_MATCHES
+from touchline.matches.store import MATCH_STORE
 from touchline.plans.catalog import CHAINS, JOBS
 from touchline.plans.runs import RUN_LOG, nightly_row_counts, run
 from touchline.serving.documents import MATCH_DOCUMENTS
+from touchline.serving.sql import STANDINGS_DOCUMENTS
+from touchline.standings.sql import LEAGUE_TABLES
+from touchline.standings.store import STANDINGS_STORE
+from touchline.weather.sql import PLAYING_MEANS
+from touchline.weather.store import WEATHER_STORE
 
 NIGHTLY = CHAINS["nightly_refresh"]
 
@@ -74,6 +84,34 @@ def test_the_nightly_chain_resumes_after_a_stop(inputs, monkeypatch):
     assert log == sorted([("weather_ingest", "failed"), *((job, "succeeded") for job in NIGHTLY)])
 
 
+def test_nightly_counts_follow_from_the_stores(dataset, inputs):
+    workspace = replace(inputs.workspace, inputs=str(dataset.folder))
+    run(workspace)
+    counts = {row["job"]: json.loads(row["details"]) for row in rows_of(workspace.read(RUN_LOG))}
+    stores = {
+        "match_docs": (MATCH_STORE, len(dataset.sql(LANDED_MATCHES))),
+        "weather_docs": (WEATHER_STORE, counts["weather_ingest"]["saved"]),
+        "standings_docs": (STANDINGS_STORE, counts["standings_ingest"]["saved"]),
+        "discussion_docs": (DISCUSSION_STORE, counts["thread_link"]["inserted"]),
+    }
+    for name, (store, added) in stores.items():
+        inputs.add(name, *rows_of(workspace.read(store)))
+        assert len(inputs.table(name)) == len(dataset.table(name)) + added
+
+    expected = {
+        "leagues": dataset.sql(LOADED_LEAGUES),
+        "teams": dataset.sql(LOADED_TEAMS),
+        "matches_processed": inputs.table("match_docs"),
+        "weather_processed": inputs.sql(PLAYING_MEANS),
+        "standings_processed": inputs.sql(LEAGUE_TABLES),
+        "discussions_processed": inputs.table("discussion_docs"),
+        "match_documents": inputs.table("match_docs"),
+        "standings_documents": inputs.sql(STANDINGS_DOCUMENTS),
+    }
+    found = dict(tuples_of(nightly_row_counts(workspace)))
+    assert found == {name: len(rows) for name, rows in expected.items()}
+
+
 def test_a_chain_goes_on_after_an_aborted_load(inputs, monkeypatch):
     monkeypatch.setitem(CHAINS, "trial", ("league_load", "matches_transform"))
     inputs.add("league_feed", delivery(1, league(0)))
@@ -95,7 +133,7 @@ def test_the_command_line_runs_jobs_and_queries(spark, inputs, tmp_path, monkeyp
     source = ["--inputs", str(inputs.folder)]
     places = [*source, "--warehouse", str(inputs.warehouse)]
 
-    cli.main(["run", "upcoming_matches_sync", *places, "--now", "2025-04-05T08:00", "--day", "today"])
+    cli.main(["run", "upcoming_matches_sync", *places, "--now", "2025-04-05", "--day", "today"])
     assert json.loads(capsys.readouterr().out) == {"upcoming_matches_sync": "succeeded"}
     assert tuples_of(inputs.workspace.read(RUN_LOG), "details") == [('{"synced": 1}',)]
 

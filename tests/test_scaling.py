@@ -12,7 +12,7 @@ from touchline.linking import search
 from touchline.linking.profiles import fixture_profiles, thread_profiles
 from touchline.matches.processed import kicked_off_since, read_matches, transform_matches
 from touchline.operators.joins import lookup_join
-from touchline.plans.catalog import QUERIES
+from touchline.queries import QUERIES
 from touchline.session import scoped_settings
 from touchline.sources.scratch import materialize
 from touchline.workspace import Workspace
@@ -39,7 +39,8 @@ def plan_of(spark, capsys):
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of):
     rows = spark.range(150_000, numPartitions=16).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     with scoped_settings(spark, AS_IF_LARGE):
-        joined = lookup_join(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
+        sizes = rows.groupBy("key").count()
+        joined = lookup_join(rows, sizes, "key").agg(F.sum("id"), F.max("count"))
         assert joined.collect()[0][1] == 50_000
     assert "skew=true" in plan_of(joined)
 

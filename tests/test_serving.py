@@ -9,7 +9,9 @@ from touchline.leagues.dimensions import load_leagues
 from touchline.serving import documents, pages, queries, upcoming
 
 
-@pytest.mark.parametrize("sync", [documents.sync_match_documents, documents.sync_standings_documents])
+@pytest.mark.parametrize(
+    "sync", [documents.sync_match_documents, documents.sync_standings_documents]
+)
 def test_a_sync_stamps_what_it_writes_and_keeps_other_documents(spark, inputs, tmp_path, sync):
     next_day = Inputs(spark, tmp_path / "next")
     for source, keys in ((inputs, (1, 2)), (next_day, (2,))):
@@ -34,7 +36,8 @@ def test_a_latest_date_without_an_overall_table_serves_nothing(inputs):
         standings(1, competition_id=71),
     )
     [served] = rows_of(documents.sync_standings_documents(inputs.workspace).rows)
-    assert [row["team_name"] for row in served["league_table"]] == ["AC Bolzeria", "Tarnwick Rovers"]
+    names = [row["team_name"] for row in served["league_table"]]
+    assert names == ["AC Bolzeria", "Tarnwick Rovers"]
 
 
 def test_served_summaries_are_never_overwritten(inputs):
@@ -48,7 +51,8 @@ def test_served_summaries_are_never_overwritten(inputs):
 
 def test_the_fixture_list_holds_one_date_at_a_time(inputs):
     def served():
-        return tuples_of(inputs.workspace.read(upcoming.UPCOMING_DOCUMENTS), "date", "matches.match_id")
+        lists = inputs.workspace.read(upcoming.UPCOMING_DOCUMENTS)
+        return tuples_of(lists, "date", "matches.match_id")
 
     inputs.add(
         "match_feed",

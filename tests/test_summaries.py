@@ -23,8 +23,11 @@ from touchline.weather.sql import PLAYING_MEANS
 
 
 def articles_of(dataset) -> dict[str, str]:
-    files = {row["file_path"]: row["file_text"] for row in dataset.table("raw_files")}
-    return {path: text for path, text in files.items() if re.match(r"match_summaries/.*\.md$", path)}
+    return {
+        row["file_path"]: row["file_text"]
+        for row in dataset.table("raw_files")
+        if re.fullmatch(r"match_summaries/.*\.md", row["file_path"])
+    }
 
 
 def decimal_text(number: float | None) -> str:
@@ -106,8 +109,9 @@ def test_prompts_cover_the_days_without_an_article(dataset):
             if str(played["id"]) in excerpts:
                 facts += "\nRelevant Discussion:\n" + excerpts[str(played["id"])]
         if path not in articles:
-            key = {"match_date": bundle["match_date"], "league": bundle["league"], "file_path": path}
-            expected.append({**key, "match_count": len(bundle["matches"]), "facts": facts})
+            key = {"match_date": bundle["match_date"], "league": bundle["league"]}
+            size = len(bundle["matches"])
+            expected.append({**key, "file_path": path, "match_count": size, "facts": facts})
     prompts = dataset.run(queries.summary_prompts)
     for row in prompts:
         prompt = row.pop("prompt")

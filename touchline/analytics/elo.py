@@ -97,8 +97,8 @@ def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inputs = "competition_id", "slice", "home_team_id", "away_team_id", "actual", "opening"
     current, ratings = None, {}
     for batch in batches:
-        steps = []
-        for *part, home, away, actual, opening in zip(*(batch[name].to_pylist() for name in inputs)):
+        rows, steps = zip(*(batch[name].to_pylist() for name in inputs)), []
+        for *part, home, away, actual, opening in rows:
             if part != current:
                 current, ratings = part, {}
             before = ratings.get(home, START_RATING), ratings.get(away, START_RATING)
@@ -109,5 +109,6 @@ def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ratings[home] = opening
             steps.append((*before, ratings[home], ratings.get(away)))
         for index, name in enumerate(_RATINGS):
-            batch = batch.append_column(name, pa.array([step[index] for step in steps], pa.float64()))
+            values = pa.array([step[index] for step in steps], pa.float64())
+            batch = batch.append_column(name, values)
         yield batch

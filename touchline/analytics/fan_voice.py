@@ -32,12 +32,13 @@ def match_comments(records: DataFrame, comments: DataFrame) -> DataFrame:
         live.select(*stored.columns).withColumn("is_live", F.lit(True))
     )
     has_words = F.col("body").rlike(rf"\p{{L}}{{{MIN_WORD_LENGTH}}}")
-    quotable = both.where(F.isnotnull("comment_id") & has_words & ~F.col("body").isin(*PLACEHOLDERS))
-    return latest_per_key(quotable, _COMMENT, ["is_live", "score", "thread_id", "body"]).drop("is_live")
+    quotable = F.isnotnull("comment_id") & has_words & ~F.col("body").isin(*PLACEHOLDERS)
+    preference = ["is_live", "score", "thread_id", "body", "author"]
+    return latest_per_key(both.where(quotable), _COMMENT, preference).drop("is_live")
 
 
 def representative_comments(records: DataFrame, comments: DataFrame) -> DataFrame:
-    """One comment per match, with its `agreement` with the others and the number of `candidates`."""
+    """One comment per match, its `agreement` with the others and the number of `candidates`."""
     pool, size = materialize_measured(
         match_comments(records, comments), matches=F.approx_count_distinct("match_id")
     )

@@ -35,7 +35,7 @@ def timed_comments(comments: DataFrame, *columns: str) -> DataFrame:
 
 
 def phase_activity(comments: DataFrame, links: DataFrame, matches: DataFrame) -> DataFrame:
-    """Comments, fans and summed scores before, during and after each match, over all its threads."""
+    """Comments, fans and scores before, during and after each match, over all its threads."""
     kickoffs = links.join(matches, "match_id").select("thread_id", "match_id", "kickoff")
     created = from_epoch("created_utc")
     phase = (
@@ -90,12 +90,10 @@ def fan_reach(comments: DataFrame) -> DataFrame:
         .groupBy(creation_date().alias("day"))
         .agg(F.hll_sketch_agg("author", SKETCH_PRECISION).alias("sketch"))
     )
-    day = F.col("day").cast("string")
-    spans = {"day": day, "month": F.substring(day, 1, len("yyyy-MM")), "all": F.lit("all")}
-    grains = (F.struct(F.lit(grain).alias("grain"), span.alias("span")) for grain, span in spans.items())
+    spans = "stack(3, 'day', string(day), 'month', left(string(day), 7), 'all', 'all')"
     overall = one_row(comments.sparkSession, grain="all", span="all")
     return (
-        daily.select(F.inline(F.array(*grains)), "sketch")
+        daily.selectExpr(f"{spans} AS (grain, span)", "sketch")
         .where(F.col("span").isNotNull())
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("grain", "span")

@@ -11,6 +11,7 @@ from touchline.standings.entries import OVERALL
 from touchline.workspace import Workspace
 
 POINTS = {"W": 3, "D": 1, "L": 0}
+RANKED_BY = ("points", "goal_difference", "goals_for")
 FORM_LENGTH = 5
 
 
@@ -66,7 +67,8 @@ def team_results(games: DataFrame) -> DataFrame:
 
     shared = [name for name in games.columns if not name.startswith(("home_", "away_"))]
     views = games.select(*shared, F.inline(F.array(view("home", "away"), view("away", "home"))))
-    return views.withColumns({"outcome": by_outcome(*POINTS), "points": by_outcome(*POINTS.values())})
+    outcome, points = by_outcome(*POINTS.keys()), by_outcome(*POINTS.values())
+    return views.withColumns({"outcome": outcome, "points": points})
 
 
 def league_tables(games: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def league_tables(games: DataFrame) -> DataFrame:
         )
         .withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
     )
-    ranked = rank_descending(rows, table, ["points", "goal_difference", "goals_for"], "table_position")
+    ranked = rank_descending(rows, table, RANKED_BY, "table_position")
     figures = [name for name in rows.columns if name not in (*table, "team_id")]
     return ranked.select(*table, "team_id", "table_position", *figures)
 

@@ -10,7 +10,7 @@ from touchline.operators.joins import lookup_join
 from touchline.operators.linear import solve
 from touchline.sources.scratch import materialize, materialize_measured
 
-BLOCK_TEAMS = 500
+BLOCK_TEAMS = 2_000
 
 
 def strength_ratings(games: DataFrame, block_teams: int = BLOCK_TEAMS) -> DataFrame:

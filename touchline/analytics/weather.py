@@ -40,7 +40,7 @@ def usual_ranges(weather_documents: DataFrame, match_documents: DataFrame) -> Da
 
     Each task reduces its readings to mergeable sketches, so no group's values meet in one place.
     """
-    areas = match_documents.select(F.col("id").alias("match_id"), F.col("area.name").alias("area_name"))
+    areas = match_documents.selectExpr("id AS match_id", "area.name AS area_name")
     located = weather_documents.join(areas.dropna(), "match_id")
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (

@@ -7,8 +7,9 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from touchline.plans.catalog import CHAINS, JOBS, QUERIES
+from touchline.plans.catalog import CHAINS, JOBS
 from touchline.plans.runs import run
+from touchline.queries import QUERIES
 from touchline.session import build_session
 from touchline.streaming.runner import Pace
 from touchline.workspace import Workspace
@@ -88,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--first-date", type=date.fromisoformat, help="match_ingest")
     options.add_argument("--last-date", type=date.fromisoformat, help="match_ingest")
     options.add_argument("--day", choices=["today", "tomorrow"], help="upcoming_matches_sync")
-    options.add_argument("--competitions", type=int, nargs="+", help="upcoming_matches_sync")
+    options.add_argument("--competitions", type=int, nargs="+", help="either of these two jobs")
     options.add_argument("--days", type=int, help="thread_link: how many of the latest dates")
     options.add_argument("--cutoff", type=_instant, help="models: end of the training period")
     options.add_argument("--files-per-batch", type=int, help="streams: limit on a batch")

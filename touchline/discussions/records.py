@@ -40,9 +40,8 @@ def process_discussions(records: DataFrame) -> DataFrame:
             or_empty(F.transform(item["comments"], comment)).alias("comments"),
         )
 
-    return records.withColumns(
-        {"match_date": parse_date("match_date"), "threads": or_empty(F.transform("threads", thread))}
-    )
+    threads = or_empty(F.transform("threads", thread))
+    return records.withColumns({"match_date": parse_date("match_date"), "threads": threads})
 
 
 def threads_by_match(records: DataFrame) -> DataFrame:

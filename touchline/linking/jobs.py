@@ -116,7 +116,7 @@ def _recent_valid_threads(workspace: Workspace, days: int) -> tuple[DataFrame, l
 def _record(
     workspace: Workspace, threads: DataFrame, links: DataFrame, matches: DataFrame
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Write a one-thread record for each match whose chosen thread is new, if it passes the audit."""
+    """Write an audited one-thread record for each match whose chosen thread is new."""
     store = workspace.table(DISCUSSION_STORE)
     decisions, outcomes = materialize_measured(
         choose_threads(threads, links, store.read()), **count_each("outcome", OUTCOMES)

@@ -9,10 +9,9 @@ from touchline.functions.similarity import letter_tally
 from touchline.functions.text import clean_name, lowered, sorted_words, word_set
 from touchline.operators.joins import lookup_join
 
-# A word is rare on a day if at most this many fixtures have it,
-RARE_FIXTURES = 10
-# or at most this many times as many as have the rarest word of the same fixture.
-RARE_FACTOR = 2
+# A fixture's word is rare if no more of the day's fixtures have it than ten, the square root of
+# their number, or twice as many as have the fixture's rarest word.
+_RARE_UP_TO = "greatest(10, sqrt(max(count)), 2 * min(count))"
 
 # The score treats both teams alike, so a fixture lists them by the length of their names.
 TEAMS = ("longer", "shorter")
@@ -23,6 +22,7 @@ def thread_profiles(threads: DataFrame) -> DataFrame:
     # Any scoreline in the texts lies inside one of these runs, so the body need not travel along.
     runs = F.regexp_extract_all(F.concat_ws(" ", "title", "body"), F.lit(r"(?<!\d)\d*+-[\d-]+"), 0)
     posted_scores = F.when(F.col("flair") == POST_MATCH_FLAIR, F.array_distinct(runs))
+    measured = ("title", "title_words", "body")
     return (
         threads.where("created_utc > 0")
         .withColumns({"title": lowered("title"), "body": lowered("body")})
@@ -36,7 +36,7 @@ def thread_profiles(threads: DataFrame) -> DataFrame:
             letter_tally("title").alias("title_tally"),
             F.array_join(posted_scores, " ").alias("posted_scores"),
         )
-        .withColumns({f"{name}_length": F.length(name) for name in ("title", "title_words", "body")})
+        .withColumns({f"{text}_length": F.length(text) for text in measured})
     )
 
 
@@ -92,7 +92,7 @@ def with_rare_words(fixtures: DataFrame, words: Column) -> DataFrame:
         .groupBy(*fixtures.columns)
         .agg(
             F.expr("collect_list(struct(word, count)) AS counted"),
-            F.expr(f"greatest({RARE_FIXTURES}, {RARE_FACTOR} * min(count)) AS cutoff"),
+            F.expr(f"{_RARE_UP_TO} AS cutoff"),
             F.expr("max(count) AS day_size"),
         )
         .selectExpr(*fixtures.columns, f"{rare} AS rare_words", "day_size")

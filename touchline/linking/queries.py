@@ -10,6 +10,8 @@ from touchline.linking.search import best_matches
 from touchline.matches.processed import read_matches
 from touchline.workspace import Workspace
 
+SURE_SCORE = 100
+
 
 def team_name_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known team name with the plain form that titles are compared with."""
@@ -49,10 +51,10 @@ def thread_match_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def thread_match_fast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Like `thread_match_best`, scoring only matches that share a rare word with the title."""
+    """Like `thread_match_best`, but may miss links scoring below 100 to save comparisons."""
     workspace = Workspace.scratch(spark, sf_dir)
     threads = current_threads(workspace.input("forum_threads"))
-    return best_matches(threads, read_matches(workspace), exact=False)
+    return best_matches(threads, read_matches(workspace), exact_from=SURE_SCORE)
 
 
 def thread_match_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,20 +43,21 @@ _IS_VERSUS_CUE = "startswith(cue, ' ')"
 
 
 def best_matches(
-    threads: DataFrame, matches: DataFrame, aliases: DataFrame | None = None, exact: bool = True
+    threads: DataFrame,
+    matches: DataFrame,
+    aliases: DataFrame | None = None,
+    exact_from: float = scoring.THRESHOLD,
 ) -> DataFrame:
     """`thread_id`, `thread_date`, `match_id` and `match_score`; the last two null without a link.
 
-    `threads` are current threads; those without a positive creation time are left out. Unless
-    `exact`, the search ends after the first step: its cost is then linear, and it misses the links
-    of titles that spell no rare word of their match correctly.
+    `threads` are current threads; those without a positive creation time are left out. Raising
+    `exact_from` saves most comparisons on crowded days: links of at least that score are still all
+    found, but weaker ones only if the title spells a rare word of the match correctly.
     """
     profiles = materialize(thread_profiles(threads))
     fixtures = materialize(fixture_profiles(matches, aliases))
-    links = _best(_scored(_named_pairs(profiles, fixtures)))
-    if exact:
-        links = materialize(links)
-        links = _best(links.union(_scored(_rival_pairs(profiles, fixtures, links))))
+    leads = materialize(_best(_scored(_named_pairs(profiles, fixtures))))
+    links = _best(leads.union(_scored(_rival_pairs(profiles, fixtures, leads, exact_from))))
     return profiles.selectExpr("thread_id", "day AS thread_date").join(links, "thread_id", "left")
 
 
@@ -75,11 +76,13 @@ def _named_pairs(profiles: DataFrame, fixtures: DataFrame) -> DataFrame:
     return _with_teams(pairs.withColumn("floor", F.lit(scoring.THRESHOLD)))
 
 
-def _rival_pairs(profiles: DataFrame, fixtures: DataFrame, links: DataFrame) -> DataFrame:
-    """All other pairs that might equal or beat a thread's link, or give it one."""
+def _rival_pairs(
+    profiles: DataFrame, fixtures: DataFrame, leads: DataFrame, lowest: float = scoring.THRESHOLD
+) -> DataFrame:
+    """All other pairs that might score at least `lowest` and as much as their thread's lead."""
     threads = (
-        profiles.join(links, "thread_id", "left")
-        .withColumn("floor", F.coalesce("match_score", F.lit(scoring.THRESHOLD)))
+        profiles.join(leads, "thread_id", "left")
+        .withColumn("floor", F.greatest("match_score", F.lit(lowest)))
         .drop("title", "body", "match_id", "match_score")
     )
     shelved = _shelved(fixtures)

@@ -31,8 +31,8 @@ def process_matches(documents: DataFrame) -> DataFrame:
         f"struct(score.{period}.home AS home_team, score.{period}.away AS away_team) AS {period}"
         for period in ("full_time", "half_time")
     )
-    timed = documents.withColumns({name: parse_instant(name) for name in ("utc_date", "last_updated")})
-    return timed.withColumn("match_date", utc_day("utc_date")).selectExpr(
+    times = {name: parse_instant(name) for name in ("utc_date", "last_updated")}
+    return documents.withColumns(times).withColumn("match_date", utc_day("utc_date")).selectExpr(
         "id",
         "utc_date",
         "match_date",

@@ -1,5 +1,6 @@
 """The match store: whole documents, one per match, partitioned by match date."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +54,14 @@ def as_stored(documents: DataFrame) -> DataFrame:
 
 @job
 def ingest_matches(
-    workspace: Workspace, first_date: date | None = None, last_date: date | None = None
+    workspace: Workspace,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    competitions: Sequence[int] | None = None,
 ) -> JobResult:
     """Land finished matches that the store lacks, each from its first valid delivery.
 
-    The dates, both included, narrow the run to matches played between them.
+    The run can be narrowed to match dates in a range, both ends included, and to competitions.
     """
     store = workspace.table(MATCH_STORE)
     finished = workspace.input("match_feed").where(F.col("status") == "FINISHED")
@@ -65,6 +69,8 @@ def ingest_matches(
         finished = finished.where(match_date() >= first_date)
     if last_date:
         finished = finished.where(match_date() <= last_date)
+    if competitions is not None:
+        finished = finished.where(F.col("competition.id").isin(list(competitions)))
     candidates = absent_from(finished, store.read(), ["id"]).distinct()
     checked = materialize(check(candidates, MATCH_RULES))
     verdict = judge_batch(checked, "fetch_id")

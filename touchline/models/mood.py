@@ -45,7 +45,8 @@ def train_mood_model(workspace: Workspace, cutoff: datetime = training.CUTOFF) -
     label = F.array_position(F.lit(MOODS), F.col("label_mood")) - 1
     examples = comments.where("used_for_training").withColumn("label", label)
     examples = training.with_prior(examples, [0.0, 1.0, 2.0], body=F.lit(""))
-    model = training.save_model(workspace, NAME, NaiveBayes(predictionCol="").fit(_vectors(examples)))
+    classifier = NaiveBayes(predictionCol="")
+    model = training.save_model(workspace, NAME, classifier.fit(_vectors(examples)))
 
     held_out = predict_moods(model, comments.where(is_labelled & ~F.col("used_for_training")))
     right = (F.col("mood") == F.col("label_mood")).cast("int")

@@ -63,10 +63,11 @@ def outcome_features(games: DataFrame, standings_documents: DataFrame) -> DataFr
 
 def predict_outcomes(model: Model, features: DataFrame) -> DataFrame:
     """The `actual` outcome and the probability of each."""
+    chances = training.probabilities()
     return model.transform(_vectors(features)).select(
         "match_id",
         F.get(F.lit(list(OUTCOMES)), F.col("label").cast("int")).alias("actual"),
-        *(training.probabilities()[label].alias(name) for label, name in enumerate(OUTCOMES.values())),
+        *(chances[label].alias(name) for label, name in enumerate(OUTCOMES.values())),
     )
 
 

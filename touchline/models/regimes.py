@@ -21,11 +21,10 @@ def find_regimes(observed: DataFrame, count: int = REGIME_COUNT) -> tuple[DataFr
 
     Distances are measured in standard deviations, so that no measure dominates by its unit.
     """
-    statistics = {"mean": F.avg, "spread": F.stddev_pop, "min": F.min, "max": F.max}
+    kinds = {"mean": F.avg, "spread": F.stddev_pop, "min": F.min, "max": F.max}
     points, found = materialize_measured(
         observed.select("match_id", *MAIN_MEASURES).dropna(),
-        size=F.count("*"),
-        **{f"{kind}_{name}": take(name) for kind, take in statistics.items() for name in MAIN_MEASURES},
+        **{f"{kind}_{name}": take(name) for kind, take in kinds.items() for name in MAIN_MEASURES},
     )
     weights = {
         name: 0.0 if found[f"min_{name}"] == found[f"max_{name}"] else 1 / found[f"spread_{name}"]

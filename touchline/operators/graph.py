@@ -44,5 +44,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("down"), F.count("*").alias("links"))
-    return nodes.where((F.col("down") == 1) & (F.col("links") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("max(points_down) = 1 AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

@@ -67,9 +67,10 @@ def first_hit(
     payload = [name for name in answers.columns if name != on]
     tries = rows.select(key, F.posexplode_outer(attempts).alias("_index", on))
     attempt = F.when(F.col("_found"), F.col("_index") + 1)
+    first_answer = F.min_by(F.struct(*payload), attempt)
     return (
         lookup_join(tries, answers.withColumn("_found", F.lit(True)), on, "left")
         .groupBy(key)
-        .agg(F.min(attempt).alias("attempt"), F.min_by(F.struct(*payload), attempt).alias("_answer"))
+        .agg(F.min(attempt).alias("attempt"), first_answer.alias("_answer"))
         .select(key, "attempt", "_answer.*")
     )

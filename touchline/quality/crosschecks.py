@@ -98,7 +98,7 @@ def audit_standings(documents: DataFrame, results: DataFrame) -> DataFrame:
 def coverage(
     matches: DataFrame, teams: DataFrame, weather: DataFrame, records: DataFrame, forms: DataFrame
 ) -> DataFrame:
-    """Per competition and month, how many matches have each kind of detail, and how many have all."""
+    """Per competition and month, how many matches have each kind of detail, and all of them."""
 
     def flag(rows: DataFrame, key: Column | str, name: str) -> DataFrame:
         return rows.select(key, F.lit(True).alias(name))

@@ -80,13 +80,14 @@ def report_figures(
         F.format_string(f"Score discrepancies in the last {RECONCILE_HOURS} hours: %d", found)
     )
     day = F.lit(today)
+    tally = figure("discrepancy_count", F.lit("matches"), found, headline, day)
     return (
         pass_rates.where(F.col("scanned_table").isin(WATCHED_TABLES))
         .select(figure("pass_rate", "scanned_table", "pass_rate", rate, day))
         .union(series("daily", daily, "%s, %s: %d that day"))
         .union(series("cumulative", cumulative, "%s, %s: %d in total"))
         .union(discrepancies.select(figure("discrepancy", "match_id", F.lit(1), difference, day)))
-        .union(discrepancies.agg(*figure("discrepancy_count", F.lit("matches"), found, headline, day)))
+        .union(discrepancies.agg(*tally))
     )
 
 

@@ -108,7 +108,7 @@ def standings_documents(league_tables: DataFrame) -> DataFrame:
 
 @job
 def sync_match_documents(workspace: Workspace, leagues: DataFrame | None = None) -> JobResult:
-    """Upsert the document of every processed match. `leagues` stands in for the league dimension."""
+    """Upsert every processed match's document. `leagues` stands in for the league dimension."""
     documents = match_documents(
         read_matches(workspace),
         workspace.read(MATCH_WEATHER),
@@ -128,7 +128,7 @@ def sync_standings_documents(workspace: Workspace) -> JobResult:
 
 @job
 def sync_summaries(workspace: Workspace, modified_before: datetime | None = None) -> JobResult:
-    """Serve the articles that are not served yet; of several files of one name, the first by path."""
+    """Serve the articles that are not served yet; of files of one name, the first by path."""
     table, files = workspace.table(SUMMARY_DOCUMENTS), article_files(workspace.input("raw_files"))
     if modified_before:
         files = files.where(F.col("modified_at") < modified_before)

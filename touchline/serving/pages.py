@@ -14,7 +14,7 @@ from touchline.sources.landing import article_files
 def listed_matches(matches: DataFrame, teams: DataFrame, leagues: DataFrame) -> DataFrame:
     """Matches with a kickoff, under their home team's league: `league_id`, `name` and `logo`."""
     league = fields("league", "name", "logo", league_id="id")
-    listed = hosts(teams, leagues).where(F.col("league").isNotNull()).select("home_team_id", *league)
+    listed = hosts(teams, leagues).where("league IS NOT NULL").select("home_team_id", *league)
     return matches.where(F.col("kickoff").isNotNull()).join(listed, "home_team_id")
 
 

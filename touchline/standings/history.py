@@ -11,12 +11,6 @@ from touchline.standings.entries import overall_entries
 TEAM_SEASON = ("competition_id", "season_id", "team_id")
 
 
-def first_entries(entries: DataFrame) -> DataFrame:
-    """Each team's first entry per document with a season: at most one row per team season and day."""
-    with_season = entries.where(F.col("season_id").isNotNull())
-    return earliest_per_key(with_season, [*TEAM_SEASON, "fetch_date"], ["place"])
-
-
 def match_sides(matches: DataFrame) -> DataFrame:
     """Two rows per match, with `team_id` and `at_home`."""
     teams = F.posexplode(F.array("home_team_id", "away_team_id")).alias("side", "team_id")
@@ -35,7 +29,7 @@ def last_published(sides: DataFrame, documents: DataFrame, *columns: str) -> Dat
 
 
 def pair_sides(sides: DataFrame, *columns: str) -> DataFrame:
-    """Undo `match_sides`: one row per match, with the given columns in structs `home` and `away`."""
+    """Undo `match_sides`: one row per match, with the columns in structs `home` and `away`."""
     values = F.struct(*columns)
     return sides.groupBy("match_id").agg(
         F.max_by(values, "at_home").alias("home"), F.min_by(values, "at_home").alias("away")
@@ -54,10 +48,11 @@ def form_before_match(matches: DataFrame, documents: DataFrame) -> DataFrame:
 
 def position_moves(documents: DataFrame) -> DataFrame:
     """Places gained since the season's previous table, and the best position so far."""
-    placed = overall_entries(documents).select(*TEAM_SEASON, "fetch_date", "place", "position")
+    entries = overall_entries(documents).select(*TEAM_SEASON, "fetch_date", "place", "position")
+    placed = entries.dropna(subset=["season_id", "position"])
     # One row per date: the calendar bounds this window.
     so_far = Window.partitionBy(*TEAM_SEASON).orderBy("fetch_date")
-    return first_entries(placed.where(F.col("position").isNotNull())).select(
+    return earliest_per_key(placed, [*TEAM_SEASON, "fetch_date"], ["place"]).select(
         "competition_id",
         "fetch_date",
         "team_id",

@@ -26,6 +26,7 @@ def convert_arriving_files(workspace: Workspace, pace: Pace = Pace()) -> JobResu
     arriving = workspace.input_stream("raw_files", pace.files_per_batch)
     flow = Flow("files", arriving.where(is_json_in(*JSON_FOLDERS)), convert, "append")
     counts = run_flows(workspace, pace, flow)
-    written = (table.read().select("file_path", "outcome", "item_index") for table in tables.values())
+    counted = ("file_path", "outcome", "item_index")
+    written = (table.read().select(*counted) for table in tables.values())
     totals = reduce(DataFrame.union, written).groupBy(top_folder().alias("folder"))
     return JobResult(totals.agg(*file_counts()), counts)

@@ -25,7 +25,7 @@ def update_comment_rates(workspace: Workspace, pace: Pace = Pace()) -> JobResult
         .select("comment_id", "thread_id", "score", from_epoch("created_utc").alias("created_at"))
         .dropDuplicates(["comment_id"])
         .groupBy("thread_id", F.window("created_at", PERIOD)["start"].alias("period_start"))
-        .agg(F.count("*").alias("comment_count"), F.try_sum(F.zeroifnull("score")).alias("score_sum"))
+        .agg(F.count("*").alias("comment_count"), F.expr("try_sum(zeroifnull(score)) AS score_sum"))
     )
     table = workspace.table(COMMENT_RATES)
     counts = run_flows(workspace, pace, Flow("comment_rates", rates, table.upsert))
@@ -61,15 +61,15 @@ def update_thread_documents(workspace: Workspace, pace: Pace = Pace()) -> JobRes
 
 
 def served_threads(documents: DataFrame) -> DataFrame:
-    """The documents to show. Comments that came before their thread wait in one without a header."""
+    """The documents to show. Comments ahead of their thread wait in one without a header."""
     return documents.where(F.col("header").isNotNull()).select(
         "thread_id", *fields("header", "title", "flair", "score"), "comment_count", "comments"
     )
 
 
 def _merged_documents(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    is_comment = F.col("comment_id").isNotNull()
-    tallies = arrivals.select("thread_id", "header", is_comment.cast("bigint").alias("comment_count"))
+    is_comment = "comment_id IS NOT NULL"
+    tallies = arrivals.selectExpr("thread_id", "header", f"bigint({is_comment}) AS comment_count")
     contenders = arrivals.where(is_comment).drop("header")
     if earlier is not None:
         tallies = tallies.unionByName(earlier.drop("comments"))

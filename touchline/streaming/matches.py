@@ -101,9 +101,8 @@ def attach_weather(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
 
     Whichever comes first waits in the join's state, cut down to what the means need.
     """
-    matches, documents = (
-        workspace.input_stream(name, pace.files_per_batch) for name in ("match_docs", "weather_docs")
-    )
+    matches = workspace.input_stream("match_docs", pace.files_per_batch)
+    documents = workspace.input_stream("weather_docs", pace.files_per_batch)
     series = pick("hourly", "time", *HEADLINE_MEASURES).alias("hourly")
     paired = with_kickoff(
         documents.select("match_id", "latitude", "longitude", series),

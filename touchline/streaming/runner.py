@@ -57,6 +57,10 @@ def run_flows(workspace: Workspace, pace: Pace, *flows: Flow) -> dict[str, int]:
     finally:
         for query in queries:
             query.stop()
+    for flow in flows:
+        if not handled[flow.name]:
+            # Before the first file arrives there is no batch, yet readers expect the tables.
+            flow.write(spark.createDataFrame([], flow.rows.schema), "")
     return handled
 
 

@@ -37,7 +37,7 @@ _REPAIRS = (
 )
 
 _BRIEF = re.compile(
-    r"^(.* vs .*)\nFinal Score: (.*)\n(?:Weather: (.*)\n)?"
+    r"^(.+)\n+Final Score: (.*)\n(?:Weather: (.*)\n)?"
     r"(?:Home team form: (.*)\n)?(?:Away team form: (.*)\n)?",
     re.MULTILINE,
 )

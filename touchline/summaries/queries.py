@@ -18,7 +18,8 @@ def match_briefs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def discussion_excerpts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored discussion as ASCII text that quotes the start of its threads and comments."""
     records = Workspace.scratch(spark, sf_dir).read(DISCUSSION_STORE)
-    return records.where(has_elements("threads")).select("match_id", facts.excerpt().alias("excerpt"))
+    discussed = records.where(has_elements("threads"))
+    return discussed.select("match_id", facts.excerpt().alias("excerpt"))
 
 
 def matchday_bundles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def summary_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def summary_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The missing articles, by the session's writer or else by the template; `writer` says which."""
+    """The missing articles, by the session's writer or else the template; `writer` says which."""
     return articles.generate_articles(Workspace.scratch(spark, sf_dir)).rows
 
 

@@ -68,16 +68,17 @@ DETAILS = {
 
 def match_conditions(matches: DataFrame, weather: DataFrame) -> DataFrame:
     """Every match with its sky, icon and description; `unknown` without a known code."""
-    code = F.col("weathercode")
-    shown = F.coalesce(
-        *(F.when(code.isin(*sky.codes), _shown(sky)) for sky in SKIES), _shown(UNKNOWN_SKY)
+    known = (
+        F.when(F.expr(f"weathercode IN ({', '.join(map(str, sky.codes))})"), _shown(sky))
+        for sky in SKIES
     )
+    shown = F.coalesce(*known, _shown(UNKNOWN_SKY))
     return (
         matches.select("match_id")
         .join(weather.select("match_id", "weathercode"), "match_id", "left")
         .select("match_id", "weathercode", shown.alias("shown"))
         .select("match_id", "weathercode", "shown.*")
-        .withColumn("description", F.coalesce(lookup(DETAILS, code), "description"))
+        .withColumn("description", F.coalesce(lookup(DETAILS, "weathercode"), "description"))
     )
 
 
