@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
-from functools import cached_property
 from pathlib import Path
 
 import duckdb
@@ -27,7 +26,12 @@ class Dataset:
         return _plain(pq.read_table(self.folder / f"{name}.parquet").to_pylist())
 
     def sql(self, statement: str) -> list[dict]:
-        return _plain(self._connection.sql(statement).to_arrow_table().to_pylist())
+        with duckdb.connect() as connection:
+            for name in INPUT_TABLES:
+                path = self.folder / f"{name}.parquet"
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            return _plain(connection.sql(statement).to_arrow_table().to_pylist())
 
     def assert_agrees(self, query: Callable, statement: str, free_text: Iterable[str] = ()) -> None:
         """The query returns what the SQL states; `free_text` columns only have to be filled."""
@@ -36,15 +40,6 @@ class Dataset:
             assert all(row.pop(name) for row in rows)
         assert_same_rows(rows, self.sql(statement))
 
-    @cached_property
-    def _connection(self) -> duckdb.DuckDBPyConnection:
-        connection = duckdb.connect()
-        for name in INPUT_TABLES:
-            path = self.folder / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection
-
 
 class Inputs(Dataset):
     """Input tables that start empty and grow by one file with every `add`."""

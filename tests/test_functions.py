@@ -12,7 +12,7 @@ from tests.support.datasets import rows_of
 from touchline.functions import geo, numbers, similarity, text, times
 from touchline.functions.subsequence import letter_tallies, window_ratios, word_set_ratios
 
-TEXT_PAIRS = st.lists(st.tuples(*[st.text("ab é😀", max_size=12)] * 2), max_size=8)
+TEXT_PAIRS = st.lists(st.tuples(*[st.text("ab é😀\0", max_size=12)] * 2), max_size=8)
 
 
 @pytest.fixture

@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -197,9 +198,10 @@ def test_files_are_read_from_a_folder_in_batch_and_as_a_stream(inputs, tmp_path)
 
 
 def test_registering_again_updates_the_named_tables(spark, inputs):
+    workspace = replace(inputs.workspace, warehouse=os.path.relpath(inputs.warehouse / "a b"))
     inputs.add("match_docs", match(1))
-    register_raw_tables(inputs.workspace, prefix="trial_")
+    assert register_raw_tables(workspace, prefix="trial_").counts["matches"] == 1
     inputs.add("match_docs", match(2))
-    result = register_raw_tables(inputs.workspace, prefix="trial_")
+    result = register_raw_tables(workspace, prefix="trial_")
     assert result.counts == {"matches": 2, "weather": 0, "standings": 0, "discussions": 0}
     assert tuples_of(spark.sql("SELECT id FROM trial_matches")) == [(1,), (2,)]

@@ -6,7 +6,7 @@ import pytest
 from tests.support.datasets import Inputs, rows_of, tuples_of
 from tests.support.samples import COMPETITION, delivery, entry, file, league, match, standings
 from touchline.leagues.dimensions import load_leagues
-from touchline.serving import documents, pages, queries, upcoming
+from touchline.serving import documents, pages, upcoming
 
 
 @pytest.mark.parametrize(
@@ -78,14 +78,14 @@ def test_a_crowded_fixture_list_is_split_and_stays_whole(inputs, monkeypatch):
     assert len(parts) == 3 and sorted(key for (keys,) in parts for key in keys) == list(range(10))
 
 
-def test_one_league_and_date_can_be_looked_up(spark, inputs):
+def test_one_league_and_date_can_be_looked_up(inputs):
     inputs.add("league_feed", delivery(1, league(5)), delivery(2, league(6)))
     inputs.add("stored_teams", {"id": 1, "league_id": 5}, {"id": 3, "league_id": 6})
     inputs.add("match_docs", match(1, goals=(None, 0)), match(2, days=0.375), match(3, home=3))
     day = date(2025, 4, 5)
-    page = pages.page_of(queries.league_day_pages(spark, inputs.folder), 5, day)
+    load_leagues(inputs.workspace)
+    page = pages.page_of(pages.sync_pages(inputs.workspace).rows, 5, day)
     assert tuples_of(page, "results") == [(["FC Vélmor -:0 Tarnwick Rovers"],)]
 
-    load_leagues(inputs.workspace)
     served = documents.sync_match_documents(inputs.workspace).rows
     assert tuples_of(pages.documents_of(served, 5, day), "match_id") == [(1,)]

@@ -6,7 +6,7 @@ Pinzon and Reid (2001): the state has one bit per character of the shorter text,
 longer text is consumed its zero bits count the common subsequence.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,10 @@ def window_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def word_set_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
-    """For texts of sorted distinct words: the best ratio among the shared words alone, and the
-    shared words followed by the rest of either side."""
+    """The best ratio among the shared words alone, and followed by the rest of either side.
+
+    Both sides are texts of sorted distinct words.
+    """
     first, second = left.to_numpy(object, copy=True), right.to_numpy(object, copy=True)
     words = {text: frozenset(text.split(" ")) for text in {*first, *second}}
     shared_lengths = np.zeros(len(first))
@@ -47,6 +49,7 @@ def letter_tallies(texts: pd.Series) -> pd.Series:
     """Per text, 64 bits: one for each of the first few occurrences of each letter a to z."""
     values = texts.to_numpy(object)
     rows = np.repeat(np.arange(len(values)), _lengths(values))
+    # Unsigned arithmetic sends every other character to column 26.
     letters = np.minimum(_code_points(values) - ord("a"), 26)
     counts = np.bincount(27 * rows + letters, minlength=27 * len(values)).reshape(-1, 27)
     bits = np.hstack([counts[:, :26] > 0, counts[:, :26] > 1, counts[:, _FREQUENT_LETTERS] > 2])
@@ -95,7 +98,8 @@ def _sliding(masks: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
 
 def _position_masks(patterns: np.ndarray, texts: np.ndarray, width: int) -> np.ndarray:
     """For each character of each text, the bit set of its positions in that row's pattern."""
-    pattern_of_row, distinct = pd.factorize(patterns)
+    distinct: dict[str, int] = {}
+    pattern_of_row = [distinct.setdefault(pattern, len(distinct)) for pattern in patterns]
     alphabet, letters = np.unique(_code_points(distinct), return_inverse=True)
     word = np.uint32 if width <= 32 else np.uint64 if width <= 64 else object
     table = np.zeros((len(distinct), len(alphabet) + 1), word)
@@ -116,7 +120,7 @@ def _zero_bits(state: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~state).astype(np.float64)
 
 
-def _code_points(texts: np.ndarray) -> np.ndarray:
+def _code_points(texts: Iterable[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
 
 

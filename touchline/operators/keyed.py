@@ -1,7 +1,9 @@
 """Choosing, ranking and replacing rows by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,20 @@ def replace_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return absent_from(existing, incoming, keys).unionByName(incoming)
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, where rows with an equal `key` are copies.
+
+    On a stream `dropDuplicates` shuffles every row, so a row repeated without end would flood one
+    task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def count_each(name: str, values: Sequence[str]) -> dict[str, Column]:
     """One counting aggregate for each listed value of a column."""
     return {value: F.count_if(F.col(name) == value) for value in values}

@@ -16,7 +16,7 @@ from touchline.quality.screening import screen
 from touchline.raw import formats
 from touchline.raw.catalog import register_raw_tables
 from touchline.raw.convert import convert_files
-from touchline.serving import documents
+from touchline.serving import documents, pages
 from touchline.serving.upcoming import sync_upcoming_matches
 from touchline.standings.processed import transform_standings
 from touchline.standings.store import ingest_standings
@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "standings_documents_sync": documents.sync_standings_documents,
     "summaries_sync": documents.sync_summaries,
     "upcoming_matches_sync": sync_upcoming_matches,
+    "league_pages_sync": pages.sync_pages,
     "summary_prompts": prepare_prompts,
     "summary_generate": generate_articles,
     "match_validate": partial(screen, kind="matches"),

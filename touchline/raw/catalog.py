@@ -6,12 +6,15 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.counting import row_counts
 from touchline.raw.formats import FORMATS, STANDINGS_FILES, FileFormat
+from touchline.sources.filesystem import Location
 from touchline.standings.entries import numbered_entries
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 
 def expose(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
     """Create an external table over a Parquet folder, or point the existing one at it."""
+    # The catalog would take a relative path as lying in its own folder.
+    folder = str(Location(spark, folder))
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
         spark.catalog.refreshTable(name)

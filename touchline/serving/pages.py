@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, collect_sorted, column, fields
 from touchline.functions.text import scoreline, text_or, without_accents
+from touchline.leagues.dimensions import LEAGUES, TEAMS
+from touchline.matches.processed import read_matches
 from touchline.serving.documents import hosts
 from touchline.sources.landing import article_files
+from touchline.workspace import JobResult, TableSpec, Workspace, job
+
+CALENDARS = TableSpec("serving/league_calendars")
+PAGES = TableSpec("serving/league_day_pages")
 
 
 def listed_matches(matches: DataFrame, teams: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -47,6 +53,19 @@ def league_day_pages(listed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+@job
+def sync_pages(workspace: Workspace) -> JobResult:
+    """Replace the served league calendars and results pages."""
+    listed = listed_matches(read_matches(workspace), workspace.read(TEAMS), workspace.read(LEAGUES))
+    # Sorted, a lookup by league and date skips nearly all row groups.
+    pages = league_day_pages(listed, workspace.input("raw_files")).sort("league_id", "match_date")
+    counts = {
+        "leagues": workspace.table(CALENDARS).replace(league_calendar(listed)),
+        "pages": workspace.table(PAGES).replace(pages),
+    }
+    return JobResult(workspace.read(PAGES), counts)
+
+
 def page_of(pages: DataFrame, league_id: int, day: date) -> DataFrame:
     """The page of one league and date, if there is one."""
     return pages.where((F.col("league_id") == league_id) & (F.col("match_date") == day))

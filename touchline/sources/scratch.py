@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchline.session import is_local
 from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,7 +51,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     return f"file://{tempfile.gettempdir()}"
 

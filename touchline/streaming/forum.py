@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.discussions.threads import COMMENT_FIELDS, comment_lists
 from touchline.functions.columns import fields, or_empty
 from touchline.functions.times import from_epoch
+from touchline.operators.keyed import first_copies
 from touchline.sources.scratch import cached
 from touchline.streaming.runner import Flow, Pace, run_flows
 from touchline.workspace import JobResult, TableSpec, Workspace, job
@@ -20,10 +21,9 @@ THREAD_DOCUMENTS = TableSpec("live/thread_documents", key=("thread_id",))
 def update_comment_rates(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
     """Keep each thread's comment count and score sum per five-minute period."""
     rates = (
-        workspace.input_stream("forum_comments", pace.files_per_batch)
-        .where(F.col("created_utc") > 0)
-        .select("comment_id", "thread_id", "score", from_epoch("created_utc").alias("created_at"))
-        .dropDuplicates(["comment_id"])
+        _new_comments(workspace, pace, "score", "created_utc")
+        .where("created_utc > 0")
+        .withColumn("created_at", from_epoch("created_utc"))
         .groupBy("thread_id", F.window("created_at", PERIOD)["start"].alias("period_start"))
         .agg(F.count("*").alias("comment_count"), F.expr("try_sum(zeroifnull(score)) AS score_sum"))
     )
@@ -42,11 +42,7 @@ def update_thread_documents(workspace: Workspace, pace: Pace = Pace()) -> JobRes
     headers = workspace.input_stream("forum_threads", pace.files_per_batch).select(
         "thread_id", F.struct("fetch_id", "title", "flair", "score").alias("header")
     )
-    comments = (
-        workspace.input_stream("forum_comments", pace.files_per_batch)
-        .select("thread_id", "comment_id", *COMMENT_FIELDS)
-        .dropDuplicates(["comment_id"])
-    )
+    comments = _new_comments(workspace, pace, *COMMENT_FIELDS)
     table = workspace.table(THREAD_DOCUMENTS)
 
     def merge(batch: DataFrame, label: str) -> int:
@@ -67,6 +63,11 @@ def served_threads(documents: DataFrame) -> DataFrame:
     )
 
 
+def _new_comments(workspace: Workspace, pace: Pace, *columns: str) -> DataFrame:
+    comments = workspace.input_stream("forum_comments", pace.files_per_batch)
+    return first_copies(comments.select("thread_id", "comment_id", *columns), "comment_id")
+
+
 def _merged_documents(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
     is_comment = "comment_id IS NOT NULL"
     tallies = arrivals.selectExpr("thread_id", "header", f"bigint({is_comment}) AS comment_count")
