@@ -55,7 +55,9 @@ class Inputs(Dataset):
         folder = self.folder / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
-        pq.write_table(table, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(table, self.folder / "unfinished")
+        (self.folder / "unfinished").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
     def frame(self, name: str, *rows: dict) -> DataFrame:
         self.add(name, *rows)

@@ -187,6 +187,17 @@ def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypa
     assert_same_rows(inputs.run(queries.thread_match_best), expected)
 
 
+def test_the_whole_of_a_huge_body_counts(inputs):
+    filler = "1 - 2 ... " * 300_000 + "7" * 50_000
+    inputs.add("match_docs", match(1), match(2))
+    inputs.add(
+        "forum_threads",
+        thread("huge", body=f"{filler} it ended 1-2 in the CROWN DIVISION", flair=FLAIRS[0]),
+    )
+    [link] = inputs.run(queries.thread_match_best)
+    assert (link["match_id"], link["match_score"]) == (1, 165.0)
+
+
 def test_link_chooses_threads_of_the_latest_two_dates(dataset):
     links, choices = expected_choices(dataset)
     dates = sorted({link["thread_date"] for link in links} - {None})[-2:]

@@ -1,5 +1,8 @@
 """Streams end the same whatever the arrival order, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +13,7 @@ from touchline.streaming import forum, matches
 from touchline.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 @pytest.fixture
@@ -100,3 +104,23 @@ def test_weather_and_match_may_arrive_in_either_order(inputs):
     attached = matches.attach_weather(inputs.workspace).rows
     assert tuples_of(attached, "match_id", "temperature_2m") == [(1, 10.0), (2, 1.0)]
     assert matches.attach_weather(inputs.workspace).counts == {"weather": 0}
+
+
+def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, inputs):
+    def wait_for_rows(count: int) -> None:
+        table, deadline = inputs.workspace.table(matches.SCOREBOARD), time.monotonic() + 120
+        while not (table.exists() and table.read().count() == count):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(matches.update_scoreboard, inputs.workspace, EVERY_SECOND)
+        try:
+            for number in (1, 2):
+                inputs.add("match_feed", delivery(number, match(number)))
+                wait_for_rows(number)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().counts == {"scoreboard": 2}

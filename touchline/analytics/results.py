@@ -46,6 +46,7 @@ def results(documents: DataFrame) -> DataFrame:
 
 
 def read_results(workspace: Workspace) -> DataFrame:
+    """The `results` in the match store. Every parameter called `games` takes this shape."""
     return results(workspace.read(MATCH_STORE))
 
 

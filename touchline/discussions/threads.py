@@ -35,6 +35,7 @@ THREAD_RULES: Rules = {
 
 
 def creation_date() -> Column:
+    """The UTC date of a thread's or comment's `created_utc`."""
     return utc_day(from_epoch("created_utc"))
 
 

@@ -25,6 +25,7 @@ def parse_point(text: ColumnOrName) -> Column:
 
 
 def point(lat: ColumnOrName, lon: ColumnOrName) -> Column:
+    """Two numbers as a struct of `lat` and `lon`."""
     return F.struct(finite(lat).alias("lat"), finite(lon).alias("lon"))
 
 

@@ -38,15 +38,18 @@ VERSUS_BONUS = f"IF(contains(clean_title, longer) AND ({_PAIRINGS}), {VERSUS_POI
 
 
 def score(teams: str, competition: str, bonus: str) -> str:
+    """The formula above, for exact parts as well as for ceilings on them."""
     return f"(({teams}) + ({competition})) / {SCALE}D + ({bonus})"
 
 
 def team_similarity() -> Column:
+    """How well the title names the two teams, from 0 to 200."""
     longer, shorter = (word_set_ratio(f"{team}_words", "title_words") for team in TEAMS)
     return longer + shorter
 
 
 def competition_similarity() -> Column:
+    """How closely title and body mention the competition, from 0 to 100."""
     return (partial_ratio("competition", "title") + partial_ratio("competition", "body")) / 2
 
 

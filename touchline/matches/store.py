@@ -36,10 +36,12 @@ def match_date() -> Column:
 
 
 def full_time_goals() -> list[Column]:
+    """A document's `home_goals` and `away_goals`."""
     return fields("score.full_time", home_goals="home", away_goals="away")
 
 
 def team_ids() -> list[Column]:
+    """A document's `home_team_id` and `away_team_id`."""
     return [*fields("home_team", home_team_id="id"), *fields("away_team", away_team_id="id")]
 
 
@@ -49,6 +51,7 @@ def version_order() -> list[Column | str]:
 
 
 def as_stored(documents: DataFrame) -> DataFrame:
+    """Documents with exactly the store's columns."""
     return documents.selectExpr(*MATCH.names).withColumn("match_date", match_date())
 
 

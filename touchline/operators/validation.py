@@ -22,6 +22,8 @@ Rules = Mapping[str, str]
 
 @dataclass(frozen=True)
 class BatchVerdict:
+    """How many records one load has, and how many of them are invalid."""
+
     total: int
     invalid: int
 
@@ -50,6 +52,7 @@ def not_one_of(value: str, codes: Iterable[str]) -> str:
 
 
 def any_broken(rules: Rules) -> str:
+    """Condition: at least one of the rules is broken."""
     return " OR ".join(f"({condition})" for condition in rules.values())
 
 

@@ -41,7 +41,10 @@ def _standings(workspace: Workspace) -> DataFrame:
 
 def _threads(workspace: Workspace) -> DataFrame:
     threads = current_threads(workspace.input("forum_threads"))
-    return checked_threads(threads, workspace.input("forum_comments")).drop("comments")
+    # The rules only ask whether a comment has a body, so no text needs to be shuffled.
+    blanked = {"body": F.when(F.isnotnull("body"), ""), "author": F.lit("")}
+    comments = workspace.input("forum_comments").withColumns(blanked)
+    return checked_threads(threads, comments).drop("comments")
 
 
 CHECKS: dict[str, Callable[[Workspace], DataFrame]] = {
@@ -69,6 +72,7 @@ def rule_violations(workspace: Workspace) -> DataFrame:
 
 
 def screened(kind: str) -> TableSpec:
+    """The table that `screen` writes for one kind of document."""
     return TableSpec(f"screened/{kind}", partition_by=("verdict",), gather=False)
 
 

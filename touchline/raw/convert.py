@@ -18,6 +18,7 @@ _VERSION = ["file_path", "modified_at"]
 
 
 def raw_table(file_format: FileFormat, area: str = "raw") -> TableSpec:
+    """The table that files of one format are converted into."""
     return TableSpec(f"{area}/{file_format.name}", partition_by=("outcome",), gather=False)
 
 

@@ -2,9 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-# Write options that only affect `file:` paths. Parquet has checksums of its own, and Hadoop's
-# checksum side files would double the number of files to create.
-NO_CHECKSUM_FILES = {
+_NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -30,6 +28,13 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def parquet_options(self) -> dict[str, str]:
+        """Options for writing Parquet here.
+
+        On a mounted disk Hadoop would add a checksum file to each file, which has its own already.
+        """
+        return _NO_CHECKSUM_FILES if str(self).startswith("file:") else {}
+
     def child_names(self) -> list[str]:
         """Sorted names in this folder; none if it does not exist."""
         if not self.exists():

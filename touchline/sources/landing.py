@@ -55,6 +55,7 @@ def top_folder() -> Column:
 
 
 def file_name() -> Column:
+    """`file_path` after its last slash."""
     return F.substring_index("file_path", "/", -1)
 
 

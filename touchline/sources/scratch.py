@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.session import is_local
-from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
+from touchline.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffles the other side; if not, it falls back on a shuffle.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(path)
+    rows.write.options(**Location(rows.sparkSession, path).parquet_options()).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

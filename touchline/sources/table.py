@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.keyed import absent_from, replace_by_key
 from touchline.session import scoped_settings, task_count
-from touchline.sources.filesystem import NO_CHECKSUM_FILES, Location
+from touchline.sources.filesystem import Location
 
 # A table compacts itself once it has this many changes and they hold as many rows as it had
 # before them. Rewriting therefore never costs more than twice what the changes did.
@@ -132,21 +132,25 @@ class Table:
             return 0
         number = int(commits[-1].number) + 1 if commits else 1
         commit = _Commit(f"{number:08d}", kind, uuid4().hex[:8], label)
-        if self.partition_by and self.gather:
-            rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        writer = counted.write.partitionBy(*self.partition_by)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.options(**NO_CHECKSUM_FILES).parquet(self._folder(commit))
-        row_count = written.get["rows"]
+        folder = Location(self.spark, self._folder(commit))
+        row_count = self._write_files(rows, folder)
         if row_count or kind == "replace" or not self.exists():
-            Location(self.spark, f"{self._folder(commit)}/_schema.json").create(rows.schema.json())
+            (folder / "_schema.json").create(rows.schema.json())
             Location(self.spark, f"{self.path}/_committed/{commit.name}.{row_count}").create()
             if len(commits) >= COMPACT_AFTER:
                 self._compact_if_worthwhile()
         return row_count
 
+    def _write_files(self, rows: DataFrame, folder: Location) -> int:
+        if self.partition_by and self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        written = Observation()
+        counted = rows.observe(written, F.expr("count(*) AS rows"))
+        writer = counted.write.partitionBy(*self.partition_by).options(**folder.parquet_options())
+        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(str(folder))
+        return written.get["rows"]
+
     def _compact_if_worthwhile(self) -> None:
         base, *changes = self._live_commits()
         if len(changes) >= COMPACT_AFTER and sum(change.rows for change in changes) >= base.rows:

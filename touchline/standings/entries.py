@@ -20,6 +20,7 @@ def all_entries(groups: ColumnOrName) -> Column:
 
 
 def entries_of_type(groups: ColumnOrName, standing_type: Column) -> Column:
+    """`all_entries` of the groups of one type."""
     return all_entries(F.filter(groups, lambda group: group_type(group) == standing_type))
 
 

@@ -9,6 +9,8 @@ from touchline.functions.columns import lookup
 
 
 class Sky(NamedTuple):
+    """A look of the sky, how it is shown, and the weather codes that mean it."""
+
     name: str
     icon: str
     description: str
