@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import chain
 from statistics import mean
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import cleaned, dig
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
-from tests.support.samples import KICKOFF_EPOCH, comment, match, team, thread
+from tests.support.samples import KICKOFF_EPOCH, comment, delivery, league, match, team, thread
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.sql import CHECKED_THREADS, CURRENT_THREADS, TOP_COMMENTS
 from touchline.leagues.sql import LATEST_VALID_LEAGUES
@@ -119,7 +120,7 @@ def test_best_match_equals_comparing_all_pairs(dataset):
 
 
 def test_best_match_with_aliases_equals_comparing_all_pairs(dataset):
-    aliases = {league["id"]: league["aliases"] for league in dataset.sql(LATEST_VALID_LEAGUES)}
+    aliases = {row["id"]: row["aliases"] for row in dataset.sql(LATEST_VALID_LEAGUES)}
     expected = brute_force.best_matches(dataset, aliases)
     assert_same_rows(dataset.run(queries.thread_match_aliases), expected)
 
@@ -187,6 +188,57 @@ def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypa
     assert_same_rows(inputs.run(queries.thread_match_best), expected)
 
 
+def confusing_day(chance: random.Random, day: int) -> tuple[list[dict], list[dict], list[dict]]:
+    """Leagues, matches and threads made of few, short and similar words, which may repeat."""
+    letters = chance.choice(["ab", "abc", "avs", "asfc", "abcdefg", "aeiourstln"])
+    lengths = chance.choices([1, 2, 2, 4, 4, 9], k=chance.choice([3, 6, 15, 40]))
+    words = ["".join(chance.choices(letters, k=length)) for length in lengths] + ["v", "É", "as"]
+
+    def phrase(most: int) -> str:
+        return " ".join(chance.choices(words, k=chance.randint(1, most)))
+
+    def title() -> str:
+        named = chance.choice(fixtures)
+        joint = chance.choice([" vs ", " VS. ", " v v ", " 1-1 ", ""])
+        pairing = named["home_team"]["name"] + joint + (named["away_team"]["name"] or "")
+        return chance.choice([phrase(1), phrase(4), phrase(9), pairing, f"x{pairing}y {phrase(2)}"])
+
+    leagues = [league(10 * day + number, aliases=[phrase(2), None]) for number in (1, 2)]
+    fixtures = [
+        match(
+            100 * day + number,
+            days=day,
+            goals=chance.choices([0, 1, 2, 11, -1, None], k=2),
+            home_team={"name": phrase(3)},
+            away_team={"name": chance.choice([phrase(3), f"{phrase(1)} " * 2, None])},
+            competition={"id": 10 * day + number % 3, "name": phrase(2)},
+        )
+        for number in range(chance.choice([5, 40, 70]))
+    ]
+    bodies = [None, phrase(2), f"{phrase(4)} 11-2", f"{phrase(4)}-1-1"]
+    threads = [
+        thread(
+            f"t{day}_{number}",
+            title(),
+            body=chance.choice(bodies),
+            flair=chance.choice(FLAIRS),
+            created_utc=KICKOFF_EPOCH + 86_400 * day,
+        )
+        for number in range(40)
+    ]
+    return [delivery(found["id"], found) for found in leagues], fixtures, threads
+
+
+def test_no_ceiling_ever_hides_the_best_match(inputs):
+    chance = random.Random(11)
+    days = [confusing_day(chance, day) for day in range(40)]
+    for name, parts in zip(("league_feed", "match_docs", "forum_threads"), zip(*days)):
+        inputs.add(name, *chain(*parts))
+    aliases = {row["id"]: row["aliases"] for row in inputs.table("league_feed")}
+    expected = brute_force.best_matches(inputs, aliases)
+    assert_same_rows(inputs.run(queries.thread_match_aliases), expected)
+
+
 def test_the_whole_of_a_huge_body_counts(inputs):
     filler = "1 - 2 ... " * 300_000 + "7" * 50_000
     inputs.add("match_docs", match(1), match(2))

@@ -67,13 +67,13 @@ def fixture_profiles(matches: DataFrame, aliases: DataFrame | None = None) -> Da
         )
     )
     fixtures = traits.groupBy(*traits.columns[1:]).agg(F.min("match_id").alias("match_id"))
+    compared = {"longer": "longer_words", "shorter": "shorter_words", "competition": "competition"}
     return (
         with_rare_words(fixtures, word_set(F.concat_ws(" ", *TEAMS, "clean_competition")))
         .drop("clean_competition")
         .withColumns({f"{team}_words": sorted_words(team) for team in TEAMS})
-        .withColumns({f"{name}_tally": letter_tally(name) for name in (*TEAMS, "competition")})
-        .withColumns({f"{team}_length": F.length(f"{team}_words") for team in TEAMS})
-        .withColumn("competition_length", F.length("competition"))
+        .withColumns({f"{name}_tally": letter_tally(text) for name, text in compared.items()})
+        .withColumns({f"{name}_length": F.length(text) for name, text in compared.items()})
     )
 
 

@@ -11,8 +11,6 @@
 The ceilings never fall below the true score, so the result equals that of comparing all pairs.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ DAY_PART_FIXTURES = 10_000
 
 _SHELF = ["day", "cue", "shelf"]
 
-# A cue is a common word, a space and the first letters after "vs", or empty if there is neither.
+# The cues, strongest first: a space and the first letters after "vs"; a common word; nothing.
 _CUE_LETTERS = 3
 _FIXTURE_CUES = f"""
     array_distinct(
@@ -90,48 +88,55 @@ def _rival_pairs(
     shelves = shelved.groupBy(*_SHELF, "goals", "goals_reversed").agg(
         *(F.expr(f"max({trait}) AS {trait}") for trait in traits)
     )
-    shelf_ceiling = scoring.score(
-        _team_ceiling(scoring.ceiling_by_length),
-        "50 + 50 * sign(body_length)",
-        f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_POINTS}, 0)",
-    )
-    pair_ceiling = scoring.score(
-        _team_ceiling(scoring.ceiling_by_letters),
-        scoring.competition_ceiling(),
-        f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_BONUS}, 0)",
-    )
     visits = (
         threads.selectExpr("*", f"explode({_THREAD_CUES}) AS cue")
         .join(shelves, ["day", "cue"])
         .selectExpr("*", f"{scoring.SCORELINE_BONUS} AS scoreline_bonus")
-        .where(_reaches_floor(shelf_ceiling))
+        .where(_reaches_floor(_shelf_ceiling()))
         .selectExpr(*threads.columns, "cue", "shelf", "scoreline_bonus")
         .repartition(task_count(threads.sparkSession), "thread_id")
     )
-    pairs = _with_teams(visits.join(shelved, _SHELF).where(_reaches_floor(pair_ceiling)))
+    pairs = _with_teams(visits.join(shelved, _SHELF).where(_reaches_floor(_pair_ceiling())))
     return pairs.join(profiles.select("thread_id", "title", "body"), "thread_id")
 
 
 def _shelved(fixtures: DataFrame) -> DataFrame:
-    """One row per fixture and cue. A name's `share` is its score if its common words are shared."""
+    """One row per fixture and cue.
+
+    A name has at most `<team>_shared` characters of whole words in common with a title that lacks
+    its rare words. `<team>_share` is the ratio of those to the name.
+    """
     common = (f"array_except(split({t}_words, ' '), rare_words) AS {t}_common" for t in TEAMS)
-    shares = (
-        scoring.part_ratio(f"length(array_join({t}_common, ' '))", f"{t}_length") + f" AS {t}_share"
-        for t in TEAMS
-    )
+    shared = (f"length(array_join({t}_common, ' ')) AS {t}_shared" for t in TEAMS)
+    shares = (scoring.part_ratio(f"{t}_shared", f"{t}_length") + f" AS {t}_share" for t in TEAMS)
     part = f"pmod(xxhash64(match_id), ceil(day_size / {DAY_PART_FIXTURES}))"
     shelf = f"concat_ws(' ', {part}, (longer_length + shorter_length) DIV 4, goals) AS shelf"
     return (
         fixtures.selectExpr("*", *common)
-        .selectExpr("*", *shares, shelf)
-        .selectExpr("*", f"explode({_FIXTURE_CUES}) AS cue")
+        .selectExpr("*", *shared, shelf)
+        .selectExpr("*", *shares, f"explode({_FIXTURE_CUES}) AS cue")
     )
 
 
-def _team_ceiling(without_shared_words: Callable[[str], str]) -> str:
-    return " + ".join(
-        f"greatest({without_shared_words(team)}, IF(cue = '', 0, {team}_share))" for team in TEAMS
+def _shelf_ceiling() -> str:
+    """At least the score of every fixture on the shelf, given that its cue is their strongest."""
+    teams = (
+        f"greatest({scoring.ceiling_by_length(team)}, IF(cue = '', 0, {team}_share))"
+        for team in TEAMS
     )
+    bonus = f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_POINTS}, 0)"
+    return scoring.score(" + ".join(teams), "50 + 50 * sign(body_length)", bonus)
+
+
+def _pair_ceiling() -> str:
+    """The same for one fixture."""
+
+    def ceiling(team: str) -> str:
+        by_words = scoring.part_ratio(f"{team}_shared", f"least({team}_length, title_words_length)")
+        return f"greatest({scoring.ceiling_by_letters(team)}, IF(cue = '', 0, {by_words}))"
+
+    bonus = f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_BONUS}, 0)"
+    return scoring.score(" + ".join(map(ceiling, TEAMS)), scoring.competition_ceiling(), bonus)
 
 
 def _reaches_floor(score: str) -> str:
