@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.crowding import write_crowded_copy
 from tests.support.damage import write_damaged_copy
 from tests.support.datasets import Dataset, Inputs
 from touchline.session import build_session
@@ -15,7 +16,7 @@ def pytest_addoption(parser):
         "--datasets",
         default="damaged",
         help="Comma-separated data to compare queries on: folders under TEST_DATA_DIR, "
-        "'empty', or 'damaged' (sf0.01 with flaws added; 'damaged-7' picks another seed).",
+        "'empty', 'crowded' or 'damaged' (altered copies of sf0.01; 'damaged-7' picks a seed).",
     )
 
 
@@ -48,12 +49,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def crowded(spark, data_root, tmp_path_factory) -> Dataset:
+    folder = tmp_path_factory.mktemp("crowded")
+    write_crowded_copy(data_root / "sf0.01", folder)
+    return Dataset(spark, folder)
+
+
 @pytest.fixture(scope="session")
 def dataset(request, spark, data_root, tmp_path_factory) -> Dataset:
     """A full set of input tables."""
     kind, _, seed = request.param.partition("-")
     if kind == "empty":
         return Inputs(spark, tmp_path_factory.mktemp(kind))
+    if kind == "crowded":
+        return request.getfixturevalue("crowded")
     if kind != "damaged":
         return Dataset(spark, data_root / request.param)
     folder = tmp_path_factory.mktemp(kind)

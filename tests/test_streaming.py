@@ -6,11 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.datasets import rows_of, tuples_of
+from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 from tests.support.samples import KICKOFF_EPOCH, comment, delivery, match, thread, weather
 from touchline.sources.table import Table
-from touchline.streaming import forum, matches
+from touchline.streaming import forum, matches, sql
 from touchline.streaming.runner import Pace
+from touchline.workspace import Workspace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 EVERY_SECOND = Pace(interval="1 second")
@@ -35,6 +36,17 @@ def run_with_a_stop(inputs, monkeypatch):
     return run
 
 
+def test_points_merged_over_shuffled_batches_equal_the_sql(spark, crowded):
+    result = matches.update_league_points(Workspace.scratch(spark, crowded.folder), FILE_BY_FILE)
+    assert_same_rows(rows_of(result.rows), crowded.sql(sql.LEAGUE_POINTS))
+
+
+def test_documents_merged_over_shuffled_batches_equal_the_sql(spark, crowded):
+    result = forum.update_thread_documents(Workspace.scratch(spark, crowded.folder), FILE_BY_FILE)
+    documents = result.rows.selectExpr("* EXCEPT (comments)", "comments.id AS top_comment_ids")
+    assert_same_rows(rows_of(documents), crowded.sql(sql.THREAD_DOCUMENTS))
+
+
 def test_a_late_first_delivery_displaces_the_landed_one(inputs):
     invalid = delivery(6, match(None))
     inputs.add("match_feed", delivery(5, match(1, days=1)), invalid, invalid)
