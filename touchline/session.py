@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,11 +36,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    defaults = dict(_SQL_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    for name, value in _SQL_DEFAULTS.items():
         spark.conf.set(name, spark.conf.get(name, None) or value)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
@@ -47,7 +47,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block and put the earlier values back."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
@@ -62,7 +62,13 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions; on a single machine, one per core unless set."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when it is heavier than its input size suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.session import scoped_settings
+from touchline.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_partitions
 from touchline.workspace import Workspace
 
 logger = logging.getLogger("touchline")
@@ -49,7 +49,8 @@ def run_flows(workspace: Workspace, pace: Pace, *flows: Flow) -> dict[str, int]:
     spark, handled, queries = workspace.spark, dict.fromkeys((flow.name for flow in flows), 0), []
     state = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
     try:
-        with scoped_settings(spark, state):
+        # A stream keeps the number of state partitions that it is first started with.
+        with scoped_settings(spark, {**state, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
             for flow in flows:
                 queries.append(_start(workspace, pace, flow, handled))
         while not all([query.awaitTermination(1) for query in queries]):
