@@ -1,23 +1,37 @@
-"""Every single-call query by name, gathered from the packages' `queries` modules."""
+"""Every single-call football query by name, gathered from the packages' `queries` modules."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable, Iterator
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import touchline
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "analytics",
+    "discussions",
+    "leagues",
+    "linking",
+    "matches",
+    "models",
+    "plans",
+    "quality",
+    "raw",
+    "serving",
+    "standings",
+    "streaming",
+    "summaries",
+    "weather",
+)
+
 
 def _public_functions() -> Iterator[tuple[str, Query]]:
-    for module in pkgutil.walk_packages(touchline.__path__, "touchline."):
-        if module.name.endswith(".queries") and module.name != __name__:
-            for name, member in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if member.__module__ == module.name and not name.startswith("_"):
-                    yield name, member
+    for package in _PACKAGES:
+        module = import_module(f"touchline.{package}.queries")
+        for name, member in inspect.getmembers(module, inspect.isfunction):
+            if member.__module__ == module.__name__ and not name.startswith("_"):
+                yield name, member
 
 
 QUERIES: dict[str, Query] = dict(_public_functions())
