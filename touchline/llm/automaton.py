@@ -1,13 +1,15 @@
 """A generalised suffix automaton: it recognises every stretch of any of several token sequences."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 ROOT = 0
 
 
 class SuffixAutomaton:
     """`moves[state]` maps a token to the next state. `ends[state]` lists where the state's
-    stretches occur, as (number of the sequence, position after their last token)."""
+    stretches occur, as (number of the sequence, position after their last token), and
+    `whole[state]` the sequences that its longest stretch ends with in full."""
 
     def __init__(self, sequences: Sequence[Sequence[int]]):
         self.moves: list[dict[int, int]] = [{}]
@@ -25,6 +27,12 @@ class SuffixAutomaton:
                 while state != ROOT:
                     self.ends[state].append((number, end))
                     state = self._links[state]
+        self.whole: list[list[int]] = [[] for _ in self.moves]
+        for number, tokens in enumerate(sequences):
+            if tokens:
+                self.whole[reduce(lambda at, token: self.moves[at][token], tokens, ROOT)] += [number]
+        for state in sorted(range(1, len(self.moves)), key=self._longest.__getitem__):
+            self.whole[state] += self.whole[self._links[state]]
 
     def step(self, state: int, length: int, token: int) -> tuple[int, int]:
         """The state and length of the longest match after one more token."""

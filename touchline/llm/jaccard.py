@@ -210,7 +210,7 @@ def _distinct_pairs(meetings: DataFrame) -> DataFrame:
 def _pairs_with_leaders(sets: DataFrame, share: Fraction) -> DataFrame:
     """Pair the holders of each prefix run with the one that has the least before that run."""
     prefixes = _prefixes(sets, share)
-    leader = F.max(F.struct(F.col("rest") / F.col("size"), -F.col("id"), "id", "size", "rest"))
+    leader = F.min(F.struct(1 - F.col("rest") / F.col("size"), "id", "size", "rest"))
     leaders = (
         prefixes.groupBy("run")
         .agg(leader.alias("leader"))

@@ -107,8 +107,8 @@ class _Scanner:
         whole = [
             _Chain(end - size, end, template, size, size)
             for end, state, length in statistics
-            for template, size in self._automaton.ends[state]
-            if length >= size == self._sizes[template]
+            for template in self._automaton.whole[state]
+            if length >= (size := self._sizes[template])
         ]
         winners = self._winners(self._chains(statistics))
         return [self._describe(chain) for chain in sorted({*whole, *winners})]

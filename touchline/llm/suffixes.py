@@ -173,10 +173,11 @@ def _match_suffixes(
         starts, copies = arrays.runs(matches[order])
         earliest = rows[order[starts]]
         is_copy[rows, left], is_copy[earliest, left] = True, False
-        is_original[earliest[copies > 1], left] = True
-        if len(unsettled := earliest[is_split[earliest]]):
-            sides = left_hashes[left, unsettled], right_hashes[flank - left, unsettled]
-            yield spans(unsettled, left, left, True, arrays.combine(*sides).view(np.int64))
+        unsettled = is_split[earliest]
+        is_original[earliest[(copies > 1) & ~unsettled], left] = True
+        if len(rows := earliest[unsettled]):
+            passage = arrays.combine(left_hashes[left, rows], right_hashes[flank - left, rows])
+            yield spans(rows, left, left, copies[unsettled] > 1, passage.view(np.int64))
 
     for marks, is_first in ((is_original, True), (is_copy, False)):
         rows = np.flatnonzero(marks.any(axis=1))
@@ -198,8 +199,8 @@ def _match_across_parts(matches: DataFrame) -> DataFrame:
     copies = Window.partitionBy("passage")
     return (
         matches.where("passage IS NOT NULL")
+        .withColumn("repeats", F.col("is_first") | (F.count("*").over(copies) > 1))
         .withColumn("is_first", F.row_number().over(copies.orderBy("doc_id", "start_word")) == 1)
-        .withColumn("parts", F.count("*").over(copies))
-        .where("parts > 1")
-        .drop("parts")
+        .where("repeats")
+        .drop("repeats")
     )

@@ -50,14 +50,17 @@ class WordwiseEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._opens_word = ~_MAY_BE_SPACE
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+            # Before an added token, white space is split as at the end of a text.
+            self._opens_word[token.content.encode()[0]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null has none."""
         data, text_bounds = arrays.raw_bytes(texts)
-        cuts = _word_bounds(np.frombuffer(data, np.uint8), text_bounds)
+        cuts = _word_bounds(np.frombuffer(data, np.uint8), text_bounds, self._opens_word)
         words = _slices(data, cuts).dictionary_encode()
         entries = self._recall(words.dictionary)[words.indices.to_numpy()]
         counts = self._counts[entries]
@@ -82,7 +85,7 @@ class WordwiseEncoder:
         # Words that begin with a space can be strung together, which makes for fewer calls.
         data, bounds = arrays.raw_bytes(words)
         letters = np.frombuffer(data + b" ", np.uint8)
-        joins = (letters[bounds[:-1]] == ord(" ")) & ~_MAY_BE_SPACE[letters[bounds[:-1] + 1]]
+        joins = (letters[bounds[:-1]] == ord(" ")) & self._opens_word[letters[bounds[:-1] + 1]]
         joins &= np.diff(bounds) > 1
         joins[::256] = False
         strings = _slices(data, bounds[np.append(~joins, True)]).cast(pa.large_string()).tolist()
@@ -99,7 +102,7 @@ class WordwiseEncoder:
         self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
 
 
-def _word_bounds(letters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(letters: np.ndarray, text_bounds: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """Cut before a word's leading space, around a line's last break, and before punctuation."""
     cuts = np.zeros(len(letters) + 1, bool)
     cuts[text_bounds] = True
@@ -107,7 +110,7 @@ def _word_bounds(letters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     following = np.append(letters[1:], np.uint8(ord(" ")))[: len(letters)]
     following[text_bounds[text_bounds > 0] - 1] = ord(" ")
     blanks = np.flatnonzero((letters == ord(" ")) | (letters == ord("\n")))
-    blanks = blanks[~_MAY_BE_SPACE[following[blanks]]]
+    blanks = blanks[opens[following[blanks]]]
     cuts[blanks] = True
     cuts[blanks[letters[blanks] == ord("\n")] + 1] = True
     before_marks = np.flatnonzero(_IS_PUNCTUATION[following])
