@@ -28,7 +28,10 @@ def json_objects(text: str | None, lists_allowed: bool = True) -> list | None:
         return None
     if isinstance(value, dict):
         return [value]
-    return value if lists_allowed and isinstance(value, list) else None
+    if not (lists_allowed and isinstance(value, list)):
+        return None
+    objects = [item for item in value if item is not None]
+    return objects if all(isinstance(item, dict) for item in objects) else None
 
 
 def json_object(text: str | None) -> dict | None:

@@ -7,6 +7,7 @@ key stay copies of each other.
 import json
 import math
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ _NEVER_NULL = {
     "forum_threads": {"thread_id"},
     "forum_comments": {"thread_id"},
     "quality_scans": {"job_start_time", "scanned_table"},
+    "model_calls": {"called_at"},
 }
 # These documents have so many values that the usual rate would spoil nearly all of them.
 _RATES = {"league_feed": 0.002, "standings_docs": 0.002, "forum_threads": 0.02}
@@ -112,6 +114,8 @@ def _damaged(value, name: str, chance: random.Random, rate: float):
         return chance.choice(_TIMES if value[:2] == "20" and value[4:5] == "-" else _TEXTS)
     if isinstance(value, float):
         return chance.choice(_FRACTIONS)
+    if isinstance(value, date):
+        return value + timedelta(days=1)
     if isinstance(value, bool):
         return not value
     return chance.choice(_EPOCHS if name == "created_utc" else _WHOLE_NUMBERS)

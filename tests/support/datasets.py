@@ -65,7 +65,7 @@ class Inputs(Dataset):
 
     def commits(self) -> set[Path]:
         """Every committed change to the warehouse."""
-        return set(self.warehouse.glob("**/_committed/[0-9]*"))
+        return set(self.warehouse.glob("**/superseded-*/_change.json"))
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -3,8 +3,11 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.brute_force import dig, finite, json_objects
 from tests.support.datasets import assert_same_rows, tuples_of
@@ -13,6 +16,9 @@ from touchline.raw import queries
 from touchline.raw.catalog import register_raw_tables
 from touchline.raw.convert import convert_files, raw_table
 from touchline.raw.formats import MATCH_FILES
+from touchline.serving.documents import sync_summaries
+from touchline.sources.landing import decode_objects, json_files, read_folder
+from touchline.sources.schemas import LONG, struct
 from touchline.streaming.files import convert_arriving_files
 from touchline.streaming.queries import stream_file_convert
 from touchline.weather.readings import MEASURES
@@ -197,6 +203,43 @@ def test_files_are_read_from_a_folder_in_batch_and_as_a_stream(inputs, tmp_path)
     assert tuples_of(convert_arriving_files(workspace).rows) == [("match_data", 1, 1, 1)]
 
 
+def test_folder_and_table_agree_on_empty_and_hidden_files(spark, inputs, tmp_path):
+    texts = {"match_data/1.json": "", "match_data/2.json": "{}", "match_data/_3.json": "{}"}
+    texts |= {"match_data/.4.json": "[{}, {}]", "match_summaries/empty.md": ""}
+    inputs.add("raw_files", *(file(path, text) for path, text in texts.items()))
+    for path, text in texts.items():
+        (tmp_path / "landing" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / path).write_text(text)
+    folders = {"landing": str(tmp_path / "landing"), "warehouse": str(tmp_path / "other")}
+    for workspace in (inputs.workspace, replace(inputs.workspace, **folders)):
+        counts = convert_files(workspace, MATCH_FILES).counts
+        assert counts == {"converted": 3, "failed": 1, "rows_written": 4, "skipped": 0}
+        assert tuples_of(sync_summaries(workspace).rows, "doc_id", "article") == [("empty", "")]
+    for _ in range(2):
+        assert tuples_of(convert_arriving_files(workspace).rows) == [("match_data", 3, 1, 4)]
+
+
+def test_only_wanted_files_of_a_folder_are_opened(spark, tmp_path):
+    for path in ("match_data/1.json", "match_data/2.json", "weather_archive/1.json"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(path)
+    files = json_files(read_folder(spark, str(tmp_path), ["match_data"]), "match_data")
+    (tmp_path / "match_data/2.json").unlink()
+    assert files.count() == 2
+    wanted = files.join(spark.sql("SELECT '1' AS file_key"), "file_key", "semi")
+    assert tuples_of(wanted, "file_text") == [("match_data/1.json",)]
+
+
+def test_exactly_the_texts_that_python_reads_as_objects_are_readable(spark):
+    parts = ["{", "}", "[", "]", ",", ":", " ", "null", '"id":', '{"id":4}', '"reached":true', "'a'"]
+    texts = ["".join(chosen) for size in range(5) for chosen in product(parts, repeat=size)]
+    texts += ['[null,{"id":4}]', '[{"id":4},5]', '[[{"id":4}]]', '{"id":4},"score":{"home":1}']
+    decoded = decode_objects("text", struct(id=LONG))
+    found = spark.createDataFrame(pa.table({"text": texts})).select("text", F.array_size(decoded))
+    sizes = ((text, json_objects(text)) for text in texts)
+    assert dict(tuples_of(found)) == {t: None if read is None else len(read) for t, read in sizes}
+
+
 def test_registering_again_updates_the_named_tables(spark, inputs):
     workspace = replace(inputs.workspace, warehouse=os.path.relpath(inputs.warehouse / "a b"))
     inputs.add("match_docs", match(1))

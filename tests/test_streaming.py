@@ -24,8 +24,8 @@ def run_with_a_stop(inputs, monkeypatch):
     def run(stream):
         write = Table.upsert
 
-        def write_and_stop(table, rows, label=""):
-            write(table, rows, label)
+        def write_and_stop(table, rows, batch=None):
+            write(table, rows, batch)
             raise InterruptedError("stopped before the checkpoint")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -107,6 +107,15 @@ def test_comments_wait_for_their_thread(inputs, run_with_a_stop):
     assert document["comments"][0]["body"] == "what a game"
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_losing_rows(inputs, tmp_path):
+    inputs.add("match_feed", delivery(1, match(1)))
+    matches.update_scoreboard(inputs.workspace)
+    (inputs.warehouse / "checkpoints").rename(tmp_path / "lost")
+    inputs.add("match_feed", delivery(2, match(2)))
+    with pytest.raises(StreamingQueryException, match="was written by stream"):
+        matches.update_scoreboard(inputs.workspace)
+
+
 def test_weather_and_match_may_arrive_in_either_order(inputs):
     inputs.add("match_docs", match(1), match(3))
     inputs.add("weather_docs", {"match_id": 2, **weather(temperature_2m=[9, 1, None, 2, 9])})
@@ -120,10 +129,11 @@ def test_weather_and_match_may_arrive_in_either_order(inputs):
 
 def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, inputs):
     def wait_for_rows(count: int) -> None:
-        table, deadline = inputs.workspace.table(matches.SCOREBOARD), time.monotonic() + 120
-        while not (table.exists() and table.read().count() == count):
+        deadline = time.monotonic() + 120
+        while len(inputs.commits()) < count:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
+        assert inputs.workspace.read(matches.SCOREBOARD).count() == count
 
     with ThreadPoolExecutor() as pool:
         running = pool.submit(matches.update_scoreboard, inputs.workspace, EVERY_SECOND)

@@ -1,15 +1,20 @@
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.datasets import tuples_of
+from touchline.leagues.queries import stadium_points
 from touchline.session import scoped_settings
+from touchline.sources.filesystem import Location
 from touchline.sources.scratch import materialize, scratch_path
-from touchline.sources.table import Table
+from touchline.sources.table import Batch, Table, UnfinishedChange
 
 MONDAY, TUESDAY = date(2025, 4, 7), date(2025, 4, 8)
 
@@ -21,7 +26,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), key=["id"], partition_by=["day"])
+    return Table(spark, str(tmp_path / "a b" / "table"), key=["id"], partition_by=["day"])
 
 
 def test_an_unwritten_table_cannot_be_read(table):
@@ -35,30 +40,54 @@ def test_an_empty_first_write_records_the_schema(table, rows):
     assert table.read().dtypes == rows().dtypes
 
 
-def test_an_upsert_that_changes_partition_leaves_no_old_row(table, rows):
-    table.replace(rows((1, MONDAY, "a"), (2, None, "b")))
+def test_a_plain_reader_sees_each_row_once(spark, table, rows):
+    for _ in range(2):
+        table.replace(rows((1, MONDAY, "a"), (2, None, "b"), (4, MONDAY, "d")))
     table.upsert(rows((1, TUESDAY, "moved")))
     table.insert_absent(rows((1, MONDAY, "ignored"), (3, MONDAY, "c")))
-    expected = [(1, TUESDAY, "moved"), (2, None, "b"), (3, MONDAY, "c")]
+    expected = [(1, TUESDAY, "moved"), (2, None, "b"), (3, MONDAY, "c"), (4, MONDAY, "d")]
     assert tuples_of(table.read()) == expected
-    assert tuples_of(table.read().where(F.col("day") == MONDAY)) == expected[2:]
+    assert tuples_of(spark.read.parquet(table.path), "id", "day", "text") == expected
+    assert duckdb.sql(f"SELECT count(*) FROM '{table.path}/**/*.parquet'").fetchall() == [(4,)]
 
-    assert table.compact() == 3
-    assert tuples_of(table.read()) == expected
-    assert (len(table.folders()), len(table.unused_folders())) == (1, 3)
-    assert (Path(table.folders()[0]) / f"day={TUESDAY}").is_dir()
+
+def test_an_upsert_touches_only_the_files_that_hold_its_keys(table, rows):
+    table.replace(rows((1, MONDAY, "a"), (2, TUESDAY, "b"), (3, TUESDAY, "c")))
+    before, change = set(table.read().inputFiles()), rows((2, TUESDAY, "new"))
+    [holder] = table.lookup(change).inputFiles()
+    table.upsert(change)
+    assert before - set(table.read().inputFiles()) == {holder} and f"day={TUESDAY}" in holder
+    assert tuples_of(table.read(), "text") == [("a",), ("c",), ("new",)]
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.upsert])
+def test_a_change_that_stops_at_any_rename_is_all_or_nothing(table, rows, monkeypatch, write):
+    table.replace(rows((1, MONDAY, "0"), (2, TUESDAY, "0")))
+    move, current = Location.move_to, "0"
+    for allowed in count():
+        moves = count()
+
+        def move_or_stop(source, target):
+            if next(moves) == allowed:
+                raise InterruptedError("stopped")
+            move(source, target)
+
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(Location, "move_to", move_or_stop)
+            write(table, table.read().withColumn("text", F.lit(f"try {allowed}")))
+            return
+        if allowed:
+            current = f"try {allowed}"
+            with pytest.raises(UnfinishedChange):
+                table.read()
+        table.finish_change()
+        assert tuples_of(table.read(), "id", "text") == [(1, current), (2, current)]
 
 
-def test_a_table_compacts_itself_once_its_changes_outweigh_it(table, rows, monkeypatch):
-    monkeypatch.setattr("touchline.sources.table.COMPACT_AFTER", 2)
-    table.replace(rows(*((key, MONDAY, "old") for key in range(3))))
-    folders = []
-    for key in range(3):
-        table.upsert(rows((key, MONDAY, "new")), label=f"batch_{key}")
-        folders.append(len(table.folders()))
-    assert folders == [2, 3, 1]
-    assert table.upsert(rows((2, MONDAY, "replayed")), label="batch_2") == 0
-    assert tuples_of(table.read(), "text") == [("new",)] * 3
+def test_a_folder_with_other_files_is_left_alone(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(rows())
 
 
 def test_a_failed_write_changes_nothing(table, rows):
@@ -69,28 +98,28 @@ def test_a_failed_write_changes_nothing(table, rows):
     assert tuples_of(table.read()) == [(1, MONDAY, "a")]
 
 
-def test_a_reader_keeps_its_version(table, rows):
-    table.replace(rows((1, MONDAY, "a")))
-    earlier = table.read()
-    table.replace(earlier.withColumn("text", F.upper("text")))
-    assert tuples_of(earlier.union(table.read()), "text") == [("A",), ("a",)]
-
-
-def test_a_labelled_write_happens_once(table, rows):
-    assert [table.append(rows((1, MONDAY, "a")), label="batch-0") for _ in range(2)] == [1, 0]
-    assert table.read().count() == 1
+def test_a_batch_is_written_once_and_another_stream_is_refused(table, rows):
+    written = [table.append(rows((1, MONDAY, "a")), Batch("first", n)) for n in (0, 0, 1, 0)]
+    assert written == [1, 0, 1, 0] and table.read().count() == 2
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(rows((2, MONDAY, "b")), Batch("second", 0))
 
 
-def test_initial_rows_are_read_in_place_until_a_merge_takes_them_over(spark, tmp_path, rows):
+def test_initial_rows_are_read_in_place_until_an_upsert_takes_them_over(table, rows):
     initial = [(1, MONDAY, "a"), (2, MONDAY, "b")]
-    table = Table(spark, str(tmp_path), key=["id"], initial=lambda: rows(*initial))
+    table = replace(table, initial=lambda: rows(*initial))
+    table.append(rows((3, MONDAY, "c")))
+    assert tuples_of(table.read(), "text") == [("a",), ("b",), ("c",)]
     table.upsert(rows((1, MONDAY, "new")))
-    assert tuples_of(table.read(), "text") == [("b",), ("new",)]
-    table.merge(rows((3, MONDAY, "c")))
     initial.clear()
     assert tuples_of(table.read(), "text") == [("b",), ("c",), ("new",)]
 
 
+def test_a_query_that_only_reads_needs_no_checkpoint_folder(spark, inputs, monkeypatch):
+    monkeypatch.setattr("touchline.sources.scratch._shared_folder", None)
+    assert stadium_points(spark, inputs.folder).isEmpty()
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     [path] = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

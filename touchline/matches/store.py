@@ -108,13 +108,12 @@ def corrections(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def merge_corrections(workspace: Workspace) -> JobResult:
     """Let the source's newest final version of each match replace the stored one."""
     store = workspace.table(MATCH_STORE)
-    before = store.read()
     changes, outcomes = materialize_measured(
-        corrections(before, workspace.input("match_feed")),
+        corrections(store.read(), workspace.input("match_feed")),
         **count_each("outcome", ["inserted", "updated"]),
     )
-    store.merge(as_stored(changes))
-    kept = before.select(*MATCH.names, F.lit("kept").alias("outcome"))
+    store.upsert(as_stored(changes))
+    kept = store.read().select(*MATCH.names, F.lit("kept").alias("outcome"))
     report = replace_by_key(kept, changes, ["id"]).select(
         "id",
         "outcome",

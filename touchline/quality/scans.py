@@ -87,5 +87,5 @@ def scan_stores(workspace: Workspace) -> JobResult:
         .subtract(same_run)
         .withColumn("scan_id", scan_id)
     )
-    history.merge(new_scans.select(*earlier.columns))
+    history.upsert(new_scans.select(*earlier.columns))
     return JobResult(scores, dict(scores.select("scanned_table", "score").collect()))

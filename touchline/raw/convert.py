@@ -43,6 +43,11 @@ def decode_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
     )
 
 
+def converted_records(raw: DataFrame) -> DataFrame:
+    """The records among a raw table's rows."""
+    return raw.where("outcome = 'converted'").drop("outcome", "unreadable_text")
+
+
 def file_counts() -> list[Column]:
     """Aggregates over raw table rows: readable files, unreadable files and records."""
     outcome = F.col("outcome")
@@ -61,7 +66,7 @@ def convert_files(workspace: Workspace, file_format: FileFormat) -> JobResult:
     tried again once it has been modified.
     """
     table = workspace.table(raw_table(file_format))
-    files = json_files(workspace.input("raw_files"), *file_format.folders)
+    files = json_files(workspace.landed(*file_format.folders), *file_format.folders)
     stored = file_format.stored_names(workspace).withColumn("done", F.lit(True))
     listing = files.withColumn("file_name", file_name()).join(stored, "file_name", "left")
     if table.exists():
@@ -71,8 +76,7 @@ def convert_files(workspace: Workspace, file_format: FileFormat) -> JobResult:
     open_versions = materialize(listing.where("done IS NOT TRUE").select(*_VERSION))
     pending = files.join(open_versions, _VERSION, "semi")
     table.append(decode_files(pending, file_format).observe(decoded, *file_counts()))
-    records = table.read().where("outcome = 'converted'").drop("outcome", "unreadable_text")
-    return JobResult(records, {**decoded.get, **listed.get})
+    return JobResult(converted_records(table.read()), {**decoded.get, **listed.get})
 
 
 def _mark_converted(listing: DataFrame, raw: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def discussion_convert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed file with the keys in its name and whether it still awaits work."""
     workspace = Workspace.scratch(spark, sf_dir)
-    return inventory.inventory(workspace.input("raw_files"), inventory.stored_paths(workspace))
+    return inventory.inventory(workspace.landed(), inventory.stored_paths(workspace))
 
 
 def raw_tables_register(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small-file operations on whatever file system the session's Hadoop settings give a path."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 _NO_CHECKSUM_FILES = {
@@ -12,15 +14,17 @@ class Location:
     """A file or folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(given)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def __str__(self) -> str:
-        return self._system.makeQualified(self._path).toString()
+        return self._path.toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -41,6 +45,31 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def file_paths(self, ending: str) -> list[str]:
+        """The paths, relative to this folder, of the files with this ending anywhere below it."""
+        found = []
+        for entry in self._system.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                found += [f"{name}/{inner}" for inner in (self / name).file_paths(ending)]
+            elif name.endswith(ending):
+                found.append(name)
+        return found
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this, unless it is gone already. An existing target is an error."""
+        if not self.exists():
+            return
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}.")
+
+    def take_place_of(self, target: "Location", aside: "Location") -> None:
+        """Move to `target`, whose present content is kept at `aside`. Can be repeated."""
+        if self.exists():
+            target.move_to(aside)
+            self.move_to(target)
+
     def create(self, text: str = "") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path, False)

@@ -1,5 +1,7 @@
 """Landed files: listing them whole, keys from their names, and decoding their JSON."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from touchline.functions.columns import ColumnOrName, any_of, column
 from touchline.sources.filesystem import Location
 from touchline.sources.schemas import struct
+from touchline.sources.text_files import list_files, with_file_text
 
 MATCH_FOLDER = "match_data"
 ARCHIVE_FOLDER = "weather_archive"
@@ -22,31 +25,42 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_folder(spark: SparkSession, folder: str, stream_options: dict | None = None) -> DataFrame:
-    """A folder tree in the shape of the `raw_files` table; a stream if options for one are given.
+def read_folder(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """The files under `root`, or in some of its folders, in the shape of the `raw_files` table."""
+    return with_file_text(list_files(spark, root, folders), root)
 
-    As with every Spark file source, empty files and names starting with `_` or `.` are not listed.
-    """
-    root = str(Location(spark, folder))
-    reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
-    files = reader.load(root, "binaryFile", _WHOLE_FILE_SCHEMA, recursiveFileLookup="true")
+
+def stream_folders(spark: SparkSession, root: str, folders: Sequence[str], **options) -> DataFrame:
+    """The same as a stream of arriving files, but for those of `unstreamed_files`."""
+    root = str(Location(spark, root)).rstrip("/")
+    pattern = f"{root}/{{{','.join(folders)}}}"
+    files = spark.readStream.load(pattern, "binaryFile", _WHOLE_FILE_SCHEMA, **options)
     return files.select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
+def unstreamed_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The files that a file stream never delivers: empty ones, and names that Spark hides."""
+    overlooked = (F.col("size") == 0) | file_name().rlike(r"\A(\.|_[^=]*\z)")
+    return with_file_text(list_files(spark, root, folders).where(overlooked), root)
+
+
+def is_under(*folders: str) -> Column:
+    """Whether `file_path` lies in one of these top folders. The test reaches the Parquet scan."""
+    return any_of(*(F.col("file_path").startswith(f"{folder}/") for folder in folders))
+
+
 def is_json_in(*folders: str) -> Column:
-    """Whether `file_path` is FOLDER/KEY.json. The prefix test reaches the Parquet scan."""
-    path = F.col("file_path")
-    in_folder = any_of(*(path.startswith(f"{folder}/") for folder in folders))
-    return in_folder & path.rlike(r"\A[^/]*/[^/]*\.json\z")
+    """Whether `file_path` is FOLDER/KEY.json."""
+    return is_under(*folders) & F.col("file_path").rlike(r"\A[^/]*/[^/]*\.json\z")
 
 
 def is_article() -> Column:
     """Whether `file_path` is a Markdown file anywhere under the article folder."""
-    return F.col("file_path").startswith(f"{ARTICLE_FOLDER}/") & F.col("file_path").endswith(".md")
+    return is_under(ARTICLE_FOLDER) & F.col("file_path").endswith(".md")
 
 
 def top_folder() -> Column:
@@ -81,8 +95,12 @@ def decode_object(text: ColumnOrName, schema: StructType, camel_case: bool = Fal
 
 
 def decode_objects(text: ColumnOrName, schema: StructType, camel_case: bool = False) -> Column:
-    """A file's list of JSON objects, a lone object counting as a list of one; otherwise null."""
-    return F.when(_is_one_value(text), decode(text, ArrayType(schema), camel_case))
+    """A file's list of JSON objects, a lone object counting as a list of one; otherwise null.
+
+    A `null` in the list is no object and is left out.
+    """
+    readable = column(text).rlike(r"\A\s*[\[{]") & _is_one_value(text)
+    return F.when(readable, F.array_compact(decode(text, ArrayType(schema), camel_case)))
 
 
 def decode(text: ColumnOrName, data_type: DataType, camel_case: bool = False) -> Column:
@@ -95,9 +113,12 @@ def decode(text: ColumnOrName, data_type: DataType, camel_case: bool = False) ->
 
 def _is_one_value(text: ColumnOrName) -> Column:
     # from_json keeps what it read of a cut-off document and ignores anything after a whole one.
-    # A marker placed behind the text is only reached if the text is exactly one JSON value.
-    wrapped = F.concat(F.lit('{"value":'), column(text), F.lit(',"reached":true}'))
-    return F.from_json(wrapped, "reached boolean", _STRICT_JSON)["reached"]
+    # Only exactly one value lets a marker behind it be reached both as a field and inside a list.
+    def is_followed(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(opening), column(text), F.lit(closing + ',"reached":true}'))
+        return F.from_json(wrapped, "reached boolean", _STRICT_JSON)["reached"]
+
+    return is_followed('{"value":', "") & is_followed('{"value":[', "]")
 
 
 def _as_sent(data_type: DataType, camel_case: bool) -> DataType:

@@ -191,4 +191,12 @@ INPUT_TABLES = {
         job_quality_result=struct(score=DOUBLE),
     ),
     "raw_files": struct(file_path=TEXT, modified_at=TIMESTAMP, file_text=TEXT),
+    "model_calls": struct(
+        call_id=LONG,
+        called_at=TIMESTAMP,
+        match_date=DATE,
+        league=TEXT,
+        chunks=ArrayType(TEXT),
+        is_finished=FLAG,
+    ),
 }

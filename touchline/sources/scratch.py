@@ -20,6 +20,21 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/{uuid4().hex}"
 
 
+class ScratchFolder:
+    """A `scratch_path` that is only taken once it is spelled out, so mere reading needs none."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, ""
+
+    @property
+    def in_use(self) -> bool:
+        return bool(self._path)
+
+    def __str__(self) -> str:
+        self._path = self._path or scratch_path(self._spark)
+        return self._path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage by writing them as a Parquet table.
 

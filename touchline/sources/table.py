@@ -1,64 +1,57 @@
-"""Parquet tables whose every change is all-or-nothing.
+"""Plain Parquet tables whose changes happen wholly or not at all.
 
-Each write goes to a new folder and only counts once an empty marker file with its name and row
-count exists:
+A table's folder holds its current files and nothing else, so any Parquet reader sees the right
+rows. A change is written beside it and then moved in by renaming:
 
-    scoreboard/commit=00000001-replace-9f2c41aa-/part-....parquet
-    scoreboard/commit=00000002-upsert-03be77d1-batch_7/part-....parquet
-    scoreboard/_committed/00000001-replace-9f2c41aa-.5000
-    scoreboard/_committed/00000002-upsert-03be77d1-batch_7.12
+    serving/matches/part-....parquet       the table
+    serving/_matches/staged-9f2c/          a change being written
+    serving/_matches/pending.json          there from its commit until it has been moved in
+    serving/_matches/superseded-9f2c/      the files that it took out
 
-A stopped job therefore leaves the table as it was, a job can read the table it is writing, and an
-append or upsert costs only as much as the rows it brings. Nothing is ever overwritten or deleted.
-A table has one writer at a time.
+A job that stops before the commit leaves the table as it was; after it, the next job to open the
+table finishes the move. No file is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.keyed import absent_from, replace_by_key
+from touchline.operators.keyed import absent_from
 from touchline.session import scoped_settings, task_count
 from touchline.sources.filesystem import Location
 
-# A table compacts itself once it has this many changes and they hold as many rows as it had
-# before them. Rewriting therefore never costs more than twice what the changes did.
-COMPACT_AFTER = 16
+_STATE = "_table.json"
 
 # Many small partitions cost time per file, not per byte, so they must not all go to one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    nonce: str
-    label: str
-    rows: int = 0
+class Batch(NamedTuple):
+    """A stream's batch. The `stream` id is that of its checkpoint."""
 
-    @classmethod
-    def of_marker(cls, marker: str) -> "_Commit":
-        name, rows = marker.rsplit(".", 1)
-        return cls(*name.split("-", 3), int(rows))
+    stream: str
+    number: int
 
-    @property
-    def name(self) -> str:
-        return f"{self.number}-{self.kind}-{self.nonce}-{self.label}"
+
+class UnfinishedChange(RuntimeError):
+    """A change is being moved into the table, or the job that moved it has stopped."""
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`. Writes return the number of rows they were given.
 
-    `initial` supplies the rows that the table holds before anything replaces them. A write with a
-    `label` happens at most once, which makes a replayed stream batch harmless. With `gather`, the
-    rows of a partition are shuffled together so that it gets few files; large ones are split.
+    `initial` supplies further rows, read where they lie, until a `replace` or an `upsert` takes
+    them over. A write with a `batch` happens at most once. With `gather`, the rows of a partition
+    are shuffled together so that it gets few files; large ones are split.
     """
 
     spark: SparkSession
@@ -69,114 +62,135 @@ class Table:
     initial: Callable[[], DataFrame] | None = None
 
     def exists(self) -> bool:
-        return self.initial is not None or bool(self._commits())
+        return self.initial is not None or bool(self._state())
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
+        """The current rows. They can feed the next change, but do not outlive it."""
+        state = self._state()
+        if not state:
             if self.initial is None:
                 raise FileNotFoundError(f"No job has written {self.path} yet.")
             return self.initial()
-        rows = self._scan(commits)
-        on_initial = self._rests_on_initial(commits)
-        if on_initial:
-            rows = rows.unionByName(self.initial().withColumn("commit", F.lit("")))
-        later = commits if on_initial else commits[1:]
-        if upserts := [commit for commit in later if commit.kind == "upsert"]:
-            newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = [F.col(f"stored.{key}") == F.col(f"newest.{key}") for key in self.key]
-            outdated = F.col("stored.commit") < F.col("newest.commit")
-            rows = rows.alias("stored").join(newest.alias("newest"), [*same_key, outdated], "anti")
-        return rows.drop("commit")
+        rows = self._scan(self._folder, StructType.fromJson(state["schema"]))
+        return rows.unionByName(self.initial()) if self._rests_on_initial(state) else rows
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys; other columns are read only from the files that hold any."""
+        return self._around(keys)[0].join(keys.select(*self.key), list(self.key), "semi")
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table."""
         return self._write(rows, "replace")
 
-    def append(self, rows: DataFrame, label: str = "") -> int:
-        return self._write(rows, "append", label)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        return self._write(rows, "append", batch)
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Append the rows whose key the table lacks, so that the first write wins."""
         return self.append(absent_from(rows, self.read(), self.key) if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
-        """Let `rows` take the place of earlier rows with their keys, in whatever partition."""
-        return self._write(rows, "upsert", label)
-
-    def merge(self, rows: DataFrame) -> None:
-        """`upsert` that also takes over the initial rows, so the folder holds the whole table."""
-        if self._rests_on_initial(self._live_commits()):
-            self.replace(replace_by_key(self.read(), rows, self.key))
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Let `rows` take the place of those with their keys. Only such rows' files are rewritten."""
+        return self._write(rows, "upsert", batch)
+
+    def finish_change(self) -> None:
+        """Move a committed change in. Every step can be repeated after a stop."""
+        pending = self._side / "pending.json"
+        if not pending.exists():
+            return
+        change, outdated = json.loads(pending.read_text())
+        staged, superseded = (self._side / f"{kind}-{change}" for kind in ("staged", "superseded"))
+        if outdated is None:
+            staged.take_place_of(self._folder, aside=superseded)
         else:
-            self.upsert(rows)
-
-    def compact(self) -> int:
-        """Fold all appends and upserts into one folder, which makes reads cheap again."""
-        return self.replace(self.read())
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return [self._folder(commit) for commit in self._live_commits()]
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and unfinished folders, which may be expired once no running job uses them."""
-        names = Location(self.spark, self.path).child_names()
-        written = {f"{self.path}/{name}" for name in names if name.startswith("commit=")}
-        return sorted(written - set(self.folders()))
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> int:
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+            for name in outdated:
+                (self._folder / name).move_to(superseded / name)
+            for name in staged.file_paths(".parquet"):
+                (staged / name).move_to(self._folder / name)
+            (staged / _STATE).take_place_of(self._folder / _STATE, aside=superseded / _STATE)
+        pending.move_to(superseded / "_change.json")
+
+    @cached_property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
+
+    @cached_property
+    def _side(self) -> Location:
+        parent, _, name = str(self._folder).rpartition("/")
+        return Location(self.spark, f"{parent}/_{name}")
+
+    def _state(self) -> dict:
+        if (self._side / "pending.json").exists():
+            raise UnfinishedChange(f"{self.path} is being changed, or its job must be run again.")
+        state = self._folder / _STATE
+        return json.loads(state.read_text()) if state.exists() else {}
+
+    def _rests_on_initial(self, state: dict) -> bool:
+        return self.initial is not None and not state.get("whole")
+
+    def _write(self, rows: DataFrame, kind: str, batch: Batch | None = None) -> int:
+        state = self._state()
+        if not state and self._folder.child_names():
+            raise FileExistsError(f"{self.path} holds files that are not this table's.")
+        if batch and "batch" in state and self._is_replayed(batch, Batch(*state["batch"])):
+            return 0
+        change, existed = uuid4().hex, self.initial is not None or bool(state)
+        staged = self._side / f"staged-{change}"
+        row_count = self._stage(rows, staged)
+        if not row_count and existed and kind != "replace":
             return 0
-        number = int(commits[-1].number) + 1 if commits else 1
-        commit = _Commit(f"{number:08d}", kind, uuid4().hex[:8], label)
-        folder = Location(self.spark, self._folder(commit))
-        row_count = self._write_files(rows, folder)
-        if row_count or kind == "replace" or not self.exists():
-            (folder / "_schema.json").create(rows.schema.json())
-            Location(self.spark, f"{self.path}/_committed/{commit.name}.{row_count}").create()
-            if len(commits) >= COMPACT_AFTER:
-                self._compact_if_worthwhile()
+
+        outdated = [] if state and kind != "replace" else None
+        if kind == "upsert" and existed:
+            keys = self._scan(staged, rows.schema)
+            neighbours, outdated = self._around(keys)
+            if outdated != []:
+                self._stage(absent_from(neighbours, keys, self.key).select(*rows.columns), staged)
+        state |= {"schema": rows.schema.jsonValue(), "whole": state.get("whole") or kind != "append"}
+        (staged / _STATE).create(json.dumps(state | ({"batch": batch} if batch else {})))
+        (staged / "_change.json").create(json.dumps([change, outdated]))
+        (staged / "_change.json").move_to(self._side / "pending.json")
+        self.finish_change()
         return row_count
 
-    def _write_files(self, rows: DataFrame, folder: Location) -> int:
+    def _is_replayed(self, batch: Batch, last: Batch) -> bool:
+        if batch.stream != last.stream:
+            raise RuntimeError(
+                f"{self.path} was written by stream {last.stream}, not {batch.stream}. "
+                "Restore that stream's checkpoint, or start its tables afresh as well."
+            )
+        return batch.number <= last.number
+
+    def _stage(self, rows: DataFrame, folder: Location) -> int:
         if self.partition_by and self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         writer = counted.write.partitionBy(*self.partition_by).options(**folder.parquet_options())
         with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(str(folder))
+            writer.parquet(str(folder), mode="append")
         return written.get["rows"]
 
-    def _compact_if_worthwhile(self) -> None:
-        base, *changes = self._live_commits()
-        if len(changes) >= COMPACT_AFTER and sum(change.rows for change in changes) >= base.rows:
-            self.compact()
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [self._folder(commit) for commit in commits]
-        declared = json.loads(Location(self.spark, f"{folders[-1]}/_schema.json").read_text())
-        schema = StructType.fromJson(declared).add("commit", "string")
+    def _around(self, keys: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        """All rows of the files that hold any of the keys, and their names; None for all rows."""
+        state, stored = self._state(), self.read()
+        if self._rests_on_initial(state):
+            return stored, None
+        lowest, highest = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        name = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+        holders = (
+            stored.where(F.col(self.key[0]).between(lowest, highest))
+            .select(*self.key, name.alias("file"))
+            .join(keys.select(*self.key), list(self.key), "semi")
+        )
+        names = [unquote(row.file) for row in holders.select("file").distinct().collect()]
+        return self._scan(self._folder, stored.schema, names) if names else stored.limit(0), names
+
+    def _scan(self, folder: Location, schema: StructType, names: Sequence[str] = ("",)) -> DataFrame:
+        base = str(folder)
+        reader = self.spark.read.schema(schema).option("basePath", base)
         # By default Spark lists each partition folder in a task of its own.
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark)}
         with scoped_settings(self.spark, tasks):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            rows = reader.parquet(*(f"{base}/{name}" for name in names))
         return rows.selectExpr(*schema.names)
-
-    def _commits(self) -> list[_Commit]:
-        markers = Location(self.spark, f"{self.path}/_committed").child_names()
-        return [_Commit.of_marker(marker) for marker in markers]
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replaces = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replaces, default=0) :]
-
-    def _rests_on_initial(self, live: Sequence[_Commit]) -> bool:
-        return self.initial is not None and not (live and live[0].kind == "replace")
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/commit={commit.name}"

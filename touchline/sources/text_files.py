@@ -1,46 +1,124 @@
-"""Writing one named text file per row, which none of Spark's own writers can do."""
+"""Reading and writing text files by name on the executors, which Spark's own sources cannot do.
+
+Those overlook empty files and names that begin with `_` or `.`, and choose the names they write.
+"""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import ColumnOrName
+from touchline.session import task_count
 from touchline.sources.filesystem import Location
+from touchline.sources.scratch import materialize
+
+_LISTED = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
+
+
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
+    """`file_path` below `root`, `modified_at` and `size` of all files, or those in some folders.
+
+    Each folder is listed once, by a task of its own, and the list is kept for all later readers.
+    """
+    uri, folders = _arrow_uri(spark, root), list(folders) or [""]
+
+    def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(uri)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            tree = fs.FileSelector(f"{base}/{folders[number]}", allow_not_found=True, recursive=True)
+            files = [info for info in system.get_file_info(tree) if info.is_file]
+            paths = [info.path.removeprefix(base).lstrip("/") for info in files]
+            times, sizes = [info.mtime for info in files], [info.size for info in files]
+            yield pa.record_batch([paths, times, sizes], schema=_LISTED)
+
+    listed = spark.range(len(folders), numPartitions=len(folders)).mapInArrow(
+        listing, "file_path string, modified_at timestamp, size long"
+    )
+    return materialize(listed.repartition(task_count(spark), "file_path"))
+
+
+def with_file_text(listed: DataFrame, root: str) -> DataFrame:
+    """Listed files in the shape of the `raw_files` table.
+
+    `file_text` is an expression over the path. Spark moves filters and semi or anti joins below
+    it, so only the files that pass them are opened, and none if the text is not used.
+    """
+    uri = _arrow_uri(listed.sparkSession, root)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        system, base = fs.FileSystem.from_uri(uri)
+        return pa.array([_read(system, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
+
+    text = F.make_valid_utf8(content("file_path").cast("string"))
+    return listed.select("file_path", "modified_at", text.alias("file_text"))
 
 
 def write_new_files(files: DataFrame, root: str) -> int:
     """Write rows of a `FOLDER/NAME` path and a text under `root`; gives the number of new files.
 
-    The executors write. Existing files are left alone, and a file only gets its name once it is
-    complete, so tasks can be retried. Further slashes in a name are escaped: it comes from data
-    and must not lead out of its folder.
+    Existing files are left alone, and a file only gets its name once it is complete, so tasks can
+    be retried. Names are written as `confined` says.
     """
-    scheme, _, place = str(Location(files.sparkSession, root)).partition(":")
-    # PyArrow takes plain paths for the local disk, and knows S3 under one scheme only.
-    uri = place if scheme == "file" else f"{re.sub('^s3[an]$', 's3', scheme)}:{place}"
+    uri = _arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             paths, texts = (values.to_pylist() for values in batch.columns)
-            created = [_create(system, base, path, text) for path, text in zip(paths, texts)]
+            created = [_create(system, f"{base}/{path}", text) for path, text in zip(paths, texts)]
             yield pa.record_batch({"created": pa.array(created, pa.bool_())})
 
-    return files.mapInArrow(write, "created boolean").agg(F.count_if("created")).first()[0]
+    path, text = files.columns
+    written = files.select(confined(path), text).mapInArrow(write, "created boolean")
+    return written.agg(F.count_if("created")).first()[0]
+
+
+def confined(path: ColumnOrName) -> Column:
+    """Escape all slashes but the first: a name comes from data and must not leave its folder."""
+    name = F.regexp_replace(F.regexp_replace(path, r"\A[^/]*/", ""), "/", "%2F")
+    return F.concat(F.substring_index(path, "/", 1), F.lit("/"), name)
+
+
+def write_document(rows: DataFrame, line: str, order: Sequence[ColumnOrName], path: str) -> None:
+    """Write one text file of the rows' lines in order, setting an earlier file of its name aside.
+
+    One task streams the lines through Spark's sort, which spills, so their number has no limit.
+    """
+    folder, _, name = path.rpartition("/")
+    side, change = Location(rows.sparkSession, f"{folder}/_{name}"), uuid4().hex
+    staged = side / f"staged-{change}"
+    rows.repartition(1).sortWithinPartitions(*order).select(line).write.text(str(staged))
+    [part] = staged.file_paths(".txt")
+    earlier = Location(rows.sparkSession, path)
+    (staged / part).take_place_of(earlier, aside=side / f"superseded-{change}" / name)
+
+
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    scheme, _, place = str(Location(spark, root)).partition(":")
+    # PyArrow takes plain paths for the local disk, and knows S3 under one scheme only.
+    return place if scheme == "file" else f"{re.sub('^s3[an]$', 's3', scheme)}:{place}"
+
+
+def _read(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
 
 
-def _create(system: fs.FileSystem, base: str, path: str, text: str) -> bool:
-    folder, _, name = path.partition("/")
-    target = f"{base}/{folder}/{name.replace('/', '%2F')}"
-    if system.get_file_info(target).type != fs.FileType.NotFound:
+def _create(system: fs.FileSystem, path: str, text: str) -> bool:
+    if system.get_file_info(path).type != fs.FileType.NotFound:
         return False
-    system.create_dir(f"{base}/{folder}")
-    unfinished = f"{base}/{folder}/.{uuid4().hex}.tmp"
+    folder, _, _ = path.rpartition("/")
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid4().hex}.tmp"
     with system.open_output_stream(unfinished) as stream:
         stream.write(text.encode())
-    system.move(unfinished, target)
+    system.move(unfinished, path)
     return True

@@ -96,7 +96,7 @@ def ingest_standings(workspace: Workspace) -> JobResult:
     store = workspace.table(STANDINGS_STORE)
     dates = pending_dates(read_matches(workspace), store.read(), workspace.today)
     answers, outcomes = materialize_measured(
-        judge_answers(workspace.input("raw_files"), dates),
+        judge_answers(workspace.landed(STANDINGS_FOLDER), dates),
         **count_each("outcome", ["saved", "invalid", "unreadable"]),
     )
     saved = F.col("outcome") == "saved"

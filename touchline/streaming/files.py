@@ -4,9 +4,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from touchline.operators.keyed import absent_from
 from touchline.raw.convert import decode_files, file_counts, raw_table
 from touchline.raw.formats import FORMATS, JSON_FOLDERS
-from touchline.sources.landing import is_json_in, top_folder
+from touchline.sources.landing import is_json_in, top_folder, unstreamed_files
+from touchline.sources.scratch import cached
+from touchline.sources.table import Batch, Table
 from touchline.streaming.runner import Flow, Pace, run_flows
 from touchline.workspace import JobResult, Workspace, job
 
@@ -16,14 +19,22 @@ def convert_arriving_files(workspace: Workspace, pace: Pace = Pace()) -> JobResu
     """Convert each arriving file once into its kind's table under `live/raw`; gives folder totals.
 
     Unlike the batch conversion this needs no look at what is already there: the stream's checkpoint
-    remembers which files it has seen.
+    remembers which files it has seen. Only the few files that Spark does not stream from a folder
+    are looked up by name and added to each batch.
     """
     tables = {kind: workspace.table(raw_table(kind, "live/raw")) for kind in FORMATS}
 
-    def convert(files: DataFrame, label: str) -> int:
-        return sum(table.append(decode_files(files, kind), label) for kind, table in tables.items())
+    def with_unstreamed(files: DataFrame) -> DataFrame:
+        extra = unstreamed_files(files.sparkSession, workspace.landing, JSON_FOLDERS)
+        for table in filter(Table.exists, tables.values()):
+            extra = absent_from(extra, table.read(), ["file_path"])
+        return files.union(extra)
 
-    arriving = workspace.input_stream("raw_files", pace.files_per_batch)
+    def convert(rows: DataFrame, batch: Batch | None) -> int:
+        with cached(with_unstreamed(rows) if workspace.landing else rows) as files:
+            return sum(tables[kind].append(decode_files(files, kind), batch) for kind in FORMATS)
+
+    arriving = workspace.landed_stream(*JSON_FOLDERS, files_per_batch=pace.files_per_batch)
     flow = Flow("files", arriving.where(is_json_in(*JSON_FOLDERS)), convert, "append")
     counts = run_flows(workspace, pace, flow)
     counted = ("file_path", "outcome", "item_index")

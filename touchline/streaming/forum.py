@@ -8,6 +8,7 @@ from touchline.functions.columns import fields, or_empty
 from touchline.functions.times import from_epoch
 from touchline.operators.keyed import first_copies
 from touchline.sources.scratch import cached
+from touchline.sources.table import Batch
 from touchline.streaming.runner import Flow, Pace, run_flows
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -45,11 +46,11 @@ def update_thread_documents(workspace: Workspace, pace: Pace = Pace()) -> JobRes
     comments = _new_comments(workspace, pace, *COMMENT_FIELDS)
     table = workspace.table(THREAD_DOCUMENTS)
 
-    def merge(batch: DataFrame, label: str) -> int:
-        with cached(batch) as arrived:
+    def merge(rows: DataFrame, batch: Batch | None) -> int:
+        with cached(rows) as arrived:
             touched = arrived.select("thread_id").distinct()
-            earlier = table.read().join(touched, "thread_id", "semi") if table.exists() else None
-            return table.upsert(_merged_documents(arrived, earlier), label)
+            earlier = table.lookup(touched) if table.exists() else None
+            return table.upsert(_merged_documents(arrived, earlier), batch)
 
     arrivals = headers.unionByName(comments, allowMissingColumns=True)
     counts = run_flows(workspace, pace, Flow("thread_documents", arrivals, merge))

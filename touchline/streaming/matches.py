@@ -13,6 +13,7 @@ from touchline.operators.keyed import earliest_per_key, latest_per_key
 from touchline.operators.validation import check, satisfies
 from touchline.sources.schemas import FETCH_ORDER
 from touchline.sources.scratch import cached
+from touchline.sources.table import Batch
 from touchline.streaming.runner import Flow, Pace, run_flows
 from touchline.weather.readings import HEADLINE_MEASURES, playing_means, with_kickoff
 from touchline.workspace import JobResult, TableSpec, Workspace, job
@@ -78,15 +79,15 @@ def update_league_points(workspace: Workspace, pace: Pace = Pace()) -> JobResult
     def new_totals(changed: DataFrame) -> DataFrame:
         terms = _contributions(changed, 1)
         if games.exists():
-            terms = terms.union(_contributions(games.read().join(changed, "match_id", "semi"), -1))
-            terms = terms.union(points.read().join(terms, list(points.key), "semi"))
+            terms = terms.union(_contributions(games.lookup(changed), -1))
+            terms = terms.union(points.lookup(terms))
         return terms.groupBy(*points.key).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
-    def apply(batch: DataFrame, label: str) -> int:
-        with cached(batch) as changed:
+    def apply(rows: DataFrame, batch: Batch | None) -> int:
+        with cached(rows) as changed:
             # Points go first: replayed after a stop, they must still see the games as they were.
-            points.upsert(new_totals(changed), label)
-            return games.upsert(changed, label)
+            points.upsert(new_totals(changed), batch)
+            return games.upsert(changed, batch)
 
     feed = workspace.input_stream("match_feed", pace.files_per_batch)
     final = feed.where(F.col("status").isin(*FINAL_STATUSES) & satisfies(MATCH_RULES))
@@ -110,9 +111,9 @@ def attach_weather(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
     )
     table = workspace.table(LIVE_WEATHER)
 
-    def append(batch: DataFrame, label: str) -> int:
-        means = playing_means(batch, HEADLINE_MEASURES)
-        return table.append(means.withColumn("match_date", utc_day("kickoff")), label)
+    def append(rows: DataFrame, batch: Batch | None) -> int:
+        means = playing_means(rows, HEADLINE_MEASURES)
+        return table.append(means.withColumn("match_date", utc_day("kickoff")), batch)
 
     counts = run_flows(workspace, pace, Flow("weather", paired, append, "append"))
     return JobResult(table.read(), counts)

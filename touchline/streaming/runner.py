@@ -1,5 +1,6 @@
 """Running streams into tables, exactly once."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_partitions
+from touchline.sources.filesystem import Location
+from touchline.sources.table import Batch
 from touchline.workspace import Workspace
 
 logger = logging.getLogger("touchline")
@@ -34,13 +37,13 @@ class Pace:
 class Flow:
     """A stream and what to do with each batch of it. `name` identifies its checkpoint.
 
-    `write` gets the batch and a label, and gives the number of rows written. The label is the same
-    when a batch is replayed after a stop; passing it on to a `Table` makes the write happen once.
+    `write` gets the rows and their `Batch`, and gives the number of rows written. Passing the batch
+    on to a `Table` makes the write happen once, even if it is replayed after a stop.
     """
 
     name: str
     rows: DataFrame
-    write: Callable[[DataFrame, str], int]
+    write: Callable[[DataFrame, Batch | None], int]
     output_mode: str = "update"
 
 
@@ -61,14 +64,17 @@ def run_flows(workspace: Workspace, pace: Pace, *flows: Flow) -> dict[str, int]:
     for flow in flows:
         if not handled[flow.name]:
             # Before the first file arrives there is no batch, yet readers expect the tables.
-            flow.write(spark.createDataFrame([], flow.rows.schema), "")
+            flow.write(spark.createDataFrame([], flow.rows.schema), None)
     return handled
 
 
 def _start(workspace: Workspace, pace: Pace, flow: Flow, handled: dict[str, int]) -> StreamingQuery:
+    checkpoint = workspace.path(f"checkpoints/{flow.name}")
+
     def handle(batch: DataFrame, number: int) -> None:
+        stream = json.loads(Location(workspace.spark, f"{checkpoint}/metadata").read_text())["id"]
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            rows = flow.write(batch, f"{flow.name}_{number}")
+            rows = flow.write(batch, Batch(stream, number))
         if not rows:
             # A replayed batch is not written again, but the state only advances if it is read.
             batch.write.format("noop").mode("append").save()
@@ -78,7 +84,7 @@ def _start(workspace: Workspace, pace: Pace, flow: Flow, handled: dict[str, int]
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         flow.rows.writeStream.outputMode(flow.output_mode)
-        .option("checkpointLocation", workspace.path(f"checkpoints/{flow.name}"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

@@ -47,8 +47,10 @@ def worklist(matches: DataFrame, teams: DataFrame, stored: DataFrame, now: datet
 
 def choose_answers(work: DataFrame, files: DataFrame) -> DataFrame:
     """For each listed match: the service used (`origin`), its document and the `outcome`."""
+    wanted = work.select(F.col("match_id").cast("string").alias("file_key"))
     for origin, folder in (("archive", ARCHIVE_FOLDER), ("forecast", FORECAST_FOLDER)):
         answers = json_files(files, folder).select("file_key", F.col("file_text").alias(origin))
+        answers = answers.join(wanted, "file_key", "semi")
         same_match = F.col("match_id").cast("string") == F.col("file_key")
         work = work.join(answers, same_match, "left").drop("file_key")
 
@@ -82,7 +84,7 @@ def ingest_weather(workspace: Workspace) -> JobResult:
     store = workspace.table(WEATHER_STORE)
     work = worklist(read_matches(workspace), workspace.read(TEAMS), store.read(), workspace.now)
     answers, outcomes = materialize_measured(
-        choose_answers(materialize(work), workspace.input("raw_files")),
+        choose_answers(materialize(work), workspace.landed(ARCHIVE_FOLDER, FORECAST_FOLDER)),
         **count_each("outcome", ["saved", "invalid", "no_data", "no_point"]),
     )
     saved = F.col("outcome") == "saved"

@@ -9,9 +9,9 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.filesystem import Location
-from touchline.sources.landing import read_folder
+from touchline.sources.landing import is_under, read_folder, stream_folders
 from touchline.sources.schemas import INPUT_TABLES
-from touchline.sources.scratch import scratch_path
+from touchline.sources.scratch import ScratchFolder
 from touchline.sources.table import Table
 
 logger = logging.getLogger("touchline")
@@ -44,7 +44,7 @@ class Workspace:
 
     spark: SparkSession
     inputs: str
-    warehouse: str
+    warehouse: str | ScratchFolder
     now: datetime
     landing: str | None = None
 
@@ -55,38 +55,59 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> "Workspace":
         """An empty warehouse that lasts as long as the application, at `SNAPSHOT_TIME`."""
-        return cls(spark, str(inputs), scratch_path(spark), SNAPSHOT_TIME)
+        return cls(spark, str(inputs), ScratchFolder(spark), SNAPSHOT_TIME)
 
     @property
     def today(self) -> date:
         return self.now.astimezone(UTC).date()
 
     def path(self, name: str) -> str:
-        return f"{self.warehouse.rstrip('/')}/{name}"
+        return f"{str(self.warehouse).rstrip('/')}/{name}"
 
     def input(self, name: str) -> DataFrame:
-        if name == "raw_files" and self.landing:
-            return read_folder(self.spark, self.landing)
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.inputs}/{name}.parquet")
 
+    def landed(self, *folders: str) -> DataFrame:
+        """The landed files in these top folders, or all, in the shape of the `raw_files` table."""
+        if self.landing:
+            return read_folder(self.spark, self.landing, folders)
+        files = self.input("raw_files")
+        return files.where(is_under(*folders)) if folders else files
+
     def input_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of the files that arrive in it."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        if name == "raw_files" and self.landing:
-            return read_folder(self.spark, self.landing, options)
         path = f"{self.inputs}/{name}.parquet"
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the path of a single file.
             path = f"{self.inputs}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(path)
+        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        return reader.options(**_batch_limit(files_per_batch)).parquet(path)
+
+    def landed_stream(self, *folders: str, files_per_batch: int | None = None) -> DataFrame:
+        """`landed` as a stream."""
+        if self.landing:
+            return stream_folders(self.spark, self.landing, folders, **_batch_limit(files_per_batch))
+        return self.input_stream("raw_files", files_per_batch).where(is_under(*folders))
 
     def table(self, spec: TableSpec) -> Table:
+        """Open a table for writing, which finishes a change that a stopped job had committed."""
+        table = self._table(spec)
+        table.finish_change()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        if isinstance(self.warehouse, ScratchFolder) and not self.warehouse.in_use and spec.initial:
+            return spec.initial(self)
+        return self._table(spec).read()
+
+    def _table(self, spec: TableSpec) -> Table:
         initial = (lambda: spec.initial(self)) if spec.initial else None
         path = self.path(spec.name)
         return Table(self.spark, path, spec.key, spec.partition_by, spec.gather, initial)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
 @dataclass(frozen=True)
