@@ -9,7 +9,7 @@ from touchline.functions.times import from_epoch, utc_day
 from touchline.matches.processed import read_matches
 from touchline.operators.keyed import absent_from, latest_per_key, top_per_key
 from touchline.operators.validation import Rules, check, missing
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 # The forum's flairs for the thread during a match and the one after it.
@@ -45,12 +45,13 @@ def current_threads(fetches: DataFrame) -> DataFrame:
 
 
 def top_comments(comments: DataFrame, count: int = TOP_COMMENTS) -> DataFrame:
-    """Each thread's best-scored comments, with their `comment_rank`. Repeated rows count once."""
-    unique = comments.select("thread_id", "comment_id", *COMMENT_FIELDS).distinct()
+    """Each thread's best-scored comments, with their `comment_rank`. Repeated rows count once.
+
+    Copies share a rank, so they can be dropped after the limit, without a shuffle of their own.
+    """
     best_first = [F.desc_nulls_last("score"), "comment_id"]
-    return top_per_key(unique, ["thread_id"], best_first, count, "comment_rank").select(
-        "thread_id", "comment_rank", "comment_id", *COMMENT_FIELDS
-    )
+    best = top_per_key(comments, ["thread_id"], best_first, count, "comment_rank")
+    return best.select("thread_id", "comment_rank", "comment_id", *COMMENT_FIELDS).distinct()
 
 
 def comment_lists(comments: DataFrame) -> DataFrame:
@@ -102,10 +103,11 @@ def ingest_threads(workspace: Workspace) -> JobResult:
     dates = read_matches(workspace).select(F.col("match_date").alias("thread_date")).distinct()
     if table.exists():
         dates = absent_from(dates, table.read().select("thread_date").distinct(), ["thread_date"])
-    threads = threads_on_dates(current_threads(workspace.input("forum_threads")), dates)
+    current = current_threads(workspace.input("forum_threads"))
+    threads = materialize(threads_on_dates(current, dates))
+    comments = workspace.input("forum_comments").join(threads, "thread_id", "semi")
     checked, counts = materialize_measured(
-        checked_threads(threads, workspace.input("forum_comments")),
-        invalid=F.count_if(~F.col("is_valid")),
+        checked_threads(threads, comments), invalid=F.count_if(~F.col("is_valid"))
     )
     valid = checked.where("is_valid").drop("is_valid", "errors")
     return JobResult(day_overviews(valid), {**counts, "written": table.append(valid)})

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sieve has at most this many 64-bit words, whatever the number of keys: 33 million bits.
+SIEVE_WORDS = 1 << 19
+
 _MOST_PARTITIONS = 2**31 - 1
 
 
@@ -20,6 +23,19 @@ def lookup_join(
     return rows.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
 
 
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose integer `key` may be in `keys` and those where it surely is not.
+
+    Only the first part then needs a shuffle to meet the keys. The test is a broadcast bitmap of
+    fixed size, so the more keys there are, the more other rows pass with them.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(bigint({key})), 6), {SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(bigint({key})) & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    passes = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(bitmap, passes, "semi"), rows.join(bitmap, passes, "anti")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
+from touchline.operators.joins import sieve
 
 
 def latest_per_key(
@@ -31,13 +32,13 @@ def earliest_per_key(
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:
-    """Each key's first `count` rows in `order`, numbered from 1 in the column `rank`.
+    """Each key's first `count` rows in `order`, numbered from 1 in `rank`; equal ones share it.
 
     Spark applies a limit of up to 1,000 before the shuffle as well (WindowGroupLimit), so a hot key
     sends only `count` rows from each input task.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
+    return rows.withColumn(rank, F.dense_rank().over(window)).where(F.col(rank) <= count)
 
 
 def rank_descending(
@@ -73,6 +74,15 @@ def replace_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return absent_from(existing, incoming, keys).unionByName(incoming)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows with an equal integer `key` are copies.
+
+    The repeated keys are found on that column alone, and most other rows skip the shuffle.
+    """
+    suspects, others = sieve(rows, rows.groupBy(key).count().where("count > 1"), key)
+    return others.union(suspects.distinct())
+
+
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once, where rows with an equal `key` are copies.
 
