@@ -16,6 +16,7 @@ from tests.llm.corpora import (
 from tests.support.datasets import tuples_of
 from touchline.llm import corpus
 from touchline.llm.words import ALPHANUMERIC, NON_SPACE, split_words
+from touchline.operators import joins
 
 TEXTS = st.lists(st.none() | st.text("aAb \n\x0b\x1c\x00.é ", max_size=40), max_size=6)
 
@@ -51,9 +52,9 @@ def test_each_id_counts_once(documents):
 
 
 def test_a_crowded_sieve_still_removes_the_right_rows(spark, documents, monkeypatch):
-    monkeypatch.setattr(corpus, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
     table, unwanted = documents(numbered(*["text"] * 300)), spark.range(0, 100, 2).toDF("doc_id")
-    assert corpus.sieve(table, unwanted)[0].count() > 100
+    assert joins.sieve(table, unwanted, "doc_id")[0].count() > 100
     kept = corpus.without(table, unwanted)
     assert kept.columns == table.columns
     assert tuples_of(kept, "doc_id") == [(n,) for n in range(300) if n % 2 or n >= 100]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of, runs
+from touchline.operators.joins import sieve
 from touchline.sources.scratch import materialize
 
 # Text per call of a NumPy kernel: little enough for its arrays to stay in the processor's cache.
@@ -19,9 +20,6 @@ BLOCK_BYTES = 1 << 20
 # Stored input per task of a step that holds its whole partition in memory.
 PARTITION_BYTES = 8 << 20
 
-# The sieve has this many 64-bit words at most, whatever the number of ids: 4 MiB.
-SIEVE_WORDS = 1 << 19
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -129,26 +127,13 @@ def sum_over_tasks(
     return total
 
 
-def sieve(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose `doc_id` may be in `ids` and those where it surely is not.
-
-    Only the first part then needs a shuffle to meet `ids`. The test is a bitmap of fixed size, so
-    the more ids there are, the more other rows pass with them.
-    """
-    word = F.expr(f"pmod(shiftright(xxhash64(bigint(doc_id)), 6), {SIEVE_WORDS})")
-    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(doc_id)) & 63))")
-    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    passes = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
-    return rows.join(bitmap, passes, "semi"), rows.join(bitmap, passes, "anti")
-
-
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each row of `wanted` the text of its `doc_id`."""
-    return sieve(texts, wanted)[0].join(wanted, "doc_id")
+    return sieve(texts, wanted, "doc_id")[0].join(wanted, "doc_id")
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The `unique_documents`, with all their columns, whose `doc_id` is not in `unwanted`."""
     ids = materialize(unwanted.select("doc_id"))
-    suspects, others = sieve(unique_documents(documents), ids)
+    suspects, others = sieve(unique_documents(documents), ids, "doc_id")
     return others.union(suspects.join(ids, suspects["doc_id"] == ids["doc_id"], "anti"))

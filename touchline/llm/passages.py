@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm import arrays
 from touchline.llm.arrays import Columns
-from touchline.llm.corpus import Corpus, blocks, map_blocks, sieve
+from touchline.llm.corpus import Corpus, blocks, map_blocks
 from touchline.llm.exchange import repeated_keys
 from touchline.llm.spans import cut_spans, merge_spans
 from touchline.llm.words import NON_SPACE, rolling_hashes, split_words
+from touchline.operators.joins import sieve
 from touchline.sources.scratch import materialize
 
 # A window's passages start in the `width` positions from `lead` before its minimal shingle on.
@@ -75,7 +76,7 @@ def similar_passages(documents: DataFrame, search: PassageSearch = PassageSearch
     candidates = materialize(repeated_keys(corpus, extract, _STARTS, vote, _CANDIDATES))
     pairs = candidates
     for side in ("source_", ""):
-        needed, _ = sieve(corpus.texts, candidates.select(F.col(f"{side}doc_id").alias("doc_id")))
+        needed, _ = sieve(corpus.texts, candidates.selectExpr(f"{side}doc_id AS doc_id"), "doc_id")
         coded = map_blocks(needed, _word_codes, "doc_id long, codes binary")
         first, length = _CODE_BYTES * F.col(f"{side}start") + 1, _CODE_BYTES * F.col("length")
         pairs = (

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import raw_bytes
-from touchline.llm.corpus import sieve, unique_documents
+from touchline.llm.corpus import unique_documents
 from touchline.llm.words import NON_SPACE, split_words
+from touchline.operators.joins import sieve
 from touchline.sources.scratch import materialize
 
 
@@ -39,7 +40,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """
     bounds = F.sort_array(F.collect_set(F.array("start_word", "end_word"))).alias("cuts")
     cuts = materialize(spans.groupBy("doc_id").agg(bounds))
-    suspects, others = sieve(unique_documents(documents), cuts)
+    suspects, others = sieve(unique_documents(documents), cuts, "doc_id")
     shortened = F.arrow_udf(_cut_texts, "string").asNondeterministic()
     changed = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in documents.columns:
