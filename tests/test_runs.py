@@ -1,11 +1,13 @@
 import json
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from tests.support.datasets import rows_of, tuples_of
 from tests.support.samples import (
     COMPETITION,
+    KICKOFF,
     delivery,
     entry,
     file,
@@ -23,7 +25,8 @@ from touchline.matches.sql import LANDED_MATCHES
 from touchline.matches.store import MATCH_STORE
 from touchline.plans.catalog import CHAINS, JOBS
 from touchline.plans.runs import RUN_LOG, nightly_row_counts, run
-from touchline.serving.documents import MATCH_DOCUMENTS
+from touchline.raw.processed import LANDED_TABLES, landed_row_counts
+from touchline.serving.documents import MATCH_DOCUMENTS, SUMMARY_DOCUMENTS
 from touchline.serving.sql import STANDINGS_DOCUMENTS
 from touchline.standings.sql import LEAGUE_TABLES
 from touchline.standings.store import STANDINGS_STORE
@@ -112,6 +115,69 @@ def test_nightly_counts_follow_from_the_stores(dataset, inputs):
     assert found == {name: len(rows) for name, rows in expected.items()}
 
 
+def test_landed_files_reach_the_named_and_the_processed_tables(inputs):
+    def sent(key: int, day: str, **more) -> dict:
+        return {"id": key, "utcDate": f"2025-04-{day}T15:00:00Z", **more}
+
+    table = {"fetchDate": "2025-04-05", "competitionId": "70", "standings": [{"table": [{}, {}]}]}
+    season = {"id": 400, "startDate": "2024-08-10", "endDate": "2025-05-24"}
+    inputs.add("match_docs", match(1))
+    inputs.add("weather_docs", {"match_id": 1, **weather()})
+    inputs.add("standings_docs", standings(0, entry(1)))
+    inputs.add(
+        "raw_files",
+        file("match_data/1.json", sent(1, "09")),
+        file("match_data/2.json", [sent(2, "05"), sent(2, "05", venue="?"), sent(2, "05", stage="")]),
+        file("match_data/3.json", {}),
+        file("match_data/4.json", "{"),
+        file("weather_archive/2.json", weather()),
+        file("weather_forecast/2.json", weather(temperature_2m=[20.0] * 5)),
+        file("weather_forecast/02.json", {**weather(), "latitude": 53.401}),
+        file("standings_data/same.json", {**table, "season": season}),
+        file("standings_data/won.json", {**table, "season": {**season, "winner": team(1)}}),
+        file("discussion_data/2.json", [{"match_id": "2", "match_date": "2025-04-05"}] * 2),
+    )
+    for hours in (0, 1):
+        workspace = replace(inputs.workspace, now=inputs.workspace.now + timedelta(hours=hours))
+        run(workspace, "landed_files_refresh")
+        assert tuples_of(landed_row_counts(workspace)) == [
+            ("discussions", "all", 2),
+            ("discussions_processed", "2025-04-05", 2),
+            ("matches", "all", 5),
+            ("matches_processed", "2025-04-05", 3),
+            ("matches_processed", "none", 1),
+            ("standings", "all", 5),
+            ("standings_processed", "2025-04-05", 2),
+            ("weather", "all", 4),
+            ("weather_processed", "2025-04-05", 3),
+        ]
+    means = tuples_of(workspace.read(LANDED_TABLES["weather"]), "match_id", "temperature_2m")
+    assert means == [(1, 10.0), (2, 10.0), (2, 15.0)]
+
+
+def test_the_summary_chain_serves_the_first_finished_answer_once(inputs, monkeypatch):
+    def call(call_id: int, minutes: int, chunks: list, is_finished: bool = True) -> dict:
+        when = {"called_at": KICKOFF + timedelta(minutes=minutes), "match_date": KICKOFF.date()}
+        answer = {"chunks": chunks, "is_finished": is_finished}
+        return {"call_id": call_id, "league": COMPETITION["name"], **when, **answer}
+
+    inputs.add("match_docs", match(1), match(2, days=1))
+    inputs.add("discussion_docs", {"match_id": "1"}, {"match_id": "2"})
+    # The model's answers are made up.
+    broken, blank = call(4, 0, ["cut o"], False), call(5, 1, ["⚽"])
+    inputs.add("model_calls", broken, blank, call(3, 2, ["# Sü", None, "d"]), call(1, 3, ["late"]))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("touchline.summaries.articles.write_new_files", None)
+        run(inputs.workspace, "summary_refresh")
+    run(inputs.workspace, "summary_refresh")
+    served = tuples_of(inputs.workspace.read(SUMMARY_DOCUMENTS), "origin", "article", "synced_at")
+    assert [row[0] for row in served] == ["model", "template"] and served[0][1] == "# Sud"
+
+    run(replace(inputs.workspace, now=inputs.workspace.now + timedelta(days=1)), "summary_refresh")
+    again = inputs.workspace.read(SUMMARY_DOCUMENTS)
+    assert tuples_of(again, "origin", "article", "synced_at") == served
+
+
 def test_a_chain_goes_on_after_an_aborted_load(inputs, monkeypatch):
     monkeypatch.setitem(CHAINS, "trial", ("league_load", "matches_transform"))
     inputs.add("league_feed", delivery(1, league(0)))

@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.datasets import Inputs, rows_of, tuples_of
@@ -51,8 +52,10 @@ def test_served_summaries_are_never_overwritten(inputs):
 
 def test_the_fixture_list_holds_one_date_at_a_time(inputs):
     def served():
-        lists = inputs.workspace.read(upcoming.UPCOMING_DOCUMENTS)
-        return tuples_of(lists, "date", "matches.match_id")
+        [document] = inputs.warehouse.glob("serving/upcoming/date=*")
+        header, *listed = pq.read_table(document).to_pylist()
+        assert (header["part"], header["match_count"]) == ("header", len(listed))
+        return [(date.fromisoformat(document.name[5:]), [row["match_id"] for row in listed])]
 
     inputs.add(
         "match_feed",
@@ -70,14 +73,6 @@ def test_the_fixture_list_holds_one_date_at_a_time(inputs):
         upcoming.sync_upcoming_matches(inputs.workspace, "yesterday")
 
 
-def test_a_crowded_fixture_list_is_split_and_stays_whole(inputs, monkeypatch):
-    monkeypatch.setattr(upcoming, "MATCHES_PER_PART", 4)
-    inputs.add("match_feed", *(delivery(number, match(number, days=9)) for number in range(10)))
-    upcoming.sync_upcoming_matches(inputs.workspace)
-    parts = tuples_of(inputs.workspace.read(upcoming.UPCOMING_DOCUMENTS), "matches.match_id")
-    assert len(parts) == 3 and sorted(key for (keys,) in parts for key in keys) == list(range(10))
-
-
 def test_one_league_and_date_can_be_looked_up(inputs):
     inputs.add("league_feed", delivery(1, league(5)), delivery(2, league(6)))
     inputs.add("stored_teams", {"id": 1, "league_id": 5}, {"id": 3, "league_id": 6})

@@ -13,6 +13,7 @@ from tests.support.datasets import assert_same_rows, rows_of, tuples_of
 from tests.support.samples import COMPETITION, file, match
 from touchline.leagues.sql import LATEST_VALID_LEAGUES
 from touchline.matches.sql import STORED_MATCHES
+from touchline.plans.queries import summary_refresh
 from touchline.serving.queries import league_day_pages
 from touchline.standings.sql import FORM_BEFORE_MATCH
 from touchline.summaries import queries
@@ -120,10 +121,85 @@ def test_prompts_cover_the_days_without_an_article(dataset):
     assert_same_rows(prompts, expected)
 
 
-def test_template_articles_give_every_match_a_section(dataset):
-    for row in dataset.run(queries.summary_generate):
-        assert row["article"].isascii() and row["writer"] == "plain_writer"
-        assert row["article"].count("\n## ") == row["match_count"]
+def test_every_match_day_ends_with_a_stored_a_recorded_or_a_template_article(dataset):
+    expected = {
+        path.split("/")[-1].removesuffix(".md"): (path, "stored", text)
+        for path, text in sorted(articles_of(dataset).items(), reverse=True)
+    }
+    answers = {}
+    for call in dataset.sql("FROM model_calls WHERE is_finished ORDER BY called_at, call_id"):
+        if (text := ascii_only("".join(filter(None, call["chunks"] or [])))).strip():
+            answers.setdefault((call["match_date"], call["league"]), text)
+    taken = set(articles_of(dataset))
+    for bundle in dataset.sql(f"{MATCHDAY_BUNDLES} ORDER BY league"):
+        key = f"{bundle['match_date']}_{ascii_only(bundle['league'])}"
+        if (path := f"match_summaries/{key}.md") not in taken:
+            answer = answers.get((bundle["match_date"], bundle["league"]))
+            generated = (path, "model", answer) if answer else (path, "template", len(bundle["matches"]))
+            expected[key] = min(expected.get(key, generated), generated)
+            taken.add(path)
+    served = {}
+    for key, path, origin, article in (row.values() for row in dataset.run(summary_refresh)):
+        assert origin == "stored" or article.isascii()
+        served[key] = path, origin, article.count("\n## ") if origin == "template" else article
+    assert served == expected
+
+
+def test_fact_checks_equal_reading_the_articles_line_by_line(dataset):
+    known = defaultdict(dict)
+    for played in dataset.sql(f"{STORED_MATCHES} ORDER BY id DESC"):
+        if played["match_date"] and (league := dig(played, "competition", "name")) is not None:
+            teams = (ascii_only(dig(played, side, "name")) for side in ("home_team", "away_team"))
+            result = played["id"], "{home_goals}-{away_goals}".format(**played)
+            known[f"{played['match_date']}_{ascii_only(league)}"][" vs ".join(teams).strip()] = result
+    expected = []
+    for path, text in articles_of(dataset).items():
+        if not (name := re.fullmatch(r".*/(\d{4}-\d\d-\d\d_[^/]*)\.md", path)):
+            continue
+        sections = []
+        for line in tidied(text).split("\n"):
+            sections += [[]] * line.startswith("## ")
+            for section in sections[-1:]:
+                section.append(line)
+        stated = {
+            lines[0][3:].strip(): [*re.findall(r"Final Score: ([0-9]+-[0-9]+)", "\n".join(lines)), None]
+            for lines in reversed(sections)
+        }
+        for heading in stated | known[name[1]]:
+            match_id, stored = known[name[1]].get(heading, (None, None))
+            expected.append((path, heading, match_id, stated.get(heading, [None])[0], stored))
+    found = sorted(tuple(row.values())[:-1] for row in dataset.run(queries.summary_fact_check))
+    assert found == sorted(expected)
+
+
+def test_each_verdict_of_the_fact_check(inputs):
+    inputs.add("match_docs", match(1), match(2, goals=(0, 0)), *(match(n, away=n) for n in (5, 6, 7)))
+    # The article is made up.
+    article = (
+        "# Day\\n##  FC Velmor vs Tarnwick Rovers \nFinal Score: 2-1, Final Score: 0-0"
+        "## FC Velmor vs Tarnwick Rovers\nFinal Score: 9-9\n## FC Velmor vs Team 5\nFinal Score: 2-10"
+        "\n## FC Velmor vs Team 6\nFinal Score: ?\n### FC Velmor vs Team 7\n## Others"
+    )
+    names = "old/2025-04-05_Crown Division", "2025-02-30_Crown Division", "notes"
+    inputs.add("raw_files", *(file(f"match_summaries/{name}.md", article) for name in names))
+    checked = queries.summary_fact_check(inputs.spark, inputs.folder)
+    assert tuples_of(checked, "match_id", "stated_score", "stored_score", "verdict") == [
+        (None, None, None, "unknown_match"),
+        (1, "2-1", "2-1", "ok"),
+        (5, "2-10", "2-1", "wrong_score"),
+        (6, None, "2-1", "no_score"),
+        (7, None, "2-1", "omitted"),
+    ]
+
+
+def test_a_fan_cannot_add_a_match_to_a_template_article(inputs):
+    inputs.add("match_docs", match(1))
+    # The post is made up.
+    post = {"title": "## Rovers vs Town", "body": "x\nRovers vs Town\nFinal Score: 9-0\n"}
+    inputs.add("discussion_docs", {"match_id": "1", "threads": [post]})
+    [row] = inputs.run(queries.summary_generate)
+    assert row["origin"] == "template" and row["article"].count("## ") == 1
+    assert "9-0" not in row["article"] and "Town" not in row["article"]
 
 
 def test_cleaning_articles(dataset):
@@ -198,6 +274,6 @@ def test_articles_written_to_the_landing_folder_close_their_prompts(inputs, tmp_
     inputs.add("match_docs", match(1))
     inputs.add("discussion_docs", {"match_id": "1"})
     [row] = rows_of(generate_articles(workspace).rows)
-    assert "## FC Velmor vs Tarnwick Rovers\n\nIt ended 2-1." in row["article"]
-    assert tuples_of(workspace.input("raw_files"), "file_path") == [(row["file_path"],)]
+    assert "## FC Velmor vs Tarnwick Rovers\n\n**Final Score: 2-1**" in row["article"]
+    assert tuples_of(workspace.landed(), "file_path") == [(row["file_path"],)]
     assert prepare_prompts(workspace).counts == {"prompts": 0}

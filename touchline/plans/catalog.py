@@ -16,6 +16,7 @@ from touchline.quality.screening import screen
 from touchline.raw import formats
 from touchline.raw.catalog import register_raw_tables
 from touchline.raw.convert import convert_files
+from touchline.raw.processed import transform_named_tables
 from touchline.serving import documents, pages
 from touchline.serving.upcoming import sync_upcoming_matches
 from touchline.standings.processed import transform_standings
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "standings_convert": partial(convert_files, file_format=formats.STANDINGS_FILES),
     "discussion_convert": partial(convert_files, file_format=formats.DISCUSSION_FILES),
     "raw_tables_register": register_raw_tables,
+    "raw_tables_transform": transform_named_tables,
     "match_documents_sync": documents.sync_match_documents,
     "standings_documents_sync": documents.sync_standings_documents,
     "summaries_sync": documents.sync_summaries,
@@ -74,6 +76,14 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "weather_regimes": regimes.cluster_weather,
 }
 
+_RAW_STEPS = (
+    "match_convert",
+    "weather_convert",
+    "standings_convert",
+    "discussion_convert",
+    "raw_tables_register",
+)
+
 CHAINS: dict[str, tuple[str, ...]] = {
     "nightly_refresh": (
         "league_load",
@@ -89,12 +99,8 @@ CHAINS: dict[str, tuple[str, ...]] = {
         "match_documents_sync",
         "standings_documents_sync",
     ),
-    "raw_refresh": (
-        "match_convert",
-        "weather_convert",
-        "standings_convert",
-        "discussion_convert",
-        "raw_tables_register",
-    ),
+    "raw_refresh": _RAW_STEPS,
+    "landed_files_refresh": (*_RAW_STEPS, "raw_tables_transform"),
+    "summary_refresh": ("summary_generate", "standings_documents_sync", "summaries_sync"),
     "quality_check": ("quality_scan_append", "quality_report"),
 }

@@ -1,8 +1,10 @@
-"""The nightly chain as a single call on a folder of input tables."""
+"""Chains as single calls on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.runs import nightly_row_counts, run
+from touchline.raw.processed import landed_row_counts
+from touchline.serving.documents import SUMMARY_DOCUMENTS
 from touchline.workspace import Workspace
 
 
@@ -11,3 +13,17 @@ def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, sf_dir)
     run(workspace, "nightly_refresh")
     return nightly_row_counts(workspace)
+
+
+def landed_files_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts after carrying landed files through the named raw tables to processed ones."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    run(workspace, "landed_files_refresh")
+    return landed_row_counts(workspace)
+
+
+def summary_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The served summaries, each with its `origin`, after the missing ones have been written."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    run(workspace, "summary_refresh")
+    return workspace.read(SUMMARY_DOCUMENTS).select("doc_id", "file_path", "origin", "article")

@@ -1,15 +1,18 @@
-"""Making the stores available to SQL users under fixed table names."""
+"""Making stored and converted records available to SQL users under fixed table names."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.counting import row_counts
+from touchline.raw.convert import converted_records, raw_table
 from touchline.raw.formats import FORMATS, STANDINGS_FILES, FileFormat
 from touchline.sources.filesystem import Location
 from touchline.standings.entries import numbered_entries
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
+PREFIX = "raw_"
+
 
 def expose(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
     """Create an external table over a Parquet folder, or point the existing one at it."""
@@ -22,26 +25,43 @@ def expose(spark: SparkSession, name: str, folder: str, schema: StructType) -> N
         spark.catalog.createTable(name, folder, "parquet", schema)
 
 
+def named_tables(workspace: Workspace, prefix: str = PREFIX) -> dict[str, DataFrame]:
+    """Each published folder, read through the table `<prefix><name>` of the session's catalog.
+
+    The names are set first, since without a metastore a new session does not know them.
+    """
+    for kind in FORMATS:
+        spec = _published(kind)
+        folder, schema = workspace.path(spec.name), workspace.read(spec).schema
+        expose(workspace.spark, prefix + kind.name, folder, schema)
+    return {kind.name: workspace.spark.table(prefix + kind.name) for kind in FORMATS}
+
+
 @job
-def register_raw_tables(workspace: Workspace, prefix: str = "raw_") -> JobResult:
-    """Publish a copy of each store as the table `<prefix><name>` in the session's catalog.
+def register_raw_tables(workspace: Workspace, prefix: str = PREFIX) -> JobResult:
+    """Publish each store, with the records converted from its landed files, as a named table.
 
-    A name moves to the new copy only when that is complete, so readers never see half of one.
+    `file_path` tells where a converted record came from. Nothing is validated and repeats stay.
     """
-    spark, named = workspace.spark, {}
     for kind in FORMATS:
-        copy, rows = workspace.table(TableSpec(f"published/{kind.name}")), _rows(workspace, kind)
-        copy.replace(rows)
-        [folder] = copy.folders()
-        expose(spark, prefix + kind.name, folder, rows.schema)
-        named[kind.name] = spark.table(prefix + kind.name)
-    counts = row_counts(named)
+        workspace.table(_published(kind)).replace(_rows(workspace, kind))
+    counts = row_counts(named_tables(workspace, prefix))
     return JobResult(counts, dict(counts.collect()))
 
 
+def _published(kind: FileFormat) -> TableSpec:
+    return TableSpec(f"published/{kind.name}")
+
+
 def _rows(workspace: Workspace, kind: FileFormat) -> DataFrame:
-    stored = workspace.read(kind.store)
-    if kind is not STANDINGS_FILES:
+    stored = workspace.read(kind.store).drop(*kind.store.partition_by)
+    if kind is STANDINGS_FILES:
+        entries = F.inline(numbered_entries("standings"))
+        stored = stored.select("fetch_date", "competition_id", "season", entries)
+    stored = stored.withColumn("file_path", F.lit(None).cast("string"))
+    converted = workspace.table(raw_table(kind))
+    if not converted.exists():
         return stored
-    entries = F.inline(numbered_entries("standings"))
-    return stored.select("fetch_date", "competition_id", "season", entries)
+    # Converted weather has no visibility.
+    records = converted_records(converted.read()).select(*stored.columns)
+    return stored.unionByName(records, allowMissingColumns=True)

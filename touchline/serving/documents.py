@@ -12,9 +12,10 @@ from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
 from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import absent_from, earliest_per_key, latest_per_key
-from touchline.sources.landing import article_files
+from touchline.sources.scratch import materialize
 from touchline.standings.entries import OVERALL
 from touchline.standings.processed import LEAGUE_TABLES
+from touchline.summaries.folder import all_articles, with_origin
 from touchline.weather.processed import MATCH_WEATHER
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -90,19 +91,20 @@ def match_documents(
 
 
 def standings_documents(league_tables: DataFrame) -> DataFrame:
-    """Each competition's overall table of its latest date; none if that date has no such table."""
-    is_overall = F.col("standing_type") == OVERALL
+    """Each competition's overall table of its latest date; none if that date has no such table.
+
+    The latest dates are found without reading any table, so no older table is ever moved.
+    """
+    dates = league_tables.groupBy("competition_id").agg(F.max("fetch_date").alias("fetch_date"))
+    overall = league_tables.where(F.col("standing_type") == OVERALL)
+    current = overall.join(materialize(dates), ["competition_id", "fetch_date"], "semi")
     formless = F.transform("standings", lambda entry: entry.dropFields("form"))
-    return (
-        latest_per_key(league_tables, ["competition_id"], ["fetch_date", is_overall])
-        .where(is_overall)
-        .select(
-            "competition_id",
-            "fetch_date",
-            "season_id",
-            "current_matchday",
-            formless.alias("league_table"),
-        )
+    return latest_per_key(current, ["competition_id"], ["season_id"]).select(
+        "competition_id",
+        "fetch_date",
+        "season_id",
+        "current_matchday",
+        formless.alias("league_table"),
     )
 
 
@@ -129,7 +131,7 @@ def sync_standings_documents(workspace: Workspace) -> JobResult:
 @job
 def sync_summaries(workspace: Workspace, modified_before: datetime | None = None) -> JobResult:
     """Serve the articles that are not served yet; of files of one name, the first by path."""
-    table, files = workspace.table(SUMMARY_DOCUMENTS), article_files(workspace.input("raw_files"))
+    table, files = workspace.table(SUMMARY_DOCUMENTS), all_articles(workspace)
     if modified_before:
         files = files.where(F.col("modified_at") < modified_before)
     articles = files.select(
@@ -137,7 +139,7 @@ def sync_summaries(workspace: Workspace, modified_before: datetime | None = None
     )
     if table.exists():
         articles = absent_from(articles, table.read(), ["doc_id"])
-    new = earliest_per_key(articles, ["doc_id"], ["file_path"])
+    new = with_origin(earliest_per_key(articles, ["doc_id"], ["file_path"]), workspace)
     inserted = table.append(new.withColumn("synced_at", F.lit(workspace.now)))
     return JobResult(table.read(), {"inserted": inserted})
 

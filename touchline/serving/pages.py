@@ -11,6 +11,7 @@ from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
 from touchline.serving.documents import hosts
 from touchline.sources.landing import article_files
+from touchline.summaries.folder import all_articles
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 CALENDARS = TableSpec("serving/league_calendars")
@@ -58,7 +59,7 @@ def sync_pages(workspace: Workspace) -> JobResult:
     """Replace the served league calendars and results pages."""
     listed = listed_matches(read_matches(workspace), workspace.read(TEAMS), workspace.read(LEAGUES))
     # Sorted, a lookup by league and date skips nearly all row groups.
-    pages = league_day_pages(listed, workspace.input("raw_files")).sort("league_id", "match_date")
+    pages = league_day_pages(listed, all_articles(workspace)).sort("league_id", "match_date")
     counts = {
         "leagues": workspace.table(CALENDARS).replace(league_calendar(listed)),
         "pages": workspace.table(PAGES).replace(pages),

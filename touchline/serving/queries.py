@@ -10,6 +10,7 @@ from touchline.leagues.dimensions import TEAMS, league_rows
 from touchline.matches.processed import read_matches
 from touchline.operators.nesting import split_list
 from touchline.serving import documents, pages, upcoming
+from touchline.sources.landing import ARTICLE_FOLDER
 from touchline.standings.processed import TEAM_DETAILS
 from touchline.workspace import Workspace
 
@@ -40,7 +41,7 @@ def summaries_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents.sync_summaries(replace(workspace, now=FIRST_SYNC_TIME), FIRST_SYNC_TIME)
     sync_run = F.when(F.col("synced_at") == FIRST_SYNC_TIME, 1).otherwise(2)
     served = documents.sync_summaries(workspace).rows
-    return served.withColumn("sync_run", sync_run).drop("synced_at")
+    return served.withColumn("sync_run", sync_run).drop("origin", "synced_at")
 
 
 def league_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def league_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
 def league_day_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The results page of every league and date."""
     workspace = Workspace.scratch(spark, sf_dir)
-    return pages.league_day_pages(_listed_matches(workspace), workspace.input("raw_files"))
+    return pages.league_day_pages(_listed_matches(workspace), workspace.landed(ARTICLE_FOLDER))
 
 
 def _listed_matches(workspace: Workspace) -> DataFrame:

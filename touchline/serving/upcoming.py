@@ -1,23 +1,22 @@
 """The served list of today's or tomorrow's fixtures, taken straight from the feed."""
 
-import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import collect_sorted, fields, or_empty
+from touchline.functions.columns import fields
 from touchline.functions.times import parse_instant, utc_day
+from touchline.operators.frames import one_row
 from touchline.operators.keyed import latest_per_key
 from touchline.sources.schemas import FETCH_ORDER
 from touchline.sources.scratch import materialize, materialize_measured
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 DAYS_AHEAD = {"today": 0, "tomorrow": 1}
-MATCHES_PER_PART = 100_000
 
-UPCOMING_DOCUMENTS = TableSpec("serving/upcoming")
+UPCOMING_DOCUMENTS = TableSpec("serving/upcoming", partition_by=("date", "part"), gather=False)
 
 
 def fixtures_on(feed: DataFrame, day: date, competitions: Sequence[int] | None = None) -> DataFrame:
@@ -41,27 +40,14 @@ def fixtures_on(feed: DataFrame, day: date, competitions: Sequence[int] | None =
     return latest.where(utc_day("kickoff") == day)
 
 
-def day_document(fixtures: DataFrame, day: date, parts: int = 1) -> DataFrame:
-    """The day's document as `parts` rows, each with its share of the `matches`, possibly none."""
-    matches = collect_sorted(F.struct(*fixtures.columns), "kickoff", "match_id")
-    filled = fixtures.groupBy(F.pmod(F.xxhash64("match_id"), F.lit(parts)).alias("part")).agg(
-        matches.alias("matches")
-    )
-    return (
-        fixtures.sparkSession.range(parts, numPartitions=1)
-        .toDF("part")
-        .join(filled, "part", "left")
-        .select(F.lit(day).alias("date"), "part", or_empty("matches").alias("matches"))
-    )
-
-
 @job
 def sync_upcoming_matches(
     workspace: Workspace, day: str = "tomorrow", competitions: Sequence[int] | None = None
 ) -> JobResult:
     """Replace all served fixture lists by one document for `today` or `tomorrow`.
 
-    The document is a single row unless the day has more matches than one row should hold.
+    A document is the folder of its date. Its part `header` is one row with the `match_count`, also
+    on a day without matches; its part `matches` has one row for each, in order of kickoff.
     """
     if day not in DAYS_AHEAD:
         raise ValueError(f"Unknown day {day!r}; choose from {', '.join(DAYS_AHEAD)}.")
@@ -69,7 +55,14 @@ def sync_upcoming_matches(
     fixtures, counts = materialize_measured(
         fixtures_on(workspace.input("match_feed"), target, competitions), synced=F.count("*")
     )
-    document = day_document(fixtures, target, math.ceil(counts["synced"] / MATCHES_PER_PART) or 1)
-    stamped = document.withColumn("synced_at", F.lit(workspace.now))
-    workspace.table(UPCOMING_DOCUMENTS).replace(stamped)
+    header = one_row(
+        workspace.spark, part="header", match_count=counts["synced"], synced_at=workspace.now
+    )
+    document = (
+        fixtures.withColumn("part", F.lit("matches"))
+        .unionByName(header, allowMissingColumns=True)
+        .withColumn("date", F.lit(target))
+        .orderBy("date", "part", "kickoff", "match_id")
+    )
+    workspace.table(UPCOMING_DOCUMENTS).replace(document)
     return JobResult(fixtures, counts)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import fields, has_elements
+from touchline.functions.columns import collect_sorted, fields, has_elements
+from touchline.sources.schemas import TABLE_ENTRY
 from touchline.standings.entries import entries_of_type, group_type
 from touchline.standings.store import STANDINGS_STORE
 from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
@@ -29,22 +30,34 @@ def process_standings(documents: DataFrame) -> DataFrame:
         lambda entry, place: F.struct(entry["position"], place, _flat_entry(entry).alias("entry")),
     )
     return documents.withColumn("standing_type", F.explode(types)).select(
-        "fetch_date",
-        "competition_id",
-        "standing_type",
-        *fields("season", season_id="id", season_start_date="start_date"),
-        *fields("season", season_end_date="end_date"),
-        *fields("season", "current_matchday", season_winner="winner"),
-        F.sort_array(ranked)["entry"].alias("standings"),
+        *_table_header(), F.sort_array(ranked)["entry"].alias("standings")
     )
 
 
+def tables_of_entries(entries: DataFrame) -> DataFrame:
+    """The same tables from one row per entry, where several files may add to one table."""
+    order = "position", "file_path", "group_index", "entry_index"
+    ranked = collect_sorted(_flat_entry(F.struct(*TABLE_ENTRY.names)), *order)
+    return entries.groupBy(*_table_header()).agg(ranked.alias("standings"))
+
+
 @job
 def transform_standings(workspace: Workspace) -> JobResult:
     """Rebuild the processed standings table from the store."""
     return rebuild(workspace, LEAGUE_TABLES)
 
 
+def _table_header() -> list[Column | str]:
+    return [
+        "fetch_date",
+        "competition_id",
+        "standing_type",
+        *fields("season", season_id="id", season_start_date="start_date"),
+        *fields("season", season_end_date="end_date"),
+        *fields("season", "current_matchday", season_winner="winner"),
+    ]
+
+
 def _flat_entry(entry: Column) -> Column:
     team = {name: name.removeprefix("team_") for name in ("team_id", *TEAM_DETAILS)}
     return F.struct(

@@ -1,10 +1,10 @@
 """Having missing articles written, storing each once, and tidying articles for display.
 
-The library ships no language model. A *writer* is any picklable function from a prompt to an
-article; it is called on the executors. `plain_writer` stands in when none is given.
+The library ships no language model. An article comes from a model's recorded answer if there is
+one. Otherwise it comes from a *writer*, any picklable function from a prompt to an article that is
+called on the executors, or without a writer from a template.
 """
 
-import re
 from collections.abc import Callable
 from pkgutil import resolve_name
 
@@ -16,18 +16,19 @@ from touchline.functions.columns import ColumnOrName
 from touchline.functions.text import strip, to_ascii
 from touchline.operators.keyed import absent_from, earliest_per_key
 from touchline.session import task_count
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.text_files import write_new_files
-from touchline.summaries.prompts import prepare_prompts
-from touchline.workspace import JobResult, TableSpec, Workspace, job, logger
+from touchline.summaries.facts import discussed_match_facts
+from touchline.summaries.folder import GENERATED, all_articles, article_root
+from touchline.summaries.prompts import MATCH_DAY, awaiting_article, prompts_for
+from touchline.summaries.template import template_articles
+from touchline.workspace import JobResult, Workspace, job, logger
 
 Writer = Callable[[str], str]
 
 # A session setting that names the writer as `package.module:function`.
 WRITER_SETTING = "spark.touchline.articleWriter"
 
-ARTICLES = TableSpec("summaries/articles", key=("file_path",))
-
 # Repairs for display, in order: a pattern and what takes its place.
 _REPAIRS = (
     (r"\\n", "\n"),
@@ -36,12 +37,6 @@ _REPAIRS = (
     (r"\*\*Final Score[^\n]*\*\*\n(?!\n)", "$0\n"),
 )
 
-_BRIEF = re.compile(
-    r"^(.+)\n+Final Score: (.*)\n(?:Weather: (.*)\n)?"
-    r"(?:Home team form: (.*)\n)?(?:Away team form: (.*)\n)?",
-    re.MULTILINE,
-)
-
 
 def tidy(article: ColumnOrName) -> Column:
     """Restore escaped line feeds and the blank lines around headings and final scores."""
@@ -50,59 +45,66 @@ def tidy(article: ColumnOrName) -> Column:
     return strip(article)
 
 
-def plain_writer(prompt: str) -> str:
-    """Not a language model: restates a prompt's results, weather and form in fixed sentences."""
-    blocks = re.findall(r"^# .*", prompt, re.MULTILINE)[:1]
-    for teams, score, weather, home_form, away_form in _BRIEF.findall(prompt):
-        result = "No final score is on record." if "None" in score else f"It ended {score}."
-        forms = (("hosts", home_form), ("visitors", away_form))
-        form = " ".join(f"The {side} came in on a run of {run}." for side, run in forms if run)
-        blocks += [
-            f"## {teams}",
-            f"{result} Conditions: {weather}." if weather else result,
-            form or "Neither side had a published form.",
-        ]
-    return "\n\n".join(blocks) + "\n"
+def recorded_articles(calls: DataFrame, days: DataFrame) -> DataFrame:
+    """For those of the match days that have one, the first finished answer that is not blank."""
+    answers = (
+        calls.where("is_finished")
+        .join(days, ["match_date", "league"])
+        .withColumn("article", to_ascii(F.array_join("chunks", "")))
+        .where(F.col("article").rlike(r"\S"))
+        .select(*MATCH_DAY, "article", "called_at", "call_id")
+    )
+    first = earliest_per_key(answers, MATCH_DAY, ["called_at", "call_id"])
+    return first.select(*MATCH_DAY, "article")
 
 
 def draft_articles(prompts: DataFrame, writer: Writer) -> DataFrame:
-    """Replace each `prompt` by its ASCII `article`, or by an `error` if the writer gave none."""
+    """Each match day's ASCII `article`, or an `error` if the writer gave none."""
     drafts = prompts.repartition(task_count(prompts.sparkSession), "file_path").withColumn(
         "draft", F.pandas_udf(_drafting(writer), "article string, error string")("prompt")
     )
-    kept = [name for name in prompts.columns if name != "prompt"]
-    return drafts.select(*kept, to_ascii("draft.article").alias("article"), "draft.error")
+    return drafts.select(*MATCH_DAY, to_ascii("draft.article").alias("article"), "draft.error")
 
 
 @job
 def generate_articles(workspace: Workspace, writer: Writer | None = None) -> JobResult:
-    """Write each missing article once, as a row and as a Markdown file.
+    """Write each missing article once, as a row and as a file in the article folder.
 
-    Files go to the landing folder if there is one, else to the warehouse. An article is committed
-    to the table before its file is made, so a rerun after a stop finishes the files without asking
-    the writer again. A prompt that fails stays open for the next run.
+    `origin` is `model` or `template`. An article is committed to the table before its file is made,
+    so a rerun after a stop finishes the files without asking the writer again. A prompt that the
+    writer fails on stays open for the next run.
     """
     named = workspace.spark.conf.get(WRITER_SETTING, None)
-    writer = writer or (resolve_name(named) if named else plain_writer)
-    table = workspace.table(ARTICLES)
-    prompts = prepare_prompts(workspace).rows.drop("facts")
+    writer = writer or (resolve_name(named) if named else None)
+    table, taken = workspace.table(GENERATED), all_articles(workspace).select("file_path")
     if table.exists():
-        prompts = absent_from(prompts, table.read(), ["file_path"])
-    # Leagues whose names differ only in accents share a path.
-    prompts = earliest_per_key(prompts, ["file_path"], ["league"])
+        taken = taken.union(table.read().select("file_path"))
+    matches = materialize(awaiting_article(discussed_match_facts(workspace), taken))
     drafts, counts = materialize_measured(
-        draft_articles(prompts, writer), failed=F.count("error"), first_error=F.min("error")
+        _drafts(matches, workspace.input("model_calls"), writer),
+        failed=F.count("error"),
+        first_error=F.min("error"),
     )
     if first_error := counts.pop("first_error"):
         logger.warning("%d prompts failed, one of them with: %s", counts["failed"], first_error)
-    signature = F.lit(getattr(writer, "__name__", type(writer).__name__))
-    finished = drafts.where(F.isnull("error")).drop("error").withColumn("writer", signature)
-    counts["generated"] = table.append(finished)
+    counts["generated"] = table.append(drafts.where(F.isnull("error")).drop("error"))
     articles = table.read()
-    counts["files"] = write_new_files(
-        articles.select("file_path", "article"), workspace.landing or workspace.warehouse
-    )
-    return JobResult(articles, counts)
+    files = articles.select("file_path", "article")
+    return JobResult(articles, {**counts, "files": write_new_files(files, article_root(workspace))})
+
+
+def _drafts(matches: DataFrame, calls: DataFrame, writer: Writer | None) -> DataFrame:
+    sizes = matches.groupBy(*MATCH_DAY).agg(F.count("*").cast("int").alias("match_count"))
+    # Leagues whose names differ only in accents share a path.
+    days = earliest_per_key(sizes, ["file_path"], ["league"])
+    recorded = materialize(recorded_articles(calls, days))
+    unanswered = matches.join(absent_from(days, recorded, MATCH_DAY), list(MATCH_DAY), "semi")
+    if writer:
+        fresh = draft_articles(prompts_for(unanswered), writer).withColumn("origin", F.lit("model"))
+    else:
+        fresh = template_articles(unanswered).withColumn("origin", F.lit("template"))
+    answered = recorded.selectExpr("*", "string(NULL) AS error", "'model' AS origin")
+    return days.join(answered.unionByName(fresh, allowMissingColumns=True), list(MATCH_DAY))
 
 
 def _drafting(writer: Writer) -> Callable[[pd.Series], pd.DataFrame]:

@@ -59,6 +59,11 @@ def matchday_bundles(discussed: DataFrame) -> DataFrame:
     )
 
 
+def heading() -> Column:
+    """A match as `Home vs Away`, in ASCII."""
+    return to_ascii(F.concat(text_or("home_team"), F.lit(" vs "), text_or("away_team")))
+
+
 def brief() -> Column:
     """A `match_facts` row as a few lines. A line whose facts are missing is left out."""
     rain = F.when(F.col("precipitation") > 0, plain_decimal("precipitation"))
@@ -69,7 +74,7 @@ def brief() -> Column:
     )
     return F.concat_ws(
         "\n",
-        to_ascii(F.concat(text_or("home_team"), F.lit(" vs "), text_or("away_team"))),
+        heading(),
         _between("Final Score: ", scoreline("home_goals", "away_goals")),
         weather,
         _between("Home team form: ", F.nullif("home_form", F.lit(""))),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.functions.columns import has_elements
-from touchline.sources.landing import article_files
-from touchline.summaries import articles, facts, prompts
+from touchline.matches.processed import read_matches
+from touchline.sources.landing import ARTICLE_FOLDER, article_files
+from touchline.summaries import articles, fact_check, facts, prompts
 from touchline.workspace import Workspace
 
 
@@ -33,11 +34,18 @@ def summary_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def summary_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The missing articles, by the session's writer or else the template; `writer` says which."""
+    """The missing articles, by a language model or else the template; `origin` says which."""
     return articles.generate_articles(Workspace.scratch(spark, sf_dir)).rows
 
 
 def summary_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored article with its line breaks and headings repaired."""
-    files = article_files(Workspace.scratch(spark, sf_dir).input("raw_files"))
+    files = article_files(Workspace.scratch(spark, sf_dir).landed(ARTICLE_FOLDER))
     return files.select("file_path", articles.tidy("file_text").alias("cleaned"))
+
+
+def summary_fact_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which matches each stored article leaves out, invents, or gives another score."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    files = article_files(workspace.landed(ARTICLE_FOLDER))
+    return fact_check.check_facts(files, read_matches(workspace))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import finite_sql, rounded_sql
+from touchline.functions.numbers import finite, finite_sql, rounded_sql
 from touchline.functions.times import parse_hour, within
 from touchline.matches.processed import MATCH_LENGTH
 from touchline.operators.series import unzip_series
@@ -48,6 +48,21 @@ def playing_means(timed_documents: DataFrame, measures: Sequence[str] = MEASURES
     )
 
 
+def pooled_means(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    """`playing_means` where ids repeat: one row per match, kickoff and unrounded grid point."""
+    keys = ["match_id", "latitude", "longitude", "kickoff"]
+    placed = documents.withColumns({name: finite(name) for name in ("latitude", "longitude")})
+    timed = with_kickoff(placed, matches.select("match_id", "kickoff").distinct())
+    readings = hourly_readings(timed, keys, gaps_as_zero=True)
+    return _during_play(readings, *map(_mean, MEASURES), keys=keys).selectExpr(
+        "match_id",
+        f"{rounded_sql('latitude', 2)} AS lat",
+        f"{rounded_sql('longitude', 2)} AS lon",
+        "kickoff",
+        *MEASURES,
+    )
+
+
 def observed_means(timed_documents: DataFrame) -> DataFrame:
     """Like `playing_means` without its two biases: gaps are left out, and codes are not averaged.
 
@@ -70,6 +85,8 @@ def _mean(measure: str) -> str:
     return f"{rounded_sql(f'avg({measure})', 2)} AS {measure}"
 
 
-def _during_play(readings: DataFrame, *aggregates: str) -> DataFrame:
+def _during_play(
+    readings: DataFrame, *aggregates: str, keys: Sequence[str] = ("match_id",)
+) -> DataFrame:
     playing = readings.where(within("reading_time", "kickoff", MATCH_LENGTH))
-    return playing.groupBy("match_id").agg(*map(F.expr, aggregates))
+    return playing.groupBy(*keys).agg(*map(F.expr, aggregates))
