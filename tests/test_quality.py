@@ -11,6 +11,7 @@ from touchline.quality import queries, sql
 from touchline.quality.report import COUNT_SERIES, write_quality_report
 from touchline.quality.scans import SCAN_HISTORY, scan_stores
 from touchline.quality.screening import screen
+from touchline.session import scoped_settings
 
 
 @cache
@@ -66,7 +67,7 @@ def test_screening_keeps_valid_documents_unchanged_and_quarantines_the_rest(spar
     assert screen(inputs.workspace, "standings").counts == {"valid": 1, "quarantined": 1}
     quarantined, valid = (
         spark.read.parquet(str(folder))
-        for folder in sorted(inputs.warehouse.glob("screened/standings/*/verdict=*"))
+        for folder in sorted(inputs.warehouse.glob("screened/standings/verdict=*"))
     )
     assert tuples_of(valid, *documents.columns) == tuples_of(documents)[:1]
     assert tuples_of(quarantined, "errors", "bad_entries") == [(["games", "position"], 2)]
@@ -74,9 +75,10 @@ def test_screening_keeps_valid_documents_unchanged_and_quarantines_the_rest(spar
 
 def test_the_report_names_recent_discrepancies_or_says_there_are_none(spark, inputs):
     def new_report() -> str:
-        earlier = set(inputs.warehouse.glob("quality/reports/*/*.txt"))
-        write_quality_report(inputs.workspace)
-        [document] = set(inputs.warehouse.glob("quality/reports/*/*.txt")) - earlier
+        with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            write_quality_report(inputs.workspace)
+        [document] = inputs.warehouse.glob("quality/reports/[0-9]*")
+        assert document.name == "2025-04-13.txt"
         return document.read_text(encoding="utf-8")
 
     inputs.add("match_docs", match(1), match(2, days=8))

@@ -17,15 +17,17 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def daily_counts(tables: Mapping[str, DataFrame], day: str) -> DataFrame:
-    """One row per date found in any table's column `day`, and one count column per table.
+def daily_counts(tables: Mapping[str, DataFrame], day: str, *by: str) -> DataFrame:
+    """One row per date in any table's column `day` and values of `by`; one count column per table.
 
     Stacking the tables and counting once takes the place of a chain of outer joins.
     """
-    stacked = (rows.select(day, F.lit(name).alias("counted")) for name, rows in tables.items())
+    stacked = (
+        rows.select(day, *by, F.lit(name).alias("counted")) for name, rows in tables.items()
+    )
     return (
         reduce(DataFrame.union, stacked)
-        .groupBy(day)
+        .groupBy(day, *by)
         .agg(*(F.count_if(F.col("counted") == name).alias(name) for name in tables))
         .where(F.col(day).isNotNull())
     )

@@ -87,12 +87,13 @@ def quality_scan_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_record_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Processed matches, weather rows and discussions per day over the last 30 days."""
-    return report.daily_record_counts(Workspace.scratch(spark, sf_dir))
+    return report.daily_record_counts(report.dated_counts(Workspace.scratch(spark, sf_dir)))
 
 
 def cumulative_record_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running totals of the same three tables for each of the last 30 days."""
-    return report.cumulative_record_counts(Workspace.scratch(spark, sf_dir))
+    workspace = Workspace.scratch(spark, sf_dir)
+    return report.cumulative_record_counts(report.dated_counts(workspace), workspace.today)
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Record count trends, and the daily report that gathers all quality figures."""
 
 from datetime import date, timedelta
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from touchline.matches.processed import kicked_off_since, read_matches
 from touchline.operators.counting import daily_counts, running_totals
 from touchline.quality.crosschecks import score_discrepancies
 from touchline.quality.scans import SCAN_HISTORY, WATCHED_TABLES, recent_pass_rates
-from touchline.sources.scratch import materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.text_files import write_document
 from touchline.weather.processed import MATCH_WEATHER
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
@@ -24,19 +24,32 @@ SECTIONS = ["discrepancy_count", "discrepancy", "pass_rate", "daily", "cumulativ
 
 COUNT_SERIES = TableSpec("quality/count_series")
 
+_COUNTS = [f"{name}_count" for name in COUNTED_TABLES]
 
-def daily_record_counts(workspace: Workspace) -> DataFrame:
-    """Rows of the three processed tables per date, from the start of the trend period on."""
-    matches, weather, discussions = _counted_tables(workspace)
-    recent = kicked_off_since(workspace.now - TREND_PERIOD)
-    discussed = discussions.where(F.col("match_date") >= workspace.today - TREND_PERIOD)
-    return _per_date(matches.where(recent), weather.where(recent), discussed)
 
+def dated_counts(workspace: Workspace) -> DataFrame:
+    """The three processed tables' rows per `report_date` and whether they lie in the trend period.
 
-def cumulative_record_counts(workspace: Workspace) -> DataFrame:
-    """Their rows from the first match date up to each date of the trend period."""
-    daily = _per_date(*_counted_tables(workspace))
-    today = workspace.today
+    That period begins in the middle of a date, which can therefore have two rows.
+    """
+    tables = read_matches(workspace), workspace.read(MATCH_WEATHER), workspace.read(DISCUSSIONS)
+    kicked_off = kicked_off_since(workspace.now - TREND_PERIOD)
+    recent = kicked_off, kicked_off, F.col("match_date") >= workspace.today - TREND_PERIOD
+    dated = (
+        rows.select("match_date", is_recent).toDF("report_date", "is_recent")
+        for rows, is_recent in zip(tables, recent)
+    )
+    return daily_counts(dict(zip(_COUNTS, dated)), "report_date", "is_recent")
+
+
+def daily_record_counts(counts: DataFrame) -> DataFrame:
+    """The `dated_counts` from the start of the trend period on."""
+    return counts.where("is_recent").drop("is_recent")
+
+
+def cumulative_record_counts(counts: DataFrame, today: date) -> DataFrame:
+    """Their sums from the first match date up to each date of the trend period."""
+    daily = counts.groupBy("report_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return running_totals(daily, "report_date", today - TREND_PERIOD, today, "matches_count")
 
 
@@ -93,30 +106,21 @@ def report_figures(
 
 @job
 def write_quality_report(workspace: Workspace) -> JobResult:
-    """Write the day's report as a text document under `quality/reports`, and its count series."""
-    feed = workspace.input("match_feed")
+    """Write the day's report as the file `quality/reports/DATE.txt`, and its count series."""
+    feed, dated = workspace.input("match_feed"), materialize(dated_counts(workspace))
     figures, counts = materialize_measured(
         report_figures(
             recent_pass_rates(workspace.read(SCAN_HISTORY)),
-            daily_record_counts(workspace),
-            cumulative_record_counts(workspace),
+            daily_record_counts(dated),
+            cumulative_record_counts(dated, workspace.today),
             score_discrepancies(read_matches(workspace), feed, workspace.now, RECONCILE_HOURS),
             workspace.today,
         ),
         discrepancies=F.count_if(F.col("section") == "discrepancy"),
     )
-    section_order = F.array_position(F.lit(SECTIONS), F.col("section"))
-    lines = figures.orderBy(section_order, "report_date", "subject").select("message")
-    lines.write.text(workspace.path(f"quality/reports/{workspace.today}-{uuid4().hex[:8]}"))
+    order = F.array_position(F.lit(SECTIONS), F.col("section")), "report_date", "subject"
+    document = workspace.path(f"quality/reports/{workspace.today}.txt")
+    write_document(figures, "message", order, document)
     trends = figures.where(F.col("section").isin("daily", "cumulative")).drop("message")
     workspace.table(COUNT_SERIES).replace(trends)
     return JobResult(figures, counts)
-
-
-def _counted_tables(workspace: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return read_matches(workspace), workspace.read(MATCH_WEATHER), workspace.read(DISCUSSIONS)
-
-
-def _per_date(*tables: DataFrame) -> DataFrame:
-    named = {f"{name}_count": rows for name, rows in zip(COUNTED_TABLES, tables)}
-    return daily_counts(named, "match_date").withColumnRenamed("match_date", "report_date")
