@@ -2,6 +2,8 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import UTC
+from itertools import product, starmap
+from math import prod
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import date_of, dig
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
-from tests.support.samples import COMPETITION, comment, match
+from tests.support.samples import COMPETITION, SEASON, comment, delivery, match
 from touchline.analytics import queries, sql
 from touchline.analytics.elo import elo_ratings
 from touchline.analytics.results import read_results, rolling_form
@@ -93,6 +95,38 @@ def test_strength_is_the_same_when_games_cross_blocks(lopsided):
     assert_same_rows(rows_of(ratings), expected_strength(lopsided))
 
 
+def test_expected_points_agree_with_the_sql_and_chances_sum_to_one(dataset):
+    rows, totals = dataset.run(queries.season_outlook), Counter()
+    for row in rows:
+        totals[row["competition_id"], row["season_id"]] += row.pop("title_chance")
+    assert_same_rows(rows, dataset.sql(sql.EXPECTED_POINTS))
+    assert list(totals.values()) == pytest.approx([1] * len(totals))
+
+
+def test_title_chances_are_those_of_playing_out_every_case(inputs):
+    games = [match(1, 1, 2), match(2, 3, 4, goals=(0, 0)), match(3, 1, 5, status="AWARDED")]
+    pairings = [(2, 1), (2, 3), (3, 1), (4, 2), (4, 3)]
+    fixtures = [match(-n, *pair, days=9, status="TIMED") for n, pair in enumerate(pairings)]
+    overdue, ended = match(20, 6, 1, status="TIMED"), match(21, season={**SEASON, "id": 399})
+    inputs.add("match_feed", *starmap(delivery, enumerate([*games, *fixtures, overdue, ended])))
+    wins, draws, losses = Counter({1: 2}), Counter({3: 1, 4: 1}), Counter({2: 1, 5: 1})
+    endings = [
+        [
+            (1 + wins[home] + losses[away], {home: 3}),
+            (1 + draws[home] + draws[away], {home: 1, away: 1}),
+            (1 + wins[away] + losses[home], {away: 3}),
+        ]
+        for home, away in pairings
+    ]
+    shares = Counter({5: 0})
+    for case in product(*endings):
+        points = sum((Counter(gains) for _, gains in case), Counter({1: 6, 3: 1, 4: 1}))
+        leaders = [team for team in points if points[team] == max(points.values())]
+        shares.update(dict.fromkeys(leaders, prod(weight for weight, _ in case) / len(leaders)))
+    found = {row["team_id"]: row["title_chance"] for row in inputs.run(queries.season_outlook)}
+    assert found == pytest.approx({k: v / shares.total() for k, v in shares.items()}, abs=0.012)
+
+
 def test_form_and_unbeaten_runs_carry_over_slices(lopsided):
     expected = lopsided.sql(sql.ROLLING_FORM)
     assert max(row["unbeaten_run"] for row in expected) > 70
@@ -165,6 +199,26 @@ def test_representative_comments_come_from_their_match(dataset):
     assert all(row["thread_id"] in threads[row["match_id"]] and row["body"] for row in rows)
 
 
+def test_representative_comments_have_the_mood_that_held_out_labels_show(inputs):
+    # The comments are made up. Those of the other moods share rare words, which must not decide.
+    wording = {"positive": "brilliant joy", "negative": "awful shame", "neutral": "team news"}
+    chance, moods, comments = random.Random(5), {}, []
+    for number in range(40):
+        prevailing, *others = chance.sample(sorted(wording), 3)
+        moods[str(number)] = prevailing
+        for place, mood in enumerate([prevailing] * 4 + others * 3):
+            rare = " ".join(f"{'abcdefg'[number % 7] * (3 + number // 7)}{end}" for end in "xyz")
+            body = wording[mood] + f" {rare}" * (mood != prevailing)
+            label = mood if number < 10 else None
+            comments.append(comment(f"{number}-{place}", f"t{number}", body=body, label_mood=label))
+    inputs.add("forum_comments", *comments)
+    records = ({"match_id": key, "threads": [{"thread_id": f"t{key}"}]} for key in moods)
+    inputs.add("discussion_docs", *records)
+    chosen = queries.representative_fan_comment(inputs.spark, inputs.folder)
+    expected = sorted((key, wording[mood], mood, 0.4) for key, mood in moods.items())
+    assert tuples_of(chosen, "match_id", "body", "mood", "mood_share") == expected
+
+
 def test_the_representative_comment_voices_the_majority_not_the_top_score(inputs):
     # The comments are made up.
     stored = {"id": "c0", "body": "the keeper was dreadful", "score": 2}

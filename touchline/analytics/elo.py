@@ -1,33 +1,28 @@
 """Elo ratings, kept per competition and team.
 
-Each result depends on those before it, so a competition is replayed in order by one task that
-streams its rows. A competition too long for one task is cut into consecutive slices. These are
-replayed side by side, each from the ratings that the earlier slices ended with in the pass before,
-until those no longer change. Every pass makes at least one more slice final, and since Elo forgets
-its starting point, long slices settle within a few passes.
+Each result depends on those before it, so a competition is replayed in order. Its results are cut
+into consecutive slices of bounded size; most competitions are a single one. Pass n replays the n-th
+slice of every competition side by side, from the ratings that the pass before ended with.
 """
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.sequences import ordered_slices
 from touchline.session import task_count
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_measured
 
 START_RATING = 1500.0
 K_FACTOR = 20
 SCALE = 400
 
 SLICE_ROWS = 2_000_000
-_SETTLED = 1e-10
 
 _ORDER = ("kickoff", "match_id")
 _RATINGS = ("home_before", "away_before", "home_after", "away_after")
-_TEAM_SLICE = ["competition_id", "slice", "team_id"]
 
 
 def elo_ratings(games: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -36,71 +31,62 @@ def elo_ratings(games: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     played = games.select(
         "competition_id", *_ORDER, "home_team_id", "away_team_id", home_share.alias("actual")
     )
-    long_ones = played.groupBy("competition_id").count().where(F.col("count") > slice_rows)
-    long_rows = long_ones.agg(F.sum("count")).first()[0]
-    if long_rows:
-        slices = math.ceil(long_rows / slice_rows)
-        rated = _replay_in_slices(played.join(long_ones, "competition_id", "semi"), slices)
-        rated = rated.union(_replay_whole(played.join(long_ones, "competition_id", "anti")))
-    else:
-        rated = _replay_whole(played)
+    sliced, found = materialize_measured(_sliced(played, slice_rows), passes=F.max("slice"))
+    passes = [_replay(sliced.where("slice = 1").withColumn("opening", F.lit(None).cast("double")))]
+    for number in range(2, (found["passes"] or 0) + 1):
+        passes[-1] = materialize(passes[-1])
+        due = sliced.where(F.col("slice") == number)
+        openings = _closing_ratings(passes[-1]).join(due, "competition_id", "semi")
+        passes.append(_replay(due.unionByName(openings, allowMissingColumns=True)))
+    rated = reduce(DataFrame.union, passes).where(F.col("opening").isNull())
     return rated.select("match_id", "competition_id", *_RATINGS)
 
 
-def _replay_whole(played: DataFrame) -> DataFrame:
-    return _replay(played.withColumn("slice", F.lit(0)))
-
-
-def _replay_in_slices(played: DataFrame, slices: int) -> DataFrame:
-    sliced = ordered_slices(played, ["competition_id"], _ORDER, slices)
-    openings = materialize(_openings(_replay(sliced)))
-    for _ in range(slices):
-        assumed, openings = openings, materialize(_openings(_replay(sliced, openings)))
-        compared = openings.join(assumed.withColumnRenamed("opening", "assumed"), _TEAM_SLICE)
-        if compared.where(F.abs(F.col("opening") - F.col("assumed")) > _SETTLED).isEmpty():
-            break
-    return _replay(sliced, openings)
+def _sliced(played: DataFrame, slice_rows: int) -> DataFrame:
+    """Add the `slice`, from 1. The window holds one row per kickoff time, not per result."""
+    by_time = Window.partitionBy("competition_id").orderBy("kickoff")
+    rows_before = F.sum("count").over(by_time) - F.col("count")
+    slices = (
+        played.groupBy("competition_id", "kickoff")
+        .count()
+        .withColumn("slice", F.floor(rows_before / slice_rows))
+        .withColumn("slice", F.dense_rank().over(by_time.orderBy("slice")))
+    )
+    return played.join(slices.drop("count"), ["competition_id", "kickoff"])
 
 
-def _openings(rated: DataFrame) -> DataFrame:
-    """Each team's rating on entering a slice: the one it left its previous slice with."""
+def _closing_ratings(rated: DataFrame) -> DataFrame:
+    """Each team's last rating in a pass, as a row without a kickoff, which sorts first."""
     teams = (
         F.struct(F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_after").alias("rating"))
         for side in ("home", "away")
     )
-    across = Window.partitionBy("competition_id", "team_id").orderBy("slice")
     return (
-        rated.select("competition_id", "slice", *_ORDER, F.inline(F.array(*teams)))
-        .groupBy(*_TEAM_SLICE)
-        .agg(F.max_by("rating", F.struct(*_ORDER)).alias("closing"))
-        .select(*_TEAM_SLICE, F.lag("closing").over(across).alias("opening"))
-        .where(F.col("opening").isNotNull())
+        rated.select("competition_id", *_ORDER, F.inline(F.array(*teams)))
+        .where(F.col("team_id").isNotNull())
+        .groupBy("competition_id", F.col("team_id").alias("home_team_id"))
+        .agg(F.max_by("rating", F.struct(*_ORDER)).alias("opening"))
     )
 
 
-def _replay(played: DataFrame, openings: DataFrame | None = None) -> DataFrame:
-    """Add the ratings. Opening ratings travel as rows without a kickoff, which sort first."""
-    rows = played.withColumn("opening", F.lit(None).cast("double"))
-    if openings is not None:
-        seeds = openings.withColumnRenamed("team_id", "home_team_id")
-        rows = rows.unionByName(seeds, allowMissingColumns=True)
+def _replay(rows: DataFrame) -> DataFrame:
+    """Add the ratings to results, and to the rows that bring a team's `opening` rating."""
     rated_schema = rows.withColumns({name: F.col("opening") for name in _RATINGS}).schema
     return (
-        rows.repartition(task_count(rows.sparkSession), "competition_id", "slice")
-        .sortWithinPartitions("competition_id", "slice", *_ORDER)
+        rows.repartition(task_count(rows.sparkSession), "competition_id")
+        .sortWithinPartitions("competition_id", *_ORDER)
         .mapInArrow(_rate, rated_schema)
-        .where(F.col("opening").isNull())
     )
 
 
 def _rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    inputs = "competition_id", "slice", "home_team_id", "away_team_id", "actual", "opening"
+    inputs = "competition_id", "home_team_id", "away_team_id", "actual", "opening"
     current, ratings = None, {}
     for batch in batches:
         rows, steps = zip(*(batch[name].to_pylist() for name in inputs)), []
-        for *part, home, away, actual, opening in rows:
-            if part != current:
-                current, ratings = part, {}
+        for competition, home, away, actual, opening in rows:
+            if competition != current:
+                current, ratings = competition, {}
             before = ratings.get(home, START_RATING), ratings.get(away, START_RATING)
             if opening is None:
                 gain = K_FACTOR * (actual - 1 / (1 + 10 ** ((before[1] - before[0]) / SCALE)))

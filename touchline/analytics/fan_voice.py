@@ -1,15 +1,18 @@
 """The one comment that best stands for what fans felt about a match.
 
-A match's comments are summed into a centroid of word weights, in which upvoted comments count more
-and words that fans use under every match count less. The comment closest to the centroid of all
-the *other* comments wins. That takes work in proportion to the words, not to pairs of comments.
+A model gives each comment a mood, and the mood of most comments on a match prevails. The comments
+of that mood are summed into a centroid of word weights, in which upvoted comments count more and
+words that fans use under every match count less. The one closest to the centroid of the *others*
+wins. That takes work in proportion to the words, not to pairs of comments.
 """
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import fields
 from touchline.functions.text import letter_runs
+from touchline.models.mood import predict_moods
 from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import latest_per_key
 from touchline.sources.scratch import materialize, materialize_measured
@@ -37,10 +40,27 @@ def match_comments(records: DataFrame, comments: DataFrame) -> DataFrame:
     return latest_per_key(both.where(quotable), _COMMENT, preference).drop("is_live")
 
 
-def representative_comments(records: DataFrame, comments: DataFrame) -> DataFrame:
-    """One comment per match, its `agreement` with the others and the number of `candidates`."""
+def in_prevailing_mood(comments: DataFrame, mood_model: Model) -> DataFrame:
+    """The comments that have their match's most frequent `mood`, with that mood's `mood_share`.
+
+    Between equally frequent moods the model's summed confidence decides.
+    """
+    moody = materialize(predict_moods(mood_model, comments))
+    tallies = moody.groupBy("match_id", "mood").agg(
+        F.count("*").alias("count"), F.round(F.sum("confidence"), 6).alias("confidence")
+    )
+    prevailing = tallies.groupBy("match_id").agg(
+        F.max(F.struct("count", "confidence", "mood"))["mood"].alias("mood"),
+        (F.max("count") / F.sum("count")).alias("mood_share"),
+    )
+    return lookup_join(moody.drop("confidence"), prevailing, ["match_id", "mood"])
+
+
+def representative_comments(records: DataFrame, comments: DataFrame, mood_model: Model) -> DataFrame:
+    """One comment per match, with its `agreement` with the other `candidates` of its `mood`."""
     pool, size = materialize_measured(
-        match_comments(records, comments), matches=F.approx_count_distinct("match_id")
+        in_prevailing_mood(match_comments(records, comments), mood_model),
+        matches=F.approx_count_distinct("match_id"),
     )
     support = 1 + F.log1p(F.greatest("score", F.lit(0)))
     words = F.array_distinct(letter_runs("body", MIN_WORD_LENGTH))

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import elo, fan_voice, fans, results, strength, weather
+from touchline.analytics import elo, fan_voice, fans, outlook, results, strength, weather
 from touchline.analytics.results import read_results
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.threads import current_threads
 from touchline.linking.search import best_matches
 from touchline.matches.processed import read_matches
 from touchline.matches.store import MATCH_STORE
+from touchline.models.mood import fit_mood_model
 from touchline.weather.processed import timed_documents
 from touchline.weather.readings import observed_means
 from touchline.weather.store import WEATHER_STORE
@@ -35,6 +36,12 @@ def team_strength_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return strength.strength_ratings(read_results(Workspace.scratch(spark, sf_dir)))
 
 
+def season_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each team's expected final points and chance of the title in every running season."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    return outlook.season_outlook(workspace.input("match_feed"), workspace.now)
+
+
 def weather_goal_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Goals and home wins in cold, mild, warm, wet and dry matches of each competition."""
     workspace = Workspace.scratch(spark, sf_dir)
@@ -72,7 +79,7 @@ def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def representative_fan_comment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each discussed match, the comment that agrees most with the other comments on it."""
+    """For each discussed match, the most typical comment of the mood that prevailed."""
     workspace = Workspace.scratch(spark, sf_dir)
-    records = workspace.read(DISCUSSION_STORE)
-    return fan_voice.representative_comments(records, workspace.input("forum_comments"))
+    records, comments = workspace.read(DISCUSSION_STORE), workspace.input("forum_comments")
+    return fan_voice.representative_comments(records, comments, fit_mood_model(comments))

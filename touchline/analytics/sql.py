@@ -1,7 +1,7 @@
 """What the analyses return, in SQL."""
 
 from touchline.functions.sql import epoch_time
-from touchline.matches.sql import STORED_MATCHES
+from touchline.matches.sql import DELIVERIES, STORED_MATCHES
 from touchline.weather.sql import OBSERVED_MEANS
 
 RESULTS = f"""
@@ -95,3 +95,38 @@ WHERE month_start IS NOT NULL
 GROUP BY month_start, term
 QUALIFY 200 * count_estimate >= term_total
 """
+
+_NEWEST_STATES = f"""
+SELECT id AS match_id, competition.id AS competition_id, season.id AS season_id,
+       home_team.id AS home_id, away_team.id AS away_id, home_goals, away_goals,
+       status IN ('FINISHED', 'AWARDED') AND home_goals + away_goals::BIGINT IS NOT NULL AS played,
+       status IN ('SCHEDULED', 'TIMED') AND kickoff > TIMESTAMP '2025-04-13 23:00:00' AS ahead
+FROM ({DELIVERIES}) WHERE errors = []
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, fetched_at DESC, fetch_id DESC) = 1
+"""
+
+# All of the season outlook but the title chances, which are estimates.
+EXPECTED_POINTS = f"""
+WITH views AS (
+    SELECT *, IF(team_id = home_id, away_id, home_id) AS opponent_id
+    FROM ({both_views(_NEWEST_STATES)})
+    WHERE competition_id IS NOT NULL AND season_id IS NOT NULL AND home_id <> away_id
+      AND (played OR ahead)),
+records AS (
+    SELECT competition_id, season_id, team_id, count(*) FILTER (played AND earned = 3) AS won,
+           count(*) FILTER (played AND earned = 1) AS drawn,
+           count(*) FILTER (played AND earned = 0) AS lost, count(*) FILTER (played) AS games
+    FROM views GROUP BY ALL)
+SELECT own.competition_id, own.season_id, own.team_id, 3 * own.won + own.drawn AS points,
+       count(v.match_id) AS fixtures_left,
+       points + coalesce(sum((3 * (1 + own.won + other.lost) + 1 + own.drawn + other.drawn)
+                             / (3 + own.games + other.games)), 0) AS expected_points
+FROM records own
+LEFT JOIN views v ON v.ahead AND (v.competition_id, v.season_id, v.team_id)
+                               = (own.competition_id, own.season_id, own.team_id)
+LEFT JOIN records other ON (other.competition_id, other.season_id, other.team_id)
+                         = (v.competition_id, v.season_id, v.opponent_id)
+GROUP BY own.competition_id, own.season_id, own.team_id, own.won, own.drawn
+QUALIFY max(fixtures_left) OVER (PARTITION BY own.competition_id, own.season_id) > 0
+"""

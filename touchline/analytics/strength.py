@@ -1,14 +1,12 @@
 """Team ratings adjusted for the strength of the opponents (Colley's method)."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.results import team_results
 from touchline.operators.joins import lookup_join
 from touchline.operators.linear import solve
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 
 BLOCK_TEAMS = 2_000
 
@@ -19,7 +17,7 @@ def strength_ratings(games: DataFrame, block_teams: int = BLOCK_TEAMS) -> DataFr
         (2 + games) * rating - (sum of its opponents' ratings) = 1 + (wins - losses) / 2
 
     Teams mostly meet within their competition, so competitions make good blocks for the solver.
-    Small ones share a block and large ones are split, to about `block_teams` teams each.
+    One of more than `block_teams` teams is split evenly, by a hash, into as many as it needs.
     """
     pairings = materialize(
         team_results(games)
@@ -32,21 +30,19 @@ def strength_ratings(games: DataFrame, block_teams: int = BLOCK_TEAMS) -> DataFr
         )
     )
     record = ("games", "wins", "losses")
-    teams, size = materialize_measured(
+    teams = materialize(
         pairings.groupBy("node").agg(
             *(F.sum(name).alias(name) for name in record),
             F.mode("competition_id", deterministic=True).alias("competition_id"),
-        ),
-        teams=F.count("*"),
+        )
     )
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / block_teams))
-    blocks = math.ceil(size["teams"] / block_teams) or 1
     sized = lookup_join(teams, teams.groupBy("competition_id").count(), "competition_id")
     equations = sized.select(
         "node",
         (2.0 + F.col("games")).alias("diagonal"),
         (1 + (F.col("wins") - F.col("losses")) / 2).alias("target"),
-        F.pmod(F.xxhash64("competition_id", part), F.lit(blocks)).alias("block"),
+        F.xxhash64("competition_id", part).alias("block"),
     )
     ratings = solve(equations, pairings.selectExpr("node", "other", "-double(games) AS weight"))
     return teams.join(ratings, "node").select(

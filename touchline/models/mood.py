@@ -18,6 +18,15 @@ MOODS = ["neutral", "positive", "negative"]
 HASH_BUCKETS = 1 << 16
 
 
+def fit_mood_model(comments: DataFrame) -> Model:
+    """Naive Bayes on the comments that have a `label_mood`; repeated rows count once."""
+    labelled = comments.where(F.col("label_mood").isin(MOODS) & F.isnotnull("body"))
+    label = F.array_position(F.lit(MOODS), F.col("label_mood")) - 1
+    examples = labelled.select("comment_id", "body", label.alias("label")).distinct()
+    examples = training.with_prior(examples, [0.0, 1.0, 2.0], body=F.lit(""))
+    return NaiveBayes(predictionCol="").fit(_vectors(examples))
+
+
 def predict_moods(model: Model, comments: DataFrame) -> DataFrame:
     """Add `mood` and its `confidence`, which depend on the `body` alone."""
     scored = model.transform(_vectors(comments)).withColumn("chances", training.probabilities())
@@ -42,11 +51,8 @@ def train_mood_model(workspace: Workspace, cutoff: datetime = training.CUTOFF) -
         .select("comment_id", "thread_id", "used_for_training", "body", "label_mood")
         .distinct()
     )
-    label = F.array_position(F.lit(MOODS), F.col("label_mood")) - 1
-    examples = comments.where("used_for_training").withColumn("label", label)
-    examples = training.with_prior(examples, [0.0, 1.0, 2.0], body=F.lit(""))
-    classifier = NaiveBayes(predictionCol="")
-    model = training.save_model(workspace, NAME, classifier.fit(_vectors(examples)))
+    fitted = fit_mood_model(comments.where("used_for_training"))
+    model = training.save_model(workspace, NAME, fitted)
 
     held_out = predict_moods(model, comments.where(is_labelled & ~F.col("used_for_training")))
     right = (F.col("mood") == F.col("label_mood")).cast("int")
