@@ -5,16 +5,28 @@ from itertools import chain
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.brute_force import cleaned, dig
 from tests.support.datasets import assert_same_rows, rows_of, tuples_of
-from tests.support.samples import KICKOFF_EPOCH, comment, delivery, league, match, team, thread
+from tests.support.samples import (
+    KICKOFF,
+    KICKOFF_EPOCH,
+    comment,
+    delivery,
+    league,
+    match,
+    team,
+    thread,
+)
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.sql import CHECKED_THREADS, CURRENT_THREADS, TOP_COMMENTS
 from touchline.leagues.sql import LATEST_VALID_LEAGUES
 from touchline.linking import queries, search
 from touchline.linking.jobs import link_all_threads, link_recent_threads
+from touchline.matches.processed import read_matches
+from touchline.workspace import Workspace
 
 FLAIRS = ["Post Match Thread", ":Match_thread:Match Thread"]
 
@@ -141,6 +153,21 @@ def test_fast_match_misses_few_links_and_invents_none(dataset):
         assert len(missed) <= max(share * len(linked), count)
 
 
+def test_fast_match_keeps_its_allowance_when_a_third_of_all_dates_become_one(spark, data_root):
+    workspace, day = Workspace.scratch(spark, data_root / "sf0.1"), KICKOFF.date()
+    threads = current_threads(workspace.input("forum_threads"))
+    threads = threads.where("(created_utc DIV 86400) % 3 = 0")
+    threads = threads.withColumn("created_utc", F.lit(KICKOFF_EPOCH))
+    matches = read_matches(workspace).where("unix_date(match_date) % 3 = 0")
+    matches = matches.withColumn("match_date", F.lit(day))
+    exact, fast = (
+        set(tuples_of(search.best_matches(threads, matches, exact_from=lowest).dropna()))
+        for lowest in (75, queries.SURE_SCORE)
+    )
+    missed = [score for *_, score in exact - fast]
+    assert len(exact) > 2000 and len(missed) < 0.15 * len(exact) and max(missed, default=0) < 100
+
+
 def test_accuracy_by_band_of_score(dataset):
     labels = dataset.sql(f"FROM ({CURRENT_THREADS}) WHERE is_labelled")
     answers, bands = {row["thread_id"]: row["label_match_id"] for row in labels}, defaultdict(list)

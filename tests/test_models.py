@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from tests.support.datasets import Dataset, rows_of, tuples_of
-from tests.support.samples import comment, entry, match, standings, weather
+from tests.support.samples import comment, entry, match, standings, team, thread, weather
 from touchline.analytics.results import read_results
 from touchline.analytics.sql import RESULTS
 from touchline.discussions.sql import CURRENT_THREADS
+from touchline.matches.processed import read_matches
 from touchline.matches.sql import STORED_MATCHES
-from touchline.models import mood, outcome, queries
+from touchline.models import links, mood, outcome, queries
 from touchline.models.regimes import REGIMES, cluster_weather
 from touchline.models.training import load_model
 from touchline.weather.readings import MAIN_MEASURES
@@ -193,3 +194,11 @@ def test_regimes_of_very_few_matches(inputs, temperatures):
     assert tuples_of(assigned, "distance") == [(0.0,)] * len(temperatures)
     written = tuples_of(inputs.workspace.read(REGIMES), "temperature_2m", "match_count")
     assert written == sorted(Counter(temperatures).items())
+
+
+def test_a_title_with_a_typo_in_every_name_has_its_match_as_a_candidate(inputs):
+    crowd = (match(key, home_team=team(key, f"{'abcde'[key % 5] * key} Rovers")) for key in range(9, 40))
+    inputs.add("match_docs", match(1), *({**other, "away_team": team(4)} for other in crowd))
+    titled = links.titled_threads(inputs.frame("forum_threads", thread("t", "Velmorr vs Tarnwik Rovrs")))
+    candidates = links.candidate_features(titled, read_matches(inputs.workspace))
+    assert tuples_of(candidates, "match_id", "weaker_team") == [(1, 1.0)]

@@ -11,6 +11,7 @@ from touchline.operators.graph import connected_components
 from touchline.operators.joins import asof_join, first_hit
 from touchline.operators.keyed import latest_per_key, rank_descending
 from touchline.operators.sequences import collapse_runs, ordered_slices
+from touchline.operators.spelling import is_spelling_of, spellings
 from touchline.operators.validation import BatchVerdict, check, summarize_batches
 
 
@@ -119,3 +120,12 @@ def test_a_batch_summary_lists_five_errors_and_counts_the_rest(spark):
     lines = summary["summary"].splitlines()
     assert lines[0] == "Load stopped: 10 records, 3 valid, 7 invalid (70.0%)"
     assert (lines[2], lines[-1]) == ("- 1: odd, small", "... and 2 more")
+
+
+def test_spellings_equal_comparing_all_pairs_of_words(spark):
+    chance = random.Random(4)
+    made_up = ["".join(chance.choices("ab", k=chance.randint(1, 13))) for _ in range(500)]
+    words = spark.createDataFrame([(word,) for word in made_up], "word string").distinct()
+    all_pairs = words.toDF("seen").crossJoin(words)
+    expected = all_pairs.where(is_spelling_of(F.col("seen"), F.col("word")))
+    assert tuples_of(spellings(words, words)) == tuples_of(expected)

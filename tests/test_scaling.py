@@ -11,10 +11,13 @@ from touchline.discussions.threads import current_threads
 from touchline.linking import search
 from touchline.linking.profiles import fixture_profiles, thread_profiles
 from touchline.matches.processed import kicked_off_since, read_matches, transform_matches
-from touchline.operators.joins import lookup_join
+from touchline.operators.joins import lookup_join, sieve
+from touchline.operators.keyed import without_copies
 from touchline.queries import QUERIES
+from touchline.serving.documents import standings_documents
 from touchline.session import scoped_settings
 from touchline.sources.scratch import materialize
+from touchline.standings.processed import LEAGUE_TABLES
 from touchline.workspace import Workspace
 
 # Thresholds that make a few thousand rows count as large and skewed.
@@ -48,6 +51,20 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of):
 def test_top_comments_are_cut_before_the_shuffle(spark, data_root, plan_of):
     plan = plan_of(top_comments(spark, data_root / "sf0.001"))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* 10, Partial", plan)
+    assert plan.count("Exchange") == 1
+
+
+def test_only_rows_that_may_have_a_copy_are_shuffled(spark, plan_of):
+    rows = spark.range(5000).union(spark.range(10)).withColumn("payload", F.col("id") + 1)
+    suspects, _ = sieve(rows, spark.range(10), "id")
+    assert 20 <= suspects.count() < 25 and without_copies(rows, "id").count() == 5000
+    assert len(re.findall(r"Exchange hash\S*, payload", plan_of(without_copies(rows, "id")))) == 1
+
+
+def test_older_league_tables_are_dropped_before_any_shuffle(spark, data_root, plan_of):
+    tables = Workspace.scratch(spark, data_root / "sf0.001").read(LEAGUE_TABLES)
+    plan = plan_of(standings_documents(tables))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
 def test_a_look_back_skips_older_partitions(inputs, plan_of):
@@ -84,6 +101,9 @@ def test_thread_matching_scores_a_small_share_of_a_days_pairs(spark, data_root):
     workspace = Workspace.scratch(spark, data_root / "sf0.1")
     profiles = materialize(thread_profiles(current_threads(workspace.input("forum_threads"))))
     fixtures = materialize(fixture_profiles(read_matches(workspace)))
-    named = materialize(search._scored(search._named_pairs(profiles, fixtures)))
-    rivals = search._rival_pairs(profiles, fixtures, search._best(named))
+    named = materialize(search._named_pairs(profiles, fixtures))
+    scored = materialize(search._scored(named, profiles))
+    rivals = materialize(search._rival_pairs(profiles, fixtures, scored))
     assert named.count() + rivals.count() < 0.1 * profiles.join(fixtures, "day").count()
+    assert rivals.join(named, ["thread_id", "match_id"]).isEmpty()
+    assert rivals.where("known IS NULL").join(scored, ["thread_id", "competition"]).isEmpty()

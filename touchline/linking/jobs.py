@@ -97,14 +97,16 @@ def _valid(threads: DataFrame, comments: DataFrame) -> DataFrame:
 def _recent_valid_threads(workspace: Workspace, days: int) -> tuple[DataFrame, list]:
     """The valid threads of the latest dates that have any, and those dates.
 
-    Only the comments of recent threads are ranked. The search reaches further back only if some of
-    the latest dates turn out to have no valid thread.
+    The dates are found without any text, and only the texts and comments of recent threads are
+    moved. The search reaches further back only if some of the latest dates have no valid thread.
     """
-    current = current_threads(workspace.input("forum_threads"))
+    fetches, version = workspace.input("forum_threads"), ["thread_id", "fetch_id"]
+    current = materialize(current_threads(fetches.select(*version, "created_utc")))
     reach = days
     while True:
         looked_at = latest_values(current, creation_date(), reach)
-        recent = materialize(current.where(creation_date().isin(looked_at)))
+        is_recent = creation_date().isin(looked_at)
+        recent = materialize(fetches.where(is_recent).join(current.where(is_recent), version, "semi"))
         comments = workspace.input("forum_comments").join(recent, "thread_id", "semi")
         valid = _valid(recent, comments)
         dates = latest_values(valid, creation_date(), days)

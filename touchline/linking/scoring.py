@@ -49,8 +49,17 @@ def team_similarity() -> Column:
 
 
 def competition_similarity() -> Column:
-    """How closely title and body mention the competition, from 0 to 100."""
-    return (partial_ratio("competition", "title") + partial_ratio("competition", "body")) / 2
+    """How closely title and body mention the competition, from 0 to 100.
+
+    A text that holds the name itself scores 100 and is not sent to be compared.
+    """
+
+    def mention(text: str) -> Column:
+        is_quoted = (F.col("competition") != "") & F.contains(text, "competition")
+        compared = partial_ratio("competition", F.when(is_quoted, "").otherwise(F.col(text)))
+        return F.when(is_quoted, 100.0).otherwise(compared)
+
+    return (mention("title") + mention("body")) / 2
 
 
 def ratio(common: str, length: str, other_length: str) -> str:

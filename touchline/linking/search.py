@@ -38,6 +38,10 @@ _THREAD_CUES = f"""
         regexp_extract_all(clean_title, '{_AFTER_VERSUS}'),
         whole -> transform(sequence(1, length(whole)), n -> left(whole, n)))))"""
 _IS_VERSUS_CUE = "startswith(cue, ' ')"
+_IS_NAMED = "arrays_overlap(rare_words, split(clean_title, ' '))"
+
+# `known` is a thread's resemblance to the competition, if an earlier step has compared the two.
+_COMPETITION_CEILING = f"coalesce(known, {scoring.competition_ceiling()})"
 
 
 def best_matches(
@@ -54,34 +58,39 @@ def best_matches(
     """
     profiles = materialize(thread_profiles(threads))
     fixtures = materialize(fixture_profiles(matches, aliases))
-    leads = materialize(_best(_scored(_named_pairs(profiles, fixtures))))
-    links = _best(leads.union(_scored(_rival_pairs(profiles, fixtures, leads, exact_from))))
+    named = materialize(_scored(_named_pairs(profiles, fixtures), profiles))
+    rivals = _rival_pairs(profiles, fixtures, named, exact_from)
+    links = _best(named.union(_scored(rivals, profiles)))
     return profiles.selectExpr("thread_id", "day AS thread_date").join(links, "thread_id", "left")
 
 
-def pairs_sharing_a_rare_word(thread_words: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Distinct pairs of a `thread_id` and a fixture, from rows of `thread_id`, `day` and `word`."""
-    postings = fixtures.withColumn("word", F.explode("rare_words")).drop("rare_words")
-    pairs = thread_words.join(postings, ["day", "word"]).drop("day", "word")
-    return pairs.repartition(task_count(pairs.sparkSession), "thread_id").distinct()
-
-
 def _named_pairs(profiles: DataFrame, fixtures: DataFrame) -> DataFrame:
     words = profiles.selectExpr(
         "thread_id", "day", "explode(array_distinct(split(clean_title, ' '))) AS word"
     )
-    pairs = pairs_sharing_a_rare_word(words, fixtures).join(profiles, "thread_id")
-    return _with_teams(pairs.withColumn("floor", F.lit(scoring.THRESHOLD)))
+    postings = fixtures.withColumn("word", F.explode("rare_words")).drop("rare_words")
+    pairs = (
+        words.join(postings, ["day", "word"])
+        .drop("day", "word")
+        .repartition(task_count(words.sparkSession), "thread_id")
+        .distinct()
+        .join(profiles.drop("title", "body"), "thread_id")
+    )
+    return _with_teams(pairs.selectExpr("*", f"{scoring.THRESHOLD} AS floor", "double(NULL) AS known"))
 
 
 def _rival_pairs(
-    profiles: DataFrame, fixtures: DataFrame, leads: DataFrame, lowest: float = scoring.THRESHOLD
+    profiles: DataFrame, fixtures: DataFrame, named: DataFrame, lowest: float = scoring.THRESHOLD
 ) -> DataFrame:
     """All other pairs that might score at least `lowest` and as much as their thread's lead."""
+    compared = F.map_from_entries(F.collect_list(F.struct("competition", "resemblance")))
+    leads = named.groupBy("thread_id").agg(
+        F.max("match_score").alias("match_score"), compared.alias("resemblances")
+    )
     threads = (
         profiles.join(leads, "thread_id", "left")
         .withColumn("floor", F.greatest("match_score", F.lit(lowest)))
-        .drop("title", "body", "match_id", "match_score")
+        .drop("title", "body", "match_score")
     )
     shelved = _shelved(fixtures)
     traits = (f"{team}_{trait}" for team in TEAMS for trait in ("length", "share"))
@@ -96,8 +105,8 @@ def _rival_pairs(
         .selectExpr(*threads.columns, "cue", "shelf", "scoreline_bonus")
         .repartition(task_count(threads.sparkSession), "thread_id")
     )
-    pairs = _with_teams(visits.join(shelved, _SHELF).where(_reaches_floor(_pair_ceiling())))
-    return pairs.join(profiles.select("thread_id", "title", "body"), "thread_id")
+    pairs = visits.join(shelved, _SHELF).withColumn("known", F.expr("resemblances[competition]"))
+    return _with_teams(pairs.where(_reaches_floor(_pair_ceiling())).where(f"NOT {_IS_NAMED}"))
 
 
 def _shelved(fixtures: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def _pair_ceiling() -> str:
         return f"greatest({scoring.ceiling_by_letters(team)}, IF(cue = '', 0, {by_words}))"
 
     bonus = f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_BONUS}, 0)"
-    return scoring.score(" + ".join(map(ceiling, TEAMS)), scoring.competition_ceiling(), bonus)
+    return scoring.score(" + ".join(map(ceiling, TEAMS)), _COMPETITION_CEILING, bonus)
 
 
 def _reaches_floor(score: str) -> str:
@@ -146,18 +155,31 @@ def _reaches_floor(score: str) -> str:
 def _with_teams(pairs: DataFrame) -> DataFrame:
     """The pairs that can still reach their floor once the teams, the cheaper part, are scored."""
     bonus = F.expr(f"{scoring.SCORELINE_BONUS} + {scoring.VERSUS_BONUS}")
-    at_best = scoring.score("teams", scoring.competition_ceiling(), "bonus")
+    at_best = scoring.score("teams", _COMPETITION_CEILING, "bonus")
     scored = pairs.withColumns({"teams": scoring.team_similarity(), "bonus": bonus})
     return scored.where(_reaches_floor(at_best))
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole score of each thread's best pair per competition name.
+
+    The texts are fetched only now, and compared with each name at most once.
+    """
+    so_far = F.round(F.expr(scoring.score("teams", "0", "bonus")), scoring.SCORE_DECIMALS)
+    narrow = pairs.select("thread_id", "competition", "match_id", "teams", "bonus", "known")
+    texts = {text: F.expr(f"IF(known IS NULL, {text}, '')") for text in ("title", "body")}
     score = scoring.score("teams", "resemblance", "bonus")
-    complete = pairs.withColumn("resemblance", scoring.competition_similarity())
-    return complete.selectExpr("thread_id", "match_id", f"{score} AS match_score")
+    return (
+        earliest_per_key(narrow, ["thread_id", "competition"], [-so_far, "match_id"])
+        .repartition(task_count(pairs.sparkSession), "thread_id")
+        .join(profiles.select("thread_id", *texts), "thread_id")
+        .withColumns(texts)
+        .withColumn("resemblance", F.coalesce("known", scoring.competition_similarity()))
+        .selectExpr("thread_id", "competition", "resemblance", "match_id", f"{score} AS match_score")
+    )
 
 
 def _best(scored: DataFrame) -> DataFrame:
     score = F.round("match_score", scoring.SCORE_DECIMALS)
-    above = scored.where(score > scoring.THRESHOLD)
+    above = scored.where(score > scoring.THRESHOLD).select("thread_id", "match_id", "match_score")
     return earliest_per_key(above, ["thread_id"], [-score, "match_id"])
