@@ -5,7 +5,7 @@ its very beginning or end. That depends on nothing outside the run, so an edit e
 an anchor away, and any `2k - s - 1` words that two texts share hold a common anchor.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,16 +37,21 @@ def anchors(text: Column, syncmers: Syncmers = Syncmers()) -> Column:
     """
     width = syncmers.k - syncmers.s + 1
 
-    def anchor(position: Column, content: Column) -> Column:
-        return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
+    def anchor(position: Column, *content: Column) -> Column:
+        return F.struct(position.alias("position"), F.xxhash64(*content).alias("hash"))
 
     def closed(inner: Column) -> Column:
+        # Elements are picked one by one, because inside a lambda `slice` copies the whole list.
+        def at(start: Column, steps: Iterable[int]) -> list[Column]:
+            return [inner[start + step] for step in steps]
+
         def is_closed(start: Column) -> Column:
-            lowest = F.array_min(F.slice(inner, start + 1, width))
-            return F.least(inner[start], inner[start + (width - 1)]) == lowest
+            first, *middle, last = at(start, range(width))
+            return F.least(first, last) <= F.least(first, *middle, last)
 
+        tiling = [*range(0, width - 1, syncmers.s), width - 1]
         starts = F.filter(_starts(inner, width), is_closed)
-        return F.transform(starts, lambda start: anchor(start, F.slice(inner, start + 1, width)))
+        return F.transform(starts, lambda start: anchor(start, *at(start, tiling)))
 
     def of_words(words: Column) -> Column:
         inner = F.transform(
