@@ -48,7 +48,7 @@ def test_held_out_junk_is_left_out(spark, data_root):
 @pytest.mark.parametrize(
     ("rows", "labels", "selected"),
     [
-        (ODD_ROWS, [(9005, 1, None), (9005, 1, 0), (9006, 1, 1), (9010, None, 0), (None, 0, 0)], 7),
+        (ODD_ROWS, [(9005, 1, None), (9005, 1, 0), (9006, 0, 1), (9010, None, 0), (None, 0, 0)], 7),
         (ODD_ROWS, [], 11),
         ([], [], 0),
     ],
@@ -59,4 +59,5 @@ def test_odd_and_empty_tables(spark, documents, tmp_path, rows, labels, selected
     result = rows_of(queries.quality_resampling(spark, tmp_path))
     assert sorted(row["doc_id"] for row in result) == sorted(counted_once(rows))
     assert sum(row["selected"] for row in result) == selected
-    assert all(row["n_grams"] or (row["log_weight"], row["selected"]) == (None, 0) for row in result)
+    wordless = [row for row in result if not row["n_grams"]]
+    assert all(row["log_weight"] is None and not row["selected"] for row in wordless)

@@ -83,13 +83,16 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
-    """Weigh every document against those that `labels` calls good and not toxic, and select as
-    large a share of the corpus as these are of the labelled documents (all, without labels)."""
+    """Each document's weight against the good, non-toxic ones in `labels`, and whether it is drawn.
+
+    As large a share of the corpus is selected as is good among the labelled; all, without labels.
+    """
     documents = read_table(spark, folder, "documents")
-    is_good = F.bool_and(F.expr("quality = 1 AND toxic IS DISTINCT FROM 1")).alias("is_good")
     labels = read_table(spark, folder, "labels").dropna(subset=["doc_id", "quality"])
-    verdicts = labels.groupBy("doc_id").agg(is_good)
+    verdicts = labels.groupBy("doc_id").agg(
+        F.expr("bool_and(quality = 1) AS is_good"), F.expr("bool_or(toxic <=> 1) AS is_toxic")
+    )
     share = measure(verdicts, share=F.expr("coalesce(avg(int(is_good)), 1)"))["share"]
-    target = with_texts(verdicts.where("is_good"), document_texts(documents))
+    target = with_texts(verdicts.where("is_good AND NOT is_toxic"), document_texts(documents))
     model = fit_importance_model(target, documents)
     return gumbel_top_k(importance_weights(documents, model), share)
