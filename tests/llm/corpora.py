@@ -76,7 +76,8 @@ def write_documents(spark: SparkSession, folder: Path, rows: list, files: int =
     table = folder / "documents.parquet"
     table.mkdir(parents=True)
     for part in range(files):
-        pq.write_table(pa.Table.from_pylist(records[part::files], SCHEMA), table / f"{part}.parquet")
+        dealt = pa.Table.from_pylist(records[part::files], SCHEMA)
+        pq.write_table(dealt, table / f"{part}.parquet")
     return spark.read.parquet(str(table))
 
 

@@ -36,8 +36,9 @@ def test_likeness_follows_shared_text_and_its_order(spark):
     reordered = [word for start in range(580, -1, -20) for word in words[start : start + 20]]
     partners = [words, ["shifted", *words], words[:300] + other[:300], reordered, other, []]
     pairs = [(" ".join(words), " ".join(partner)) for partner in partners] + [(None, "")]
-    compared = spark.createDataFrame(pairs).select(likeness(*map(anchors, map(F.col, ("_1", "_2")))))
-    same, shifted, half, scrambled, unrelated, empty, both_empty = (v for (v,) in compared.collect())
+    alike = likeness(anchors(F.col("_1")), anchors(F.col("_2")))
+    compared = spark.createDataFrame(pairs).select(alike).collect()
+    same, shifted, half, scrambled, unrelated, empty, both_empty = (v for (v,) in compared)
     assert (same, unrelated, empty, both_empty) == (1, 0, 0, 1) and shifted > 0.98
     assert half == pytest.approx(1 / 3, abs=0.05) and 0.2 < scrambled < 0.6
 

@@ -68,7 +68,7 @@ def test_notices_are_found_despite_changes_and_told_from_their_relatives(documen
         scattered,
         "Licensed under CC BY-NC 4.0. All rights reserved.",
     )
-    scanned = [found for _, found in tuples_of(scan_licenses(documents(rows)), "doc_id", "findings")]
+    scanned = [found for _, _, found in tuples_of(scan_licenses(documents(rows)))]
     labels = [{finding["label"] for finding in found} for found in scanned]
     assert labels == [{"mit"}, {"lgpl"}, set(), {"cc-by", "cc-by-nc", "all-rights-reserved"}]
     [notice], size = scanned[0], len(alphanumeric_words(NOTICE_OF["mit"]))

@@ -81,7 +81,8 @@ def test_pieces_restore_every_document_and_fill_their_sequences(
 def test_sequences_are_padded_except_at_a_power_of_two(documents):
     whole = packing.Packing(capacity=6, filler_share=0)
     table = documents(numbered(" a a a", " a a", " a"), files=1)
-    sequences = packing.assemble_sequences(packing.pack_documents(table, packing=whole), 6, pad_id=9)
+    pieces = packing.pack_documents(table, packing=whole)
+    sequences = packing.assemble_sequences(pieces, capacity=6, pad_id=9)
     found = tuples_of(sequences, "n_tokens", "offsets", "ids")
     assert [(*row, np.frombuffer(ids, "<u4").tolist()) for *row, ids in found] == [
         (4, [0], [257, 257, 257, 1]),

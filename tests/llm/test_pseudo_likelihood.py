@@ -20,8 +20,8 @@ def test_the_network_gives_a_distribution_and_its_true_gradient():
     network, chance = WindowNetwork(5, 4, reach=2, embedding=3, hidden=6), np.random.default_rng(0)
     parameters = chance.normal(0, 0.5, len(network.initial(np.full(4, 0.25), seed=0)))
     neighbours, classes = chance.integers(0, 5, (9, 4)), chance.integers(0, 4, 9)
-    every_class = [network.log_probabilities(parameters, neighbours, np.full(9, n)) for n in range(4)]
-    assert np.exp(every_class).sum(axis=0) == pytest.approx(np.ones(9))
+    by_class = [network.log_probabilities(parameters, neighbours, np.full(9, n)) for n in range(4)]
+    assert np.exp(by_class).sum(axis=0) == pytest.approx(np.ones(9))
 
     def loss(changed: np.ndarray) -> float:
         return -network.log_probabilities(changed, neighbours, classes).mean()

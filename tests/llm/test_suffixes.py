@@ -3,7 +3,15 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, counted_once, edited, grams, non_space_words, numbered, prose
+from tests.llm.corpora import (
+    ODD_ROWS,
+    counted_once,
+    edited,
+    grams,
+    non_space_words,
+    numbered,
+    prose,
+)
 from tests.support.datasets import tuples_of
 from touchline.llm.spans import cut_spans
 from touchline.llm.suffixes import remove_repeats, repeated_spans

@@ -29,8 +29,9 @@ class SuffixAutomaton:
                     state = self._links[state]
         self.whole: list[list[int]] = [[] for _ in self.moves]
         for number, tokens in enumerate(sequences):
-            if tokens:
-                self.whole[reduce(lambda at, token: self.moves[at][token], tokens, ROOT)] += [number]
+            state = reduce(lambda at, token: self.moves[at][token], tokens, ROOT)
+            if state != ROOT:
+                self.whole[state].append(number)
         for state in sorted(range(1, len(self.moves)), key=self._longest.__getitem__):
             self.whole[state] += self.whole[self._links[state]]
 

@@ -121,9 +121,10 @@ def sum_over_tasks(
         filled = np.flatnonzero(vector)
         yield pa.record_batch({"slot": filled, "value": vector[filled]})
 
-    sums = rows.mapInArrow(entries, "slot long, value double").groupBy("slot").sum("value").toArrow()
+    summed = rows.mapInArrow(entries, "slot long, value double").groupBy("slot").sum("value")
+    slots, sums = summed.toArrow().columns
     total = np.zeros(size)
-    total[sums[0].to_numpy()] = sums[1].to_numpy()
+    total[slots.to_numpy()] = sums.to_numpy()
     return total
 
 

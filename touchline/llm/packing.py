@@ -118,10 +118,12 @@ def difference(lengths: Sequence[int], count: int) -> list[Window]:
     queue = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]
     heapify(queue)
     while len(queue) > 1:
-        (_, number, heaviest, first), (_, _, other_heaviest, second) = heappop(queue), heappop(queue)
+        _, number, heaviest, first = heappop(queue)
+        _, _, other_heaviest, second = heappop(queue)
         fewer, merged = sorted((first, second), key=len)
         meeting = range(len(fewer) + len(merged) - count)
-        rising, falling = [heappop(merged) for _ in meeting], [heappop(fewer) for _ in meeting][::-1]
+        rising = [heappop(merged) for _ in meeting]
+        falling = reversed([heappop(fewer) for _ in meeting])
         joined = [(up[0] + down[0], up[1] + down[1]) for up, down in zip(rising, falling)]
         for window in joined + fewer:
             heappush(merged, window)
@@ -135,9 +137,9 @@ def _cut(counts: np.ndarray, packing: Packing) -> Columns:
     """The pieces of a pool in token order: full sequences, then the rest whole or as fillers."""
     full, rests = np.divmod(counts, packing.capacity)
     by_preference = np.lexsort([rests, full == 0])
-    as_fillers = by_preference[np.cumsum(rests[by_preference]) <= packing.filler_share * rests.sum()]
+    within_share = np.cumsum(rests[by_preference]) <= packing.filler_share * rests.sum()
     steps = np.full(len(counts), packing.capacity)
-    steps[as_fillers] = packing.filler_tokens
+    steps[by_preference[within_share]] = min(packing.filler_tokens, packing.capacity)
     pieces = full + -(-rests // steps)
     rows, numbers = arrays.owners_of(pieces), arrays.ranges(np.zeros_like(pieces), pieces)
     full_before = np.minimum(numbers, full[rows])
@@ -149,7 +151,8 @@ def _cut(counts: np.ndarray, packing: Packing) -> Columns:
 def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's sequence, numbered from 0, and its offset there."""
     partial = np.flatnonzero(lengths < capacity)
-    windows = [partial[sorted(items)] for _, items in fill_windows(lengths[partial].tolist(), capacity)]
+    filled = fill_windows(lengths[partial].tolist(), capacity)
+    windows = [partial[sorted(items)] for _, items in filled]
     windows += list(np.flatnonzero(lengths == capacity)[:, None])
     pieces, sizes = np.concatenate(windows), np.array([len(window) for window in windows])
     passed = arrays.bounds_of(lengths[pieces])

@@ -124,11 +124,12 @@ def _signatures(block: pa.RecordBatch, search: PassageSearch) -> Columns:
     for part in blocks([block]):
         shingles, counts = split_words(part["text"], NON_SPACE).grams(search.shingle_words)
         bounds, ids = arrays.bounds_of(counts), part["doc_id"].to_numpy()
-        windows = [_signature_windows(shingles, bounds, n, search) for n in range(search.signatures)]
-        windows = arrays.concatenate(windows)
+        of_signature = partial(_signature_windows, shingles, bounds, search=search)
+        windows = arrays.concatenate(list(map(of_signature, range(search.signatures))))
         windows = arrays.select(windows, arrays.stable_order(windows["position"]))
         rows = np.searchsorted(bounds, windows["position"], "right") - 1
-        found.append(windows | {"doc_id": ids[rows], "position": windows["position"] - bounds[rows]})
+        windows["position"] -= bounds[rows]
+        found.append(windows | {"doc_id": ids[rows]})
     return arrays.concatenate(found)
 
 

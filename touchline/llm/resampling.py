@@ -1,8 +1,8 @@
 """Choosing documents that resemble a target, by importance resampling (Xie et al., 2023).
 
 Two bag-of-n-grams models over hashed words and word pairs are counted, one on the target and one on
-the whole raw corpus. A document's weight is the ratio of its probabilities under them. Adding Gumbel
-noise to the log weights and taking the k highest samples k documents without replacement.
+the whole raw corpus. A document's weight is the ratio of its probabilities under them. Adding
+Gumbel noise to the log weights and taking the k highest samples k documents without replacement.
 """
 
 from collections.abc import Iterable

@@ -1,9 +1,9 @@
 """Exactly repeated passages, found with a sparse suffix array.
 
 Of all suffixes of the corpus only those at minimisers are kept: in every passage of `min_words`,
-the one whose first words, its *head*, have the lowest hash. The choice depends on the passage alone,
-so all its copies keep the same suffix. Kept suffixes are sorted, neighbours are compared to see how
-far they agree to the right, and each match is extended to the left.
+the one whose first words, its *head*, have the lowest hash. The choice depends on the passage
+alone, so all its copies keep the same suffix. Kept suffixes are sorted, neighbours are compared to
+see how far they agree to the right, and each match is extended to the left.
 
 A suffix whose head is unique can match nothing, so words are fetched only for the others.
 """
