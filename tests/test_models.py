@@ -197,8 +197,9 @@ def test_regimes_of_very_few_matches(inputs, temperatures):
 
 
 def test_a_title_with_a_typo_in_every_name_has_its_match_as_a_candidate(inputs):
-    crowd = (match(key, home_team=team(key, f"{'abcde'[key % 5] * key} Rovers")) for key in range(9, 40))
-    inputs.add("match_docs", match(1), *({**other, "away_team": team(4)} for other in crowd))
-    titled = links.titled_threads(inputs.frame("forum_threads", thread("t", "Velmorr vs Tarnwik Rovrs")))
+    crowd = (team(key, f"{'abcde'[key % 5] * key} Rovers") for key in range(9, 40))
+    inputs.add("match_docs", match(1), *(match(t["id"], away=4, home_team=t) for t in crowd))
+    fetches = inputs.frame("forum_threads", thread("t", "Velmorr vs Tarnwik Rovrs"))
+    titled = links.titled_threads(fetches)
     candidates = links.candidate_features(titled, read_matches(inputs.workspace))
     assert tuples_of(candidates, "match_id", "weaker_team") == [(1, 1.0)]

@@ -231,7 +231,7 @@ def test_only_wanted_files_of_a_folder_are_opened(spark, tmp_path):
 
 
 def test_exactly_the_texts_that_python_reads_as_objects_are_readable(spark):
-    parts = ["{", "}", "[", "]", ",", ":", " ", "null", '"id":', '{"id":4}', '"reached":true', "'a'"]
+    parts = [*"{}[],: ", "null", '"id":', '{"id":4}', '"reached":true', "'a'"]
     texts = ["".join(chosen) for size in range(5) for chosen in product(parts, repeat=size)]
     texts += ['[null,{"id":4}]', '[{"id":4},5]', '[[{"id":4}]]', '{"id":4},"score":{"home":1}']
     decoded = decode_objects("text", struct(id=LONG))

@@ -121,13 +121,14 @@ def test_landed_files_reach_the_named_and_the_processed_tables(inputs):
 
     table = {"fetchDate": "2025-04-05", "competitionId": "70", "standings": [{"table": [{}, {}]}]}
     season = {"id": 400, "startDate": "2024-08-10", "endDate": "2025-05-24"}
+    versions = [sent(2, "05"), sent(2, "05", venue="not processed"), sent(2, "05", stage="FINAL")]
     inputs.add("match_docs", match(1))
     inputs.add("weather_docs", {"match_id": 1, **weather()})
     inputs.add("standings_docs", standings(0, entry(1)))
     inputs.add(
         "raw_files",
         file("match_data/1.json", sent(1, "09")),
-        file("match_data/2.json", [sent(2, "05"), sent(2, "05", venue="?"), sent(2, "05", stage="")]),
+        file("match_data/2.json", versions),
         file("match_data/3.json", {}),
         file("match_data/4.json", "{"),
         file("weather_archive/2.json", weather()),

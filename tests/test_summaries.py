@@ -135,7 +135,8 @@ def test_every_match_day_ends_with_a_stored_a_recorded_or_a_template_article(dat
         key = f"{bundle['match_date']}_{ascii_only(bundle['league'])}"
         if (path := f"match_summaries/{key}.md") not in taken:
             answer = answers.get((bundle["match_date"], bundle["league"]))
-            generated = (path, "model", answer) if answer else (path, "template", len(bundle["matches"]))
+            sections = len(bundle["matches"])
+            generated = (path, "model", answer) if answer else (path, "template", sections)
             expected[key] = min(expected.get(key, generated), generated)
             taken.add(path)
     served = {}
@@ -151,7 +152,8 @@ def test_fact_checks_equal_reading_the_articles_line_by_line(dataset):
         if played["match_date"] and (league := dig(played, "competition", "name")) is not None:
             teams = (ascii_only(dig(played, side, "name")) for side in ("home_team", "away_team"))
             result = played["id"], "{home_goals}-{away_goals}".format(**played)
-            known[f"{played['match_date']}_{ascii_only(league)}"][" vs ".join(teams).strip()] = result
+            day = f"{played['match_date']}_{ascii_only(league)}"
+            known[day][" vs ".join(teams).strip()] = result
     expected = []
     for path, text in articles_of(dataset).items():
         if not (name := re.fullmatch(r".*/(\d{4}-\d\d-\d\d_[^/]*)\.md", path)):
@@ -161,23 +163,25 @@ def test_fact_checks_equal_reading_the_articles_line_by_line(dataset):
             sections += [[]] * line.startswith("## ")
             for section in sections[-1:]:
                 section.append(line)
-        stated = {
-            lines[0][3:].strip(): [*re.findall(r"Final Score: ([0-9]+-[0-9]+)", "\n".join(lines)), None]
-            for lines in reversed(sections)
-        }
+        stated = {}
+        for lines in sections:
+            score = re.search(r"Final Score: ([0-9]+-[0-9]+)", "\n".join(lines))
+            stated.setdefault(lines[0][3:].strip(), score and score[1])
         for heading in stated | known[name[1]]:
             match_id, stored = known[name[1]].get(heading, (None, None))
-            expected.append((path, heading, match_id, stated.get(heading, [None])[0], stored))
+            expected.append((path, heading, match_id, stated.get(heading), stored))
     found = sorted(tuple(row.values())[:-1] for row in dataset.run(queries.summary_fact_check))
     assert found == sorted(expected)
 
 
 def test_each_verdict_of_the_fact_check(inputs):
-    inputs.add("match_docs", match(1), match(2, goals=(0, 0)), *(match(n, away=n) for n in (5, 6, 7)))
+    inputs.add("match_docs", match(1), match(2, goals=(0, 0)))
+    inputs.add("match_docs", *(match(key, away=key) for key in (5, 6, 7)))
     # The article is made up.
     article = (
         "# Day\\n##  FC Velmor vs Tarnwick Rovers \nFinal Score: 2-1, Final Score: 0-0"
-        "## FC Velmor vs Tarnwick Rovers\nFinal Score: 9-9\n## FC Velmor vs Team 5\nFinal Score: 2-10"
+        "## FC Velmor vs Tarnwick Rovers\nFinal Score: 9-9"
+        "\n## FC Velmor vs Team 5\nFinal Score: 2-10"
         "\n## FC Velmor vs Team 6\nFinal Score: ?\n### FC Velmor vs Team 7\n## Others"
     )
     names = "old/2025-04-05_Crown Division", "2025-02-30_Crown Division", "notes"

@@ -68,7 +68,8 @@ def test_position_moves(inputs, answer):
         standings(3, entry(1, 5)),
         {**standings(4, entry(1, 7)), "season": {**SEASON, "id": 401}},
     )
-    assert answer("position_moves", "fetch_date", "previous_date", "places_gained", "best_position") == [
+    shown = "fetch_date", "previous_date", "places_gained", "best_position"
+    assert answer("position_moves", *shown) == [
         (april(5), None, None, 4),
         (april(7), april(5), 2, 2),
         (april(8), april(7), -3, 2),
@@ -77,13 +78,14 @@ def test_position_moves(inputs, answer):
 
 
 def test_file_inventory(inputs, answer):
+    articles, tables = "match_summaries", "standings_data"
     expected = [
         ("loose.json", None, None, None, None, "ignored"),
         ("match_data/007.json", "match_data", "007", 7, None, "pending"),
         ("match_data/7.json", "match_data", "7", 7, None, "stored"),
         ("match_data/old/8.json", "match_data", None, None, None, "ignored"),
-        ("match_summaries/a/2025-04-05_X.md", "match_summaries", "2025-04-05_X", None, april(5), "article"),
-        ("standings_data/2025-02-30_1.json", "standings_data", "2025-02-30_1", None, None, "pending"),
+        (f"{articles}/a/2025-04-05_X.md", articles, "2025-04-05_X", None, april(5), "article"),
+        (f"{tables}/2025-02-30_1.json", tables, "2025-02-30_1", None, None, "pending"),
     ]
     inputs.add("match_docs", match(7))
     inputs.add("raw_files", *(file(row[0], "") for row in expected))
@@ -139,7 +141,8 @@ def test_recent_pass_rates(inputs, answer):
     scans = [("matches", 0, score) for score in (0.0, 10.0, 20.0, 30.0)]
     scans += [("matches", 1, 100.0), ("matches", 2, None), ("matches", -1, 7.0), ("Other", 0, None)]
     for number, (name, days, score) in enumerate(scans):
-        result = {"job_start_time": KICKOFF + timedelta(days), "job_quality_result": {"score": score}}
+        started = KICKOFF + timedelta(days)
+        result = {"job_start_time": started, "job_quality_result": {"score": score}}
         inputs.add("quality_scans", {"scan_id": number, "scanned_table": name, **result})
     unscored = [(name, 0, 0.0) for name in ("Other", "discussions", "standings", "weather")]
     assert answer("recent_pass_rates") == sorted([("matches", 4, 40.0), *unscored])
@@ -148,8 +151,8 @@ def test_recent_pass_rates(inputs, answer):
 def test_league_table_rebuild(inputs, answer):
     void = match(4, 1, 1), match(5, status="AWARDED"), match(6, goals=(-1, 0))
     inputs.add("match_docs", match(1, 1, 2), match(2, 3, 4), match(3, 2, 4, goals=(0, 0)), *void)
-    shown = "standing_type", "table_position", "team_id", "played_games", "points", "goal_difference"
-    assert answer("league_table_rebuild", *shown) == [
+    shown = "standing_type", "table_position", "team_id", "played_games", "points"
+    assert answer("league_table_rebuild", *shown, "goal_difference") == [
         ("AWAY", 1, 4, 2, 1, -1),
         ("AWAY", 2, 2, 1, 0, -1),
         ("HOME", 1, 1, 1, 3, 1),

@@ -56,7 +56,9 @@ def in_prevailing_mood(comments: DataFrame, mood_model: Model) -> DataFrame:
     return lookup_join(moody.drop("confidence"), prevailing, ["match_id", "mood"])
 
 
-def representative_comments(records: DataFrame, comments: DataFrame, mood_model: Model) -> DataFrame:
+def representative_comments(
+    records: DataFrame, comments: DataFrame, mood_model: Model
+) -> DataFrame:
     """One comment per match, with its `agreement` with the other `candidates` of its `mood`."""
     pool, size = materialize_measured(
         in_prevailing_mood(match_comments(records, comments), mood_model),

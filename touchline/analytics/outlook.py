@@ -71,7 +71,7 @@ def _team_views(feed: DataFrame, now: datetime) -> DataFrame:
         .where((F.col("home_team_id") != F.col("away_team_id")) & (is_played | is_ahead))
         .withColumn("is_played", is_played)
     )
-    results = (F.when(F.col("is_played"), F.col(name)).alias(name) for name in ("outcome", "points"))
+    results = (F.expr(f"IF(is_played, {name}, NULL) AS {name}") for name in ("outcome", "points"))
     return team_results(matches).select(*_TEAM, "match_id", "opponent_id", "at_home", *results)
 
 
@@ -97,7 +97,8 @@ def _teams(views: DataFrame) -> DataFrame:
     return (
         records.join(schedules, _TEAM, "left")
         .withColumn("fixtures", or_empty("fixtures"))
-        .withColumns({"fixtures_left": F.size("fixtures").cast("long"), "expected_points": expected})
+        .withColumn("fixtures_left", F.size("fixtures").cast("long"))
+        .withColumn("expected_points", expected)
     )
 
 

@@ -106,7 +106,8 @@ def _recent_valid_threads(workspace: Workspace, days: int) -> tuple[DataFrame, l
     while True:
         looked_at = latest_values(current, creation_date(), reach)
         is_recent = creation_date().isin(looked_at)
-        recent = materialize(fetches.where(is_recent).join(current.where(is_recent), version, "semi"))
+        wanted = current.where(is_recent)
+        recent = materialize(fetches.where(is_recent).join(wanted, version, "semi"))
         comments = workspace.input("forum_comments").join(recent, "thread_id", "semi")
         valid = _valid(recent, comments)
         dates = latest_values(valid, creation_date(), days)

@@ -8,6 +8,9 @@
    reaches its floor, and most threads visit none.
 3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored.
 
+In both rounds the teams are scored first, and only a thread's best pair per competition name meets
+the long texts. What the first round learns about a competition also tightens the second's ceilings.
+
 The ceilings never fall below the true score, so the result equals that of comparing all pairs.
 """
 
@@ -75,8 +78,9 @@ def _named_pairs(profiles: DataFrame, fixtures: DataFrame) -> DataFrame:
         .repartition(task_count(words.sparkSession), "thread_id")
         .distinct()
         .join(profiles.drop("title", "body"), "thread_id")
+        .selectExpr("*", f"{scoring.THRESHOLD} AS floor", "double(NULL) AS known")
     )
-    return _with_teams(pairs.selectExpr("*", f"{scoring.THRESHOLD} AS floor", "double(NULL) AS known"))
+    return _with_teams(pairs)
 
 
 def _rival_pairs(
@@ -168,14 +172,14 @@ def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     so_far = F.round(F.expr(scoring.score("teams", "0", "bonus")), scoring.SCORE_DECIMALS)
     narrow = pairs.select("thread_id", "competition", "match_id", "teams", "bonus", "known")
     texts = {text: F.expr(f"IF(known IS NULL, {text}, '')") for text in ("title", "body")}
-    score = scoring.score("teams", "resemblance", "bonus")
+    score = F.expr(scoring.score("teams", "resemblance", "bonus"))
     return (
         earliest_per_key(narrow, ["thread_id", "competition"], [-so_far, "match_id"])
         .repartition(task_count(pairs.sparkSession), "thread_id")
         .join(profiles.select("thread_id", *texts), "thread_id")
         .withColumns(texts)
         .withColumn("resemblance", F.coalesce("known", scoring.competition_similarity()))
-        .selectExpr("thread_id", "competition", "resemblance", "match_id", f"{score} AS match_score")
+        .select("thread_id", "competition", "resemblance", "match_id", score.alias("match_score"))
     )
 
 

@@ -1,8 +1,7 @@
 """Validation runs that separate valid documents from invalid ones.
 
-Each run replaces one table, in one pass and without a shuffle of its own. Its folder
-`verdict=valid` holds the valid documents unchanged, `verdict=quarantined` the others with their
-`errors`.
+Each run replaces one table in one write. Its folder `verdict=valid` holds the valid documents
+unchanged, `verdict=quarantined` the others with their `errors`.
 """
 
 from collections.abc import Callable

@@ -29,6 +29,8 @@ from touchline.session import scoped_settings, task_count
 from touchline.sources.filesystem import Location
 
 _STATE = "_table.json"
+_CHANGE = "_change.json"
+_PENDING = "pending.json"
 
 # Many small partitions cost time per file, not per byte, so they must not all go to one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -90,12 +92,12 @@ class Table:
         return self.append(absent_from(rows, self.read(), self.key) if self.exists() else rows)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Let `rows` take the place of those with their keys. Only such rows' files are rewritten."""
+        """Replace the rows with these keys; only the files that hold any are rewritten."""
         return self._write(rows, "upsert", batch)
 
     def finish_change(self) -> None:
         """Move a committed change in. Every step can be repeated after a stop."""
-        pending = self._side / "pending.json"
+        pending = self._side / _PENDING
         if not pending.exists():
             return
         change, outdated = json.loads(pending.read_text())
@@ -108,7 +110,7 @@ class Table:
             for name in staged.file_paths(".parquet"):
                 (staged / name).move_to(self._folder / name)
             (staged / _STATE).take_place_of(self._folder / _STATE, aside=superseded / _STATE)
-        pending.move_to(superseded / "_change.json")
+        pending.move_to(superseded / _CHANGE)
 
     @cached_property
     def _folder(self) -> Location:
@@ -120,7 +122,7 @@ class Table:
         return Location(self.spark, f"{parent}/_{name}")
 
     def _state(self) -> dict:
-        if (self._side / "pending.json").exists():
+        if (self._side / _PENDING).exists():
             raise UnfinishedChange(f"{self.path} is being changed, or its job must be run again.")
         state = self._folder / _STATE
         return json.loads(state.read_text()) if state.exists() else {}
@@ -132,7 +134,7 @@ class Table:
         state = self._state()
         if not state and self._folder.child_names():
             raise FileExistsError(f"{self.path} holds files that are not this table's.")
-        if batch and "batch" in state and self._is_replayed(batch, Batch(*state["batch"])):
+        if batch and state.get("batch") and self._is_replayed(batch, Batch(*state["batch"])):
             return 0
         change, existed = uuid4().hex, self.initial is not None or bool(state)
         staged = self._side / f"staged-{change}"
@@ -140,16 +142,19 @@ class Table:
         if not row_count and existed and kind != "replace":
             return 0
 
+        # The files that the change takes out; None stands for the whole folder.
         outdated = [] if state and kind != "replace" else None
         if kind == "upsert" and existed:
             keys = self._scan(staged, rows.schema)
             neighbours, outdated = self._around(keys)
             if outdated != []:
                 self._stage(absent_from(neighbours, keys, self.key).select(*rows.columns), staged)
-        state |= {"schema": rows.schema.jsonValue(), "whole": state.get("whole") or kind != "append"}
-        (staged / _STATE).create(json.dumps(state | ({"batch": batch} if batch else {})))
-        (staged / "_change.json").create(json.dumps([change, outdated]))
-        (staged / "_change.json").move_to(self._side / "pending.json")
+        state["schema"] = rows.schema.jsonValue()
+        state["whole"] = state.get("whole") or kind != "append"
+        state["batch"] = batch or state.get("batch")
+        (staged / _STATE).create(json.dumps(state))
+        (staged / _CHANGE).create(json.dumps([change, outdated]))
+        (staged / _CHANGE).move_to(self._side / _PENDING)
         self.finish_change()
         return row_count
 
@@ -184,13 +189,13 @@ class Table:
             .join(keys.select(*self.key), list(self.key), "semi")
         )
         names = [unquote(row.file) for row in holders.select("file").distinct().collect()]
-        return self._scan(self._folder, stored.schema, names) if names else stored.limit(0), names
+        return self._scan(self._folder, stored.schema, *names) if names else stored.limit(0), names
 
-    def _scan(self, folder: Location, schema: StructType, names: Sequence[str] = ("",)) -> DataFrame:
+    def _scan(self, folder: Location, schema: StructType, *names: str) -> DataFrame:
         base = str(folder)
         reader = self.spark.read.schema(schema).option("basePath", base)
         # By default Spark lists each partition folder in a task of its own.
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark)}
         with scoped_settings(self.spark, tasks):
-            rows = reader.parquet(*(f"{base}/{name}" for name in names))
+            rows = reader.parquet(*[f"{base}/{name}" for name in names] or [base])
         return rows.selectExpr(*schema.names)

@@ -32,7 +32,8 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> D
     def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            tree = fs.FileSelector(f"{base}/{folders[number]}", allow_not_found=True, recursive=True)
+            folder = f"{base}/{folders[number]}"
+            tree = fs.FileSelector(folder, allow_not_found=True, recursive=True)
             files = [info for info in system.get_file_info(tree) if info.is_file]
             paths = [info.path.removeprefix(base).lstrip("/") for info in files]
             times, sizes = [info.mtime for info in files], [info.size for info in files]
@@ -55,7 +56,7 @@ def with_file_text(listed: DataFrame, root: str) -> DataFrame:
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         system, base = fs.FileSystem.from_uri(uri)
-        return pa.array([_read(system, f"{base}/{path}") for path in paths.to_pylist()], pa.binary())
+        return pa.array([_read(system, f"{base}/{path}") for path in paths.tolist()], pa.binary())
 
     text = F.make_valid_utf8(content("file_path").cast("string"))
     return listed.select("file_path", "modified_at", text.alias("file_text"))

@@ -43,7 +43,7 @@ def _section() -> Column:
         _sentence("## ", home, " vs ", away),
         _sentence("**Final Score: ", home_goals, "-", away_goals, "**"),
         F.concat_ws(" ", outcome, *weather),
-        text_or(F.nullif(F.concat_ws(" ", *forms), F.lit("")), "Neither side had a published form."),
+        text_or(F.nullif(F.concat_ws(" ", *forms), F.lit("")), "No form had been published."),
     )
 
 

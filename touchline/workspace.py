@@ -86,7 +86,8 @@ class Workspace:
     def landed_stream(self, *folders: str, files_per_batch: int | None = None) -> DataFrame:
         """`landed` as a stream."""
         if self.landing:
-            return stream_folders(self.spark, self.landing, folders, **_batch_limit(files_per_batch))
+            options = _batch_limit(files_per_batch)
+            return stream_folders(self.spark, self.landing, folders, **options)
         return self.input_stream("raw_files", files_per_batch).where(is_under(*folders))
 
     def table(self, spec: TableSpec) -> Table:
