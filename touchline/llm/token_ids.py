@@ -1,6 +1,7 @@
 """Token ids from a byte-level BPE tokenizer, which is asked only once about each different word."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,7 @@ def read_tokenizer(path: str) -> str:
     if (
         (splitting.get("type"), splitting.get("use_regex")) != ("ByteLevel", True)
         or splitting["add_prefix_space"]
+        or parts["model"]["type"] != "BPE"
         or any(parts[step] for step in ("normalizer", "truncation", "padding"))
         or any(token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
         or set(added) & set(b" \n" + _PUNCTUATION)
@@ -46,7 +48,10 @@ class WordwiseEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The tokenizer's own word cache would outlive it in every thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
