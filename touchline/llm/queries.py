@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import document_texts, read_table, with_texts
 from touchline.llm.decontamination import benchmark_overlap
+from touchline.llm.fingerprints import fingerprint_documents
 from touchline.llm.jaccard import similar_groups
 from touchline.llm.language import fit_language_model, identify_languages
 from touchline.llm.licenses import scan_licenses
@@ -96,3 +97,8 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
     target = with_texts(verdicts.where("is_good AND NOT is_toxic"), document_texts(documents))
     model = fit_importance_model(target, documents)
     return gumbel_top_k(importance_weights(documents, model), share)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's syncmer anchors, with their positions."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
