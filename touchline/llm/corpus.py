@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bounds_of, runs
 from touchline.operators.joins import sieve
+from touchline.session import task_count
 from touchline.sources.scratch import materialize
 
 # Text per call of a NumPy kernel: little enough for its arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
 
-# Stored input per task of a step that holds its whole partition in memory.
-PARTITION_BYTES = 8 << 20
+# Stored input per shard, the unit that a step after a shuffle holds in memory at once.
+SHARD_BYTES = 8 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,10 +65,32 @@ class Corpus:
         return cls(texts, int(str(_source(texts).stats().sizeInBytes())))
 
     @property
-    def partitions(self) -> int:
-        """How many partitions keep each one's share of the corpus bounded."""
+    def shards(self) -> int:
+        """How many shards keep each one's share of the corpus bounded."""
         cores = self.texts.sparkSession.sparkContext.defaultParallelism
-        return max(cores, -(-self.stored_bytes // PARTITION_BYTES))
+        return max(cores, -(-self.stored_bytes // SHARD_BYTES))
+
+    def map_shards(
+        self, rows: DataFrame, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Apply `kernel` to all rows of each `shard`, a number below `shards`.
+
+        A task works through its shards one by one, so its memory does not depend on how many
+        shuffle partitions the session has.
+        """
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (
+                batch.slice(start, length)
+                for batch in batches
+                for start, length in zip(*runs(batch["shard"].to_numpy()))
+            )
+            for _, of_shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+                yield from kernel(pa.Table.from_batches(of_shard))
+
+        tasks = min(self.shards, task_count(rows.sparkSession))
+        dealt = rows.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+        return dealt.mapInArrow(apply, schema)
 
 
 def _source(rows: DataFrame):

@@ -4,7 +4,7 @@ There are several keys per word, and most occur once. As Spark rows they would o
 many times, so they are shuffled as packed arrays, there and back:
 
 1. A block *asks* about each of its different keys, and keeps notes on where they came from.
-2. The partition that owns a key *answers* those blocks that need to hear about it.
+2. The shard that owns a key *answers* those blocks that need to hear about it.
 3. Each block *concludes* from its notes and its answers.
 
 A block asks once per key, so a key found in every document costs one entry per block.
@@ -42,22 +42,19 @@ def exchange(
     questions about some keys, with the `block` of each, and names the `block` of each answer.
     `conclude` turns one block's notes and answers into the columns of `schema`.
     """
-    partitions = corpus.partitions
+    shards = corpus.shards
 
     def asking(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(blocks(batches, size=ASKING_BLOCK_BYTES)):
             name = TaskContext.get().partitionId() << 32 | number
             asked, notes = ask(block)
-            owners = asked["key"] % partitions
+            owners = asked["key"] % shards
             order = arrays.stable_order(owners)
             starts, counts = runs(owners[order])
             yield _parcels(owners[order[starts]], name, select(asked, order), counts, questions)
-            yield _notes_parcel(hash((name,)) % partitions, name, _save(notes), questions)
+            yield _notes_parcel(hash((name,)) % shards, name, _save(notes), questions)
 
-    def answering(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        parcels = pa.Table.from_batches(batches)
+    def answering(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         for row in parcels.select(["block", "notes"]).drop_null().to_pylist():
             yield _notes_parcel(0, row["block"], row["notes"], answers)
         given = answer(_unpack(parcels, questions))
@@ -69,13 +66,9 @@ def exchange(
         (notes,) = parcels["notes"].drop_null().to_pylist()
         return pa.table(conclude(dict(np.load(io.BytesIO(notes))), _unpack(parcels, answers)))
 
-    return (
-        corpus.texts.mapInArrow(asking, _parcel_schema(questions))
-        .repartitionById(partitions, "owner")
-        .mapInArrow(answering, _parcel_schema(answers))
-        .groupBy("block")
-        .applyInArrow(concluding, schema)
-    )
+    sent = corpus.texts.mapInArrow(asking, _parcel_schema(questions))
+    returned = corpus.map_shards(sent, answering, _parcel_schema(answers))
+    return returned.groupBy("block").applyInArrow(concluding, schema)
 
 
 def repeated_keys(
@@ -132,11 +125,11 @@ def _repeats(found: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
 
 
 def _parcel_schema(layout: Layout) -> str:
-    return ", ".join(["owner int", "block long", "notes binary", *(f"{n} binary" for n in layout)])
+    return ", ".join(["shard int", "block long", "notes binary", *(f"{n} binary" for n in layout)])
 
 
 def _parcels(
-    owner: np.ndarray | int,
+    shard: np.ndarray | int,
     block: np.ndarray | int,
     columns: Columns,
     counts: np.ndarray,
@@ -144,7 +137,7 @@ def _parcels(
 ) -> pa.RecordBatch:
     """One row for each stretch of `counts` entries."""
     header = {
-        "owner": np.full(len(counts), owner, np.int32),
+        "shard": np.full(len(counts), shard, np.int32),
         "block": np.full(len(counts), block, np.int64),
         "notes": pa.nulls(len(counts), pa.binary()),
     }
@@ -152,8 +145,8 @@ def _parcels(
     return pa.record_batch(header | packed)
 
 
-def _notes_parcel(owner: int, block: int, notes: bytes, layout: Layout) -> pa.RecordBatch:
-    header = {"owner": pa.array([owner], pa.int32()), "block": [block], "notes": [notes]}
+def _notes_parcel(shard: int, block: int, notes: bytes, layout: Layout) -> pa.RecordBatch:
+    header = {"shard": pa.array([shard], pa.int32()), "block": [block], "notes": [notes]}
     return pa.record_batch(header | {name: [b""] for name in layout})
 
 

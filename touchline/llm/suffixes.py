@@ -8,7 +8,7 @@ see how far they agree to the right, and each match is extended to the left.
 A suffix whose head is unique can match nothing, so words are fetched only for the others.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -57,11 +57,10 @@ def repeated_spans(
     kept = repeated_keys(corpus, partial(_minimisers, **shape), _REACH, _by_document, _KEPT)
     wanted = with_texts(materialize(kept), corpus.texts)
     part = F.pmod(F.xxhash64("doc_id", "position"), F.ceil(F.col("count") / part_suffixes))
-    matches = materialize(
-        map_blocks(wanted, partial(_read_suffixes, **shape), _SUFFIXES)
-        .repartition(corpus.partitions, "head", part)
-        .mapInArrow(partial(_match_suffixes, part_suffixes=part_suffixes, **shape), _MATCHES)
-    )
+    suffixes = map_blocks(wanted, partial(_read_suffixes, **shape), _SUFFIXES)
+    suffixes = suffixes.withColumn("shard", F.pmod(F.hash("head", part), corpus.shards))
+    match = partial(_match_suffixes, part_suffixes=part_suffixes, **shape)
+    matches = materialize(corpus.map_shards(suffixes, match, _MATCHES))
     found = matches.where("passage IS NULL").unionByName(_match_across_parts(matches))
     return merge_spans(found, "is_first")
 
@@ -137,17 +136,15 @@ def _suffix_array(table: pa.Table, flank: int) -> tuple[Columns, np.ndarray]:
 
 
 def _match_suffixes(
-    batches: Iterable[pa.RecordBatch], head_words: int, flank: int, part_suffixes: int
+    shard: pa.Table, head_words: int, flank: int, part_suffixes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Sort one partition's suffixes and report the spans that their matches extend to.
+    """Sort one shard's suffixes and report the spans that their matches extend to.
 
     Neighbours that agree on `flank - left` words to the right share a whole passage if they also
     agree on `left` words to the left. Where a head was split into parts, the earliest copy of each
     passage in this part is reported with the `passage` hash, to be matched across parts.
     """
-    if not (batches := list(batches)):
-        return
-    suffixes, common = _suffix_array(pa.Table.from_batches(batches), flank)
+    suffixes, common = _suffix_array(shard, flank)
     by_place = np.lexsort([suffixes["position"], suffixes["doc_id"]])
     is_split = suffixes["count"] > part_suffixes
     left_hashes = _prefix_hashes(suffixes["leftward"], suffixes["head"])
