@@ -51,7 +51,7 @@ def test_every_token_has_its_corpus_count_however_rare(documents):
     texts = {key: tokens(text) for key, text in counted_once(rows).items()}
     counts = Counter(token for own in texts.values() for token in own)
     total = counts.total()
-    scored = rows_of(pseudo_likelihood(documents(rows), MaskedTraining(common_tokens=3, rounds=1)))
+    scored = rows_of(pseudo_likelihood(documents(rows), MaskedTraining(common_tokens=3, phases=1)))
     assert sorted(row["doc_id"] for row in scored) == sorted(texts)
     for row in scored:
         own = texts[row["doc_id"]]
@@ -65,4 +65,4 @@ def test_every_token_has_its_corpus_count_however_rare(documents):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_tokens_is_scored_too(documents, rows):
-    assert pseudo_likelihood(documents(rows), MaskedTraining(rounds=1)).count() == len(rows)
+    assert pseudo_likelihood(documents(rows), MaskedTraining(phases=1)).count() == len(rows)

@@ -40,7 +40,10 @@ def unique_documents(documents: DataFrame) -> DataFrame:
 
 
 def document_texts(documents: DataFrame, *others: str) -> DataFrame:
-    """`doc_id`, `text` and the named other columns of the `unique_documents`."""
+    """What every operator reads: `doc_id`, the whole `text` and the named other columns.
+
+    A row without an id is left out. Rows that share an id count once, with the greatest text.
+    """
     typed = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     return unique_documents(documents.select(*typed, *others))
 

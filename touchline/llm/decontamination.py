@@ -51,6 +51,9 @@ def benchmark_overlap(
     one without words has none. An item without an id hits words but is not listed, and rows that
     share an id are texts of the same item. Words are runs of ASCII letters, digits and non-ASCII
     characters. A null or empty document has no words and no hits.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     parts = _benchmark_parts(benchmark, part_bytes)

@@ -94,7 +94,11 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Per document, the `anchors` of its whole text."""
+    """Per document, the `anchors` of its text; a null or blank text has none.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
+    """
     found = anchors(F.col("text"), syncmers).alias("anchors")
     return document_texts(documents).select("doc_id", found)
 

@@ -67,7 +67,11 @@ def similar_groups(
 
     The components are those of `similar_pairs`, but a large group costs about one comparison per
     member: each set first meets only the most central holder of each of its prefix shingles, and
-    the full join then skips the pairs that this has already connected.
+    the full join then skips the pairs that this has already connected. A text without words is a
+    component of its own.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     share = _as_fraction(threshold)
     ordered = _ordered_sets(documents, share, shingle_words)

@@ -94,6 +94,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's share of all positive regression values. A text that is null or
     has no letter, and any text if the model has no language, is `und` with a score of 0.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     if not model.languages:

@@ -57,6 +57,9 @@ def scan_licenses(
     a notice may be incomplete. A finding has `label`, `is_phrase`, `start_word`, `end_word`
     (excluded) and the `coverage` of its template. Words are runs of ASCII letters, digits and
     non-ASCII characters. A null or empty text has no words and no findings.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(phrases, notices, chaining))
     return map_blocks(document_texts(documents), lambda block: scanner.value.scan(block), _SCANNED)

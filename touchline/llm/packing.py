@@ -3,6 +3,7 @@
 Each task packs one bounded pool of documents at a time, so nothing is shuffled.
 """
 
+import itertools
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -57,6 +58,9 @@ def pack_documents(
     `ids` as little-endian 32-bit integers, `sequence_id` and `offset`. Sequence ids are unique but
     not consecutive. A null or empty text is its end id alone. The tokenizer is read where the job
     is submitted, by default from the folder in the environment variable TOKENIZER_DIR.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(path))
@@ -98,14 +102,18 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
-    """Near-equal windows within `capacity`; their number rises until none overflows."""
-    count = -(-sum(lengths) // capacity)
-    while True:
+    """Near-equal windows within `capacity`; their number rises until none overflows.
+
+    It rises by what the overflow needs, and faster after several tries, since items that pair badly
+    can overflow many windows by very little.
+    """
+    count = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    for attempt in itertools.count():
         windows = difference(lengths, count)
         overflow = sum(max(total - capacity, 0) for total, _ in windows)
         if not overflow:
             return windows
-        count += -(-overflow // capacity)
+        count += max(-(-overflow // capacity), attempt // 4)
 
 
 def difference(lengths: Sequence[int], count: int) -> list[Window]:

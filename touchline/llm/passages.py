@@ -70,6 +70,9 @@ def similar_passages(documents: DataFrame, search: PassageSearch = PassageSearch
     `source_start_word`) and the best `similarity` of the matching passages that make up the span.
     A span begins and ends with a shingle that its source has too. Spans with different sources may
     overlap. Null, empty and short texts have none, nor has the earliest copy.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     corpus = Corpus.of(documents)
     extract, vote = partial(_signatures, search=search), partial(_candidates, search=search)

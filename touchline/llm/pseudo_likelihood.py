@@ -34,8 +34,8 @@ class MaskedTraining:
     """`common_tokens` are ranked and put into up to `classes` of similar total frequency.
 
     As neighbours, the first `embedded_tokens` have an embedding each and the others one per class.
-    Training is one pass over every token of the corpus in `rounds`: each task learns from its own
-    documents, and after each round the tasks' parameters are averaged.
+    Training is one pass over every token of the corpus in `phases`: each task learns from its own
+    documents, and after each phase the tasks' parameters are averaged.
     """
 
     common_tokens: int = 65_000
@@ -44,7 +44,7 @@ class MaskedTraining:
     reach: int = 2
     embedding: int = 8
     hidden: int = 32
-    rounds: int = 4
+    phases: int = 4
     batch: int = 1024
     learning_rate: float = 0.01
     seed: int = 0
@@ -62,6 +62,9 @@ def pseudo_likelihood(
     `unigram_perplexity` is the same without any context, for comparison. A null or blank text has
     no tokens, a log-likelihood of 0 and no perplexities. Equal texts score alike; the exact values
     depend on how the input is partitioned, as in any parallel training.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     texts = document_texts(documents)
     broadcast = texts.sparkSession.sparkContext.broadcast
@@ -184,7 +187,7 @@ class _MaskedModel:
 def _train(encoded: DataFrame, shared: Broadcast) -> np.ndarray:
     model: _MaskedModel = shared.value
     parameters = model.network.initial(model.class_shares, model.training.seed)
-    for number in range(model.training.rounds):
+    for number in range(model.training.phases):
         learn = partial(_learn, shared=shared, start=parameters, number=number)
         sums = sum_over_tasks(encoded, learn, len(parameters) + 1)
         if sums[-1]:
@@ -195,14 +198,14 @@ def _train(encoded: DataFrame, shared: Broadcast) -> np.ndarray:
 def _learn(
     batches: Iterable[pa.RecordBatch], shared: Broadcast, start: np.ndarray, number: int
 ) -> np.ndarray:
-    """One task's round: its parameters times the number of tokens it masked, and that number."""
+    """One task's phase: its parameters times the number of tokens it masked, and that number."""
     model: _MaskedModel = shared.value
     training = model.training
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
     descent, seen = RMSProp(start, training.learning_rate / (number + 1)), 0
     for block in blocks(batches, "ranks"):
         ranks, counts = arrays.from_binary(block["ranks"], np.uint16)
-        masked = random.permutation(np.arange(number, len(ranks), training.rounds))
+        masked = random.permutation(np.arange(number, len(ranks), training.phases))
         for batch in model.examples(ranks, counts, masked, training.batch):
             descent.step(model.network.gradient(descent.parameters, *batch))
         seen += len(masked)

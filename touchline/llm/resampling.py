@@ -45,7 +45,11 @@ def fit_importance_model(
 
 
 def importance_weights(documents: DataFrame, model: ImportanceModel) -> DataFrame:
-    """Per document: `n_grams` and `log_weight`, which is null for a text without words."""
+    """Per document: `n_grams` and `log_weight`, which is null for a text without words.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def weigh(block: pa.RecordBatch) -> dict:

@@ -48,6 +48,9 @@ def repeated_spans(
     Gives `doc_id`, `start_word`, `end_word` and `is_first`, which marks the spans made of earliest
     copies, by id and then position. Letter case of A to Z and the kind of white space are ignored.
     Null, empty and shorter texts have no spans.
+
+    Texts are read whole. A row without an id is left out, a repeated id counts once with its
+    greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     if not 2 <= min_words < 1 << 16:
         raise ValueError("min_words must be between 2 and 65535.")
