@@ -8,8 +8,8 @@
    reaches its floor, and most threads visit none.
 3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored.
 
-In both rounds the teams are scored first, and only a thread's best pair per competition name meets
-the long texts. What the first round learns about a competition also tightens the second's ceilings.
+The teams are always scored first, and only a thread's best pair per competition name meets the long
+texts. What step 1 learns about a competition also tightens the ceilings of step 3.
 
 The ceilings never fall below the true score, so the result equals that of comparing all pairs.
 """
