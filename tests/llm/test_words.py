@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,3 +68,9 @@ def test_only_shuffled_input_is_written_down_first(documents):
     assert set(corpus.Corpus.of(table).texts.inputFiles()) == set(table.inputFiles())
     shuffled = corpus.Corpus.of(table.repartition(F.col("text"))).texts
     assert set(shuffled.inputFiles()).isdisjoint(table.inputFiles())
+
+
+def test_shared_objects_load_where_the_package_is_not_installed(spark, tmp_path):
+    shared = corpus.share(spark, split_words(pa.array(["two words"]), NON_SPACE))
+    script = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).counts)"
+    assert subprocess.check_output([sys.executable, "-I", "-c", script], cwd=tmp_path) == b"[2]\n"

@@ -1,5 +1,6 @@
 """Reading documents, handing them to Python in bounded blocks, and picking some of them by id."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -7,6 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +136,16 @@ def map_blocks(
     return rows.mapInArrow(apply, schema)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_SelfContained(cloudpickle.dumps(value)))
+
+
+class _SelfContained(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def sum_over_tasks(
     rows: DataFrame, tally: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

@@ -22,6 +22,7 @@ from touchline.llm.corpus import (
     document_texts,
     even_slices,
     map_blocks,
+    share,
     sum_over_tasks,
     without,
 )
@@ -203,12 +204,12 @@ def _overlap(texts: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
     rare_first = np.lexsort([np.bincount(numbers)[numbers], counts[numbers], shingles["window"]])
     prefixes = arrays.select(shingles, rare_first[arrays.runs(shingles["window"])[0]])
     index = _PrefixIndex(windows, prefixes, items["item_id"].combine_chunks())
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = share(texts.sparkSession, index)
     return map_blocks(texts, lambda block: shared.value.probe(block), _OVERLAPS)
 
 
 def _corpus_counts(texts: DataFrame, shingles: np.ndarray, sizes: list[int]) -> np.ndarray:
-    lookup = texts.sparkSession.sparkContext.broadcast(_ShingleLookup(shingles, sizes))
+    lookup = share(texts.sparkSession, _ShingleLookup(shingles, sizes))
     size = len(shingles)
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import arrays
-from touchline.llm.corpus import document_texts, map_blocks, sum_over_tasks, with_texts, without
+from touchline.llm.corpus import (
+    document_texts,
+    map_blocks,
+    share,
+    sum_over_tasks,
+    with_texts,
+    without,
+)
 from touchline.session import task_count
 from touchline.sources.scratch import materialize
 
@@ -66,7 +73,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 
     present = np.vstack(list(_presence_batches(chosen["text"].combine_chunks())))
     used = np.flatnonzero(present.any(axis=0))
-    shared = sample.sparkSession.sparkContext.broadcast(present[:, used])
+    shared = share(sample.sparkSession, present[:, used])
     shape = len(present), len(present) + len(languages)
 
     def normal_equations(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -101,7 +108,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = document_texts(documents)
     if not model.languages:
         return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = share(texts.sparkSession, model)
 
     def predict(block: pa.RecordBatch) -> dict:
         languages, weights = shared.value.languages, shared.value.weights

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from touchline.llm import arrays
 from touchline.llm.automaton import ROOT, SuffixAutomaton
-from touchline.llm.corpus import document_texts, map_blocks
+from touchline.llm.corpus import document_texts, map_blocks, share
 from touchline.llm.license_texts import NOTICES, PHRASES
 from touchline.llm.words import ALPHANUMERIC, split_words
 
@@ -61,7 +61,7 @@ def scan_licenses(
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.
     """
-    scanner = documents.sparkSession.sparkContext.broadcast(_Scanner(phrases, notices, chaining))
+    scanner = share(documents.sparkSession, _Scanner(phrases, notices, chaining))
     return map_blocks(document_texts(documents), lambda block: scanner.value.scan(block), _SCANNED)
 
 

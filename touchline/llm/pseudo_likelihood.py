@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import arrays
-from touchline.llm.corpus import blocks, document_texts, map_blocks, sum_over_tasks
+from touchline.llm.corpus import blocks, document_texts, map_blocks, share, sum_over_tasks
 from touchline.llm.window_network import RMSProp, WindowNetwork
 from touchline.llm.words import NON_SPACE, Words, split_words
 from touchline.sources.scratch import materialize
@@ -66,13 +66,12 @@ def pseudo_likelihood(
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = document_texts(documents)
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    spark, texts = documents.sparkSession, document_texts(documents)
     model = _MaskedModel(*_common_tokens(texts, training.common_tokens), training)
-    shared = broadcast(model)
+    shared = share(spark, model)
     schema = "doc_id long, ranks binary, rare array<long>"
     encoded = materialize(map_blocks(texts, lambda block: shared.value.encode(block), schema))
-    trained = broadcast(_train(encoded.select("ranks"), shared))
+    trained = share(spark, _train(encoded.select("ranks"), model, shared))
     scored = map_blocks(
         encoded.select("doc_id", "ranks"),
         lambda block: shared.value.score(block, trained.value),
@@ -184,8 +183,7 @@ class _MaskedModel:
         }
 
 
-def _train(encoded: DataFrame, shared: Broadcast) -> np.ndarray:
-    model: _MaskedModel = shared.value
+def _train(encoded: DataFrame, model: _MaskedModel, shared: Broadcast) -> np.ndarray:
     parameters = model.network.initial(model.class_shares, model.training.seed)
     for number in range(model.training.phases):
         learn = partial(_learn, shared=shared, start=parameters, number=number)
