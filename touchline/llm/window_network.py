@@ -45,11 +45,11 @@ class WindowNetwork:
         errors[classes, np.arange(len(classes))] -= 1
         hidden_errors = outer.T @ errors
         hidden_errors *= hidden > 0
-        table = np.zeros(self.symbols * self.embedding, np.float32)
         cells = neighbours.T[:, None] * self.embedding + np.arange(self.embedding)[:, None]
-        np.add.at(table, cells.ravel(), (inner.T @ hidden_errors).ravel())
+        input_errors = inner.T @ hidden_errors
+        table = np.bincount(cells.ravel(), input_errors.ravel(), self.symbols * self.embedding)
         layers = hidden_errors @ inputs, hidden_errors.sum(1), errors @ hidden.T, errors.sum(1)
-        return np.concatenate([table, *(layer.ravel() for layer in layers)]) / len(classes)
+        return np.concatenate([table, *layers], axis=None, dtype=np.float32) / len(classes)
 
     def _forward(self, parameters: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
         """Activations have one column per example, which makes the softmax a sum of long rows."""
