@@ -120,7 +120,7 @@ def test_a_rebuild_replaces_the_partitioned_table(inputs):
     assert read_matches(inputs.workspace).count() == 2
     assert transform_matches(inputs.workspace).counts == {"written": 3}
     assert read_matches(inputs.workspace).count() == 3
-    assert list(inputs.warehouse.glob("processed/matches/*/match_date=2025-04-05"))
+    assert list(inputs.warehouse.glob("processed/matches/match_date=2025-04-05"))
 
 
 def test_weather_falls_back_from_the_archive_to_the_forecast(inputs):
