@@ -63,6 +63,13 @@ def test_a_crowded_sieve_still_removes_the_right_rows(spark, documents, monkeypa
     assert tuples_of(kept, "doc_id") == [(n,) for n in range(300) if n % 2 or n >= 100]
 
 
+@pytest.mark.parametrize("bound", [0, 10])
+def test_wanted_rows_are_the_same_without_a_broadcast(spark, documents, monkeypatch, bound):
+    monkeypatch.setattr(corpus, "BROADCAST_IDS", bound)
+    wanted = spark.createDataFrame([(1,), (1,), (None,), (9,)], "doc_id int")
+    assert tuples_of(corpus.among(documents(numbered("a", "b")), wanted), "text") == [("b",)]
+
+
 def test_only_shuffled_input_is_written_down_first(documents):
     table = documents(numbered("a", "b"))
     assert set(corpus.Corpus.of(table).texts.inputFiles()) == set(table.inputFiles())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import bounds_of, runs
 from touchline.operators.joins import sieve
 from touchline.session import task_count
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_measured
 
 # Text per call of a NumPy kernel: little enough for its arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
@@ -23,6 +23,8 @@ BLOCK_BYTES = 1 << 20
 # Stored input per shard, the unit that a step after a shuffle holds in memory at once.
 SHARD_BYTES = 8 << 20
 
+BROADCAST_IDS = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -171,6 +173,17 @@ def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return sieve(texts, wanted, "doc_id")[0].join(wanted, "doc_id")
 
 
+def among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is in `wanted`, for a step that can use them where they lie.
+
+    Up to `BROADCAST_IDS` ids are sent to the texts; beyond that the sieved texts are shuffled.
+    """
+    ids, size = materialize_measured(wanted.select("doc_id"), ids=F.count("*"))
+    if size["ids"] <= BROADCAST_IDS:
+        return texts.join(F.broadcast(ids), "doc_id", "semi")
+    return sieve(texts, ids, "doc_id")[0].join(ids, "doc_id", "semi")
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The `unique_documents`, with all their columns, whose `doc_id` is not in `unwanted`."""
     ids = materialize(unwanted.select("doc_id"))

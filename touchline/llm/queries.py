@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.corpus import document_texts, read_table, with_texts
+from touchline.llm.corpus import among, document_texts, read_table
 from touchline.llm.decontamination import benchmark_overlap
 from touchline.llm.fingerprints import fingerprint_documents
 from touchline.llm.jaccard import similar_groups
@@ -94,7 +94,7 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("bool_and(quality = 1) AS is_good"), F.expr("bool_or(toxic <=> 1) AS is_toxic")
     )
     share = measure(verdicts, share=F.expr("coalesce(avg(int(is_good)), 1)"))["share"]
-    target = with_texts(verdicts.where("is_good AND NOT is_toxic"), document_texts(documents))
+    target = among(document_texts(documents), verdicts.where("is_good AND NOT is_toxic"))
     model = fit_importance_model(target, documents)
     return gumbel_top_k(importance_weights(documents, model), share)
 
