@@ -144,13 +144,16 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Ids are ranked without their texts, and each task passes on only its best per language."""
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = usable.selectExpr("doc_id", "string(lang) AS lang")
-    ranked = ranked.withColumn("rank", F.row_number().over(order))
-    chosen = materialize(ranked.where(F.col("rank") <= per_language))
-    return materialize(with_texts(chosen, labelled.drop("lang")))
+    """Deal each language's ids into slots by their hash, and take one text from every slot."""
+    chance = F.xxhash64("doc_id")
+    chosen = (
+        labelled.where(F.col("lang").isNotNull() & _has_letter())
+        .groupBy(F.col("lang").cast("string").alias("lang"), F.pmod(chance, per_language))
+        .agg(F.min_by("doc_id", chance).alias("doc_id"))
+        .select("doc_id", "lang")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(chance)))
+    )
+    return materialize(with_texts(materialize(chosen), labelled.drop("lang")))
 
 
 def _presence_batches(texts: pa.Array) -> Iterator[np.ndarray]:
