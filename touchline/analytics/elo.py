@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import or_empty
 from touchline.session import task_count
 from touchline.sources.scratch import materialize, materialize_measured
 
@@ -31,9 +32,14 @@ def elo_ratings(games: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     played = games.select(
         "competition_id", *_ORDER, "home_team_id", "away_team_id", home_share.alias("actual")
     )
-    sliced, found = materialize_measured(_sliced(played, slice_rows), passes=F.max("slice"))
-    passes = [_replay(sliced.where("slice = 1").withColumn("opening", F.lit(None).cast("double")))]
-    for number in range(2, (found["passes"] or 0) + 1):
+    cuts, found = materialize_measured(_cuts(played, slice_rows), most=F.max(F.size("cuts")))
+    passed = F.filter(or_empty("cuts"), lambda cut: cut <= F.col("kickoff"))
+    sliced = played.join(cuts, "competition_id", "left").withColumn("slice", F.size(passed))
+    sliced = sliced.drop("cuts").withColumn("opening", F.lit(None).cast("double"))
+    passes = [_replay(sliced.where("slice = 0"))]
+    for number in range(1, (found["most"] or 0) + 1):
+        if number == 1:
+            sliced = materialize(sliced.where("slice > 0").sortWithinPartitions("slice"))
         passes[-1] = materialize(passes[-1])
         due = sliced.where(F.col("slice") == number)
         openings = _closing_ratings(passes[-1]).join(due, "competition_id", "semi")
@@ -42,17 +48,23 @@ def elo_ratings(games: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return rated.select("match_id", "competition_id", *_RATINGS)
 
 
-def _sliced(played: DataFrame, slice_rows: int) -> DataFrame:
-    """Add the `slice`, from 1. The window holds one row per kickoff time, not per result."""
+def _cuts(played: DataFrame, slice_rows: int) -> DataFrame:
+    """The kickoffs at which a competition's later slices begin; one per `slice_rows` results.
+
+    The window holds one row per kickoff time, not per result.
+    """
     by_time = Window.partitionBy("competition_id").orderBy("kickoff")
     rows_before = F.sum("count").over(by_time) - F.col("count")
-    slices = (
+    return (
         played.groupBy("competition_id", "kickoff")
         .count()
         .withColumn("slice", F.floor(rows_before / slice_rows))
-        .withColumn("slice", F.dense_rank().over(by_time.orderBy("slice")))
+        .where("slice > 0")
+        .groupBy("competition_id", "slice")
+        .agg(F.min("kickoff").alias("cut"))
+        .groupBy("competition_id")
+        .agg(F.collect_list("cut").alias("cuts"))
     )
-    return played.join(slices.drop("count"), ["competition_id", "kickoff"])
 
 
 def _closing_ratings(rated: DataFrame) -> DataFrame:
