@@ -111,12 +111,19 @@ def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a block's `column` exceeds `size` bytes by less than its last row."""
+    _release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in even_slices(lengths, size):
             yield batch.slice(start, end - start)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and Arrow's and NumPy's allocators would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def even_slices(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges that each weigh about `size`."""
     starts, _ = runs(bounds_of(weights)[:-1] // size)

@@ -4,7 +4,7 @@ There are several keys per word, and most occur once. As Spark rows they would o
 many times, so they are shuffled as packed arrays, there and back:
 
 1. A block *asks* about each of its different keys, and keeps notes on where they came from.
-2. The shard that owns a key *answers* those blocks that need to hear about it.
+2. The shard that owns a key *answers* about it, unless the corpus holds it only once.
 3. Each block *concludes* from its notes and its answers.
 
 A block asks once per key, so a key found in every document costs one entry per block.
@@ -14,6 +14,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -38,9 +39,9 @@ def exchange(
 ) -> DataFrame:
     """Run the three steps; `questions` and `answers` name the arrays that travel, with their types.
 
-    `ask` gives a block's questions, which include a hashed `key`, and its notes. `answer` gets all
-    questions about some keys, with the `block` of each, and names the `block` of each answer.
-    `conclude` turns one block's notes and answers into the columns of `schema`.
+    `ask` gives a block's questions, which include a hashed `key` and its `count`, and its notes.
+    `answer` gets all questions about some repeated keys, with the `block` of each, and names the
+    `block` of each answer. `conclude` turns a block's notes and answers into rows of `schema`.
     """
     shards = corpus.shards
 
@@ -57,7 +58,7 @@ def exchange(
     def answering(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         for row in parcels.select(["block", "notes"]).drop_null().to_pylist():
             yield _notes_parcel(0, row["block"], row["notes"], answers)
-        given = answer(_unpack(parcels, questions))
+        given = answer(_about_repeated_keys(parcels, questions))
         given = select(given, np.argsort(given["block"]))
         starts, counts = runs(given["block"])
         yield _parcels(0, given["block"][starts], given, counts, answers)
@@ -150,13 +151,24 @@ def _notes_parcel(shard: int, block: int, notes: bytes, layout: Layout) -> pa.Re
     return pa.record_batch(header | {name: [b""] for name in layout})
 
 
-def _unpack(parcels: pa.Table, layout: Layout) -> Columns:
+def _unpack(parcels: pa.Table | pa.RecordBatch, layout: Layout) -> Columns:
     columns = {}
     for name, dtype in layout.items():
         columns[name], counts = arrays.from_binary(parcels[name], dtype)
     return columns | {"block": np.repeat(parcels["block"].to_numpy(), counts)}
 
 
+def _about_repeated_keys(parcels: pa.Table, layout: Layout) -> Columns:
+    """Unpack only the questions that need an answer, a few parcels at a time."""
+    keys = np.concatenate([np.frombuffer(own.as_buffer(), np.uint64) for own in parcels["key"]])
+    keys.sort()
+    asked_twice = pd.Index(arrays.distinct(keys[1:][keys[1:] == keys[:-1]]))
+    parts = (_unpack(some, layout) for some in blocks(parcels.to_batches(), "key"))
+    return arrays.concatenate(
+        [select(p, (p["count"] > 1) | (asked_twice.get_indexer(p["key"]) >= 0)) for p in parts]
+    )
+
+
 def _save(notes: Columns) -> bytes:
     buffer = io.BytesIO()
     np.savez(buffer, **notes)

@@ -142,16 +142,13 @@ def _list_shingles(block: pa.RecordBatch, size: int) -> tuple[Columns, Columns]:
     return arrays.select(questions, arrays.stable_order(holders)), notes
 
 
-def _find_runs(asked: Columns) -> Columns:
+def _find_runs(shared: Columns) -> Columns:
     """Name each shared shingle's run: its rarity on a log scale, then a hash of all its holders."""
-    order = np.argsort(asked["key"])
-    starts, lengths = arrays.runs(asked["key"][order])
-    counts = np.add.reduceat(asked["count"][order], starts, dtype=np.int64)
-    shared = arrays.select(asked, order[np.repeat(counts > 1, lengths)])
-    counts, lengths = counts[counts > 1], lengths[counts > 1]
-
+    shared = arrays.select(shared, np.argsort(shared["key"]))
+    starts, lengths = arrays.runs(shared["key"])
+    counts = np.add.reduceat(shared["count"], starts, dtype=np.int64)
     holders = arrays.combine(shared["block"], shared["holders"])
-    signatures = np.add.reduceat(holders, arrays.bounds_of(lengths)[:-1])
+    signatures = np.add.reduceat(holders, starts)
     rarities = np.minimum(4 * np.log2(counts), 127).astype(np.uint64)
     shared["run"] = np.repeat(rarities << 56 | signatures >> 8, lengths)
     entries = arrays.combine(holders, shared["run"])
