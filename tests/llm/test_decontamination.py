@@ -12,9 +12,10 @@ from tests.llm.corpora import (
     write_benchmark,
 )
 from tests.support.datasets import tuples_of
-from touchline.llm import queries
+from touchline.llm import queries, window_join
 from touchline.llm.corpus import read_table
 from touchline.llm.decontamination import benchmark_overlap
+from touchline.session import scoped_settings
 
 ITEMS = [
     *numbered(*(prose(("item", number), 4 + number, vocabulary=2) for number in range(14))),
@@ -30,9 +31,9 @@ ITEMS = [
 ROWS = numbered(*(prose(number, number % 40, vocabulary=2) for number in range(150))) + ODD_ROWS
 
 
-def expected_overlap() -> list[tuple]:
+def expected_overlap(width: int = 10) -> list[tuple]:
     split = [(key, alphanumeric_words(text)) for key, text in ITEMS]
-    windows = [(key, set(grams(words, min(10, len(words))))) for key, words in split if words]
+    windows = [(key, set(grams(words, min(width, len(words))))) for key, words in split if words]
     rows = []
     for key, text in sorted(counted_once(ROWS).items()):
         words, hits, items = alphanumeric_words(text), set(), set()
@@ -54,11 +55,24 @@ def test_the_digest_equals_that_of_trying_every_window(spark, documents, tmp_pat
     ]
 
 
-def test_a_benchmark_in_several_parts_gives_the_same_hits(spark, documents, tmp_path):
-    write_benchmark(tmp_path, ITEMS)
+@pytest.mark.parametrize(("width", "bitmap_words"), [(10, window_join.BITMAP_WORDS), (5, 1)])
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(
+    spark, documents, tmp_path, monkeypatch, width, bitmap_words
+):
+    monkeypatch.setattr(window_join, "BITMAP_WORDS", bitmap_words)
+    write_benchmark(tmp_path, ITEMS * 2)
     items = read_table(spark, tmp_path, "benchmark")
-    overlap = benchmark_overlap(documents(ROWS), items, part_bytes=250)
-    assert tuples_of(overlap) == expected_overlap()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        overlap = benchmark_overlap(documents(ROWS), items, width, broadcast_bytes=250)
+        assert tuples_of(overlap) == expected_overlap(width)
+
+
+@pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, "one two three")], [(1, "?!")])])
+def test_the_shuffled_join_needs_no_words_on_either_side(spark, documents, tmp_path, rows, items):
+    write_benchmark(tmp_path, items)
+    benchmark = read_table(spark, tmp_path, "benchmark")
+    overlap = benchmark_overlap(documents(rows), benchmark, broadcast_bytes=0)
+    assert tuples_of(overlap) == [(1, 3, [], [])] * len(rows)
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, "one two three")], [])])

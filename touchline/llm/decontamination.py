@@ -4,11 +4,12 @@ An item is cut into windows of consecutive words, and a window is the set of its
 document that contains the window contains all of them, so in rare-first order the necessary prefix
 is one shingle: the one that the corpus has least often. Documents are joined with the windows on
 that shingle alone; length and positional bounds and a word-by-word comparison follow.
+
+A small benchmark is broadcast as an index, so that nothing of the corpus is shuffled. A larger one
+goes through `window_join`, with the same result.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,15 +27,16 @@ from touchline.llm.corpus import (
     sum_over_tasks,
     without,
 )
-from touchline.llm.words import ALPHANUMERIC, Words, rolling_hashes, split_words
+from touchline.llm.item_windows import Windows, find_shingles
+from touchline.llm.window_join import joined_overlap
+from touchline.llm.words import ALPHANUMERIC, Words, split_words
+from touchline.sources.scratch import materialize_measured
 
 WINDOW_WORDS = 10
-SHINGLE_WORDS = 3
 
-# The benchmark is broadcast in parts of about this much text; each costs two reads of the corpus.
-PART_BYTES = 8 << 20
+# The most that is broadcast, in bytes of the items' ids and texts.
+BROADCAST_BYTES = 8 << 20
 
-_SLOTS = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 18
 _OVERLAPS = "doc_id long, n_words long, hit_words array<long>, item_ids array<string>"
 
@@ -43,7 +45,7 @@ def benchmark_overlap(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    part_bytes: int = PART_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per document: `n_words`, the positions `hit_words` that lie inside an occurring window, and
     the `item_ids` of those windows as sorted strings.
@@ -56,14 +58,12 @@ def benchmark_overlap(
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = document_texts(documents)
-    parts = _benchmark_parts(benchmark, part_bytes)
-    found = reduce(DataFrame.union, (_overlap(texts, part, window_words) for part in parts))
-    merged = (
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-        for name in ("hit_words", "item_ids")
-    )
-    return found.groupBy("doc_id", "n_words").agg(*merged)
+    typed = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
+    size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))
+    items, measured = materialize_measured(typed.distinct(), size=F.coalesce(size, F.lit(0)))
+    overlap = _indexed_overlap if measured["size"] <= broadcast_bytes else joined_overlap
+    found = overlap(document_texts(documents), items, window_words)
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
 
 
 def drop_contaminated(
@@ -74,77 +74,23 @@ def drop_contaminated(
     return without(documents, overlap.where("size(hit_words) > 0"))
 
 
-def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items in parts of measured size; an empty benchmark is one empty part."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
-    slot = F.pmod(F.xxhash64("item_id", "text"), _SLOTS)
-    sizes = np.zeros(_SLOTS, np.int64)
-    for number, size in items.groupBy(slot).agg(F.sum(F.octet_length("text"))).collect():
-        sizes[number] = size or 0
-    for first, end in even_slices(sizes, part_bytes):
-        yield items.where(slot.between(first, end - 1)).toArrow()
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The different windows of some items. Window `w` has `lengths[w]` of the items' `words` from
-    `starts[w]` on, and belongs to `item_counts[w]` of the `items`, which follow in window order."""
-
-    words: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_counts: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, window_words: int) -> "_Windows":
-        hashes, items = words.shingles(window_words)
-        _, counts = arrays.runs(items)
-        starts = words.bounds[items] + arrays.ranges(np.zeros_like(counts), counts)
-        order = np.argsort(hashes)
-        firsts, item_counts = arrays.runs(hashes[order])
-        examples = order[firsts]
-        lengths = np.minimum(words.counts[items[examples]], window_words)
-        return cls(words.hashes, starts[examples], lengths, items[order], item_counts)
-
-    def shingles(self) -> arrays.Columns:
-        """Each shingle's `hash`, `window` and `offset`. A shorter window is its own shingle."""
-        sizes = np.minimum(self.lengths, SHINGLE_WORDS)
-        counts = self.lengths - sizes + 1
-        windows, places = arrays.owners_of(counts), arrays.ranges(self.starts, counts)
-        hashes = np.empty(len(places), np.uint64)
-        for size in self.shingle_sizes():
-            sized = sizes[windows] == size
-            hashes[sized] = rolling_hashes(self.words, size)[places[sized]]
-        return {"hash": hashes, "window": windows, "offset": places - self.starts[windows]}
-
-    def shingle_sizes(self) -> list[int]:
-        return np.flatnonzero(np.bincount(np.minimum(self.lengths, SHINGLE_WORDS))).tolist()
-
-
 class _ShingleLookup:
     """Finds given shingles, of the given numbers of words, in texts."""
 
     def __init__(self, shingles: np.ndarray, sizes: list[int]):
-        self._shingles, self._sizes = pd.Index(shingles), sizes or [SHINGLE_WORDS]
+        self._shingles, self._sizes = pd.Index(shingles), sizes
 
     def occurrences(self, words: Words) -> arrays.Columns:
         """The number of the `shingle`, the `row` and the word's `place` of each occurrence."""
-        found = []
-        for size in self._sizes:
-            numbers = self._shingles.get_indexer(rolling_hashes(words.hashes, size))
-            places = np.flatnonzero(numbers >= 0)
-            rows = words.rows_of(places)
-            inside = places + size <= words.bounds[rows + 1]
-            columns = {"shingle": numbers[places], "row": rows, "place": places}
-            found.append(arrays.select(columns, inside))
-        return arrays.concatenate(found)
+        number_of = self._shingles.get_indexer
+        found = find_shingles(words, self._sizes, lambda hashes: number_of(hashes) >= 0)
+        return found | {"shingle": number_of(found["hash"])}
 
 
 class _PrefixIndex:
     """The windows, filed under their prefix shingles."""
 
-    def __init__(self, windows: _Windows, prefixes: arrays.Columns, item_ids: pa.Array):
+    def __init__(self, windows: Windows, prefixes: arrays.Columns, item_ids: pa.Array):
         self._windows, self._item_ids = windows, item_ids
         self._item_starts = arrays.bounds_of(windows.item_counts)
         self._prefixes = arrays.select(prefixes, np.argsort(prefixes["hash"]))
@@ -196,8 +142,9 @@ class _PrefixIndex:
         return arrays.list_array(ids.drop_null(), np.bincount(named >> 32, minlength=size))
 
 
-def _overlap(texts: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
-    windows = _Windows.of(split_words(items["text"], ALPHANUMERIC), window_words)
+def _indexed_overlap(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    items = benchmark.toArrow()
+    windows = Windows.of(split_words(items["text"], ALPHANUMERIC), window_words)
     shingles = windows.shingles()
     numbers, different = pd.factorize(shingles["hash"])
     counts = _corpus_counts(texts, different, windows.shingle_sizes())
