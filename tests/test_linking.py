@@ -216,6 +216,22 @@ def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypa
     assert_same_rows(inputs.run(queries.thread_match_best), expected)
 
 
+def test_a_rival_with_several_cues_in_common_is_scored_once(inputs, monkeypatch):
+    with_teams, scored = search._with_teams, []
+
+    def recording(pairs):
+        scored.extend(tuples_of(pairs, "thread_id", "match_id"))
+        return with_teams(pairs)
+
+    monkeypatch.setattr(search, "_with_teams", recording)
+    clubs = [{"name": f"real {letter * 3} united"} for letter in "abcdefghijklmnopqrstuvwx"]
+    fixtures = (match(n, home_team=clubs[n], away_team=clubs[n + 12]) for n in range(12))
+    inputs.add("match_docs", *fixtures)
+    inputs.add("forum_threads", thread("t", "real united vs real united", body="a draw"))
+    assert_same_rows(inputs.run(queries.thread_match_best), brute_force.best_matches(inputs))
+    assert scored == [("t", number) for number in range(12)]
+
+
 def confusing_day(chance: random.Random, day: int) -> tuple[list[dict], list[dict], list[dict]]:
     """Leagues, matches and threads made of few, short and similar words, which may repeat."""
     letters = chance.choice(["ab", "abc", "avs", "asfc", "abcdefg", "aeiourstln"])

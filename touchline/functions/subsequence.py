@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 # Pairs are compared in runs of about this many characters, which keeps the arrays in cache.
 _RUN_CHARACTERS = 1 << 16
@@ -30,19 +31,25 @@ def window_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
 def word_set_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
     """The best ratio among the shared words alone, and followed by the rest of either side.
 
-    Both sides are texts of sorted distinct words.
+    Both sides are texts of sorted distinct words. A pair that the batch repeats is compared once.
     """
-    first, second = left.to_numpy(object, copy=True), right.to_numpy(object, copy=True)
-    words = {text: frozenset(text.split(" ")) for text in {*first, *second}}
-    shared_lengths = np.zeros(len(first))
-    for row, (ours, theirs) in enumerate(zip(map(words.get, left), map(words.get, right))):
-        if shared := sorted(ours & theirs):
-            shared_lengths[row] = len(" ".join(shared))
-            first[row] = " ".join(shared + sorted(ours - theirs))
-            second[row] = " ".join(shared + sorted(theirs - ours))
+    coded = pa.array(pd.concat([left, right]).to_numpy(object), pa.large_string())
+    coded = coded.dictionary_encode()
+    texts = coded.dictionary.to_numpy(zero_copy_only=False)
+    lefts, rights = coded.indices.to_numpy().astype(np.int64).reshape(2, len(left))
+    pair_of_row, pairs = pd.factorize(lefts << 32 | rights)
+    sides = np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
+    first, second = texts[sides]
+    ours, theirs = np.array([frozenset(text.split(" ")) for text in texts], object)[sides]
+    shared_lengths = np.zeros(len(pairs))
+    for row in np.flatnonzero(~np.fromiter(map(frozenset.isdisjoint, ours, theirs), bool)):
+        shared = sorted(ours[row] & theirs[row])
+        shared_lengths[row] = len(" ".join(shared))
+        first[row] = " ".join(shared + sorted(ours[row] - theirs[row]))
+        second[row] = " ".join(shared + sorted(theirs[row] - ours[row]))
     shorter = np.minimum(_lengths(first), _lengths(second))
     by_shared_words = 200.0 * shared_lengths / np.maximum(shared_lengths + shorter, 1)
-    return pd.Series(np.maximum(by_shared_words, _compare(first, second, _whole)))
+    return pd.Series(np.maximum(by_shared_words, _compare(first, second, _whole))[pair_of_row])
 
 
 def letter_tallies(texts: pd.Series) -> pd.Series:

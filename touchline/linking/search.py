@@ -6,7 +6,8 @@
    coarse traits: its scoreline, the length of its names, and a *cue* that it has in common with the
    title. Fixtures with equal traits share a *shelf*. A thread visits only shelves whose ceiling
    reaches its floor, and most threads visit none.
-3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored.
+3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored,
+   each under the strongest cue that its two sides have in common and under no other.
 
 The teams are always scored first, and only a thread's best pair per competition name meets the long
 texts. What step 1 learns about a competition also tightens the ceilings of step 3.
@@ -32,8 +33,8 @@ _SHELF = ["day", "cue", "shelf"]
 _CUE_LETTERS = 3
 _FIXTURE_CUES = f"""
     array_distinct(
-        array('', ' ' || left(longer, {_CUE_LETTERS}), ' ' || left(shorter, {_CUE_LETTERS}))
-        || longer_common || shorter_common)"""
+        array(' ' || left(longer, {_CUE_LETTERS}), ' ' || left(shorter, {_CUE_LETTERS}))
+        || longer_common || shorter_common || array(''))"""
 # A name can be shorter than a cue, so a thread also tries the beginnings of its own.
 _AFTER_VERSUS = f"(?= (?:{'|'.join(scoring.VERSUS_WORDS)})( .{{0,{_CUE_LETTERS}}}))"
 _THREAD_CUES = f"""
@@ -94,6 +95,7 @@ def _rival_pairs(
     threads = (
         profiles.join(leads, "thread_id", "left")
         .withColumn("floor", F.greatest("match_score", F.lit(lowest)))
+        .withColumn("cues", F.expr(_THREAD_CUES))
         .drop("title", "body", "match_score")
     )
     shelved = _shelved(fixtures)
@@ -102,7 +104,7 @@ def _rival_pairs(
         *(F.expr(f"max({trait}) AS {trait}") for trait in traits)
     )
     visits = (
-        threads.selectExpr("*", f"explode({_THREAD_CUES}) AS cue")
+        threads.selectExpr("*", "explode_outer(cues) AS cue")
         .join(shelves, ["day", "cue"])
         .selectExpr("*", f"{scoring.SCORELINE_BONUS} AS scoreline_bonus")
         .where(_reaches_floor(_shelf_ceiling()))
@@ -110,11 +112,12 @@ def _rival_pairs(
         .repartition(task_count(threads.sparkSession), "thread_id")
     )
     pairs = visits.join(shelved, _SHELF).withColumn("known", F.expr("resemblances[competition]"))
-    return _with_teams(pairs.where(_reaches_floor(_pair_ceiling())).where(f"NOT {_IS_NAMED}"))
+    is_new = f"NOT {_IS_NAMED} AND NOT arrays_overlap(stronger_cues, cues)"
+    return _with_teams(pairs.where(_reaches_floor(_pair_ceiling())).where(is_new))
 
 
 def _shelved(fixtures: DataFrame) -> DataFrame:
-    """One row per fixture and cue.
+    """One row per fixture and cue, with the fixture's `stronger_cues`.
 
     A name has at most `<team>_shared` characters of whole words in common with a title that lacks
     its rare words. `<team>_share` is the ratio of those to the name.
@@ -126,8 +129,9 @@ def _shelved(fixtures: DataFrame) -> DataFrame:
     shelf = f"concat_ws(' ', {part}, (longer_length + shorter_length) DIV 4, goals) AS shelf"
     return (
         fixtures.selectExpr("*", *common)
-        .selectExpr("*", *shared, shelf)
-        .selectExpr("*", *shares, f"explode({_FIXTURE_CUES}) AS cue")
+        .selectExpr("*", *shared, shelf, f"{_FIXTURE_CUES} AS own_cues")
+        .selectExpr("*", *shares, "posexplode_outer(own_cues) AS (cue_rank, cue)")
+        .selectExpr("*", "slice(own_cues, 1, cue_rank) AS stronger_cues")
     )
 
 
