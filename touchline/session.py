@@ -16,6 +16,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every Column makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Applied only where neither the caller nor the cluster has made a choice.
