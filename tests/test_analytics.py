@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 from datetime import UTC
 from itertools import product, starmap
 from math import prod
+from statistics import mean, multimode
 
 import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import date_of, dig
-from tests.support.datasets import assert_same_rows, rows_of, tuples_of
+from tests.support.datasets import Dataset, assert_same_rows, rows_of, tuples_of
 from tests.support.samples import COMPETITION, SEASON, comment, delivery, match
 from touchline.analytics import queries, sql
 from touchline.analytics.elo import elo_ratings
@@ -219,6 +220,31 @@ def test_representative_comments_have_the_mood_that_held_out_labels_show(inputs)
     assert tuples_of(chosen, "match_id", "body", "mood", "mood_share") == expected
 
 
+def test_representative_comments_beat_random_ones_on_held_out_threads(
+    inputs, data_root, record_property
+):
+    labelled = Dataset(inputs.spark, data_root / "sf0.1").sql(
+        "SELECT DISTINCT * FROM forum_comments "
+        "WHERE thread_id IS NOT NULL AND comment_id IS NOT NULL AND label_mood IS NOT NULL"
+    )
+    labels = defaultdict(dict)
+    for row in labelled:
+        labels[row["thread_id"]][row["comment_id"]] = row["label_mood"]
+    held_out = {key for key, moods in labels.items() if len(moods) >= 5}
+    shown = (r | {"label_mood": None} if r["thread_id"] in held_out else r for r in labelled)
+    records = ({"match_id": key, "threads": [{"thread_id": key}]} for key in held_out)
+    inputs.add("forum_comments", *shown)
+    inputs.add("discussion_docs", *records)
+    picked, by_chance = [], []
+    for row in inputs.run(queries.representative_fan_comment):
+        moods = labels[row["thread_id"]]
+        leading = multimode(moods.values())
+        picked.append(moods[row["comment_id"]] in leading)
+        by_chance.append(mean(mood in leading for mood in moods.values()))
+    record_property("majority_mood", (len(picked), mean(picked), mean(by_chance)))
+    assert len(picked) > 100 and mean(picked) > mean(by_chance) + 0.1
+
+
 def test_the_representative_comment_voices_the_majority_not_the_top_score(inputs):
     # The comments are made up.
     stored = {"id": "c0", "body": "the keeper was dreadful", "score": 2}
