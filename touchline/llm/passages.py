@@ -5,10 +5,11 @@ passages that have its shingle as their min-hash: a *compact window*. A text has
 than passages. The windows of two functions are intersected to give the passages that share a
 signature, a much rarer key than a single shingle, and each is paired with the earliest window of
 that signature in the corpus. Where the intervals of enough signatures point to the same document,
-the passages are compared shingle by shingle.
+the passages are compared shingle by shingle. That settles most copies at one comparison each. The
+windows that it leaves uncovered then meet all earlier holders of their signature (`holders`).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm import arrays
 from touchline.llm.arrays import Columns
-from touchline.llm.corpus import Corpus, blocks, map_blocks
+from touchline.llm.corpus import Corpus, blocks, map_blocks, with_texts
 from touchline.llm.exchange import repeated_keys
+from touchline.llm.holders import match_holders
 from touchline.llm.spans import cut_spans, merge_spans
 from touchline.llm.words import NON_SPACE, rolling_hashes, split_words
 from touchline.operators.joins import sieve
@@ -34,6 +36,14 @@ _MATCHES = (
 )
 _CODE_BYTES = 4
 
+# A window's `length` is in words; it is `later` unless it is the earliest of its key.
+_WINDOW = np.dtype([("key", "i8"), ("start", "i4"), ("length", "i4"), ("later", "?")])
+_WINDOWS = "doc_id long, key long, start int, length int, is_open boolean"
+_HOLDERS = "doc_id long, key long, start int, codes binary, wanted binary"
+
+# Windows overlap, so with their words they can outweigh the text about so many times.
+_HOLDER_GROWTH = 16
+
 # Multiplying by 2**32 over the golden ratio scatters positions; its inverse brings them back.
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
@@ -75,20 +85,14 @@ def similar_passages(documents: DataFrame, search: PassageSearch = PassageSearch
     greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     corpus = Corpus.of(documents)
-    extract, vote = partial(_signatures, search=search), partial(_candidates, search=search)
-    candidates = materialize(repeated_keys(corpus, extract, _STARTS, vote, _CANDIDATES))
-    pairs = candidates
-    for side in ("source_", ""):
-        needed, _ = sieve(corpus.texts, candidates.selectExpr(f"{side}doc_id AS doc_id"), "doc_id")
-        coded = map_blocks(needed, _word_codes, "doc_id long, codes binary")
-        first, length = _CODE_BYTES * F.col(f"{side}start") + 1, _CODE_BYTES * F.col("length")
-        pairs = (
-            pairs.join(coded.toDF(f"{side}doc_id", "codes"), f"{side}doc_id")
-            .withColumn(f"{side}words", F.substring("codes", first.cast("int"), length.cast("int")))
-            .drop("codes")
-        )
+    extract, conclude = partial(_signatures, search=search), partial(_conclude, search=search)
+    schema = f"{_CANDIDATES}, windows binary"
+    found = materialize(repeated_keys(corpus, extract, _STARTS, conclude, schema))
+    candidates = found.where("length IS NOT NULL").drop("windows")
+    matches = materialize(_match_earliest(corpus, candidates, search))
+    windows = found.where("length IS NULL").select("doc_id", "windows")
     return merge_spans(
-        map_blocks(pairs, partial(_verify, search=search), _MATCHES, column="words"),
+        matches.union(_match_rest(corpus, windows, matches, search)),
         "source_doc_id",
         source_start_word=F.min(F.struct("start_word", "source_start_word"))["source_start_word"],
         similarity=F.max("similarity"),
@@ -122,6 +126,82 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
     return nodes[arrays.stable_order(nodes[:, 1])].T
 
 
+def _match_earliest(corpus: Corpus, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    pairs = candidates
+    for side in ("source_", ""):
+        needed, _ = sieve(corpus.texts, candidates.selectExpr(f"{side}doc_id AS doc_id"), "doc_id")
+        coded = map_blocks(needed, _word_codes, "doc_id long, codes binary")
+        first, length = _CODE_BYTES * F.col(f"{side}start") + 1, _CODE_BYTES * F.col("length")
+        pairs = (
+            pairs.join(coded.toDF(f"{side}doc_id", "codes"), f"{side}doc_id")
+            .withColumn(f"{side}words", F.substring("codes", first.cast("int"), length.cast("int")))
+            .drop("codes")
+        )
+    return map_blocks(pairs, partial(_verify, search=search), _MATCHES, column="words")
+
+
+def _match_rest(
+    corpus: Corpus, packed: DataFrame, matches: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Bring together all holders of each key that has a later window outside the `matches`."""
+    bounds = F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
+    spans = materialize(merge_spans(matches).groupBy("doc_id").agg(bounds))
+    windows = map_blocks(packed.join(spans, "doc_id", "left"), _unpack, _WINDOWS, column="windows")
+    needed = materialize(
+        windows.join(windows.where("is_open").select("key").distinct(), "key", "semi")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("key", "start", "length")).alias("windows"))
+        .join(spans, "doc_id", "left")
+    )
+    texts = with_texts(needed, corpus.texts)
+    holders = map_blocks(texts, partial(_window_codes, search=search), _HOLDERS)
+    grown = replace(corpus, stored_bytes=_HOLDER_GROWTH * corpus.stored_bytes)
+    return grown.map_shards(
+        holders.withColumn("shard", F.pmod("key", F.lit(grown.shards)).cast("int")),
+        lambda shard: match_holders(shard, search.words, search.shingle_words, search.threshold),
+        _MATCHES,
+    )
+
+
+def _unpack(block: pa.RecordBatch) -> dict:
+    """One row per window. A later one is open unless it lies within one of the `spans`."""
+    windows, counts = arrays.from_binary(block["windows"], _WINDOW)
+    rows = arrays.owners_of(counts)
+    span_rows, *bounds = _fields(block["spans"])
+    span_starts, span_ends = (np.append(-1, span_rows << 32 | bound) for bound in bounds)
+    starts = rows << 32 | windows["start"]
+    reached = span_ends[np.searchsorted(span_starts, starts, "right") - 1]
+    return {
+        "doc_id": block["doc_id"].take(rows),
+        **{name: windows[name].copy() for name in ("key", "start", "length")},
+        "is_open": windows["later"] & (reached < starts + windows["length"]),
+    }
+
+
+def _window_codes(block: pa.RecordBatch, search: PassageSearch) -> dict:
+    """Each window's words, and which of its shingles lie in none of the `spans`."""
+    words, tail = split_words(block["text"], NON_SPACE), search.shingle_words - 1
+    rows, starts, ends = _fields(block["spans"])
+    offsets = words.bounds[rows]
+    wanted = arrays.cover_counts(offsets + starts, offsets + ends - tail, len(words.hashes)) == 0
+    rows, keys, starts, lengths = _fields(block["windows"])
+    firsts, codes = words.bounds[rows] + starts, words.hashes.astype(np.uint32)
+    shingles = lengths - tail
+    return {
+        "doc_id": block["doc_id"].take(rows),
+        "key": keys,
+        "start": starts,
+        "codes": arrays.binary_array(codes[arrays.ranges(firsts, lengths)], lengths),
+        "wanted": arrays.binary_array(wanted[arrays.ranges(firsts, shingles)], shingles),
+    }
+
+
+def _fields(lists: pa.ListArray) -> list[np.ndarray]:
+    """The row of each struct in the lists, then each of the structs' fields. Null is empty."""
+    rows = arrays.owners_of(lists.value_lengths().fill_null(0).to_numpy())
+    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
 def _signatures(block: pa.RecordBatch, search: PassageSearch) -> Columns:
     found = []
     for part in blocks([block]):
@@ -154,6 +234,21 @@ def _signature_windows(
     return {"key": keys, "position": anchors, "lead": anchors - starts, "width": lasts - starts + 1}
 
 
+def _conclude(windows: Columns, search: PassageSearch) -> dict:
+    """Rows of `_candidates`, then one row per document with only its packed `windows`."""
+    ids, positions = windows["doc_id"], windows["position"]
+    packed = np.empty(len(ids), _WINDOW)
+    packed["key"], packed["start"] = windows["key"].view(np.int64), positions - windows["lead"]
+    packed["length"] = windows["width"].astype(np.int32) + search.words - 1
+    packed["later"] = (ids != windows["first_doc_id"]) | (positions != windows["first_position"])
+    order = np.argsort(ids)
+    firsts, counts = arrays.runs(ids[order])
+    kept = {"doc_id": ids[order[firsts]], "windows": arrays.binary_array(packed[order], counts)}
+    parts = [pa.table(_candidates(windows, search)), pa.table(kept)]
+    both = pa.concat_tables(parts, promote_options="default")
+    return dict(zip(both.column_names, both.columns))
+
+
 def _candidates(windows: Columns, search: PassageSearch) -> dict:
     """Stretches to compare: the supported windows of one alignment, with a margin on both sides."""
     first = windows["position"].astype(np.int64) - windows["lead"]
