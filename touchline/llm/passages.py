@@ -53,9 +53,9 @@ _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 class PassageSearch:
     """Passages of `words` words match if their shingles' Jaccard similarity reaches `threshold`.
 
-    They are compared if they agree in `min_signatures` of `signatures`, each of two min-hashes. By
-    default that holds for 94% of the shortest passages at the threshold, and for more of the
-    longer or closer ones.
+    They are compared if they agree in any of `signatures`, each of two min-hashes. By default that
+    holds for 99.3% of the shortest passages at the threshold, for more of the longer or closer
+    ones, and for all exact copies. `min_signatures` only decides what the first pass takes on.
     """
 
     words: int = 50
