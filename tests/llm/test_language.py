@@ -60,6 +60,17 @@ def test_the_end_of_a_long_text_counts_and_an_even_mix_is_rejected(documents):
         fit_language_model(table, Training(landmarks=2))
 
 
+def test_a_varied_text_of_several_megabytes_is_kept(documents):
+    # Each sentence is followed by a made-up name, so the text keeps bringing new n-grams.
+    chance, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    lines = [f"{sentence('ka', n)} {''.join(chance.choices(letters, k=12))}" for n in range(25_000)]
+    table = documents([*labelled(60), (100, " ".join(lines)), (101, " ".join(lines[:30]))])
+    model = fit_language_model(table, Training(texts_per_language=10, landmarks=12))
+    *_, (_, language, score), (_, _, short_score) = tuples_of(identify_languages(table, model))
+    assert language == "ka" and score == pytest.approx(short_score, abs=0.1)
+    assert (100,) in tuples_of(keep_identified(table, model), "doc_id")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "words"), (2, "123")]])
 def test_without_labels_nothing_is_identified(documents, rows):
     table = documents(rows)

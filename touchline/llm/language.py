@@ -7,6 +7,7 @@ others, is fitted in the span of some landmark texts (the Nyström method).
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _TEXTS_AT_ONCE = 32
 
+# The size of an ordinary document. A far longer text holds some n-grams of every language.
+_CHUNK_BYTES = 4096
+_NO_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
+
 # For n from 1 to 4: the mask that takes an n-gram from four bytes, and an odd factor to hash it.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MULTIPLIERS = arrays.mix(_GRAM_MASKS).astype(np.uint32) | 1
@@ -99,7 +104,8 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document, from its whole text alone: `lang_pred` and its `score`.
 
-    The score is that language's share of all positive regression values. A text that is null or
+    The score is that language's share of all positive regression values. Those of a long text are
+    summed over chunks of a few kilobytes, each weighted by its letters. A text that is null or
     has no letter, and any text if the model has no language, is `und` with a score of 0.
 
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
@@ -112,8 +118,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(block: pa.RecordBatch) -> dict:
         languages, weights = shared.value.languages, shared.value.weights
-        parts = _presence_batches(block["text"])
-        values = np.vstack([part.astype(np.float32) @ weights for part in parts])
+        values = _regression_values(block["text"], weights)
         positive = np.maximum(values, 0, dtype=np.float64)
         shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
         readable = block["readable"].to_numpy(zero_copy_only=False)
@@ -156,6 +161,26 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     return materialize(with_texts(materialize(chosen), labelled.drop("lang")))
 
 
+def _regression_values(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Per text and language, the sum over its chunks. Bytes beyond ASCII count as letters."""
+    by_text = [_chunks(text or b"") for text in texts.cast(pa.large_binary()).tolist()]
+    chunks = [chunk for own in by_text for chunk in own]
+    values = []
+    for part in _presence_batches(pa.array(chunks, pa.large_binary())):
+        norms = np.sqrt([[np.count_nonzero(row)] for row in part])
+        values.append(part.astype(np.float32) @ weights / norms)
+    letters = [[len(chunk.translate(None, _NO_LETTERS))] for chunk in chunks]
+    firsts = arrays.bounds_of([len(own) for own in by_text])[:-1]
+    return np.add.reduceat(np.vstack(values) * letters, firsts)
+
+
+def _chunks(text: bytes) -> list[bytes]:
+    """Even parts of the whole text, which overlap just enough that no n-gram is lost."""
+    count = max(len(text) // _CHUNK_BYTES, 1)
+    cuts = (len(text) * number // count for number in range(count + 1))
+    return [text[start : end + len(_GRAM_MASKS) - 1] for start, end in pairwise(cuts)]
+
+
 def _presence_batches(texts: pa.Array) -> Iterator[np.ndarray]:
     """Matrices that tell, for a few texts each, which hashed n-grams they hold."""
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
