@@ -5,6 +5,7 @@ Those overlook empty files and names that begin with `_` or `.`, and choose the
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,34 +16,49 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ColumnOrName
 from touchline.session import task_count
 from touchline.sources.filesystem import Location
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_measured
 
 _LISTED = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
 )
+_ENTRIES_AT_ONCE = 1000
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
     """`file_path` below `root`, `modified_at` and `size` of all files, or those in some folders.
 
-    Each folder is listed once, by a task of its own, and the list is kept for all later readers.
+    The tree is listed once, level by level, with each level's folders dealt out over the tasks. A
+    task holds the direct entries of one folder at a time. The list is kept for all later readers.
     """
-    uri, folders = _arrow_uri(spark, root), list(folders) or [""]
+    uri, tasks = _arrow_uri(spark, root), task_count(spark)
 
     def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            folder = f"{base}/{folders[number]}"
-            tree = fs.FileSelector(folder, allow_not_found=True, recursive=True)
-            files = [info for info in system.get_file_info(tree) if info.is_file]
-            paths = [info.path.removeprefix(base).lstrip("/") for info in files]
-            times, sizes = [info.mtime for info in files], [info.size for info in files]
-            yield pa.record_batch([paths, times, sizes], schema=_LISTED)
-
-    listed = spark.range(len(folders), numPartitions=len(folders)).mapInArrow(
-        listing, "file_path string, modified_at timestamp, size long"
-    )
-    return materialize(listed.repartition(task_count(spark), "file_path"))
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+            entries = [info for info in found if info.is_file or info.type == fs.FileType.Directory]
+            for start in range(0, len(entries), _ENTRIES_AT_ONCE):
+                some = entries[start : start + _ENTRIES_AT_ONCE]
+                paths = [info.path.removeprefix(base).lstrip("/") for info in some]
+                times, sizes = [info.mtime for info in some], [info.size for info in some]
+                are_folders = [not info.is_file for info in some]
+                yield pa.record_batch([paths, times, sizes, are_folders], schema=_LISTED)
+
+    schema = "file_path string, modified_at timestamp, size long, is_folder boolean"
+    tops = list(folders) or [""]
+    waiting = spark.range(1, numPartitions=1).select(F.explode(F.lit(tops)).alias("file_path"))
+    levels, count = [], len(tops)
+    while count:
+        listed = waiting.repartition(min(count, tasks)).mapInArrow(listing, schema)
+        level, measured = materialize_measured(listed, folders=F.count_if("is_folder"))
+        levels.append(level.where("NOT is_folder").drop("is_folder"))
+        waiting, count = level.where("is_folder").select("file_path"), measured["folders"]
+    return materialize(reduce(DataFrame.union, levels).repartition(tasks, "file_path"))
 
 
 def with_file_text(listed: DataFrame, root: str) -> DataFrame:
