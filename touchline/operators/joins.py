@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import task_count
+
 # A sieve has at most this many 64-bit words, whatever the number of keys: 33 million bits.
 SIEVE_WORDS = 1 << 19
 
@@ -23,6 +25,19 @@ def lookup_join(
     return rows.join(lookup.coalesce(_MOST_PARTITIONS), on, how)
 
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column
+) -> DataFrame:
+    """Left join to a side with one row per key, dealing each key's rows out by the hash `spread`.
+
+    A lookup row is copied once for each salt that its key occurs with, so an ordinary key costs one
+    copy and the hottest one a copy per task. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(spread, task_count(rows.sparkSession)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose integer `key` may be in `keys` and those where it surely is not.
 

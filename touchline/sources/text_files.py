@@ -35,7 +35,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> D
     The tree is listed once, level by level, with each level's folders dealt out over the tasks. A
     task holds the direct entries of one folder at a time. The list is kept for all later readers.
     """
-    uri, tasks = _arrow_uri(spark, root), task_count(spark)
+    uri, tasks = arrow_uri(spark, root), task_count(spark)
 
     def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -67,7 +67,7 @@ def with_file_text(listed: DataFrame, root: str) -> DataFrame:
     `file_text` is an expression over the path. Spark moves filters and semi or anti joins below
     it, so only the files that pass them are opened, and none if the text is not used.
     """
-    uri = _arrow_uri(listed.sparkSession, root)
+    uri = arrow_uri(listed.sparkSession, root)
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
@@ -84,7 +84,7 @@ def write_new_files(files: DataFrame, root: str) -> int:
     Existing files are left alone, and a file only gets its name once it is complete, so tasks can
     be retried. Names are written as `confined` says.
     """
-    uri = _arrow_uri(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(uri)
@@ -118,7 +118,8 @@ def write_document(rows: DataFrame, line: str, order: Sequence[ColumnOrName], pa
     (staged / part).take_place_of(earlier, aside=side / f"superseded-{change}" / name)
 
 
-def _arrow_uri(spark: SparkSession, root: str) -> str:
+def arrow_uri(spark: SparkSession, root: str) -> str:
+    """A path as `pyarrow.fs.FileSystem.from_uri` takes it."""
     scheme, _, place = str(Location(spark, root)).partition(":")
     # PyArrow takes plain paths for the local disk, and knows S3 under one scheme only.
     return place if scheme == "file" else f"{re.sub('^s3[an]$', 's3', scheme)}:{place}"
