@@ -7,6 +7,7 @@ from touchline.llm import queries, sql
 STATEMENTS = {
     queries.jaccard_join: sql.NEAR_DUPLICATE_GROUPS,
     queries.benchmark_decontamination: sql.BENCHMARK_HITS,
+    queries.warc_revisits: sql.ARCHIVED_PAGES,
 }
 
 
@@ -14,7 +15,7 @@ STATEMENTS = {
 def test_query_agrees_with_its_sql(spark, data_root, query):
     folder = data_root / "sf0.01"
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = connection.sql(STATEMENTS[query]).to_arrow_table().to_pylist()
     assert_same_rows(rows_of(query(spark, str(folder))), expected)

@@ -1,7 +1,7 @@
 """Reading documents, handing them to Python in bounded blocks, and picking some of them by id."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -80,24 +80,33 @@ class Corpus:
     def map_shards(
         self, rows: DataFrame, kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """Apply `kernel` to all rows of each `shard`, a number below `shards`.
+        """Apply `kernel` to all rows of each `shard`, a number below `shards`."""
+        tasks = min(self.shards, task_count(rows.sparkSession))
+        return map_dealt_shards(rows.repartitionById(tasks, "shard"), kernel, schema)
 
-        A task works through its shards one by one, so its memory does not depend on how many
-        shuffle partitions the session has.
-        """
 
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = (
-                batch.slice(start, length)
-                for batch in batches
-                for start, length in zip(*runs(batch["shard"].to_numpy()))
-            )
-            for _, of_shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
-                yield from kernel(pa.Table.from_batches(of_shard))
+def map_dealt_shards(
+    dealt: DataFrame,
+    kernel: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Apply `kernel` to the rows of each `shard`, in `order`; they must lie in one partition.
 
-        tasks = min(self.shards, task_count(rows.sparkSession))
-        dealt = rows.repartitionById(tasks, "shard").sortWithinPartitions("shard")
-        return dealt.mapInArrow(apply, schema)
+    A task works through its shards one by one, so its memory does not depend on how many shuffle
+    partitions the session has.
+    """
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            batch.slice(start, length)
+            for batch in batches
+            for start, length in zip(*runs(batch["shard"].to_numpy()))
+        )
+        for _, of_shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+            yield from kernel(pa.Table.from_batches(of_shard))
+
+    return dealt.sortWithinPartitions("shard", *order).mapInArrow(apply, schema)
 
 
 def _source(rows: DataFrame):
@@ -135,11 +144,12 @@ def map_blocks(
     kernel: Callable[[pa.RecordBatch], dict],
     schema: str,
     column: str = "text",
+    size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Apply `kernel`, which gives the columns of `schema` by name, to each block of the rows."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, column):
+        for block in blocks(batches, column, size):
             yield pa.record_batch(kernel(block))
 
     return rows.mapInArrow(apply, schema)

@@ -1,8 +1,11 @@
-"""Single-call queries: each applies one operator to the whole `documents` table of a folder."""
+"""Single-call queries: each applies one operator to a whole table of a folder."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.alignment import align_documents, group_listings, link_counts, score_links
 from touchline.llm.corpus import among, document_texts, read_table
 from touchline.llm.decontamination import benchmark_overlap
 from touchline.llm.fingerprints import fingerprint_documents
@@ -11,10 +14,17 @@ from touchline.llm.language import fit_language_model, identify_languages
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.packing import pack_documents
 from touchline.llm.passages import similar_passages
+from touchline.llm.prefix_trie import prefix_trie, with_end_digests
 from touchline.llm.pseudo_likelihood import pseudo_likelihood
 from touchline.llm.resampling import fit_importance_model, gumbel_top_k, importance_weights
+from touchline.llm.revisits import deduplicate, page_records, resolve_revisits
 from touchline.llm.suffixes import repeated_spans
+from touchline.llm.warc_files import read_archives, write_archives
 from touchline.operators.frames import measure
+from touchline.sources.scratch import scratch_path
+
+# The `pages` table does not say when it was crawled.
+UNKNOWN_CRAWL_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +112,29 @@ def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's syncmer anchors, with their positions."""
     return fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
+    """How each of the `pages` reads back from web archives that store a large payload only once."""
+    archives = scratch_path(spark)
+    records = page_records(read_table(spark, folder, "pages"), UNKNOWN_CRAWL_TIME)
+    write_archives(deduplicate(records), archives)
+    return resolve_revisits(read_archives(spark, archives)).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id AS refers_to"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    alignment = align_documents(read_table(spark, folder, "documents"))
+    digest = F.expr("IF(n_groups = 0, '', sha2(groups, 256))")
+    listed = group_listings(alignment).withColumn("groups", digest)
+    scores = score_links(alignment, link_counts(alignment))
+    return listed.join(scores, "doc_id").selectExpr(
+        "doc_id", "n_a", "n_b", "n_groups", *scores.columns[1:], "groups AS groups_sha256"
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of the beginnings that `conversations` share, and what sharing them saves."""
+    return with_end_digests(prefix_trie(read_table(spark, folder, "conversations")))

@@ -48,3 +48,15 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
        n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, strlen(coalesce(html, '')) AS payload_bytes
+    FROM pages),
+holders AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads)
+SELECT page_id, payload_bytes, sha1(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM holders"""

@@ -1,13 +1,16 @@
-"""Token ids from a byte-level BPE tokenizer, which is asked only once about each different word."""
+"""Token ids from subword tokenizers, which are asked only once about each different word.
+
+Each tokenizer library is imported by the code that needs it, so other operators run without it.
+"""
 
 import json
 import os
+from abc import ABC, abstractmethod
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from touchline.llm import arrays
 
@@ -21,9 +24,18 @@ _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The last four are the first bytes of all white space beyond ASCII, in UTF-8.
 _MAY_BE_SPACE = (_BYTES <= ord(" ")) | np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
+# The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF_CHARACTER = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+
+# What SentencePiece writes for a space.
+_SPACE_MARK = "\u2581"
+
 
 def read_tokenizer(path: str) -> str:
     """The JSON definition of a tokenizer, if it is of the kind that `WordwiseEncoder` can split."""
+    from tokenizers import Tokenizer
+
     definition = Tokenizer.from_file(path).to_str()
     parts = json.loads(definition)
     splitting = parts["pre_tokenizer"] or {}
@@ -40,38 +52,52 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-class WordwiseEncoder:
-    """Gives the same ids as the tokenizer gives whole texts, several times faster.
+def read_piece_model(path: str) -> bytes:
+    """A SentencePiece model, if it has byte fallback and changes a text only by a leading space."""
+    from sentencepiece import SentencePieceProcessor
 
-    Texts are cut only where the tokenizer's own pattern always cuts, so the ids of a word do not
-    depend on its surroundings and can be remembered.
+    model = SentencePieceProcessor(model_file=path)
+    pieces = model.id_to_piece(list(range(model.get_piece_size())))
+    probe = f"  {''.join(map(chr, range(1, 0xD800)))}  "
+    if (
+        model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK)
+        or "<0x0A>" not in pieces
+        or any("\n" in piece for piece in pieces)
+    ):
+        raise ValueError(f"{path} is not a lossless SentencePiece model that splits at line ends.")
+    return model.serialized_model_proto()
+
+
+class Encoder(ABC):
+    """Gives the same ids as a tokenizer gives whole texts, several times faster.
+
+    Texts are cut into words only where the tokenizer always cuts, so the ids of a word do not
+    depend on its surroundings and can be remembered. `spellings` has the bytes of each id.
     """
 
-    def __init__(self, definition: str):
-        # A task has one core. The tokenizer's own word cache would outlive it in every thread.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.model._resize_cache(0)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._opens_word = ~_MAY_BE_SPACE
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
-            # Before an added token, white space is split as at the end of a text.
-            self._opens_word[token.content.encode()[0]] = False
+    def __init__(self, spellings: list[bytes]):
+        self.spellings = pa.array(spellings, pa.large_binary())
+        self.token_bytes = np.array([len(spelling) for spelling in spellings])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. Null has none."""
         data, text_bounds = arrays.raw_bytes(texts)
-        cuts = _word_bounds(np.frombuffer(data, np.uint8), text_bounds, self._opens_word)
+        cuts = self._cuts(np.frombuffer(data, np.uint8), text_bounds)
         words = _slices(data, cuts).dictionary_encode()
         entries = self._recall(words.dictionary)[words.indices.to_numpy()]
         counts = self._counts[entries]
         ids = self._ids[arrays.ranges(arrays.bounds_of(self._counts)[entries], counts)]
         return ids, np.diff(arrays.bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
 
+    @abstractmethod
+    def _cuts(self, letters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """The bounds of the words in these bytes, among them those of the texts."""
+
+    @abstractmethod
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokenizer's ids of the words end to end, and how many each has."""
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -83,10 +109,45 @@ class WordwiseEncoder:
         entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         if len(new := np.flatnonzero(entries < 0)):
             entries[new] = len(self._words) + np.arange(len(new))
-            self._learn(words.take(new))
+            ids, counts = self._tokenize(learned := words.take(new))
+            self._words = pa.concat_arrays([self._words, learned])
+            self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
+    def _tokens_before(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), offsets)
+
+
+class WordwiseEncoder(Encoder):
+    """An `Encoder` for what `read_tokenizer` gives.
+
+    With `plain_text`, the string of a special token is encoded like any other text.
+    """
+
+    def __init__(self, definition: str, plain_text: bool = False):
+        from tokenizers import Tokenizer
+
+        # A task has one core. The tokenizer's own word cache would outlive it in every thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.model._resize_cache(0)
+        self._tokenizer.encode_special_tokens = plain_text
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        added = self._tokenizer.get_added_tokens_decoder()
+        spellings = [b""] * (max(*vocabulary.values(), *added) + 1)
+        for token, token_id in vocabulary.items():
+            spellings[token_id] = token.translate(_BYTE_OF_CHARACTER).encode("latin-1", "replace")
+        self._opens_word = ~_MAY_BE_SPACE
+        for token_id, token in added.items():
+            spellings[token_id] = token.content.encode()
+            # Before an added token, white space is split as at the end of a text.
+            self._opens_word[spellings[token_id][0]] = False
+        super().__init__(spellings)
+
+    def _cuts(self, letters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        return _word_bounds(letters, text_bounds, self._opens_word)
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # Words that begin with a space can be strung together, which makes for fewer calls.
         data, bounds = arrays.raw_bytes(words)
         letters = np.frombuffer(data + b" ", np.uint8)
@@ -102,9 +163,55 @@ class WordwiseEncoder:
             )
         )
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        counts = np.diff(np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
+        return ids, np.diff(self._tokens_before(ids, bounds))
+
+
+class PieceEncoder(Encoder):
+    """An `Encoder` for what `read_piece_model` gives. The caller adds the model's leading space.
+
+    A word ends between any two characters whose touching bytes no piece has side by side.
+    """
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self._model = SentencePieceProcessor(model_proto=model)
+        pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
+        super().__init__([self._spelling(*entry) for entry in enumerate(pieces)])
+        data, bounds = arrays.raw_bytes(self.spellings)
+        inner_pairs = np.delete(_byte_pairs(np.frombuffer(data, np.uint8)), bounds[1:-1] - 1)
+        self._is_cut = np.tile(_BYTES >> 6 != 0b10, 256)
+        self._is_cut[inner_pairs] = False
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # The model cannot tell its own mark from a space.
+        return super().encode(pc.replace_substring(texts, _SPACE_MARK, " "))
+
+    def _spelling(self, piece_id: int, piece: str) -> bytes:
+        if self._model.is_byte(piece_id):
+            return bytes([int(piece[1:-1], 16)])
+        return piece.replace(_SPACE_MARK, " ").encode()
+
+    def _cuts(self, letters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(letters) + 1, bool)
+        cuts[1:-1] = self._is_cut[_byte_pairs(letters)]
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Each word gets a line of its own, and each string loses the space that the model adds.
+        data, bounds = arrays.raw_bytes(words)
+        lines = np.insert(np.frombuffer(data, np.uint8), bounds[:-1], ord("\n")).tobytes()
+        bounds = bounds + np.arange(len(bounds))
+        strings = _slices(lines, np.append(bounds[:-1:32], len(lines))).cast(pa.large_string())
+        encoded = (self._model.encode(string)[1:] for string in strings.tolist())
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        line_starts = self._tokens_before(ids, bounds)
+        return np.delete(ids, line_starts[:-1]), np.diff(line_starts) - 1
+
+
+def _byte_pairs(letters: np.ndarray) -> np.ndarray:
+    return letters[:-1].astype(np.uint16) << 8 | letters[1:]
 
 
 def _word_bounds(letters: np.ndarray, text_bounds: np.ndarray, opens: np.ndarray) -> np.ndarray:
