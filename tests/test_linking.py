@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import chain
+from itertools import chain, combinations, pairwise
 from statistics import mean
 
 import pytest
@@ -24,7 +24,7 @@ from touchline.discussions.records import DISCUSSION_STORE
 from touchline.discussions.sql import CHECKED_THREADS, CURRENT_THREADS, TOP_COMMENTS
 from touchline.discussions.threads import current_threads
 from touchline.leagues.sql import LATEST_VALID_LEAGUES
-from touchline.linking import queries, search
+from touchline.linking import profiles, queries, search
 from touchline.linking.jobs import link_all_threads, link_recent_threads
 from touchline.matches.processed import read_matches
 from touchline.workspace import Workspace
@@ -154,13 +154,24 @@ def test_fast_match_misses_few_links_and_invents_none(dataset):
         assert len(missed) <= max(share * len(linked), count)
 
 
-def test_fast_match_keeps_its_allowance_when_a_third_of_all_dates_become_one(spark, data_root):
-    workspace, day = Workspace.scratch(spark, data_root / "sf0.1"), KICKOFF.date()
+def folded(spark, data_root, every: int) -> tuple:
+    """The threads and matches of every so many dates, all moved to one."""
+    workspace = Workspace.scratch(spark, data_root / "sf0.1")
     threads = current_threads(workspace.input("forum_threads"))
-    threads = threads.where("(created_utc DIV 86400) % 3 = 0")
-    threads = threads.withColumn("created_utc", F.lit(KICKOFF_EPOCH))
-    matches = read_matches(workspace).where("unix_date(match_date) % 3 = 0")
-    matches = matches.withColumn("match_date", F.lit(day))
+    threads = threads.where(f"(created_utc DIV 86400) % {every} = 0")
+    matches = read_matches(workspace).where(f"unix_date(match_date) % {every} = 0")
+    matches = matches.withColumn("match_date", F.lit(KICKOFF.date()))
+    return threads.withColumn("created_utc", F.lit(KICKOFF_EPOCH)), matches
+
+
+def test_twice_the_day_costs_about_twice_the_comparisons(spark, data_root):
+    efforts = [search.search(*folded(spark, data_root, every)).effort() for every in (4, 2, 1)]
+    for smaller, larger in pairwise(efforts):
+        assert all(larger[name] <= 2.5 * smaller[name] for name in smaller), efforts
+
+
+def test_fast_match_keeps_its_allowance_when_a_third_of_all_dates_become_one(spark, data_root):
+    threads, matches = folded(spark, data_root, 3)
     exact, fast = (
         set(tuples_of(search.best_matches(threads, matches, exact_from=lowest).dropna()))
         for lowest in (75, queries.SURE_SCORE)
@@ -184,7 +195,8 @@ def test_accuracy_by_band_of_score(dataset):
 
 
 def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypatch):
-    monkeypatch.setattr(search, "DAY_PART_FIXTURES", 40)
+    monkeypatch.setattr(profiles, "SHELF_FIXTURES", 10)
+    monkeypatch.setattr(search, "AISLE_SHELVES", 10)
     chance = random.Random(5)
     words = ["ab", "abba", "bab", "a", "united", "unite", "ted", "nit", "v", "é"]
 
@@ -216,20 +228,27 @@ def test_search_stays_exact_on_a_crowded_day_without_rare_words(inputs, monkeypa
     assert_same_rows(inputs.run(queries.thread_match_best), expected)
 
 
-def test_a_rival_with_several_cues_in_common_is_scored_once(inputs, monkeypatch):
-    with_teams, scored = search._with_teams, []
+def searched(inputs) -> search.Search:
+    threads = current_threads(inputs.workspace.input("forum_threads"))
+    return search.search(threads, read_matches(inputs.workspace))
 
-    def recording(pairs):
-        scored.extend(tuples_of(pairs, "thread_id", "match_id"))
-        return with_teams(pairs)
 
-    monkeypatch.setattr(search, "_with_teams", recording)
-    clubs = [{"name": f"real {letter * 3} united"} for letter in "abcdefghijklmnopqrstuvwx"]
-    fixtures = (match(n, home_team=clubs[n], away_team=clubs[n + 12]) for n in range(12))
-    inputs.add("match_docs", *fixtures)
+def test_a_name_is_compared_once_however_many_fixtures_have_it(inputs):
+    clubs = [{"name": f"real {letter * 3} united"} for letter in "abcdefghijkl"]
+    pairings = enumerate(combinations(clubs, 2))
+    inputs.add("match_docs", *(match(n, home_team=a, away_team=b) for n, (a, b) in pairings))
     inputs.add("forum_threads", thread("t", "real united vs real united", body="a draw"))
-    assert_same_rows(inputs.run(queries.thread_match_best), brute_force.best_matches(inputs))
-    assert scored == [("t", number) for number in range(12)]
+    found = searched(inputs)
+    assert_same_rows(rows_of(found.links()), brute_force.best_matches(inputs))
+    assert found.effort() == {"teams": 12, "titles": 1, "bodies": 1}
+
+
+def test_misspelt_and_shortened_names_lead_to_their_match(inputs):
+    clubs = {"home_team": {"name": "Bosdavaskia Unión"}, "away_team": {"name": "St. Velkimuth-Dul"}}
+    inputs.add("match_docs", match(1, **clubs), match(2, competition={"name": "Lesser Cup"}))
+    inputs.add("forum_threads", thread("t", "Bosdavaskai 2-1 Velkimuth", body="", flair=FLAIRS[0]))
+    [link] = inputs.run(queries.thread_match_fast)
+    assert link["match_id"] == 1 and link["match_score"] < queries.SURE_SCORE
 
 
 def confusing_day(chance: random.Random, day: int) -> tuple[list[dict], list[dict], list[dict]]:

@@ -9,7 +9,6 @@ from tests.support.samples import match
 from touchline.discussions.queries import top_comments
 from touchline.discussions.threads import current_threads
 from touchline.linking import search
-from touchline.linking.profiles import fixture_profiles, thread_profiles
 from touchline.matches.processed import kicked_off_since, read_matches, transform_matches
 from touchline.operators.joins import lookup_join, sieve
 from touchline.operators.keyed import without_copies
@@ -99,11 +98,9 @@ def test_unused_columns_are_not_read(spark, data_root, plan_of, name, unread):
 
 def test_thread_matching_scores_a_small_share_of_a_days_pairs(spark, data_root):
     workspace = Workspace.scratch(spark, data_root / "sf0.1")
-    profiles = materialize(thread_profiles(current_threads(workspace.input("forum_threads"))))
-    fixtures = materialize(fixture_profiles(read_matches(workspace)))
-    named = materialize(search._named_pairs(profiles, fixtures))
-    scored = materialize(search._scored(named, profiles))
-    rivals = materialize(search._rival_pairs(profiles, fixtures, scored))
-    assert named.count() + rivals.count() < 0.1 * profiles.join(fixtures, "day").count()
-    assert rivals.join(named, ["thread_id", "match_id"]).isEmpty()
-    assert rivals.where("known IS NULL").join(scored, ["thread_id", "competition"]).isEmpty()
+    matches = read_matches(workspace)
+    found = search.search(current_threads(workspace.input("forum_threads")), matches)
+    scored = "filter(fixtures, own -> names[own.longer] || names[own.shorter] IS NOT NULL)"
+    pairs = materialize(found.with_names.selectExpr("thread_id", f"explode({scored}.match_id)"))
+    all_pairs = found.profiles.join(matches, F.col("day") == F.col("match_date")).count()
+    assert pairs.count() == pairs.distinct().count() < 0.1 * all_pairs

@@ -5,9 +5,14 @@ subsequence, divided by their summed lengths. An empty text scores 0.
 """
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from touchline.functions.subsequence import letter_tallies, window_ratios, word_set_ratios
+from touchline.functions.subsequence import (
+    letter_tallies,
+    listed_word_set_ratios,
+    window_ratios,
+    word_set_ratios,
+)
 
 # Both measures are deterministic. Declaring otherwise keeps the optimizer from copying the costly
 # call into every filter that reads its result.
@@ -15,6 +20,11 @@ from touchline.functions.subsequence import letter_tallies, window_ratios, word_
 # How well two `sorted_words` texts agree; one that is wholly contained in the other scores 100.
 word_set_ratio = F.pandas_udf(word_set_ratios, DoubleType()).asNondeterministic()
 
+# The same for each text of a list, so that the other text crosses to Python only once.
+word_set_ratio_of_each = F.arrow_udf(
+    listed_word_set_ratios, ArrayType(DoubleType())
+).asNondeterministic()
+
 # How closely the best-fitting stretch of the longer text resembles the shorter one.
 partial_ratio = F.pandas_udf(window_ratios, DoubleType()).asNondeterministic()
 

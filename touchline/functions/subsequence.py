@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Pairs are compared in runs of about this many characters, which keeps the arrays in cache.
 _RUN_CHARACTERS = 1 << 16
@@ -31,25 +32,29 @@ def window_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
 def word_set_ratios(left: pd.Series, right: pd.Series) -> pd.Series:
     """The best ratio among the shared words alone, and followed by the rest of either side.
 
-    Both sides are texts of sorted distinct words. A pair that the batch repeats is compared once.
+    Both sides are texts of sorted distinct words.
     """
-    coded = pa.array(pd.concat([left, right]).to_numpy(object), pa.large_string())
-    coded = coded.dictionary_encode()
-    texts = coded.dictionary.to_numpy(zero_copy_only=False)
-    lefts, rights = coded.indices.to_numpy().astype(np.int64).reshape(2, len(left))
-    pair_of_row, pairs = pd.factorize(lefts << 32 | rights)
-    sides = np.stack([pairs >> 32, pairs & 0xFFFFFFFF])
-    first, second = texts[sides]
-    ours, theirs = np.array([frozenset(text.split(" ")) for text in texts], object)[sides]
-    shared_lengths = np.zeros(len(pairs))
-    for row in np.flatnonzero(~np.fromiter(map(frozenset.isdisjoint, ours, theirs), bool)):
-        shared = sorted(ours[row] & theirs[row])
-        shared_lengths[row] = len(" ".join(shared))
-        first[row] = " ".join(shared + sorted(ours[row] - theirs[row]))
-        second[row] = " ".join(shared + sorted(theirs[row] - ours[row]))
+    pairs = len(left)
+    lists = pc.split_pattern(pa.array(np.concatenate([left, right]), pa.large_string()), " ")
+    words, text_of_word = lists.flatten(), lists.value_parent_indices().to_numpy()
+    in_pair = text_of_word % max(pairs, 1) << 32 | words.dictionary_encode().indices.to_numpy()
+    is_shared = pd.Index(in_pair).duplicated(keep=False)
+    shared_first = words.take(np.argsort(2 * text_of_word - is_shared, kind="stable"))
+    reordered = pa.ListArray.from_arrays(lists.offsets, shared_first)
+    texts = pc.binary_join(reordered, pa.scalar(" ", pa.large_string()))
+    first, second = texts.to_numpy(zero_copy_only=False).reshape(2, pairs)
+    with_spaces = is_shared * (pc.utf8_length(words).to_numpy() + 1)
+    shared = np.maximum(np.bincount(text_of_word, with_spaces)[:pairs] - 1, 0)
     shorter = np.minimum(_lengths(first), _lengths(second))
-    by_shared_words = 200.0 * shared_lengths / np.maximum(shared_lengths + shorter, 1)
-    return pd.Series(np.maximum(by_shared_words, _compare(first, second, _whole))[pair_of_row])
+    by_shared_words = 200.0 * shared / np.maximum(shared + shorter, 1)
+    return pd.Series(np.maximum(by_shared_words, _compare(first, second, _whole)))
+
+
+def listed_word_set_ratios(lists: pa.Array, others: pa.Array) -> pa.Array:
+    """`word_set_ratios` of each text in a row's list and the row's other text; null is empty."""
+    sides = lists.flatten().fill_null(""), others.take(lists.value_parent_indices())
+    ratios = word_set_ratios(*(side.to_pandas() for side in sides))
+    return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), ratios.to_numpy())
 
 
 def letter_tallies(texts: pd.Series) -> pd.Series:
@@ -105,8 +110,8 @@ def _sliding(masks: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
 
 def _position_masks(patterns: np.ndarray, texts: np.ndarray, width: int) -> np.ndarray:
     """For each character of each text, the bit set of its positions in that row's pattern."""
-    distinct: dict[str, int] = {}
-    pattern_of_row = [distinct.setdefault(pattern, len(distinct)) for pattern in patterns]
+    coded = pa.array(patterns, pa.large_string()).dictionary_encode()
+    distinct, pattern_of_row = coded.dictionary.tolist(), coded.indices.to_numpy()
     alphabet, letters = np.unique(_code_points(distinct), return_inverse=True)
     word = np.uint32 if width <= 32 else np.uint64 if width <= 64 else object
     table = np.zeros((len(distinct), len(alphabet) + 1), word)

@@ -1,4 +1,4 @@
-"""Everything about a thread or a match that scoring needs, worked out once per row."""
+"""Everything about a thread or a match that scoring needs, worked out once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from touchline.discussions.threads import POST_MATCH_FLAIR, creation_date
 from touchline.functions.columns import or_empty
 from touchline.functions.similarity import letter_tally
-from touchline.functions.text import clean_name, lowered, sorted_words, word_set
+from touchline.functions.text import clean_name, lowered, sorted_words
 from touchline.operators.joins import lookup_join
+from touchline.operators.qgrams import GRAM_LETTERS
 
-# A fixture's word is rare if no more of the day's fixtures have it than ten, the square root of
-# their number, or twice as many as have the fixture's rarest word.
-_RARE_UP_TO = "greatest(10, sqrt(max(count)), 2 * min(count))"
+# A competition's day is salted into parts beyond so many fixtures, or names on one of their sides.
+SHELF_TEAMS = 64
+SHELF_FIXTURES = 2000
 
-# The score treats both teams alike, so a fixture lists them by the length of their names.
-TEAMS = ("longer", "shorter")
+SHELF = ["day", "competition", "part"]
 
 
 def thread_profiles(threads: DataFrame) -> DataFrame:
@@ -33,18 +33,46 @@ def thread_profiles(threads: DataFrame) -> DataFrame:
             "body",
             clean_name("title").alias("clean_title"),
             sorted_words("title").alias("title_words"),
-            letter_tally("title").alias("title_tally"),
+            *(letter_tally(text).alias(f"{text}_tally") for text in ("title", "body")),
             F.array_join(posted_scores, " ").alias("posted_scores"),
         )
         .withColumns({f"{text}_length": F.length(text) for text in measured})
     )
 
 
-def fixture_profiles(matches: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
-    """One row, a *fixture*, per match and name of its competition.
+def shelves_of(matches: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """One row, a *shelf*, per `day`, name of a `competition` and `part`.
 
-    `aliases` has a list of further names per `competition_id`. Matches that would score alike
-    against every thread are merged into the one with the lowest id, which wins their ties.
+    `teams` lists the shelf's different cleaned names, and each of its `fixtures` gives the places
+    of two of them. `rare_words` has, for every name, the words that the fewest shelves of the day
+    have. `aliases` has a list of further names per `competition_id`.
+    """
+    fixtures = _fixtures(matches, aliases)
+    fills = F.approx_count_distinct("longer") / SHELF_TEAMS, F.count("match_id") / SHELF_FIXTURES
+    sizes = fixtures.groupBy("day", "competition").agg(F.ceil(F.greatest(*fills)).alias("parts"))
+    fixture = F.struct("match_id", "goals", "goals_reversed", *map(_team, ("longer", "shorter")))
+    placed = """transform(listed, own -> struct(
+        own.match_id, own.goals, own.goals_reversed,
+        int(array_position(teams.name, own.longer.name)) - 1 AS longer,
+        int(array_position(teams.name, own.shorter.name)) - 1 AS shorter))"""
+    shelves = (
+        lookup_join(fixtures, sizes.where("parts > 1"), ["day", "competition"], "left")
+        .withColumn("part", F.expr("pmod(xxhash64(match_id), coalesce(parts, 1))"))
+        .withColumn("competition_tally", letter_tally("competition"))
+        .groupBy(*SHELF, "clean_competition", "competition_tally")
+        .agg(F.collect_list(fixture).alias("listed"))
+        .selectExpr("*", "array_union(listed.longer, listed.shorter) AS teams")
+        .selectExpr("*", "array_union(listed.goals, listed.goals_reversed) AS scorelines")
+        .selectExpr("* EXCEPT (listed)", f"{placed} AS fixtures")
+    )
+    return _with_rare_words(shelves).withColumn("competition_length", F.length("competition"))
+
+
+def _fixtures(matches: DataFrame, aliases: DataFrame | None) -> DataFrame:
+    """The score treats both teams alike, so a fixture lists them by the length of their names.
+
+    Matches that would score alike against every thread are merged into the one with the lowest id,
+    which wins their ties.
     """
     if aliases is not None:
         names = F.concat(F.array("competition"), F.array_compact(or_empty("aliases")))
@@ -66,34 +94,37 @@ def fixture_profiles(matches: DataFrame, aliases: DataFrame | None = None) -> Da
             "ordered[0] || '-' || ordered[1] AS goals_reversed",
         )
     )
-    fixtures = traits.groupBy(*traits.columns[1:]).agg(F.min("match_id").alias("match_id"))
-    compared = {"longer": "longer_words", "shorter": "shorter_words", "competition": "competition"}
-    return (
-        with_rare_words(fixtures, word_set(F.concat_ws(" ", *TEAMS, "clean_competition")))
-        .drop("clean_competition")
-        .withColumns({f"{team}_words": sorted_words(team) for team in TEAMS})
-        .withColumns({f"{name}_tally": letter_tally(text) for name, text in compared.items()})
-        .withColumns({f"{name}_length": F.length(text) for name, text in compared.items()})
-    )
+    return traits.groupBy(*traits.columns[1:]).agg(F.min("match_id").alias("match_id"))
 
 
-def with_rare_words(fixtures: DataFrame, words: Column) -> DataFrame:
-    """Add `rare_words`, which tell a fixture from the others of its `day`, and that `day_size`.
+def _team(name: str) -> Column:
+    words = sorted_words(name)
+    traits = {"name": F.col(name), "words": words, "length": F.length(words)}
+    traits["tally"] = letter_tally(words)
+    return F.struct(*(value.alias(trait) for trait, value in traits.items())).alias(name)
 
-    Rows and their `words` must be distinct. A fixture keeps at least one of its words, however
-    crowded its day is.
-    """
-    # Every fixture has the empty word, whose count is therefore the size of the day.
-    postings = fixtures.withColumn("word", F.explode(F.array_append(words, "")))
-    rare = "filter(counted, item -> item.count <= cutoff AND item.word != '').word"
-    counts = postings.groupBy("day", "word").agg(F.count("match_id").alias("count"))
+
+def _with_rare_words(shelves: DataFrame) -> DataFrame:
+    names = "transform(teams.name || array(clean_competition), name -> split(name, ' '))"
+    indexable = f"filter(array_distinct(flatten(names)), word -> length(word) >= {GRAM_LETTERS})"
+    rarest = "filter(words, own -> counts[own] = array_min(transform(words, word -> counts[word])))"
+    # The shelf itself travels only once, with the empty word.
+    postings = (
+        shelves.selectExpr("* EXCEPT (clean_competition)", f"{names} AS names")
+        .selectExpr(*SHELF, "struct(*) AS shelf", f"explode({indexable} || array('')) AS word")
+        .withColumn("shelf", F.expr("IF(word = '', shelf, NULL)"))
+    )
+    counts = postings.where("word != ''").groupBy("day", "word").count()
     return (
-        lookup_join(postings, counts, ["day", "word"])
-        .groupBy(*fixtures.columns)
+        lookup_join(postings, counts, ["day", "word"], "left")
+        .groupBy(*SHELF)
         .agg(
-            F.expr("collect_list(struct(word, count)) AS counted"),
-            F.expr(f"{_RARE_UP_TO} AS cutoff"),
-            F.expr("max(count) AS day_size"),
+            F.first("shelf", ignorenulls=True).alias("shelf"),
+            F.expr("map_from_entries(collect_list(struct(word, count))) AS counts"),
+        )
+        .selectExpr(
+            "shelf.*",
+            f"array_distinct(flatten(transform(shelf.names, words -> {rarest}))) AS rare_words",
         )
-        .selectExpr(*fixtures.columns, f"{rare} AS rare_words", "day_size")
+        .drop("names")
     )

@@ -3,7 +3,7 @@
     score = (similarity of each team to the title + similarity of the competition) / 2.5 + bonuses
 
 The competition's similarity is the mean over title and body. The formulas are Spark SQL over a row
-that joins a thread profile and a fixture profile.
+that joins a thread profile and a shelf.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.similarity import partial_ratio, word_set_ratio
 from touchline.functions.text import clean_name, lowered, sorted_words
-from touchline.linking.profiles import TEAMS
 
 # The weights of the score, and the value it must exceed for a link.
 SCALE = 2.5
@@ -23,43 +22,41 @@ VERSUS_WORDS = ("vs", "v")
 # Scores are compared at this many decimals, so floating-point noise decides nothing.
 SCORE_DECIMALS = 9
 
-# A post-match thread quotes the result, either way round.
-SCORELINE_BONUS = f"""
-    IF(contains(posted_scores, goals) OR contains(posted_scores, goals_reversed),
-       {SCORELINE_POINTS}, 0)"""
-
-# The title sets the two teams against each other.
-_PAIRINGS = " OR ".join(
-    f"contains(clean_title, {first} || ' {versus} ' || {second})"
-    for first, second in (TEAMS, TEAMS[::-1])
-    for versus in VERSUS_WORDS
-)
-VERSUS_BONUS = f"IF(contains(clean_title, longer) AND ({_PAIRINGS}), {VERSUS_POINTS}, 0)"
-
 
 def score(teams: str, competition: str, bonus: str) -> str:
     """The formula above, for exact parts as well as for ceilings on them."""
     return f"(({teams}) + ({competition})) / {SCALE}D + ({bonus})"
 
 
-def team_similarity() -> Column:
-    """How well the title names the two teams, from 0 to 200."""
-    longer, shorter = (word_set_ratio(f"{team}_words", "title_words") for team in TEAMS)
-    return longer + shorter
+def bonus(is_quoted: str, is_paired: str) -> str:
+    """The points for the two conditions below, or for weaker ones in a ceiling."""
+    return f"IF({is_quoted}, {SCORELINE_POINTS}, 0) + IF({is_paired}, {VERSUS_POINTS}, 0)"
 
 
-def competition_similarity() -> Column:
-    """How closely title and body mention the competition, from 0 to 100.
+def quotes_result(fixture: str) -> str:
+    """A post-match thread quotes the result, either way round."""
+    forms = ("goals", "goals_reversed")
+    return " OR ".join(f"contains(posted_scores, {fixture}.{form})" for form in forms)
 
-    A text that holds the name itself scores 100 and is not sent to be compared.
-    """
 
-    def mention(text: str) -> Column:
-        is_quoted = (F.col("competition") != "") & F.contains(text, "competition")
-        compared = partial_ratio("competition", F.when(is_quoted, "").otherwise(F.col(text)))
-        return F.when(is_quoted, 100.0).otherwise(compared)
+def pairs_teams(*names: str) -> str:
+    """The title sets the two teams against each other."""
+    pairings = " OR ".join(
+        f"contains(clean_title, {first} || ' {versus} ' || {second})"
+        for first, second in (names, names[::-1])
+        for versus in VERSUS_WORDS
+    )
+    return f"contains(clean_title, {names[0]}) AND ({pairings})"
 
-    return (mention("title") + mention("body")) / 2
+
+def mention(text: str) -> Column:
+    """How closely the title or the body mentions the competition, from 0 to 100.
+
+    A text that holds the name itself scores 100 and is not sent to be compared.
+    """
+    is_quoted = (F.col("competition") != "") & F.contains(text, "competition")
+    compared = partial_ratio("competition", F.when(is_quoted, "").otherwise(F.col(text)))
+    return F.when(is_quoted, 100.0).otherwise(compared)
 
 
 def ratio(common: str, length: str, other_length: str) -> str:
@@ -72,21 +69,24 @@ def part_ratio(part: str, whole: str) -> str:
     return ratio(f"least({part}, {whole})", f"least({part}, {whole})", whole)
 
 
-def ceiling_by_length(team: str) -> str:
-    """What a name of at most this length can score against the title by its letters."""
-    return part_ratio(f"{team}_length", "title_words_length")
+def ratio_of_shared_words(team: str) -> str:
+    """What a name scores by the whole words that it shares with the title, if not more."""
+    is_shared = "contains(' ' || title_words || ' ', ' ' || word || ' ')"
+    add = f"(so_far, word) -> so_far + IF({is_shared}, length(word) + 1, 0)"
+    finish = part_ratio("greatest(shared, 0)", f"least({team}.length, title_words_length)")
+    return f"aggregate(split({team}.words, ' '), -1, {add}, shared -> {finish})"
 
 
 def ceiling_by_letters(team: str) -> str:
-    """The same for one name, which cannot match the letters that the title lacks."""
-    common = f"least({_letters_in_title(team)}, title_words_length)"
-    return ratio(common, f"{team}_length", "title_words_length")
+    """What it can score otherwise, since it cannot match the letters that the title lacks."""
+    letters = _letters_in("title", f"{team}.length", f"{team}.tally")
+    return ratio(f"least({letters}, title_words_length)", f"{team}.length", "title_words_length")
 
 
-def competition_ceiling() -> str:
-    """At best the body quotes the competition, and the title has its shared letters in a row."""
-    shorter = "least(competition_length, title_length)"
-    return f"{part_ratio(_letters_in_title('competition'), shorter)} / 2 + 50 * sign(body_length)"
+def mention_ceiling(text: str) -> str:
+    """At best the text has all the letters that it shares with the competition in a row."""
+    letters = _letters_in(text, "competition_length", "competition_tally")
+    return part_ratio(letters, f"least(competition_length, {text}_length)")
 
 
 def stored_team_similarity(records: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def stored_competition_similarity(records: DataFrame) -> DataFrame:
     return _per_thread(records).select("match_id", "thread_index", *texts)
 
 
-def _letters_in_title(name: str) -> str:
-    return f"{name}_length - bit_count({name}_tally & ~title_tally)"
+def _letters_in(text: str, length: str, tally: str) -> str:
+    return f"{length} - bit_count({tally} & ~{text}_tally)"
 
 
 def _per_thread(records: DataFrame) -> DataFrame:

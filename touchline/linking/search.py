@@ -1,51 +1,60 @@
 """The best-scoring match of a thread's day, found without forming every pair.
 
-1. An index of rare words pairs each thread with the few fixtures that its title names. The best of
-   them sets the thread's `floor`.
-2. Any other fixture shares at most common words with the title, so its score is limited by a few
-   coarse traits: its scoreline, the length of its names, and a *cue* that it has in common with the
-   title. Fixtures with equal traits share a *shelf*. A thread visits only shelves whose ceiling
-   reaches its floor, and most threads visit none.
-3. On a shelf, a tighter ceiling inside the join condition drops most pairs. The rest are scored,
-   each under the strongest cue that its two sides have in common and under no other.
-
-The teams are always scored first, and only a thread's best pair per competition name meets the long
-texts. What step 1 learns about a competition also tightens the ceilings of step 3.
+A competition's fixtures of one day lie on a *shelf*, which lists each team name once. A thread that
+visits a shelf is compared once with each name that could matter, however many fixtures have it, and
+only the shelf's best fixture goes on to meet the thread's long body.
+
+1. A q-gram index over the rare words of the day's different names leads each thread to the shelves
+   that its title mentions, despite typos. The best fixture there sets the thread's `floor`.
+2. Any other shelf shares at most common words with the title, so its scores are limited by a few
+   coarse traits. The thread visits it only if that ceiling reaches the floor; most visit none.
 
 The ceilings never fall below the true score, so the result equals that of comparing all pairs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.similarity import word_set_ratio_of_each
 from touchline.linking import scoring
-from touchline.linking.profiles import TEAMS, fixture_profiles, thread_profiles
+from touchline.linking.profiles import SHELF, shelves_of, thread_profiles
+from touchline.operators.frames import measure
+from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import earliest_per_key
+from touchline.operators.qgrams import closest_words, gram_index
 from touchline.session import task_count
 from touchline.sources.scratch import materialize
 
-# A day with more fixtures than this is salted into parts that have their own shelves.
-DAY_PART_FIXTURES = 10_000
+# For step 2, a day's shelves are salted into aisles of about this many at most.
+AISLE_SHELVES = 500
+
+_BY_COMMON_WORDS = "IF(arrays_overlap(common_words, title_list), common_share, 0)"
+
 
-_SHELF = ["day", "cue", "shelf"]
+@dataclass(frozen=True)
+class Search:
+    """Threads, their `visits` to shelves, those `with_names` to compare, and what is `scored`."""
 
-# The cues, strongest first: a space and the first letters after "vs"; a common word; nothing.
-_CUE_LETTERS = 3
-_FIXTURE_CUES = f"""
-    array_distinct(
-        array(' ' || left(longer, {_CUE_LETTERS}), ' ' || left(shorter, {_CUE_LETTERS}))
-        || longer_common || shorter_common || array(''))"""
-# A name can be shorter than a cue, so a thread also tries the beginnings of its own.
-_AFTER_VERSUS = f"(?= (?:{'|'.join(scoring.VERSUS_WORDS)})( .{{0,{_CUE_LETTERS}}}))"
-_THREAD_CUES = f"""
-    array_distinct(array('') || split(title_words, ' ') || flatten(transform(
-        regexp_extract_all(clean_title, '{_AFTER_VERSUS}'),
-        whole -> transform(sequence(1, length(whole)), n -> left(whole, n)))))"""
-_IS_VERSUS_CUE = "startswith(cue, ' ')"
-_IS_NAMED = "arrays_overlap(rare_words, split(clean_title, ' '))"
+    profiles: DataFrame
+    visits: DataFrame
+    with_names: DataFrame
+    scored: DataFrame
 
-# `known` is a thread's resemblance to the competition, if an earlier step has compared the two.
-_COMPETITION_CEILING = f"coalesce(known, {scoring.competition_ceiling()})"
+    def links(self) -> DataFrame:
+        """What `best_matches` gives."""
+        score = F.round("match_score", scoring.SCORE_DECIMALS)
+        above = self.scored.where(score > scoring.THRESHOLD)
+        best = earliest_per_key(above, ["thread_id"], [-score, "match_id"])
+        threads = self.profiles.selectExpr("thread_id", "day AS thread_date")
+        return threads.join(best, "thread_id", "left")
+
+    def effort(self) -> dict[str, int]:
+        """The numbers of comparisons: of `teams`, and of `titles` and `bodies` with a league."""
+        teams = F.expr("zeroifnull(sum(size(array_compact(names))))")
+        texts = {"titles": self.visits.count(), "bodies": self.scored.count()}
+        return measure(self.with_names, teams=teams) | texts
 
 
 def best_matches(
@@ -58,136 +67,175 @@ def best_matches(
 
     `threads` are current threads; those without a positive creation time are left out. Raising
     `exact_from` saves most comparisons on crowded days: links of at least that score are still all
-    found, but weaker ones only if the title spells a rare word of the match correctly.
+    found, but weaker ones only if the title mentions the competition or one of its teams.
     """
-    profiles = materialize(thread_profiles(threads))
-    fixtures = materialize(fixture_profiles(matches, aliases))
-    named = materialize(_scored(_named_pairs(profiles, fixtures), profiles))
-    rivals = _rival_pairs(profiles, fixtures, named, exact_from)
-    links = _best(named.union(_scored(rivals, profiles)))
-    return profiles.selectExpr("thread_id", "day AS thread_date").join(links, "thread_id", "left")
+    return search(threads, matches, aliases, exact_from).links()
 
 
-def _named_pairs(profiles: DataFrame, fixtures: DataFrame) -> DataFrame:
-    words = profiles.selectExpr(
-        "thread_id", "day", "explode(array_distinct(split(clean_title, ' '))) AS word"
+def search(
+    threads: DataFrame,
+    matches: DataFrame,
+    aliases: DataFrame | None = None,
+    exact_from: float = scoring.THRESHOLD,
+) -> Search:
+    """The two steps behind `best_matches`."""
+    profiles = materialize(thread_profiles(threads))
+    shelves = materialize(shelves_of(matches, aliases))
+    titles = profiles.drop("body")
+    leads = materialize(_leads(titles, shelves))
+    led = (
+        _spread(leads)
+        .join(titles.drop("day"), "thread_id")
+        .join(shelves, SHELF)
+        .withColumns({"floor": F.lit(scoring.THRESHOLD), "in_title": scoring.mention("title")})
+    )
+    first = _with_names(led)
+    found = materialize(_scored(first, profiles))
+
+    visited = leads.select("thread_id", F.struct("competition", "part").alias("shelf"))
+    so_far = (
+        found.unionByName(visited, allowMissingColumns=True)
+        .groupBy("thread_id")
+        .agg(F.max("match_score").alias("floor"), F.collect_list("shelf").alias("visited"))
     )
-    postings = fixtures.withColumn("word", F.explode("rare_words")).drop("rare_words")
-    pairs = (
-        words.join(postings, ["day", "word"])
-        .drop("day", "word")
-        .repartition(task_count(words.sparkSession), "thread_id")
-        .distinct()
-        .join(profiles.drop("title", "body"), "thread_id")
-        .selectExpr("*", f"{scoring.THRESHOLD} AS floor", "double(NULL) AS known")
+    floor = F.greatest("floor", F.lit(float(exact_from)))
+    rivals = _rivals(titles.join(so_far, "thread_id", "left").withColumn("floor", floor), shelves)
+    second = _with_names(
+        rivals.withColumn("in_title", scoring.mention("title"))
+        .where(_may_reach(_BY_COMMON_WORDS, "in_title", scoring.mention_ceiling("body")))
+        .join(shelves.select(*SHELF, "teams", "fixtures", "scorelines"), SHELF)
     )
-    return _with_teams(pairs)
+    visits = leads.union(rivals.select(*leads.columns))
+    return Search(profiles, visits, first.union(second), found.union(_scored(second, profiles)))
 
 
-def _rival_pairs(
-    profiles: DataFrame, fixtures: DataFrame, named: DataFrame, lowest: float = scoring.THRESHOLD
-) -> DataFrame:
-    """All other pairs that might score at least `lowest` and as much as their thread's lead."""
-    compared = F.map_from_entries(F.collect_list(F.struct("competition", "resemblance")))
-    leads = named.groupBy("thread_id").agg(
-        F.max("match_score").alias("match_score"), compared.alias("resemblances")
+def _leads(titles: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each thread with the shelves of whose rare words its title holds or resembles one."""
+    postings = shelves.select(*SHELF, F.explode("rare_words").alias("word"))
+    seen = titles.selectExpr("thread_id", "day", "explode(split(clean_title, ' ')) AS seen")
+    closest = closest_words(seen, gram_index(postings, ["day"]), ["day"])
+    mentions = lookup_join(seen, closest.join(postings, ["day", "word"]), ["day", "seen"])
+    return mentions.select("thread_id", *SHELF).distinct()
+
+
+def _rivals(titles: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each thread with the shelves that it has not `visited` and whose ceiling reaches its floor.
+
+    The same ceiling over all shelves of the day comes first, and settles most threads by itself.
+    """
+    common = "array_except(split(team.words, ' '), rare_words)"
+    share = scoring.part_ratio(f"length(array_join({common}, ' '))", "team.length")
+    both = "teams[own.longer].words || ' ' || teams[own.shorter].words"
+    described = shelves.selectExpr(
+        "* EXCEPT (teams, fixtures, scorelines, rare_words)",
+        "array_max(teams.length) AS longest",
+        f"array_max(transform(teams, team -> {share})) AS common_share",
+        f"array_distinct(flatten(transform(teams, team -> {common}))) AS common_words",
+        # Only two names that the index lacks can stand around "vs" without leading to their shelf.
+        f"exists(fixtures, own -> NOT arrays_overlap(split({both}, ' '), rare_words)) AS may_pair",
     )
-    threads = (
-        profiles.join(leads, "thread_id", "left")
-        .withColumn("floor", F.greatest("match_score", F.lit(lowest)))
-        .withColumn("cues", F.expr(_THREAD_CUES))
-        .drop("title", "body", "match_score")
+    # One row per date, so the calendar bounds what is broadcast.
+    days = described.groupBy("day").agg(
+        F.ceil(F.count("*") / AISLE_SHELVES).alias("aisles"),
+        *(F.max(trait).alias(trait) for trait in ("longest", "common_share", "may_pair")),
     )
-    shelved = _shelved(fixtures)
-    traits = (f"{team}_{trait}" for team in TEAMS for trait in ("length", "share"))
-    shelves = shelved.groupBy(*_SHELF, "goals", "goals_reversed").agg(
-        *(F.expr(f"max({trait}) AS {trait}") for trait in traits)
+    unsettled = (
+        titles.join(F.broadcast(days), "day")
+        .where(_may_reach("common_share", "100", "100 * sign(body_length)"))
+        .selectExpr(*titles.columns, "explode(sequence(0, aisles - 1)) AS aisle")
+        .withColumn("title_list", F.split("title_words", " "))
     )
-    visits = (
-        threads.selectExpr("*", "explode_outer(cues) AS cue")
-        .join(shelves, ["day", "cue"])
-        .selectExpr("*", f"{scoring.SCORELINE_BONUS} AS scoreline_bonus")
-        .where(_reaches_floor(_shelf_ceiling()))
-        .selectExpr(*threads.columns, "cue", "shelf", "scoreline_bonus")
-        .repartition(task_count(threads.sparkSession), "thread_id")
+    aisle = F.pmod(F.xxhash64(*SHELF), "aisles")
+    placed = described.join(F.broadcast(days.select("day", "aisles")), "day")
+    return (
+        _spread(unsettled)
+        .join(placed.withColumn("aisle", aisle), ["day", "aisle"])
+        .where(_may_reach(_BY_COMMON_WORDS, *map(scoring.mention_ceiling, ("title", "body"))))
+        .where("array_contains(visited, struct(competition, part)) IS NOT TRUE")
     )
-    pairs = visits.join(shelved, _SHELF).withColumn("known", F.expr("resemblances[competition]"))
-    is_new = f"NOT {_IS_NAMED} AND NOT arrays_overlap(stronger_cues, cues)"
-    return _with_teams(pairs.where(_reaches_floor(_pair_ceiling())).where(is_new))
 
 
-def _shelved(fixtures: DataFrame) -> DataFrame:
-    """One row per fixture and cue, with the fixture's `stronger_cues`.
+def _may_reach(by_words: str, in_title: str, in_body: str) -> str:
+    team = f"greatest({scoring.part_ratio('longest', 'title_words_length')}, {by_words})"
+    bonus = scoring.bonus("posted_scores != ''", "may_pair")
+    return _at_least(scoring.score(f"2 * {team}", f"({in_title} + {in_body}) / 2", bonus), "floor")
 
-    A name has at most `<team>_shared` characters of whole words in common with a title that lacks
-    its rare words. `<team>_share` is the ratio of those to the name.
-    """
-    common = (f"array_except(split({t}_words, ' '), rare_words) AS {t}_common" for t in TEAMS)
-    shared = (f"length(array_join({t}_common, ' ')) AS {t}_shared" for t in TEAMS)
-    shares = (scoring.part_ratio(f"{t}_shared", f"{t}_length") + f" AS {t}_share" for t in TEAMS)
-    part = f"pmod(xxhash64(match_id), ceil(day_size / {DAY_PART_FIXTURES}))"
-    shelf = f"concat_ws(' ', {part}, (longer_length + shorter_length) DIV 4, goals) AS shelf"
-    return (
-        fixtures.selectExpr("*", *common)
-        .selectExpr("*", *shared, shelf, f"{_FIXTURE_CUES} AS own_cues")
-        .selectExpr("*", *shares, "posexplode_outer(own_cues) AS (cue_rank, cue)")
-        .selectExpr("*", "slice(own_cues, 1, cue_rank) AS stronger_cues")
-    )
 
+def _with_names(visits: DataFrame) -> DataFrame:
+    """The visits that have `names` to compare; the shelf's other names are null in that list.
 
-def _shelf_ceiling() -> str:
-    """At least the score of every fixture on the shelf, given that its cue is their strongest."""
-    teams = (
-        f"greatest({scoring.ceiling_by_length(team)}, IF(cue = '', 0, {team}_share))"
-        for team in TEAMS
+    Teams and bonuses must reach a `bar`: what the floor needs of them, and what a fixture whose two
+    teams share words with the title is sure to score. A name has to get there with one of its
+    opponents and the shelf's best bonus.
+    """
+    competition = f"(in_title + {scoring.mention_ceiling('body')}) / 2"
+    sharing = "filter(fixtures, own -> assured[own.longer] > 0 AND assured[own.shorter] > 0)"
+    certain = f"array_max(transform({sharing}, own -> {_so_far('assured')}))"
+    bar = f"greatest(floor - ({scoring.score('0', competition, '0')}), {certain})"
+    best_bonus = scoring.bonus(
+        "exists(scorelines, goals -> contains(posted_scores, goals))",
+        "exists(teams, team -> contains(clean_title, team.name || ' v'))",
+    )
+    by_words = scoring.ratio_of_shared_words("team")
+    by_letters = scoring.ceiling_by_letters("team")
+    ceilings = f"zip_with(teams, assured, (team, sure) -> greatest(sure, {by_letters}))"
+    wanted = "array_union(hopeful.longer, hopeful.shorter)"
+    names = "transform(teams, (team, place) -> IF(array_contains(wanted, place), team.words, NULL))"
+    of_thread = "thread_id", "clean_title", "title_words", "posted_scores", "in_title"
+    kept = *of_thread, "competition", "teams"
+    return (
+        visits.selectExpr("*", f"transform(teams, team -> {by_words}) AS assured")
+        .selectExpr("*", _once(bar=bar, best_bonus=best_bonus, ceilings=ceilings))
+        .selectExpr("*", f"{_hopeful('ceilings')} AS hopeful")
+        .selectExpr("*", _once(fixtures_left="hopeful", wanted=wanted))
+        .where("size(wanted) > 0")
+        .selectExpr(*kept, "fixtures_left AS fixtures", "bar", "best_bonus", f"{names} AS names")
     )
-    bonus = f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_POINTS}, 0)"
-    return scoring.score(" + ".join(teams), "50 + 50 * sign(body_length)", bonus)
 
 
-def _pair_ceiling() -> str:
-    """The same for one fixture."""
+def _scored(visits: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole score of each visit's best fixture, if that reaches the bar.
 
-    def ceiling(team: str) -> str:
-        by_words = scoring.part_ratio(f"{team}_shared", f"least({team}_length, title_words_length)")
-        return f"greatest({scoring.ceiling_by_letters(team)}, IF(cue = '', 0, {by_words}))"
+    The teams are the cheaper part and come first. The thread's body is fetched only then.
+    """
+    so_far = _so_far("ratios")
+    ranked = f"struct(-round({so_far}, {scoring.SCORE_DECIMALS}), own.match_id, {so_far} AS so_far)"
+    best = f"array_min(transform({_hopeful('ratios')}, own -> {ranked}))"
+    score = scoring.score("0", "(in_title + in_body) / 2", "best.so_far")
+    return (
+        visits.withColumn("ratios", word_set_ratio_of_each("names", "title_words"))
+        .selectExpr("*", _once(best=best))
+        .where(_at_least("best.so_far", "bar"))
+        .select("thread_id", "competition", "in_title", "best")
+        .join(profiles.select("thread_id", "body"), "thread_id")
+        .withColumn("in_body", scoring.mention("body"))
+        .selectExpr("thread_id", "best.match_id", f"{score} AS match_score")
+    )
 
-    bonus = f"scoreline_bonus + IF({_IS_VERSUS_CUE}, {scoring.VERSUS_BONUS}, 0)"
-    return scoring.score(" + ".join(map(ceiling, TEAMS)), _COMPETITION_CEILING, bonus)
 
+def _hopeful(ratios: str) -> str:
+    """The fixtures that reach the bar with the best bonus, given a list of the teams' ratios."""
+    at_best = scoring.score(f"{ratios}[own.longer] + {ratios}[own.shorter]", "0", "best_bonus")
+    return f"filter(fixtures, own -> {_at_least(at_best, 'bar')})"
 
-def _reaches_floor(score: str) -> str:
-    return f"{score} >= floor - 1e-{scoring.SCORE_DECIMALS}"
 
+def _so_far(ratios: str) -> str:
+    """The score of the fixture `own` without its competition."""
+    names = (f"teams[own.{side}].name" for side in ("longer", "shorter"))
+    bonus = scoring.bonus(scoring.quotes_result("own"), scoring.pairs_teams(*names))
+    return scoring.score(f"{ratios}[own.longer] + {ratios}[own.shorter]", "0", bonus)
 
-def _with_teams(pairs: DataFrame) -> DataFrame:
-    """The pairs that can still reach their floor once the teams, the cheaper part, are scored."""
-    bonus = F.expr(f"{scoring.SCORELINE_BONUS} + {scoring.VERSUS_BONUS}")
-    at_best = scoring.score("teams", _COMPETITION_CEILING, "bonus")
-    scored = pairs.withColumns({"teams": scoring.team_similarity(), "bonus": bonus})
-    return scored.where(_reaches_floor(at_best))
 
+def _once(**columns: str) -> str:
+    """New columns as a generator's output, which the optimizer does not copy into its readers."""
+    named = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return f"inline(array(struct({named})))"
 
-def _scored(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The whole score of each thread's best pair per competition name.
 
-    The texts are fetched only now, and compared with each name at most once.
-    """
-    so_far = F.round(F.expr(scoring.score("teams", "0", "bonus")), scoring.SCORE_DECIMALS)
-    narrow = pairs.select("thread_id", "competition", "match_id", "teams", "bonus", "known")
-    texts = {text: F.expr(f"IF(known IS NULL, {text}, '')") for text in ("title", "body")}
-    score = F.expr(scoring.score("teams", "resemblance", "bonus"))
-    return (
-        earliest_per_key(narrow, ["thread_id", "competition"], [-so_far, "match_id"])
-        .repartition(task_count(pairs.sparkSession), "thread_id")
-        .join(profiles.select("thread_id", *texts), "thread_id")
-        .withColumns(texts)
-        .withColumn("resemblance", F.coalesce("known", scoring.competition_similarity()))
-        .select("thread_id", "competition", "resemblance", "match_id", score.alias("match_score"))
-    )
+def _at_least(score: str, bound: str) -> str:
+    return f"{score} >= {bound} - 2e-{scoring.SCORE_DECIMALS}"
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    score = F.round("match_score", scoring.SCORE_DECIMALS)
-    above = scored.where(score > scoring.THRESHOLD).select("thread_id", "match_id", "match_score")
-    return earliest_per_key(above, ["thread_id"], [-score, "match_id"])
+def _spread(rows: DataFrame) -> DataFrame:
+    """A visit is much more work than its few bytes suggest."""
+    return rows.repartition(task_count(rows.sparkSession), "thread_id")
