@@ -19,6 +19,7 @@ from touchline.models.regimes import REGIMES, cluster_weather
 from touchline.models.training import load_model
 from touchline.weather.readings import MAIN_MEASURES
 from touchline.weather.sql import HOURLY_READINGS, OBSERVED_MEANS
+from touchline.workspace import Workspace
 
 CUTOFF = datetime(2024, 7, 1)
 CUTOFF_EPOCH = int(CUTOFF.replace(tzinfo=UTC).timestamp())
@@ -116,6 +117,33 @@ def test_link_model_is_right_on_held_out_threads(large):
     assert np.mean(link_hits(large)) >= 0.95
 
 
+def test_the_right_answer_is_always_a_candidate(spark, large):
+    workspace = Workspace.scratch(spark, large.folder)
+    threads = links.titled_threads(workspace.input("forum_threads"))
+    matches = read_matches(workspace)
+    answers = links.right_answers(threads, matches).dropna().toDF("thread_id", "match_id")
+    missed = answers.join(links.candidate_features(threads, matches), answers.columns, "anti")
+    assert tuples_of(missed.join(threads, "thread_id"), "title") == []
+
+
+def test_shortened_hyphenated_and_missing_titles_have_candidates(inputs):
+    clubs = {"home_team": {"name": "Bosdavask Unión"}, "away_team": {"name": "St. Velkimuth-Dul"}}
+    cup = {"competition": {"name": "Lesser Cup"}, "days": 0.125}
+    inputs.add("match_docs", match(1, **clubs), match(2, **cup), match(3, home=3, away=4, **cup))
+    posts = [
+        thread("hyphenated", "Velkimuth today", body=None),
+        thread("shortened", "Full time: Bosdavask (1-0)", body=None),
+        thread("body", None, body="**Lesser Cup**, round 2"),
+        thread("time", "", body=None),
+    ]
+    threads = links.titled_threads(inputs.frame("forum_threads", *posts))
+    candidates = links.candidate_features(threads, read_matches(inputs.workspace))
+    assert tuples_of(candidates, "thread_id", "match_id") == [
+        *[("body", 2), ("body", 3), ("hyphenated", 1), ("shortened", 1)],
+        *[("time", 1), ("time", 2)],
+    ]
+
+
 def test_mood_model_is_right_on_held_out_comments(large):
     assert np.mean(mood_hits(large)) >= 0.85
 
