@@ -166,7 +166,8 @@ def test_the_summary_chain_serves_the_first_finished_answer_once(inputs, monkeyp
     inputs.add("discussion_docs", {"match_id": "1"}, {"match_id": "2"})
     # The model's answers are made up.
     broken, blank = call(4, 0, ["cut o"], False), call(5, 1, ["⚽"])
-    inputs.add("model_calls", broken, blank, call(3, 2, ["# Sü", None, "d"]), call(1, 3, ["late"]))
+    inputs.add("model_calls", broken, blank, call(2, 2, ["a piece ", None, "is lost"]))
+    inputs.add("model_calls", call(3, 2, ["# Sü", "d"]), call(1, 3, ["late"]))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr("touchline.summaries.articles.write_new_files", None)
         run(inputs.workspace, "summary_refresh")

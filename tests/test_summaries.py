@@ -128,7 +128,8 @@ def test_every_match_day_ends_with_a_stored_a_recorded_or_a_template_article(dat
     }
     answers = {}
     for call in dataset.sql("FROM model_calls WHERE is_finished ORDER BY called_at, call_id"):
-        if (text := ascii_only("".join(filter(None, call["chunks"] or [])))).strip():
+        chunks = call["chunks"] or []
+        if None not in chunks and (text := ascii_only("".join(chunks))).strip():
             answers.setdefault((call["match_date"], call["league"]), text)
     taken = set(articles_of(dataset))
     for bundle in dataset.sql(f"{MATCHDAY_BUNDLES} ORDER BY league"):
@@ -206,6 +207,23 @@ def test_a_fan_cannot_add_a_match_to_a_template_article(inputs):
     assert "9-0" not in row["article"] and "Town" not in row["article"]
 
 
+def test_a_league_with_a_slash_gets_one_article_inside_the_folder(inputs):
+    names = {1: "Süd/Ost", 2: "Sud%2FOst", 3: "North/West"}
+    played = (match(key, goals=(None, 0), competition={"name": own}) for key, own in names.items())
+    inputs.add("match_docs", *played)
+    inputs.add("discussion_docs", *({"match_id": str(key)} for key in names))
+    inputs.add("raw_files", file("match_summaries/2025-04-05_North%2FWest.md", "earlier"))
+    [row] = inputs.run(queries.summary_generate)
+    assert list(row.values())[1:5] == [
+        "Sud%2FOst",
+        "match_summaries/2025-04-05_Sud%2FOst.md",
+        "template",
+        None,
+    ]
+    assert row["article"].startswith("# Sud%2FOst Match Summary - 2025-04-05\n")
+    assert "Final Score: None-0" in row["article"]
+
+
 def test_cleaning_articles(dataset):
     expected = [
         {"file_path": path, "cleaned": tidied(text)} for path, text in articles_of(dataset).items()

@@ -17,7 +17,7 @@ from touchline.functions.text import strip, to_ascii
 from touchline.operators.keyed import absent_from, earliest_per_key
 from touchline.session import task_count
 from touchline.sources.scratch import materialize, materialize_measured
-from touchline.sources.text_files import write_new_files
+from touchline.sources.text_files import confined, write_new_files
 from touchline.summaries.facts import discussed_match_facts
 from touchline.summaries.folder import GENERATED, all_articles, article_root
 from touchline.summaries.prompts import MATCH_DAY, awaiting_article, prompts_for
@@ -46,16 +46,16 @@ def tidy(article: ColumnOrName) -> Column:
 
 
 def recorded_articles(calls: DataFrame, days: DataFrame) -> DataFrame:
-    """For those of the match days that have one, the first finished answer that is not blank."""
+    """For the match days that have one, the first finished answer, whole and not blank."""
     answers = (
-        calls.where("is_finished")
+        calls.where("is_finished AND forall(chunks, chunk -> chunk IS NOT NULL)")
         .join(days, ["match_date", "league"])
         .withColumn("article", to_ascii(F.array_join("chunks", "")))
         .where(F.col("article").rlike(r"\S"))
         .select(*MATCH_DAY, "article", "called_at", "call_id")
     )
     first = earliest_per_key(answers, MATCH_DAY, ["called_at", "call_id"])
-    return first.select(*MATCH_DAY, "article")
+    return first.select(*MATCH_DAY, "call_id", "article")
 
 
 def draft_articles(prompts: DataFrame, writer: Writer) -> DataFrame:
@@ -70,16 +70,18 @@ def draft_articles(prompts: DataFrame, writer: Writer) -> DataFrame:
 def generate_articles(workspace: Workspace, writer: Writer | None = None) -> JobResult:
     """Write each missing article once, as a row and as a file in the article folder.
 
-    `origin` is `model` or `template`. An article is committed to the table before its file is made,
-    so a rerun after a stop finishes the files without asking the writer again. A prompt that the
-    writer fails on stays open for the next run.
+    `origin` is `model` or `template`, and `call_id` names a recorded answer. A slash in a league's
+    name is written as %2F. An article is committed to the table before its file is made, so a rerun
+    after a stop finishes the files without asking the writer again. A prompt that the writer fails
+    on stays open for the next run.
     """
     named = workspace.spark.conf.get(WRITER_SETTING, None)
     writer = writer or (resolve_name(named) if named else None)
-    table, taken = workspace.table(GENERATED), all_articles(workspace).select("file_path")
-    if table.exists():
-        taken = taken.union(table.read().select("file_path"))
-    matches = materialize(awaiting_article(discussed_match_facts(workspace), taken))
+    table, present = workspace.table(GENERATED), all_articles(workspace).select("file_path")
+    taken = present.union(table.read().select("file_path")) if table.exists() else present
+    awaiting = awaiting_article(discussed_match_facts(workspace), present)
+    placed = awaiting.withColumn("file_path", confined("file_path"))
+    matches = materialize(absent_from(placed, taken, ["file_path"]))
     drafts, counts = materialize_measured(
         _drafts(matches, workspace.input("model_calls"), writer),
         failed=F.count("error"),
@@ -89,7 +91,7 @@ def generate_articles(workspace: Workspace, writer: Writer | None = None) -> Job
         logger.warning("%d prompts failed, one of them with: %s", counts["failed"], first_error)
     counts["generated"] = table.append(drafts.where(F.isnull("error")).drop("error"))
     articles = table.read()
-    files = articles.select("file_path", "article")
+    files = absent_from(articles.select("file_path", "article"), present, ["file_path"])
     return JobResult(articles, {**counts, "files": write_new_files(files, article_root(workspace))})
 
 

@@ -16,7 +16,7 @@ PROMPT = """\
 You are a football reporter. Write the round-up of the matches listed below, %3$d in all, in
 Markdown. Begin with this line:
 
-# %1$s round-up, %2$s
+# %1$s Match Summary - %2$s
 
 Give every match a heading of the form "## Home vs Away" and two short factual paragraphs:
 first the result and, if given, the weather; then both teams' form and one view typical of the fans.

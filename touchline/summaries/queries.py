@@ -35,7 +35,8 @@ def summary_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def summary_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing articles, by a language model or else the template; `origin` says which."""
-    return articles.generate_articles(Workspace.scratch(spark, sf_dir)).rows
+    written = articles.generate_articles(Workspace.scratch(spark, sf_dir)).rows
+    return written.select("match_date", "league", "file_path", "origin", "call_id", "article")
 
 
 def summary_clean(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import collect_sorted
 from touchline.functions.numbers import plain_decimal
-from touchline.functions.text import text_or, to_ascii
+from touchline.functions.text import scoreline, text_or, to_ascii
 from touchline.summaries.prompts import MATCH_DAY
 
 
 def template_articles(matches: DataFrame) -> DataFrame:
     """One ASCII `article` per match day of `awaiting_article` rows, with a section per match."""
-    title = _sentence("# ", _one_line("league"), " round-up, ", F.col("match_date"))
+    title = _sentence("# ", _one_line("league"), " Match Summary - ", F.col("match_date"))
     sections = F.concat_ws("\n\n", title, collect_sorted(_section(), "match_id"))
     days = matches.groupBy(*MATCH_DAY).agg(F.concat(sections, F.lit("\n")).alias("article"))
     return days.withColumn("article", to_ascii("article"))
@@ -41,7 +41,7 @@ def _section() -> Column:
     return F.concat_ws(
         "\n\n",
         _sentence("## ", home, " vs ", away),
-        _sentence("**Final Score: ", home_goals, "-", away_goals, "**"),
+        _sentence("**Final Score: ", scoreline(home_goals, away_goals), "**"),
         F.concat_ws(" ", outcome, *weather),
         text_or(F.nullif(F.concat_ws(" ", *forms), F.lit("")), "No form had been published."),
     )
