@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, counted_once, numbered
+from tests.llm.corpora import ODD_ROWS, counted_once, numbered, prose
 from tests.support.datasets import rows_of
+from touchline.llm import pseudo_likelihood as masked
 from touchline.llm.pseudo_likelihood import MaskedTraining, pseudo_likelihood
-from touchline.llm.window_network import WindowNetwork
+from touchline.llm.window_network import TokenTree, WindowNetwork
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -17,18 +19,57 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def test_the_network_gives_a_distribution_and_its_true_gradient():
-    network, chance = WindowNetwork(5, 4, reach=2, embedding=3, hidden=6), np.random.default_rng(0)
-    parameters = chance.normal(0, 0.5, len(network.initial(np.full(4, 0.25), seed=0)))
-    neighbours, classes = chance.integers(0, 5, (9, 4)), chance.integers(0, 4, 9)
-    by_class = [network.log_probabilities(parameters, neighbours, np.full(9, n)) for n in range(4)]
-    assert np.exp(by_class).sum(axis=0) == pytest.approx(np.ones(9))
+    network, chance = WindowNetwork(5, 2, reach=2, embedding=4, hidden=6), np.random.default_rng(0)
+    counts = chance.integers(0, 3, 256)
+    tree, leaves = TokenTree(counts), np.flatnonzero(counts)
+    parameters = chance.normal(0, 0.5, len(network.initial(seed=0)))
+    neighbours, paths = chance.integers(0, 5, (9, 4)), tree.paths(chance.choice(leaves, 9))
+    each = (tree.paths(np.full(9, leaf)) for leaf in leaves)
+    by_leaf = [network.log_probabilities(parameters, neighbours, own) for own in each]
+    assert np.exp(by_leaf).sum(axis=0) == pytest.approx(np.ones(9))
 
     def loss(changed: np.ndarray) -> float:
-        return -network.log_probabilities(changed, neighbours, classes).mean()
+        return -network.log_probabilities(changed, neighbours, paths).sum()
 
     nudges = 1e-6 * np.eye(len(parameters))
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
-    assert network.gradient(parameters, neighbours, classes) == pytest.approx(slopes, abs=1e-5)
+    (by_input, others), table = network.gradient(parameters, neighbours, paths), np.zeros((5, 4))
+    np.add.at(table, neighbours, by_input)
+    assert np.append(table, others) == pytest.approx(slopes, abs=1e-5)
+
+
+def test_each_of_two_thousand_words_is_told_from_all_others(documents):
+    # In this made-up language each word fixes the next.
+    chance = random.Random(0)
+    cycle = chance.sample([f"w{number}" for number in range(2000)], 2000) * 2
+    texts = (cycle[start : start + 200] for start in chance.choices(range(2000), k=600))
+    scored = pseudo_likelihood(documents(numbered(*texts)))
+    assert np.median([row["pseudo_perplexity"] for row in rows_of(scored)]) < 1.5
+
+
+def test_scores_equal_predicting_token_by_token_over_the_whole_vocabulary(documents, monkeypatch):
+    train, learned = masked._train, []
+
+    def recording(encoded, model, shared):
+        learned.extend([model, train(encoded, model, shared)])
+        return learned[-1]
+
+    monkeypatch.setattr(masked, "_train", recording)
+    texts = [prose(number, number % 9 + 1, vocabulary=40) for number in range(30)]
+    training = MaskedTraining(common_tokens=0, embedded_tokens=4, levels=1)
+    scored = rows_of(pseudo_likelihood(documents(numbered(*texts)), training).orderBy("doc_id"))
+    (model, parameters), counts = learned, Counter(sum(texts, []))
+    table, inner, inner_bias, outer = model.network._layers(parameters)
+    ranks = masked._tokens(pa.array([" ".join(counts)])).hashes % 16
+    symbols, leaves = (dict(zip(counts, of(ranks))) for of in (model._symbols, model._leaves))
+    for words, row in zip(texts, scored, strict=True):
+        padded, total = [8, 8, *map(symbols.get, words), 8, 8], 0.0
+        for place, word in enumerate(words):
+            around = np.concatenate([table[padded[place + step]] for step in (0, 1, 3, 4)])
+            logits = outer @ np.maximum(inner @ around + inner_bias[:, 0], 0)
+            weights = {own: count * math.exp(logits[leaves[own]]) for own, count in counts.items()}
+            total += math.log(weights[word] / sum(weights.values()))
+        assert row["log_likelihood"] == pytest.approx(total, abs=1e-3)
 
 
 def test_word_order_is_learned_and_shuffled_text_scores_worse(documents):

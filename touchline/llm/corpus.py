@@ -25,6 +25,8 @@ SHARD_BYTES = 8 << 20
 
 BROADCAST_IDS = 1_000_000
 
+_PIECE_NUMBERS = 1 << 14
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -170,19 +172,30 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of `size` numbers that `tally` makes of each task's rows.
 
-    The adding is a Spark aggregation, so one vector comes back however many tasks there are.
+    The vectors are shuffled in packed pieces, and each piece is added up as its copies stream by.
+    So one vector comes back however many tasks there are.
     """
-
-    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = tally(batches).astype(np.float64)
-        filled = np.flatnonzero(vector)
-        yield pa.record_batch({"slot": filled, "value": vector[filled]})
-
-    summed = rows.mapInArrow(entries, "slot long, value double").groupBy("slot").sum("value")
-    slots, sums = summed.toArrow().columns
-    total = np.zeros(size)
-    total[slots.to_numpy()] = sums.to_numpy()
-    return total
+    count, schema = -(-size // _PIECE_NUMBERS), "piece int, numbers binary"
+
+    def packed(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
+        numbers = pa.array([own.tobytes() for own in pieces.values()], pa.binary())
+        return pa.record_batch({"piece": pa.array([*pieces], pa.int32()), "numbers": numbers})
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        sums = {}
+        for batch in batches:
+            for piece, numbers in zip(batch["piece"].to_pylist(), batch["numbers"]):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(numbers.as_buffer())
+        return sums
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed(dict(enumerate(np.array_split(tally(batches).astype(np.float64), count))))
+
+    tasks = min(count, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.mapInArrow(cut, schema).repartitionById(tasks, "piece")
+    added = dealt.mapInArrow(lambda batches: iter([packed(summed(batches))]), schema)
+    sums = summed(added.toArrow().to_batches())
+    return np.concatenate([sums[piece] for piece in range(count)]) if sums else np.zeros(size)
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:

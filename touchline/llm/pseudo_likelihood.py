@@ -2,56 +2,66 @@
 
 Every token in turn is masked and predicted from its neighbours on both sides; a document's score is
 the sum of these log-probabilities. Tokens are lower-cased words and runs of punctuation. A window
-network predicts the token's frequency class, and within its class a token is as probable as it is
-frequent in the corpus. All tokens are counted and no token is ever "unknown": the counts of the
-common ones are broadcast, and the rare ones, which form the last class, are counted by a shuffle.
+network predicts the token by a hierarchical softmax, every level of which depends on the context.
+
+No token is ever "unknown". The common ones have a leaf each, and all others are hashed over the
+remaining million leaves. Rare tokens that meet in one divide its probability by their corpus
+counts, which come from a shuffle, so the probabilities of the whole vocabulary add up to 1.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import arrays
 from touchline.llm.corpus import blocks, document_texts, map_blocks, share, sum_over_tasks
-from touchline.llm.window_network import RMSProp, WindowNetwork
+from touchline.llm.window_network import BRANCHES, Descent, Paths, TokenTree, WindowNetwork
 from touchline.llm.words import NON_SPACE, Words, split_words
 from touchline.sources.scratch import materialize
 
 _COUNTING_BYTES = 32 << 20
-_SCORING_BATCH = 2048
+_SCORING_BATCH = 1024
 
 
 @dataclass(frozen=True)
 class MaskedTraining:
-    """`common_tokens` are ranked and put into up to `classes` of similar total frequency.
+    """The `common_tokens` have leaves of their own in a tree with `levels` of sixteen branches.
 
-    As neighbours, the first `embedded_tokens` have an embedding each and the others one per class.
-    Training is one pass over every token of the corpus in `phases`: each task learns from its own
-    documents, and after each phase the tasks' parameters are averaged.
+    As neighbours, the first `embedded_tokens` have an embedding each, and the others are hashed
+    over as many more. Training goes over every token of the corpus in `phases`: each task learns
+    from its own documents, and after each phase the tasks' parameters are averaged. A phase is
+    repeated, at most `most_passes` times, if the corpus has fewer than `least_examples` tokens.
     """
 
     common_tokens: int = 65_000
-    embedded_tokens: int = 2048
-    classes: int = 64
+    embedded_tokens: int = 8192
+    levels: int = 5
     reach: int = 2
-    embedding: int = 8
+    embedding: int = 16
     hidden: int = 32
     phases: int = 4
     batch: int = 1024
     learning_rate: float = 0.01
+    embedding_rate: float = 0.2
+    least_examples: int = 4_000_000
+    most_passes: int = 20
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.common_tokens >= 1 << 16:
-            raise ValueError("Ranks are stored in 16 bits, so common_tokens must be below 65536.")
+        if self.common_tokens >= self.leaves or self.embedding % 2:
+            raise ValueError("Rare tokens need some leaves, and embeddings an even size.")
+
+    @property
+    def leaves(self) -> int:
+        return BRANCHES**self.levels
 
 
 def pseudo_likelihood(
@@ -67,10 +77,13 @@ def pseudo_likelihood(
     greatest text, other columns are ignored, and an empty table gives an empty result.
     """
     spark, texts = documents.sparkSession, document_texts(documents)
-    model = _MaskedModel(*_common_tokens(texts, training.common_tokens), training)
+    common = share(spark, pd.Index(_common_tokens(texts, training.common_tokens)))
+    encode = partial(_encode, common=common, leaves=training.leaves)
+    encoded = materialize(map_blocks(texts, encode, "doc_id long, ranks binary, rare array<long>"))
+    count = partial(_count_ranks, leaves=training.leaves)
+    counts = sum_over_tasks(encoded.select("ranks"), count, training.leaves)
+    model = _MaskedModel(counts, len(common.value), training)
     shared = share(spark, model)
-    schema = "doc_id long, ranks binary, rare array<long>"
-    encoded = materialize(map_blocks(texts, lambda block: shared.value.encode(block), schema))
     trained = share(spark, _train(encoded.select("ranks"), model, shared))
     scored = map_blocks(
         encoded.select("doc_id", "ranks"),
@@ -92,8 +105,8 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(texts, NON_SPACE, marks_apart=True)
 
 
-def _common_tokens(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent tokens with their counts, and the number of all tokens."""
+def _common_tokens(texts: DataFrame, limit: int) -> np.ndarray:
+    """The most frequent tokens, in order."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for many in blocks(batches, size=_COUNTING_BYTES):
@@ -101,14 +114,32 @@ def _common_tokens(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
             tokens.sort()
             starts, counts = arrays.runs(tokens)
             yield pa.record_batch({"token": tokens[starts].view(np.int64), "n": counts})
-            # The total travels as the count of the null token, which therefore comes out first.
-            yield pa.record_batch({"token": pa.nulls(1, pa.int64()), "n": [len(tokens)]})
 
     counted = texts.select("text").mapInArrow(count, "token long, n long")
     totals = counted.groupBy("token").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "token").limit(limit + 1).toArrow()
-    tokens, counts = (column[1:].to_numpy() for column in top.columns)
-    return tokens.astype(np.uint64), counts, pc.max(top["n"]).as_py() or 0
+    top = totals.orderBy(F.desc("n"), "token").limit(limit).toArrow()
+    return top["token"].to_numpy().astype(np.uint64)
+
+
+def _encode(block: pa.RecordBatch, common: Broadcast, leaves: int) -> dict:
+    """The `ranks` of a text's tokens; a `rare` one gets one of the later ranks by its hash."""
+    words, known = _tokens(block["text"]), len(common.value)
+    ranks = common.value.get_indexer(words.hashes)
+    rare = np.flatnonzero(ranks < 0)
+    ranks[rare] = known + words.hashes[rare] % (leaves - known)
+    rare_counts = np.diff(np.searchsorted(rare, words.bounds))
+    return {
+        "doc_id": block["doc_id"],
+        "ranks": arrays.binary_array(ranks.astype(np.uint32), words.counts),
+        "rare": arrays.list_array(words.hashes[rare].view(np.int64), rare_counts),
+    }
+
+
+def _count_ranks(batches: Iterable[pa.RecordBatch], leaves: int) -> np.ndarray:
+    counts = np.zeros(leaves, np.int64)
+    for block in blocks(batches, "ranks"):
+        np.add.at(counts, arrays.from_binary(block["ranks"], np.uint32)[0], 1)
+    return counts
 
 
 def _rare_log_counts(encoded: DataFrame) -> DataFrame:
@@ -122,69 +153,64 @@ def _rare_log_counts(encoded: DataFrame) -> DataFrame:
 
 
 class _MaskedModel:
-    """All but the network's parameters. The tables are indexed by a token's rank; the rank after
-    the last stands for any rare token."""
-
-    def __init__(
-        self, tokens: np.ndarray, counts: np.ndarray, total: int, training: MaskedTraining
-    ):
-        self.training, self._tokens = training, pd.Index(tokens)
-        mass_before = arrays.bounds_of(counts)[:-1] / max(counts.sum(), 1)
-        _, sizes = arrays.runs(np.floor(mass_before * (training.classes - 1)))
-        self._classes = arrays.owners_of(np.append(sizes, 1))
-        class_counts = np.bincount(self._classes, np.append(counts, max(total - counts.sum(), 1)))
-        self.class_shares = class_counts / class_counts.sum()
-        self._within_class = np.log(np.append(counts, 1) / class_counts[self._classes])
-        ranks, own = np.arange(len(self._classes)), training.embedded_tokens
-        self._symbols = np.where(ranks < own, ranks, own + self._classes)
-        self._edge = own + len(class_counts)
+    """All but the network's parameters, from the `counts` of all ranks, of which so many are
+    `common`."""
+
+    def __init__(self, counts: np.ndarray, common: int, training: MaskedTraining):
+        self.training, self.total, self._common = training, max(counts.sum(), 1), common
+        ranks, symbols = np.arange(len(counts)), 2 * training.embedded_tokens + 1
+        self._counts = counts.astype(np.float32)
+        self._tree = TokenTree(np.bincount(self._leaves(ranks), counts))
+        self.symbol_shares = np.bincount(self._symbols(ranks), counts, symbols) / self.total
+        # The last symbol pads a text's ends, and may be every neighbour there is.
+        self.symbol_shares[-1] = 1
         shape = training.reach, training.embedding, training.hidden
-        self.network = WindowNetwork(self._edge + 1, len(class_counts), *shape)
-
-    def encode(self, block: pa.RecordBatch) -> dict:
-        words = _tokens(block["text"])
-        ranks = self._tokens.get_indexer(words.hashes)
-        rare = np.flatnonzero(ranks < 0)
-        ranks[rare] = len(self._tokens)
-        rare_counts = np.diff(np.searchsorted(rare, words.bounds))
-        return {
-            "doc_id": block["doc_id"],
-            "ranks": arrays.binary_array(ranks.astype(np.uint16), words.counts),
-            "rare": arrays.list_array(words.hashes[rare].view(np.int64), rare_counts),
-        }
+        self.network = WindowNetwork(symbols, training.levels, *shape)
 
     def examples(
         self, ranks: np.ndarray, counts: np.ndarray, masked: np.ndarray, batch: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the `masked` tokens' neighbours and classes. Texts are padded apart."""
+    ) -> Iterator[tuple[np.ndarray, Paths]]:
+        """Batches of the `masked` tokens' neighbours and paths. Texts are padded apart."""
         reach = self.training.reach
         places = np.arange(len(ranks)) + reach * (arrays.owners_of(counts) + 1)
-        symbols = np.full(len(ranks) + reach * (len(counts) + 1), self._edge)
-        symbols[places] = self._symbols[ranks]
+        symbols = np.full(len(ranks) + reach * (len(counts) + 1), self.network.symbols - 1)
+        symbols[places] = self._symbols(ranks)
         sides = np.delete(np.arange(-reach, reach + 1), reach)
         if len(masked):
             for some in np.array_split(masked, -(-len(masked) // batch)):
-                yield symbols[places[some, None] + sides], self._classes[ranks[some]]
+                paths = self._tree.paths(self._leaves(ranks[some]))
+                yield symbols[places[some, None] + sides], paths
 
     def score(self, block: pa.RecordBatch, parameters: np.ndarray) -> dict:
-        ranks, counts = arrays.from_binary(block["ranks"], np.uint16)
+        ranks, counts = arrays.from_binary(block["ranks"], np.uint32)
         batches = self.examples(ranks, counts, np.arange(len(ranks)), _SCORING_BATCH)
         predicted = [self.network.log_probabilities(parameters, *batch) for batch in batches]
+        log_counts = np.log(self._counts[ranks], dtype=np.float64)
 
-        def summed(of_class: np.ndarray) -> np.ndarray:
-            terms = of_class + self._within_class[ranks]
+        def summed(of_leaf: np.ndarray) -> np.ndarray:
+            # A rare token's share of its leaf still lacks the numerator, its own count.
+            terms = of_leaf - log_counts * (ranks >= self._common)
             return np.bincount(arrays.owners_of(counts), terms, len(block)).astype(np.float64)
 
         return {
             "doc_id": block["doc_id"],
             "n_tokens": counts,
             "in_context": summed(np.concatenate([[], *predicted])),
-            "alone": summed(np.log(self.class_shares)[self._classes[ranks]]),
+            "alone": summed(log_counts - np.log(self.total)),
         }
 
+    def _leaves(self, ranks: np.ndarray) -> np.ndarray:
+        """Steps of the golden ratio, so that frequent tokens part near the root."""
+        leaves = self.training.leaves
+        return ranks.astype(np.int64) * (int(0.618034 * leaves) | 1) & leaves - 1
+
+    def _symbols(self, ranks: np.ndarray) -> np.ndarray:
+        own = self.training.embedded_tokens
+        return np.minimum(ranks, own + ranks % own)
+
 
 def _train(encoded: DataFrame, model: _MaskedModel, shared: Broadcast) -> np.ndarray:
-    parameters = model.network.initial(model.class_shares, model.training.seed)
+    parameters = model.network.initial(model.training.seed)
     for number in range(model.training.phases):
         learn = partial(_learn, shared=shared, start=parameters, number=number)
         sums = sum_over_tasks(encoded, learn, len(parameters) + 1)
@@ -200,11 +226,16 @@ def _learn(
     model: _MaskedModel = shared.value
     training = model.training
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
-    descent, seen = RMSProp(start, training.learning_rate / (number + 1)), 0
+    # A symbol that a batch holds many times takes their mean step, not their sum.
+    rates = training.embedding_rate / np.maximum(training.batch * model.symbol_shares, 1)
+    slowing, seen = 1 / (number + 1), 0
+    descent = Descent(model.network, start, slowing * training.learning_rate, slowing * rates)
+    passes = min(ceil(training.least_examples / model.total), training.most_passes)
     for block in blocks(batches, "ranks"):
-        ranks, counts = arrays.from_binary(block["ranks"], np.uint16)
-        masked = random.permutation(np.arange(number, len(ranks), training.phases))
+        ranks, counts = arrays.from_binary(block["ranks"], np.uint32)
+        due = np.arange(number, len(ranks), training.phases)
+        masked = random.permutation(np.tile(due, max(passes, 1)))
         for batch in model.examples(ranks, counts, masked, training.batch):
-            descent.step(model.network.gradient(descent.parameters, *batch))
+            descent.step(*batch)
         seen += len(masked)
     return np.append(descent.parameters.astype(np.float64), 1) * seen

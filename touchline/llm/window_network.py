@@ -1,75 +1,113 @@
-"""A small NumPy network that predicts a masked token's class from the tokens on both its sides."""
+"""A small NumPy network that predicts a masked token from the tokens on both its sides."""
 
 from dataclasses import dataclass
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
+_BRANCH_BITS = 4
+BRANCHES = 1 << _BRANCH_BITS
+
+
+class Paths(NamedTuple):
+    """Per level and example: the branch `taken`, and the logarithms of all branches' shares."""
+
+    taken: np.ndarray
+    log_shares: np.ndarray
+
+
+class TokenTree:
+    """A tree with sixteen branches to a node, whose leaves have the given `counts`.
+
+    A token's probability is the product of one softmax per level (Morin and Bengio, 2005). Each
+    starts from the shares of the node's branches, so an empty branch is never taken.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.levels = (len(counts) - 1).bit_length() // _BRANCH_BITS
+        by_level = (counts.reshape(BRANCHES**n, BRANCHES, -1).sum(2) for n in range(self.levels))
+        branches = np.vstack(list(by_level))
+        with np.errstate(divide="ignore"):
+            shares = branches / np.maximum(branches.sum(1, keepdims=True), 1)
+            self._log_shares = np.log(shares).astype(np.float32)
+
+    def paths(self, leaves: np.ndarray) -> Paths:
+        levels = np.arange(self.levels)[:, None]
+        reached = leaves.astype(np.int64) >> _BRANCH_BITS * levels[::-1]
+        nodes = (BRANCHES**levels - 1) // (BRANCHES - 1) + (reached >> _BRANCH_BITS)
+        return Paths(reached & BRANCHES - 1, self._log_shares.take(nodes, axis=0))
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """The shape of the network: embeddings of `2 * reach` neighbours out of `symbols`, side by
-    side, then one rectified hidden layer and a softmax. Its parameters are one flat vector."""
+    side, then one rectified hidden layer, which drives a softmax at each of the `levels` of a
+    `TokenTree`. Its parameters are one flat vector, beginning with the embeddings."""
 
     symbols: int
-    classes: int
+    levels: int
     reach: int
     embedding: int
     hidden: int
 
-    def initial(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict each class by its share, whatever the neighbours are."""
+    def initial(self, seed: int) -> np.ndarray:
+        """Parameters that predict each token nearly by its share, whatever the neighbours are."""
         parameters = np.zeros(sum(map(prod, self._shapes())), np.float32)
-        table, inner, _, _, outer_bias = self._layers(parameters)
+        table, inner, inner_bias, outer = self._layers(parameters)
         random = np.random.default_rng(seed)
         table[:] = random.normal(0, 0.1, table.shape)
         inner[:] = random.normal(0, inner.shape[1] ** -0.5, inner.shape)
-        outer_bias[:, 0] = np.log(class_shares)
+        outer[:] = random.normal(0, 0.05, outer.shape)
+        inner_bias[:] = 0.2
         return parameters
 
     def log_probabilities(
-        self, parameters: np.ndarray, neighbours: np.ndarray, classes: np.ndarray
+        self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
     ) -> np.ndarray:
-        """For each row of `neighbours`, the log-probability of its entry in `classes`."""
-        _, _, logits = self._forward(parameters, neighbours)
-        return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+        """For each row of `neighbours`, the log-probability of its path."""
+        _, _, logits, taken = self._forward(parameters, neighbours, paths)
+        chosen = logits.take(taken)
+        return (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
 
     def gradient(
-        self, parameters: np.ndarray, neighbours: np.ndarray, classes: np.ndarray
-    ) -> np.ndarray:
-        """The gradient of the mean of the negated `log_probabilities`."""
-        _, inner, _, outer, _ = self._layers(parameters)
-        inputs, hidden, logits = self._forward(parameters, neighbours)
+        self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the summed, negated `log_probabilities`: by each neighbour's embedding,
+        and by all parameters after the embeddings."""
+        _, inner, _, outer = self._layers(parameters)
+        inputs, hidden, logits, taken = self._forward(parameters, neighbours, paths)
         errors = np.exp(logits, out=logits)
-        errors /= errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors.ravel()[taken] -= 1
+        errors = errors.reshape(len(outer), -1)
         hidden_errors = outer.T @ errors
         hidden_errors *= hidden > 0
-        cells = neighbours.T[:, None] * self.embedding + np.arange(self.embedding)[:, None]
-        input_errors = inner.T @ hidden_errors
-        table = np.bincount(cells.ravel(), input_errors.ravel(), self.symbols * self.embedding)
-        layers = hidden_errors @ inputs, hidden_errors.sum(1), errors @ hidden.T, errors.sum(1)
-        return np.concatenate([table, *layers], axis=None, dtype=np.float32) / len(classes)
-
-    def _forward(self, parameters: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Activations have one column per example, which makes the softmax a sum of long rows."""
-        table, inner, inner_bias, outer, outer_bias = self._layers(parameters)
-        inputs = table.take(neighbours, axis=0).reshape(len(neighbours), -1)
+        layers = hidden_errors @ inputs, hidden_errors.sum(1), errors @ hidden.T
+        by_input = (hidden_errors.T @ inner).reshape(*neighbours.shape, self.embedding)
+        return by_input, np.concatenate(layers, axis=None)
+
+    def _forward(
+        self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
+    ) -> tuple[np.ndarray, ...]:
+        """Activations have one column per example, which makes a softmax a sum of long rows."""
+        table, inner, inner_bias, outer = self._layers(parameters)
+        inputs = table.take(neighbours, axis=0).reshape(size := len(neighbours), -1)
         hidden = inner @ inputs.T
         hidden += inner_bias
         np.maximum(hidden, 0, out=hidden)
-        logits = outer @ hidden
-        logits += outer_bias
-        logits -= logits.max(axis=0)
-        return inputs, hidden, logits
+        logits = (outer @ hidden).reshape(self.levels, BRANCHES, size)
+        logits += paths.log_shares.transpose(0, 2, 1)
+        logits -= logits.max(axis=1, keepdims=True)
+        taken = (BRANCHES * np.arange(self.levels)[:, None] + paths.taken) * size + np.arange(size)
+        return inputs, hidden, logits, taken
 
     def _shapes(self) -> list[tuple[int, int]]:
         return [
             (self.symbols, self.embedding),
             (self.hidden, 2 * self.reach * self.embedding),
             (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
+            (self.levels * BRANCHES, self.hidden),
         ]
 
     def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
@@ -78,17 +116,32 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
-class RMSProp:
-    """Gradient descent in which each parameter's step is scaled by its recent gradients."""
+class Descent:
+    """Gradient descent on a copy of the parameters.
 
-    _MEMORY = 0.99
+    A batch touches few embeddings, and only those take a step, each at its own `symbol_rates`. The
+    other parameters' steps are scaled by their recent gradients (RMSProp).
+    """
 
-    def __init__(self, parameters: np.ndarray, rate: float):
-        self.parameters, self._rate = parameters.copy(), rate
-        self._squares, self._steps = np.zeros_like(parameters), 0
+    _MEMORY = 0.99
 
-    def step(self, gradient: np.ndarray) -> None:
+    def __init__(
+        self, network: WindowNetwork, parameters: np.ndarray, rate: float, symbol_rates: np.ndarray
+    ):
+        self.parameters, self._network, self._rate = parameters.copy(), network, rate
+        self._symbol_steps = -symbol_rates.astype(np.float32)
+        table, self._dense = np.split(self.parameters, [network.symbols * network.embedding])
+        # Seen as complex numbers, two entries are added at once.
+        self._pairs = table.view(np.complex64)
+        self._pairs_of = np.arange(len(self._pairs)).reshape(network.symbols, -1)
+        self._squares, self._steps = np.zeros_like(self._dense), 0
+
+    def step(self, neighbours: np.ndarray, paths: Paths) -> None:
+        by_input, gradient = self._network.gradient(self.parameters, neighbours, paths)
+        by_input *= self._symbol_steps[neighbours][..., None]
+        cells = self._pairs_of.take(neighbours, axis=0)
+        np.add.at(self._pairs, cells.ravel(), by_input.view(np.complex64).ravel())
         self._steps += 1
-        self._squares += (1 - self._MEMORY) * (gradient * gradient + 1e-12 - self._squares)
+        self._squares += (1 - self._MEMORY) * (gradient * gradient + 1e-6 - self._squares)
         warm_up = (1 - self._MEMORY**self._steps) ** 0.5
-        self.parameters -= self._rate * warm_up * gradient / np.sqrt(self._squares)
+        self._dense -= self._rate * warm_up * gradient / np.sqrt(self._squares)
