@@ -20,12 +20,32 @@ def test_weights_equal_the_ratio_of_counted_n_grams(documents):
     target, raw = Counter(sum(features[::3], [])), Counter(sum(features, []))
     scale = target.total() / raw.total()
     ratios = {gram: math.log((target[gram] + 0.5) / (scale * raw[gram] + 0.5)) for gram in raw}
+    sums = [sum(map(ratios.get, own)) for own in features]
     assert tuples_of(resampling.importance_weights(table, model)) == [
-        (key, len(own), pytest.approx(256 * sum(map(ratios.get, own)) / len(own)))
+        (key, len(own), pytest.approx(sums[key]), pytest.approx(sums[key] / len(own)))
         for key, own in enumerate(features)
     ]
 
 
+def test_a_few_common_words_do_not_outweigh_real_documents(spark, data_root):
+    table, labels = (read_table(spark, data_root / "sf0.01", n) for n in ("documents", "labels"))
+    scraps = spark.createDataFrame([(-1, "of the"), (-2, ", and")], "doc_id long, text string")
+    table = table.select("doc_id", "text").union(scraps)
+    target = table.join(labels.where("quality = 1"), "doc_id", "semi")
+    weights = resampling.importance_weights(table, resampling.fit_importance_model(target, table))
+    ranks = tuples_of(resampling.gumbel_top_k(weights, 0.5).where("doc_id < 0"), "rank")
+    assert min(ranks)[0] > 250
+
+
+def test_the_draw_is_the_weight_plus_gumbel_noise_and_ties_go_to_the_lower_id(spark):
+    # Beside the largest weights the noise is lost in rounding, so they tie.
+    weighted = spark.range(50).selectExpr("id AS doc_id", "IF(id % 7 = 3, 1e30, id / 9) log_weight")
+    hashed = tuples_of(weighted.select("*", F.xxhash64("doc_id", F.lit(5))))
+    draws = {key: own - math.log(-math.log(code % 2**64 / 2**64)) for key, own, code in hashed}
+    ranked = tuples_of(resampling.gumbel_top_k(weighted, 0.2, seed=5), "rank", "doc_id")
+    assert ranked == list(enumerate(sorted(draws, key=lambda key: -draws[key]), start=1))
+
+
 def test_rows_are_drawn_in_proportion_to_their_weights_and_ranked_across_partitions(spark):
     weighted = spark.range(40_000).selectExpr("id AS doc_id", "ln(1 + 2 * (id % 2)) AS log_weight")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -20,9 +20,6 @@ from touchline.sources.scratch import materialize
 
 BUCKETS = 1 << 16
 
-# Weights are those of a passage of this many n-grams, so that length alone decides nothing.
-PASSAGE_GRAMS = 256
-
 
 @dataclass(frozen=True)
 class ImportanceModel:
@@ -45,7 +42,10 @@ def fit_importance_model(
 
 
 def importance_weights(documents: DataFrame, model: ImportanceModel) -> DataFrame:
-    """Per document: `n_grams` and `log_weight`, which is null for a text without words.
+    """Per document: `n_grams`, and their summed log ratios as `log_weight`; null without words.
+
+    Evidence adds up, so long texts lie at both ends of the scale and very short ones in its middle.
+    `mean_log_ratio` is the same per n-gram, for comparing texts of different lengths.
 
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.
@@ -55,12 +55,13 @@ def importance_weights(documents: DataFrame, model: ImportanceModel) -> DataFram
     def weigh(block: pa.RecordBatch) -> dict:
         features, rows = _features(block["text"], len(shared.value))
         counts = np.bincount(rows, minlength=len(block))
-        means = np.bincount(rows, shared.value[features], len(block)) / np.maximum(counts, 1)
-        weights = pa.array(PASSAGE_GRAMS * means, mask=counts == 0)
+        sums = np.bincount(rows, shared.value[features], len(block))
+        weights = pa.array(sums, pa.float64(), mask=counts == 0)
         return {"doc_id": block["doc_id"], "n_grams": counts, "log_weight": weights}
 
     schema = "doc_id long, n_grams long, log_weight double"
-    return map_blocks(document_texts(documents), weigh, schema)
+    weighed = map_blocks(document_texts(documents), weigh, schema)
+    return weighed.withColumn("mean_log_ratio", F.try_divide("log_weight", "n_grams"))
 
 
 def gumbel_top_k(weighted: DataFrame, share: float, seed: int = 0) -> DataFrame:
