@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from touchline.llm import queries
 from touchline.llm.corpus import read_table
 from touchline.llm.language import (
     Training,
+    _sample,
     fit_language_model,
     identify_languages,
     keep_identified,
@@ -56,8 +58,44 @@ def test_the_end_of_a_long_text_counts_and_an_even_mix_is_rejected(documents):
     model = fit_language_model(table, Training(texts_per_language=10, landmarks=12))
     assert (100, "xe") in tuples_of(identify_languages(table, model), "doc_id", "lang_pred")
     assert tuples_of(keep_identified(table, model), "doc_id") == [(n,) for n in (*range(60), 100)]
-    with pytest.raises(ValueError, match="more languages"):
-        fit_language_model(table, Training(landmarks=2))
+
+
+def test_there_may_be_more_languages_than_landmarks(documents):
+    # Each of these made-up languages has a few words of its own.
+    chance, letters = random.Random(1), "abcdefghijklmnopqrstuvwxyz"
+    words = [["".join(chance.choices(letters, k=7)) for _ in range(6)] for _ in range(600)]
+    rows = [(n, " ".join(chance.sample(words[n % 600], 6)), f"l{n % 600}") for n in range(1200)]
+    table = documents(rows)
+    found = tuples_of(identify_languages(table, fit_language_model(table)), "doc_id", "lang_pred")
+    # Only 256 of the 600 have a landmark of their own.
+    assert len(set(found) & {(key, lang) for key, _, lang in rows}) > 0.75 * len(rows)
+
+
+def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(documents):
+    def kernel(left: str, right: str) -> float:
+        padded = (f" {text}   ".encode() for text in (left, right))
+        a, b = ({own[n:][:k] for n in range(len(own) - 3) for k in (1, 2, 3, 4)} for own in padded)
+        return len(a & b) / (len(a) * len(b)) ** 0.5
+
+    known = labelled(45)
+    mixed = [(100 + n, f"{sentence('ka', n, 9 - n)} {sentence('xe', n, n)}") for n in range(1, 9)]
+    gram = np.array([[kernel(a[1], b[1]) for b in known] for a in known + mixed])
+    targets = np.equal.outer([lang for *_, lang in known], list(SYLLABLES))
+    values = np.maximum(gram[45:] @ np.linalg.solve(gram[:45] + 1e-3 * np.eye(45), targets), 0)
+    table = documents(known + mixed)
+    model = fit_language_model(table, Training(texts_per_language=15))
+    _, languages, scores = zip(*tuples_of(identify_languages(table, model))[45:])
+    assert list(languages) == [list(SYLLABLES)[best] for best in values.argmax(axis=1)]
+    assert scores == pytest.approx(values.max(axis=1) / values.sum(axis=1), abs=0.005)
+
+
+def test_all_texts_up_to_the_bound_are_learned_from_and_a_tie_goes_to_the_first(documents):
+    rows = [(n, "the same words", "bbbbba"[n % 6]) for n in range(3000)]
+    table = documents(rows)
+    sample = _sample(table.select("doc_id", "text", "lang"), 500)
+    assert tuples_of(sample.groupBy("lang").count()) == [("a", 500), ("b", 500)]
+    found = identify_languages(table, fit_language_model(table, Training(texts_per_language=500)))
+    assert set(tuples_of(found, "lang_pred", "score")) == {("a", 0.5)}
 
 
 def test_a_varied_text_of_several_megabytes_is_kept(documents):

@@ -7,6 +7,7 @@ others, is fitted in the span of some landmark texts (the Nyström method).
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -46,7 +47,7 @@ _MULTIPLIERS = arrays.mix(_GRAM_MASKS).astype(np.uint32) | 1
 class Training:
     """At most `texts_per_language` labelled texts are learned from, picked by a hash of their id.
 
-    `landmarks` of them are shared out evenly between the languages, of which there can be as many.
+    `landmarks` of them are shared out evenly between the languages, however many these are.
     """
 
     texts_per_language: int = 1000
@@ -59,22 +60,21 @@ class LanguageModel:
     """Each language's regression as one weight per n-gram.
 
     The kernel is an inner product of presence vectors, so the landmarks' vectors can be multiplied
-    by their coefficients once. Scoring a batch is then a single matrix product.
+    by their coefficients once. Scoring a batch is then a single matrix product. With more languages
+    than landmarks the two `factors` are smaller than their product, and stay apart.
     """
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    factors: tuple[np.ndarray, ...]
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the documents that have a `lang` and a letter; without any, no language."""
     sample = _sample(document_texts(labelled, "lang"), training.texts_per_language)
     chosen = sample.orderBy("rank", "lang").limit(training.landmarks).toArrow()
-    languages = tuple(sorted(set(chosen["lang"].to_pylist())))
-    if sample.where("rank = 1").count() > len(languages):
-        raise ValueError("There are more languages than landmarks.")
+    languages = tuple(sorted(row.lang for row in sample.where("rank = 1").select("lang").collect()))
     if not languages:
-        return LanguageModel((), np.zeros((_FEATURES, 0), np.float32))
+        return LanguageModel((), ())
 
     present = np.vstack(list(_presence_batches(chosen["text"].combine_chunks())))
     used = np.flatnonzero(present.any(axis=0))
@@ -96,9 +96,11 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     landmarks = _unit_rows(shared.value)
     # The small diagonal keeps the system solvable when two landmarks are the same text.
     penalty = training.ridge * (landmarks @ landmarks.T + 1e-2 * np.eye(len(landmarks)))
-    weights = np.zeros((_FEATURES, len(languages)), np.float32)
-    weights[used] = landmarks.T @ np.linalg.solve(gram + penalty, moments).astype(np.float32)
-    return LanguageModel(languages, weights)
+    factors = landmarks.T, np.linalg.solve(gram + penalty, moments).astype(np.float32)
+    first, *others = factors if len(languages) > len(landmarks) else [np.matmul(*factors)]
+    weights = np.zeros((_FEATURES, first.shape[1]), np.float32)
+    weights[used] = first
+    return LanguageModel(languages, (weights, *others))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,7 +108,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is that language's share of all positive regression values. Those of a long text are
     summed over chunks of a few kilobytes, each weighted by its letters. A text that is null or
-    has no letter, and any text if the model has no language, is `und` with a score of 0.
+    has no letter, and any text if the model has no language, is `und` with a score of 0. Of tied
+    languages the first in alphabetical order is named.
 
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.
@@ -117,8 +120,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(texts.sparkSession, model)
 
     def predict(block: pa.RecordBatch) -> dict:
-        languages, weights = shared.value.languages, shared.value.weights
-        values = _regression_values(block["text"], weights)
+        languages, (weights, *others) = shared.value.languages, shared.value.factors
+        values = reduce(np.matmul, others, _regression_values(block["text"], weights))
         positive = np.maximum(values, 0, dtype=np.float64)
         shares = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
         readable = block["readable"].to_numpy(zero_copy_only=False)
@@ -149,14 +152,19 @@ def _has_letter() -> Column:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Deal each language's ids into slots by their hash, and take one text from every slot."""
-    chance = F.xxhash64("doc_id")
+    """Each language's texts with the lowest hashes of their ids.
+
+    Only the lowest range of hashes is sorted, which holds them more than twice over.
+    """
+    readable = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    ids = materialize(readable.select("doc_id", F.col("lang").cast("string")))
+    chance = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .groupBy(F.col("lang").cast("string").alias("lang"), F.pmod(chance, per_language))
-        .agg(F.min_by("doc_id", chance).alias("doc_id"))
-        .select("doc_id", "lang")
+        ids.join(materialize(ids.groupBy("lang").count()), "lang")
+        .where(chance * F.col("count") <= 2 * per_language + 50)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(chance)))
+        .where(F.col("rank") <= per_language)
+        .drop("count")
     )
     return materialize(with_texts(materialize(chosen), labelled.drop("lang")))
 
