@@ -65,7 +65,9 @@ def test_pairs_equal_those_of_comparing_all_pairs(documents, threshold):
     assert tuples_of(join.links) == [(*pair, share) for pair, share in expected.items()]
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons_each(documents, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each verification is given."""
     verify, compared = jaccard._verify, []
 
     def counting(pairs, *arguments, **options):
@@ -73,6 +75,20 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_each(documents, monk
         return verify(pairs, *arguments, **options)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return compared
+
+
+def test_form_letters_are_told_apart_inside_the_join(documents, compared):
+    chance, lines = random.Random(0), [prose(("line", number), 8) for number in range(10)]
+    letters = (
+        [word for n, line in enumerate(lines) for word in (*line, f"f{n}v{chance.randrange(10)}")]
+        for _ in range(2000)
+    )
+    groups = jaccard.similar_groups(documents(numbered(*letters)))
+    assert groups.where("doc_id != component_id").count() < 10 and compared[1] < 200
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons_each(documents, compared):
     rows = numbered(*(edited(prose("base", 150), number, 2) for number in range(1500)))
     groups = jaccard.similar_groups(documents(rows))
     assert set(tuples_of(groups, "component_id")) == {(0,)}

@@ -2,7 +2,8 @@
 
 Shingles are ordered by how many documents hold them, rarest first. Two sets can only be similar if
 their prefixes in that order meet, so the join is on prefix shingles. Length and positional filters
-are part of the join; a suffix filter and one exact comparison follow for each remaining pair.
+are part of the join, as is a bound from small parity bitmaps (Sandes, Teodoro and Melo, 2020). A
+suffix filter and one exact comparison follow for each remaining pair.
 
 Shingles that the very same documents hold are neighbours in the order and travel as one weighted
 *run*. Those that a single document holds can join nothing and are only counted.
@@ -13,13 +14,14 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import arrays
 from touchline.llm.arrays import Columns
-from touchline.llm.corpus import Corpus, without
+from touchline.llm.corpus import Corpus, even_slices, without
 from touchline.llm.exchange import exchange
 from touchline.llm.words import NON_SPACE, split_words
 from touchline.operators.graph import connected_components
@@ -30,9 +32,13 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
 _SUFFIX_PIVOTS = 3
+_BITMAP_WORDS = 8
+_RUNS_AT_ONCE = 1 << 17
 _QUESTIONS = {"key": np.uint64, "holders": np.uint32, "count": np.uint32}
 _ANSWERS = {"holders": np.uint32, "run": np.int64, "weight": np.int32}
-_SETS = "doc_id long, size long, digest binary, runs array<long>, rests array<long>"
+_SETS = "doc_id long, size long, digest binary, " + ", ".join(
+    f"{name} array<long>" for name in ("bitmap", "runs", "rests")
+)
 
 
 class SimilarityJoin(NamedTuple):
@@ -131,7 +137,10 @@ def _list_shingles(block: pa.RecordBatch, size: int) -> tuple[Columns, Columns]:
     digests = np.zeros((2, len(block)), np.uint64)
     np.add.at(digests[0], rows, keys[key_numbers])
     np.add.at(digests[1], rows, arrays.mix(keys)[key_numbers])
+    bits = 64 * _BITMAP_WORDS
+    slots = bits * rows + (keys >> 32 & bits - 1).astype(np.int64)[key_numbers]
     notes = {
+        "bitmap": np.packbits(np.bincount(slots, minlength=bits * len(block)) & 1).view(np.int64),
         "doc_id": block["doc_id"].to_numpy(),
         "size": np.bincount(rows, minlength=len(block)),
         "digest": digests.T,
@@ -178,6 +187,7 @@ def _order_runs(notes: Columns, found: Columns, share: Fraction) -> dict:
         "doc_id": notes["doc_id"],
         "size": sizes,
         "digest": arrays.binary_array(notes["digest"].ravel(), np.full(len(sizes), 2)),
+        "bitmap": arrays.list_array(notes["bitmap"], np.full(len(sizes), _BITMAP_WORDS)),
         "runs": arrays.list_array(runs[kept], run_counts),
         "rests": arrays.list_array(rests, run_counts),
     }
@@ -185,7 +195,7 @@ def _order_runs(notes: Columns, found: Columns, share: Fraction) -> dict:
 
 def _different_sets(ordered: DataFrame) -> DataFrame:
     """One row for all copies of a set that may have partners, under their lowest `id`."""
-    alike = (F.first(name).alias(name) for name in ("size", "runs", "rests"))
+    alike = (F.first(name).alias(name) for name in ("size", "bitmap", "runs", "rests"))
     by_digest = ordered.where("size(runs) > 0").groupBy("digest")
     return materialize(by_digest.agg(F.min("doc_id").alias("id"), *alike))
 
@@ -203,6 +213,16 @@ def _passes_filters(share: Fraction) -> Column:
     return by_length & _suffices(F.least("rest", "other_rest"), *sizes, share)
 
 
+def _differs_little(share: Fraction) -> Column:
+    """Every shingle flips one bit of its set's bitmap, so each unequal bit is an unshared shingle.
+
+    What two form letters have in common cancels out, and their few fields still tell them apart.
+    """
+    unequal = (f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    overlap = F.expr(f"(size + other_size - ({' + '.join(unequal)})) DIV 2")
+    return _suffices(overlap, F.col("size"), F.col("other_size"), share)
+
+
 def _distinct_pairs(meetings: DataFrame) -> DataFrame:
     ends = F.least("id", "other_id"), F.greatest("id", "other_id")
     return meetings.select(*ends).toDF("left_id", "right_id").distinct()
@@ -231,8 +251,8 @@ def _pairs_across_groups(sets: DataFrame, share: Fraction) -> DataFrame:
     prefixes = _prefixes(sets, share)
     indexed = (
         prefixes.where(_suffices(F.col("rest"), F.col("size"), F.col("size"), share))
-        .select("run", "group", "id", "size", "rest")
-        .toDF("run", "other_group", "other_id", "other_size", "other_rest")
+        .select("run", "group", "id", "size", "rest", "bitmap")
+        .toDF("run", "other_group", "other_id", "other_size", "other_rest", "other_bitmap")
     )
     groups = indexed.groupBy("run", "other_group").agg(
         F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
@@ -242,7 +262,7 @@ def _pairs_across_groups(sets: DataFrame, share: Fraction) -> DataFrame:
         prefixes.join(groups, "run")
         .where(F.expr("`group` != other_group AND least_size <= size") & promising)
         .join(indexed, ["run", "other_group"])
-        .where(F.expr("other_size <= size") & _passes_filters(share))
+        .where(F.expr("other_size <= size") & _passes_filters(share) & _differs_little(share))
     )
     return _distinct_pairs(meetings)
 
@@ -255,8 +275,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction, carry: str = "id
 
     @F.arrow_udf("double")
     def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = zip(_unpack_sets(left), _unpack_sets(right))
-        return pa.array([_similarity(*pair, share) for pair in both], pa.float64())
+        lengths = sum(side.field(1).value_lengths().to_numpy() for side in (left, right))
+        cuts = (slice(*bounds) for bounds in even_slices(lengths, _RUNS_AT_ONCE))
+        return pa.concat_arrays([_similarities(left[some], right[some], share) for some in cuts])
 
     sides = (F.struct(f"{s}_size", f"{s}_runs", f"{s}_rests") for s in ("left", "right"))
     # Marking the function keeps Spark from evaluating it a second time for a filter on its result.
@@ -264,31 +285,35 @@ def _verify(pairs: DataFrame, sets: DataFrame, share: Fraction, carry: str = "id
     return pairs.select(f"left_{carry}", f"right_{carry}", verdict)
 
 
-class _Set(NamedTuple):
-    size: int
-    runs: np.ndarray
-    rests: np.ndarray
-
-    def weights_between(self, pivots: np.ndarray) -> np.ndarray:
-        """The number of shingles from each pivot to the next, and from the last to the end."""
-        return -np.diff(self.rests[np.searchsorted(self.runs, pivots)], append=0)
-
-
-def _unpack_sets(sets: pa.StructArray):
-    for size, runs, rests in zip(*sets.flatten()):
-        yield _Set(size.as_py(), runs.values.to_numpy(), np.append(rests.values.to_numpy(), 0))
+def _similarities(left: pa.StructArray, right: pa.StructArray, share: Fraction) -> pa.Array:
+    """The similarity of each pair of sets, null if it is too low.
 
+    A run is replaced by its pair's number and its own rank, so each side is one sorted array.
+    """
+    sizes, runs, rests = zip(left.flatten(), right.flatten())
+    sizes = [own.to_numpy() for own in sizes]
+    counts = [own.value_lengths().to_numpy() for own in runs]
+    ranks, _ = pd.factorize(np.concatenate([own.flatten() for own in runs]), sort=True)
+    keys, passed = [], []
+    for count, rank, rest in zip(counts, np.split(ranks, [counts[0].sum()]), rests):
+        keys.append(arrays.owners_of(count) << 32 | rank)
+        remaining = rest.flatten().to_numpy()
+        following = np.roll(remaining, -1)
+        following[np.cumsum(count) - 1] = 0
+        passed.append(arrays.bounds_of(remaining - following))
 
-def _similarity(left: _Set, right: _Set, share: Fraction) -> float | None:
     # Suffix filter: between two pivots, the sets share at most what the smaller part holds.
-    pivots = left.runs[:: len(left.runs) // (_SUFFIX_PIVOTS + 1) + 1]
-    ceiling = np.minimum(left.weights_between(pivots), right.weights_between(pivots)).sum()
-    if not _suffices(ceiling, left.size, right.size, share):
-        return None
-    common = right.runs.take(np.searchsorted(right.runs, left.runs), mode="clip") == left.runs
-    overlap = int(-np.diff(left.rests)[common].sum())
-    similar = _suffices(overlap, left.size, right.size, share)
-    return overlap / (left.size + right.size - overlap) if similar else None
+    starts, parts = arrays.bounds_of(counts[0])[:-1], _SUFFIX_PIVOTS + 1
+    pivots = keys[0][starts[:, None] + counts[0][:, None] * np.arange(parts) // parts]
+    pivots = np.column_stack([pivots, np.arange(1, len(starts) + 1) << 32])
+    between = (np.diff(own[np.searchsorted(key, pivots)]) for key, own in zip(keys, passed))
+    kept = _suffices(np.minimum(*between).sum(axis=1), *sizes, share)
+
+    places = arrays.ranges(starts[kept], counts[0][kept])
+    wanted = keys[0][places]
+    is_common = keys[1].take(np.searchsorted(keys[1], wanted), mode="clip") == wanted
+    overlaps = np.bincount(wanted >> 32, np.diff(passed[0])[places] * is_common, len(starts))
+    return pa.array(overlaps / (sum(sizes) - overlaps), mask=~_suffices(overlaps, *sizes, share))
 
 
 def _regroup(sets: DataFrame, verified: DataFrame, end: str) -> DataFrame:
