@@ -95,6 +95,12 @@ def list_array(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)
 
 
+def struct_fields(lists: pa.ListArray) -> list[np.ndarray]:
+    """The row of each struct in the lists, then each of the structs' fields. Null is empty."""
+    rows = owners_of(lists.value_lengths().fill_null(0).to_numpy())
+    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
 def binary_array(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     """One byte string per stretch. Spark moves these much faster than lists of numbers."""
     offsets = pa.array(bounds_of(counts) * values.itemsize, pa.int32())

@@ -14,12 +14,40 @@ from touchline.llm import arrays
 from touchline.llm.corpus import even_slices
 from touchline.llm.words import rolling_hashes
 
+# A window's `length` is in words; it is `later` unless it is the earliest of its key.
+WINDOW = np.dtype([("key", "i8"), ("start", "i4"), ("length", "i4"), ("later", "?")])
+HOLDERS = "doc_id long, key long, start int, codes binary, wanted binary"
+
 _PLACES = ("doc_id", "start_word", "end_word", "source_doc_id", "source_start_word")
 _SPAN = pa.struct(dict.fromkeys(_PLACES, pa.int64()) | {"similarity": pa.float64()})
 _WINDOWS_AT_ONCE = 4096
 _SOURCES_AT_ONCE = 64
 
 
+def uncovered(spans: pa.ListArray, bounds: np.ndarray, tail: int) -> np.ndarray:
+    """Which shingles, of `tail` words after their first, lie in none of their document's spans."""
+    rows, starts, ends = arrays.struct_fields(spans)
+    return arrays.cover_counts(bounds[rows] + starts, bounds[rows] + ends - tail, bounds[-1]) == 0
+
+
+def holder_rows(
+    ids: pa.Array,
+    windows: np.ndarray | arrays.Columns,
+    firsts: np.ndarray,
+    codes: np.ndarray,
+    wanted: np.ndarray,
+    tail: int,
+) -> dict:
+    """Rows of `HOLDERS` for windows whose words begin at `firsts` in `codes` and `wanted`."""
+    lengths, shingles = windows["length"], windows["length"] - tail
+    return {
+        "doc_id": ids,
+        **{name: windows[name].copy() for name in ("key", "start")},
+        "codes": arrays.binary_array(codes[arrays.ranges(firsts, lengths)], lengths),
+        "wanted": arrays.binary_array(wanted[arrays.ranges(firsts, shingles)], shingles),
+    }
+
+
 def match_holders(
     windows: pa.Table, words: int, shingle_words: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ than passages. The windows of two functions are intersected to give the passages
 signature, a much rarer key than a single shingle, and each is paired with the earliest window of
 that signature in the corpus. Where the intervals of enough signatures point to the same document,
 the passages are compared shingle by shingle. That settles most copies at one comparison each. The
-windows that it leaves uncovered then meet all earlier holders of their signature (`holders`).
+windows that it leaves uncovered then meet all earlier holders of their signature (`holders`),
+which are thinned out and split first where they are many (`crowds`).
 """
 
 from dataclasses import dataclass, replace
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from touchline.llm import arrays
 from touchline.llm.arrays import Columns
 from touchline.llm.corpus import Corpus, blocks, map_blocks, with_texts
+from touchline.llm.crowds import Crowds
 from touchline.llm.exchange import repeated_keys
-from touchline.llm.holders import match_holders
+from touchline.llm.holders import HOLDERS, WINDOW, holder_rows, match_holders, uncovered
 from touchline.llm.spans import cut_spans, merge_spans
 from touchline.llm.words import NON_SPACE, rolling_hashes, split_words
 from touchline.operators.joins import sieve
@@ -36,10 +38,7 @@ _MATCHES = (
 )
 _CODE_BYTES = 4
 
-# A window's `length` is in words; it is `later` unless it is the earliest of its key.
-_WINDOW = np.dtype([("key", "i8"), ("start", "i4"), ("length", "i4"), ("later", "?")])
 _WINDOWS = "doc_id long, key long, start int, length int, is_open boolean"
-_HOLDERS = "doc_id long, key long, start int, codes binary, wanted binary"
 
 # Windows overlap, so with their words they can outweigh the text about so many times.
 _HOLDER_GROWTH = 16
@@ -56,6 +55,7 @@ class PassageSearch:
     They are compared if they agree in any of `signatures`, each of two min-hashes. By default that
     holds for 99.3% of the shortest passages at the threshold, for more of the longer or closer
     ones, and for all exact copies. `min_signatures` only decides what the first pass takes on.
+    A signature with more than `crowd` windows is split into cells of at most about twice as many.
     """
 
     words: int = 50
@@ -63,6 +63,7 @@ class PassageSearch:
     threshold: float = 0.75
     signatures: int = 6
     min_signatures: int = 2
+    crowd: int = 1024
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingles <= 255:
@@ -86,13 +87,21 @@ def similar_passages(documents: DataFrame, search: PassageSearch = PassageSearch
     """
     corpus = Corpus.of(documents)
     extract, conclude = partial(_signatures, search=search), partial(_conclude, search=search)
-    schema = f"{_CANDIDATES}, windows binary"
+    schema = f"{_CANDIDATES}, windows binary, is_crowded boolean"
     found = materialize(repeated_keys(corpus, extract, _STARTS, conclude, schema))
-    candidates = found.where("length IS NOT NULL").drop("windows")
-    matches = materialize(_match_earliest(corpus, candidates, search))
-    windows = found.where("length IS NULL").select("doc_id", "windows")
+    candidates = found.where("length IS NOT NULL").drop("windows", "is_crowded")
+    matches = _match_earliest(corpus, candidates, search)
+
+    packed = found.select("doc_id", "windows", "is_crowded")
+    crowds = Crowds(search.shingles, search.shingle_words, search.threshold, search.crowd)
+    crowded = crowds.documents(corpus, packed.where("is_crowded"))
+    leads = _leads(crowds, crowded, matches, search)
+    matches = matches.union(_match_earliest(corpus, leads, search))
+    spans = _spans_by_document(matches)
+    holders = _open_holders(corpus, packed.where("NOT is_crowded"), spans, search)
+    holders = holders.union(crowds.cells(crowded.join(spans, "doc_id", "left")))
     return merge_spans(
-        matches.union(_match_rest(corpus, windows, matches, search)),
+        matches.union(_match_holders(corpus, holders, search)),
         "source_doc_id",
         source_start_word=F.min(F.struct("start_word", "source_start_word"))["source_start_word"],
         similarity=F.max("similarity"),
@@ -137,15 +146,34 @@ def _match_earliest(corpus: Corpus, candidates: DataFrame, search: PassageSearch
             .withColumn(f"{side}words", F.substring("codes", first.cast("int"), length.cast("int")))
             .drop("codes")
         )
-    return map_blocks(pairs, partial(_verify, search=search), _MATCHES, column="words")
+    return materialize(map_blocks(pairs, partial(_verify, search=search), _MATCHES, column="words"))
 
 
-def _match_rest(
-    corpus: Corpus, packed: DataFrame, matches: DataFrame, search: PassageSearch
+def _leads(
+    crowds: Crowds, documents: DataFrame, matches: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Bring together all holders of each key that has a later window outside the `matches`."""
+    """Candidates that pair what crowded windows still want with its earliest occurrence.
+
+    This settles the many copies of a common passage that also agree in a word or two beside it.
+    """
+
+    def candidates(block: pa.RecordBatch) -> dict:
+        votes = crowds.leads(block) | {"lead": 0, "width": 1}
+        return _candidates(votes, replace(search, min_signatures=1))
+
+    spanned = documents.join(_spans_by_document(matches), "doc_id", "left")
+    return materialize(map_blocks(spanned, candidates, _CANDIDATES, column="codes"))
+
+
+def _spans_by_document(matches: DataFrame) -> DataFrame:
     bounds = F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
-    spans = materialize(merge_spans(matches).groupBy("doc_id").agg(bounds))
+    return materialize(merge_spans(matches).groupBy("doc_id").agg(bounds))
+
+
+def _open_holders(
+    corpus: Corpus, packed: DataFrame, spans: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """All holders of each key that has a later window outside the `spans`."""
     windows = map_blocks(packed.join(spans, "doc_id", "left"), _unpack, _WINDOWS, column="windows")
     needed = materialize(
         windows.join(windows.where("is_open").select("key").distinct(), "key", "semi")
@@ -154,7 +182,10 @@ def _match_rest(
         .join(spans, "doc_id", "left")
     )
     texts = with_texts(needed, corpus.texts)
-    holders = map_blocks(texts, partial(_window_codes, search=search), _HOLDERS)
+    return map_blocks(texts, partial(_window_codes, search=search), HOLDERS)
+
+
+def _match_holders(corpus: Corpus, holders: DataFrame, search: PassageSearch) -> DataFrame:
     grown = replace(corpus, stored_bytes=_HOLDER_GROWTH * corpus.stored_bytes)
     return grown.map_shards(
         holders.withColumn("shard", F.pmod("key", F.lit(grown.shards)).cast("int")),
@@ -165,9 +196,9 @@ def _match_rest(
 
 def _unpack(block: pa.RecordBatch) -> dict:
     """One row per window. A later one is open unless it lies within one of the `spans`."""
-    windows, counts = arrays.from_binary(block["windows"], _WINDOW)
+    windows, counts = arrays.from_binary(block["windows"], WINDOW)
     rows = arrays.owners_of(counts)
-    span_rows, *bounds = _fields(block["spans"])
+    span_rows, *bounds = arrays.struct_fields(block["spans"])
     span_starts, span_ends = (np.append(-1, span_rows << 32 | bound) for bound in bounds)
     starts = rows << 32 | windows["start"]
     reached = span_ends[np.searchsorted(span_starts, starts, "right") - 1]
@@ -181,25 +212,11 @@ def _unpack(block: pa.RecordBatch) -> dict:
 def _window_codes(block: pa.RecordBatch, search: PassageSearch) -> dict:
     """Each window's words, and which of its shingles lie in none of the `spans`."""
     words, tail = split_words(block["text"], NON_SPACE), search.shingle_words - 1
-    rows, starts, ends = _fields(block["spans"])
-    offsets = words.bounds[rows]
-    wanted = arrays.cover_counts(offsets + starts, offsets + ends - tail, len(words.hashes)) == 0
-    rows, keys, starts, lengths = _fields(block["windows"])
-    firsts, codes = words.bounds[rows] + starts, words.hashes.astype(np.uint32)
-    shingles = lengths - tail
-    return {
-        "doc_id": block["doc_id"].take(rows),
-        "key": keys,
-        "start": starts,
-        "codes": arrays.binary_array(codes[arrays.ranges(firsts, lengths)], lengths),
-        "wanted": arrays.binary_array(wanted[arrays.ranges(firsts, shingles)], shingles),
-    }
-
-
-def _fields(lists: pa.ListArray) -> list[np.ndarray]:
-    """The row of each struct in the lists, then each of the structs' fields. Null is empty."""
-    rows = arrays.owners_of(lists.value_lengths().fill_null(0).to_numpy())
-    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
+    wanted = uncovered(block["spans"], words.bounds, tail)
+    rows, *fields = arrays.struct_fields(block["windows"])
+    windows = dict(zip(WINDOW.names, fields))
+    firsts, codes = words.bounds[rows] + windows["start"], words.hashes.astype(np.uint32)
+    return holder_rows(block["doc_id"].take(rows), windows, firsts, codes, wanted, tail)
 
 
 def _signatures(block: pa.RecordBatch, search: PassageSearch) -> Columns:
@@ -235,15 +252,17 @@ def _signature_windows(
 
 
 def _conclude(windows: Columns, search: PassageSearch) -> dict:
-    """Rows of `_candidates`, then one row per document with only its packed `windows`."""
+    """Rows of `_candidates`, then each document's packed `windows`, the crowded ones apart."""
     ids, positions = windows["doc_id"], windows["position"]
-    packed = np.empty(len(ids), _WINDOW)
+    packed = np.empty(len(ids), WINDOW)
     packed["key"], packed["start"] = windows["key"].view(np.int64), positions - windows["lead"]
     packed["length"] = windows["width"].astype(np.int32) + search.words - 1
     packed["later"] = (ids != windows["first_doc_id"]) | (positions != windows["first_position"])
-    order = np.argsort(ids)
-    firsts, counts = arrays.runs(ids[order])
+    is_crowded = windows["count"] > search.crowd
+    order = np.lexsort([ids, is_crowded])
+    firsts, counts = arrays.runs(ids[order], is_crowded[order])
     kept = {"doc_id": ids[order[firsts]], "windows": arrays.binary_array(packed[order], counts)}
+    kept["is_crowded"] = is_crowded[order[firsts]]
     parts = [pa.table(_candidates(windows, search)), pa.table(kept)]
     both = pa.concat_tables(parts, promote_options="default")
     return dict(zip(both.column_names, both.columns))
