@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept. All but the last return the columns they
 were given. In every stage, a row without a `doc_id` goes, rows that share one count once, and an
-empty table gives an empty result.
+empty table gives an empty result. A text is read whole however long it is, by one worker, which
+needs some tens of times its size in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from touchline.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the `lang` labels and drop what is clearly in none of them.
 
-    Null and empty texts and those without a letter go; a null label alone drops nothing.
+    Null and empty texts and those without a letter go; a null label alone drops nothing. A text
+    that two languages tie for stays only if no third has any share in it.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -32,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that nearly repeat an earlier one, and drop the documents this empties.
 
-    Null, empty and short texts stay as they are.
+    Of equal passages the first by id and position stays. Null, empty and short texts stay whole.
     """
     return remove_similar_passages(docs)
 
@@ -46,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in sequences of 2048.
 
-    A null or empty text is one end-of-document token.
+    A null or empty text is one end-of-document token, and one too long for a sequence is cut.
+    Documents of equal length are placed in the order in which they are read.
     """
     return pack_documents(docs)
 

@@ -2,6 +2,7 @@ from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
@@ -13,8 +14,9 @@ from tests.support.datasets import tuples_of
 from touchline.leagues.queries import stadium_points
 from touchline.session import scoped_settings
 from touchline.sources.filesystem import Location
+from touchline.sources.layout import KEY_RANGE
 from touchline.sources.scratch import materialize, scratch_path
-from touchline.sources.table import Batch, Table, UnfinishedChange
+from touchline.sources.table import Batch, Table
 
 MONDAY, TUESDAY = date(2025, 4, 7), date(2025, 4, 8)
 
@@ -61,9 +63,11 @@ def test_an_upsert_touches_only_the_files_that_hold_its_keys(table, rows):
 
 
 @pytest.mark.parametrize("write", [Table.replace, Table.upsert])
-def test_a_change_that_stops_at_any_rename_is_all_or_nothing(table, rows, monkeypatch, write):
+def test_a_change_that_stops_at_any_rename_is_all_or_nothing(
+    spark, table, rows, monkeypatch, write
+):
     table.replace(rows((1, MONDAY, "0"), (2, TUESDAY, "0")))
-    move, current = Location.move_to, "0"
+    move, current = Location._rename, "0"
     for allowed in count():
         moves = count()
 
@@ -73,15 +77,52 @@ def test_a_change_that_stops_at_any_rename_is_all_or_nothing(table, rows, monkey
             move(source, target)
 
         with monkeypatch.context() as patch, suppress(InterruptedError):
-            patch.setattr(Location, "move_to", move_or_stop)
+            patch.setattr(Location, "_rename", move_or_stop)
             write(table, table.read().withColumn("text", F.lit(f"try {allowed}")))
             return
         if allowed:
             current = f"try {allowed}"
-            with pytest.raises(UnfinishedChange):
-                table.read()
-        table.finish_change()
         assert tuples_of(table.read(), "id", "text") == [(1, current), (2, current)]
+        table.finish_change()
+        plain = spark.read.parquet(table.path)
+        assert tuples_of(plain, "id", "text") == [(1, current), (2, current)]
+
+
+def test_replacing_partitions_drops_those_left_without_rows(table, rows):
+    table.replace(rows((1, MONDAY, "a"), (2, TUESDAY, "b"), (3, None, "c")))
+    untouched = table.read([table.partition(TUESDAY)]).inputFiles()
+    table.replace_partitions(rows((4, None, "d")), [*map(table.partition, (MONDAY, None))])
+    assert tuples_of(table.read()) == [(2, TUESDAY, "b"), (4, None, "d")]
+    assert table.partitions() == [table.partition(TUESDAY), table.partition(None)]
+    assert table.read([table.partition(TUESDAY), table.partition(MONDAY)]).inputFiles() == untouched
+
+
+def test_an_upsert_of_recent_keys_rewrites_one_range(spark, table):
+    table = replace(table, partition_by=[KEY_RANGE])
+    table.replace(spark.range(400_000).withColumn("text", F.lit("old")))
+    before, change = set(table.read().inputFiles()), spark.range(399_900, 400_000)
+    assert table.upsert(change.withColumn("text", F.lit("new"))) == 100
+    assert len(before) > 30 and len(before - set(table.read().inputFiles())) == 1
+    assert tuples_of(table.read().groupBy("text").count()) == [("new", 100), ("old", 399_900)]
+    assert table.lookup(change).count() == 100 and table.read().columns == ["id", "text"]
+
+
+def test_the_files_of_a_date_follow_its_bytes(spark, table):
+    table = replace(table, file_bytes=200_000)
+    day = F.when(F.col("id") % 100 == 0, TUESDAY).otherwise(MONDAY).alias("day")
+    noise = F.sha2(F.col("id").cast("string"), 256).alias("text")
+    table.replace(spark.range(40_000, numPartitions=32).select("id", day, noise))
+    small, large = (table.read([table.partition(own)]).inputFiles() for own in (TUESDAY, MONDAY))
+    assert len(small) == 1 and 6 <= len(large) <= 16
+
+
+def test_the_latest_dates_are_found_without_opening_older_ones(table, rows):
+    table.replace(rows((1, MONDAY, "a"), (2, TUESDAY, "b"), (3, None, "c"), (4, date.min, "d")))
+    for name in (date.min, None):
+        for path in Path(table.path, table.partition(name)).iterdir():
+            path.write_text("deliberately corrupted for the test")
+    assert tuples_of(table.latest(2), "text") == [("a",), ("b",)]
+    assert table.latest(0).isEmpty()
 
 
 def test_a_folder_with_other_files_is_left_alone(spark, tmp_path, rows):

@@ -14,7 +14,10 @@ from touchline.session import build_session
 from touchline.streaming.runner import Pace
 from touchline.workspace import Workspace
 
-_JOB_OPTIONS = ("first_date", "last_date", "day", "competitions", "days", "cutoff", "pace")
+_JOB_OPTIONS = (
+    *("first_date", "last_date", "dates", "day", "days"),
+    *("competitions", "cutoff", "file_bytes", "pace"),
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -91,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--day", choices=["today", "tomorrow"], help="upcoming_matches_sync")
     options.add_argument("--competitions", type=int, nargs="+", help="either of these two jobs")
     options.add_argument("--days", type=int, help="thread_link: how many of the latest dates")
+    options.add_argument("--dates", type=date.fromisoformat, nargs="+", help="the transforms")
+    options.add_argument("--file-bytes", type=int, help="raw tables: the file size to aim at")
     options.add_argument("--cutoff", type=_instant, help="models: end of the training period")
     options.add_argument("--files-per-batch", type=int, help="streams: limit on a batch")
     options.add_argument("--interval", help="streams: keep running, such as '30 seconds'")

@@ -7,14 +7,12 @@ from touchline.functions.columns import fields, or_empty
 from touchline.functions.numbers import parse_id
 from touchline.functions.text import clean_name
 from touchline.functions.times import from_epoch, parse_date, utc_day
-from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
+from touchline.workspace import Dates, JobResult, TableSpec, Workspace, job, rebuild
 
 THREAD_TEXTS = ("title", "body")
 
-DISCUSSION_STORE = TableSpec(
-    "stores/discussions",
-    key=("match_id",),
-    initial=lambda workspace: workspace.input("discussion_docs"),
+DISCUSSION_STORE = TableSpec.by_key_range(
+    "stores/discussions", "match_id", initial=lambda workspace: workspace.input("discussion_docs")
 )
 DISCUSSIONS = TableSpec(
     "processed/discussions",
@@ -83,6 +81,6 @@ def audit(records: DataFrame, matches: DataFrame, match_id: Column | None = None
 
 
 @job
-def transform_discussions(workspace: Workspace) -> JobResult:
-    """Rebuild the processed discussion table from the store."""
-    return rebuild(workspace, DISCUSSIONS)
+def transform_discussions(workspace: Workspace, dates: Dates = None) -> JobResult:
+    """Rebuild the processed discussion table from the store, or only some dates."""
+    return rebuild(workspace, DISCUSSIONS, dates)

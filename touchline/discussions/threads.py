@@ -1,13 +1,15 @@
 """Threads as last fetched, their best comments, and the daily collection of match threads."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import collect_sorted, or_empty
 from touchline.functions.numbers import finite_sql
-from touchline.functions.times import from_epoch, utc_day
+from touchline.functions.times import LAST_EPOCH_SECOND, SECONDS_PER_DAY, from_epoch, utc_day
 from touchline.matches.processed import read_matches
-from touchline.operators.keyed import absent_from, latest_per_key, top_per_key
+from touchline.operators.keyed import absent_from, latest_per_key, latest_values, top_per_key
 from touchline.operators.validation import Rules, check, missing
 from touchline.sources.scratch import materialize, materialize_measured
 from touchline.workspace import JobResult, TableSpec, Workspace, job
@@ -20,6 +22,8 @@ MATCH_FLAIRS = (LIVE_FLAIR, POST_MATCH_FLAIR)
 TOP_COMMENTS = 10
 COMMENT_FIELDS = ("body", "score", "author", "created_utc")
 
+_EPOCH = date(1970, 1, 1)
+
 DAILY_THREADS = TableSpec("stores/daily_threads", partition_by=("thread_date",))
 
 # For a thread with its top `comments`. Comments further down do not matter.
@@ -44,6 +48,40 @@ def current_threads(fetches: DataFrame) -> DataFrame:
     return latest_per_key(fetches, ["thread_id"], ["fetch_id"])
 
 
+def created_since(day: date) -> Column:
+    """Created on or after a date. As plain bounds on `created_utc`, this reaches the scan."""
+    first_second = (day - _EPOCH).days * SECONDS_PER_DAY
+    return F.col("created_utc").between(first_second, LAST_EPOCH_SECOND)
+
+
+def latest_creation_dates(posts: DataFrame, count: int, today: date) -> list[date]:
+    """The latest dates since 1970 on which anything was created, newest first.
+
+    The search starts at `today` and looks eight times further back until it has enough, so the row
+    groups of older history are skipped by their statistics.
+    """
+    back = count
+    while True:
+        first = today - timedelta(days=min(back, (today - _EPOCH).days))
+        dates = latest_values(posts.where(created_since(first)), creation_date(), count)
+        if len(dates) == count or first == _EPOCH:
+            return dates
+        back *= 8
+
+
+def current_threads_since(fetches: DataFrame, day: date) -> DataFrame:
+    """The `current_threads` that were created on or after a date.
+
+    A later fetch may give a thread an older time, so the two key columns of later fetches are read.
+    """
+    recent, seen = materialize_measured(
+        current_threads(fetches.where(created_since(day))), first=F.min("fetch_id")
+    )
+    later = fetches.where(F.col("fetch_id") >= seen["first"]).join(recent, "thread_id", "semi")
+    last = later.groupBy("thread_id").agg(F.max("fetch_id").alias("fetch_id"))
+    return recent.join(last, ["thread_id", "fetch_id"], "semi")
+
+
 def top_comments(comments: DataFrame, count: int = TOP_COMMENTS) -> DataFrame:
     """Each thread's best-scored comments, with their `comment_rank`. Repeated rows count once.
 

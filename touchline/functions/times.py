@@ -46,6 +46,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def monday_of(day: ColumnOrName) -> Column:
+    """The first day of a date's week."""
+    return F.date_sub(column(day), F.weekday(column(day)))
+
+
 def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Periods of 24 hours from `start` to `end`, rounded down."""
     seconds = F.unix_seconds(column(end)) - F.unix_seconds(column(start))

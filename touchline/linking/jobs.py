@@ -1,5 +1,7 @@
 """Choosing one thread per match and keeping the discussion records up to date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from touchline.discussions.threads import (
     checked_threads,
     creation_date,
     current_threads,
+    current_threads_since,
+    latest_creation_dates,
 )
 from touchline.linking.search import best_matches
-from touchline.matches.processed import read_matches
+from touchline.matches.processed import MATCHES, flat_matches, read_matches
 from touchline.operators.keyed import count_each, latest_values
 from touchline.sources.schemas import DISCUSSION, THREAD
 from touchline.sources.scratch import materialize, materialize_measured
@@ -59,7 +63,7 @@ def choose_threads(threads: DataFrame, links: DataFrame, records: DataFrame) ->
 def link_recent_threads(workspace: Workspace, days: int = RECENT_DAYS) -> JobResult:
     """Link the latest dates' valid threads; gives one row per match that any of them is about."""
     threads, dates = _recent_valid_threads(workspace, days)
-    matches = read_matches(workspace).where(F.col("match_date").isin(dates))
+    matches = flat_matches(workspace.table(MATCHES).read(map(MATCHES.partition, dates)))
     decisions, counts = _record(workspace, threads, best_matches(threads, matches), matches)
     report = decisions.select(
         "match_id",
@@ -100,14 +104,10 @@ def _recent_valid_threads(workspace: Workspace, days: int) -> tuple[DataFrame, l
     The dates are found without any text, and only the texts and comments of recent threads are
     moved. The search reaches further back only if some of the latest dates have no valid thread.
     """
-    fetches, version = workspace.input("forum_threads"), ["thread_id", "fetch_id"]
-    current = materialize(current_threads(fetches.select(*version, "created_utc")))
-    reach = days
+    fetches, reach = workspace.input("forum_threads"), days
     while True:
-        looked_at = latest_values(current, creation_date(), reach)
-        is_recent = creation_date().isin(looked_at)
-        wanted = current.where(is_recent)
-        recent = materialize(fetches.where(is_recent).join(wanted, version, "semi"))
+        looked_at = latest_creation_dates(fetches, reach, workspace.today)
+        recent = materialize(current_threads_since(fetches, min(looked_at, default=date.max)))
         comments = workspace.input("forum_comments").join(recent, "thread_id", "semi")
         valid = _valid(recent, comments)
         dates = latest_values(valid, creation_date(), days)

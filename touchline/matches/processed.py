@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_instant, utc_day
 from touchline.matches.store import MATCH_STORE
-from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
+from touchline.workspace import Dates, JobResult, TableSpec, Workspace, job, rebuild
 
 # How long after kickoff a match is taken to last.
 MATCH_LENGTH = timedelta(hours=2)
@@ -79,6 +79,6 @@ def kicked_off_since(start: datetime) -> Column:
 
 
 @job
-def transform_matches(workspace: Workspace) -> JobResult:
-    """Rebuild the processed match table from the store."""
-    return rebuild(workspace, MATCHES)
+def transform_matches(workspace: Workspace, dates: Dates = None) -> JobResult:
+    """Rebuild the processed match table from the store, or only some dates."""
+    return rebuild(workspace, MATCHES, dates)

@@ -1,5 +1,6 @@
 """What a match document must satisfy."""
 
+from touchline.operators.field_rules import at_least, below, one_of, required
 from touchline.operators.validation import Rules, incomplete, missing, not_one_of
 
 # The codes that the match source may send.
@@ -36,3 +37,18 @@ MATCH_RULES: Rules = {
         least(score.full_time.home, score.full_time.away,
               score.half_time.home, score.half_time.away) < 0""",
 }
+
+# The same rules value by value, for files as they were sent. The empty path is the document itself.
+MATCH_FIELD_RULES = (
+    required(
+        *("", "id", "utcDate", "status", "homeTeam", "awayTeam", "referees[]"),
+        *below(["homeTeam", "awayTeam", "referees[]"], "id", "name"),
+        *below(["area", "competition"], "id", "name", "code"),
+        *below("season", "id", "startDate", "endDate"),
+    ),
+    one_of("status", "status", STATUSES),
+    at_least("matchday", 1, "matchday"),
+    one_of("winner", "score.winner", WINNERS),
+    one_of("duration", "score.duration", DURATIONS),
+    at_least("goals", 0, *below(["score.fullTime", "score.halfTime"], "home", "away")),
+)

@@ -10,12 +10,16 @@ from touchline.linking.jobs import link_all_threads, link_recent_threads
 from touchline.matches.processed import transform_matches
 from touchline.matches.store import ingest_matches, merge_corrections
 from touchline.models import humidity, links, mood, outcome, regimes
+from touchline.plans.corrections import refresh_corrections
+from touchline.quality.located import screen_landed_files
 from touchline.quality.report import write_quality_report
 from touchline.quality.scans import scan_stores
 from touchline.quality.screening import screen
 from touchline.raw import formats
 from touchline.raw.catalog import register_raw_tables
+from touchline.raw.compaction import compact_raw_tables
 from touchline.raw.convert import convert_files
+from touchline.raw.extras import keep_extra_fields
 from touchline.raw.processed import transform_named_tables
 from touchline.serving import documents, pages
 from touchline.serving.upcoming import sync_upcoming_matches
@@ -33,6 +37,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "team_load": load_teams,
     "match_ingest": ingest_matches,
     "match_corrections_merge": merge_corrections,
+    "corrections_refresh": refresh_corrections,
     "matches_transform": transform_matches,
     "weather_ingest": ingest_weather,
     "weather_transform": transform_weather,
@@ -47,6 +52,9 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "standings_convert": partial(convert_files, file_format=formats.STANDINGS_FILES),
     "discussion_convert": partial(convert_files, file_format=formats.DISCUSSION_FILES),
     "raw_tables_register": register_raw_tables,
+    "raw_tables_compact": compact_raw_tables,
+    "landed_extra_fields": keep_extra_fields,
+    "landed_file_errors": screen_landed_files,
     "raw_tables_transform": transform_named_tables,
     "match_documents_sync": documents.sync_match_documents,
     "standings_documents_sync": documents.sync_standings_documents,
@@ -99,7 +107,7 @@ CHAINS: dict[str, tuple[str, ...]] = {
         "match_documents_sync",
         "standings_documents_sync",
     ),
-    "raw_refresh": _RAW_STEPS,
+    "raw_refresh": (*_RAW_STEPS, "landed_extra_fields", "raw_tables_compact"),
     "landed_files_refresh": (*_RAW_STEPS, "raw_tables_transform"),
     "summary_refresh": ("summary_generate", "standings_documents_sync", "summaries_sync"),
     "quality_check": ("quality_scan_append", "quality_report"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.leagues.dimensions import league_rows
+from touchline.plans.corrections import refresh_corrections
 from touchline.plans.runs import nightly_row_counts, run
 from touchline.raw.processed import landed_row_counts
 from touchline.serving.documents import SUMMARY_DOCUMENTS
@@ -15,6 +17,12 @@ def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nightly_row_counts(workspace)
 
 
+def corrections_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What late and corrected results do to each match date of freshly built outputs."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    return refresh_corrections(workspace, league_rows(workspace.input("league_feed"))).rows
+
+
 def landed_files_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts after carrying landed files through the named raw tables to processed ones."""
     workspace = Workspace.scratch(spark, sf_dir)

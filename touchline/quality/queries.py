@@ -7,6 +7,7 @@ from touchline.discussions.records import DISCUSSION_STORE
 from touchline.leagues.dimensions import TEAMS
 from touchline.matches.processed import read_matches
 from touchline.quality import crosschecks, report, scans
+from touchline.quality.located import screen_landed_files
 from touchline.quality.screening import rule_violations, screen
 from touchline.standings.history import form_before_match
 from touchline.standings.store import STANDINGS_STORE
@@ -20,6 +21,11 @@ def match_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checked.select("fetch_id", "id", "is_valid", "errors")
 
 
+def landed_file_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where and why each landed match, weather or standings file breaks its record rules."""
+    return screen_landed_files(Workspace.scratch(spark, sf_dir)).rows
+
+
 def league_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules that each fetched league document breaks."""
     checked = screen(Workspace.scratch(spark, sf_dir), "leagues").rows

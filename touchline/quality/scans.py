@@ -27,8 +27,8 @@ RECENT_SCANS = {"matches": 4, "weather": 9, "discussions": 4, "standings": 5}
 DEFAULT_RECENT_SCANS = 4
 WATCHED_TABLES = list(RECENT_SCANS)
 
-SCAN_HISTORY = TableSpec(
-    "quality/scans", key=("scan_id",), initial=lambda workspace: workspace.input("quality_scans")
+SCAN_HISTORY = TableSpec.by_key_range(
+    "quality/scans", "scan_id", initial=lambda workspace: workspace.input("quality_scans")
 )
 
 

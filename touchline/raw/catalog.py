@@ -1,67 +1,113 @@
-"""Making stored and converted records available to SQL users under fixed table names."""
+"""Making stored and converted records available to SQL users under fixed table names.
+
+A named table is an external table over the `converted` folder of a raw table, partitioned by
+`record_date`. Conversions write straight into that folder and the store's documents are added to it
+once, so publishing copies nothing twice: it only tells the catalog about new and vanished dates.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.counting import row_counts
-from touchline.raw.convert import converted_records, raw_table
-from touchline.raw.formats import FORMATS, STANDINGS_FILES, FileFormat
+from touchline.raw.convert import STORED_VERSION, raw_rows, raw_table
+from touchline.raw.formats import FORMATS, FileFormat
+from touchline.session import listing_in_few_tasks, scoped_settings
 from touchline.sources.filesystem import Location
-from touchline.standings.entries import numbered_entries
-from touchline.workspace import JobResult, TableSpec, Workspace, job
+from touchline.sources.layout import FILE_BYTES
+from touchline.sources.scratch import materialize
+from touchline.sources.table import Table
+from touchline.workspace import JobResult, Workspace, job
 
 PREFIX = "raw_"
 
 
 def expose(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Create an external table over a Parquet folder, or point the existing one at it."""
+    """Create or update an external table over a folder that is partitioned by its last column."""
     # The catalog would take a relative path as lying in its own folder.
-    folder = str(Location(spark, folder))
+    location = Location(spark, folder)
+    location.make_folder()
+    description = f"Raw records in {location}"
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, folder, "parquet", schema)
+        existing = spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"The name {name} is taken by a view or a table that owns its data.")
+        if existing.description != description:
+            # Its partitions point at another folder. Dropping an external table deletes no file.
+            spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet
+            PARTITIONED BY ({schema.names[-1]}) LOCATION {{folder}} COMMENT {{description}}""",
+        folder=str(location),
+        description=description,
+    )
+    with scoped_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def records_folder(table: Table) -> str:
+    """Where a raw table has its records."""
+    return f"{table.path}/{table.partition('converted')}"
 
 
 def named_tables(workspace: Workspace, prefix: str = PREFIX) -> dict[str, DataFrame]:
-    """Each published folder, read through the table `<prefix><name>` of the session's catalog.
+    """Each raw table's records, read through the table `<prefix><name>` of the session's catalog.
 
-    The names are set first, since without a metastore a new session does not know them.
+    The names and their dates are set first, since without a metastore a new session lacks them.
     """
     for kind in FORMATS:
-        spec = _published(kind)
-        folder, schema = workspace.path(spec.name), workspace.read(spec).schema
-        expose(workspace.spark, prefix + kind.name, folder, schema)
+        table = workspace.table(raw_table(kind))
+        shown = table.read([]).drop("outcome", "unreadable_text", *STORED_VERSION)
+        expose(workspace.spark, prefix + kind.name, records_folder(table), shown.schema)
     return {kind.name: workspace.spark.table(prefix + kind.name) for kind in FORMATS}
 
 
+def records_between(records: DataFrame, first: date, last: date) -> DataFrame:
+    """A named table's records of a range of dates, both included; no other folder is listed."""
+    return records.where(F.col("record_date").between(first, last))
+
+
 @job
-def register_raw_tables(workspace: Workspace, prefix: str = PREFIX) -> JobResult:
+def register_raw_tables(
+    workspace: Workspace, prefix: str = PREFIX, file_bytes: int = FILE_BYTES
+) -> JobResult:
     """Publish each store, with the records converted from its landed files, as a named table.
 
     `file_path` tells where a converted record came from. Nothing is validated and repeats stay.
     """
     for kind in FORMATS:
-        workspace.table(_published(kind)).replace(_rows(workspace, kind))
-    counts = row_counts(named_tables(workspace, prefix))
+        _add_store(workspace, kind, workspace.table(raw_table(kind, file_bytes=file_bytes)))
+    with listing_in_few_tasks(workspace.spark):
+        counts = materialize(row_counts(named_tables(workspace, prefix)))
     return JobResult(counts, dict(counts.collect()))
 
 
-def _published(kind: FileFormat) -> TableSpec:
-    return TableSpec(f"published/{kind.name}")
+def _add_store(workspace: Workspace, kind: FileFormat, table: Table) -> None:
+    """Append the store's new documents, and rewrite the dates of those that changed or went.
 
-
-def _rows(workspace: Workspace, kind: FileFormat) -> DataFrame:
-    stored = workspace.read(kind.store).drop(*kind.store.partition_by)
-    if kind is STANDINGS_FILES:
-        entries = F.inline(numbered_entries("standings"))
-        stored = stored.select("fetch_date", "competition_id", "season", entries)
-    stored = stored.withColumn("file_path", F.lit(None).cast("string"))
-    converted = workspace.table(raw_table(kind))
-    if not converted.exists():
-        return stored
-    # Converted weather has no visibility.
-    records = converted_records(converted.read()).select(*stored.columns)
-    return stored.unionByName(records, allowMissingColumns=True)
+    Both are found by comparing names and digests, so no unchanged document is moved.
+    """
+    documents = workspace.read(kind.store).drop(*kind.store.partition_by)
+    digest = f"xxhash64(to_json(struct({', '.join(sorted(documents.columns))})))"
+    documents = documents.selectExpr(
+        "*", f"{kind.stored_name} AS stored_as", f"{digest} AS digest", "'converted' AS outcome"
+    )
+    if not table.exists():
+        table.append(raw_rows(kind.stored_records(documents), kind))
+        return
+    version = list(STORED_VERSION)
+    published = table.read().where("stored_as IS NOT NULL").select(*version, *table.partition_by)
+    differences = materialize(
+        documents.selectExpr(*version, "true AS is_current")
+        .join(published.distinct(), version, "full")
+        .where("is_current IS NULL OR outcome IS NULL")
+    )
+    new = documents.join(differences.where("is_current"), version, "semi")
+    outdated = table.partitions_of(differences.where("is_current IS NULL"))
+    kept = table.read(outdated)
+    # Converted records have no version, and must not all meet in the join on their null key.
+    unchanged = kept.where("stored_as IS NOT NULL").join(differences, version, "anti")
+    rows = raw_rows(kind.stored_records(new), kind).unionByName(kept.where("stored_as IS NULL"))
+    table.replace_partitions(rows.unionByName(unchanged), outdated)

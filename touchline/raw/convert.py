@@ -1,25 +1,43 @@
 """Converting landed JSON files to Parquet, each file once.
 
-A raw table is partitioned by `outcome`: `converted` holds the records, `failed` the unreadable
-files with their text, and `empty` the readable files without records. One pass writes all three
-in one commit, so the table itself says which files are done.
+A raw table is partitioned by `outcome` and `record_date`: `converted` holds the records, `failed`
+the unreadable files with their text, and `empty` the readable files without records. One pass
+writes all three in one commit, so the table itself says which files are done.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import has_elements
 from touchline.raw.formats import FileFormat
 from touchline.sources.landing import file_name, json_files
+from touchline.sources.layout import FILE_BYTES
 from touchline.sources.scratch import materialize
+from touchline.sources.table import Table
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
-_VERSION = ["file_path", "modified_at"]
+# A record comes from a version of a landed file, or else of a stored document.
+FILE_VERSION = {"file_path": "string", "modified_at": "timestamp"}
+STORED_VERSION = {"stored_as": "string", "digest": "bigint"}
 
 
-def raw_table(file_format: FileFormat, area: str = "raw") -> TableSpec:
+def raw_table(
+    file_format: FileFormat, area: str = "raw", file_bytes: int = FILE_BYTES
+) -> TableSpec:
     """The table that files of one format are converted into."""
-    return TableSpec(f"{area}/{file_format.name}", partition_by=("outcome",), gather=False)
+    name = f"{area}/{file_format.name}"
+    return TableSpec(name, partition_by=("outcome", "record_date"), file_bytes=file_bytes)
+
+
+def raw_rows(records: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Records with exactly a raw table's columns; those on their origin that they lack are null."""
+    origin = FILE_VERSION | STORED_VERSION | {"item_index": "int", "unreadable_text": "string"}
+    given = records.columns
+    own = (name if name in given else f"{origin[name]}(NULL) AS {name}" for name in origin)
+    rows = records.selectExpr(*own, *file_format.columns, "outcome")
+    return rows.withColumn("record_date", file_format.record_date())
 
 
 def decode_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -30,8 +48,7 @@ def decode_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
         json_files(files, *file_format.folders)
         .withColumn("records", file_format.records())
         .select(
-            "file_path",
-            "modified_at",
+            *FILE_VERSION,
             outcome.alias("outcome"),
             F.when(failed, F.col("file_text")).alias("unreadable_text"),
             "records",
@@ -40,16 +57,18 @@ def decode_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
         .select("*", "record.*")
         .drop("records", "record")
         .withColumns(file_format.adjustments())
+        .transform(raw_rows, file_format)
     )
 
 
 def converted_records(raw: DataFrame) -> DataFrame:
-    """The records among a raw table's rows."""
-    return raw.where("outcome = 'converted'").drop("outcome", "unreadable_text")
+    """The records among a raw table's rows that came from files."""
+    records = raw.where("outcome = 'converted' AND file_path IS NOT NULL")
+    return records.drop("outcome", "unreadable_text", *STORED_VERSION)
 
 
 def file_counts() -> list[Column]:
-    """Aggregates over raw table rows: readable files, unreadable files and records."""
+    """Aggregates over the rows of decoded files: readable files, unreadable files and records."""
     outcome = F.col("outcome")
     return [
         F.count_if((outcome == "empty") | (F.col("item_index") == 0)).alias("converted"),
@@ -58,25 +77,42 @@ def file_counts() -> list[Column]:
     ]
 
 
-@job
-def convert_files(workspace: Workspace, file_format: FileFormat) -> JobResult:
-    """Convert the files that are neither stored nor converted yet.
+def pending_files(
+    files: DataFrame, table: Table, stored_names: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """The files that are neither stored nor in the table yet, and the number of the others.
 
-    Which files those are is settled by their names, before any text is moved. An unreadable file is
-    tried again once it has been modified.
+    This is settled by their names, before any text is moved. A file with the `outcome` `failed` is
+    pending again once it has been modified.
     """
-    table = workspace.table(raw_table(file_format))
-    files = json_files(workspace.landed(*file_format.folders), *file_format.folders)
-    stored = file_format.stored_names(workspace).withColumn("done", F.lit(True))
-    listing = files.withColumn("file_name", file_name()).join(stored, "file_name", "left")
+    listing = files.withColumn("done", F.lit(False))
+    if stored_names is not None:
+        stored = stored_names.withColumn("done", F.lit(True))
+        listing = files.withColumn("file_name", file_name()).join(stored, "file_name", "left")
     if table.exists():
         listing = _mark_converted(listing, table.read())
-    listed, decoded = Observation(), Observation()
+    listed = Observation()
     listing = listing.observe(listed, F.count_if("done").alias("skipped"))
-    open_versions = materialize(listing.where("done IS NOT TRUE").select(*_VERSION))
-    pending = files.join(open_versions, _VERSION, "semi")
+    open_versions = materialize(listing.where("done IS NOT TRUE").select(*FILE_VERSION))
+    return files.join(open_versions, list(FILE_VERSION), "semi"), listed.get["skipped"]
+
+
+@job
+def convert_files(
+    workspace: Workspace,
+    file_format: FileFormat,
+    modified_before: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> JobResult:
+    """Convert the files that are neither stored nor converted yet, into files of `file_bytes`."""
+    table = workspace.table(raw_table(file_format, file_bytes=file_bytes))
+    files = json_files(workspace.landed(*file_format.folders), *file_format.folders)
+    if modified_before:
+        files = files.where(F.col("modified_at") < modified_before)
+    pending, skipped = pending_files(files, table, file_format.stored_names(workspace))
+    decoded = Observation()
     table.append(decode_files(pending, file_format).observe(decoded, *file_counts()))
-    return JobResult(converted_records(table.read()), {**decoded.get, **listed.get})
+    return JobResult(converted_records(table.read()), {**decoded.get, "skipped": skipped})
 
 
 def _mark_converted(listing: DataFrame, raw: DataFrame) -> DataFrame:

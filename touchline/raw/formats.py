@@ -10,32 +10,52 @@ from pyspark.sql.types import ArrayType
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.functions.columns import fields
 from touchline.functions.numbers import finite, finite_sql, parse_id
-from touchline.functions.times import parse_date
+from touchline.functions.times import parse_date, parse_hour, utc_day
 from touchline.matches.processed import NAMED_REFEREES
-from touchline.matches.store import MATCH_STORE
+from touchline.matches.store import MATCH_STORE, match_date
 from touchline.sources import landing
-from touchline.sources.schemas import DISCUSSION, MATCH, SCORE, TEXT, WEATHER, amended
+from touchline.sources.schemas import (
+    DISCUSSION,
+    HOURLY_SERIES,
+    MATCH,
+    SCORE,
+    TABLE_ENTRY,
+    TEXT,
+    WEATHER,
+    amended,
+)
 from touchline.standings.entries import numbered_entries
 from touchline.standings.store import STANDINGS_STORE, decode_standings, with_winner_id
 from touchline.weather.readings import MEASURES
 from touchline.weather.store import WEATHER_STORE
 from touchline.workspace import TableSpec, Workspace
 
+# What every entry of a league table takes from its document.
+_ENTRY_CONTEXT = ("fetch_date", "competition_id", "season")
+
+
+def _one_record_each(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("item_index", F.lit(0))
+
 
 @dataclass(frozen=True)
 class FileFormat:
     """`records` gives a file's records as a list, or null if it is unreadable.
 
-    `adjustments` gives the columns to change or add in each record. `stored_name` is SQL for the
-    name of the file that would duplicate a row of `store`.
+    `adjustments` gives what to change or add to arrive at a record's `columns`, and `record_date`
+    the date that it is filed under. `stored_name` is SQL for the name of the file that would
+    duplicate a row of `store`, and `stored_records` makes records of such rows.
     """
 
     name: str
     folders: tuple[str, ...]
     store: TableSpec
     stored_name: str
+    columns: tuple[str, ...]
+    record_date: Callable[[], Column]
     records: Callable[[], Column]
     adjustments: Callable[[], dict[str, Column]] = dict
+    stored_records: Callable[[DataFrame], DataFrame] = _one_record_each
 
     def stored_names(self, workspace: Workspace) -> DataFrame:
         return workspace.read(self.store).selectExpr(f"{self.stored_name} AS file_name")
@@ -58,21 +78,25 @@ def _weather_records() -> Column:
 def _weather_adjustments() -> dict[str, Column]:
     filled = ", ".join(
         f"transform(hourly.{name}, x -> coalesce({finite_sql('x')}, 0)) AS {name}"
-        for name in MEASURES
+        if name in MEASURES
+        else f"CAST(NULL AS array<double>) AS {name}"
+        for name in HOURLY_SERIES
     )
     return {
         "match_id": parse_id(landing.file_key()),
         **{name: finite(name) for name in ("latitude", "longitude", "elevation")},
-        "hourly_units": F.col("hourly_units").dropFields("visibility"),
+        "hourly_units": F.col("hourly_units").withField("visibility", F.lit(None).cast("string")),
         "hourly": F.expr(f"struct(hourly.time, {filled})"),
     }
 
 
+def _earliest_hour() -> Column:
+    return F.array_min(F.transform("hourly.time", lambda text: parse_hour(text)))
+
+
 def _standings_records() -> Column:
     def entries(answer: Column) -> Column:
-        return numbered_entries(
-            answer["standings"], *fields(answer, "fetch_date", "competition_id", "season")
-        )
+        return numbered_entries(answer["standings"], *fields(answer, *_ENTRY_CONTEXT))
 
     return _records_of(decode_standings("file_text"), entries)
 
@@ -85,6 +109,11 @@ def _standings_adjustments() -> dict[str, Column]:
     }
 
 
+def _stored_entries(documents: DataFrame) -> DataFrame:
+    entries = F.posexplode(numbered_entries("standings")).alias("item_index", "entry")
+    return documents.select("*", entries).select("*", "entry.*")
+
+
 def _records_of(document: Column, records: Callable[[Column], Column]) -> Column:
     """`records(document)`, or null without one. Bound to a lambda, it is decoded only once."""
     lists = F.transform(F.array(document), lambda read: F.when(read.isNotNull(), records(read)))
@@ -96,6 +125,8 @@ MATCH_FILES = FileFormat(
     folders=(landing.MATCH_FOLDER,),
     store=MATCH_STORE,
     stored_name="id || '.json'",
+    columns=tuple(MATCH.names),
+    record_date=match_date,
     records=_match_records,
     adjustments=_match_adjustments,
 )
@@ -104,6 +135,8 @@ WEATHER_FILES = FileFormat(
     folders=(landing.ARCHIVE_FOLDER, landing.FORECAST_FOLDER),
     store=WEATHER_STORE,
     stored_name="match_id || '.json'",
+    columns=("match_id", *WEATHER.names),
+    record_date=lambda: utc_day(_earliest_hour()),
     records=_weather_records,
     adjustments=_weather_adjustments,
 )
@@ -112,14 +145,19 @@ STANDINGS_FILES = FileFormat(
     folders=(landing.STANDINGS_FOLDER,),
     store=STANDINGS_STORE,
     stored_name="file_name",
+    columns=(*_ENTRY_CONTEXT, "group_index", "entry_index", "standing_type", *TABLE_ENTRY.names),
+    record_date=lambda: F.col("fetch_date"),
     records=_standings_records,
     adjustments=_standings_adjustments,
+    stored_records=_stored_entries,
 )
 DISCUSSION_FILES = FileFormat(
     name="discussions",
     folders=(landing.DISCUSSION_FOLDER,),
     store=DISCUSSION_STORE,
     stored_name="match_id || '.json'",
+    columns=tuple(DISCUSSION.names),
+    record_date=lambda: parse_date("match_date"),
     records=lambda: landing.decode_objects("file_text", DISCUSSION),
 )
 FORMATS = (MATCH_FILES, WEATHER_FILES, STANDINGS_FILES, DISCUSSION_FILES)

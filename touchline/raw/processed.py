@@ -14,6 +14,8 @@ from touchline.functions.times import utc_day
 from touchline.matches.processed import flat_matches, process_matches
 from touchline.operators.counting import row_counts
 from touchline.raw.catalog import named_tables
+from touchline.session import listing_in_few_tasks
+from touchline.sources.schemas import DISCUSSION
 from touchline.standings.processed import tables_of_entries
 from touchline.weather.readings import pooled_means
 from touchline.workspace import JobResult, TableSpec, Workspace, job
@@ -32,13 +34,14 @@ def transform_named_tables(workspace: Workspace) -> JobResult:
     raw, written = named_tables(workspace), {}
 
     def rebuild(name: str, rows: DataFrame) -> None:
-        written[name] = workspace.table(LANDED_TABLES[name]).replace(rows)
+        with listing_in_few_tasks(workspace.spark):
+            written[name] = workspace.table(LANDED_TABLES[name]).replace(rows)
 
     rebuild("matches", process_matches(raw["matches"]).distinct())
     means = pooled_means(raw["weather"], flat_matches(process_matches(raw["matches"])))
     rebuild("weather", means.withColumn("match_date", utc_day("kickoff")))
     rebuild("standings", tables_of_entries(raw["standings"]))
-    rebuild("discussions", process_discussions(raw["discussions"].drop("file_path")))
+    rebuild("discussions", process_discussions(raw["discussions"].select(*DISCUSSION.names)))
     return JobResult(row_counts(raw), written)
 
 

@@ -1,5 +1,8 @@
 """Work on landed files as single calls on a folder of input tables."""
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +10,17 @@ from touchline.discussions.records import THREAD_TEXTS
 from touchline.functions.columns import fields
 from touchline.matches.store import full_time_goals, team_ids
 from touchline.operators.nesting import split_list
-from touchline.raw import catalog, formats, inventory
+from touchline.raw import catalog, extras, formats, inventory
+from touchline.raw.compaction import compact_raw_tables
 from touchline.raw.convert import convert_files
+from touchline.session import listing_in_few_tasks
 from touchline.sources.schemas import DISCUSSION, TABLE_ENTRY
+from touchline.sources.scratch import materialize
 from touchline.weather.readings import MEASURES
 from touchline.workspace import Workspace
 
+FIRST_LOAD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def match_convert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The matches in landed files that are not stored yet, as converted."""
@@ -52,6 +60,16 @@ def discussion_convert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return split_list(shown, "threads", "thread_texts", THREAD_TEXTS)
 
 
+def landed_extra_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value in the landed files that conversion has no column for, by its path."""
+    return extras.keep_extra_fields(Workspace.scratch(spark, sf_dir)).rows.drop("modified_at")
+
+
+def landed_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which undeclared fields the sources send, how often and since when."""
+    return extras.field_usage(extras.keep_extra_fields(Workspace.scratch(spark, sf_dir)).rows)
+
+
 def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed file with the keys in its name and whether it still awaits work."""
     workspace = Workspace.scratch(spark, sf_dir)
@@ -61,3 +79,28 @@ def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_tables_register(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four stores published as named tables, and the rows a reader of each name sees."""
     return catalog.register_raw_tables(Workspace.scratch(spark, sf_dir)).rows
+
+
+def raw_tables_compact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The named tables by date, after a load at the start of 2025 and one now, each compacted."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    catalog.register_raw_tables(workspace)
+    for modified_before in (FIRST_LOAD_TIME, None):
+        for file_format in formats.FORMATS:
+            convert_files(workspace, file_format, modified_before)
+        files = compact_raw_tables(workspace).rows
+    is_added = F.col("modified_at") >= FIRST_LOAD_TIME
+    records = (
+        rows.select(F.lit(name).alias("name"), F.col("record_date").alias("day"), "modified_at")
+        for name, rows in catalog.named_tables(workspace).items()
+    )
+    counts = (
+        reduce(DataFrame.union, records)
+        .groupBy("name", "day")
+        .agg(F.count("*").alias("row_count"), F.count_if(is_added).alias("added_rows"))
+    )
+    both = counts.join(files, F.expr("name = table_name AND day <=> record_date"))
+    with listing_in_few_tasks(spark):
+        return materialize(
+            both.select("table_name", "record_date", "row_count", "added_rows", "file_count")
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.discussions.records import DISCUSSIONS, THREAD_TEXTS, threads_by_match
 from touchline.functions.columns import has_elements, pick
 from touchline.functions.geo import parse_point
+from touchline.functions.times import monday_of, utc_day
 from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
 from touchline.operators.joins import lookup_join
@@ -19,8 +20,13 @@ from touchline.summaries.folder import all_articles, with_origin
 from touchline.weather.processed import MATCH_WEATHER
 from touchline.workspace import JobResult, TableSpec, Workspace, job
 
-MATCH_DOCUMENTS = TableSpec("serving/matches", key=("match_id",))
-STANDINGS_DOCUMENTS = TableSpec("serving/standings", key=("competition_id",))
+MATCH_DOCUMENTS = TableSpec(
+    "serving/matches",
+    key=("match_id",),
+    partition_by=("match_week",),
+    cluster_by=("league.id", "kickoff"),
+)
+STANDINGS_DOCUMENTS = TableSpec.by_key_range("serving/standings", "competition_id")
 SUMMARY_DOCUMENTS = TableSpec("serving/summaries", key=("doc_id",))
 
 # The weather fields of a match document, and the measure behind each.
@@ -108,17 +114,25 @@ def standings_documents(league_tables: DataFrame) -> DataFrame:
     )
 
 
-@job
-def sync_match_documents(workspace: Workspace, leagues: DataFrame | None = None) -> JobResult:
-    """Upsert every processed match's document. `leagues` stands in for the league dimension."""
+def serve_matches(
+    workspace: Workspace, matches: DataFrame, weather: DataFrame, leagues: DataFrame | None = None
+) -> JobResult:
+    """Upsert the documents of these matches. `leagues` stands in for the league dimension."""
     documents = match_documents(
-        read_matches(workspace),
-        workspace.read(MATCH_WEATHER),
+        matches,
+        weather,
         workspace.read(DISCUSSIONS),
         workspace.read(TEAMS),
         workspace.read(LEAGUES) if leagues is None else leagues,
     )
-    return _upsert(workspace, MATCH_DOCUMENTS, documents)
+    by_week = documents.withColumn("match_week", monday_of(utc_day("kickoff")))
+    return _upsert(workspace, MATCH_DOCUMENTS, by_week)
+
+
+@job
+def sync_match_documents(workspace: Workspace, leagues: DataFrame | None = None) -> JobResult:
+    """Upsert every processed match's document; see `serve_matches`."""
+    return serve_matches(workspace, read_matches(workspace), workspace.read(MATCH_WEATHER), leagues)
 
 
 @job

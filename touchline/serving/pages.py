@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, collect_sorted, column, fields
 from touchline.functions.text import scoreline, text_or, without_accents
+from touchline.functions.times import monday_of
 from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
 from touchline.serving.documents import hosts
@@ -73,7 +74,16 @@ def page_of(pages: DataFrame, league_id: int, day: date) -> DataFrame:
 
 
 def documents_of(match_documents: DataFrame, league_id: int, day: date) -> DataFrame:
-    """The served matches of one league and date. Both conditions reach the Parquet scan."""
+    """The served matches of one league and date.
+
+    Only the date's week is opened, and in it only the pages whose statistics admit the league.
+    """
     midnight = datetime.combine(day, time(), UTC)
+    in_week = F.col("match_week") == monday_of(F.lit(day))
     on_day = (F.col("kickoff") >= midnight) & (F.col("kickoff") < midnight + timedelta(days=1))
-    return match_documents.where(on_day & (F.col("league.id") == league_id))
+    return match_documents.where(in_week & on_day & (F.col("league.id") == league_id))
+
+
+def document_of(match_documents: DataFrame, match_id: int) -> DataFrame:
+    """The served document of one match. Bloom filters rule out the row groups that lack it."""
+    return match_documents.where(F.col("match_id") == match_id)

@@ -21,7 +21,7 @@ def match_documents_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The served match documents, with leagues as the feed last described them."""
     workspace = Workspace.scratch(spark, sf_dir)
     leagues = league_rows(workspace.input("league_feed"))
-    return documents.sync_match_documents(workspace, leagues).rows.drop("synced_at")
+    return documents.sync_match_documents(workspace, leagues).rows.drop("match_week", "synced_at")
 
 
 def standings_documents_sync(spark: SparkSession, sf_dir: str) -> DataFrame:

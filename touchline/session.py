@@ -5,7 +5,7 @@ or ANSI mode.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +64,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> I
                 spark.conf.set(name, value)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark does not list each partition folder in a task of its own."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return scoped_settings(spark, {setting: task_count(spark)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions; on a single machine, one per core unless set."""
     if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:

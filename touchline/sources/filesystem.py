@@ -1,5 +1,6 @@
 """Small-file operations on whatever file system the session's Hadoop settings give a path."""
 
+from collections.abc import Sequence
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ class Location:
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
+        self._jvm = spark._jvm
 
     def __truediv__(self, name: str) -> "Location":
         child = copy(self)
@@ -43,7 +45,27 @@ class Location:
         """Sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # One call per entry into the JVM would cost far more than the listing itself.
+        entries = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("/./")
+        return sorted(path.rpartition("/")[2] for path in joined.split("/./") if path)
+
+    def partition_paths(self, columns: Sequence[str]) -> list[str]:
+        """The paths, relative to this folder, of its partitions by these columns."""
+        first, *others = columns
+        names = [name for name in self.child_names() if name.startswith(f"{first}=")]
+        if not others:
+            return names
+        return [f"{name}/{own}" for name in names for own in (self / name).partition_paths(others)]
+
+    def entries_changed_at(self) -> int:
+        """When this folder last gained or lost an entry, in epoch milliseconds.
+
+        It is 0 for a missing folder, and on object stores, which do not keep that time.
+        """
+        is_kept = str(self).startswith(("file:", "hdfs:")) and self.exists()
+        return self._system.getFileStatus(self._path).getModificationTime() if is_kept else 0
 
     def file_paths(self, ending: str) -> list[str]:
         """The paths, relative to this folder, of the files with this ending anywhere below it."""
@@ -61,8 +83,9 @@ class Location:
         if not self.exists():
             return
         self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"Could not move {self} to {target}.")
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._rename(target)
 
     def take_place_of(self, target: "Location", aside: "Location") -> None:
         """Move to `target`, whose present content is kept at `aside`. Can be repeated."""
@@ -70,6 +93,18 @@ class Location:
             target.move_to(aside)
             self.move_to(target)
 
+    def merge_into(self, target: "Location") -> None:
+        """Move this folder's partitions and data files into another. Can be repeated."""
+        present = set(target.child_names())
+        for name in self.child_names():
+            if "=" in name and name in present:
+                (self / name).merge_into(target / name)
+            elif not name.startswith(("_", ".")):
+                (self / name)._rename(target / name)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def create(self, text: str = "") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path, False)
@@ -93,3 +128,7 @@ class Location:
         self._system.mkdirs(child._path)
         self._system.deleteOnExit(child._path)
         return child
+
+    def _rename(self, target: "Location") -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}.")

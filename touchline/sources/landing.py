@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from touchline.functions.columns import ColumnOrName, any_of, column
-from touchline.sources.filesystem import Location
 from touchline.sources.schemas import struct
 from touchline.sources.text_files import list_files, with_file_text
 
@@ -22,7 +21,6 @@ ARTICLE_FOLDER = "match_summaries"
 _JSON_KEYS = {"group_name": "group", "entries": "table", "timezone_name": "timezone"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_folder(spark: SparkSession, root: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -30,24 +28,6 @@ def read_folder(spark: SparkSession, root: str, folders: Sequence[str] = ()) ->
     return with_file_text(list_files(spark, root, folders), root)
 
 
-def stream_folders(spark: SparkSession, root: str, folders: Sequence[str], **options) -> DataFrame:
-    """The same as a stream of arriving files, but for those of `unstreamed_files`."""
-    root = str(Location(spark, root)).rstrip("/")
-    pattern = f"{root}/{{{','.join(folders)}}}"
-    files = spark.readStream.load(pattern, "binaryFile", _WHOLE_FILE_SCHEMA, **options)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
-
-
-def unstreamed_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The files that a file stream never delivers: empty ones, and names that Spark hides."""
-    overlooked = (F.col("size") == 0) | file_name().rlike(r"\A(\.|_[^=]*\z)")
-    return with_file_text(list_files(spark, root, folders).where(overlooked), root)
-
-
 def is_under(*folders: str) -> Column:
     """Whether `file_path` lies in one of these top folders. The test reaches the Parquet scan."""
     return any_of(*(F.col("file_path").startswith(f"{folder}/") for folder in folders))
@@ -90,7 +70,7 @@ def article_files(files: DataFrame) -> DataFrame:
 
 def decode_object(text: ColumnOrName, schema: StructType, camel_case: bool = False) -> Column:
     """A file's JSON object as `schema`; null if the text is anything else."""
-    readable = column(text).rlike(r"\A\s*\{") & _is_one_value(text)
+    readable = column(text).rlike(r"\A\s*\{") & is_one_value(text)
     return F.when(readable, decode(text, schema, camel_case))
 
 
@@ -99,7 +79,7 @@ def decode_objects(text: ColumnOrName, schema: StructType, camel_case: bool = Fa
 
     A `null` in the list is no object and is left out.
     """
-    readable = column(text).rlike(r"\A\s*[\[{]") & _is_one_value(text)
+    readable = column(text).rlike(r"\A\s*[\[{]") & is_one_value(text)
     return F.when(readable, F.array_compact(decode(text, ArrayType(schema), camel_case)))
 
 
@@ -108,10 +88,12 @@ def decode(text: ColumnOrName, data_type: DataType, camel_case: bool = False) ->
 
     Unknown keys are ignored; absent keys and values of the wrong type give null.
     """
-    return F.from_json(text, _as_sent(data_type, camel_case), _STRICT_JSON).cast(data_type)
+    return F.from_json(text, as_sent(data_type, camel_case), _STRICT_JSON).cast(data_type)
+
 
+def is_one_value(text: ColumnOrName) -> Column:
+    """Whether a text is one whole JSON value and nothing else."""
 
-def _is_one_value(text: ColumnOrName) -> Column:
     # from_json keeps what it read of a cut-off document and ignores anything after a whole one.
     # Only exactly one value lets a marker behind it be reached both as a field and inside a list.
     def is_followed(opening: str, closing: str) -> Column:
@@ -121,12 +103,13 @@ def _is_one_value(text: ColumnOrName) -> Column:
     return is_followed('{"value":', "") & is_followed('{"value":[', "]")
 
 
-def _as_sent(data_type: DataType, camel_case: bool) -> DataType:
+def as_sent(data_type: DataType, camel_case: bool = False) -> DataType:
+    """A type with the source's key names in place of the column names."""
     if isinstance(data_type, ArrayType):
-        return ArrayType(_as_sent(data_type.elementType, camel_case))
+        return ArrayType(as_sent(data_type.elementType, camel_case))
     if isinstance(data_type, StructType):
         keys = [_json_key(name, camel_case) for name in data_type.names]
-        types = [_as_sent(field.dataType, camel_case) for field in data_type]
+        types = [as_sent(field.dataType, camel_case) for field in data_type]
         return struct(**dict(zip(keys, types)))
     return data_type
 

@@ -1,40 +1,38 @@
-"""Plain Parquet tables whose changes happen wholly or not at all.
+"""Plain Parquet folders that change by whole partitions, wholly or not at all.
 
-A table's folder holds its current files and nothing else, so any Parquet reader sees the right
-rows. A change is written beside it and then moved in by renaming:
+Spark writes a change beside the table, and its folders then take the places of the old ones:
 
-    serving/matches/part-....parquet       the table
-    serving/_matches/staged-9f2c/          a change being written
-    serving/_matches/pending.json          there from its commit until it has been moved in
-    serving/_matches/superseded-9f2c/      the files that it took out
+    processed/matches/match_date=2025-04-05/   a partition of the table
+    processed/_matches/staged-9f2c/            a change being written
+    processed/_matches/pending.json            there from its commit until it has been moved in
+    processed/_matches/superseded-9f2c/        the partitions that it took out
 
-A job that stops before the commit leaves the table as it was; after it, the next job to open the
-table finishes the move. No file is overwritten or deleted. A table has one writer at a time.
+This is what Spark's dynamic partition overwrite does, with three differences: the old folders are
+kept instead of deleted, a partition can be left without rows, and a job that stops halfway has
+changed either all partitions or none. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.keyed import absent_from
-from touchline.session import scoped_settings, task_count
+from touchline.operators.keyed import absent_from, replace_by_key
+from touchline.session import listing_in_few_tasks
 from touchline.sources.filesystem import Location
+from touchline.sources.layout import KEY_RANGE, NULL_PARTITION, Layout
+from touchline.sources.scratch import materialize_measured
 
 _STATE = "_table.json"
 _CHANGE = "_change.json"
 _PENDING = "pending.json"
 
-# Many small partitions cost time per file, not per byte, so they must not all go to one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 class Batch(NamedTuple):
     """A stream's batch. The `stream` id is that of its checkpoint."""
@@ -43,74 +41,112 @@ class Batch(NamedTuple):
     number: int
 
 
-class UnfinishedChange(RuntimeError):
-    """A change is being moved into the table, or the job that moved it has stopped."""
-
-
 @dataclass(frozen=True)
-class Table:
+class Table(Layout):
     """A table at `path`. Writes return the number of rows they were given.
 
-    `initial` supplies further rows, read where they lie, until a `replace` or an `upsert` takes
-    them over. A write with a `batch` happens at most once. With `gather`, the rows of a partition
-    are shuffled together so that it gets few files; large ones are split.
+    `initial` supplies further rows, read where they lie, until a write that is no `append` takes
+    them over. A write with a `batch` happens at most once. Partitions are named by their folders.
     """
 
     spark: SparkSession
     path: str
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    gather: bool = True
     initial: Callable[[], DataFrame] | None = None
 
-    def exists(self) -> bool:
-        return self.initial is not None or bool(self._state())
+    def is_written(self) -> bool:
+        return bool(self._state())
 
-    def read(self) -> DataFrame:
-        """The current rows. They can feed the next change, but do not outlive it."""
-        state = self._state()
-        if not state:
-            if self.initial is None:
-                raise FileNotFoundError(f"No job has written {self.path} yet.")
-            return self.initial()
-        rows = self._scan(self._folder, StructType.fromJson(state["schema"]))
-        return rows.unionByName(self.initial()) if self._rests_on_initial(state) else rows
+    def exists(self) -> bool:
+        return self.initial is not None or self.is_written()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, in which case no others are even listed.
+
+        The rows can feed the next change, but do not outlive it.
+        """
+        state, parts = self._state(), []
+        wanted = None if partitions is None else set(partitions)
+        if state:
+            schema = StructType.fromJson(state["schema"])
+            parts = [self._scan(*place, schema, wanted) for place in self._places()]
+        if self._rests_on_initial(state):
+            rows = self.initial()
+            parts.append(rows if wanted is None else rows.where(self.is_in(wanted)))
+        if not parts:
+            raise FileNotFoundError(f"No job has written {self.path} yet.")
+        return reduce(DataFrame.unionByName, parts)
+
+    def partitions(self) -> list[str]:
+        """The partitions that have rows, in order. Written rows are not scanned to find them."""
+        found = {name for place in self._places() for name in self._listed(*place)}
+        if self._rests_on_initial(self._state()):
+            found.update(self.partitions_of(self.initial()))
+        return sorted(found)
+
+    def latest(self, count: int) -> DataFrame:
+        """The rows of the latest dates of a table that is partitioned by date."""
+        dated = [name for name in self.partitions() if not name.endswith(NULL_PARTITION)]
+        return self.read(dated[::-1][:count])
+
+    def holding(self, keys: DataFrame) -> list[str] | None:
+        """The partitions in which rows with these keys may lie; None without partitions."""
+        if not self.partition_by:
+            return None
+        if KEY_RANGE in self.partition_by:
+            return self.partitions_of(keys)
+        lowest, highest = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        near = self.read().where(F.col(self.key[0]).between(lowest, highest))
+        return self.partitions_of(near.join(keys.select(*self.key), list(self.key), "semi"))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows with these keys; other columns are read only from the files that hold any."""
-        return self._around(keys)[0].join(keys.select(*self.key), list(self.key), "semi")
+        """The rows with these keys; only the partitions `holding` them are read in full."""
+        return self.read(self.holding(keys)).join(keys.select(*self.key), list(self.key), "semi")
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table."""
-        return self._write(rows, "replace")
+        return self._write(rows, None)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
+        """Take these partitions out and add the rows; all other files stay as they are."""
+        if partitions and self._rests_on_initial(self._state()):
+            self.replace(self.read())
+        return self._write(rows, partitions)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        return self._write(rows, "append", batch)
+        return 0 if self._is_replayed(batch) else self._write(rows, [], batch)
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Append the rows whose key the table lacks, so that the first write wins."""
         return self.append(absent_from(rows, self.read(), self.key) if self.exists() else rows)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Replace the rows with these keys; only the files that hold any are rewritten."""
-        return self._write(rows, "upsert", batch)
+        """Replace the rows with these keys, rewriting only the partitions they leave or enter."""
+        if self._is_replayed(batch):
+            return 0
+        if not self.exists():
+            return self._write(rows, None, batch)
+        incoming, measured = materialize_measured(rows, size=F.count("*"))
+        if measured["size"]:
+            touched = None
+            if self.partition_by and not self._rests_on_initial(self._state()):
+                touched = sorted({*self.holding(incoming), *self.partitions_of(incoming)})
+            stored = self.read(touched).select(*rows.columns)
+            self._write(replace_by_key(stored, incoming, self.key), touched, batch)
+        return measured["size"]
 
     def finish_change(self) -> None:
         """Move a committed change in. Every step can be repeated after a stop."""
-        pending = self._side / _PENDING
-        if not pending.exists():
+        if not (change := self._pending()):
             return
-        change, outdated = json.loads(pending.read_text())
-        staged, superseded = (self._side / f"{kind}-{change}" for kind in ("staged", "superseded"))
+        staged, superseded, outdated = change
         if outdated is None:
             staged.take_place_of(self._folder, aside=superseded)
         else:
             for name in outdated:
                 (self._folder / name).move_to(superseded / name)
-            for name in staged.file_paths(".parquet"):
-                (staged / name).move_to(self._folder / name)
+            staged.merge_into(self._folder)
             (staged / _STATE).take_place_of(self._folder / _STATE, aside=superseded / _STATE)
-        pending.move_to(superseded / _CHANGE)
+        (self._side / _PENDING).move_to(superseded / _CHANGE)
 
     @cached_property
     def _folder(self) -> Location:
@@ -121,81 +157,71 @@ class Table:
         parent, _, name = str(self._folder).rpartition("/")
         return Location(self.spark, f"{parent}/_{name}")
 
+    def _pending(self) -> tuple[Location, Location, list[str] | None] | None:
+        """A committed change's two folders, and the partitions still to take out; None for all."""
+        if not (self._side / _PENDING).exists():
+            return None
+        change, outdated = json.loads((self._side / _PENDING).read_text())
+        staged, superseded = (self._side / f"{kind}-{change}" for kind in ("staged", "superseded"))
+        return staged, superseded, outdated and sorted({*outdated} - {*self._listed(superseded)})
+
+    def _places(self) -> list[tuple[Location, Sequence[str]]]:
+        """The folders with the current rows, each with those of its partitions that are not."""
+        if not (change := self._pending()):
+            return [(self._folder, ())]
+        staged, _, outdated = change
+        if outdated is None:
+            return [(staged if staged.exists() else self._folder, ())]
+        return [(staged, ()), (self._folder, outdated)]
+
     def _state(self) -> dict:
-        if (self._side / _PENDING).exists():
-            raise UnfinishedChange(f"{self.path} is being changed, or its job must be run again.")
-        state = self._folder / _STATE
-        return json.loads(state.read_text()) if state.exists() else {}
+        files = (folder / _STATE for folder, _ in self._places())
+        return next((json.loads(file.read_text()) for file in files if file.exists()), {})
 
     def _rests_on_initial(self, state: dict) -> bool:
         return self.initial is not None and not state.get("whole")
 
-    def _write(self, rows: DataFrame, kind: str, batch: Batch | None = None) -> int:
+    def _is_replayed(self, batch: Batch | None) -> bool:
+        if not batch or not (last := self._state().get("batch")):
+            return False
+        if batch.stream != Batch(*last).stream:
+            raise RuntimeError(
+                f"{self.path} was written by stream {Batch(*last).stream}, not {batch.stream}. "
+                "Restore that stream's checkpoint, or start its tables afresh as well."
+            )
+        return batch.number <= Batch(*last).number
+
+    def _write(
+        self, rows: DataFrame, outdated: Sequence[str] | None, batch: Batch | None = None
+    ) -> int:
         state = self._state()
         if not state and self._folder.child_names():
             raise FileExistsError(f"{self.path} holds files that are not this table's.")
-        if batch and state.get("batch") and self._is_replayed(batch, Batch(*state["batch"])):
-            return 0
-        change, existed = uuid4().hex, self.initial is not None or bool(state)
+        change, is_whole = uuid4().hex, outdated is None
         staged = self._side / f"staged-{change}"
-        row_count = self._stage(rows, staged)
-        if not row_count and existed and kind != "replace":
+        row_count = self.write_files(rows, staged)
+        outdated = outdated and sorted({*outdated} & {*self._listed(self._folder)})
+        if not (row_count or outdated or is_whole) and self.exists():
             return 0
-
-        # The files that the change takes out; None stands for the whole folder.
-        outdated = [] if state and kind != "replace" else None
-        if kind == "upsert" and existed:
-            keys = self._scan(staged, rows.schema)
-            neighbours, outdated = self._around(keys)
-            if outdated != []:
-                self._stage(absent_from(neighbours, keys, self.key).select(*rows.columns), staged)
+        (staged / _CHANGE).create(json.dumps([change, outdated if state else None]))
         state["schema"] = rows.schema.jsonValue()
-        state["whole"] = state.get("whole") or kind != "append"
+        state["whole"] = state.get("whole") or is_whole
         state["batch"] = batch or state.get("batch")
         (staged / _STATE).create(json.dumps(state))
-        (staged / _CHANGE).create(json.dumps([change, outdated]))
         (staged / _CHANGE).move_to(self._side / _PENDING)
         self.finish_change()
         return row_count
 
-    def _is_replayed(self, batch: Batch, last: Batch) -> bool:
-        if batch.stream != last.stream:
-            raise RuntimeError(
-                f"{self.path} was written by stream {last.stream}, not {batch.stream}. "
-                "Restore that stream's checkpoint, or start its tables afresh as well."
-            )
-        return batch.number <= last.number
-
-    def _stage(self, rows: DataFrame, folder: Location) -> int:
-        if self.partition_by and self.gather:
-            rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        writer = counted.write.partitionBy(*self.partition_by).options(**folder.parquet_options())
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(str(folder), mode="append")
-        return written.get["rows"]
-
-    def _around(self, keys: DataFrame) -> tuple[DataFrame, list[str] | None]:
-        """All rows of the files that hold any of the keys, and their names; None for all rows."""
-        state, stored = self._state(), self.read()
-        if self._rests_on_initial(state):
-            return stored, None
-        lowest, highest = keys.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        name = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
-        holders = (
-            stored.where(F.col(self.key[0]).between(lowest, highest))
-            .select(*self.key, name.alias("file"))
-            .join(keys.select(*self.key), list(self.key), "semi")
-        )
-        names = [unquote(row.file) for row in holders.select("file").distinct().collect()]
-        return self._scan(self._folder, stored.schema, *names) if names else stored.limit(0), names
-
-    def _scan(self, folder: Location, schema: StructType, *names: str) -> DataFrame:
-        base = str(folder)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        # By default Spark lists each partition folder in a task of its own.
-        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(self.spark)}
-        with scoped_settings(self.spark, tasks):
-            rows = reader.parquet(*[f"{base}/{name}" for name in names] or [base])
+    def _listed(self, folder: Location, skipped: Sequence[str] = ()) -> list[str]:
+        return sorted({*folder.partition_paths(self.partition_by)} - {*skipped})
+
+    def _scan(
+        self, folder: Location, skipped: Sequence[str], schema: StructType, wanted: set[str] | None
+    ) -> DataFrame:
+        paths = [base := str(folder)]
+        if skipped or wanted is not None:
+            names = self._listed(folder, skipped)
+            paths = [f"{base}/{name}" for name in names if wanted is None or name in wanted]
+        with listing_in_few_tasks(self.spark):
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         return rows.selectExpr(*schema.names)

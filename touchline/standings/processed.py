@@ -7,7 +7,7 @@ from touchline.functions.columns import collect_sorted, fields, has_elements
 from touchline.sources.schemas import TABLE_ENTRY
 from touchline.standings.entries import entries_of_type, group_type
 from touchline.standings.store import STANDINGS_STORE
-from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
+from touchline.workspace import Dates, JobResult, TableSpec, Workspace, job, rebuild
 
 TEAM_DETAILS = ("team_name", "team_short_name", "team_tla", "team_crest")
 
@@ -42,9 +42,9 @@ def tables_of_entries(entries: DataFrame) -> DataFrame:
 
 
 @job
-def transform_standings(workspace: Workspace) -> JobResult:
-    """Rebuild the processed standings table from the store."""
-    return rebuild(workspace, LEAGUE_TABLES)
+def transform_standings(workspace: Workspace, dates: Dates = None) -> JobResult:
+    """Rebuild the processed standings table from the store, or only some dates."""
+    return rebuild(workspace, LEAGUE_TABLES, dates)
 
 
 def _table_header() -> list[Column | str]:

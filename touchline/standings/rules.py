@@ -1,5 +1,6 @@
 """What a standings document must satisfy."""
 
+from touchline.operators.field_rules import adds_up, at_least, below, required
 from touchline.operators.validation import Rules, any_broken, incomplete, missing
 
 _COUNTERS = [
@@ -37,3 +38,21 @@ STANDINGS_RULES: Rules = {
 BAD_ENTRY_COUNT = f"""
     zeroifnull(array_size(filter(
         flatten(array_compact(standings.entries)), entry -> {any_broken(_ENTRY_RULES)})))"""
+
+_ENTRY = "standings[].table[]"
+_SENT_COUNTERS = ("playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst")
+
+# The same rules value by value, for files as they were sent.
+STANDINGS_FIELD_RULES = (
+    required(
+        *("competition", "season", "standings", "standings[]", "standings[].table", _ENTRY),
+        *below("competition", "id", "name", "code"),
+        *below("season", "id", "startDate", "endDate"),
+        *below(["area", f"{_ENTRY}.team"], "id", "name"),
+        *below(_ENTRY, "team", "position", *_SENT_COUNTERS, "goalDifference"),
+    ),
+    at_least("position", 1, f"{_ENTRY}.position"),
+    at_least("negative", 0, *below(_ENTRY, *_SENT_COUNTERS)),
+    adds_up("games", _ENTRY, "playedGames", "won + draw + lost"),
+    adds_up("goal_difference", _ENTRY, "goalDifference", "goalsFor - goalsAgainst"),
+)

@@ -24,14 +24,14 @@ STANDINGS_STORE = TableSpec(
     initial=lambda workspace: workspace.input("standings_docs"),
 )
 
-_AS_SENT = amended(
+SENT_STANDINGS = amended(
     STANDINGS, season=amended(SEASON, winner=TEAM), fetch_date=TEXT, competition_id=TEXT
 )
 
 
 def decode_standings(text: ColumnOrName) -> Column:
     """A standings file's document as the source sent it; null if it is no JSON object."""
-    return decode_object(text, _AS_SENT, camel_case=True)
+    return decode_object(text, SENT_STANDINGS, camel_case=True)
 
 
 def with_winner_id(season: ColumnOrName) -> Column:

@@ -4,12 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.keyed import absent_from
 from touchline.raw.convert import decode_files, file_counts, raw_table
 from touchline.raw.formats import FORMATS, JSON_FOLDERS
-from touchline.sources.landing import is_json_in, top_folder, unstreamed_files
+from touchline.session import task_count
+from touchline.sources.landing import is_json_in, top_folder
 from touchline.sources.scratch import cached
-from touchline.sources.table import Batch, Table
+from touchline.sources.table import Batch
+from touchline.sources.text_files import with_file_text
+from touchline.streaming.arrivals import arrival_stream, log_arrivals
 from touchline.streaming.runner import Flow, Pace, run_flows
 from touchline.workspace import JobResult, Workspace, job
 
@@ -18,26 +20,36 @@ from touchline.workspace import JobResult, Workspace, job
 def convert_arriving_files(workspace: Workspace, pace: Pace = Pace()) -> JobResult:
     """Convert each arriving file once into its kind's table under `live/raw`; gives folder totals.
 
-    Unlike the batch conversion this needs no look at what is already there: the stream's checkpoint
-    remembers which files it has seen. Only the few files that Spark does not stream from a folder
-    are looked up by name and added to each batch.
+    A batch needs no look at what is already there: the stream's checkpoint remembers how far it has
+    read the `raw_files` table or, with a landing folder, that folder's log of arrivals.
     """
     tables = {kind: workspace.table(raw_table(kind, "live/raw")) for kind in FORMATS}
 
-    def with_unstreamed(files: DataFrame) -> DataFrame:
-        extra = unstreamed_files(files.sparkSession, workspace.landing, JSON_FOLDERS)
-        for table in filter(Table.exists, tables.values()):
-            extra = absent_from(extra, table.read(), ["file_path"])
-        return files.union(extra)
-
     def convert(rows: DataFrame, batch: Batch | None) -> int:
-        with cached(with_unstreamed(rows) if workspace.landing else rows) as files:
+        if workspace.landing:
+            spread = rows.repartition(task_count(rows.sparkSession), "file_path")
+            rows = with_file_text(spread, workspace.landing)
+        with cached(rows) as files:
             return sum(tables[kind].append(decode_files(files, kind), batch) for kind in FORMATS)
 
-    arriving = workspace.landed_stream(*JSON_FOLDERS, files_per_batch=pace.files_per_batch)
-    flow = Flow("files", arriving.where(is_json_in(*JSON_FOLDERS)), convert, "append")
-    counts = run_flows(workspace, pace, flow)
+    arriving, watchers = _arriving(workspace, pace)
+    counts = run_flows(workspace, pace, Flow("files", arriving, convert, "append"), *watchers)
     counted = ("file_path", "outcome", "item_index")
     written = (table.read().select(*counted) for table in tables.values())
     totals = reduce(DataFrame.union, written).groupBy(top_folder().alias("folder"))
     return JobResult(totals.agg(*file_counts()), counts)
+
+
+def _arriving(workspace: Workspace, pace: Pace) -> tuple[DataFrame, list[Flow]]:
+    """The stream of files, and the flow that keeps looking at the landing folder, if any must."""
+    if not workspace.landing:
+        files = workspace.input_stream("raw_files", pace.files_per_batch)
+        return files.where(is_json_in(*JSON_FOLDERS)), []
+
+    def look(*_: object) -> int:
+        return log_arrivals(workspace, JSON_FOLDERS, pace.files_per_batch)["arrived"]
+
+    look()
+    ticks = workspace.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    watchers = [Flow("arrivals", ticks, look, "append")] if pace.interval else []
+    return arrival_stream(workspace, entry_by_entry=bool(pace.files_per_batch)), watchers

@@ -14,8 +14,8 @@ from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 PERIOD = "5 minutes"
 
-COMMENT_RATES = TableSpec("live/comment_rates", key=("thread_id", "period_start"))
-THREAD_DOCUMENTS = TableSpec("live/thread_documents", key=("thread_id",))
+COMMENT_RATES = TableSpec.by_key_range("live/comment_rates", "thread_id", "period_start")
+THREAD_DOCUMENTS = TableSpec.by_key_range("live/thread_documents", "thread_id")
 
 
 @job

@@ -20,9 +20,11 @@ from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 LANDED_MATCHES = TableSpec("live/matches", key=("id",), partition_by=("match_date",))
 QUARANTINED_MATCHES = TableSpec("live/quarantined_matches")
-SCOREBOARD = TableSpec("live/scoreboard", key=("id",))
-COUNTED_GAMES = TableSpec("live/counted_games", key=("match_id",))
-LEAGUE_POINTS = TableSpec("live/league_points", key=("competition_id", "season_id", "team_id"))
+SCOREBOARD = TableSpec.by_key_range("live/scoreboard", "id")
+COUNTED_GAMES = TableSpec.by_key_range("live/counted_games", "match_id")
+LEAGUE_POINTS = TableSpec.by_key_range(
+    "live/league_points", "competition_id", "season_id", "team_id"
+)
 LIVE_WEATHER = TableSpec("live/weather", partition_by=("match_date",))
 
 _TOTALS = ("played_games", "points", "goals_for", "goals_against")

@@ -8,7 +8,7 @@ from touchline.functions.times import utc_day
 from touchline.matches.processed import read_matches
 from touchline.weather.readings import playing_means, with_kickoff
 from touchline.weather.store import WEATHER_STORE
-from touchline.workspace import JobResult, TableSpec, Workspace, job, rebuild
+from touchline.workspace import Dates, JobResult, TableSpec, Workspace, job, rebuild
 
 
 def timed_documents(workspace: Workspace) -> DataFrame:
@@ -16,15 +16,22 @@ def timed_documents(workspace: Workspace) -> DataFrame:
     return with_kickoff(workspace.read(WEATHER_STORE), read_matches(workspace))
 
 
-def _dated_means(workspace: Workspace) -> DataFrame:
-    return playing_means(timed_documents(workspace)).withColumn("match_date", utc_day("kickoff"))
+def dated_means(documents: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of the processed table for these matches."""
+    means = playing_means(with_kickoff(documents, matches))
+    return means.withColumn("match_date", utc_day("kickoff"))
 
 
-MATCH_WEATHER = TableSpec("processed/weather", partition_by=("match_date",), initial=_dated_means)
+MATCH_WEATHER = TableSpec(
+    "processed/weather",
+    key=("match_id",),
+    partition_by=("match_date",),
+    initial=lambda workspace: dated_means(workspace.read(WEATHER_STORE), read_matches(workspace)),
+)
 
 
 @job
-def transform_weather(workspace: Workspace) -> JobResult:
-    """Rebuild the processed weather table from the store."""
-    result = rebuild(workspace, MATCH_WEATHER)
+def transform_weather(workspace: Workspace, dates: Dates = None) -> JobResult:
+    """Rebuild the processed weather table from the store, or only some dates."""
+    result = rebuild(workspace, MATCH_WEATHER, dates)
     return replace(result, rows=result.rows.drop("match_date"))

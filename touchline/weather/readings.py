@@ -43,9 +43,10 @@ def playing_means(timed_documents: DataFrame, measures: Sequence[str] = MEASURES
         hourly_readings(timed_documents, keep, measures, gaps_as_zero=True),
         f"{rounded_sql(finite_sql('first(latitude)'), 2)} AS lat",
         f"{rounded_sql(finite_sql('first(longitude)'), 2)} AS lon",
-        "first(kickoff) AS kickoff",
         *map(_mean, measures),
-    )
+        # As a key, the kickoff lets a filter on dates through to the matches.
+        keys=("match_id", "kickoff"),
+    ).select("match_id", "lat", "lon", "kickoff", *measures)
 
 
 def pooled_means(documents: DataFrame, matches: DataFrame) -> DataFrame:

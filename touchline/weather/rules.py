@@ -1,6 +1,7 @@
 """What a weather document must satisfy."""
 
 from touchline.functions.numbers import finite_sql
+from touchline.operators.field_rules import at_least, below, between, required
 from touchline.operators.validation import Rules, missing
 
 
@@ -21,3 +22,14 @@ WEATHER_RULES: Rules = {
     "precipitation": _any_reading("< 0", "precipitation", "rain", "snowfall"),
     "wind": _any_reading("< 0", "windspeed_10m", "windgusts_10m"),
 }
+
+# The same rules value by value, for files as they were sent.
+WEATHER_FIELD_RULES = (
+    required("latitude", "longitude", "hourly"),
+    required(*below("hourly", "time", "time[]", "temperature_2m")),
+    between("latitude", -90, 90, "latitude"),
+    between("longitude", -180, 180, "longitude"),
+    between("temperature", -60, 60, "hourly.temperature_2m[]"),
+    at_least("precipitation", 0, *below("hourly", "precipitation[]", "rain[]", "snowfall[]")),
+    at_least("wind", 0, *below("hourly", "windspeed_10m[]", "windgusts_10m[]")),
+)

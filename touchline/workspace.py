@@ -1,15 +1,16 @@
 """What a job works on, and what it reports."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.filesystem import Location
-from touchline.sources.landing import is_under, read_folder, stream_folders
+from touchline.sources.landing import is_under, read_folder
+from touchline.sources.layout import KEY_RANGE, Layout
 from touchline.sources.schemas import INPUT_TABLES
 from touchline.sources.scratch import ScratchFolder
 from touchline.sources.table import Table
@@ -19,21 +20,26 @@ logger = logging.getLogger("touchline")
 # The clock of the one-call queries. It is fixed so that their results can be reproduced.
 SNAPSHOT_TIME = datetime(2025, 4, 13, 23, tzinfo=UTC)
 
+# Some dates of a table, among them None for its rows without one; or None for all.
+Dates = Sequence[date | None] | None
+
 
 @dataclass(frozen=True)
-class TableSpec:
-    """A table's place in the warehouse and its layout; see `Table` for the options.
+class TableSpec(Layout):
+    """A table's place in the warehouse, and its layout.
 
     `initial` gives the table's rows until a job replaces them. For a store these are the documents
     stored earlier, read where they lie. For a processed table they are its rows computed on demand.
     """
 
     name: str
-    key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    gather: bool = True
     initial: Callable[["Workspace"], DataFrame] | None = None
 
+    @classmethod
+    def by_key_range(cls, name: str, *key: str, **options) -> "TableSpec":
+        """A table without a date, of which an upsert rewrites only the ranges of its keys."""
+        return cls(name, key=key, partition_by=(KEY_RANGE,), **options)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -80,15 +86,8 @@ class Workspace:
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not the path of a single file.
             path = f"{self.inputs}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.options(**_batch_limit(files_per_batch)).parquet(path)
-
-    def landed_stream(self, *folders: str, files_per_batch: int | None = None) -> DataFrame:
-        """`landed` as a stream."""
-        if self.landing:
-            options = _batch_limit(files_per_batch)
-            return stream_folders(self.spark, self.landing, folders, **options)
-        return self.input_stream("raw_files", files_per_batch).where(is_under(*folders))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.schema(INPUT_TABLES[name]).options(**limit).parquet(path)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing, which finishes a change that a stopped job had committed."""
@@ -103,12 +102,8 @@ class Workspace:
 
     def _table(self, spec: TableSpec) -> Table:
         initial = (lambda: spec.initial(self)) if spec.initial else None
-        path = self.path(spec.name)
-        return Table(self.spark, path, spec.key, spec.partition_by, spec.gather, initial)
-
-
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        layout = {option.name: getattr(spec, option.name) for option in fields(Layout)}
+        return Table(self.spark, self.path(spec.name), initial, **layout)
 
 
 @dataclass(frozen=True)
@@ -132,8 +127,12 @@ def job(function: Callable[..., JobResult]) -> Callable[..., JobResult]:
     return run
 
 
-def rebuild(workspace: Workspace, spec: TableSpec) -> JobResult:
-    """Compute a processed table afresh and replace the written one with it."""
-    table = workspace.table(spec)
-    written = table.replace(spec.initial(workspace))
+def rebuild(workspace: Workspace, spec: TableSpec, dates: Dates = None) -> JobResult:
+    """Compute a processed table afresh, or only some of its dates; the others' files then stay."""
+    table, rows = workspace.table(spec), spec.initial(workspace)
+    if dates is None or not table.is_written():
+        written = table.replace(rows)
+    else:
+        partitions = [table.partition(day) for day in dates]
+        written = table.replace_partitions(rows.where(table.is_in(partitions)), partitions)
     return JobResult(table.read(), {"written": written})
