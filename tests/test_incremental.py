@@ -254,7 +254,8 @@ def test_a_batch_neither_lists_the_folder_nor_reads_what_is_converted(landing, m
     result = convert_arriving_files(workspace, Pace(files_per_batch=1))
     assert tuples_of(result.rows) == [("match_data", 2, 1, 3)]
     steps = ("append", "raw/matches"), ("list_files", ""), ("read", "raw/matches")
-    assert list(map(calls.count, steps)) == [3, 1, 1]
+    # One batch for the new, empty log, and one for each file.
+    assert list(map(calls.count, steps)) == [4, 1, 1]
 
 
 def test_a_running_stream_notices_an_empty_file(spark, inputs, landing):

@@ -27,6 +27,7 @@ ODD_TEXTS = [
     *("", "[]", "{}", "null", "7", "{} {}", "{}]", "{'id': 1}", '[null, 5, {}, [{"x": 1}]]'),
     '{"id": "x", "id": 4, "odds": {"a": 1, "a": [2]}, "odds": {"b": 1, "b": null}}',
     '{"latitude": 1e999, "longitude": -0.0, "wide": 123456789012345678901234567890.5}',
+    '{"status": "OVER", "matchday": false, "score": {"winner": "", "duration": "regular"}}',
     '{"score": [{"fullTime": {"home": -1, "note": "late"}}, 3, [{"hidden": 1}]]}',
     '{"odds": ' + '{"deep": [' * 9 + "1" + "]}" * 9 + "}",
 ]
