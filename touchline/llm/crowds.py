@@ -146,6 +146,8 @@ class _Survey:
         overlaps = self.sizes - (width - per_passage(seen)) + 1e-9
         is_target = overlaps >= crowds.threshold * self.sizes
         is_target &= per_passage(np.flatnonzero(self.gains)) > 0
+        words_left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(size)
+        is_target &= words_left >= width + crowds.shingle_words - 1
         largest = overlaps + overlaps / crowds.threshold - self.sizes
         self.largest_partner = np.where(is_target, largest, -1)
 
