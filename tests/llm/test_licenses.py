@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -55,7 +56,7 @@ def test_phrases_are_found_wherever_their_words_stand_together(spark, documents,
         expected.append((key, len(words), len(found), *places, ",".join(labels)))
     scanned = tuples_of(queries.license_scan(spark, tmp_path))
     assert [row[:6] for row in scanned] == expected
-    for *_, base, labels, score in scanned:
+    for base, labels, score in (row[5:8] for row in scanned):
         assert set(base.split(",")) - {""} <= set(labels.split(",")) and score == bool(labels)
 
 
@@ -76,6 +77,26 @@ def test_notices_are_found_despite_changes_and_told_from_their_relatives(documen
     assert notice["coverage"] == (size - 3) / size
 
 
+def test_chains_cover_what_is_left_of_a_notice_between_its_changes(spark, documents, tmp_path):
+    chance, notice = random.Random(6), b" ".join(alphanumeric_words(NOTICE_OF["mit"])).decode()
+    words, texts, expected = notice.split(), [], []
+    for key in range(60):
+        changed = sorted(chance.sample(range(len(words)), key // 3))
+        texts.append(["changed" if n in changed else word for n, word in enumerate(words)])
+        runs = [(a + 1, b) for a, b in pairwise([-1, *changed, len(words)]) if b - a > 5]
+        coverage = sum(end - start for start, end in runs) / len(words)
+        found = (coverage, "mit", runs[0][0], runs[-1][1]) if coverage >= 0.5 else (None,) * 4
+        expected.append(found)
+    documents(numbered(*texts))
+    assert [row[8:] for row in tuples_of(queries.license_scan(spark, tmp_path))] == expected
+
+
+def test_of_two_notices_that_tie_the_first_counts(documents):
+    notices = {"a b c d e f x": "first", "a b c d e f y": "second"}
+    scanned = scan_licenses(documents(numbered("a b c d e f")), {}, notices)
+    assert tuples_of(scanned, "findings.label") == [(["first"],)]
+
+
 def test_a_phrase_may_be_a_single_word(documents):
     scanned = scan_licenses(documents(numbered("under WTFPL terms")), {"wtfpl": "own"}, {})
     assert tuples_of(scanned, "findings.start_word") == [([1],)]

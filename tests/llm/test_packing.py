@@ -92,3 +92,18 @@ def test_sequences_are_padded_except_at_a_power_of_two(documents):
 
 def test_no_documents_give_no_pieces(documents):
     assert packing.pack_documents(documents([])).isEmpty()
+
+
+@pytest.mark.parametrize("count", [2, 3, 7])
+def test_differencing_equals_merging_whole_lists_of_sums(count):
+    lengths = np.random.default_rng(count).integers(1, 10**9, 60).tolist()
+    partitions = [[0] * (count - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda sums: sums[-1] - sums[0])
+        partitions.append(sorted(a + b for a, b in zip(first, reversed(second))))
+    assert sorted(total for total, _ in packing.difference(lengths, count)) == partitions[0]
+
+
+def test_pieces_of_equal_length_are_spread_evenly_and_alike_every_time():
+    windows = sorted(sorted(items) for _, items in packing.difference([5] * 6, 3))
+    assert windows == [[0, 5], [1, 4], [2, 3]]

@@ -56,7 +56,8 @@ def scan_licenses(
     `phrases` and `notices` map a wording to its label. Every place of a whole phrase is a finding;
     a notice may be incomplete. A finding has `label`, `is_phrase`, `start_word`, `end_word`
     (excluded) and the `coverage` of its template. Words are runs of ASCII letters, digits and
-    non-ASCII characters. A null or empty text has no words and no findings.
+    non-ASCII characters. A null or empty text has no words and no findings. Of notices that cover
+    one stretch equally well, the one that ends first counts, then the first in `notices`.
 
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.

@@ -57,7 +57,8 @@ def pack_documents(
     Gives `doc_id`, the piece's `start` and `length` among the `doc_tokens` of its document, its
     `ids` as little-endian 32-bit integers, `sequence_id` and `offset`. Sequence ids are unique but
     not consecutive. A null or empty text is its end id alone. The tokenizer is read where the job
-    is submitted, by default from the folder in the environment variable TOKENIZER_DIR.
+    is submitted, by default from the folder in the environment variable TOKENIZER_DIR. Ties
+    between pieces of equal length are settled by the order in which their documents are read.
 
     Texts are read whole. A row without an id is left out, a repeated id counts once with its
     greatest text, other columns are ignored, and an empty table gives an empty result.

@@ -38,11 +38,18 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's licence labels, where it names a licence, and the best coverage of one."""
+    """Each document's licence labels, where it names a licence, and the best coverage of one.
+
+    A phrase is always wholly covered, so the best-covered notice is also given by itself.
+    """
 
     def labels(findings: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{findings}.label")), ",")
 
+    about_notice = ("coverage", "label", "start_word", "end_word")
+    ranked = ", ".join(f"found.{name}" for name in about_notice)
+    notices = "filter(findings, found -> NOT found.is_phrase)"
+    notice = f"array_max(transform({notices}, found -> struct({ranked})))"
     scanned = scan_licenses(read_table(spark, folder, "documents"))
     return scanned.withColumn("base", F.expr("filter(findings, found -> found.is_phrase)")).select(
         "doc_id",
@@ -53,6 +60,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         labels("base").alias("base_labels"),
         labels("findings").alias("labels"),
         F.coalesce(F.array_max("findings.coverage"), F.lit(0.0)).alias("score"),
+        *(F.expr(f"{notice}.{name} AS notice_{name}") for name in about_notice),
     )
 
 
