@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,14 +33,22 @@ def test_odd_rows_have_defined_fingerprints_and_no_python_is_run(documents, caps
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas"))
 
 
+def marks(fingerprint: list) -> set:
+    steps = {(a.hash, b.hash, b.position - a.position) for a, b in pairwise(fingerprint)}
+    return steps | {anchor.hash for anchor in fingerprint}
+
+
 def test_likeness_follows_shared_text_and_its_order(spark):
     words, other = prose("text", 600), prose("other", 600)
     reordered = [word for start in range(580, -1, -20) for word in words[start : start + 20]]
     partners = [words, ["shifted", *words], words[:300] + other[:300], reordered, other, []]
     pairs = [(" ".join(words), " ".join(partner)) for partner in partners] + [(None, "")]
-    alike = likeness(anchors(F.col("_1")), anchors(F.col("_2")))
-    compared = spark.createDataFrame(pairs).select(alike).collect()
-    same, shifted, half, scrambled, unrelated, empty, both_empty = (v for (v,) in compared)
+    sides = anchors(F.col("_1")), anchors(F.col("_2"))
+    compared = spark.createDataFrame(pairs).select(likeness(*sides), *sides).collect()
+    for value, *fingerprints in compared[:-1]:
+        own, other = map(marks, fingerprints)
+        assert value == len(own & other) / len(own | other)
+    same, shifted, half, scrambled, unrelated, empty, both_empty = (row[0] for row in compared)
     assert (same, unrelated, empty, both_empty) == (1, 0, 0, 1) and shifted > 0.98
     assert half == pytest.approx(1 / 3, abs=0.05) and 0.2 < scrambled < 0.6
 
