@@ -139,7 +139,7 @@ def test_shortened_hyphenated_and_missing_titles_have_candidates(inputs):
     threads = links.titled_threads(inputs.frame("forum_threads", *posts))
     candidates = links.candidate_features(threads, read_matches(inputs.workspace))
     assert tuples_of(candidates, "thread_id", "match_id") == [
-        *[("body", 2), ("body", 3), ("hyphenated", 1), ("shortened", 1)],
+        *[("body", 1), ("body", 2), ("body", 3), ("hyphenated", 1), ("shortened", 1)],
         *[("time", 1), ("time", 2)],
     ]
 
