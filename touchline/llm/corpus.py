@@ -25,7 +25,7 @@ SHARD_BYTES = 8 << 20
 
 BROADCAST_IDS = 1_000_000
 
-_PIECE_NUMBERS = 1 << 14
+_PIECE_NUMBERS = 1 << 9
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -191,8 +191,7 @@ def sum_over_tasks(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(dict(enumerate(np.array_split(tally(batches).astype(np.float64), count))))
 
-    tasks = min(count, rows.sparkSession.sparkContext.defaultParallelism)
-    dealt = rows.mapInArrow(cut, schema).repartitionById(tasks, "piece")
+    dealt = rows.mapInArrow(cut, schema).repartition("piece")
     added = dealt.mapInArrow(lambda batches: iter([packed(summed(batches))]), schema)
     sums = summed(added.toArrow().to_batches())
     return np.concatenate([sums[piece] for piece in range(count)]) if sums else np.zeros(size)

@@ -1,6 +1,7 @@
 """A small NumPy network that predicts a masked token from the tokens on both its sides."""
 
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -9,12 +10,15 @@ import numpy as np
 _BRANCH_BITS = 4
 BRANCHES = 1 << _BRANCH_BITS
 
+# Logits are held within this, so a softmax cannot overflow and needs no maximum.
+_LOGIT_LIMIT = 30
+
 
 class Paths(NamedTuple):
-    """Per level and example: the branch `taken`, and the logarithms of all branches' shares."""
+    """Per example and level: the `shares` of all branches, and where the one `taken` is."""
 
+    shares: np.ndarray
     taken: np.ndarray
-    log_shares: np.ndarray
 
 
 class TokenTree:
@@ -28,15 +32,17 @@ class TokenTree:
         self.levels = (len(counts) - 1).bit_length() // _BRANCH_BITS
         by_level = (counts.reshape(BRANCHES**n, BRANCHES, -1).sum(2) for n in range(self.levels))
         branches = np.vstack(list(by_level))
-        with np.errstate(divide="ignore"):
-            shares = branches / np.maximum(branches.sum(1, keepdims=True), 1)
-            self._log_shares = np.log(shares).astype(np.float32)
+        self._shares = (branches / np.maximum(branches.sum(1, keepdims=True), 1)).astype(np.float32)
 
     def paths(self, leaves: np.ndarray) -> Paths:
-        levels = np.arange(self.levels)[:, None]
-        reached = leaves.astype(np.int64) >> _BRANCH_BITS * levels[::-1]
-        nodes = (BRANCHES**levels - 1) // (BRANCHES - 1) + (reached >> _BRANCH_BITS)
-        return Paths(reached & BRANCHES - 1, self._log_shares.take(nodes, axis=0))
+        reached = np.empty((len(leaves), self.levels), np.int64)
+        for level in range(self.levels):
+            reached[:, level] = leaves >> _BRANCH_BITS * (self.levels - 1 - level)
+        nodes = reached >> _BRANCH_BITS
+        for level in range(self.levels):
+            nodes[:, level] += (BRANCHES**level - 1) // (BRANCHES - 1)
+        shares = self._shares.take(nodes, axis=0).reshape(len(leaves), -1)
+        return Paths(shares, np.arange(0, shares.size, BRANCHES) + (reached.ravel() & BRANCHES - 1))
 
 
 @dataclass(frozen=True)
@@ -66,41 +72,43 @@ class WindowNetwork:
         self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
     ) -> np.ndarray:
         """For each row of `neighbours`, the log-probability of its path."""
-        _, _, logits, taken = self._forward(parameters, neighbours, paths)
-        chosen = logits.take(taken)
-        return (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+        _, _, weights, totals = self._forward(self._layers(parameters), neighbours, paths)
+        by_level = np.log(weights.take(paths.taken) / totals).reshape(-1, self.levels)
+        return by_level @ np.ones(self.levels, np.float32)
 
     def gradient(
         self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed, negated `log_probabilities`: by each neighbour's embedding,
         and by all parameters after the embeddings."""
-        _, inner, _, outer = self._layers(parameters)
-        inputs, hidden, logits, taken = self._forward(parameters, neighbours, paths)
-        errors = np.exp(logits, out=logits)
-        errors *= 1 / errors.sum(axis=1, keepdims=True)
-        errors.ravel()[taken] -= 1
-        errors = errors.reshape(len(outer), -1)
-        hidden_errors = outer.T @ errors
+        _, inner, _, outer = layers = self._layers(parameters)
+        inputs, hidden, errors, totals = self._forward(layers, neighbours, paths)
+        widening = np.eye(self.levels, dtype=np.float32).repeat(BRANCHES, axis=1)
+        errors *= (1 / totals).reshape(-1, self.levels) @ widening
+        errors.ravel()[paths.taken] -= 1
+        hidden_errors = errors @ outer
         hidden_errors *= hidden > 0
-        layers = hidden_errors @ inputs, hidden_errors.sum(1), errors @ hidden.T
-        by_input = (hidden_errors.T @ inner).reshape(*neighbours.shape, self.embedding)
-        return by_input, np.concatenate(layers, axis=None)
+        by_bias = np.ones(len(hidden), np.float32) @ hidden_errors
+        others = np.concatenate([hidden_errors.T @ inputs, by_bias, errors.T @ hidden], axis=None)
+        return (hidden_errors @ inner).reshape(*neighbours.shape, self.embedding), others
 
     def _forward(
-        self, parameters: np.ndarray, neighbours: np.ndarray, paths: Paths
+        self, layers: list[np.ndarray], neighbours: np.ndarray, paths: Paths
     ) -> tuple[np.ndarray, ...]:
-        """Activations have one column per example, which makes a softmax a sum of long rows."""
-        table, inner, inner_bias, outer = self._layers(parameters)
-        inputs = table.take(neighbours, axis=0).reshape(size := len(neighbours), -1)
-        hidden = inner @ inputs.T
-        hidden += inner_bias
-        np.maximum(hidden, 0, out=hidden)
-        logits = (outer @ hidden).reshape(self.levels, BRANCHES, size)
-        logits += paths.log_shares.transpose(0, 2, 1)
-        logits -= logits.max(axis=1, keepdims=True)
-        taken = (BRANCHES * np.arange(self.levels)[:, None] + paths.taken) * size + np.arange(size)
-        return inputs, hidden, logits, taken
+        """The inputs, the hidden layer, all branches' weights and each node's total of these.
+
+        NumPy is slow along short rows, so sums and repeats along them are matrix products.
+        """
+        table, inner, inner_bias, outer = layers
+        inputs = table.take(neighbours, axis=0).reshape(len(neighbours), -1)
+        hidden = inputs @ inner.T
+        hidden += inner_bias.T
+        hidden.clip(0, np.inf, out=hidden)
+        weights = hidden @ outer.T
+        np.exp(weights.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=weights), out=weights)
+        weights *= paths.shares
+        totals = weights.reshape(-1, BRANCHES) @ np.ones(BRANCHES, np.float32)
+        return inputs, hidden, weights, totals
 
     def _shapes(self) -> list[tuple[int, int]]:
         return [
@@ -112,8 +120,8 @@ class WindowNetwork:
 
     def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
-        parts = np.split(parameters, np.cumsum([prod(shape) for shape in shapes[:-1]]))
-        return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+        bounds = pairwise(accumulate(map(prod, shapes), initial=0))
+        return [parameters[start:end].reshape(shape) for (start, end), shape in zip(bounds, shapes)]
 
 
 class Descent:
