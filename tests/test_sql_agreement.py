@@ -10,6 +10,8 @@ from touchline.leagues import queries as leagues
 from touchline.leagues import sql as leagues_sql
 from touchline.matches import queries as matches
 from touchline.matches import sql as matches_sql
+from touchline.plans import queries as plans
+from touchline.plans import sql as plans_sql
 from touchline.quality import queries as quality
 from touchline.quality import sql as quality_sql
 from touchline.raw import queries as raw
@@ -52,6 +54,13 @@ STATEMENTS = {
     discussions.discussions_transform: discussions_sql.PROCESSED_DISCUSSIONS,
     raw.file_inventory: raw_sql.FILE_INVENTORY,
     raw.raw_tables_register: raw_sql.RAW_TABLE_COUNTS,
+    raw.raw_tables_compact: raw_sql.COMPACTED_DATES,
+    raw.landed_extra_fields: raw_sql.EXTRA_FIELDS,
+    raw.landed_schema_drift: raw_sql.FIELD_USAGE,
+    plans.corrections_refresh: plans_sql.CORRECTED_DATES,
+    quality.landed_file_errors: quality_sql.LOCATED_ERRORS,
+    quality.table_freshness: quality_sql.LATEST_DATES,
+    serving.league_front_pages: serving_sql.FRONT_PAGES,
     serving.match_documents_sync: serving_sql.MATCH_DOCUMENTS,
     serving.standings_documents_sync: serving_sql.STANDINGS_DOCUMENTS,
     serving.upcoming_matches_sync: serving_sql.TOMORROWS_FIXTURES,
@@ -88,6 +97,7 @@ FREE_TEXT = {
     matches.match_batch_gate: ["summary"],
     weather.weather_conditions: ["icon", "description"],
     quality.quality_report: ["message"],
+    quality.landed_file_errors: ["message"],
 }
 
 

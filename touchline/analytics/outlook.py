@@ -103,11 +103,19 @@ def _teams(views: DataFrame) -> DataFrame:
 
 
 def _title_chances(contenders: DataFrame) -> DataFrame:
-    spread = contenders.repartitionByRange(task_count(contenders.sparkSession), *_TEAM)
-    ordered = materialize(spread.sortWithinPartitions(*_TEAM))
+    tasks = task_count(contenders.sparkSession)
+    spread = contenders.repartitionByRange(tasks, *_TEAM).sortWithinPartitions(*_TEAM)
+    ordered = materialize(spread.withColumn("part", F.spark_partition_id()))
     tops = ordered.mapInArrow(_tops_in_task, _TOPS).groupBy(*_SEASON).applyInArrow(_tops, _TOPS)
     schema = "competition_id long, season_id long, team_id long, title_chance double"
-    return lookup_join(ordered, tops, _SEASON).mapInArrow(_shares_of_tops, schema)
+    # A season's tops go once to each part that has any of its teams, and come before these.
+    copies = lookup_join(ordered.select("part", *_SEASON).distinct(), tops, _SEASON)
+    return (
+        ordered.unionByName(copies, allowMissingColumns=True)
+        .repartitionById(tasks, "part")
+        .sortWithinPartitions(*_TEAM)
+        .mapInArrow(_shares_of_tops, schema)
+    )
 
 
 def _final_points(team: dict) -> np.ndarray:
@@ -135,17 +143,22 @@ def _tops_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([row])
 
 
-def _unpack(tops: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(tops.as_buffer(), np.int32).reshape(2, TRIALS)
+def _unpack(tops: bytes) -> np.ndarray:
+    return np.frombuffer(tops, np.int32).reshape(2, TRIALS)
 
 
 def _tops(parts: pa.Table) -> pa.Table:
-    merged = reduce(_higher, map(_unpack, parts["tops"]))
+    merged = reduce(_higher, (_unpack(tops.as_py()) for tops in parts["tops"]))
     return parts.select(_SEASON).slice(0, 1).append_column("tops", pa.array([merged.tobytes()]))
 
 
 def _shares_of_tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        teams = zip(batch.drop_columns("tops").to_pylist(), map(_unpack, batch["tops"]))
-        chances = [np.mean((_final_points(team) == best) / level) for team, (best, level) in teams]
-        yield batch.select(_TEAM).append_column("title_chance", pa.array(chances, pa.float64()))
+        chances = []
+        for row in batch.to_pylist():
+            if row["tops"]:
+                best, level = _unpack(row["tops"])
+            else:
+                chances.append(np.mean((_final_points(row) == best) / level))
+        teams = batch.select(_TEAM).filter(batch["tops"].is_null())
+        yield teams.append_column("title_chance", pa.array(chances, pa.float64()))

@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--last-date", type=date.fromisoformat, help="match_ingest")
     options.add_argument("--day", choices=["today", "tomorrow"], help="upcoming_matches_sync")
     options.add_argument("--competitions", type=int, nargs="+", help="either of these two jobs")
-    options.add_argument("--days", type=int, help="thread_link: how many of the latest dates")
+    options.add_argument("--days", type=int, help="thread_link, table_freshness: how many dates")
     options.add_argument("--dates", type=date.fromisoformat, nargs="+", help="the transforms")
     options.add_argument("--file-bytes", type=int, help="raw tables: the file size to aim at")
     options.add_argument("--cutoff", type=_instant, help="models: end of the training period")

@@ -48,7 +48,8 @@ def shelves_of(matches: DataFrame, aliases: DataFrame | None = None) -> DataFram
     have. `aliases` has a list of further names per `competition_id`.
     """
     fixtures = _fixtures(matches, aliases)
-    fills = F.approx_count_distinct("longer") / SHELF_TEAMS, F.count("match_id") / SHELF_FIXTURES
+    team_count = F.approx_count_distinct("longer", rsd=0.15)
+    fills = team_count / SHELF_TEAMS, F.count("match_id") / SHELF_FIXTURES
     sizes = fixtures.groupBy("day", "competition").agg(F.ceil(F.greatest(*fills)).alias("parts"))
     fixture = F.struct("match_id", "goals", "goals_reversed", *map(_team, ("longer", "shorter")))
     placed = """transform(listed, own -> struct(

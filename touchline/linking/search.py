@@ -25,7 +25,7 @@ from touchline.operators.joins import lookup_join
 from touchline.operators.keyed import earliest_per_key
 from touchline.operators.qgrams import closest_words, gram_index
 from touchline.session import task_count
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, materialize_all
 
 # For step 2, a day's shelves are salted into aisles of about this many at most.
 AISLE_SHELVES = 500
@@ -79,8 +79,7 @@ def search(
     exact_from: float = scoring.THRESHOLD,
 ) -> Search:
     """The two steps behind `best_matches`."""
-    profiles = materialize(thread_profiles(threads))
-    shelves = materialize(shelves_of(matches, aliases))
+    profiles, shelves = materialize_all(thread_profiles(threads), shelves_of(matches, aliases))
     titles = profiles.drop("body")
     leads = materialize(_leads(titles, shelves))
     led = (

@@ -45,22 +45,24 @@ WHERE errors = [] AND (SELECT 4 * count_if(errors <> []) <= count(*) FROM candid
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id) = 1
 """
 
-CORRECTED_MATCHES = f"""
+MERGED_MATCHES = f"""
 WITH newest AS (
     SELECT * FROM ({DELIVERIES}) WHERE errors = [] AND status IN ('FINISHED', 'AWARDED')
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY updated_at DESC NULLS LAST, fetched_at DESC, fetch_id DESC) = 1
 ), changes AS (
     SELECT n.id, CASE WHEN s.id IS NULL THEN 'inserted' ELSE 'updated' END AS outcome,
-           n.status, n.updated_at AS last_updated, n.home_goals, n.away_goals
+           n.status, n.updated_at AS last_updated, n.home_goals, n.away_goals,
+           n.kickoff, n.match_date
     FROM newest n LEFT JOIN ({STORED_MATCHES}) s ON s.id = n.id
     WHERE s.id IS NULL OR n.updated_at > coalesce(s.updated_at, '-infinity'::TIMESTAMP)
 )
 SELECT * FROM changes
 UNION ALL
-SELECT id, 'kept', status, updated_at, home_goals, away_goals
+SELECT id, 'kept', status, updated_at, home_goals, away_goals, kickoff, match_date
 FROM ({STORED_MATCHES}) ANTI JOIN changes USING (id)
 """
+CORRECTED_MATCHES = f"SELECT * EXCLUDE (kickoff, match_date) FROM ({MERGED_MATCHES})"
 
 PROCESSED_MATCHES = f"""
 SELECT id, kickoff AS utc_date, match_date, status, matchday, stage, updated_at AS last_updated,

@@ -11,6 +11,7 @@ from touchline.matches.processed import transform_matches
 from touchline.matches.store import ingest_matches, merge_corrections
 from touchline.models import humidity, links, mood, outcome, regimes
 from touchline.plans.corrections import refresh_corrections
+from touchline.quality.freshness import check_freshness
 from touchline.quality.located import screen_landed_files
 from touchline.quality.report import write_quality_report
 from touchline.quality.scans import scan_stores
@@ -69,6 +70,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "standings_validate": partial(screen, kind="standings"),
     "thread_validate": partial(screen, kind="threads"),
     "quality_scan_append": scan_stores,
+    "table_freshness": check_freshness,
     "quality_report": write_quality_report,
     "stream_match_landing": matches.land_matches,
     "stream_live_scores": matches.update_scoreboard,
@@ -110,5 +112,5 @@ CHAINS: dict[str, tuple[str, ...]] = {
     "raw_refresh": (*_RAW_STEPS, "landed_extra_fields", "raw_tables_compact"),
     "landed_files_refresh": (*_RAW_STEPS, "raw_tables_transform"),
     "summary_refresh": ("summary_generate", "standings_documents_sync", "summaries_sync"),
-    "quality_check": ("quality_scan_append", "quality_report"),
+    "quality_check": ("quality_scan_append", "table_freshness", "quality_report"),
 }

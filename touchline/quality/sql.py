@@ -4,8 +4,10 @@ from touchline.analytics.sql import TEAM_RESULTS
 from touchline.discussions.sql import CHECKED_THREADS
 from touchline.functions.sql import NOW, TODAY, broken_rules, day, finite, some
 from touchline.leagues.sql import CHECKED_LEAGUES
+from touchline.matches.rules import DURATIONS, STATUSES, WINNERS
 from touchline.matches.sql import DELIVERIES, STORED_MATCHES
-from touchline.standings.sql import ENTRIES, FORM_BEFORE_MATCH
+from touchline.raw.sql import JSON_FILES, JSON_VALUES
+from touchline.standings.sql import ENTRIES, FORM_BEFORE_MATCH, LEAGUE_TABLES
 from touchline.weather.sql import PLAYING_MEANS
 
 MATCH_ERRORS = f"SELECT fetch_id, id, errors = [] AS is_valid, errors FROM ({DELIVERIES})"
@@ -185,3 +187,76 @@ UNION ALL SELECT 'cumulative', {_SERIES} FROM ({CUMULATIVE_COUNTS})
 UNION ALL SELECT 'discrepancy', match_id::VARCHAR, {TODAY}, 1 FROM recent
 UNION ALL SELECT 'discrepancy_count', 'matches', {TODAY}, count(*) FROM recent
 """
+
+LATEST_DATES = f"""
+SELECT kind AS table_name, record_date, count(*) AS row_count,
+       ({TODAY} - record_date)::INT AS days_behind
+FROM ({_DATED_RECORDS} UNION ALL SELECT 'standings', NULL, fetch_date FROM ({LEAGUE_TABLES}))
+WHERE record_date IS NOT NULL
+GROUP BY kind, record_date
+QUALIFY row_number() OVER (PARTITION BY kind ORDER BY record_date DESC) <= 3
+"""
+
+_COUNTERS = "playedGames|won|draw|lost|points|goalsFor|goalsAgainst"
+
+# Without the freely worded message.
+LOCATED_ERRORS = rf"""
+WITH present AS MATERIALIZED (
+    SELECT *, regexp_extract(path, '(.*)\.', 1) AS parent, split(place, '.')[-1] AS key,
+           CASE WHEN value_kind IN ('number', 'boolean') THEN value::DOUBLE
+                WHEN regexp_full_match(value->>'$', '[+-]?\d+(\.\d+)?')
+                THEN (value->>'$')::DOUBLE END AS number,
+           CASE declared WHEN 'struct' THEN value_kind = 'object'
+               WHEN 'array' THEN value_kind = 'list' WHEN 'string' THEN value_kind = 'text'
+               WHEN 'double' THEN number IS NOT NULL ELSE (number % 1 = 0) IS TRUE END AS is_typed
+    FROM ({JSON_VALUES})
+    WHERE declared IS NOT NULL AND NOT regexp_matches(place, '^discussion|season\.winner')
+), needs(places, keys) AS (VALUES
+    ('match_data', 'id|utcDate|status|homeTeam|awayTeam'),
+    ('.*(Team|\.team|referees\[]|standings_data\.area)', 'id|name'),
+    ('.*competition|match_data\.area', 'id|name|code'), ('.*season', 'id|startDate|endDate'),
+    ('weather_\w+', 'latitude|longitude|hourly'), ('.*hourly', 'time|temperature_2m'),
+    ('standings_data', 'competition|season|standings'), ('.*standings\[]', 'table'),
+    ('.*table\[]', 'team|position|goalDifference|{_COUNTERS}')
+), limits(rule_name, keys, lowest, highest) AS (VALUES
+    ('matchday', 'matchday', 1, NULL), ('goals', 'home|away', 0, NULL),
+    ('latitude', 'latitude', -90, 90), ('longitude', 'longitude', -180, 180),
+    ('temperature', 'temperature_2m[]', -60, 60),
+    ('precipitation', 'precipitation[]|rain[]|snowfall[]', 0, NULL),
+    ('wind', 'windspeed_10m[]|windgusts_10m[]', 0, NULL),
+    ('position', 'position', 1, NULL), ('negative', '{_COUNTERS}', 0, NULL)
+), sums(rule_name, signs) AS (VALUES
+    ('games', MAP {{'won': 1, 'draw': 1, 'lost': 1, 'playedGames': -1}}),
+    ('goal_difference', MAP {{'goalsFor': 1, 'goalsAgainst': -1, 'goalDifference': -1}})
+), faults AS (
+    SELECT file_path, item_index, path, value_kind,
+           CASE WHEN value_kind = 'null' THEN
+                    CASE WHEN declared = 'struct' AND key LIKE '%]'
+                           OR key IN ('time[]', 'match_data') THEN 'required' END
+                WHEN NOT is_typed THEN 'type'
+                WHEN key = 'status' AND (value->>'$') NOT IN {STATUSES}
+                  OR key = 'winner' AND (value->>'$') NOT IN {WINNERS}
+                  OR key = 'duration' AND (value->>'$') NOT IN {DURATIONS} THEN key END AS rule_name
+    FROM present
+    UNION ALL
+    SELECT file_path, item_index, path || '.' || needed,
+           if(json_exists(value, needed), 'null', 'absent'), 'required'
+    FROM (FROM present WHERE value_kind = 'object') JOIN needs ON regexp_full_match(place, places),
+         unnest(split(keys, '|')) AS listed(needed)
+    WHERE (value->>needed) IS NULL
+    UNION ALL
+    SELECT file_path, item_index, path, value_kind, rule_name
+    FROM present JOIN limits ON list_contains(split(keys, '|'), key)
+    WHERE is_typed AND (number < lowest OR number > highest)
+    UNION ALL
+    SELECT file_path, item_index, parent, 'object', rule_name
+    FROM present JOIN sums ON map_contains(signs, key) AND is_typed
+    GROUP BY file_path, item_index, parent, rule_name
+    HAVING count(*) = max(cardinality(signs)) AND sum(signs[key] * number) <> 0
+)
+SELECT file_path, item_index, path[2:] AS field_path, rule_name, value_kind
+FROM faults WHERE rule_name IS NOT NULL
+UNION ALL
+SELECT file_path, 0, '', 'unreadable', NULL
+FROM ({JSON_FILES}) WHERE documents IS NULL AND folder <> 'discussion_data'
+"""

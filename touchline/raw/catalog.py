@@ -52,16 +52,20 @@ def records_folder(table: Table) -> str:
     return f"{table.path}/{table.partition('converted')}"
 
 
-def named_tables(workspace: Workspace, prefix: str = PREFIX) -> dict[str, DataFrame]:
-    """Each raw table's records, read through the table `<prefix><name>` of the session's catalog.
+def named_table(workspace: Workspace, kind: FileFormat, prefix: str = PREFIX) -> DataFrame:
+    """A raw table's records, read through the table `<prefix><name>` of the session's catalog.
 
-    The names and their dates are set first, since without a metastore a new session lacks them.
+    The name and its dates are set first, since without a metastore a new session lacks them.
     """
-    for kind in FORMATS:
-        table = workspace.table(raw_table(kind))
-        shown = table.read([]).drop("outcome", "unreadable_text", *STORED_VERSION)
-        expose(workspace.spark, prefix + kind.name, records_folder(table), shown.schema)
-    return {kind.name: workspace.spark.table(prefix + kind.name) for kind in FORMATS}
+    table = workspace.table(raw_table(kind))
+    shown = table.read([]).drop("outcome", "unreadable_text", *STORED_VERSION)
+    expose(workspace.spark, prefix + kind.name, records_folder(table), shown.schema)
+    return workspace.spark.table(prefix + kind.name)
+
+
+def named_tables(workspace: Workspace, prefix: str = PREFIX) -> dict[str, DataFrame]:
+    """The `named_table` of each of the four kinds."""
+    return {kind.name: named_table(workspace, kind, prefix) for kind in FORMATS}
 
 
 def records_between(records: DataFrame, first: date, last: date) -> DataFrame:

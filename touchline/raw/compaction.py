@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.times import parse_date
-from touchline.raw.catalog import PREFIX, named_tables, records_folder
+from touchline.raw.catalog import PREFIX, named_table, records_folder
 from touchline.raw.convert import raw_table
 from touchline.raw.formats import FORMATS
 from touchline.session import listing_in_few_tasks, scoped_settings, task_count
-from touchline.sources.filesystem import Location
 from touchline.sources.layout import FILE_BYTES
 from touchline.sources.scratch import materialize_measured
 from touchline.sources.table import Table
@@ -28,21 +27,22 @@ def compact_raw_tables(
     """Rewrite the dates that have several files below half of `file_bytes`; no record changes.
 
     Gives each table's dates with their `file_count` and `bytes` afterwards, and counts all files
-    and bytes before and after.
+    and bytes before and after. The tables must have been registered.
     """
     reports, counts = [], Counter()
     for kind in FORMATS:
         table = replace(workspace.table(raw_table(kind, file_bytes=file_bytes)), gather=False)
+        named_table(workspace, kind, prefix)
         dates, totals = _survey(table)
         counts.update(files_before=totals["files"], bytes_before=totals["bytes"])
         counts.update(merged_dates=totals["crowded"])
         # Merged files are smaller than their parts, so a date may turn out to need fewer still.
         while totals["crowded"]:
             _merge(table, dates.where(_NEEDS_MERGING), totals["merged_bytes"])
+            workspace.spark.catalog.refreshTable(prefix + kind.name)
             dates, totals = _survey(table)
         counts.update(files_after=totals["files"], bytes_after=totals["bytes"])
         reports.append(dates.withColumn("table_name", F.lit(kind.name)))
-    named_tables(workspace, prefix)
     shown = "table_name", "record_date", "file_count", "bytes"
     return JobResult(reduce(DataFrame.union, reports).select(*shown), dict(counts))
 
@@ -50,7 +50,6 @@ def compact_raw_tables(
 def _survey(table: Table) -> tuple[DataFrame, dict[str, int]]:
     """Each date's files and how many are `wanted`, then the totals. No file is opened."""
     spark, folder = table.spark, records_folder(table)
-    Location(spark, folder).make_folder()
     with listing_in_few_tasks(spark):
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     day = parse_date(F.regexp_extract("path", r"=([^/=]*)/[^/]*\z", 1)).alias("record_date")

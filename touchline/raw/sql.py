@@ -1,6 +1,11 @@
-"""What the queries on file names and raw tables return, in SQL."""
+"""What the queries on landed files and raw tables return, in SQL."""
 
-from touchline.functions.sql import day, digits
+from collections.abc import Iterator
+
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from touchline.functions.sql import day, digits, hour, instant, utc
+from touchline.raw.extras import SHAPES
 from touchline.standings.sql import ENTRIES
 
 _ID_FOLDERS = "'match_data', 'weather_archive', 'weather_forecast', 'discussion_data'"
@@ -38,3 +43,109 @@ UNION ALL SELECT 'weather', count(*) FROM weather_docs
 UNION ALL SELECT 'standings', count(*) FROM ({ENTRIES})
 UNION ALL SELECT 'discussions', count(*) FROM discussion_docs
 """
+
+# `documents` is null for an unreadable file.
+JSON_FILES = f"""
+SELECT file_path, {utc("modified_at")} AS modified_at, folder, file_state,
+       CASE json_type(TRY_CAST(file_text AS JSON))
+           WHEN 'OBJECT' THEN [file_text::JSON]
+           WHEN 'ARRAY' THEN CASE WHEN folder IN ('match_data', 'discussion_data')
+                                  THEN file_text::JSON::JSON[] END END AS documents
+FROM raw_files JOIN ({FILE_INVENTORY}) USING (file_path)
+WHERE file_state IN ('stored', 'pending')
+"""
+
+_EARLIEST_HOUR = f"list_min([{hour('text')} FOR text IN hours])::DATE"
+
+# For dates that are far smaller than the target size of a file.
+COMPACTED_DATES = f"""
+WITH landed AS (
+    SELECT folder, modified_at, document
+    FROM ({JSON_FILES}), unnest(documents) AS listed(document)
+    WHERE file_state = 'pending' AND document IS NOT NULL
+      AND [1 FOR item IN documents IF json_type(item) <> 'OBJECT'] = []
+), records(table_name, record_date, modified_at) AS (
+    SELECT 'matches', {instant("utc_date")}::DATE, modified_at FROM (
+        SELECT utc_date, NULL AS modified_at FROM match_docs UNION ALL
+        SELECT document->>'utcDate', modified_at FROM landed WHERE folder = 'match_data')
+    UNION ALL
+    SELECT 'weather', {_EARLIEST_HOUR}, modified_at FROM (
+        SELECT hourly.time AS hours, NULL AS modified_at FROM weather_docs UNION ALL
+        SELECT document->>'$.hourly.time[*]', modified_at FROM landed WHERE folder LIKE 'weather%')
+    UNION ALL
+    SELECT 'standings', fetch_date, NULL FROM ({ENTRIES})
+    UNION ALL
+    SELECT 'standings', {day("(document->>'fetchDate')")}, modified_at
+    FROM landed, unnest(document->'$.standings[*].table[*]') WHERE folder = 'standings_data'
+    UNION ALL
+    SELECT 'discussions', {day("match_date")}, modified_at FROM (
+        SELECT match_date, NULL AS modified_at FROM discussion_docs UNION ALL
+        SELECT document->>'match_date', modified_at FROM landed WHERE folder = 'discussion_data')
+)
+SELECT table_name, record_date, count(*) AS row_count,
+       count(*) FILTER (modified_at >= '2025-01-01') AS added_rows, 1::BIGINT AS file_count
+FROM records
+GROUP BY table_name, record_date
+"""
+
+
+def _described(place: str, data_type: DataType) -> Iterator[str]:
+    yield f"'{place}': '{data_type.typeName()}'"
+    if isinstance(data_type, ArrayType):
+        yield from _described(f"{place}[]", data_type.elementType)
+    for field in data_type if isinstance(data_type, StructType) else ():
+        yield from _described(f"{place}.{field.name}", field.dataType)
+
+
+_TYPE_AT = ", ".join(
+    entry for shape in SHAPES for name in shape.folders for entry in _described(name, shape.schema)
+)
+
+# Every value of every document, with the type that is `declared` for its `place`, if any is.
+JSON_VALUES = rf"""
+WITH RECURSIVE types AS (SELECT MAP {{{_TYPE_AT}}} AS type_at), nodes AS (
+    SELECT file_path, modified_at, (generate_subscripts(documents, 1) - 1)::INT AS item_index,
+           '' AS path, folder AS place, unnest(documents) AS value, false AS is_extra
+    FROM ({JSON_FILES})
+    UNION ALL
+    SELECT file_path, modified_at, item_index, path || child.step,
+           place || regexp_replace(child.step, '^\[\d+', '[') AS inner_place, child.value,
+           is_extra OR (child.step LIKE '.%'
+               AND type_at[replace(place, 'data.score[]', 'data.score')] = 'struct'
+               AND type_at[replace(inner_place, 'data.score[]', 'data.score')] IS NULL) IS TRUE
+    FROM types, (
+        SELECT *, unnest(CASE json_type(value)
+            WHEN 'OBJECT' THEN [
+                {{step: '.' || regexp_replace(e.key, '[.\[\\]', '\\\0', 'g'), value: e.value}}
+                FOR e IN map_entries(value::MAP(VARCHAR, JSON))]
+            WHEN 'ARRAY' THEN [
+                {{step: '[' || n - 1 || ']', value: item}} FOR item, n IN value::JSON[]]
+            END) AS child
+        FROM nodes)
+)
+SELECT nodes.*, path[2:] AS field_path, type_at[place] AS declared,
+       CASE coalesce(json_type(value), 'NULL')
+           WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+           WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_kind
+FROM nodes, types
+"""
+
+_EXTRA_LEAVES = f"""
+FROM ({JSON_VALUES})
+WHERE is_extra AND (value_kind NOT IN ('object', 'list') OR value::VARCHAR IN ('{{}}', '[]'))
+"""
+
+EXTRA_FIELDS = f"""
+SELECT file_path, item_index, field_path, value_kind,
+       CASE WHEN value_kind IN ('text', 'boolean') THEN value->>'$' END AS text_value,
+       CASE WHEN value_kind = 'number' THEN value::DOUBLE END AS number_value
+{_EXTRA_LEAVES}
+"""
+
+FIELD_USAGE = f"""
+SELECT split(place, '.')[1] AS folder, place[len(folder) + 2:] AS field_pattern, value_kind,
+       count(*) AS value_count, count(DISTINCT file_path) AS file_count,
+       min(modified_at) AS first_seen, max(modified_at) AS last_seen
+{_EXTRA_LEAVES}
+GROUP BY place, value_kind
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName, collect_sorted, column, fields
 from touchline.functions.text import scoreline, text_or, without_accents
-from touchline.functions.times import monday_of
+from touchline.functions.times import monday_of, utc_day
 from touchline.leagues.dimensions import LEAGUES, TEAMS
 from touchline.matches.processed import read_matches
+from touchline.operators.frames import measure
 from touchline.serving.documents import hosts
 from touchline.sources.landing import article_files
 from touchline.summaries.folder import all_articles
@@ -84,6 +85,21 @@ def documents_of(match_documents: DataFrame, league_id: int, day: date) -> DataF
     return match_documents.where(in_week & on_day & (F.col("league.id") == league_id))
 
 
+def documents_for(match_documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """`documents_of` for many rows of `league_id` and `match_date` at once.
+
+    The requests' weeks, which the calendar bounds, and their range of leagues reach the scan.
+    """
+    weeks = F.collect_set(monday_of("match_date").cast("string"))
+    asked = measure(requests, weeks=weeks, lowest=F.min("league_id"), highest=F.max("league_id"))
+    near = match_documents.where(
+        F.col("match_week").cast("string").isin(asked["weeks"])
+        & F.col("league.id").between(asked["lowest"], asked["highest"])
+    )
+    is_asked = F.expr("league.id = league_id") & (utc_day("kickoff") == F.col("match_date"))
+    return near.join(requests.select("league_id", "match_date"), is_asked, "semi")
+
+
 def document_of(match_documents: DataFrame, match_id: int) -> DataFrame:
     """The served document of one match. Bloom filters rule out the row groups that lack it."""
     return match_documents.where(F.col("match_id") == match_id)

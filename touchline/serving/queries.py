@@ -11,6 +11,7 @@ from touchline.matches.processed import read_matches
 from touchline.operators.nesting import split_list
 from touchline.serving import documents, pages, upcoming
 from touchline.sources.landing import ARTICLE_FOLDER
+from touchline.sources.scratch import materialize
 from touchline.standings.processed import TEAM_DETAILS
 from touchline.workspace import Workspace
 
@@ -49,6 +50,16 @@ def league_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.league_calendar(_listed_matches(Workspace.scratch(spark, sf_dir)))
 
 
+def league_front_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a reader sees first of each league: the served matches of its latest date."""
+    workspace = Workspace.scratch(spark, sf_dir)
+    leagues = league_rows(workspace.input("league_feed"))
+    served = documents.sync_match_documents(workspace, leagues).rows
+    by_league = _listed_matches(workspace).groupBy("league_id")
+    latest = materialize(by_league.agg(F.max("match_date").alias("match_date")))
+    return pages.documents_for(served, latest).drop("match_week", "synced_at")
+
+
 def league_day_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The results page of every league and date."""
     workspace = Workspace.scratch(spark, sf_dir)

@@ -30,6 +30,11 @@ LEFT JOIN ({PLAYING_MEANS}) w ON w.match_id = m.id
 LEFT JOIN ({PROCESSED_DISCUSSIONS}) d ON d.match_id = m.id::VARCHAR
 """
 
+FRONT_PAGES = f"""
+FROM ({MATCH_DOCUMENTS}) WHERE league.id IS NOT NULL
+QUALIFY kickoff::DATE = max(kickoff::DATE) OVER (PARTITION BY league.id)
+"""
+
 STANDINGS_DOCUMENTS = f"""
 SELECT competition_id, fetch_date, season_id, current_matchday,
        list_transform(standings, lambda e: struct_pack(

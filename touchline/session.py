@@ -20,11 +20,12 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Split a hot join key even where that costs the following step another shuffle.
+SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Applied only where neither the caller nor the cluster has made a choice.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the following step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -38,12 +39,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, None) or value)
+    set_defaults(spark, _SQL_DEFAULTS | SKEW_DEFAULTS)
     spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the SQL settings for which the session has no value of its own."""
+    for name, value in defaults.items():
+        spark.conf.set(name, spark.conf.get(name, None) or value)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

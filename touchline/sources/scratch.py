@@ -2,10 +2,12 @@
 
 import tempfile
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from touchline.session import is_local
@@ -46,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` independent tables side by side, so that one's last tasks idle no executor."""
+    writers = [inheritable_thread_target(rows.sparkSession)(materialize) for rows in tables]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        jobs = list(map(pool.submit, writers, tables))
+    return [job.result() for job in jobs]
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also giving aggregates over all rows that are taken during the write."""
     observation = Observation()

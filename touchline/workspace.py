@@ -8,6 +8,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import SKEW_DEFAULTS, set_defaults
 from touchline.sources.filesystem import Location
 from touchline.sources.landing import is_under, read_folder
 from touchline.sources.layout import KEY_RANGE, Layout
@@ -45,7 +46,8 @@ class TableSpec(Layout):
 class Workspace:
     """A folder of input tables, the warehouse folder that jobs write to, and the time of the run.
 
-    With `landing`, landed files are read from that folder instead of the `raw_files` table.
+    With `landing`, landed files are read from that folder instead of the `raw_files` table. The
+    session is told to split hot join keys, unless it has made its own choice about that.
     """
 
     spark: SparkSession
@@ -57,6 +59,7 @@ class Workspace:
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:
             raise ValueError("The time of a run needs a time zone.")
+        set_defaults(self.spark, SKEW_DEFAULTS)
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> "Workspace":
