@@ -243,7 +243,7 @@ WITH present AS MATERIALIZED (
            if(json_exists(value, needed), 'null', 'absent'), 'required'
     FROM (FROM present WHERE value_kind = 'object') JOIN needs ON regexp_full_match(place, places),
          unnest(split(keys, '|')) AS listed(needed)
-    WHERE (value->>needed) IS NULL
+    WHERE (value->>needed) IS NULL OR (value->needed)::VARCHAR IN ('NaN', 'Infinity', '-Infinity')
     UNION ALL
     SELECT file_path, item_index, path, value_kind, rule_name
     FROM present JOIN limits ON list_contains(split(keys, '|'), key)

@@ -126,7 +126,8 @@ WITH RECURSIVE types AS (SELECT MAP {{{_TYPE_AT}}} AS type_at), nodes AS (
 SELECT nodes.*, path[2:] AS field_path, type_at[place] AS declared,
        CASE coalesce(json_type(value), 'NULL')
            WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
-           WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_kind
+           WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean'
+           ELSE if(isfinite(value::DOUBLE), 'number', 'null') END AS value_kind
 FROM nodes, types
 """
 
