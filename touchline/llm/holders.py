@@ -8,7 +8,9 @@ comparisons and a common passage few, although no holder that could add a shingl
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from touchline.llm import arrays
 from touchline.llm.corpus import even_slices
@@ -56,14 +58,20 @@ def match_holders(
     A window has a `doc_id`, a `start`, the 32-bit `codes` of its words and, as `wanted`, a flag for
     each shingle that a span is still looked for.
     """
-    order = np.lexsort([windows[name].to_numpy() for name in ("start", "doc_id", "key")])
-    windows = windows.take(order)
-    _, sizes = arrays.runs(windows["key"].to_numpy())
+    keys = windows["key"].to_numpy()
+    order = np.lexsort([windows["start"].to_numpy(), windows["doc_id"].to_numpy(), keys])
+    # Of identical windows only the earliest is a source, and the others matter only as targets.
+    contents = windows["codes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_source = ~pd.Index(arrays.combine(keys, contents)[order]).duplicated()
+    is_target = pc.match_substring(windows["wanted"], "\x01").to_numpy()[order]
+    kept = is_source | is_target
+    order, is_source = order[kept], is_source[kept]
+    windows = windows.take(order).append_column("is_source", pa.array(is_source))
+    _, sizes = arrays.runs(keys[order])
     bounds = arrays.bounds_of(sizes)
     for first, last in even_slices(sizes, _WINDOWS_AT_ONCE):
         holders = _Holders(windows[bounds[first] : bounds[last]], words, shingle_words, threshold)
-        spans = [span for row in holders.hopeful() for span in holders.spans_of(row)]
-        yield pa.RecordBatch.from_struct_array(pa.array(spans, _SPAN))
+        yield pa.RecordBatch.from_struct_array(pa.array(list(holders.spans()), _SPAN))
 
 
 class _Holders:
@@ -76,7 +84,8 @@ class _Holders:
         self._words, self._shingle_words, self._threshold = words, shingle_words, threshold
         self._width = width = words - shingle_words + 1
         self._ids, self._starts = windows["doc_id"].to_numpy(), windows["start"].to_numpy()
-        self._wanted, counts = arrays.from_binary(windows["wanted"], np.bool_)
+        wanted, counts = arrays.from_binary(windows["wanted"], np.bool_)
+        self._wanted = wanted.copy()
         self._rows, self._bounds = rows, bounds = arrays.owners_of(counts), arrays.bounds_of(counts)
         codes, lengths = arrays.from_binary(windows["codes"], np.uint32)
         keys, places = windows["key"].to_numpy().view(np.uint64), np.arange(len(rows))
@@ -90,57 +99,76 @@ class _Holders:
         gaps = np.diff(numbers[order] << 32 | order, prepend=-width)
         self._reach[order] = np.minimum(gaps, width)
 
-        # Of identical windows only the earliest is a source.
-        contents = np.add.reduceat(arrays.combine(hashes, places - bounds[rows]), bounds[:-1])
-        is_source = np.zeros(len(counts), bool)
-        is_source[np.unique(contents, return_index=True)[1]] = True
+        is_source = windows["is_source"].to_numpy()
         entries = numbers << 32 | rows
-        postings = arrays.distinct(entries[is_source[rows]])
+        self._postings = postings = arrays.distinct(entries[is_source[rows]])
         self._sources, self._list_ends = postings & 0xFFFFFFFF, np.empty(len(rows), np.int64)
         self._list_ends[order] = np.searchsorted(postings, entries[order])
         self._earlier = self._list_ends - arrays.bounds_of(np.bincount(postings >> 32))[numbers]
 
         self._is_passage = places + width <= bounds[rows + 1]
-        self._sizes = self._per_passage(places)
+        counted_from = np.maximum(places - self._reach + 1, 0)
+        self._sizes = arrays.cover_counts(counted_from, places + 1, len(rows))
         firsts, lengths = arrays.runs(keys[rows])
         least = np.minimum.reduceat(np.where(self._is_passage, self._sizes, width), firsts)
         self._least_sizes = np.repeat(least, lengths)
 
-    def hopeful(self) -> list[int]:
-        """The windows with a passage that the earlier holders, all taken together, could match."""
-        seen = self._earlier > 0
-        gains = np.flatnonzero(seen & self._wanted)
-        useful = arrays.cover_counts(np.maximum(gains - self._width + 1, 0), gains + 1, len(seen))
-        passages = np.flatnonzero(self._is_passage & (useful > 0))
-        overlaps = self._per_passage(np.flatnonzero(seen))[passages]
-        return arrays.distinct(self._rows[passages[self._may_match(passages, overlaps)]]).tolist()
-
-    def spans_of(self, row: int) -> Iterator[tuple]:
-        places, members = self._members(row)
-        wanted, untried, ends = self._wanted[places], self._earlier[places], self._list_ends[places]
-        tried, step = set(), 1
-        while True:
-            gains = arrays.bounds_of(wanted & (untried > 0))
-            is_open = gains[self._width :] > gains[: -self._width]
-            is_open &= self._may_match(places[: len(members)], members @ (untried > 0))
-            if not is_open.any():
-                return
-            live = members[is_open].any(axis=0) & (untried > 0)
-            fewest = untried[live].min()
-            rarest, taken = live & (untried == fewest), min(step, fewest)
-            entries = (ends - untried)[rarest, None] + np.arange(taken)
-            sources = set(self._sources[entries].ravel().tolist()) - tried
-            for source in sorted(sources):
-                yield from self._compare(row, places, members, source, wanted)
-            tried |= sources
+    def spans(self) -> Iterator[tuple]:
+        """All windows try their next holders together, in rounds of growing size."""
+        places, untried = np.arange(len(self._rows)), self._earlier.copy()
+        tried, step = np.empty(0, np.int64), 1
+        while len(opened := self._promising(places, untried[places] > 0)):
+            in_open = arrays.cover_counts(opened, opened + self._width, len(places)) > 0
+            live = places[in_open & (untried[places] > 0)]
+            firsts, lengths = arrays.runs(self._rows[live])
+            fewest = np.minimum.reduceat(untried[live], firsts)
+            rarest = live[untried[live] == fewest.repeat(lengths)]
+            taken = np.minimum(untried[rarest], step)
+            sources = self._sources[arrays.ranges(self._list_ends[rarest] - untried[rarest], taken)]
+            pairs = arrays.distinct(self._rows[rarest].repeat(taken) << 32 | sources)
+            pairs = np.setdiff1d(pairs, tried, assume_unique=True)
+            for pair in self._worth_comparing(pairs).tolist():
+                yield from self._compare(pair >> 32, pair & 0xFFFFFFFF)
             untried[rarest] -= taken
-            step = min(2 * step, _SOURCES_AT_ONCE)
-
-    def _compare(
-        self, row: int, places: np.ndarray, members: np.ndarray, source: int, wanted: np.ndarray
-    ) -> Iterator[tuple]:
+            places, _ = self._places_of(self._rows[live[firsts]])
+            tried, step = np.append(tried, pairs), min(2 * step, _SOURCES_AT_ONCE)
+
+    def _worth_comparing(self, pairs: np.ndarray) -> np.ndarray:
+        """The pairs of a window and a source whose whole window could match one of its passages."""
+        kept = [pairs[:0]]
+        for start in range(0, len(pairs), _WINDOWS_AT_ONCE):
+            some = pairs[start : start + _WINDOWS_AT_ONCE]
+            places, counts = self._places_of(some >> 32)
+            of_place = some.repeat(counts)
+            entries = self._numbers[places] << 32 | of_place & 0xFFFFFFFF
+            found = self._postings.take(np.searchsorted(self._postings, entries), mode="clip")
+            opened = self._promising(places, found == entries)
+            rows, sources = of_place[opened] >> 32, of_place[opened] & 0xFFFFFFFF
+            lead = self._starts[rows] + places[opened] - self._bounds[rows] - self._starts[sources]
+            is_apart = (self._ids[rows] != self._ids[sources]) | (lead >= self._words)
+            kept.append(arrays.distinct(of_place[opened[is_apart]]))
+        return np.concatenate(kept)
+
+    def _promising(self, places: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        """Where among the places of some whole windows a passage begins that the `offered` shingles
+        could match, and add a wanted one to."""
+        gains = arrays.bounds_of(offered & self._wanted[places])
+        starts = np.flatnonzero(gains[self._width :] > gains[: -self._width])
+        starts, at = starts[self._is_passage[places[starts]]], np.flatnonzero(offered)
+        firsts = np.maximum(at - self._reach[places[at]] + 1, 0)
+        overlaps = arrays.cover_counts(firsts, at + 1, len(places))
+        return starts[self._may_match(places[starts], overlaps[starts])]
+
+    def _places_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self._bounds[rows + 1] - self._bounds[rows]
+        return arrays.ranges(self._bounds[rows], counts), counts
+
+    def _compare(self, row: int, source: int) -> Iterator[tuple]:
         """Compare all passages of two windows, and strike the spans found from `wanted`."""
-        source_places, source_members = self._members(source)
+        wanted = self._wanted[self._bounds[row] : self._bounds[row + 1]]
+        if not wanted.any():
+            return
+        (places, members), (source_places, source_members) = map(self._members, (row, source))
         equal = self._numbers[places, None] == self._numbers[source_places]
         own, other = np.arange(len(members))[:, None], np.arange(len(source_members))
         overlaps = members @ equal @ source_members.T
@@ -172,11 +200,6 @@ class _Holders:
         offsets = places - places[: len(places) - self._width + 1, None]
         return places, ((offsets >= 0) & (offsets < self._reach[places])).astype(np.float32)
 
-    def _per_passage(self, places: np.ndarray) -> np.ndarray:
-        """How many different shingles each passage has at these places."""
-        firsts = np.maximum(places - self._reach[places] + 1, 0)
-        return arrays.cover_counts(firsts, places + 1, len(self._rows))
-
     def _may_match(self, passages: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
         """Whether these overlaps would be enough with the smallest passage of the same key."""
         unions = self._sizes[passages] + np.maximum(self._least_sizes[passages] - overlaps, 0)
