@@ -131,6 +131,12 @@ def test_a_folder_with_other_files_is_left_alone(spark, tmp_path, rows):
         Table(spark, str(tmp_path)).replace(rows())
 
 
+def test_a_table_that_was_written_without_partitions_is_not_upserted_beside_itself(table, rows):
+    replace(table, partition_by=()).replace(rows((1, MONDAY, "a")))
+    with pytest.raises(FileExistsError):
+        table.upsert(rows((1, MONDAY, "b")))
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     table.replace(rows((1, MONDAY, "a")))
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(F.col("text"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import or_empty
+from touchline.operators.frames import measure
 from touchline.session import task_count
-from touchline.sources.scratch import materialize, materialize_measured
+from touchline.sources.scratch import materialize
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -32,12 +33,14 @@ def elo_ratings(games: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     played = games.select(
         "competition_id", *_ORDER, "home_team_id", "away_team_id", home_share.alias("actual")
     )
-    cuts, found = materialize_measured(_cuts(played, slice_rows), most=F.max(F.size("cuts")))
+    cuts = _cuts(played, slice_rows)
+    most = measure(cuts, most=F.max(F.size("cuts")))["most"] or 0
+    cuts = materialize(cuts) if most else cuts.limit(0)
     passed = F.filter(or_empty("cuts"), lambda cut: cut <= F.col("kickoff"))
     sliced = played.join(cuts, "competition_id", "left").withColumn("slice", F.size(passed))
     sliced = sliced.drop("cuts").withColumn("opening", F.lit(None).cast("double"))
     passes = [_replay(sliced.where("slice = 0"))]
-    for number in range(1, (found["most"] or 0) + 1):
+    for number in range(1, most + 1):
         if number == 1:
             sliced = materialize(sliced.where("slice > 0").sortWithinPartitions("slice"))
         passes[-1] = materialize(passes[-1])

@@ -63,7 +63,7 @@ def choose_threads(threads: DataFrame, links: DataFrame, records: DataFrame) ->
 def link_recent_threads(workspace: Workspace, days: int = RECENT_DAYS) -> JobResult:
     """Link the latest dates' valid threads; gives one row per match that any of them is about."""
     threads, dates = _recent_valid_threads(workspace, days)
-    matches = flat_matches(workspace.table(MATCHES).read(map(MATCHES.partition, dates)))
+    matches = flat_matches(workspace.read_dates(MATCHES, dates))
     decisions, counts = _record(workspace, threads, best_matches(threads, matches), matches)
     report = decisions.select(
         "match_id",

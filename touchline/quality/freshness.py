@@ -28,7 +28,7 @@ def check_freshness(workspace: Workspace, days: int = 3) -> JobResult:
     The dates are read from the names of a table's folders, and only those folders are opened.
     """
     latest = (
-        workspace.table(spec).latest(days).select(F.lit(name), *spec.partition_by)
+        workspace.read_latest(spec, days).select(F.lit(name), *spec.partition_by)
         for name, spec in DATED_TABLES.items()
     )
     counted = (

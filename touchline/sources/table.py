@@ -195,10 +195,11 @@ class Table(Layout):
     def _write(
         self, rows: DataFrame, outdated: Sequence[str] | None, batch: Batch | None = None
     ) -> int:
-        state = self._state()
-        if not state and self._folder.child_names():
-            raise FileExistsError(f"{self.path} holds files that are not this table's.")
-        change, is_whole = uuid4().hex, outdated is None
+        state, names, is_whole = self._state(), self._folder.child_names(), outdated is None
+        is_flat = any(name.endswith(".parquet") for name in names)
+        if (names and not state) or (is_flat and self.partition_by and not is_whole):
+            raise FileExistsError(f"{self.path} holds files that are not laid out as this table's.")
+        change = uuid4().hex
         staged = self._side / f"staged-{change}"
         row_count = self.write_files(rows, staged)
         outdated = outdated and sorted({*outdated} & {*self._listed(self._folder)})

@@ -103,6 +103,14 @@ class Workspace:
             return spec.initial(self)
         return self._table(spec).read()
 
+    def read_dates(self, spec: TableSpec, dates: Sequence[date | None]) -> DataFrame:
+        """Some dates of a table that is partitioned by date; no other folder is listed."""
+        return self._table(spec).read(map(spec.partition, dates))
+
+    def read_latest(self, spec: TableSpec, count: int) -> DataFrame:
+        """The same for its latest dates, which are told by the names of its folders."""
+        return self._table(spec).latest(count)
+
     def _table(self, spec: TableSpec) -> Table:
         initial = (lambda: spec.initial(self)) if spec.initial else None
         layout = {option.name: getattr(spec, option.name) for option in fields(Layout)}
