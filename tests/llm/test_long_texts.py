@@ -19,7 +19,7 @@ CASES = [
     (queries.benchmark_decontamination, "max(n_hit)", 12),
     (queries.substring_dedup, "max(end_word)", 400_000),
     (queries.quality_resampling, "max(n_grams)", 799_999),
-    (queries.document_fingerprints, "max(array_max(anchors.position)) > 399_980", True),
+    (queries.document_fingerprints, "max(array_max(anchors.position)) > 399980", True),
 ]
 
 
