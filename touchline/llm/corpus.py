@@ -175,7 +175,7 @@ def sum_over_tasks(
     The vectors are shuffled in packed pieces, and each piece is added up as its copies stream by.
     So one vector comes back however many tasks there are.
     """
-    count, schema = -(-size // _PIECE_NUMBERS), "piece int, numbers binary"
+    count, schema = max(-(-size // _PIECE_NUMBERS), 1), "piece int, numbers binary"
 
     def packed(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
         numbers = pa.array([own.tobytes() for own in pieces.values()], pa.binary())
