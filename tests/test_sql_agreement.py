@@ -59,6 +59,8 @@ STATEMENTS = {
     raw.landed_schema_drift: raw_sql.FIELD_USAGE,
     plans.corrections_refresh: plans_sql.CORRECTED_DATES,
     quality.landed_file_errors: quality_sql.LOCATED_ERRORS,
+    quality.rejected_document_errors: quality_sql.REJECTION_ERRORS,
+    quality.rejection_causes: quality_sql.REJECTION_CAUSES,
     quality.table_freshness: quality_sql.LATEST_DATES,
     serving.league_front_pages: serving_sql.FRONT_PAGES,
     serving.match_documents_sync: serving_sql.MATCH_DOCUMENTS,
@@ -98,6 +100,7 @@ FREE_TEXT = {
     weather.weather_conditions: ["icon", "description"],
     quality.quality_report: ["message"],
     quality.landed_file_errors: ["message"],
+    quality.rejected_document_errors: ["message"],
 }
 
 

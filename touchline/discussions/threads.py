@@ -9,6 +9,7 @@ from touchline.functions.columns import collect_sorted, or_empty
 from touchline.functions.numbers import finite_sql
 from touchline.functions.times import LAST_EPOCH_SECOND, SECONDS_PER_DAY, from_epoch, utc_day
 from touchline.matches.processed import read_matches
+from touchline.operators.field_rules import at_least, below, between, required
 from touchline.operators.keyed import absent_from, latest_per_key, latest_values, top_per_key
 from touchline.operators.validation import Rules, check, missing
 from touchline.sources.scratch import materialize, materialize_measured
@@ -37,6 +38,16 @@ THREAD_RULES: Rules = {
             {missing("top.body", "top.score", "top.created_utc")} OR top.created_utc <= 0)""",
 }
 
+# The same rules value by value.
+THREAD_FIELD_RULES = (
+    required("title", "created_utc", "score", "num_comments"),
+    at_least("created", 1, "created_utc"),
+    at_least("num_comments", 0, "num_comments"),
+    between("upvote_ratio", 0, 1, "upvote_ratio"),
+    required(*below("comments[]", "body", "score", "created_utc"), name="comment"),
+    at_least("comment", 1, "comments[].created_utc"),
+)
+
 
 def creation_date() -> Column:
     """The UTC date of a thread's or comment's `created_utc`."""

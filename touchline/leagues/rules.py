@@ -1,5 +1,6 @@
 """What a fetched league document must satisfy."""
 
+from touchline.operators.field_rules import at_least, below, one_of, required
 from touchline.operators.validation import Rules, missing, not_one_of
 
 # The accepted league codes, and the country of each.
@@ -14,3 +15,15 @@ LEAGUE_RULES: Rules = {
     "team_id": "exists(teams, team -> team.id < 1)",
     "code": not_one_of("code", COUNTRIES),
 }
+
+# The same rules value by value.
+LEAGUE_FIELD_RULES = (
+    required(
+        *("id", "name", "code", "current_season", "teams[]"),
+        *below("current_season", "start_date", "end_date"),
+        *below("teams[]", "id", "name"),
+    ),
+    at_least("league_id", 1, "id"),
+    at_least("team_id", 1, "teams[].id"),
+    one_of("code", "code", list(COUNTRIES)),
+)

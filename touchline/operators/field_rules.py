@@ -22,7 +22,7 @@ class FieldRule:
     demand: str
     found: str = """
         CASE value_kind WHEN 'absent' THEN 'no such key' WHEN 'object' THEN 'an object'
-        WHEN 'list' THEN 'a list' ELSE to_json(value) END"""
+        WHEN 'list' THEN 'a list' ELSE coalesce(to_json(value), 'null') END"""
 
 
 def number_in(value: str) -> str:
@@ -38,9 +38,9 @@ def below(parents: str | Iterable[str], *keys: str) -> list[str]:
     return [f"{parent}.{key}" for parent in parents for key in keys]
 
 
-def required(*patterns: str) -> FieldRule:
+def required(*patterns: str, name: str = "required") -> FieldRule:
     """The values must be there wherever the object or list around them is."""
-    return FieldRule("required", patterns, "value_kind IN ('absent', 'null')", "is required")
+    return FieldRule(name, patterns, "value_kind IN ('absent', 'null')", "is required")
 
 
 def one_of(name: str, pattern: str, codes: Sequence[str]) -> FieldRule:
@@ -68,3 +68,10 @@ def adds_up(name: str, pattern: str, total: str, formula: str) -> FieldRule:
     found = f"concat({whole(total)}, ' against ', {result})"
     demand = f"must have {total} equal to {formula}"
     return FieldRule(name, [pattern], f"{whole(total)} != {result}", demand, found)
+
+
+def error_sql(name: str, demand: str, found: str) -> str:
+    """SQL for the `rule_name` and `message` of an error at `field_path`."""
+    subject = "IF(field_path = '', 'The document', field_path)"
+    message = f"concat({subject}, ' ', {demand}, '; found ', {found}, '.')"
+    return f"struct('{name}' AS rule_name, {message} AS message)"

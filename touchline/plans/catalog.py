@@ -13,6 +13,7 @@ from touchline.models import humidity, links, mood, outcome, regimes
 from touchline.plans.corrections import refresh_corrections
 from touchline.quality.freshness import check_freshness
 from touchline.quality.located import screen_landed_files
+from touchline.quality.rejections import explain_rejections
 from touchline.quality.report import write_quality_report
 from touchline.quality.scans import scan_stores
 from touchline.quality.screening import screen
@@ -69,6 +70,7 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "weather_validate": partial(screen, kind="weather"),
     "standings_validate": partial(screen, kind="standings"),
     "thread_validate": partial(screen, kind="threads"),
+    "rejected_document_errors": explain_rejections,
     "quality_scan_append": scan_stores,
     "table_freshness": check_freshness,
     "quality_report": write_quality_report,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.matches.rules import MATCH_FIELD_RULES
-from touchline.operators.field_rules import FieldRule, number_in
+from touchline.operators.field_rules import FieldRule, error_sql, number_in
 from touchline.session import scoped_settings
 from touchline.sources import landing
 from touchline.sources.json_nodes import PARSER_SETTINGS, WHOLE_FILE, Places, Shape, nodes
@@ -60,14 +60,15 @@ def located_errors(files: DataFrame) -> DataFrame:
     places = Places(CHECKED_SHAPES)
     checks = ", ".join(
         f"""IF(place IN ({", ".join(map(str, places.numbers(shape, rule.patterns)))})
-               AND ({rule.is_broken}), {_error(rule.name, repr(rule.demand), rule.found)}, NULL)"""
+               AND ({rule.is_broken}),
+               {error_sql(rule.name, repr(rule.demand), rule.found)}, NULL)"""
         for shape, rules in CHECKED_SHAPES.items()
         for rule in rules
     )
     unreadable = "struct('unreadable' AS rule_name, 'The file holds no JSON document.' AS message)"
     errors = f"""CASE
         WHEN value_kind IS NULL THEN array({unreadable})
-        WHEN {_IS_MISTYPED} THEN array({_error("type", _TYPE_DEMAND, FieldRule.found)})
+        WHEN {_IS_MISTYPED} THEN array({error_sql("type", _TYPE_DEMAND, FieldRule.found)})
         ELSE array_compact(array({checks})) END"""
     return (
         nodes(files.where(landing.is_json_in(*CHECKED_FOLDERS)), places)
@@ -103,9 +104,3 @@ def screen_landed_files(workspace: Workspace) -> JobResult:
         total, bad = checked.get(name, 0), failed.get(name, 0)
         counts |= {f"{name}.checked": total, f"{name}.valid": total - bad, f"{name}.faulty": bad}
     return JobResult(table.read().select("file_path", F.inline("errors")), counts)
-
-
-def _error(name: str, demand: str, found: str) -> str:
-    subject = "IF(field_path = '', 'The document', field_path)"
-    message = f"concat({subject}, ' ', {demand}, '; found ', {found}, '.')"
-    return f"struct('{name}' AS rule_name, {message} AS message)"

@@ -6,7 +6,7 @@ from touchline.analytics.results import read_results
 from touchline.discussions.records import DISCUSSION_STORE
 from touchline.leagues.dimensions import TEAMS
 from touchline.matches.processed import read_matches
-from touchline.quality import crosschecks, freshness, report, scans
+from touchline.quality import crosschecks, freshness, rejections, report, scans
 from touchline.quality.located import screen_landed_files
 from touchline.quality.screening import rule_violations, screen
 from touchline.standings.history import form_before_match
@@ -26,6 +26,16 @@ def landed_file_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screen_landed_files(Workspace.scratch(spark, sf_dir)).rows
 
 
+def rejected_document_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where and why each match, league, weather, standings or thread document is rejected."""
+    return rejections.explain_rejections(Workspace.scratch(spark, sf_dir)).rows
+
+
+def rejection_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many documents each field has rejected, and how many that field alone."""
+    return rejections.causes(rejected_document_errors(spark, sf_dir))
+
+
 def table_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three latest dates of each processed table, with their rows and their age."""
     return freshness.check_freshness(Workspace.scratch(spark, sf_dir)).rows

@@ -39,12 +39,17 @@ def _standings(workspace: Workspace) -> DataFrame:
     return checked.withColumn("bad_entries", F.expr(f"IF(is_valid, 0, {BAD_ENTRY_COUNT})"))
 
 
-def _threads(workspace: Workspace) -> DataFrame:
+def threads_with_comments(workspace: Workspace) -> DataFrame:
+    """The checked current threads with their top `comments`, whose texts are left blank."""
     threads = current_threads(workspace.input("forum_threads"))
     # The rules only ask whether a comment has a body, so no text needs to be shuffled.
     blanked = {"body": F.when(F.isnotnull("body"), ""), "author": F.lit("")}
     comments = workspace.input("forum_comments").withColumns(blanked)
-    return checked_threads(threads, comments).drop("comments")
+    return checked_threads(threads, comments)
+
+
+def _threads(workspace: Workspace) -> DataFrame:
+    return threads_with_comments(workspace).drop("comments")
 
 
 CHECKS: dict[str, Callable[[Workspace], DataFrame]] = {

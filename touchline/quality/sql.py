@@ -1,8 +1,11 @@
 """What the quality queries return, in SQL."""
 
+from collections.abc import Iterable
+
 from touchline.analytics.sql import TEAM_RESULTS
-from touchline.discussions.sql import CHECKED_THREADS
+from touchline.discussions.sql import CHECKED_THREADS, CURRENT_THREADS, TOP_COMMENTS
 from touchline.functions.sql import NOW, TODAY, broken_rules, day, finite, some
+from touchline.leagues.rules import COUNTRIES
 from touchline.leagues.sql import CHECKED_LEAGUES
 from touchline.matches.rules import DURATIONS, STATUSES, WINNERS
 from touchline.matches.sql import DELIVERIES, STORED_MATCHES
@@ -260,3 +263,110 @@ UNION ALL
 SELECT file_path, 0, '', 'unreadable', NULL
 FROM ({JSON_FILES}) WHERE documents IS NULL AND folder <> 'discussion_data'
 """
+
+_TABLE_ENTRY = r"standings\[\]\.entries\[\]"
+_COUNTERS = "played_games|won|draw|lost|points|goals_for|goals_against"
+_IS_MISSING = "type = 'NULL' OR NOT isfinite(number)"
+
+
+def _none_of(codes: Iterable[str]) -> str:
+    return f"(value ->> '$') NOT IN {tuple(codes)}"
+
+
+def _differs(total: str, *terms: str) -> str:
+    parts = (term if term in "+-" else f"(value ->> '{term}')::BIGINT" for term in terms)
+    return f"(value ->> '{total}')::BIGINT <> {' '.join(parts)}"
+
+
+# Per kind of document: a rule, the fields that it applies to, and when it is broken.
+_VALUE_RULES = {
+    "matches": [
+        ("required", "id|utc_date|status", _IS_MISSING),
+        ("required", r"((home|away)_team|referees\[\])(\.id|\.name)?", _IS_MISSING),
+        ("required", r"(area|competition)\.(id|name|code)|season\.(id|\w+_date)", _IS_MISSING),
+        ("status", "status", _none_of(STATUSES)),
+        ("matchday", "matchday", "number < 1"),
+        ("winner", r"score\.winner", _none_of(WINNERS)),
+        ("duration", r"score\.duration", _none_of(DURATIONS)),
+        ("goals", r"score\.\w+_time\.\w+", "number < 0"),
+    ],
+    "leagues": [
+        ("required", r"id|name|code|current_season(\.\w+_date)?", _IS_MISSING),
+        ("required", r"teams\[\](\.id|\.name)?", _IS_MISSING),
+        ("league_id", "id", "number < 1"),
+        ("team_id", r"teams\[\]\.id", "number < 1"),
+        ("code", "code", _none_of(COUNTRIES)),
+    ],
+    "weather": [
+        ("required", r"latitude|longitude|hourly(\.time(\[\])?|\.temperature_2m)?", _IS_MISSING),
+        ("latitude", "latitude", f"abs({finite('number')}) > 90"),
+        ("longitude", "longitude", f"abs({finite('number')}) > 180"),
+        ("temperature", r"hourly\.temperature_2m\[\]", f"abs({finite('number')}) > 60"),
+        ("precipitation", r"hourly\.(precipitation|rain|snowfall)\[\]", f"{finite('number')} < 0"),
+        ("wind", r"hourly\.wind(speed|gusts)_10m\[\]", f"{finite('number')} < 0"),
+    ],
+    "standings": [
+        ("required", r"competition(\.id|\.name|\.code)?|season(\.id|\.\w+_date)?", _IS_MISSING),
+        ("required", r"area\.(id|name)|standings(\[\](\.entries(\[\])?)?)?", _IS_MISSING),
+        ("required", rf"{_TABLE_ENTRY}\.team(\.id|\.name)?", _IS_MISSING),
+        ("required", rf"{_TABLE_ENTRY}\.(position|goal_difference|{_COUNTERS})", _IS_MISSING),
+        ("position", rf"{_TABLE_ENTRY}\.position", "number < 1"),
+        ("negative", rf"{_TABLE_ENTRY}\.({_COUNTERS})", "number < 0"),
+        ("games", _TABLE_ENTRY, _differs("played_games", "won", "+", "draw", "+", "lost")),
+        (
+            "goal_difference",
+            _TABLE_ENTRY,
+            _differs("goal_difference", "goals_for", "-", "goals_against"),
+        ),
+    ],
+    "threads": [
+        ("required", "title|created_utc|score|num_comments", _IS_MISSING),
+        ("created", "created_utc", "number <= 0"),
+        ("num_comments", "num_comments", "number < 0"),
+        ("upvote_ratio", "upvote_ratio", f"{finite('number')} NOT BETWEEN 0 AND 1"),
+        ("comment", r"comments\[\]\.\w+", _IS_MISSING),
+        ("comment", r"comments\[\]\.created_utc", "number <= 0"),
+    ],
+}
+
+_BROKEN_VALUES = "\nUNION ALL\n".join(
+    f"""SELECT kind, document_key, field_path, '{rule}' AS rule_name FROM nested
+    WHERE kind = '{kind}' AND CASE WHEN regexp_full_match(field, '{fields}') THEN {is_broken} END"""
+    for kind, rules in _VALUE_RULES.items()
+    for rule, fields, is_broken in rules
+)
+
+REJECTION_ERRORS = rf"""
+WITH threads AS (
+    SELECT * FROM ({CURRENT_THREADS}) LEFT JOIN (
+        SELECT thread_id,
+               list(struct_pack(body, score, created_utc) ORDER BY comment_rank) AS comments
+        FROM ({TOP_COMMENTS}) GROUP BY thread_id
+    ) USING (thread_id)
+),
+delivered(kind, document_key, document) AS (
+    SELECT DISTINCT 'matches', fetch_id::VARCHAR, to_json(own) FROM match_feed own
+    UNION ALL SELECT 'leagues', fetch_id::VARCHAR, to_json(own) FROM league_feed own
+    UNION ALL SELECT 'weather', match_id::VARCHAR, to_json(own) FROM weather_docs own
+    UNION ALL SELECT 'standings', file_name, to_json(own) FROM standings_docs own
+    UNION ALL SELECT 'threads', thread_id, to_json(own) FROM threads own
+),
+nested AS MATERIALIZED (
+    SELECT kind, document_key, replace(fullkey[3:], '"', '') AS field_path, type, value,
+           regexp_replace(field_path, '\[\d+\]', '[]', 'g') AS field,
+           CASE WHEN type <> 'VARCHAR' THEN try_cast(atom::VARCHAR AS DOUBLE) END AS number
+    FROM delivered, json_tree(document)
+)
+{_BROKEN_VALUES}
+"""
+
+REJECTION_CAUSES = rf"""
+SELECT kind, field, rule_name, count(*) AS documents, sum(errors)::BIGINT AS errors,
+       count(*) FILTER (causes = 1) AS sole_cause, min(document_key) AS example_key
+FROM (
+    SELECT kind, document_key, regexp_replace(field_path, '\[\d+\]', '[]', 'g') AS field, rule_name,
+           count(*) AS errors, count(*) OVER (PARTITION BY kind, document_key) AS causes
+    FROM ({REJECTION_ERRORS}) GROUP BY kind, document_key, field, rule_name
+)
+GROUP BY kind, field, rule_name
+"""
