@@ -11,7 +11,7 @@ from touchline.discussions.threads import current_threads
 from touchline.linking import search
 from touchline.matches.processed import kicked_off_since, read_matches, transform_matches
 from touchline.operators.joins import lookup_join, sieve
-from touchline.operators.keyed import without_copies
+from touchline.operators.keyed import without_copies, without_stored_copies
 from touchline.queries import QUERIES
 from touchline.serving.documents import standings_documents
 from touchline.session import scoped_settings
@@ -60,6 +60,17 @@ def test_only_rows_that_may_have_a_copy_are_shuffled(spark, plan_of):
     assert len(re.findall(r"Exchange hash\S*, payload", plan_of(without_copies(rows, "id")))) == 1
 
 
+def test_stored_copies_go_in_one_unshuffled_scan(spark, tmp_path, plan_of):
+    ids = spark.range(5000).union(spark.range(10)).union(spark.range(2500).selectExpr("7L"))
+    ids.withColumn("payload", F.col("id") + 1).write.parquet(str(tmp_path / "rows"))
+    scan = spark.read.parquet(str(tmp_path / "rows"))
+    for most_keys in (9, 10):
+        kept = without_stored_copies(scan, "id", most_keys).collect()
+        assert sorted(kept) == [(number, number + 1) for number in range(5000)]
+    plan = plan_of(without_stored_copies(scan, "id"))
+    assert "Exchange hash" not in plan and len(re.findall(r"FileScan .*payload", plan)) == 1
+
+
 def test_older_league_tables_are_dropped_before_any_shuffle(spark, data_root, plan_of):
     tables = Workspace.scratch(spark, data_root / "sf0.001").read(LEAGUE_TABLES)
     plan = plan_of(standings_documents(tables))

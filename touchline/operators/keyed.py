@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import ColumnOrName
 from touchline.operators.joins import sieve
+from touchline.sources.scratch import materialize_measured
+
+# Up to so many repeated keys are broadcast, each with two more numbers.
+BROADCAST_KEYS = 1_000_000
 
 
 def latest_per_key(
@@ -83,6 +87,23 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return others.union(suspects.distinct())
 
 
+def without_stored_copies(scan: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """`without_copies` for rows straight from Parquet files, which need no shuffle at all.
+
+    A pass over the key column picks the file and row of one copy for each repeated key, and the
+    other copies are dropped where they are read. Beyond `most_keys` repeated keys, the rows that
+    may have copies are shuffled instead.
+    """
+    address = F.expr("struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row)")
+    placed = scan.withColumn("_address", address)
+    firsts = placed.groupBy(key).agg(F.min("_address").alias("_kept"), F.count("*").alias("_count"))
+    repeated, size = materialize_measured(firsts.where("_count > 1"), keys=F.count("*"))
+    if size["keys"] > most_keys:
+        return without_copies(scan, key)
+    marked = placed.join(F.broadcast(repeated), key, "left")
+    return marked.where("_kept IS NULL OR _kept = _address").selectExpr(*scan.columns)
+
+
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once, where rows with an equal `key` are copies.
 

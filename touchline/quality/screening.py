@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.discussions.threads import checked_threads, current_threads
 from touchline.leagues.rules import LEAGUE_RULES
 from touchline.matches.rules import MATCH_RULES
-from touchline.operators.keyed import without_copies
+from touchline.operators.keyed import without_stored_copies
 from touchline.operators.validation import check
 from touchline.standings.rules import BAD_ENTRY_COUNT, STANDINGS_RULES
 from touchline.standings.store import STANDINGS_STORE
@@ -23,7 +23,7 @@ from touchline.workspace import JobResult, TableSpec, Workspace, job
 
 
 def _matches(workspace: Workspace) -> DataFrame:
-    return check(without_copies(workspace.input("match_feed"), "fetch_id"), MATCH_RULES)
+    return check(without_stored_copies(workspace.input("match_feed"), "fetch_id"), MATCH_RULES)
 
 
 def _leagues(workspace: Workspace) -> DataFrame:

@@ -265,7 +265,7 @@ FROM ({JSON_FILES}) WHERE documents IS NULL AND folder <> 'discussion_data'
 """
 
 _TABLE_ENTRY = r"standings\[\]\.entries\[\]"
-_COUNTERS = "played_games|won|draw|lost|points|goals_for|goals_against"
+_TALLIES = "played_games|won|draw|lost|points|goals_for|goals_against"
 _IS_MISSING = "type = 'NULL' OR NOT isfinite(number)"
 
 
@@ -309,9 +309,9 @@ _VALUE_RULES = {
         ("required", r"competition(\.id|\.name|\.code)?|season(\.id|\.\w+_date)?", _IS_MISSING),
         ("required", r"area\.(id|name)|standings(\[\](\.entries(\[\])?)?)?", _IS_MISSING),
         ("required", rf"{_TABLE_ENTRY}\.team(\.id|\.name)?", _IS_MISSING),
-        ("required", rf"{_TABLE_ENTRY}\.(position|goal_difference|{_COUNTERS})", _IS_MISSING),
+        ("required", rf"{_TABLE_ENTRY}\.(position|goal_difference|{_TALLIES})", _IS_MISSING),
         ("position", rf"{_TABLE_ENTRY}\.position", "number < 1"),
-        ("negative", rf"{_TABLE_ENTRY}\.({_COUNTERS})", "number < 0"),
+        ("negative", rf"{_TABLE_ENTRY}\.({_TALLIES})", "number < 0"),
         ("games", _TABLE_ENTRY, _differs("played_games", "won", "+", "draw", "+", "lost")),
         (
             "goal_difference",
