@@ -38,6 +38,19 @@ def test_the_network_gives_a_distribution_and_its_true_gradient():
     assert np.append(table, others) == pytest.approx(slopes, abs=1e-5)
 
 
+@pytest.mark.parametrize("size", [128, 300])
+def test_a_large_batch_equals_its_examples_one_by_one(size):
+    network, chance = WindowNetwork(5, 2, reach=2, embedding=4, hidden=6), np.random.default_rng(1)
+    tree, leaves = TokenTree(chance.integers(1, 4, 256)), chance.integers(0, 256, size)
+    parameters = chance.normal(0, 0.5, len(network.initial(seed=0)))
+    neighbours = chance.integers(0, 5, (size, 4))
+    singles = [(neighbours[[row]], tree.paths(leaves[[row]])) for row in range(size)]
+    by_inputs, by_others = zip(*(network.gradient(parameters, *single) for single in singles))
+    by_input, others = network.gradient(parameters, neighbours, tree.paths(leaves))
+    assert by_input == pytest.approx(np.concatenate(by_inputs))
+    assert others == pytest.approx(sum(by_others))
+
+
 def test_each_of_two_thousand_words_is_told_from_all_others(documents):
     # In this made-up language each word fixes the next.
     chance = random.Random(0)

@@ -171,15 +171,17 @@ class _MaskedModel:
         self, ranks: np.ndarray, counts: np.ndarray, masked: np.ndarray, batch: int
     ) -> Iterator[tuple[np.ndarray, Paths]]:
         """Batches of the `masked` tokens' neighbours and paths. Texts are padded apart."""
-        reach = self.training.reach
+        reach, padding = self.training.reach, self.network.symbols - 1
         places = np.arange(len(ranks)) + reach * (arrays.owners_of(counts) + 1)
-        symbols = np.full(len(ranks) + reach * (len(counts) + 1), self.network.symbols - 1)
+        symbols = np.full(len(ranks) + reach * (len(counts) + 1), padding, np.int32)
         symbols[places] = self._symbols(ranks)
         sides = np.delete(np.arange(-reach, reach + 1), reach)
-        if len(masked):
-            for some in np.array_split(masked, -(-len(masked) // batch)):
-                paths = self._tree.paths(self._leaves(ranks[some]))
-                yield symbols[places[some, None] + sides], paths
+        # Gathered in one go, the texts need not share the cache with the network.
+        centres, leaves = places[masked], self._leaves(ranks[masked])
+        neighbours = np.stack([symbols[centres + side] for side in sides], axis=1)
+        if count := -(-len(masked) // batch):
+            for around, own in zip(*(np.array_split(rows, count) for rows in (neighbours, leaves))):
+                yield around, self._tree.paths(own)
 
     def score(self, block: pa.RecordBatch, parameters: np.ndarray) -> dict:
         ranks, counts = arrays.from_binary(block["ranks"], np.uint32)

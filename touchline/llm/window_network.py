@@ -13,6 +13,9 @@ BRANCHES = 1 << _BRANCH_BITS
 # Logits are held within this, so a softmax cannot overflow and needs no maximum.
 _LOGIT_LIMIT = 30
 
+# BLAS multiplies matrices of so few rows in place, while it first repacks taller ones.
+_STRIPE_ROWS = 128
+
 
 class Paths(NamedTuple):
     """Per example and level: the `shares` of all branches, and where the one `taken` is."""
@@ -33,16 +36,16 @@ class TokenTree:
         by_level = (counts.reshape(BRANCHES**n, BRANCHES, -1).sum(2) for n in range(self.levels))
         branches = np.vstack(list(by_level))
         self._shares = (branches / np.maximum(branches.sum(1, keepdims=True), 1)).astype(np.float32)
+        depths = np.arange(self.levels)[:, None]
+        self._shifts = _BRANCH_BITS * depths[::-1]
+        self._first_nodes = (BRANCHES**depths - 1) // (BRANCHES - 1)
 
     def paths(self, leaves: np.ndarray) -> Paths:
-        reached = np.empty((len(leaves), self.levels), np.int64)
-        for level in range(self.levels):
-            reached[:, level] = leaves >> _BRANCH_BITS * (self.levels - 1 - level)
-        nodes = reached >> _BRANCH_BITS
-        for level in range(self.levels):
-            nodes[:, level] += (BRANCHES**level - 1) // (BRANCHES - 1)
-        shares = self._shares.take(nodes, axis=0).reshape(len(leaves), -1)
-        return Paths(shares, np.arange(0, shares.size, BRANCHES) + (reached.ravel() & BRANCHES - 1))
+        reached = leaves >> self._shifts
+        nodes = (reached >> _BRANCH_BITS) + self._first_nodes
+        shares = self._shares.take(nodes.T, axis=0).reshape(len(leaves), -1)
+        branches = reached.T.ravel() & BRANCHES - 1
+        return Paths(shares, np.arange(0, shares.size, BRANCHES) + branches)
 
 
 @dataclass(frozen=True)
@@ -86,11 +89,12 @@ class WindowNetwork:
         widening = np.eye(self.levels, dtype=np.float32).repeat(BRANCHES, axis=1)
         errors *= (1 / totals).reshape(-1, self.levels) @ widening
         errors.ravel()[paths.taken] -= 1
-        hidden_errors = errors @ outer
+        hidden_errors = _product(errors, outer)
         hidden_errors *= hidden > 0
         by_bias = np.ones(len(hidden), np.float32) @ hidden_errors
-        others = np.concatenate([hidden_errors.T @ inputs, by_bias, errors.T @ hidden], axis=None)
-        return (hidden_errors @ inner).reshape(*neighbours.shape, self.embedding), others
+        by_inner, by_outer = _cross_product(hidden_errors, inputs), _cross_product(errors, hidden)
+        by_input = _product(hidden_errors, inner).reshape(*neighbours.shape, self.embedding)
+        return by_input, np.concatenate([by_inner, by_bias, by_outer], axis=None)
 
     def _forward(
         self, layers: list[np.ndarray], neighbours: np.ndarray, paths: Paths
@@ -101,10 +105,10 @@ class WindowNetwork:
         """
         table, inner, inner_bias, outer = layers
         inputs = table.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = inputs @ inner.T
+        hidden = _product(inputs, inner.T)
         hidden += inner_bias.T
         hidden.clip(0, np.inf, out=hidden)
-        weights = hidden @ outer.T
+        weights = _product(hidden, outer.T)
         np.exp(weights.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=weights), out=weights)
         weights *= paths.shares
         totals = weights.reshape(-1, BRANCHES) @ np.ones(BRANCHES, np.float32)
@@ -141,15 +145,38 @@ class Descent:
         table, self._dense = np.split(self.parameters, [network.symbols * network.embedding])
         # Seen as complex numbers, two entries are added at once.
         self._pairs = table.view(np.complex64)
-        self._pairs_of = np.arange(len(self._pairs)).reshape(network.symbols, -1)
         self._squares, self._steps = np.zeros_like(self._dense), 0
 
     def step(self, neighbours: np.ndarray, paths: Paths) -> None:
         by_input, gradient = self._network.gradient(self.parameters, neighbours, paths)
-        by_input *= self._symbol_steps[neighbours][..., None]
-        cells = self._pairs_of.take(neighbours, axis=0)
-        np.add.at(self._pairs, cells.ravel(), by_input.view(np.complex64).ravel())
+        symbols, steps, width = neighbours.ravel(), by_input.ravel(), self._network.embedding // 2
+        steps *= self._symbol_steps.take(symbols).repeat(2 * width)
+        # Cells are worked out, since a table of them would push the embeddings out of the cache.
+        cells = (width * (symbols - np.arange(len(symbols)))).repeat(width)
+        cells += np.arange(len(cells))
+        np.add.at(self._pairs, cells, steps.view(np.complex64))
         self._steps += 1
         self._squares += (1 - self._MEMORY) * (gradient * gradient + 1e-6 - self._squares)
         warm_up = (1 - self._MEMORY**self._steps) ** 0.5
         self._dense -= self._rate * warm_up * gradient / np.sqrt(self._squares)
+
+
+def _stripes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a matrix as a stack of whole stripes, and of the rows that are left over."""
+    whole = len(rows) - len(rows) % _STRIPE_ROWS
+    return rows[:whole].reshape(-1, _STRIPE_ROWS, rows.shape[1]), rows[whole:]
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix`, stripe by stripe."""
+    matrix = np.ascontiguousarray(matrix)
+    result = np.empty((len(rows), matrix.shape[1]), np.result_type(rows, matrix))
+    for part, target in zip(_stripes(rows), _stripes(result)):
+        np.matmul(part, matrix, out=target)
+    return result
+
+
+def _cross_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left.T @ right`, stripe by stripe."""
+    (left_stack, left_rest), (right_stack, right_rest) = _stripes(left), _stripes(right)
+    return (left_stack.swapaxes(1, 2) @ right_stack).sum(axis=0) + left_rest.T @ right_rest
