@@ -16,8 +16,9 @@ from touchline.matches.rules import MATCH_RULES
 from touchline.operators.validation import check
 from touchline.quality.located import QUARANTINED_FILES, located_errors, screen_landed_files
 from touchline.quality.queries import landed_file_errors
-from touchline.raw.extras import EXTRA_FIELDS, field_usage, keep_extra_fields
+from touchline.raw.extras import EXTRA_FIELDS, SHAPES, field_usage, keep_extra_fields
 from touchline.raw.queries import landed_extra_fields
+from touchline.sources.json_nodes import Places, nodes
 from touchline.sources.landing import as_sent
 from touchline.standings.rules import STANDINGS_RULES
 from touchline.weather.rules import WEATHER_RULES
@@ -65,6 +66,17 @@ def test_extra_fields_equal_a_plain_walk(spark, spoiled):
     assert found == walked(spoiled, json_walk.extras_in) and len({row[3] for row in found}) == 6
 
 
+def test_the_search_for_extra_fields_passes_over_described_plain_values(inputs):
+    sent = {"id": 1, "status": "FINISHED", "homeTeam": {"id": 2, "kit": "red"}, "odds": 1.5}
+    files = inputs.frame("raw_files", file("match_data/1.json", sent))
+    visited = nodes(files, Places(SHAPES, scalars=False)).where("field_path != ''")
+    assert tuples_of(visited, "field_path", "value_kind") == [
+        (".homeTeam", "object"),
+        (".homeTeam.kit", "text"),
+        (".odds", "number"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("folder", "table", "rules"),
     [
