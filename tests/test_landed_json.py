@@ -77,6 +77,13 @@ def test_the_search_for_extra_fields_passes_over_described_plain_values(inputs):
     ]
 
 
+def test_values_are_not_written_out_while_they_are_unfolded(inputs, capsys):
+    files = inputs.frame("raw_files")
+    nodes(files, Places(SHAPES, scalars=False), keep="place IS NULL").explain()
+    telling = [line for line in capsys.readouterr().out.splitlines() if "schemaOfVariant" in line]
+    assert len(telling) == 1 and "Generate" not in telling[0]
+
+
 @pytest.mark.parametrize(
     ("folder", "table", "rules"),
     [
