@@ -39,6 +39,7 @@ def broadcast_keys(inputs, monkeypatch, capsys):
     "name",
     [
         "thread_match_best",
+        "comment_phase_activity",
     ],
 )
 def test_growing_tables_are_not_broadcast_however_small_their_files(broadcast_keys, name):

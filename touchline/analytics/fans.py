@@ -11,6 +11,7 @@ from touchline.functions.text import letter_runs
 from touchline.functions.times import from_epoch, within
 from touchline.matches.processed import MATCH_LENGTH
 from touchline.operators.frames import one_row
+from touchline.operators.joins import shuffled
 
 # The author of a comment whose account has been deleted.
 DELETED_AUTHOR = "None"
@@ -36,7 +37,7 @@ def timed_comments(comments: DataFrame, *columns: str) -> DataFrame:
 
 def phase_activity(comments: DataFrame, links: DataFrame, matches: DataFrame) -> DataFrame:
     """Comments, fans and scores before, during and after each match, over all its threads."""
-    kickoffs = links.join(matches, "match_id").select("thread_id", "match_id", "kickoff")
+    kickoffs = links.join(shuffled(matches), "match_id").select("thread_id", "match_id", "kickoff")
     created = from_epoch("created_utc")
     phase = (
         F.when(created < F.col("kickoff"), "before")
@@ -45,7 +46,7 @@ def phase_activity(comments: DataFrame, links: DataFrame, matches: DataFrame) ->
     )
     return (
         timed_comments(comments, "thread_id", "author", "score")
-        .join(kickoffs, "thread_id")
+        .join(shuffled(kickoffs), "thread_id")
         .groupBy("match_id", phase.alias("phase"))
         .agg(
             F.count("*").alias("comment_count"),
