@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import shuffled
+
 BAND_WIDTH = 5
 
 
@@ -15,7 +17,7 @@ def accuracy_by_score(links: DataFrame, labelled_threads: DataFrame) -> DataFram
     band = (F.floor(F.round("match_score", 6) / BAND_WIDTH) * BAND_WIDTH).alias("score_from")
     right = F.count_if(F.equal_null("match_id", "label_match_id"))
     return (
-        links.join(labelled_threads, "thread_id")
+        links.join(shuffled(labelled_threads), "thread_id")
         .groupBy(band)
         .agg(F.count("*").alias("threads"), right.alias("right_answers"))
         .withColumn("accuracy", F.col("right_answers") / F.col("threads"))
