@@ -7,6 +7,7 @@ from touchline.functions.columns import fields, or_empty
 from touchline.functions.numbers import parse_id
 from touchline.functions.text import clean_name
 from touchline.functions.times import from_epoch, parse_date, utc_day
+from touchline.operators.joins import shuffled
 from touchline.workspace import Dates, JobResult, TableSpec, Workspace, job, rebuild
 
 THREAD_TEXTS = ("title", "body")
@@ -73,7 +74,7 @@ def audit(records: DataFrame, matches: DataFrame, match_id: Column | None = None
     )
     record_id = parse_id("match_id") if match_id is None else match_id
     return (
-        records.join(played, record_id == F.col("played_id"), "left")
+        records.join(shuffled(played), record_id == F.col("played_id"), "left")
         .withColumn("passed", passed)
         .withColumn("failed", failed)
         .select(*records.columns, (F.size("failed") == 0).alias("is_valid"), "passed", "failed")

@@ -17,6 +17,7 @@ from touchline.discussions.threads import (
 )
 from touchline.linking.search import best_matches
 from touchline.matches.processed import MATCHES, flat_matches, read_matches
+from touchline.operators.joins import shuffled
 from touchline.operators.keyed import count_each, latest_values
 from touchline.sources.schemas import DISCUSSION, THREAD
 from touchline.sources.scratch import materialize, materialize_measured
@@ -36,7 +37,7 @@ def choose_threads(threads: DataFrame, links: DataFrame, records: DataFrame) ->
     choice = F.min_by("thread_id", F.when(F.col("flair").isin(*MATCH_FLAIRS), preference))
     chosen = (
         links.where(F.col("match_id").isNotNull())
-        .join(threads.select("thread_id", "flair", "created_utc"), "thread_id")
+        .join(shuffled(threads.select("thread_id", "flair", "created_utc")), "thread_id")
         .groupBy("match_id")
         .agg(F.max("thread_date").alias("match_date"), choice.alias("thread_id"))
     )
@@ -53,8 +54,8 @@ def choose_threads(threads: DataFrame, links: DataFrame, records: DataFrame) ->
         "thread_id", F.struct(*THREAD.names).alias("thread")
     )
     return (
-        chosen.join(recorded, "match_id", "left")
-        .join(whole_threads, "thread_id", "left")
+        chosen.join(shuffled(recorded), "match_id", "left")
+        .join(shuffled(whole_threads), "thread_id", "left")
         .select("match_id", "match_date", outcome.alias("outcome"), "thread")
     )
 
@@ -126,7 +127,7 @@ def _record(
     )
     records = (
         decisions.where(F.col("outcome").isin("inserted", "replaced"))
-        .join(matches.drop("match_date"), "match_id")
+        .join(shuffled(matches.drop("match_date")), "match_id")
         .withColumns({name: F.col(name).cast("string") for name in ("match_id", "match_date")})
         .withColumn("threads", F.array("thread"))
         .select(*DISCUSSION.names)
