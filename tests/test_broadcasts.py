@@ -43,6 +43,7 @@ def broadcast_keys(inputs, monkeypatch, capsys):
         "thread_match_fast",
         "thread_match_accuracy",
         "thread_link_backfill",
+        "thread_link_model",
     ],
 )
 def test_growing_tables_are_not_broadcast_however_small_their_files(broadcast_keys, name):
