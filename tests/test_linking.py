@@ -243,6 +243,32 @@ def test_a_name_is_compared_once_however_many_fixtures_have_it(inputs):
     assert found.effort() == {"teams": 12, "titles": 1, "bodies": 1}
 
 
+def test_further_names_do_not_repeat_the_comparison_of_teams(inputs):
+    inputs.add("match_docs", match(1, competition={"id": 7, "name": "Crown Division"}))
+    threads = current_threads(inputs.frame("forum_threads", thread("t")))
+    aliases = inputs.spark.sql("SELECT 7L AS competition_id, array('Top Crown', 'CRD') AS aliases")
+    assert search.search(threads, read_matches(inputs.workspace), aliases).effort()["teams"] == 2
+
+
+def test_a_thread_about_no_known_match_visits_few_of_many_leagues(inputs, monkeypatch):
+    monkeypatch.setattr(search, "QUEUE_THREADS", 7, raising=False)
+    chance = random.Random(3)
+
+    def name() -> str:
+        return "".join(chance.choice("bdgklmnrstvz") + chance.choice("aeiou") for _ in range(5))
+
+    sides = "home_team", "away_team", "competition"
+    fixtures = [match(n, **{side: {"name": name()} for side in sides}) for n in range(200)]
+    titles = [f"{name()} 2-1 {name()}" for _ in range(20)]
+    posts = [thread(title, title, body=f"about {name()}", flair=FLAIRS[0]) for title in titles]
+    inputs.add("match_docs", *fixtures)
+    inputs.add("forum_threads", *posts)
+    found, expected = searched(inputs), brute_force.best_matches(inputs)
+    assert sum(row["match_id"] is not None for row in expected) > 10
+    assert_same_rows(rows_of(found.links()), expected)
+    assert found.visits.count() <= 3 * len(posts)
+
+
 def test_misspelt_and_shortened_names_lead_to_their_match(inputs):
     clubs = {"home_team": {"name": "Bosdavaskia Unión"}, "away_team": {"name": "St. Velkimuth-Dul"}}
     inputs.add("match_docs", match(1, **clubs), match(2, competition={"name": "Lesser Cup"}))
