@@ -48,3 +48,8 @@ def broadcast_keys(inputs, monkeypatch, capsys):
 )
 def test_growing_tables_are_not_broadcast_however_small_their_files(broadcast_keys, name):
     assert broadcast_keys(name) & GROWING_KEYS == set()
+
+
+@pytest.mark.parametrize("name", ["thread_match_fast", "thread_match_aliases"])
+def test_the_search_broadcasts_only_tables_with_one_row_per_date(broadcast_keys, name):
+    assert broadcast_keys(name) == {"day", "aisles"}
