@@ -84,6 +84,15 @@ def test_values_are_not_written_out_while_they_are_unfolded(inputs, capsys):
     assert len(telling) == 1 and "Generate" not in telling[0]
 
 
+def test_files_that_one_task_reads_are_unfolded_by_many(inputs):
+    landed = (file(f"match_data/{number}.json", {"odds": number}) for number in range(400))
+    files = inputs.frame("raw_files", *landed).coalesce(1)
+    odds = nodes(files, Places(SHAPES, scalars=False)).where("field_path = '.odds'")
+    by_task = odds.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    shares = [count for _, count in tuples_of(by_task)]
+    assert sum(shares) == 400 and max(shares) <= 100
+
+
 @pytest.mark.parametrize(
     ("folder", "table", "rules"),
     [
