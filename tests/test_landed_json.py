@@ -14,7 +14,13 @@ from tests.support.datasets import Dataset, Inputs, tuples_of
 from tests.support.samples import KICKOFF, file, weather
 from touchline.matches.rules import MATCH_RULES
 from touchline.operators.validation import check
-from touchline.quality.located import QUARANTINED_FILES, located_errors, screen_landed_files
+from touchline.quality.located import (
+    CHECKED_SHAPES,
+    QUARANTINED_FILES,
+    doubtful_nodes,
+    located_errors,
+    screen_landed_files,
+)
 from touchline.quality.queries import landed_file_errors
 from touchline.raw.extras import EXTRA_FIELDS, SHAPES, field_usage, keep_extra_fields
 from touchline.raw.queries import landed_extra_fields
@@ -61,6 +67,30 @@ def test_errors_equal_a_plain_walk(spark, spoiled):
     assert all(message and message.startswith(path) for _, _, path, _, _, message in found)
 
 
+def test_only_doubtful_values_are_held_against_the_rules(inputs):
+    sent = {"1": weather(rain=[0, None, 2.5]), "2": weather(rain=[0, "1.5", -2]) | {"new": 1}}
+    landed = (file(f"weather_archive/{key}.json", own) for key, own in sent.items())
+    found = doubtful_nodes(inputs.frame("raw_files", *landed), Places(CHECKED_SHAPES))
+    assert tuples_of(found, "file_path", "field_path") == [
+        ("weather_archive/2.json", ".hourly.rain[1]"),
+        ("weather_archive/2.json", ".hourly.rain[2]"),
+    ]
+
+
+def test_odd_lists_have_the_errors_of_their_elements(inputs):
+    lists = [
+        *("[]", "[null]", "[1, null]", '["a", null]', '["a"]', '["null"]', '["NaN"]', '["1e3"]'),
+        *("[-60, 60]", "[60.01]", "[-1e-9]", "[1.5, 2.0]", "[1e999]", "[NaN]", "[true]", "[[1]]"),
+        *("[[]]", "[{}]", '[1, "a"]', '"[1]"', "{}", "1", "1e999", "null"),
+    ]
+    for key in ("time", "temperature_2m", "rain", "weathercode"):
+        texts = (f'{{"latitude": {own}, "hourly": {{"{key}": {own}}}}}' for own in lists)
+        paths = (f"weather_archive/{key}{number}.json" for number in range(len(lists)))
+        inputs.add("raw_files", *map(file, paths, texts))
+    found = tuples_of(landed_file_errors(inputs.spark, inputs.folder))
+    assert [row[:-1] for row in found] == walked(inputs, json_walk.errors_in)
+
+
 def test_extra_fields_equal_a_plain_walk(spark, spoiled):
     found = tuples_of(landed_extra_fields(spark, spoiled.folder))
     assert found == walked(spoiled, json_walk.extras_in) and len({row[3] for row in found}) == 6

landed_file_errors: drop sound values before they are checked in detail

Symptom: Checking landed JSON took minutes of CPU for a few megabytes, although most files have no error.
Evidence: One stage held 620 of 625 JVM CPU seconds. It made a row for every value, each weather reading included, carried it through all later levels and wrote it out as JSON, whole subtrees too, to learn its kind.
Fix: After each level a quick test drops the values that surely break no rule, and tests lists of plain values as a whole. Opened objects and lists keep the kind they were opened as. Whatever is in doubt meets the same rules as before.
Effect: at 1 GB of input CPU 3086 -> 752 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 16206 -> 2508 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 105 -> 28 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 3111 -> 767 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from touchline.operators.validation import not_one_of
 
 _DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
+_IS_MISSING = "value_kind IN ('absent', 'null')"
 
 
 @dataclass(frozen=True)
@@ -14,6 +15,7 @@ class FieldRule:
 
     `is_broken` is SQL over a VARIANT `value`, its `value_kind` and the `number` it counts as.
     `demand` completes a sentence about the value, and `found` is SQL for what was there instead.
+    A rule that only asks for a range of numbers also states its `limits`; None is an open end.
     """
 
     name: str
@@ -23,6 +25,11 @@ class FieldRule:
     found: str = """
         CASE value_kind WHEN 'absent' THEN 'no such key' WHEN 'object' THEN 'an object'
         WHEN 'list' THEN 'a list' ELSE coalesce(to_json(value), 'null') END"""
+    limits: tuple[int, int | None] | None = None
+
+    @property
+    def asks_for_presence(self) -> bool:
+        return self.is_broken == _IS_MISSING
 
 
 def number_in(value: str) -> str:
@@ -40,7 +47,7 @@ def below(parents: str | Iterable[str], *keys: str) -> list[str]:
 
 def required(*patterns: str, name: str = "required") -> FieldRule:
     """The values must be there wherever the object or list around them is."""
-    return FieldRule(name, patterns, "value_kind IN ('absent', 'null')", "is required")
+    return FieldRule(name, patterns, _IS_MISSING, "is required")
 
 
 def one_of(name: str, pattern: str, codes: Sequence[str]) -> FieldRule:
@@ -49,12 +56,14 @@ def one_of(name: str, pattern: str, codes: Sequence[str]) -> FieldRule:
 
 
 def at_least(name: str, lowest: int, *patterns: str) -> FieldRule:
-    return FieldRule(name, patterns, f"number < {lowest}", f"must be at least {lowest}")
+    demand = f"must be at least {lowest}"
+    return FieldRule(name, patterns, f"number < {lowest}", demand, limits=(lowest, None))
 
 
 def between(name: str, lowest: int, highest: int, pattern: str) -> FieldRule:
     demand = f"must lie between {lowest} and {highest}"
-    return FieldRule(name, [pattern], f"number NOT BETWEEN {lowest} AND {highest}", demand)
+    is_broken = f"number NOT BETWEEN {lowest} AND {highest}"
+    return FieldRule(name, [pattern], is_broken, demand, limits=(lowest, highest))
 
 
 def adds_up(name: str, pattern: str, total: str, formula: str) -> FieldRule:

@@ -6,7 +6,8 @@ see the files as they were written, and give an error like
     hourly.rain[3]   type   text   hourly.rain[3] must be a number; found "lots".
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,9 @@ _IS_MISTYPED = """
         ELSE value_kind = expected END"""
 _TYPE_DEMAND = "'must be ' || decode(expected, 'text', '', 'object', 'an ', 'a ') || expected"
 
+# The characters in which `to_json` writes a finite number of each kind.
+_DIGITS = {"number": "-0-9.E", "whole number": "-0-9"}
+
 
 def located_errors(files: DataFrame) -> DataFrame:
     """Per file, `item_index`, `field_path` and `rule_name`: the `value_kind` and a `message`.
@@ -71,7 +75,7 @@ def located_errors(files: DataFrame) -> DataFrame:
         WHEN {_IS_MISTYPED} THEN array({error_sql("type", _TYPE_DEMAND, FieldRule.found)})
         ELSE array_compact(array({checks})) END"""
     return (
-        nodes(files.where(landing.is_json_in(*CHECKED_FOLDERS)), places)
+        doubtful_nodes(files, places)
         .withColumn("expected", places.described()["expected"])
         .selectExpr("*", f"IF(value_kind = 'null', NULL, {number_in('value')}) AS number")
         .withColumn("field_path", F.expr("substr(field_path, 2)"))
@@ -81,6 +85,20 @@ def located_errors(files: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_nodes(files: DataFrame, places: Places) -> DataFrame:
+    """The `nodes` of the checked files, less those that a quick test shows to be free of errors."""
+    by_test = defaultdict(list)
+    for shape, rules in CHECKED_SHAPES.items():
+        expected = places.expected(shape)
+        for pattern in expected:
+            by_test[_is_sound(pattern, expected, rules)] += places.numbers(shape, [pattern])
+    tests = (f"WHEN place IN ({', '.join(map(str, at))}) THEN {own}" for own, at in by_test.items())
+    # Without a place are unknown keys, which always pass, and whole files.
+    unplaced = f"item_index != {WHOLE_FILE} OR value_kind IS NOT NULL"
+    is_sound = f"CASE WHEN place IS NULL THEN {unplaced} {' '.join(tests)} END"
+    return nodes(files.where(landing.is_json_in(*CHECKED_FOLDERS)), places, skip=is_sound)
+
+
 @job
 def screen_landed_files(workspace: Workspace) -> JobResult:
     """Check all landed match, weather and standings files; gives their `located_errors`.
@@ -104,3 +122,52 @@ def screen_landed_files(workspace: Workspace) -> JobResult:
         total, bad = checked.get(name, 0), failed.get(name, 0)
         counts |= {f"{name}.checked": total, f"{name}.valid": total - bad, f"{name}.faulty": bad}
     return JobResult(table.read().select("file_path", F.inline("errors")), counts)
+
+
+def _is_sound(pattern: str, expected: Mapping[str, str], rules: Sequence[FieldRule]) -> str:
+    """SQL that holds only if a node at `pattern` has no error, but need not hold for every such.
+
+    A list of plain values is tested as a whole, so that its elements need no nodes.
+    """
+    kind, element = expected[pattern], f"{pattern}[]"
+    own, inner = ([rule for rule in rules if at in rule.patterns] for at in (pattern, element))
+    if not _are_simple(own):
+        return "false"
+    if kind in _DIGITS:
+        number = "try_cast(to_json(value) AS double)"
+        is_number = rf"to_json(value) RLIKE r'\A[{_DIGITS[kind]}]+\z'"
+        test = " AND ".join([is_number, *_within_limits(number, number, own)])
+    elif kind == "text":
+        test = "schema_of_variant(value) = 'STRING'"
+    else:
+        test = f"nvl2(value_kind, true, {_is_sound_list(expected.get(element), inner)})"
+    is_optional = not any(rule.asks_for_presence for rule in own)
+    return f"IF(value IS NULL OR is_variant_null(value), {is_optional}, {test})"
+
+
+def _is_sound_list(element_kind: str | None, rules: Sequence[FieldRule]) -> str:
+    """The same for a list that is not yet unfolded, given the rules for its elements."""
+    if not _are_simple(rules):
+        return "false"
+    if element_kind == "text":
+        tests = ["schema_of_variant(value) = 'ARRAY<STRING>'"]
+    elif element_kind in _DIGITS:
+        numbers = "from_json(to_json(value), 'array<double>')"
+        is_flat = rf"to_json(value) RLIKE r'\A\[[{_DIGITS[element_kind]},nul]*\]\z'"
+        limits = _within_limits(f"array_min({numbers})", f"array_max({numbers})", rules)
+        tests = [is_flat, *limits]
+    else:
+        return "false"
+    if any(rule.asks_for_presence for rule in rules):
+        tests.append("NOT exists(try_cast(value AS array<string>), own -> own IS NULL)")
+    return " AND ".join(tests)
+
+
+def _are_simple(rules: Sequence[FieldRule]) -> bool:
+    return all(rule.limits or rule.asks_for_presence for rule in rules)
+
+
+def _within_limits(least: str, most: str, rules: Sequence[FieldRule]) -> list[str]:
+    limits = [rule.limits for rule in rules if rule.limits]
+    above = [f"{least} >= {lowest}" for lowest, _ in limits]
+    return above + [f"{most} <= {highest}" for _, highest in limits if highest is not None]

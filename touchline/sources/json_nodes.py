@@ -65,6 +65,11 @@ class Places:
     def numbers(self, shape: Shape, patterns: Iterable[str]) -> list[int]:
         return [self._numbers[shape, pattern] for pattern in patterns]
 
+    def expected(self, shape: Shape) -> dict[str, str]:
+        """What belongs at each of a shape's patterns."""
+        numbers = {pattern: at for (own, pattern), at in self._numbers.items() if own == shape}
+        return {pattern: self._places[at]["expected"] for pattern, at in numbers.items()}
+
     def described(self) -> Column:
         """What is `expected` at a node's `place`, and the places of its `fields` or `element`s."""
         return F.get(F.from_json(F.lit(json.dumps(self._places)), f"array<{_PLACE}>"), "place")
@@ -99,7 +104,7 @@ def kind_of(value: str) -> str:
         ELSE 'number' END"""
 
 
-def nodes(files: DataFrame, places: Places, keep: str = "true") -> DataFrame:
+def nodes(files: DataFrame, places: Places, keep: str = "true", skip: str = "false") -> DataFrame:
     """The values in the files: `item_index`, `field_path`, `place`, `value` and `value_kind`.
 
     There is a node for every described key of an object that `places` visits, and one without a
@@ -109,7 +114,8 @@ def nodes(files: DataFrame, places: Places, keep: str = "true") -> DataFrame:
 
     Each file also has a node numbered `WHOLE_FILE`. If the file holds no document, its kind is
     null and its value the file's text. Nodes for which `keep` does not hold are dropped early,
-    before their kind is known.
+    before their kind is known. Those for which `skip` holds are dropped without being looked into;
+    it sees the kind of an object or list only once the values inside have nodes of their own.
     """
     shapes = {folder: shape for shape in places.shapes for folder in shape.folders}
     # A scan is split by compressed bytes and never within a row group, however much JSON that is.
@@ -117,6 +123,7 @@ def nodes(files: DataFrame, places: Places, keep: str = "true") -> DataFrame:
     rows, spec = _documents(dealt, shapes, places), F.when(F.col("is_open"), places.described())
     for _ in range(places.depth):
         rows = _unfolded(rows.withColumn("spec", spec), keep, places.scalars)
+        rows = rows.where(f"({skip}) IS NOT TRUE")
     return _with_kinds(rows.where(keep)).drop("is_open")
 
 
@@ -178,7 +185,8 @@ def _unfolded(rows: DataFrame, keep: str, scalars: bool = True) -> DataFrame:
             {kind or "string(NULL)"} AS value_kind, {not kind} AS is_open)"""
 
     escaped = r"IF(spec.fields[key] IS NULL, regexp_replace(key, r'[.\[\\]', r'\\$0'), key)"
-    itself = f"IF({keep}, array({node(repr(''), 'place', 'value', 'value_kind')}), array())"
+    opened = "nvl2(members, 'object', nvl2(items, 'list', value_kind))"
+    itself = f"IF({keep}, array({node(repr(''), 'place', 'value', opened)}), array())"
     member = node(f"'.' || {escaped}", "spec.fields[key]", "members[key]")
     every_key = "array_union(map_keys(spec.fields), map_keys(members))"
     keys = every_key if scalars else "array_except(map_keys(members), spec.plain)"
