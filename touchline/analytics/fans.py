@@ -1,6 +1,6 @@
 """How many fans write, when, and what about."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics.results import team_results
@@ -11,7 +11,7 @@ from touchline.functions.text import letter_runs
 from touchline.functions.times import from_epoch, within
 from touchline.matches.processed import MATCH_LENGTH
 from touchline.operators.frames import one_row
-from touchline.operators.joins import shuffled
+from touchline.operators.joins import lookup_join, shuffled
 
 # The author of a comment whose account has been deleted.
 DELETED_AUTHOR = "None"
@@ -29,15 +29,31 @@ def fan() -> Column:
     return F.when(~F.col("author").isin("", DELETED_AUTHOR), F.col("author"))
 
 
-def timed_comments(comments: DataFrame, *columns: str) -> DataFrame:
-    """`created_utc` and further columns of the comments with a positive time, repeats once."""
-    timed = comments.where(F.col("created_utc") > 0)
-    return timed.select("comment_id", "created_utc", *columns).distinct()
+def timed_comments(comments: DataFrame, *columns: str, by_sorting: bool = False) -> DataFrame:
+    """`created_utc` and further columns of the comments with a positive time, repeats once.
+
+    Where no shuffle lies between them, `distinct` holds its two hash tables in the same task.
+    `by_sorting` needs one sort instead.
+    """
+    timed = comments.where(F.col("created_utc") > 0).select("comment_id", "created_utc", *columns)
+    if not by_sorting:
+        return timed.distinct()
+    copy = F.row_number().over(Window.partitionBy(*timed.columns).orderBy("comment_id"))
+    return timed.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def phase_activity(comments: DataFrame, links: DataFrame, matches: DataFrame) -> DataFrame:
-    """Comments, fans and scores before, during and after each match, over all its threads."""
-    kickoffs = links.join(shuffled(matches), "match_id").select("thread_id", "match_id", "kickoff")
+    """Comments, fans and scores before, during and after each match, over all its threads.
+
+    Repeats of a comment share its thread, so they are dropped after the join, in its partitions.
+    Only if a hot thread was split over tasks does that take a shuffle of its own.
+    """
+    # Each listing of a repeated match counts, and must not be taken for a repeat of its comments.
+    listing = F.row_number().over(Window.partitionBy("match_id").orderBy("kickoff"))
+    listed = matches.select("match_id", "kickoff", listing.alias("listing"))
+    kickoffs = lookup_join(links.select("thread_id", "match_id"), shuffled(listed), "match_id")
+    # A task hashes only its own share of the threads, which spares it sorting the comments twice.
+    linked = comments.join(kickoffs.hint("shuffle_hash"), "thread_id")
     created = from_epoch("created_utc")
     phase = (
         F.when(created < F.col("kickoff"), "before")
@@ -45,8 +61,7 @@ def phase_activity(comments: DataFrame, links: DataFrame, matches: DataFrame) ->
         .otherwise("after")
     )
     return (
-        timed_comments(comments, "thread_id", "author", "score")
-        .join(shuffled(kickoffs), "thread_id")
+        timed_comments(linked, *kickoffs.columns, "author", "score", by_sorting=True)
         .groupBy("match_id", phase.alias("phase"))
         .agg(
             F.count("*").alias("comment_count"),
